@@ -1,0 +1,80 @@
+"""Parquet tables that a stream adds to, batch by batch, exactly once.
+
+Each batch is a data set of its own. A batch that Spark runs again after a stop writes a newer version of
+it, which takes the place of the first attempt, so no row is lost or counted twice.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from idweave.sources import datasets
+
+
+def _batch_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path}/batch-{batch_id:09d}"
+
+
+def _batch_folders(spark: SparkSession, table_path: str, before: int | None) -> dict[int, str]:
+    saved = {int(name.removeprefix("batch-")): folder for name, folder in datasets.current_versions(spark, table_path).items()}
+    return {batch_id: folder for batch_id, folder in saved.items() if before is None or batch_id < before}
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """A table that only grows."""
+
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows and return them as stored."""
+        return datasets.save(rows.select(*self.schema.names), _batch_path(self.path, batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All rows, or those that were there before the given batch."""
+        return spark.read.schema(self.schema).parquet(*_batch_folders(spark, self.path, before).values())
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key.
+
+    A batch writes only the rows that it changes, and a reader takes each key from the latest batch that has
+    it. Every ``snapshot_every``-th batch writes all rows instead, so a reader never looks further back.
+    """
+
+    path: str
+    schema: StructType
+    key: Sequence[str]
+    snapshot_every: int = 20
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``rows``, which hold each key at most once. Call it for every batch."""
+        rows = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("_batch"))
+        if batch_id and batch_id % self.snapshot_every == 0:
+            rows = self._latest(self._changes(rows.sparkSession, batch_id).unionByName(rows))
+        datasets.save(rows, _batch_path(self.path, batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before the given batch.
+
+        ``matching`` keeps only rows that equal one of its own in its columns, whose values a key must never change.
+        """
+        changes = self._changes(spark, before)
+        if matching is not None:
+            changes = changes.join(matching, matching.columns, "left_semi")
+        return self._latest(changes).select(*self.schema.names)
+
+    def _changes(self, spark: SparkSession, before: int | None) -> DataFrame:
+        folders = _batch_folders(spark, self.path, before)
+        snapshot = max((batch_id for batch_id in folders if batch_id % self.snapshot_every == 0), default=0)
+        recent = [folder for batch_id, folder in folders.items() if batch_id >= snapshot]
+        return spark.read.schema(StructType([*self.schema, StructField("_batch", LongType())])).parquet(*recent)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        return changes.groupBy(*self.key).agg(F.max_by(values, "_batch").alias("row")).select(*self.key, "row.*")
