@@ -4,6 +4,7 @@ A draw is a hash of a seed, a purpose and the row's key. So it does not depend o
 partitioning, a retried task repeats it, and draws for different purposes are independent.
 """
 
+import math
 from collections.abc import Mapping
 from itertools import accumulate
 
@@ -32,3 +33,8 @@ def random_choice(chances: Mapping, seed: int, purpose: str, *key: Column | str)
     *earlier, last = chances
     limits = accumulate(chances.values())
     return F.coalesce(*(F.when(share < float(top), name) for name, top in zip(earlier, limits)), F.lit(last))
+
+
+def oversampled(wanted: int) -> float:
+    """An expected sample size at which the chance of getting fewer than ``wanted`` rows is below 1e-20."""
+    return wanted + 10 * math.sqrt(wanted) + 100

@@ -4,6 +4,7 @@ import string
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ STAND_IN_NAMES = {
     "doe": ("%", "DOE"),
 }
 
-_MARKS_AND_APOSTROPHES = r"[\p{M}'’]+"
+# The Unicode planes that hold combining marks.
+_PLANES_WITH_MARKS = (0, 1, 14)
 
 
 @cache
@@ -31,12 +33,20 @@ def _accented_capitals() -> tuple[str, str]:
     return "".join(folded), "".join(folded.values())
 
 
+@cache
+def _combining_marks() -> str:
+    """The combining marks as ranges of a character class; Java's own class varies with the Java version."""
+    codes = (code for plane in _PLANES_WITH_MARKS for code in range(plane << 16, (plane + 1) << 16))
+    runs = groupby(map(chr, codes), lambda character: unicodedata.category(character)[0])
+    return "".join(f"{run[0]}-{run[-1]}" for run in (list(run) for category, run in runs if category == "M"))
+
+
 def standard_name(name: Column) -> Column:
     """Capitals A-Z and single spaces: ``o'Brién-Lee`` becomes ``OBRIEN LEE``; null if none are left."""
     capitals = upper_case(name)
-    is_ascii = F.octet_length(name) == F.length(name)
-    folded = F.when(is_ascii, capitals).otherwise(F.translate(capitals, *_accented_capitals()))
-    return keep_words(F.regexp_replace(folded, _MARKS_AND_APOSTROPHES, ""), "A-Z")
+    unaccented = F.regexp_replace(F.translate(capitals, *_accented_capitals()), f"[{_combining_marks()}]", "")
+    letters = F.when(F.octet_length(name) == F.length(name), capitals).otherwise(unaccented)
+    return keep_words(F.regexp_replace(letters, "['’]", ""), "A-Z")
 
 
 def full_name(first: Column, last: Column) -> Column:

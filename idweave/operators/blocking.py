@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.runtime import broadcast_if_small, checkpoint, fits_broadcast
+from idweave.tuning import Tuning
 
 # The fields that two records must have, and agree on, to fall in the same block.
 Key = tuple[str, ...]
@@ -22,29 +23,14 @@ Key = tuple[str, ...]
 BIRTH_DATE_KEY: Key = ("dob",)
 
 
-@dataclass(frozen=True)
-class Tuning:
-    """How the work of a blocked join is divided. No result depends on these."""
-
-    pairs_per_task: int = 20_000_000
-    rows_per_task: int = 500_000
-    max_tasks: int = 1_000_000
-    smallest_tile: int = 256
-    # With more pairs per record than this a block is crowded: narrowing it beats comparing all its pairs.
-    crowded_above: float = 500
-    # Narrowing takes several jobs, which pays only if the crowded blocks hold more pairs than this.
-    worth_narrowing: float = 100_000_000
-
-
 class Workload(NamedTuple):
     """The size of a blocked join. A block is live if it has records on both sides."""
 
     n_rows: int
+    n_pairs: float
     n_live_rows: int
     n_live_blocks: int
     n_large_blocks: int
-    largest_side: int
-    n_pairs: float
     n_crowded_blocks: int
     n_crowded_pairs: float
 
@@ -54,24 +40,31 @@ def suffixed(table: DataFrame, side: int) -> DataFrame:
     return table.toDF(*(f"{name}_{side}" for name in table.columns))
 
 
+def _agreement(key: Sequence[str]) -> str:
+    return " AND ".join(f"{field}_1 = {field}_2" for field in key)
+
+
 def shares_key(key: Key) -> Column:
     """Whether both records of a pair have, and agree on, every field of the key; never null."""
-    agreement = " AND ".join(f"`{field}_1` = `{field}_2`" for field in key)
-    return F.expr(f"coalesce({agreement}, false)")
+    return F.expr(f"coalesce({_agreement(key)}, false)")
 
 
 @dataclass(frozen=True)
 class Blocks:
     """The pairs of one table with itself, or of two tables, that share at least one of ``keys``.
 
-    Within one table ``id_column`` must be unique; it decides which record of a pair comes first.
+    Within one table, ``id_column`` decides which record of a pair comes first; records equal in it are not paired.
     """
 
     left: DataFrame
     right: DataFrame | None = None
     keys: Sequence[Key] = (BIRTH_DATE_KEY,)
     id_column: str = "row_id"
-    tuning: Tuning = Tuning()
+
+    @cached_property
+    def tuning(self) -> Tuning:
+        """The session's settings."""
+        return Tuning.of(self.left.sparkSession)
 
     @property
     def sides(self) -> list[DataFrame]:
@@ -91,51 +84,29 @@ class Blocks:
         """Only those pairs that also share one of ``extra_keys``."""
         return replace(self, keys=[key + extra for key in self.keys for extra in extra_keys])
 
-    @cached_property
-    def sizes(self) -> DataFrame:
-        """One row per block: ``n_left`` and ``n_right`` records, and about how many pairs they make."""
-        if self.right is None:
-            counts = self._entries[0].groupBy("_key", "_block").agg(F.count("*").alias("n_left"))
-            return counts.selectExpr("*", "n_left AS n_right", "n_left AS n_rows", "n_left / 2 * n_left AS n_pairs")
-        left, right = (
-            entries.selectExpr("_key", "_block", f"{side} AS side") for side, entries in enumerate(self._entries)
-        )
-        counts = left.union(right).groupBy("_key", "_block").agg(
-            F.expr("count_if(side = 0) AS n_left"), F.expr("count_if(side = 1) AS n_right")
-        )
-        return counts.selectExpr("*", "n_left + n_right AS n_rows", "double(n_left) * n_right AS n_pairs")
-
     @cached_property
     def workload(self) -> Workload:
         """Totals over all blocks, from one pass over the key columns."""
-        totals = self.sizes.selectExpr(
+        totals = self._sizes.selectExpr(
             "sum(n_rows)",
-            "sum(n_rows) FILTER (WHERE n_pairs > 0)",
-            "count_if(n_pairs > 0)",
-            f"count_if(greatest(n_left, n_right) > {self.tuning.smallest_tile})",
-            "max(greatest(n_left, n_right))",
             "sum(n_pairs)",
-            f"count_if({self._is_crowded})",
-            f"sum(n_pairs) FILTER (WHERE {self._is_crowded})",
+            "sum(n_rows) FILTER (WHERE is_live)",
+            "count_if(is_live)",
+            "count_if(is_large)",
+            "count_if(is_crowded)",
+            "sum(n_pairs) FILTER (WHERE is_crowded)",
         ).first()
         return Workload(*(total or 0 for total in totals))
 
-    def agreement_shares(self, fields: Sequence[str]) -> dict[str, float]:
-        """For each field, about what share of the pairs agrees on it; counted without forming a pair."""
-        by_field = self.narrowed([(field,) for field in fields]).sizes
-        agreeing = dict(by_field.groupBy(F.col("_key") % len(fields)).agg(F.sum("n_pairs")).collect())
-        return {field: agreeing.get(i, 0.0) / (self.workload.n_pairs or 1) for i, field in enumerate(fields)}
-
-    def split_crowded(self) -> tuple["Blocks", "Blocks | None"]:
-        """The ordinary blocks and, if there are any, the crowded ones.
+    @property
+    def is_crowded(self) -> bool:
+        """Whether narrowing pays. Under several keys a record lies in several blocks, so those are left alone."""
+        return len(self.keys) == 1 and self.workload.n_crowded_pairs > self.tuning.worth_narrowing
 
-        Under several keys a record lies in several blocks, so such a blocking is not split.
-        """
-        load = self.workload
-        if len(self.keys) > 1 or load.n_crowded_pairs <= self.tuning.worth_narrowing:
-            return self, None
-        crowded = checkpoint(self.sizes.where(self._is_crowded).select("_block"))
-        crowded = broadcast_if_small(crowded, load.n_crowded_blocks)
+    def split_crowded(self) -> tuple["Blocks", "Blocks"]:
+        """The ordinary blocks and the crowded ones."""
+        crowded = checkpoint(self._sizes.where("is_crowded").select("_block"))
+        crowded = broadcast_if_small(crowded, self.workload.n_crowded_blocks)
 
         def part(join_type: str) -> "Blocks":
             chosen = [entries.join(crowded, "_block", join_type) for entries in self._entries]
@@ -143,26 +114,42 @@ class Blocks:
 
         return part("left_anti"), part("left_semi")
 
+    def partners_by_field(self, fields: Sequence[str]) -> tuple[float, dict[str, float]]:
+        """About how many pairs there are per record, and how many of those agree on each field.
+
+        Both follow from group sizes, so no pair is formed.
+        """
+        extra_keys = [(), *((field,) for field in fields)]
+        sizes = self.narrowed(extra_keys)._sizes.groupBy(F.col("_key") % len(extra_keys))
+        totals = {i: (n_pairs, n_rows) for i, n_pairs, n_rows in sizes.sum("n_pairs", "n_rows").collect()}
+        per_record = [totals[i][0] / totals[0][1] if i in totals else 0.0 for i in range(len(extra_keys))]
+        return per_record[0], dict(zip(fields, per_record[1:]))
+
+    def count(self) -> int:
+        """The exact number of pairs under a single key, from the block sizes."""
+        (key,) = self.keys
+        sizes = [side.dropna(subset=list(key)).groupBy(*key).count() for side in self.sides]
+        if self.right is None:
+            return sizes[0].selectExpr("sum(count * (count - 1) DIV 2)").first()[0] or 0
+        return sizes[0].join(sizes[1].toDF(*key, "other"), list(key)).selectExpr("sum(count * other)").first()[0] or 0
+
     def pairs(self, with_self: bool = False) -> DataFrame:
         """Every pair once, with all columns of its records suffixed ``_1`` and ``_2``.
 
         ``with_self`` also pairs each record of a single table with itself.
         """
-        left, right = self._tiled_entries()
-        join_columns = ["_block", "_tile", *self.common_fields]
-        left, right = (
-            suffixed(entries.repartition(self._n_tasks, *join_columns), side)
-            for side, entries in ((1, left), (2, right))
-        )
-        condition = F.expr(" AND ".join(f"`{name}_1` = `{name}_2`" for name in join_columns))
+        join_columns = ["_block", *self.common_fields]
+        left, right = (entries.repartition(self._n_tasks, *join_columns) for entries in self._tiled_entries())
+        conditions = [_agreement(join_columns)]
         if self.right is None:
-            condition &= F.expr(f"`{self.id_column}_1` {'<=' if with_self else '<'} `{self.id_column}_2`")
+            conditions.append(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
         if len(self.keys) > 1:
             # A pair is kept under the first key it shares, which saves a shuffle to remove repeats.
-            first_shared = F.coalesce(*(F.when(shares_key(key), i) for i, key in enumerate(self.keys)))
-            condition &= first_shared == F.when(F.col("_key_1") == F.col("_key_2"), F.col("_key_1"))
-        joined = left.join(right.hint("merge"), condition)
-        return joined.drop(*(f"{name}_{side}" for name in ("_key", "_block", "_tile") for side in (1, 2)))
+            first_shared = " ".join(f"WHEN {_agreement(key)} THEN {i}" for i, key in enumerate(self.keys))
+            conditions.append(f"CASE {first_shared} END = IF(_key_1 = _key_2, _key_1, NULL)")
+        # A broadcast join would leave all the pairs to the few tasks that scan the other side.
+        joined = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(conditions)))
+        return joined.drop("_key_1", "_key_2", "_block_1", "_block_2")
 
     @cached_property
     def _entries(self) -> list[DataFrame]:
@@ -170,51 +157,74 @@ class Blocks:
 
         The hash only routes records. Pairs are checked on the values, so a collision does no harm.
         """
-        present = [" AND ".join(f"`{field}` IS NOT NULL" for field in key) for key in self.keys]
-        hashes = [f"xxhash64({i}, `{'`, `'.join(key)}`)" for i, key in enumerate(self.keys)]
+        complete = [" AND ".join(f"{field} IS NOT NULL" for field in key) for key in self.keys]
+        hashes = [f"xxhash64({i}, {', '.join(key)})" for i, key in enumerate(self.keys)]
         if len(self.keys) == 1:
-            return [side.where(present[0]).selectExpr("*", "0 AS _key", f"{hashes[0]} AS _block") for side in self.sides]
-        blocks = ", ".join(f"IF({complete}, {block}, NULL)" for complete, block in zip(present, hashes))
-        entries = f"posexplode(array({blocks})) AS (_key, _block)"
-        return [side.selectExpr("*", entries).where("_block IS NOT NULL") for side in self.sides]
+            routing = ("0 AS _key", f"{hashes[0]} AS _block")
+            return [side.where(complete[0]).selectExpr("*", *routing) for side in self.sides]
+        blocks = ", ".join(f"IF({is_complete}, {block}, NULL)" for is_complete, block in zip(complete, hashes))
+        routing = f"posexplode(array({blocks})) AS (_key, _block)"
+        return [side.selectExpr("*", routing).where("_block IS NOT NULL") for side in self.sides]
 
-    @property
-    def _is_crowded(self) -> str:
-        return f"n_pairs / n_rows > {self.tuning.crowded_above}"
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        """One row per block, with its records on each side and about how many pairs they make."""
+        if self.right is None:
+            counts = self._entries[0].groupBy("_key", "_block").agg(F.expr("count(*) AS n_left"))
+            counts = counts.selectExpr("*", "n_left AS n_right", "n_left AS n_rows", "n_left / 2 * n_left AS n_pairs")
+        else:
+            left, right = (side.selectExpr("_key", "_block", f"{i} AS side") for i, side in enumerate(self._entries))
+            per_side = F.expr("count_if(side = 0) AS n_left"), F.expr("count_if(side = 1) AS n_right")
+            counts = left.union(right).groupBy("_key", "_block").agg(*per_side)
+            counts = counts.selectExpr("*", "n_left + n_right AS n_rows", "double(n_left) * n_right AS n_pairs")
+        return counts.selectExpr(
+            "*",
+            "n_pairs > 0 AS is_live",
+            f"n_rows > {self.tuning.rows_per_task} OR n_pairs > {self.tuning.worth_tiling} AS is_large",
+            f"n_pairs / n_rows > {self.tuning.crowded_above} AS is_crowded",
+        )
 
     @property
     def _n_tasks(self) -> int:
         load, tuning = self.workload, self.tuning
-        needed = math.ceil(max(load.n_pairs / tuning.pairs_per_task, load.n_rows / tuning.rows_per_task))
-        return max(self.left.sparkSession.sparkContext.defaultParallelism, min(needed, tuning.max_tasks))
+        needed = min(max(load.n_pairs / tuning.pairs_per_task, load.n_rows / tuning.rows_per_task), tuning.max_tasks)
+        n_cores = self.left.sparkSession.sparkContext.defaultParallelism
+        return n_cores * max(1, math.ceil(needed / n_cores))
 
     def _tiled_entries(self) -> tuple[DataFrame, DataFrame]:
-        """Both sides with a ``_tile`` column such that any two records of a block meet in just one tile.
+        """Both sides with a ``_block`` of its own for each tile, so that two records of a block meet in just one.
 
         A block's grid has a row for each slice of the left side and a column for each slice of the right.
         A left record goes to all tiles of its row, a right record to all tiles of its column.
         """
         load, left, right = self.workload, self._entries[0], self._entries[-1]
-        edge = max(self.tuning.smallest_tile, math.isqrt(int(load.n_pairs / self._n_tasks / 8)))
-        grids = self.sizes.selectExpr(
-            "_block", f"int(ceil(n_left / {edge})) AS _rows", f"int(ceil(n_right / {edge})) AS _columns"
-        )
         n_idle_rows = load.n_rows - load.n_live_rows
         if n_idle_rows > max(load.n_live_rows, self.tuning.rows_per_task) and fits_broadcast(load.n_live_blocks):
             # Most records have no partner, as when a small batch meets a large table: keep them out of the shuffle.
-            grids, join_type = F.broadcast(grids.where("_rows > 0 AND _columns > 0")), "inner"
-        elif load.largest_side > edge:
-            grids, join_type = broadcast_if_small(grids.where("_rows > 1 OR _columns > 1"), load.n_large_blocks), "left"
+            listed, n_listed, join_type = "is_live", load.n_live_blocks, "inner"
+        elif load.n_large_blocks:
+            listed, n_listed, join_type = "is_large", load.n_large_blocks, "left"
         else:
-            return left.withColumn("_tile", F.col("_key")), right.withColumn("_tile", F.col("_key"))
+            return left, right
+
+        # With several tiles to a task, chance evens out the tasks' loads.
+        edge = max(self.tuning.smallest_tile, math.isqrt(int(load.n_pairs / self._n_tasks / 8)))
+        shape = (f"ceil(n_left / {edge}) AS _rows", f"ceil(n_right / {edge}) AS _columns")
+        grids = broadcast_if_small(checkpoint(self._sizes.where(listed).selectExpr("_block", *shape)), n_listed)
 
         def deal(entries: DataFrame, own: str, other: str, tile: str) -> DataFrame:
             own_slice = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*entries.columns), own)).otherwise(0)
-            sized = entries.join(grids, "_block", join_type).fillna(1, ["_rows", "_columns"]).where(f"{other} > 0")
-            copies = sized.withColumn("_own", own_slice).selectExpr("*", f"explode(sequence(0, {other} - 1)) AS _other")
-            return copies.select(*entries.columns, F.expr(tile).alias("_tile"))
+            return (
+                entries.join(grids, "_block", join_type)
+                .fillna(1, ["_rows", "_columns"])
+                .where(f"{other} > 0")
+                .withColumn("_own", own_slice)
+                .withColumn("_other", F.expr(f"explode(sequence(0, {other} - 1))"))
+                .withColumn("_block", F.expr(f"_block ^ ({tile})"))
+                .select(*entries.columns)
+            )
 
         return (
             deal(left, "_rows", "_columns", "_own * _columns + _other"),
-            deal(right, "_columns", "_rows", "bigint(_other) * _columns + _own"),
+            deal(right, "_columns", "_rows", "_other * _columns + _own"),
         )

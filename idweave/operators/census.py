@@ -9,7 +9,7 @@ sizes. Only the few pairs that share a narrow field, such as a surname, are ever
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,134 +17,94 @@ from pyspark.sql import functions as F
 from idweave.functions.comparators import containment
 from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import Comparison
-from idweave.operators.copies import collapse_copies
+from idweave.operators.copies import profile_blocks, record_pairs
+from idweave.operators.text_joins import nested_pairs
 from idweave.runtime import concurrently
 
 # Counting from group sizes takes one grouping for each subset of the broad fields.
-MAX_BROAD_FIELDS = 8
+MAX_BROAD_FIELDS = 7
 
-# A field is broad if sharing it leaves a record with more than this part of the pairs that make a crowd.
-BROAD_ABOVE = 0.2
 
+def pattern_counts(blocks: Blocks, comparison: Comparison, by: Sequence[str] = ()) -> DataFrame:
+    """One row per pattern that occurs: ``bits``, ``pattern``, its scores as 0 or 1, and ``n_pairs``.
 
-def pattern_counts(blocks: Blocks, comparison: Comparison) -> DataFrame:
-    """One row per pattern that occurs: ``bits``, ``pattern``, its scores as 0 or 1, and ``n_pairs``."""
-    can_count = list(comparison.comparators.values()) in ([], [containment])
-    ordinary, crowded = blocks.split_crowded() if can_count else (blocks, None)
-    counts = comparison.compare(ordinary.pairs()).groupBy("bits").agg(F.count("*").alias("n_pairs"))
-    if crowded is not None:
-        terms = reduce(DataFrame.unionByName, _crowded_terms(crowded, comparison), counts)
-        counts = _total(terms).where("n_pairs > 0")
-    return comparison.spell_out(counts)
+    Between two tables, ``by`` may name further columns of the first, to count the pairs of each value apart.
+    """
+    if by and blocks.right is None:
+        raise ValueError("Only pairs between two tables can be counted by columns of the first")
+
+    def count_directly(part: Blocks) -> DataFrame:
+        return _count(comparison.compare(part.pairs()).withColumn("n_pairs", F.lit(1)), by)
+
+    # Nothing is known about where any other comparator agrees, so all pairs have to be put to it.
+    if not blocks.is_crowded or list(comparison.comparators.values()) not in ([], [containment]):
+        return comparison.spell_out(count_directly(blocks))
+
+    ordinary, crowded = blocks.split_crowded()
+    counts, terms = concurrently(
+        blocks.left.sparkSession, lambda: count_directly(ordinary), lambda: _crowded_terms(crowded, comparison, by)
+    )
+    totals = reduce(DataFrame.unionByName, terms, counts).groupBy(*by, "bits").agg(F.sum("n_pairs").alias("n_pairs"))
+    return comparison.spell_out(totals.where("n_pairs > 0"))
 
 
-def _total(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("bits").agg(F.sum("n_pairs").alias("n_pairs"))
+def _count(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    return pairs.groupBy(*(f"{name}_1" for name in by), "bits").sum("n_pairs").toDF(*by, "bits", "n_pairs")
 
 
-def _crowded_terms(crowded: Blocks, comparison: Comparison) -> list[DataFrame]:
+def _crowded_terms(crowded: Blocks, comparison: Comparison, by: Sequence[str]) -> list[DataFrame]:
     """Tables of signed counts that add up to the crowded blocks' pattern counts.
 
-    First every pair is counted as if it agreed on broad fields only. Each further term takes the pairs
-    for which that is not the whole truth off the pattern they were counted under and adds them to a better one.
+    The first counts every pair as if it agreed on broad fields only. Each further one takes the pairs for
+    which that is not the whole truth off the pattern that they were counted under and adds them to a truer one.
     """
-    block = crowded.common_fields
-    fields = list(dict.fromkeys([*block, *comparison.fields]))
-    spark = crowded.left.sparkSession
-    collapsed = concurrently(spark, *(partial(collapse_copies, side, F.lit(0), fields) for side in crowded.sides))
-    profiles = crowded.with_sides([side.table for side in collapsed], id_column="profile")
-
-    shares = profiles.agreement_shares([name for name in comparison.fields if name not in block])
-    partners = profiles.workload.n_pairs / profiles.workload.n_rows
-    ranked = sorted(shares, key=shares.get, reverse=True)
-    limit = BROAD_ABOVE * crowded.tuning.crowded_above
-    broad = [name for name in ranked[:MAX_BROAD_FIELDS] if shares[name] * partners > limit]
+    block, profiles = crowded.common_fields, profile_blocks(crowded, comparison.fields, by)
+    _, partners = profiles.partners_by_field([name for name in comparison.fields if name not in block])
+    ranked = sorted(partners, key=partners.get, reverse=True)
+    broad = [name for name in ranked[:MAX_BROAD_FIELDS] if partners[name] > crowded.tuning.affordable]
     narrow = [(name,) for name in ranked if name not in broad]
-
-    identical = Comparison(comparison.fields)
     counted_bits = sum(comparison.bit(name) for name in comparison.fields if name in broad or name in block)
-    terms = [_count_from_group_sizes(profiles, identical, broad)]
-    if narrow:
-        listed = _count_listed(profiles.narrowed(narrow), identical)
-        terms.append(_move(listed, source=f"bits & {counted_bits}", target="bits"))
-    for name in comparison.comparators:
-        for nested in _nested_texts(profiles, name):
-            strictly_inside = f"`{name}_1` != `{name}_2` AND contains(`{name}_2`, `{name}_1`)"
-            listed = _count_listed(nested, identical, strictly_inside)
-            terms.append(_move(listed, source="bits", target=f"bits | {comparison.bit(name)}"))
-    return terms
-
 
-def _move(counts: DataFrame, source: str, target: str) -> DataFrame:
-    return counts.selectExpr(f"stack(2, {source}, -n_pairs, {target}, n_pairs) AS (bits, n_pairs)")
+    def move(pairs: DataFrame, source: str, target: str) -> DataFrame:
+        counts = _count(Comparison(comparison.fields).compare(pairs).withColumn("n_pairs", record_pairs(profiles)), by)
+        return counts.selectExpr(*by, f"stack(2, {source}, -n_pairs, {target}, n_pairs) AS (bits, n_pairs)")
 
-
-def _count_listed(profiles: Blocks, comparison: Comparison, condition: str = "true") -> DataFrame:
-    """Count the record pairs that the pairs of profiles stand for."""
-    n_pairs = "copies_1 * copies_2"
-    if profiles.right is None:
-        n_pairs = f"IF(profile_1 = profile_2, copies_1 * (copies_1 - 1) DIV 2, {n_pairs})"
-    pairs = comparison.compare(profiles.pairs(with_self=True).where(condition))
-    return _total(pairs.selectExpr("bits", f"{n_pairs} AS n_pairs"))
+    steps = [lambda: _count_from_group_sizes(profiles, comparison, broad, by)]
+    if narrow:
+        steps.append(lambda: move(profiles.narrowed(narrow).pairs(with_self=True), f"bits & {counted_bits}", "bits"))
+    if comparison.comparators:
+        (nested,) = comparison.comparators
+        steps.append(lambda: move(nested_pairs(profiles, nested), "bits", f"bits | {comparison.bit(nested)}"))
+    return concurrently(crowded.left.sparkSession, *steps)
 
 
-def _count_from_group_sizes(profiles: Blocks, comparison: Comparison, broad: Sequence[str]) -> DataFrame:
+def _count_from_group_sizes(
+    profiles: Blocks, comparison: Comparison, broad: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     """Count all pairs by which of the broad fields they agree on.
 
     Grouping by a subset of the fields tells how many pairs agree on at least that subset. Inclusion and
-    exclusion over its supersets turns that into how many agree on exactly that subset.
+    exclusion turns that into how many agree on exactly that subset.
     """
-    block = profiles.common_fields
-    subsets = [0]
-    for name in broad:
-        subsets += [subset | comparison.bit(name) for subset in subsets]
-    each_subset = f"explode(array({', '.join(f'{subset}L' for subset in subsets)}))"
-
-    if profiles.right is None:
-        records, n_pairs = profiles.left.selectExpr("*", "copies AS n_1", "0L AS n_2"), "n_1 * (n_1 - 1) DIV 2"
-    else:
-        records = profiles.left.selectExpr("*", "copies AS n_1", "0L AS n_2")
-        records, n_pairs = records.union(profiles.right.selectExpr("*", "0L", "copies")), "n_1 * n_2"
-    sizes = (F.sum("n_1").alias("n_1"), F.sum("n_2").alias("n_2"))
-
-    absent = " | ".join(["0", *(f"IF(`{name}` IS NULL, {comparison.bit(name)}, 0)" for name in broad)])
-    values = [F.expr(f"IF(subset & {comparison.bit(name)} != 0, `{name}`, NULL)") for name in broad]
-    groups = (
-        records.groupBy(*block, *broad)
-        .agg(*sizes)
-        .selectExpr("*", f"{each_subset} AS subset")
-        .where(f"subset & ({absent}) = 0")
-        .groupBy("subset", *block, *values)
-        .agg(*sizes)
-    )
-    at_least = groups.groupBy("subset").agg(F.expr(f"sum({n_pairs}) AS n_pairs"))
+    block, bits = profiles.common_fields, {name: comparison.bit(name) for name in broad}
     always = sum(comparison.bit(name) for name in block if name in comparison.fields)
-    return (
-        at_least.selectExpr("*", f"{each_subset} AS exact")
-        .where("exact & subset = exact")
-        .selectExpr(f"exact | {always} AS bits", "IF(bit_count(subset ^ exact) % 2 = 0, n_pairs, -n_pairs) AS n_pairs")
-    )
-
 
-def _nested_texts(profiles: Blocks, name: str) -> list[Blocks]:
-    """Blockings that bring each text together with the longer texts of its block that contain it.
+    def group_sizes(side: DataFrame, apart: Sequence[str], size: str) -> DataFrame:
+        groups = side.groupBy(*apart, *block, *broad).agg(F.sum("copies").alias(size))
+        groups = groups.withColumn("bits", F.lit(always).cast("long"))
+        for name, bit in bits.items():
+            groups = groups.withColumn("bits", F.expr(f"explode(IF({name} IS NULL, array(bits), array(bits, bits | {bit})))"))
+        values = [*block, *(f"IF(bits & {bit} != 0, {name}, NULL)" for name, bit in bits.items())]
+        return groups.groupBy(*apart, "bits", F.expr(f"struct({', '.join(values)}) AS shared")).agg(F.sum(size).alias(size))
 
-    A longer text is filed under each of its substrings that is some record's whole text.
-    """
-    block = list(profiles.common_fields)
-    blockings = []
-    for inner, outer in zip(profiles.sides, reversed(profiles.sides)):
-        inner = inner.where(F.col(name).isNotNull()).withColumn("_text", F.xxhash64(name))
-        lengths = sorted(row[0] for row in inner.select(F.length(name)).distinct().collect())
-        substrings = (
-            outer.select(*block, name)
-            .distinct()
-            .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-            .where(f"_length < length(`{name}`)")
-            .selectExpr("*", f"explode(sequence(1, length(`{name}`) - _length + 1)) AS _start")
-            .select(*block, name, F.expr(f"xxhash64(substring(`{name}`, _start, _length)) AS _text"))
-            .join(inner, [*block, "_text"], "left_semi")
-            .distinct()
-        )
-        blockings.append(profiles.with_sides([inner, outer.join(substrings, [*block, name])]).narrowed([("_text",)]))
-    return blockings
+    if profiles.right is None:
+        groups, n_pairs = group_sizes(profiles.left, (), "n"), "n * (n - 1) DIV 2"
+    else:
+        groups = group_sizes(profiles.left, by, "n").join(group_sizes(profiles.right, (), "m"), ["bits", "shared"])
+        n_pairs = "n * m"
+    counts = groups.groupBy(*by, "bits").agg(F.expr(f"sum({n_pairs}) AS n_pairs"))
+    for bit in bits.values():
+        # The pairs that agree on this field were also counted under the subset without it.
+        counts = counts.withColumn("dropped", F.expr(f"explode(IF(bits & {bit} = 0, array(0), array(0, {bit})))"))
+        counts = counts.selectExpr(*by, "bits - dropped AS bits", "IF(dropped = 0, n_pairs, -n_pairs) AS n_pairs")
+    return counts

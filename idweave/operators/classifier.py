@@ -4,14 +4,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
-from idweave.operators.comparison import Comparison
 from idweave.runtime import checkpoint
 
 N_TREES = 25
@@ -47,13 +45,10 @@ class MatchModel:
             scored = votes.select(*pairs.columns, computed_once(support).alias("match_score"))
         return scored.withColumn("prediction", F.expr("int(match_score > 0.5)"))
 
-    def cut_points(self) -> dict[str, list[float]]:
-        """For each feature, the values at which some tree splits it: up to the value, or above it."""
-        splits = set(re.findall(r"feature (\d+) <= ([^)]+)\)", self.forest.toDebugString if self.forest else ""))
-        return {
-            name: sorted(float(value) for index, value in splits if int(index) == position)
-            for position, name in enumerate(self.features)
-        }
+    def cut_points(self, feature: str) -> list[float]:
+        """The values, in order, at which some tree splits a feature: up to the value, or above it."""
+        split = rf"feature {self.features.index(feature)} <= ([^)]+)\)"
+        return sorted(set(map(float, re.findall(split, self.forest.toDebugString if self.forest else ""))))
 
 
 def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> MatchModel:
@@ -93,27 +88,3 @@ def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED
         seed=seed,
     )
     return MatchModel(tuple(features), bagging.fit(rows))
-
-
-@dataclass(frozen=True)
-class ModelRule:
-    """A match rule that accepts the pairs which a model predicts to match."""
-
-    model: MatchModel
-    comparison: Comparison
-
-    def accept(self, pairs: DataFrame) -> DataFrame:
-        """Keep the predicted matches, with the model's support as ``score``."""
-        scored = self.model.score(self.comparison.compare(pairs))
-        return scored.where("prediction = 1").withColumnRenamed("match_score", "score")
-
-    def acceptable_patterns(self) -> np.ndarray:
-        """The patterns that the model accepts for some score of the other fields."""
-        exact = Comparison(self.comparison.exact_fields)
-        cells = exact.spell_out(SparkSession.active().range(1 << len(exact.fields)).toDF("bits"))
-        for name in self.comparison.comparators:
-            cells = cells.withColumn(f"cmp_{name}", F.explode(F.lit([*self.model.cut_points()[f"cmp_{name}"], 1.0])))
-        accepted = self.model.score(cells).where("prediction = 1").select("bits").distinct()
-        acceptable = np.zeros(1 << len(exact.fields), dtype=bool)
-        acceptable[[row.bits for row in accepted.collect()]] = True
-        return acceptable.reshape((2,) * len(exact.fields))

@@ -5,9 +5,10 @@ where either value is missing. The pair's pattern tells which fields agree, that
 as text of 0s and 1s for people and as the integer ``bits`` for grouping.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +17,18 @@ from idweave.functions.text import NULL_TEXT
 from idweave.schema import LINK_FIELDS
 
 
+def missing_to_null(column: str, data_type: str) -> str:
+    """SQL for a column's value, with null for every spelling of a missing one."""
+    return f"IF({column} IN ('', '{NULL_TEXT}'), NULL, {column})" if data_type == "string" else column
+
+
 def comparable(records: DataFrame, keep: Sequence[str] = ("row_id",), fields: Sequence[str] = LINK_FIELDS) -> DataFrame:
-    """Just ``keep`` and ``fields``, with null for every spelling of a missing value in the latter.
+    """Just ``keep`` and ``fields``, with null for the missing values of the latter.
 
     Doing this once per record, ahead of the join, leaves a plain equality to do per pair.
     """
     types = dict(records.dtypes)
-    values = [
-        f"IF(`{name}` IN ('', '{NULL_TEXT}'), NULL, `{name}`) AS `{name}`" if types[name] == "string" else f"`{name}`"
-        for name in fields
-    ]
-    return records.selectExpr(*(f"`{name}`" for name in keep), *values)
+    return records.selectExpr(*keep, *(f"{missing_to_null(name, types[name])} AS {name}" for name in fields))
 
 
 @dataclass(frozen=True)
@@ -57,23 +59,35 @@ class Comparison:
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the scores, ``bits`` and ``pattern``. Those that go unused are never computed."""
-        scores = {f"cmp_{name}": self._score(name) for name in self.fields}
-        bits = " | ".join(f"IF(`cmp_{name}` >= 1, {self.bit(name)}L, 0L)" for name in self.fields)
-        return pairs.withColumns(scores).withColumn("bits", F.expr(bits)).withColumn("pattern", self._pattern())
+        scored = pairs.withColumns({f"cmp_{name}": self._score(name) for name in self.fields})
+        return scored.withColumn("bits", self._bits("cmp_{0} >= 1")).withColumn("pattern", self._pattern())
 
     def spell_out(self, patterns: DataFrame) -> DataFrame:
         """Add ``pattern`` and scores of 0 or 1 to a table with ``bits``, so that it can be weighed like pairs."""
-        scores = (f"double(bits & {self.bit(name)} != 0) AS `cmp_{name}`" for name in self.fields)
+        scores = (f"double(bits & {self.bit(name)} != 0) AS cmp_{name}" for name in self.fields)
         return patterns.selectExpr("*", *scores).withColumn("pattern", self._pattern())
 
+    def identical_bits(self) -> Column:
+        """The ``bits`` of the fields in which a pair's records are identical, whatever the comparators say."""
+        return self._bits("{0}_1 = {0}_2")
+
     def n_missing(self) -> Column:
         """The number of fields of a compared pair that are missing on either side."""
-        return F.expr(" + ".join(f"int(`{score}` IS NULL)" for score in self.score_columns))
+        return F.expr(" + ".join(f"int({score} IS NULL)" for score in self.score_columns))
+
+    def exact_patterns(self, patterns: Collection[int]) -> np.ndarray:
+        """Booleans with one axis (0 differs, 1 agrees) per exact field: does one of these ``bits`` fit?"""
+        marked = np.zeros(1 << len(self.fields), dtype=bool)
+        marked[list(patterns)] = True
+        return marked.reshape((2,) * len(self.fields)).any(axis=tuple(map(self.fields.index, self.comparators)))
 
     def _score(self, name: str) -> Column:
         if name in self.comparators:
             return self.comparators[name](F.col(f"{name}_1"), F.col(f"{name}_2")).cast("double")
-        return F.expr(f"double(`{name}_1` = `{name}_2`)")
+        return F.expr(f"double({name}_1 = {name}_2)")
+
+    def _bits(self, agreement: str) -> Column:
+        return F.expr(" | ".join(f"IF({agreement.format(name)}, {self.bit(name)}L, 0L)" for name in self.fields))
 
     def _pattern(self) -> Column:
         return F.expr(f"lpad(bin(bits), {len(self.fields)}, '0')")

@@ -1,45 +1,83 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components of a graph of any size or shape.
 
-In each pass every node picks as its leader whichever of itself and its neighbours has the smallest hash,
-and the edges are redrawn between leaders. A tightly knit group vanishes in one pass. Any graph loses a
-constant share of its nodes per pass on average, so even a long chain takes only logarithmically many.
-Everything is an aggregate or a many-to-one join: no task ever holds a whole component.
+In each pass every task resolves the edges that it already holds, a bounded number at a time, into pieces.
+Pieces that share a node make the next pass's much smaller graph. Matched pairs leave their join grouped by
+block, so the first pass settles nearly all of them before a single edge is shuffled.
+
+A piece is named after its node with the smallest hash. As in randomized contraction (Bögeholz, Brand and
+Todor, 2020), that removes a constant share of the nodes per pass on average, however the edges are
+scattered, so even a long chain takes only logarithmically many passes. No task needs a whole component.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.runtime import checkpoint
+from idweave.tuning import Tuning
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for both ends of each two-column edge between different nodes.
+    """``node`` and ``component`` for both ends of each edge between two different nodes.
 
-    A component is named by one of its nodes, not by any particular one.
+    ``edges`` has two columns of one type. A component is named by one of its nodes, not by any particular one.
     """
-    edges = checkpoint(edges.toDF("a", "b").where("a != b"))
-    passes = []
-    while not edges.isEmpty():
-        passes.append(checkpoint(_leaders(edges, seed=len(passes))))
-        edges = checkpoint(_contract(edges, passes[-1]))
-    if not passes:
-        return edges.toDF("node", "component")
-
-    # Follow the leaders from the last, smallest table back, so that the largest is joined only once.
-    components = passes.pop()
-    for leaders in reversed(passes):
-        followed = leaders.join(components.toDF("leader", "final"), "leader", "left")
-        components = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    return components.toDF("node", "component")
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS offer"
-    )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    led = edges.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b")
-    return led.where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+    edges, passes = edges.toDF("a", "b").where("a != b"), []
+    while True:
+        seed = len(passes)
+        pieces = checkpoint(_local_pieces(edges, seed))
+        # A node in several pieces ties them all to the one with the smallest hash.
+        ties = pieces.groupBy("node").agg(
+            F.expr(f"min_by(piece, xxhash64({seed}, piece)) AS b"), F.expr("count(*) AS n_pieces")
+        )
+        shared = checkpoint(ties.where("n_pieces > 1").drop("n_pieces"))
+        if shared.isEmpty():
+            break
+        passes.append(pieces.join(shared, "node", "left_anti").union(shared))
+        edges = pieces.join(shared, "node").selectExpr("piece AS a", "b").where("a != b").hint("rebalance", "b")
+
+    # Follow the pieces from the last, smallest table back, so that the largest is joined only once.
+    for earlier in reversed(passes):
+        followed = earlier.join(pieces.toDF("piece", "merged"), "piece", "left")
+        pieces = followed.selectExpr("node", "coalesce(merged, piece) AS piece")
+    return (checkpoint(pieces) if passes else pieces).toDF("node", "component")
+
+
+def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
+    """``node`` and ``piece`` for the components within each run of edges; a node can occur in several runs."""
+    edges_at_a_time = Tuning.of(edges.sparkSession).edges_at_a_time
+
+    # These are nested so that they are shipped by value and executors need not have this package.
+    def resolve(run: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in run]).dictionary_encode()
+        codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), dtype=np.int64)
+        hashes[codes] = np.concatenate([batch[end].to_numpy() for end in ("hash_a", "hash_b") for batch in run])
+        by_hash = np.argsort(hashes)
+        a, b = np.split(np.argsort(by_hash)[codes], 2)
+        root = np.arange(len(by_hash))
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        nodes = ends.dictionary.take(by_hash)
+        return pa.record_batch({"node": nodes, "piece": nodes.take(root)})
+
+    def resolve_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, n_edges = [], 0
+        for batch in batches:
+            run.append(batch)
+            n_edges += batch.num_rows
+            if n_edges >= edges_at_a_time:
+                yield resolve(run)
+                run, n_edges = [], 0
+        if n_edges:
+            yield resolve(run)
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    node_type = hashed.dtypes[0][1]
+    return hashed.mapInArrow(resolve_runs, f"node {node_type}, piece {node_type}")

@@ -6,34 +6,70 @@ their profile, is compared for them all, and a million copies cost no more pairs
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
+from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import comparable
-from idweave.runtime import checkpoint
+from idweave.runtime import checkpoint, concurrently
 from idweave.schema import LINK_FIELDS
 
+# The number of record pairs that a pair of profiles stands for, across two tables and within one.
+PAIRS_ACROSS = "copies_1 * copies_2"
+PAIRS_WITHIN = f"IF(profile_1 = profile_2, copies_1 * (copies_1 - 1) DIV 2, {PAIRS_ACROSS})"
 
-@dataclass(frozen=True)
-class Profiles:
-    """A set of records, with their copies collapsed.
 
-    ``table`` has one row per ``profile`` (a fingerprint), with the fields, the number of ``copies`` and
-    the ``first`` (smallest) member. ``members`` has one row per record: its ``profile`` and ``member``.
+def with_profile(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``profile``, a 128-bit fingerprint of the fields."""
+    return records.withColumn("profile", computed_once(F.expr(f"unhex(md5(to_json(struct({', '.join(fields)}))))")))
+
+
+def collapse_copies(records: DataFrame, fields: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per ``profile``, with its fields, its number of ``copies`` and any further aggregates."""
+    profiles = with_profile(records, fields).groupBy("profile", *fields)
+    return checkpoint(profiles.agg(F.count("*").alias("copies"), *aggregates))
+
+
+def profile_blocks(blocks: Blocks, fields: Sequence[str], left_fields: Sequence[str] = ()) -> Blocks:
+    """The same blocking of profiles instead of records. Within one table, ask for its pairs ``with_self``.
+
+    Records of the first table that differ in ``left_fields`` are kept apart too.
     """
+    per_side = [list(dict.fromkeys([*blocks.common_fields, *fields, *extra])) for extra in (left_fields, ())]
+    steps = [partial(collapse_copies, side, names) for side, names in zip(blocks.sides, per_side)]
+    return blocks.with_sides(concurrently(blocks.left.sparkSession, *steps), id_column="profile")
+
+
+def record_pairs(profiles: Blocks) -> Column:
+    """The number of record pairs that each pair of ``profile_blocks`` stands for."""
+    return F.expr(PAIRS_WITHIN if profiles.right is None else PAIRS_ACROSS)
+
+
+@dataclass(frozen=True)
+class RecordSet:
+    """Comparable records, each belonging to a ``member``: the thing, such as a result or a person, to be matched."""
+
+    records: DataFrame
+    fields: Sequence[str] = LINK_FIELDS
+
+    @classmethod
+    def of(cls, records: DataFrame, member: str = "row_id", fields: Sequence[str] = LINK_FIELDS) -> "RecordSet":
+        """``member`` is a SQL expression; it need not be unique and may be a struct."""
+        return cls(comparable(records.selectExpr("*", f"{member} AS member"), ["member"], fields), fields)
 
-    table: DataFrame
-    members: DataFrame
+    def checkpointed(self) -> "RecordSet":
+        """The same records, computed once. Matching reads them several times."""
+        return RecordSet(checkpoint(self.records), self.fields)
 
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """The collapsed records, each profile with its ``first`` (smallest) member; computed when first needed."""
+        return collapse_copies(self.records, self.fields, F.min("member").alias("first"))
 
-def collapse_copies(
-    records: DataFrame, member: Column | str = "row_id", fields: Sequence[str] = LINK_FIELDS
-) -> Profiles:
-    """Collapse records by ``fields``. ``member`` names a record; it need not be unique and may be a struct."""
-    named = records.withColumn("member", F.col(member) if isinstance(member, str) else member)
-    fingerprint = F.unhex(F.md5(F.to_json(F.struct(*fields))))
-    profiled = comparable(named, ["member"], fields).withColumn("profile", computed_once(fingerprint))
-    table = profiled.groupBy("profile", *fields).agg(F.count("*").alias("copies"), F.min("member").alias("first"))
-    return Profiles(checkpoint(table), profiled.select("profile", "member"))
+    @property
+    def memberships(self) -> DataFrame:
+        """The ``profile`` and ``member`` of each record."""
+        return with_profile(self.records, self.fields).select("profile", "member")

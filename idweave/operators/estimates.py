@@ -8,10 +8,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import comparable
 from idweave.operators.profiling import field_values
-from idweave.runtime import stage
+from idweave.runtime import checkpoint
 from idweave.schema import LINK_FIELDS
 
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
@@ -62,32 +61,9 @@ def estimate_common_values(records: DataFrame, fields: Sequence[str], min_share:
     return top.where(F.col("field_value").isNotNull() & (F.col("n_estimate") >= F.col("n_records") * min_share))
 
 
-def count_pairs(blocks: Blocks) -> int:
-    """The exact number of pairs under a single blocking key, from the block sizes."""
-    key = list(blocks.common_fields)
-    sizes = [side.dropna(subset=key).groupBy(*key).agg(F.count("*").alias(f"n_{i}")) for i, side in enumerate(blocks.sides)]
-    if blocks.right is None:
-        return sizes[0].selectExpr("sum(n_0 * (n_0 - 1) DIV 2)").first()[0] or 0
-    return sizes[0].join(sizes[1], key).selectExpr("sum(n_0 * n_1)").first()[0] or 0
-
-
 def with_serial(records: DataFrame) -> DataFrame:
     """Add a ``serial`` that tells even identical records apart, stored so that a retried task sees the same."""
-    return stage(records.withColumn("serial", F.monotonically_increasing_id()))
-
-
-def thinned(blocks: Blocks, n_pairs: int, max_error: float, seed: int) -> Blocks:
-    """A random part of the ``n_pairs`` pairs, in which any share is within ``max_error`` of the true one.
-
-    Every record, known by its ``serial``, is put in one of k random lots, and only pairs within a lot are
-    formed. Each pair then has the same chance 1/k, independently of any one other pair, so shares vary no
-    more than in a simple random sample. Enough are kept for ``max_error`` to be six standard errors.
-    """
-    n_lots = int(n_pairs / (3 / max_error) ** 2)
-    if n_lots <= 1:
-        return blocks
-    lots = (F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "serial"), F.lit(n_lots)) for i in range(2))
-    return blocks.with_sides([side.withColumn("lot", lot) for side, lot in zip(blocks.sides, lots)]).narrowed([("lot",)])
+    return checkpoint(records.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def percentiles(weighed_patterns: DataFrame, percents: Sequence[int]) -> dict[int, float]:

@@ -30,8 +30,8 @@ class MatchRule(Protocol):
 
     comparison: Comparison
 
-    def accept(self, pairs: DataFrame) -> DataFrame:
-        """Keep the accepted pairs and add a ``score`` that ranks them."""
+    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+        """Compare all pairs of ``blocks`` and keep the accepted ones, with a ``score`` that ranks them."""
 
     def acceptable_patterns(self) -> np.ndarray:
         """Booleans with one axis (0 differs, 1 agrees) per exact field: could such a pair be accepted?"""
@@ -49,10 +49,10 @@ class WeightRule:
     def _lowest_unrounded(self) -> float:
         return self.threshold - 10.0**-DECIMALS
 
-    def accept(self, pairs: DataFrame) -> DataFrame:
-        """Keep the accepted pairs, with their weight as ``score``."""
-        score = F.col("score")
-        weighed = self.comparison.compare(pairs).withColumn("score", computed_once(self.rates.weight()))
+    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+        """The accepted pairs, with their weight as ``score``."""
+        score, compared = F.col("score"), self.comparison.compare(blocks.pairs(with_self))
+        weighed = compared.withColumn("score", computed_once(self.rates.weight()))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)
         return close.withColumn("score", rounded(score)).where(score >= self.threshold)
@@ -67,28 +67,27 @@ class WeightRule:
 
 def accepted_pairs(blocks: Blocks, rule: MatchRule, with_self: bool = False) -> DataFrame:
     """The pairs of ``blocks`` that the rule accepts, each once, with their ``score``."""
-    ordinary, crowded = blocks.split_crowded()
-    accepted = rule.accept(ordinary.pairs(with_self))
-    if crowded is None:
-        return accepted
+    if not blocks.is_crowded:
+        return rule.accept(blocks, with_self)
 
+    ordinary, crowded = blocks.split_crowded()
     exact, block = rule.comparison.exact_fields, crowded.common_fields
     acceptable = rule.acceptable_patterns()[tuple(1 if name in block else slice(None) for name in exact)]
-    shares = crowded.agreement_shares([name for name in exact if name not in block])
-    keys = covering_keys(acceptable, shares, crowded.workload.n_pairs / crowded.workload.n_rows)
-    return accepted.unionByName(rule.accept(crowded.narrowed(keys).pairs(with_self))) if keys else accepted
+    keys = covering_keys(acceptable, *crowded.partners_by_field([name for name in exact if name not in block]))
+    parts = [ordinary, crowded.narrowed(keys)] if keys else [ordinary]
+    return reduce(DataFrame.unionByName, (rule.accept(part, with_self) for part in parts))
 
 
-def covering_keys(acceptable: np.ndarray, shares: Mapping[str, float], pairs_per_record: float) -> list[Key]:
+def covering_keys(acceptable: np.ndarray, pairs_per_record: float, agreeing: Mapping[str, float]) -> list[Key]:
     """Cheap keys such that every acceptable pattern agrees on all the fields of at least one.
 
-    ``shares`` tells, for each axis of ``acceptable`` in turn, what share of the pairs agrees on its field.
+    ``agreeing`` tells, for each axis of ``acceptable`` in turn, how many pairs per record agree on its field.
     Going from the rarest agreement to the commonest, the acceptable patterns are divided into those that
     agree on the field, which adds it to their key, and those that do not, for as long as that saves more
-    comparisons than the further keys cost. The shares only steer the cost; any outcome covers all patterns.
+    comparisons than the further keys cost. The counts only steer the cost; any outcome covers all patterns.
     """
-    fields = list(shares)
-    order = sorted(range(len(fields)), key=lambda axis: shares[fields[axis]])
+    fields = list(agreeing)
+    order = sorted(range(len(fields)), key=lambda axis: agreeing[fields[axis]])
 
     def cheapest(patterns: np.ndarray, key: Key, partners: float) -> tuple[float, list[Key]]:
         if not partners or not patterns.any():
@@ -98,7 +97,7 @@ def covering_keys(acceptable: np.ndarray, shares: Mapping[str, float], pairs_per
             return undivided
         name = fields[order[-patterns.ndim]]
         # Fields go together (a ZIP code nearly fixes the city), so each further one is credited with less.
-        fewer = partners * shares[name] ** (1 / (len(key) + 1))
+        fewer = partners * (agreeing[name] / pairs_per_record) ** (1 / (len(key) + 1))
         cost_with, keys_with = cheapest(patterns[1], key + (name,), fewer)
         if cost_with >= undivided[0]:
             return undivided

@@ -1,17 +1,23 @@
 """Four ways to tell whether two records have the same name, side by side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.blocking import Blocks
-from idweave.operators.copies import collapse_copies
+from idweave.operators.copies import profile_blocks, record_pairs
+from idweave.operators.text_joins import near_pairs, nested_pairs, within_edits
+from idweave.runtime import checkpoint
+
+# One edit in five characters is a similarity of 0.8.
+CHARACTERS_PER_EDIT = 5
+
+SOUND_KEY = ("firstname_sdx", "lastname_sdx")
 
 NAME_FLAGS = {
     "identical": "subname_1 = subname_2",
     "contained": "contains(subname_1, subname_2) OR contains(subname_2, subname_1)",
-    # At most one edit per five characters. Given that bound, levenshtein gives up early and returns -1.
-    "near": "levenshtein(subname_1, subname_2, int(greatest(length(subname_1), length(subname_2)) DIV 5)) >= 0",
-    "sounds_alike": "firstname_sdx_1 = firstname_sdx_2 AND lastname_sdx_1 = lastname_sdx_2",
+    "near": within_edits("subname", CHARACTERS_PER_EDIT),
+    "sounds_alike": " AND ".join(f"{code}_1 = {code}_2" for code in SOUND_KEY),
 }
 
 
@@ -21,8 +27,25 @@ def with_name_flags(pairs: DataFrame) -> DataFrame:
 
 
 def count_name_flags(blocks: Blocks) -> DataFrame:
-    """``n_pairs`` for each combination of flags among the pairs of one table."""
-    fields = [*blocks.common_fields, "subname", "firstname_sdx", "lastname_sdx"]
-    names = blocks.with_sides([collapse_copies(blocks.left, F.lit(0), fields).table], id_column="profile")
-    n_pairs = F.expr("sum(IF(profile_1 = profile_2, copies_1 * (copies_1 - 1) DIV 2, copies_1 * copies_2)) AS n_pairs")
-    return with_name_flags(names.pairs(with_self=True)).groupBy(*NAME_FLAGS).agg(n_pairs).where("n_pairs > 0")
+    """``n_pairs`` for each combination of flags among the pairs of one table.
+
+    Of a crowded block, only the pairs with some flag set are formed. The rest are what remains of its total.
+    """
+    if not blocks.is_crowded:
+        return _count(blocks.pairs(), F.lit(1))
+
+    ordinary, crowded = blocks.split_crowded()
+    names = profile_blocks(crowded, ["subname", *SOUND_KEY])
+    n_pairs = record_pairs(names)
+    flagged = checkpoint(
+        _count(names.narrowed([SOUND_KEY, ("subname",)]).pairs(with_self=True), n_pairs)
+        .union(_count(nested_pairs(names, "subname"), n_pairs).where("NOT sounds_alike"))
+        .union(_count(near_pairs(names, "subname", CHARACTERS_PER_EDIT), n_pairs).where("NOT (sounds_alike OR contained)"))
+    )
+    unflagged = flagged.selectExpr(*["false"] * len(NAME_FLAGS), f"{crowded.count()}L - coalesce(sum(n_pairs), 0)")
+    counts = _count(ordinary.pairs(), F.lit(1)).union(flagged).union(unflagged)
+    return counts.groupBy(*NAME_FLAGS).agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
+
+
+def _count(pairs: DataFrame, n_pairs: Column) -> DataFrame:
+    return with_name_flags(pairs).groupBy(*NAME_FLAGS).agg(F.sum(n_pairs).alias("n_pairs"))

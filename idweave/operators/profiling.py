@@ -22,8 +22,9 @@ def field_values(records: DataFrame, fields: Sequence[str] = LINK_FIELDS, by: Se
 def distinct_value_counts(*tables: DataFrame, fields: Sequence[str] = LINK_FIELDS) -> dict[str, int]:
     """Each field's number of distinct values over all the tables. Missing is one value; no rows give 1."""
     records = reduce(DataFrame.union, (comparable(table, (), fields) for table in tables))
-    counted = dict(field_values(records, fields).distinct().groupBy("field_name").count().collect())
-    return {name: counted.get(name, 1) for name in fields}
+    values = records.selectExpr(f"posexplode(array({', '.join(f'string({name})' for name in fields)}))")
+    counted = dict(values.distinct().groupBy("pos").count().collect())
+    return {name: counted.get(position, 1) for position, name in enumerate(fields)}
 
 
 def missing_values(records: DataFrame, fields: Sequence[str] = LINK_FIELDS, by: Sequence[str] = ()) -> DataFrame:

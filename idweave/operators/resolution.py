@@ -5,93 +5,120 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key, Tuning
+from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key
 from idweave.operators.components import connected_components
-from idweave.operators.copies import Profiles, collapse_copies
+from idweave.operators.copies import PAIRS_ACROSS, PAIRS_WITHIN, RecordSet
 from idweave.operators.matching import MatchRule, accepted_pairs
-from idweave.runtime import checkpoint
+from idweave.runtime import checkpoint, concurrently
 
 # New person ids start with this. It must differ from the prefix that excludes a stored result from linkage.
 NEW_PERSON_PREFIX = "L"
 
 
-def known_people(existing: DataFrame) -> Profiles:
+def known_people(existing: DataFrame) -> RecordSet:
     """The prepared records that have a person id to hand on; a member is (``row_id``, ``neg_pid``)."""
-    return collapse_copies(existing.where("neg_pid != ''"), F.struct("row_id", "neg_pid"))
+    return RecordSet.of(existing.where("neg_pid != ''"), "struct(row_id, neg_pid)")
 
 
-def named_groups(edges: DataFrame) -> DataFrame:
-    """For each ``node`` joined to another: ``group_id``, the smallest node it is connected to, and ``group_size``."""
-    components = checkpoint(connected_components(edges))
+def unlinked_records(new: RecordSet, links: DataFrame) -> RecordSet:
+    """The records of the results that found no person in ``links``."""
+    unlinked = links.where("neg_pid IS NULL").selectExpr("row_id AS member")
+    return RecordSet(new.records.join(unlinked, "member", "left_semi"), new.fields).checkpointed()
+
+
+def named_groups(components: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest node (``group_id``) and the ``group_size`` of its component."""
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return components.join(groups, "component").drop("component")
 
 
 @dataclass(frozen=True)
 class Resolver:
-    """Decides who is who, given a match rule and the key that records must share to be compared."""
+    """Decides who is who, given a match rule and the key that records must share to be compared.
+
+    While blocks are small, records are compared directly. Once some are crowded, copies are collapsed first,
+    their profiles are matched, and the outcome is handed back to the records.
+    """
 
     rule: MatchRule
     block_key: Key = BIRTH_DATE_KEY
-    tuning: Tuning = Tuning()
-
-    def matches(self, records: Profiles, others: Profiles | None = None) -> DataFrame:
-        """The accepted pairs of profiles: ``score``, and ``profile``, ``first`` and ``copies`` of each side.
 
-        Without ``others``, a profile is also paired with itself if it has copies to match one another.
-        """
-        right = None if others is None else others.table
-        blocks = Blocks(records.table, right, [self.block_key], "profile", self.tuning)
-        accepted = accepted_pairs(blocks, self.rule, with_self=True)
-        if others is None:
-            accepted = accepted.where("copies_1 > 1 OR profile_1 != profile_2")
-        return accepted.select("score", *(f"{name}_{side}" for name in ("profile", "first", "copies") for side in (1, 2)))
-
-    def best_matches(self, records: Profiles, known: Profiles) -> DataFrame:
+    def best_matches(self, records: RecordSet, known: RecordSet) -> DataFrame:
         """One row per ``member`` of ``records``, with its best ``match`` among the members of ``known``.
 
         The highest ``score`` wins, then the smallest member; both are null if no pair is accepted.
         ``n_records`` counts the member's records and ``n_accepted`` their accepted pairs.
         """
-        per_profile = self.matches(records, known).groupBy(F.col("profile_1").alias("profile")).agg(
-            F.expr("min(struct(-score AS rank, first_2 AS match, score)) AS best"),
-            F.sum("copies_2").alias("n_accepted"),
-        )
-        per_member = records.members.join(per_profile, "profile", "left").groupBy("member").agg(
-            F.min("best").alias("best"),
+        blocks = self._blocks(records, known)
+        if blocks.is_crowded:
+            per_profile = self._profile_matches(blocks, records, known).groupBy(F.expr("profile_1 AS profile")).agg(
+                F.expr("min(struct(-score AS rank, first_2 AS match, score)) AS best"),
+                F.expr("sum(copies_2) AS n_accepted"),
+            )
+            offers = records.memberships.join(per_profile, "profile", "left").withColumn("n_records", F.lit(1))
+        else:
+            offers = self.rule.accept(blocks).selectExpr(
+                "member_1 AS member", "struct(-score AS rank, member_2 AS match, score) AS best", "1 AS n_accepted"
+            )
+            offers = offers.unionByName(records.records.selectExpr("member", "1 AS n_records"), True)
+        per_member = offers.groupBy("member").agg(
+            F.expr("min(best) AS best"),
             F.expr("coalesce(sum(n_accepted), 0) AS n_accepted"),
-            F.count("*").alias("n_records"),
+            F.expr("sum(n_records) AS n_records"),
         )
         return per_member.select("member", "best.match", "best.score", "n_accepted", "n_records")
 
-    def groups(self, records: Profiles, matches: DataFrame | None = None) -> DataFrame:
-        """Every ``member`` with the ``group_id`` and ``group_size`` of its chain of accepted pairs.
+    def edges(self, *sides: RecordSet) -> DataFrame:
+        """Edges ``a``, ``b`` that connect the same members as the accepted pairs within one set, or across two.
 
-        Pass ``matches`` if the records' matches with one another are already at hand.
+        Their ``n_pairs`` add up, within each component, to its number of accepted pairs of records.
         """
-        matches = checkpoint(self.matches(records)) if matches is None else matches
-        joined = named_groups(member_edges(matches, records)).withColumnRenamed("node", "member")
-        grouped = records.members.select("member").distinct().join(joined, "member", "left")
-        return grouped.selectExpr("member", "coalesce(group_id, member) AS group_id", "coalesce(group_size, 1) AS group_size")
+        blocks = self._blocks(*sides)
+        if not blocks.is_crowded:
+            return self.rule.accept(blocks).selectExpr("member_1 AS a", "member_2 AS b", "1L AS n_pairs")
+
+        # Matched profiles are joined through their first members, and each other member is tied to its own first.
+        n_pairs = PAIRS_WITHIN if len(sides) == 1 else PAIRS_ACROSS
+        ends = [f"{name}_{side}" for side in (1, 2) for name in ("profile", "first", "copies")]
+        matches = self._profile_matches(blocks, *sides).selectExpr(*ends, f"{n_pairs} AS n_pairs")
+        matches = checkpoint(matches.where("n_pairs > 0"))
+        left, right = matches.select(ends[:3]), matches.select(ends[3:])
+        edges = matches.selectExpr("first_1 AS a", "first_2 AS b", "n_pairs")
+        for side, matched in zip(sides, [left.union(right)] if len(sides) == 1 else [left, right]):
+            firsts = matched.toDF("profile", "first", "copies").where("copies > 1").distinct()
+            edges = edges.union(side.memberships.join(firsts, "profile").selectExpr("member", "first", "0L"))
+        return edges
+
+    def groups(self, records: RecordSet, edges: DataFrame | None = None) -> DataFrame:
+        """Every ``member`` with the ``group_id`` and ``group_size`` of its chain of accepted pairs.
 
-    def new_people(self, unlinked: DataFrame) -> DataFrame:
-        """Group records among themselves: ``row_id``, a fresh ``neg_pid`` and ``group_size``."""
-        groups = self.groups(collapse_copies(unlinked))
-        return groups.selectExpr("member AS row_id", f"'{NEW_PERSON_PREFIX}' || group_id AS neg_pid", "group_size")
+        Pass the records' ``edges`` if they are already at hand.
+        """
+        edges = self.edges(records) if edges is None else edges
+        joined = named_groups(connected_components(edges.select("a", "b")))
+        members = records.records.selectExpr("member AS node").distinct().join(joined, "node", "left")
+        return members.selectExpr(
+            "node AS member", "coalesce(group_id, node) AS group_id", "coalesce(group_size, 1) AS group_size"
+        )
 
-    def links(self, new: Profiles, known: Profiles) -> DataFrame:
+    def links(self, new: RecordSet, known: RecordSet) -> DataFrame:
         """Each new ``row_id`` with the ``existing_row_id`` and ``neg_pid`` of its best match in ``known_people``."""
         return self.best_matches(new, known).selectExpr(
             "member AS row_id", "match.row_id AS existing_row_id", "match.neg_pid", "score", "n_records"
         )
 
-    def assign_people(self, new_records: DataFrame, links: DataFrame) -> DataFrame:
-        """Give every ``row_id`` a ``neg_pid``: that of its link if it has one, else that of its new group.
+    def new_people(self, unlinked: RecordSet) -> DataFrame:
+        """Group results among themselves: ``row_id``, a fresh ``neg_pid`` and ``group_size``."""
+        fresh_id = f"'{NEW_PERSON_PREFIX}' || group_id AS neg_pid"
+        return self.groups(unlinked).selectExpr("member AS row_id", fresh_id, "group_size")
+
+    def assign_people(self, new: RecordSet, known: RecordSet) -> DataFrame:
+        """Give every new ``row_id`` a ``neg_pid``: that of its link if it has one, else that of its new group.
 
-        ``status`` is ``linked``, ``grouped`` or ``single``.
+        ``status`` is ``linked``, ``grouped`` or ``single``, and ``n_records`` counts the result's records.
         """
-        links = checkpoint(links)
-        fresh = self.new_people(unlinked_records(new_records, links)).withColumnRenamed("neg_pid", "fresh_pid")
+        links = checkpoint(self.links(new, known))
+        fresh = self.new_people(unlinked_records(new, links)).withColumnRenamed("neg_pid", "fresh_pid")
         return links.join(fresh, "row_id", "left").selectExpr(
             "row_id",
             "coalesce(neg_pid, fresh_pid) AS neg_pid",
@@ -99,34 +126,18 @@ class Resolver:
             "n_records",
         )
 
-    def merged_person_ids(self, new: Profiles, known: Profiles) -> DataFrame:
+    def merged_person_ids(self, new: RecordSet, known: RecordSet) -> DataFrame:
         """The known person ids that new results tie together: ``neg_pid``, ``surviving_pid`` and ``n_pids``."""
         # Results and person ids are nodes of one graph, told apart by a leading letter.
-        matches = self.matches(new, known).selectExpr(
-            "profile_1", "profile_2", "'r' || first_1 AS first_1", "'p' || first_2.neg_pid AS first_2"
-        )
-        results = Profiles(new.table, new.members.selectExpr("profile", "'r' || member AS member"))
-        people = Profiles(known.table, known.members.selectExpr("profile", "'p' || member.neg_pid AS member"))
-        nodes = connected_components(member_edges(checkpoint(matches), results, people))
-        ids = checkpoint(nodes.where("node LIKE 'p%'").selectExpr("substring(node, 2) AS neg_pid", "component"))
-        merged = ids.groupBy("component").agg(F.min("neg_pid").alias("surviving_pid"), F.count("*").alias("n_pids"))
-        return ids.join(merged.where("n_pids > 1"), "component").drop("component")
-
-
-def unlinked_records(new_records: DataFrame, links: DataFrame) -> DataFrame:
-    """The records whose ``row_id`` found no person in ``links``."""
-    return new_records.join(links.where("neg_pid IS NULL"), "row_id", "left_semi")
-
-
-def member_edges(matches: DataFrame, records: Profiles, others: Profiles | None = None) -> DataFrame:
-    """Edges that connect the same members as all accepted record pairs would, but linear in their number.
-
-    Matched profiles are joined through their first members, and each other member is tied to its own first.
-    """
-    left, right = matches.select("profile_1", "first_1"), matches.select("profile_2", "first_2")
-    ends = [(records, left.union(right))] if others is None else [(records, left), (others, right)]
-    edges = matches.select("first_1", "first_2")
-    for profiles, matched in ends:
-        firsts = matched.toDF("profile", "first").distinct()
-        edges = edges.union(profiles.members.join(firsts, "profile").select("member", "first"))
-    return edges
+        results = RecordSet(new.records.withColumn("member", F.expr("'r' || member")), new.fields)
+        people = RecordSet(known.records.withColumn("member", F.expr("'p' || member.neg_pid")), known.fields)
+        nodes = connected_components(self.edges(results, people).select("a", "b"))
+        ids = nodes.where("node LIKE 'p%'").withColumn("node", F.expr("substring(node, 2)"))
+        return named_groups(ids).where("group_size > 1").toDF("neg_pid", "surviving_pid", "n_pids")
+
+    def _blocks(self, *sides: RecordSet) -> Blocks:
+        return Blocks(*(side.records for side in sides), keys=[self.block_key], id_column="member")
+
+    def _profile_matches(self, blocks: Blocks, *sides: RecordSet) -> DataFrame:
+        profiles = concurrently(blocks.left.sparkSession, *(lambda side=side: side.profiles for side in sides))
+        return accepted_pairs(blocks.with_sides(profiles, id_column="profile"), self.rule, with_self=True)

@@ -4,17 +4,12 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.chance import random_below, random_bits, random_share
+from idweave.functions.chance import oversampled, random_below, random_bits, random_share
 from idweave.operators.ordering import with_position
-from idweave.runtime import broadcast_if_small, checkpoint, small_table
-
-
-def _oversampled(wanted: int) -> float:
-    """An expected sample size at which the chance of getting fewer than ``wanted`` rows is below 1e-20."""
-    return wanted + 10 * math.sqrt(wanted) + 100
+from idweave.runtime import broadcast_if_small, small_table
 
 
 def draw_with_replacement(table: DataFrame, key: str, n_draws: int, seed: int) -> DataFrame:
@@ -31,7 +26,7 @@ def draw_without_replacement(table: DataFrame, key: Sequence[str], n_draws: int,
     """``n_draws`` different rows, or all if there are fewer, numbered in random order by ``draw_no``."""
     lot = random_share(seed, "draw", *key)
     # The rows with the lowest lots win, so only those that have a real chance need to be sorted.
-    contenders = table.where(lot < _oversampled(n_draws) / max(table.count(), 1))
+    contenders = table.where(lot < oversampled(n_draws) / max(table.count(), 1))
     drawn, _ = with_position(contenders, [lot, *key], "draw_no")
     return drawn.where(F.col("draw_no") <= n_draws)
 
@@ -55,22 +50,3 @@ def split_within_classes(
         .withColumn("split_name", F.expr("IF(_position - _start < class_train, 'train', 'validation')"))
         .drop("_position", "_class", "_start")
     )
-
-
-def draw_per_pattern(
-    pairs: DataFrame, patterns: DataFrame, key: Sequence[str], per_pattern: int, seed: int
-) -> DataFrame:
-    """Up to ``per_pattern`` of the compared ``pairs`` of each pattern, with ``pick`` and ``pattern_pairs``.
-
-    ``patterns`` has ``bits`` and ``n_pairs``; other patterns are not drawn from. The pairs with the lowest
-    lots win. The counts tell how low a lot must be to have a real chance, so all but about a hundred pairs
-    per pattern are dropped where they are formed, and a pattern with billions of pairs is never shuffled.
-    """
-    sizes = checkpoint(patterns.selectExpr("bits", "n_pairs AS pattern_pairs"))
-    contenders = (
-        pairs.withColumn("_lot", random_share(seed, "review", *key))
-        .join(broadcast_if_small(sizes, sizes.count()), "bits")
-        .where(F.col("_lot") * F.col("pattern_pairs") < _oversampled(per_pattern))
-    )
-    pick = F.row_number().over(Window.partitionBy("bits").orderBy("_lot", *key))
-    return contenders.withColumn("pick", pick).where(F.col("pick") <= per_pattern).drop("_lot")

@@ -68,12 +68,14 @@ def with_birth_date(feed: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
 
 def with_link_fields(feed: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """Apply every standardizer. ``medrec`` is already a link field and stays as it is."""
+    # The names' barriers cut the generated code in two. With the address ahead of them and the rest behind,
+    # both halves stay below the method size at which the JVM stops compiling.
     return (
-        feed.transform(with_names)
+        feed.transform(with_address)
+        .transform(with_names)
         .transform(with_phonetic_keys)
         .transform(with_phone)
         .transform(with_ssns)
         .transform(with_sex)
-        .transform(with_address)
         .transform(with_birth_date, as_of)
     )

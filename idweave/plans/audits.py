@@ -155,3 +155,15 @@ def blocking_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     all_same_person = totals.where("block_key = ''").select("n_same_person").scalar()
     report = small_table(spark, zip(keys), "block_key string").join(totals, "block_key", "left").fillna(0)
     return report.withColumn("pair_recall", F.try_divide("n_same_person", all_same_person))
+
+
+JOBS = (
+    feed_attrition,
+    repeated_row_ids,
+    missing_value_counts,
+    column_profile,
+    field_frequencies,
+    audit_model_inputs,
+    block_sizes,
+    blocking_key_report,
+)

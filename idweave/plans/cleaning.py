@@ -63,3 +63,17 @@ def invalid_name_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     named = standardize.with_names(read_feed(spark, data_dir, "new_labs"))
     judged = named.select(*RESULT_IDS, "sending_facility", "firstname", "lastname", feeds.rejection_reason().alias("reason"))
     return judged.where("reason IS NOT NULL")
+
+
+JOBS = (
+    fill_blank_attributes,
+    standardize_names,
+    phonetic_keys,
+    standardize_phones,
+    standardize_ssns,
+    standardize_addresses,
+    standardize_birth_dates,
+    standardize_sex,
+    recode_county,
+    invalid_name_rejects,
+)

@@ -10,6 +10,7 @@ from idweave.operators import estimates
 from idweave.operators.blocking import Blocks
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, comparable
+from idweave.operators.pair_sampling import thinned_within
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import AgreementRates, rounded
 from idweave.plans import inputs
@@ -40,10 +41,11 @@ def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weight_quantiles(spark: SparkSession, data_dir: str, seed: int = ESTIMATE_SEED) -> DataFrame:
     """Percentiles of the match weight over all pairs of a new with a stored result, to see where the threshold sits."""
     feeds = inputs.new_records(spark, data_dir), inputs.existing_records(spark, data_dir).where("neg_pid != ''")
-    blocks = Blocks(*concurrently(spark, *(partial(estimates.with_serial, comparable(feed, ())) for feed in feeds)))
-    n_pairs, n_distinct = concurrently(spark, lambda: estimates.count_pairs(blocks), lambda: distinct_value_counts(*blocks.sides))
+    sides = concurrently(spark, *(partial(estimates.with_serial, comparable(feed, ())) for feed in feeds))
+    blocks = Blocks(*sides, id_column="serial")
+    n_pairs, n_distinct = concurrently(spark, blocks.count, lambda: distinct_value_counts(*blocks.sides))
 
-    patterns = pattern_counts(estimates.thinned(blocks, n_pairs, QUANTILE_ERROR, seed), BY_CONTAINMENT)
+    patterns = pattern_counts(thinned_within(blocks, n_pairs, QUANTILE_ERROR, seed), BY_CONTAINMENT)
     weighed = patterns.select(rounded(AgreementRates.assumed(n_distinct).weight()), "n_pairs")
     rows = [(percent, n_pairs, weight) for percent, weight in estimates.percentiles(weighed, PERCENTS).items()]
     return small_table(spark, rows, "percent_no int, n_pairs bigint, weight double")
@@ -56,10 +58,13 @@ def approx_pattern_shares(spark: SparkSession, data_dir: str, seed: int = ESTIMA
 
     def count(default_dob: bool) -> DataFrame:
         blocks = Blocks(records.where(has_default == default_dob), id_column="serial")
-        n_pairs = estimates.count_pairs(blocks)
-        patterns = pattern_counts(estimates.thinned(blocks, n_pairs, PATTERN_SHARE_ERROR, seed), BY_CONTAINMENT)
+        n_pairs = blocks.count()
+        patterns = pattern_counts(thinned_within(blocks, n_pairs, PATTERN_SHARE_ERROR, seed), BY_CONTAINMENT)
         return patterns.selectExpr(f"{default_dob} AS default_dob", "pattern", f"{n_pairs}L AS set_pairs", "n_pairs")
 
     with_default, others = concurrently(spark, partial(count, True), partial(count, False))
     pair_share = F.col("n_pairs") / F.sum("n_pairs").over(Window.partitionBy("default_dob"))
     return with_default.union(others).withColumn("pair_share", pair_share).drop("n_pairs")
+
+
+JOBS = (approx_field_frequencies, approx_common_values, approx_weight_quantiles, approx_pattern_shares)

@@ -9,8 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from idweave.operators import profiling
 from idweave.operators.blocking import Blocks
+from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, comparable
-from idweave.operators.copies import collapse_copies
 from idweave.operators.feeds import LAB_RECORD_COLUMNS, stack
 from idweave.operators.labels import with_records
 from idweave.operators.standardize import with_birth_parts
@@ -63,20 +63,16 @@ def export_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def weigh_saved_inputs(spark: SparkSession, out_dir: str) -> DataFrame:
     """From the saved ``labs`` and ``registry`` alone: per pattern, its candidate links, their records and their weight."""
-    saved = (load_model_input(spark, out_dir, name) for name in ("labs", "registry"))
-    labs, cases = concurrently(spark, *(partial(collapse_copies, records) for records in saved))
-    pairs, n_distinct = concurrently(
-        spark, Blocks(labs.table, cases.table).pairs, lambda: profiling.distinct_value_counts(labs.table, cases.table)
-    )
-    ends = BY_CONTAINMENT.compare(pairs).selectExpr(
-        "bits", "stack(2, true, first_1, copies_1, copies_2, false, first_2, copies_2, 0L) AS (is_lab, first, copies, partners)"
-    )
-    per_profile = ends.groupBy("bits", "is_lab", "first", "copies").agg(F.sum("partners").alias("partners"))
-    patterns = per_profile.groupBy("bits").agg(
-        F.expr("sum(copies * partners) AS n_pairs"),
-        F.expr("sum(copies) FILTER (WHERE is_lab) AS n_labs"),
-        F.expr("sum(copies) FILTER (WHERE NOT is_lab) AS n_cases"),
+    saved = (comparable(load_model_input(spark, out_dir, name)) for name in ("labs", "registry"))
+    labs, cases = concurrently(spark, *(partial(checkpoint, records) for records in saved))
+    per_lab, per_case, n_distinct = concurrently(
+        spark,
+        lambda: pattern_counts(Blocks(labs, cases), BY_CONTAINMENT, by=["row_id"]),
+        lambda: pattern_counts(Blocks(cases, labs), BY_CONTAINMENT, by=["row_id"]),
+        lambda: profiling.distinct_value_counts(labs, cases),
     )
+    patterns = per_lab.groupBy("bits").agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_labs"))
+    patterns = patterns.join(per_case.groupBy("bits").agg(F.count("*").alias("n_cases")), "bits")
     weight = AgreementRates.assumed(n_distinct).weight()
     return BY_CONTAINMENT.spell_out(patterns).select("pattern", "n_pairs", "n_labs", "n_cases", weight.alias("weight"))
 
@@ -113,3 +109,6 @@ def pair_set_store(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     loaded = load_pair_sets(spark, path)
     named = with_records(loaded.pairs, loaded.records.select("row_id", "subname").distinct(), "left")
     return named.select(*TABLES["prior_pairs"].names, "pattern", "subname_1", "subname_2")
+
+
+JOBS = (export_model_inputs, resume_from_saved_inputs, pair_set_store)

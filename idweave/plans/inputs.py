@@ -48,9 +48,9 @@ def registry_to_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_to_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labs and registry together, ready for pairing; the struct ``record`` is unique and puts labs first."""
+    """Labs and registry together, ready for pairing; ``row_id`` is a struct of feed and id, so labs come first."""
     both = {"lab": labs_to_compare(spark, data_dir), "registry": registry_to_compare(spark, data_dir)}
-    return feeds.stack(both, "feed").selectExpr("struct(feed, row_id) AS record", *LINK_FIELDS)
+    return feeds.stack(both, "feed").selectExpr("struct(feed, row_id AS id) AS row_id", *LINK_FIELDS)
 
 
 def labelled_lab_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def _upper(column: str) -> str:
 
 
 def _name(column: str) -> str:
-    bare = f"regexp_replace(strip_accents({_upper(column)}), '[''’]', '', 'g')"
+    bare = f"regexp_replace(upper(strip_accents({_upper(column)})), '[''’]', '', 'g')"
     return f"nullif(trim(regexp_replace({bare}, '[^A-Z]+', ' ', 'g')), '')"
 
 

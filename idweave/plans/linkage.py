@@ -5,17 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from idweave.operators import feeds, store
-from idweave.operators.classifier import ModelRule, train
+from idweave.operators.classifier import train
 from idweave.operators.comparison import BY_EDIT_SIMILARITY
-from idweave.operators.copies import Profiles, collapse_copies
+from idweave.operators.copies import RecordSet
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
+from idweave.operators.model_rule import ModelRule
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.resolution import Resolver, known_people, unlinked_records
 from idweave.operators.standardize import with_names
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
-from idweave.runtime import concurrently, new_folder, stage
+from idweave.runtime import concurrently, new_folder
 from idweave.sources import datasets
 from idweave.sources.models import load_model, save_model
 from idweave.sources.tables import read_feed
@@ -26,15 +27,14 @@ def weight_rule(*tables: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Wei
     return WeightRule(AgreementRates.assumed(distinct_value_counts(*tables)), threshold)
 
 
-def _lab_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Profiles, Profiles]:
-    """The prepared new records, their profiles, and the profiles of the known people."""
-
-    def new_side() -> tuple[DataFrame, Profiles]:
-        records = stage(inputs.new_records(spark, data_dir))
-        return records, collapse_copies(records)
-
-    (records, new), known = concurrently(spark, new_side, lambda: known_people(inputs.existing_records(spark, data_dir)))
-    return records, new, known
+def _lab_linkage(spark: SparkSession, data_dir: str, threshold: float) -> tuple[Resolver, RecordSet, RecordSet]:
+    """A resolver whose weights suit the two lab feeds, the new results, and the known people."""
+    new, known = concurrently(
+        spark,
+        lambda: RecordSet.of(inputs.new_records(spark, data_dir)).checkpointed(),
+        lambda: known_people(inputs.existing_records(spark, data_dir)).checkpointed(),
+    )
+    return Resolver(weight_rule(new.records, known.records, threshold=threshold)), new, known
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,9 +58,8 @@ def _link_and_group(
     )
 
     def assign() -> DataFrame:
-        new, known = concurrently(spark, lambda: collapse_copies(records), lambda: known_people(existing))
-        resolver = Resolver(make_rule(new.table, known.table))
-        return resolver.assign_people(records, resolver.links(new, known))
+        new, known = RecordSet.of(records), known_people(existing)
+        return Resolver(make_rule(new.records, known.records)).assign_people(new, known)
 
     assigned = datasets.save_once(spark, f"{out_dir}/assignments", assign)
     linked = records.drop("neg_pid").join(assigned, "row_id").select(*records.columns)
@@ -105,22 +104,20 @@ def link_then_dedup_by_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 def link_to_existing(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each new result's best accepted match among the stored results, and that one's person id; null if it has none."""
-    _, new, known = _lab_profiles(spark, data_dir)
-    links = Resolver(weight_rule(new.table, known.table, threshold=threshold)).links(new, known)
-    return links.selectExpr("row_id", "existing_row_id", "neg_pid", "score AS weight")
+    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
+    return resolver.links(new, known).selectExpr("row_id", "existing_row_id", "neg_pid", "score AS weight")
 
 
 def dedup_unlinked(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The new results that link to nobody, grouped into new people, each with a fresh person id."""
-    records, new, known = _lab_profiles(spark, data_dir)
-    resolver = Resolver(weight_rule(new.table, known.table, threshold=threshold))
-    return resolver.new_people(unlinked_records(records, resolver.links(new, known)))
+    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
+    return resolver.new_people(unlinked_records(new, resolver.links(new, known)))
 
 
 def person_id_merges(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The stored person ids that new results show to be one person, each with the id that should survive."""
-    _, new, known = _lab_profiles(spark, data_dir)
-    return Resolver(weight_rule(new.table, known.table, threshold=threshold)).merged_person_ids(new, known)
+    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
+    return resolver.merged_person_ids(new, known)
 
 
 def merge_into_existing(
@@ -144,3 +141,13 @@ def merge_into_existing(
     incoming = store.latest_versions(kept.join(assigned, "row_id").select(*before.columns))
     after = datasets.save(store.upsert(before, incoming), store_path)
     return store.outcomes(before, after).select("row_id", "neg_pid", "received_at", "outcome")
+
+
+JOBS = (
+    link_then_dedup,
+    link_then_dedup_by_model,
+    link_to_existing,
+    dedup_unlinked,
+    person_id_merges,
+    merge_into_existing,
+)

@@ -110,3 +110,15 @@ def name_comparator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where four ways of comparing names disagree on the labs' candidate pairs, and how those pairs were labelled."""
     counts = count_name_flags(Blocks(inputs.labs_to_compare(spark, data_dir)))
     return with_label_counts(counts, with_name_flags(inputs.labelled_lab_pairs(spark, data_dir)), *NAME_FLAGS)
+
+
+JOBS = (
+    lab_dedup_pairs,
+    lab_pairs_edit_similarity,
+    registry_dedup_pairs,
+    lab_registry_pairs,
+    custom_comparator_pairs,
+    multi_key_pairs,
+    pattern_counts_by_source,
+    name_comparator_agreement,
+)

@@ -3,47 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.operators.copies import collapse_copies
+from idweave.operators.copies import RecordSet
 from idweave.operators.labels import labelled_pairs
 from idweave.operators.matching import DEFAULT_THRESHOLD
 from idweave.operators.resolution import Resolver
 from idweave.plans import inputs
 from idweave.plans.linkage import weight_rule
-from idweave.runtime import checkpoint, concurrently
-from idweave.sources.tables import read_feed, read_table
+from idweave.runtime import checkpoint
+from idweave.sources.tables import read_table
 
 
 def link_labs_to_registry(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For each cleaned lab result, the registry case that most likely is the same person; null if none is accepted."""
-    labs, cases = concurrently(
-        spark,
-        lambda: collapse_copies(read_feed(spark, data_dir, "clean_labs")),
-        lambda: collapse_copies(inputs.registry_records(spark, data_dir)),
-    )
-    best = Resolver(weight_rule(labs.table, cases.table, threshold=threshold)).best_matches(labs, cases)
+    labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
+    cases = RecordSet.of(inputs.registry_records(spark, data_dir)).checkpointed()
+    best = Resolver(weight_rule(labs.records, cases.records, threshold=threshold)).best_matches(labs, cases)
     return best.selectExpr("member AS lab_id", "match AS case_pk", "score AS weight", "n_accepted")
 
 
 def lab_person_groups(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The cleaned labs gathered into people through chains of accepted pairs."""
-    labs = collapse_copies(read_feed(spark, data_dir, "clean_labs"))
-    return Resolver(weight_rule(labs.table, threshold=threshold)).groups(labs).withColumnRenamed("member", "row_id")
+    labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
+    return Resolver(weight_rule(labs.records, threshold=threshold)).groups(labs).withColumnRenamed("member", "row_id")
 
 
 def person_group_conflicts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The groups that probably merge different people: those with several SSNs or a pair labelled a non-match."""
-    labs = collapse_copies(read_feed(spark, data_dir, "clean_labs"))
-    resolver = Resolver(weight_rule(labs.table, threshold=threshold))
-    matches = checkpoint(resolver.matches(labs))
-    grouped = resolver.groups(labs, matches).where("group_size > 1").withColumnRenamed("member", "row_id")
-    members = checkpoint(grouped.join(inputs.labs_to_compare(spark, data_dir).select("row_id", "ssn9"), "row_id"))
+    labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
+    resolver = Resolver(weight_rule(labs.records, threshold=threshold))
+    edges = checkpoint(resolver.edges(labs))
+    grouped = resolver.groups(labs, edges).where("group_size > 1").withColumnRenamed("member", "row_id")
+    members = checkpoint(grouped.join(labs.records.selectExpr("member AS row_id", "ssn9"), "row_id"))
 
     ssns = members.groupBy("group_id", "group_size").agg(F.count_distinct("ssn9").alias("n_ssns"))
     within_groups = labelled_pairs(members, read_table(spark, data_dir, "pair_reviews"), ("group_id",))
     denied = within_groups.where("is_match = 0").groupBy("group_id_1").count().toDF("group_id", "n_denied_pairs")
     # Every accepted pair lies within a group, so a group's weak pairs are all its pairs less its accepted ones.
-    record_pairs = "IF(profile_1 = profile_2, copies_1 * (copies_1 - 1) DIV 2, copies_1 * copies_2)"
-    accepted = matches.join(members, F.expr("first_1 = row_id")).groupBy("group_id").agg(F.expr(f"sum({record_pairs}) AS n_accepted"))
+    accepted = edges.join(members, F.expr("a = row_id")).groupBy("group_id").agg(F.expr("sum(n_pairs) AS n_accepted"))
     return (
         ssns.join(denied, "group_id", "left")
         .fillna(0)
@@ -57,3 +53,6 @@ def person_group_conflicts(spark: SparkSession, data_dir: str, threshold: float
             "n_denied_pairs",
         )
     )
+
+
+JOBS = (link_labs_to_registry, lab_person_groups, person_group_conflicts)

@@ -68,3 +68,14 @@ def sort_new_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None
     order = [F.asc_nulls_last("msh_id"), F.asc_nulls_last("obx_id")]
     ordered, _ = with_position(read_table(spark, data_dir, "new_labs"), order, "sort_no")
     return datasets.save(ordered, f"{out_dir}/sorted_new").select("sort_no", "msh_id", "obx_id")
+
+
+JOBS = (
+    ingest_lab_files,
+    prepare_new_labs,
+    prepare_existing_labs,
+    prepare_registry,
+    drop_missing_birth_dates,
+    stack_feeds,
+    sort_new_labs,
+)

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from idweave.operators import labels
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
-from idweave.operators.census import pattern_counts
 from idweave.operators.classifier import DEFAULT_SEED, MatchModel, train
 from idweave.operators.comparison import BY_EDIT_SIMILARITY, EXACT
 from idweave.operators.evaluation import confusion_counts, random_split, with_quality
-from idweave.operators.sampling import draw_per_pattern
+from idweave.operators.pair_sampling import draw_per_pattern
 from idweave.plans import inputs
-from idweave.plans.pairing import compared_pairs
 from idweave.plans.review import EXAMPLES_PER_PATTERN
 from idweave.plans.training import FEATURES
 from idweave.runtime import checkpoint, concurrently, new_folder, small_table
@@ -66,11 +64,10 @@ def refine_model(
     that still lack labels or are doubtful. Each cycle saves a version of ``review_sheet``, ``labelled_pairs``
     and ``match_model``. Returns a row of progress per cycle, also saved as ``progress``.
     """
-    spark, blocks = records.sparkSession, Blocks(records)
+    spark = records.sparkSession
     quotas = [EXAMPLES_PER_PATTERN * GROWTH**cycle for cycle in range(max_cycles)]
     # The candidates are passed over once, to queue as many of each pattern as all cycles could ask about.
-    queue = draw_per_pattern(compared_pairs(blocks, EXACT), pattern_counts(blocks, EXACT), PAIR_IDS, quotas[-1], seed)
-    waiting = checkpoint(queue.select(*PAIR_IDS, "bits", "pick"))
+    waiting = checkpoint(draw_per_pattern(Blocks(records), EXACT, quotas[-1], seed))
 
     progress, verdicts = [], None
     for cycle_no, quota in enumerate(quotas, start=1):
@@ -120,3 +117,6 @@ def review_retrain_cycle(
         return reviews.join(sheet, list(PAIR_IDS), "left_semi")
 
     return refine_model(labs.where(in_training), recorded_verdicts, checkpoint(held_out), out_dir, target_f1, max_cycles, seed)
+
+
+JOBS = (review_retrain_cycle,)

@@ -9,12 +9,11 @@ from idweave.functions.text import NULL_TEXT
 from idweave.operators import labels
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
 from idweave.operators.census import pattern_counts
-from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, EXACT
+from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, EXACT, Comparison
+from idweave.operators.pair_sampling import draw_per_pattern
 from idweave.operators.profiling import distinct_value_counts
-from idweave.operators.sampling import draw_per_pattern
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
-from idweave.plans.pairing import compared_pairs
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
 from idweave.schema import LINK_FIELDS, PAIR_IDS
 from idweave.sources import datasets
@@ -24,23 +23,30 @@ EXAMPLES_PER_PATTERN = 4
 REVIEW_SEED = 412
 
 
-def _save_for_review(chosen: DataFrame, summary: Sequence[str], path: str) -> DataFrame:
-    """Save the chosen pairs with scores, both records and an empty match status; return their ``summary``."""
+def _choose_for_review(records: DataFrame, comparison: Comparison, seed: int) -> DataFrame:
+    """A few random candidate pairs of every pattern, with both records."""
+    chosen = checkpoint(draw_per_pattern(Blocks(records), comparison, EXAMPLES_PER_PATTERN, seed))
+    ids = chosen.selectExpr("explode(array(id1, id2)) AS row_id")
+    named = records.join(broadcast_if_small(ids, 2 * chosen.count()), "row_id", "left_semi")
+    return labels.with_records(chosen, named)
+
+
+def _save_for_review(scored: DataFrame, summary: Sequence[str], path: str) -> DataFrame:
+    """Save chosen pairs with their scores, both records and an empty match status; return their ``summary``."""
     records = [f"{name}_{side}" for name in LINK_FIELDS for side in (1, 2)]
-    sheet = labels.with_empty_status(chosen.select(*summary, *EXACT.score_columns, *records))
+    sheet = labels.with_empty_status(scored.select(*summary, *EXACT.score_columns, *records))
     return datasets.save(sheet, path).select(*summary)
 
 
-def combined_review_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED) -> DataFrame:
+def combined_review_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED
+) -> DataFrame:
     """Up to four random pairs of every pattern among labs and registry together, saved as ``review_set``."""
     out_dir = out_dir or new_folder(spark, "review")
-    blocks = Blocks(inputs.stack_to_compare(spark, data_dir), id_column="record")
-    pairs, patterns = BY_CONTAINMENT.compare(blocks.pairs()), pattern_counts(blocks, BY_CONTAINMENT)
-    chosen = draw_per_pattern(pairs, patterns, ["record_1", "record_2"], EXAMPLES_PER_PATTERN, seed).selectExpr(
-        "*", "record_1.feed AS feed1", "record_1.row_id AS id1", "record_2.feed AS feed2", "record_2.row_id AS id2"
-    )
-    summary = ["pattern", "pick", "pattern_pairs", "feed1", "id1", "feed2", "id2"]
-    return _save_for_review(chosen, summary, f"{out_dir}/review_set")
+    chosen = _choose_for_review(inputs.stack_to_compare(spark, data_dir), BY_CONTAINMENT, seed)
+    ids = {f"{part}{side}": F.col(f"id{side}.{part}") for side in (1, 2) for part in ("feed", "id")}
+    scored = BY_CONTAINMENT.compare(chosen).withColumns(ids)
+    return _save_for_review(scored, ["pattern", "pick", "pattern_pairs", *ids], f"{out_dir}/review_set")
 
 
 def lab_review_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED) -> DataFrame:
@@ -53,9 +59,9 @@ def lab_review_set(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     if not labs.where("subname IS NULL OR subname = ''").isEmpty():
         raise ValueError("Some full names are still missing after the fill")
 
-    blocks = Blocks(labs)
-    patterns, n_distinct = concurrently(spark, lambda: pattern_counts(blocks, EXACT), lambda: distinct_value_counts(labs))
-    chosen = draw_per_pattern(compared_pairs(blocks, EXACT), patterns, PAIR_IDS, EXAMPLES_PER_PATTERN, seed)
+    chosen, n_distinct = concurrently(
+        spark, lambda: _choose_for_review(labs, EXACT, seed), lambda: distinct_value_counts(labs)
+    )
     scored = BY_EDIT_SIMILARITY.compare(chosen).withColumns(
         {"weight": AgreementRates.assumed(n_distinct).weight(), "subname_similarity": F.col("cmp_subname")}
     )
@@ -98,3 +104,6 @@ def pattern_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = labels.with_label_counts(patterns, EXACT.compare(inputs.labelled_lab_pairs(spark, data_dir)), "bits")
     n_needed = f"int(greatest(0, least(n_pairs, {EXAMPLES_PER_PATTERN}) - n_match - n_nonmatch)) AS n_needed"
     return covered.selectExpr("pattern", "n_pairs", "n_match", "n_nonmatch", n_needed)
+
+
+JOBS = (combined_review_set, lab_review_set, review_sheet, merge_review_labels, review_audit, pattern_label_coverage)

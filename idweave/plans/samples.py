@@ -61,3 +61,6 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = STRATIFY_SE
     """The labelled pairs of the cleaned labs, split 80 to 20 among matches and among non-matches."""
     split = split_by_label(inputs.labelled_lab_pairs(spark, data_dir).select(*PAIR_IDS, "is_match"), seed)
     return split.selectExpr(*PAIR_IDS, "is_match", "class_size AS class_pairs", "class_train", "split_name")
+
+
+JOBS = (sample_with_replacement, sample_without_replacement, three_way_split, stratified_split)

@@ -7,8 +7,8 @@ from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
 from idweave.operators.classifier import DEFAULT_SEED, MatchModel, train
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, Comparison, comparable
 from idweave.operators.labels import DECIDED, with_records
+from idweave.operators.model_rule import ModelRule
 from idweave.plans import inputs
-from idweave.plans.pairing import compared_pairs
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
 from idweave.schema import NAME_FIELDS, PAIR_IDS
 from idweave.sources import datasets
@@ -50,24 +50,17 @@ def train_match_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def classify_pairs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The match model's verdict on every candidate pair of the cleaned labs, beside the pair's label if it has one."""
     examples = checkpoint(lab_examples(spark, data_dir))
-    model, pairs, n_examples = concurrently(
-        spark,
-        lambda: train(examples, FEATURES, seed),
-        lambda: compared_pairs(Blocks(inputs.labs_to_compare(spark, data_dir)), BY_EDIT_SIMILARITY),
-        examples.count,
-    )
-    known = broadcast_if_small(examples.select(*PAIR_IDS, "is_match"), n_examples)
-    classified = model.score(pairs).join(known, list(PAIR_IDS), "left")
-    return classified.select(*PAIR_IDS, "pattern", "is_match", "match_score", "prediction")
+    rule = ModelRule(train(examples, FEATURES, seed), BY_EDIT_SIMILARITY)
+    scored = rule.classify(Blocks(inputs.labs_to_compare(spark, data_dir)))
+    scored = scored.selectExpr("row_id_1 AS id1", "row_id_2 AS id2", "pattern", "match_score", "prediction")
+    known = broadcast_if_small(examples.select(*PAIR_IDS, "is_match"), examples.count())
+    return scored.join(known, list(PAIR_IDS), "left").select(*PAIR_IDS, "pattern", "is_match", "match_score", "prediction")
 
 
 def classify_registry_links(labs: DataFrame, registry: DataFrame, model_path: str) -> DataFrame:
     """Score every candidate link of a lab result to a registry case with a saved link model."""
-    spark = labs.sparkSession
-    model, pairs = concurrently(
-        spark, lambda: load_model(spark, model_path), lambda: compared_pairs(Blocks(labs, registry), ids=("lab_id", "case_pk"))
-    )
-    return model.score(pairs).select("lab_id", "case_pk", "pattern", "match_score", "prediction")
+    scored = ModelRule(load_model(labs.sparkSession, model_path), BY_CONTAINMENT).classify(Blocks(labs, registry))
+    return scored.selectExpr("row_id_1 AS lab_id", "row_id_2 AS case_pk", "pattern", "match_score", "prediction")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,3 +82,6 @@ def train_names_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = train(examples, BY_NAMES.score_columns, seed)
     save_model(spark, model, f"{out_dir}/names_model")
     return model.score(examples).selectExpr("pair_id", "pattern AS name_pattern", "is_match", "match_score", "prediction")
+
+
+JOBS = (train_match_model, classify_pairs, score_with_saved_model, train_names_model)

@@ -130,3 +130,6 @@ def refresh_match_model(spark: SparkSession, data_dir: str, out_dir: str | None
     quality = with_quality(confusion_counts(predicted, small_table(spark, rows, "model string, stage string")))
     report = quality.selectExpr("model", "stage", f"{' + '.join(CONFUSION)} AS n_pairs", *CONFUSION, "f1")
     return datasets.save(report, f"{out_dir}/model_report")
+
+
+JOBS = (kfold_validation, leave_one_out_patterns, validate_model, compare_old_new_models, refresh_match_model)

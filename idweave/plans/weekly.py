@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import date_literal, utc_week_start
-from idweave.operators.copies import Profiles, collapse_copies
+from idweave.operators.copies import RecordSet
 from idweave.operators.matching import DEFAULT_THRESHOLD
 from idweave.operators.resolution import Resolver, known_people
 from idweave.plans import inputs
@@ -37,9 +37,9 @@ def link_weekly_batches(
     out_dir = out_dir or new_folder(spark, "weekly")
     new, existing = inputs.new_records(spark, data_dir, ["received_at"]), inputs.existing_records(spark, data_dir)
     datasets.pin_settings(spark, out_dir, {"threshold": threshold})
-    records, stored_people = concurrently(spark, lambda: stage(_with_week(new)), lambda: known_people(existing))
+    records, stored_people = concurrently(spark, lambda: stage(_with_week(new)), known_people(existing).checkpointed)
     # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
-    resolver = Resolver(weight_rule(stored_people.table, threshold=threshold))
+    resolver = Resolver(weight_rule(stored_people.records, threshold=threshold))
     schema = records.withColumn("status", F.lit("")).schema
 
     def finished_weeks() -> dict[str, str]:
@@ -52,10 +52,13 @@ def link_weekly_batches(
         known = stored_people
         if earlier := [folder for monday, folder in finished.items() if monday < week.isoformat()]:
             added = known_people(spark.read.schema(schema).parquet(*earlier))
-            known = Profiles(known.table.union(added.table), known.members.union(added.members))
+            known = RecordSet(known.records.union(added.records))
         batch = records.where(F.col("week_start") == date_literal(week))
-        assigned = resolver.assign_people(batch, resolver.links(collapse_copies(batch), known))
+        assigned = resolver.assign_people(RecordSet.of(batch), known)
         datasets.save(batch.drop("neg_pid").join(assigned, "row_id").select(*schema.names), f"{out_dir}/weeks/{week}")
 
     linked = spark.read.schema(schema).parquet(*finished_weeks().values())
     return linked.select("row_id", "week_start", "neg_pid", "status").distinct()
+
+
+JOBS = (link_weekly_batches,)

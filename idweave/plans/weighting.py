@@ -117,7 +117,7 @@ def compare_weight_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combined_weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of each method's weights over all candidate pairs of labs and registry together."""
-    patterns, n_distinct = _patterns_and_counts(Blocks(inputs.stack_to_compare(spark, data_dir), id_column="record"))
+    patterns, n_distinct = _patterns_and_counts(Blocks(inputs.stack_to_compare(spark, data_dir)))
     weights = {
         "fs": AgreementRates.assumed(n_distinct).weight(),
         "em": _learn(patterns, n_distinct).rates.weight(),
@@ -131,3 +131,15 @@ def combined_weight_report(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded(F.min(weight)).alias("min_weight"),
         rounded(F.max(weight)).alias("max_weight"),
     )
+
+
+JOBS = (
+    fs_weights,
+    epi_weights,
+    em_parameters,
+    em_weights,
+    weight_histogram,
+    threshold_sweep,
+    compare_weight_rules,
+    combined_weight_report,
+)

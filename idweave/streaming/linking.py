@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
 from idweave.operators.comparison import BY_CONTAINMENT, comparable
-from idweave.operators.copies import collapse_copies
+from idweave.operators.components import connected_components
+from idweave.operators.copies import RecordSet
 from idweave.operators.feeds import prepare_new
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule
-from idweave.operators.resolution import Resolver, known_people, member_edges, named_groups
+from idweave.operators.resolution import Resolver, known_people, named_groups
 from idweave.plans import inputs
 from idweave.plans.linkage import weight_rule
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
@@ -59,8 +60,8 @@ def track_links(
 
     A correction replaces a result's link only if it matches better.
     """
-    known = known_people(existing)
-    resolver = Resolver(weight_rule(known.table, threshold=threshold))
+    known = known_people(existing).checkpointed()
+    resolver = Resolver(weight_rule(known.records, threshold=threshold))
     schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")
     links = KeyedTable(f"{out_dir}/links", schema, ["row_id"])
 
@@ -68,7 +69,7 @@ def track_links(
         arrived = checkpoint(batch)
         found, held = concurrently(
             batch.sparkSession,
-            lambda: resolver.links(collapse_copies(arrived), known).withColumnRenamed("score", "weight"),
+            lambda: resolver.links(RecordSet.of(arrived), known).withColumnRenamed("score", "weight"),
             lambda: links.read(batch.sparkSession, before=batch_id, matching=_values_in(arrived, "row_id")),
         )
         best = F.expr("min(IF(weight IS NULL, NULL, struct(-weight AS rank, existing_row_id, neg_pid, weight))) AS best")
@@ -98,9 +99,8 @@ def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every
         earlier = seen.read(spark, before=batch_id).join(dates, dates.columns, "left_semi").join(held, "row_id")
         partners = checkpoint(arrived.unionByName(earlier))
 
-        new, everyone = concurrently(spark, lambda: collapse_copies(arrived), lambda: collapse_copies(partners, "group_id"))
-        matches = checkpoint(Resolver(rule).matches(new, everyone))
-        merged = named_groups(member_edges(matches, new, everyone)).selectExpr("node AS group_id", "group_id AS merged_id")
+        edges = Resolver(rule).edges(RecordSet.of(arrived), RecordSet.of(partners, "group_id")).select("a", "b")
+        merged = named_groups(connected_components(edges)).selectExpr("node AS group_id", "group_id AS merged_id")
         changed = partners.join(merged, "group_id", "left").where("is_new OR merged_id != group_id")
         groups.upsert(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)
 
@@ -125,3 +125,6 @@ def stream_person_groups(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "stream")
     rule = weight_rule(read_table(spark, data_dir, "prior_records"))
     return track_person_groups(replay_table(spark, data_dir, "clean_labs", out_dir), rule, out_dir)
+
+
+JOBS = (stream_dedup_pairs, stream_link_to_existing, stream_person_groups)

@@ -80,3 +80,6 @@ def stream_review_labels(spark: SparkSession, data_dir: str, out_dir: str | None
     """Replay the verdicts through ``track_labels``."""
     out_dir = out_dir or new_folder(spark, "stream")
     return track_labels(replay_table(spark, data_dir, "pair_reviews", out_dir), out_dir)
+
+
+JOBS = (stream_prepare_new_labs, stream_feed_quality, stream_review_labels)

@@ -1,0 +1,20 @@
+"""Every job on tables without rows."""
+
+import pytest
+
+from idweave.cli import find_jobs
+from idweave.plans import validation
+from tests.support import assert_same_rows, sql_rows
+from tests.test_against_sql import EXPECTED
+
+# The reports that have their rows, full of zeros, whatever the input.
+FIXED_SIZES = {validation.validate_model: 3, validation.refresh_match_model: 6}
+
+
+@pytest.mark.parametrize("job", find_jobs().values())
+def test_job_copes_with_empty_tables(spark, empty_dir, job):
+    result = job(spark, empty_dir)
+    if job in EXPECTED:
+        assert_same_rows(result, sql_rows(EXPECTED[job], empty_dir))
+    else:
+        assert len(result.collect()) == FIXED_SIZES.get(job, 0)
