@@ -22,10 +22,12 @@ def tidy(text: Column) -> Column:
 
 def standard_street(first_line: Column, second_line: Column) -> Column:
     """Both address lines as one, so that it does not matter which of them holds the unit."""
-    street = F.concat_ws(" ", tidy(first_line), tidy(second_line))
+    space, two_spaces = F.lit(" "), F.lit("  ")
+    # With a space of its own on each side of every word, plain replacement finds whole words faster than a regex.
+    street = F.replace(F.concat(space, F.concat_ws(" ", tidy(first_line), tidy(second_line)), space), space, two_spaces)
     for word, abbreviation in STREET_ABBREVIATIONS.items():
-        street = F.regexp_replace(street, rf"\b{word}\b", abbreviation)
-    return empty_to_null(street)
+        street = F.replace(street, F.lit(f" {word} "), F.lit(f" {abbreviation} "))
+    return empty_to_null(F.trim(F.replace(street, two_spaces, space)))
 
 
 def standard_zipcode(zipcode: Column) -> Column:

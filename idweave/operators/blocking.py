@@ -40,6 +40,10 @@ def suffixed(table: DataFrame, side: int) -> DataFrame:
     return table.toDF(*(f"{name}_{side}" for name in table.columns))
 
 
+def _presence(key: Key) -> str:
+    return " AND ".join(f"{field} IS NOT NULL" for field in key) or "true"
+
+
 def _agreement(key: Sequence[str]) -> str:
     return " AND ".join(f"{field}_1 = {field}_2" for field in key)
 
@@ -76,6 +80,11 @@ class Blocks:
         """The fields that are part of every key, so that every pair agrees on them."""
         return tuple(field for field in self.keys[0] if all(field in key for key in self.keys))
 
+    @property
+    def pair_columns(self) -> list[str]:
+        """The columns of ``pairs``."""
+        return [f"{name}_1" for name in self.left.columns] + [f"{name}_2" for name in self.sides[-1].columns]
+
     def with_sides(self, sides: Sequence[DataFrame], **changes) -> "Blocks":
         """The same blocking of other tables."""
         return replace(self, left=sides[0], right=sides[1] if len(sides) > 1 else None, **changes)
@@ -157,14 +166,10 @@ class Blocks:
 
         The hash only routes records. Pairs are checked on the values, so a collision does no harm.
         """
-        complete = [" AND ".join(f"{field} IS NOT NULL" for field in key) for key in self.keys]
-        hashes = [f"xxhash64({i}, {', '.join(key)})" for i, key in enumerate(self.keys)]
-        if len(self.keys) == 1:
-            routing = ("0 AS _key", f"{hashes[0]} AS _block")
-            return [side.where(complete[0]).selectExpr("*", *routing) for side in self.sides]
-        blocks = ", ".join(f"IF({is_complete}, {block}, NULL)" for is_complete, block in zip(complete, hashes))
-        routing = f"posexplode(array({blocks})) AS (_key, _block)"
-        return [side.selectExpr("*", routing).where("_block IS NOT NULL") for side in self.sides]
+        hashes = (f"IF({_presence(key)}, xxhash64({i}, {', '.join(key)}), NULL)" for i, key in enumerate(self.keys))
+        routing = f"posexplode(array({', '.join(hashes)})) AS (_key, _block)"
+        candidates = (side.where(_presence(self.common_fields)) for side in self.sides)
+        return [side.selectExpr("*", routing).where("_block IS NOT NULL") for side in candidates]
 
     @cached_property
     def _sizes(self) -> DataFrame:

@@ -8,16 +8,17 @@ strangers who agree on nothing except broad fields such as sex or county. Those
 sizes. Only the few pairs that share a narrow field, such as a surname, are ever formed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.comparators import containment
-from idweave.operators.blocking import Blocks
+from idweave.operators.blocking import Blocks, Key
 from idweave.operators.comparison import Comparison
 from idweave.operators.copies import profile_blocks, record_pairs
+from idweave.operators.lookup import lookup
 from idweave.operators.text_joins import nested_pairs
 from idweave.runtime import concurrently
 
@@ -63,7 +64,7 @@ def _crowded_terms(crowded: Blocks, comparison: Comparison, by: Sequence[str]) -
     ranked = sorted(partners, key=partners.get, reverse=True)
     broad = [name for name in ranked[:MAX_BROAD_FIELDS] if partners[name] > crowded.tuning.affordable]
     narrow = [(name,) for name in ranked if name not in broad]
-    counted_bits = sum(comparison.bit(name) for name in comparison.fields if name in broad or name in block)
+    counted_bits = comparison.bits_of([*block, *broad])
 
     def move(pairs: DataFrame, source: str, target: str) -> DataFrame:
         counts = _count(Comparison(comparison.fields).compare(pairs).withColumn("n_pairs", record_pairs(profiles)), by)
@@ -86,25 +87,30 @@ def _count_from_group_sizes(
     Grouping by a subset of the fields tells how many pairs agree on at least that subset. Inclusion and
     exclusion turns that into how many agree on exactly that subset.
     """
-    block, bits = profiles.common_fields, {name: comparison.bit(name) for name in broad}
-    always = sum(comparison.bit(name) for name in block if name in comparison.fields)
-
-    def group_sizes(side: DataFrame, apart: Sequence[str], size: str) -> DataFrame:
-        groups = side.groupBy(*apart, *block, *broad).agg(F.sum("copies").alias(size))
-        groups = groups.withColumn("bits", F.lit(always).cast("long"))
-        for name, bit in bits.items():
-            groups = groups.withColumn("bits", F.expr(f"explode(IF({name} IS NULL, array(bits), array(bits, bits | {bit})))"))
-        values = [*block, *(f"IF(bits & {bit} != 0, {name}, NULL)" for name, bit in bits.items())]
-        return groups.groupBy(*apart, "bits", F.expr(f"struct({', '.join(values)}) AS shared")).agg(F.sum(size).alias(size))
-
+    block = profiles.common_fields
+    bits = {name: comparison.bit(name) for name in broad}
+    groups = _group_sizes(profiles.left, block, bits, by)
     if profiles.right is None:
-        groups, n_pairs = group_sizes(profiles.left, (), "n"), "n * (n - 1) DIV 2"
+        n_pairs = "size * (size - 1) DIV 2"
     else:
-        groups = group_sizes(profiles.left, by, "n").join(group_sizes(profiles.right, (), "m"), ["bits", "shared"])
-        n_pairs = "n * m"
+        partners = _group_sizes(profiles.right, block, bits).withColumnRenamed("size", "partners")
+        groups = lookup(groups, partners, ["bits", "shared"])
+        n_pairs = "size * partners"
+
     counts = groups.groupBy(*by, "bits").agg(F.expr(f"sum({n_pairs}) AS n_pairs"))
     for bit in bits.values():
         # The pairs that agree on this field were also counted under the subset without it.
         counts = counts.withColumn("dropped", F.expr(f"explode(IF(bits & {bit} = 0, array(0), array(0, {bit})))"))
         counts = counts.selectExpr(*by, "bits - dropped AS bits", "IF(dropped = 0, n_pairs, -n_pairs) AS n_pairs")
-    return counts
+    return counts.withColumn("bits", F.col("bits") + comparison.bits_of(block))
+
+
+def _group_sizes(profiles: DataFrame, block: Key, bits: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
+    """For each subset (``bits``) of the fields: the ``size`` of each group of a block with ``shared`` values in it."""
+    groups = profiles.groupBy(*by, *block, *bits).agg(F.expr("sum(copies) AS size"), F.expr("0L AS bits"))
+    for name, bit in bits.items():
+        without_and_with = f"IF({name} IS NULL, array(bits), array(bits, bits | {bit}))"
+        groups = groups.withColumn("bits", F.explode(F.expr(without_and_with)))
+    values = [*block, *(f"IF(bits & {bit} != 0, {name}, NULL)" for name, bit in bits.items())]
+    shared = F.expr(f"struct({', '.join(values)}) AS shared")
+    return groups.groupBy(*by, "bits", shared).agg(F.expr("sum(size) AS size"))

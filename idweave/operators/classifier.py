@@ -45,6 +45,10 @@ class MatchModel:
             scored = votes.select(*pairs.columns, computed_once(support).alias("match_score"))
         return scored.withColumn("prediction", F.expr("int(match_score > 0.5)"))
 
+    def importances(self) -> list[float | None]:
+        """Each feature's share of the impurity that the trees' splits remove; None without a forest."""
+        return self.forest.featureImportances.toArray().tolist() if self.forest else [None] * len(self.features)
+
     def cut_points(self, feature: str) -> list[float]:
         """The values, in order, at which some tree splits a feature: up to the value, or above it."""
         split = rf"feature {self.features.index(feature)} <= ([^)]+)\)"

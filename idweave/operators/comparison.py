@@ -57,6 +57,10 @@ class Comparison:
         """The field's place value in ``bits``; the first field has the highest."""
         return 1 << (len(self.fields) - 1 - self.fields.index(name))
 
+    def bits_of(self, names: Collection[str]) -> int:
+        """The ``bits`` of a pair that agrees on just those of ``names`` that are compared."""
+        return sum(self.bit(name) for name in self.fields if name in names)
+
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the scores, ``bits`` and ``pattern``. Those that go unused are never computed."""
         scored = pairs.withColumns({f"cmp_{name}": self._score(name) for name in self.fields})

@@ -6,7 +6,7 @@ their profile, is compared for them all, and a million copies cost no more pairs
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ class RecordSet:
 
     records: DataFrame
     fields: Sequence[str] = LINK_FIELDS
+    parts: Sequence["RecordSet"] = ()
 
     @classmethod
     def of(cls, records: DataFrame, member: str = "row_id", fields: Sequence[str] = LINK_FIELDS) -> "RecordSet":
@@ -64,12 +65,18 @@ class RecordSet:
         """The same records, computed once. Matching reads them several times."""
         return RecordSet(checkpoint(self.records), self.fields)
 
+    def plus(self, other: "RecordSet") -> "RecordSet":
+        """Both sets as one to be matched against. Each keeps its own profiles, so neither is collapsed again."""
+        return RecordSet(self.records.unionByName(other.records), self.fields, (self, other))
+
     @cached_property
     def profiles(self) -> DataFrame:
         """The collapsed records, each profile with its ``first`` (smallest) member; computed when first needed."""
+        if self.parts:
+            return reduce(DataFrame.unionByName, (part.profiles for part in self.parts))
         return collapse_copies(self.records, self.fields, F.min("member").alias("first"))
 
-    @property
+    @cached_property
     def memberships(self) -> DataFrame:
         """The ``profile`` and ``member`` of each record."""
-        return with_profile(self.records, self.fields).select("profile", "member")
+        return checkpoint(with_profile(self.records, self.fields).select("profile", "member"))

@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.comparison import comparable
-from idweave.operators.profiling import field_values
-from idweave.runtime import checkpoint
 from idweave.schema import LINK_FIELDS
 
 # 2 ** 15 registers give distinct counts a standard error of 0.6%.
@@ -20,50 +18,40 @@ HLL_REGISTER_BITS = 15
 TRACKED_VALUES = 10_000
 
 # Sketches are merged in two steps, first within this many groups, so that no task merges them all.
-MERGE_GROUPS = 64
+MERGE_GROUPS = 256
 
 
-def _merge_group():
-    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+def _sketches(records: DataFrame, fields: Sequence[str], sketch: str) -> DataFrame:
+    """Per ``field_name`` and merge group: a ``sketch`` of the values, ``n_records`` and ``n_values``."""
+    aggregates = [F.expr("count(*) AS n_records")]
+    for name in fields:
+        aggregates += [F.expr(f"{sketch.format(name)} AS {name}"), F.expr(f"count({name}) AS n_{name}")]
+    wide = records.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group").agg(*aggregates)
+    cells = ", ".join(f"'{name}', {name}, n_{name}" for name in fields)
+    return wide.selectExpr("n_records", f"stack({len(fields)}, {cells}) AS (field_name, sketch, n_values)")
 
 
 def estimate_distinct_values(records: DataFrame, fields: Sequence[str] = LINK_FIELDS) -> DataFrame:
     """Per ``field_name``: the exact ``n_records`` and an estimated ``n_distinct``, missing being one value."""
-    partial = (
-        field_values(comparable(records, (), fields), fields)
-        .select("*", _merge_group())
-        .groupBy("field_name", "merge_group")
-        .agg(
-            F.hll_sketch_agg("field_value", HLL_REGISTER_BITS).alias("sketch"),
-            F.count("*").alias("n_records"),
-            F.expr("any(field_value IS NULL) AS has_missing"),
-        )
+    hashed = comparable(records, (), fields).selectExpr(
+        *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in fields)
     )
-    return partial.groupBy("field_name").agg(
-        F.sum("n_records").alias("n_records"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) + int(any(has_missing)) AS n_distinct"),
+    sketches = _sketches(hashed, fields, f"hll_sketch_agg({{}}, {HLL_REGISTER_BITS})")
+    return sketches.groupBy("field_name").agg(
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) + int(any(n_values < n_records)) AS n_distinct"),
+        F.expr("sum(n_records) AS n_records"),
     )
 
 
 def estimate_common_values(records: DataFrame, fields: Sequence[str], min_share: float) -> DataFrame:
     """The values that about ``min_share`` of the records or more hold, with ``n_estimate`` and ``n_records``."""
-    partial = (
-        field_values(records, fields)
-        .select("*", _merge_group())
-        .groupBy("field_name", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(field_value, {TRACKED_VALUES}) AS sketch"), F.count("*").alias("n"))
+    sketches = _sketches(records, fields, f"approx_top_k_accumulate(string({{}}), {TRACKED_VALUES})")
+    merged = sketches.groupBy("field_name").agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"), F.expr("sum(n_records) AS n_records")
     )
-    merged = partial.groupBy("field_name").agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"), F.sum("n").alias("n_records")
-    )
-    most = math.ceil(2 / min_share)
-    top = merged.selectExpr("field_name", f"inline(approx_top_k_estimate(sketch, {most})) AS (field_value, n_estimate)", "n_records")
-    return top.where(F.col("field_value").isNotNull() & (F.col("n_estimate") >= F.col("n_records") * min_share))
-
-
-def with_serial(records: DataFrame) -> DataFrame:
-    """Add a ``serial`` that tells even identical records apart, stored so that a retried task sees the same."""
-    return checkpoint(records.withColumn("serial", F.monotonically_increasing_id()))
+    top = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})) AS (field_value, n_estimate)"
+    common = f"field_value IS NOT NULL AND n_estimate >= n_records * {min_share}"
+    return merged.selectExpr("field_name", top, "n_records").where(common)
 
 
 def percentiles(weighed_patterns: DataFrame, percents: Sequence[int]) -> dict[int, float]:

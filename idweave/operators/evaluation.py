@@ -37,14 +37,16 @@ def predict_out_of_fold(
     return reduce(DataFrame.unionByName, folds)
 
 
+def confusion_aggregates() -> list[Column]:
+    """Aggregates ``prediction`` and ``is_match`` to ``CONFUSION``; a null prediction is a non-match."""
+    predicted, actual = F.col("prediction").eqNullSafe(1), F.col("is_match") == 1
+    cases = (predicted & actual, predicted & ~actual, ~predicted & actual, ~predicted & ~actual)
+    return [F.count_if(case).alias(name) for case, name in zip(cases, CONFUSION)]
+
+
 def confusion_counts(predicted: DataFrame, groups: DataFrame) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` for each row of ``groups``; a null prediction is a non-match."""
-    counts = predicted.fillna(0, ["prediction"]).groupBy(*groups.columns).agg(
-        F.expr("count_if(prediction = 1 AND is_match = 1) AS tp"),
-        F.expr("count_if(prediction = 1 AND is_match = 0) AS fp"),
-        F.expr("count_if(prediction = 0 AND is_match = 1) AS fn"),
-        F.expr("count_if(prediction = 0 AND is_match = 0) AS tn"),
-    )
+    """The confusion counts for each row of ``groups``, zero if it has no pairs."""
+    counts = predicted.groupBy(*groups.columns).agg(*confusion_aggregates())
     return groups.join(counts, groups.columns, "left").fillna(0, list(CONFUSION))
 
 

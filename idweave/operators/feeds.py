@@ -1,8 +1,10 @@
 """Preparing the three feeds, each by its own rules, and putting feeds together."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +15,7 @@ from idweave.functions.names import STAND_IN_NAMES, name_defect
 from idweave.functions.text import empty_to_null
 from idweave.operators.standardize import with_link_fields
 from idweave.runtime import broadcast_if_small
-from idweave.schema import (
-    ATTRIBUTES,
-    BIRTH_PARTS,
-    LINK_FIELDS,
-    REGISTRY_NAMES,
-    RESULT_IDS,
-    TABLES,
-    require_columns,
-)
+from idweave.schema import ATTRIBUTES, BIRTH_PARTS, LINK_FIELDS, REGISTRY_NAMES, RESULT_IDS, require_columns
 
 NEW_FEED_COLUMNS = (*RESULT_IDS, *ATTRIBUTES)
 EXISTING_FEED_COLUMNS = (*RESULT_IDS, "neg_pid", *ATTRIBUTES)
@@ -31,6 +25,16 @@ LAB_RECORD_COLUMNS = ("row_id", *RESULT_IDS, "neg_pid", *LINK_FIELDS, *BIRTH_PAR
 EXCLUDED_PERSON_PREFIX = "N"
 
 
+def conform_columns(feed: DataFrame) -> DataFrame:
+    """The feed with snake-case column names; a name that is already taken gets ``_2``, ``_3`` and so on."""
+    names: list[str] = []
+    for header in feed.columns:
+        name = re.sub("[^a-z0-9]+", "_", header.lower()).strip("_") or "x"
+        options = (name if number == 1 else f"{name}_{number}" for number in count(1))
+        names.append(next(option for option in options if option not in names))
+    return feed if names == feed.columns else feed.toDF(*names)
+
+
 def with_row_id(results: DataFrame) -> DataFrame:
     """Add the id of a lab result. Resends and corrections share it."""
     return results.withColumn("row_id", composite_id(*RESULT_IDS))
@@ -48,7 +52,7 @@ def has_linkable_person() -> Column:
 
 def _lab_records(results: DataFrame, keep: Sequence[str], as_of: date) -> DataFrame:
     records = with_link_fields(with_row_id(results), as_of).withColumn("medrec", empty_to_null(F.col("medrec")))
-    return records.select(*LAB_RECORD_COLUMNS, *keep)
+    return records.selectExpr(*LAB_RECORD_COLUMNS, *keep)
 
 
 def prepare_new(
@@ -61,15 +65,17 @@ def prepare_new(
 
     Works on streams too. ``keep`` names further columns of the feed to carry along.
     """
+    feed = conform_columns(feed)
     require_columns(feed, (*NEW_FEED_COLUMNS, *keep), "The new feed")
     records = _lab_records(feed.withColumn("neg_pid", F.lit(None).cast("string")), keep, as_of)
     return records.where(rejection_reason(stand_ins).isNull())
 
 
-def prepare_existing(feed: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
+def prepare_existing(feed: DataFrame, keep: Sequence[str] = (), as_of: date = AS_OF_DATE) -> DataFrame:
     """Link records of the stored results, less those with a null or excluded person id."""
-    require_columns(feed, EXISTING_FEED_COLUMNS, "The existing feed")
-    return _lab_records(feed.where(has_linkable_person()), (), as_of)
+    feed = conform_columns(feed)
+    require_columns(feed, (*EXISTING_FEED_COLUMNS, *keep), "The existing feed")
+    return _lab_records(feed.where(has_linkable_person()), keep, as_of)
 
 
 def recode(table: DataFrame, column: str, codes: DataFrame) -> DataFrame:
@@ -89,11 +95,10 @@ def recode(table: DataFrame, column: str, codes: DataFrame) -> DataFrame:
 
 def prepare_cases(cases: DataFrame, county_codes: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """Link records of all registry cases, with the case key as ``row_id``."""
-    require_columns(cases, TABLES["registry_cases"].names, "The registry")
-    shared_names = {own: shared for shared, own in REGISTRY_NAMES.items()}
-    conformed = cases.withColumnsRenamed({"case_pk": "row_id", **shared_names})
-    recoded = recode(conformed, "assigned_county", county_codes.select("code", "county"))
-    return with_link_fields(recoded, as_of).select("row_id", *LINK_FIELDS, *BIRTH_PARTS)
+    cases = conform_columns(cases).withColumnsRenamed({own: shared for shared, own in REGISTRY_NAMES.items()})
+    require_columns(cases, ("case_pk", *ATTRIBUTES), "The registry")
+    recoded = recode(cases, "assigned_county", county_codes.select("code", "county"))
+    return with_link_fields(recoded, as_of).selectExpr("case_pk AS row_id", *LINK_FIELDS, *BIRTH_PARTS)
 
 
 def fill_blanks(feed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.text import NULL_TEXT
 from idweave.operators.blocking import BIRTH_DATE_KEY, Key, shares_key, suffixed
-from idweave.schema import LINK_FIELDS, PAIR_IDS
+from idweave.operators.comparison import missing_to_null
+from idweave.operators.lookup import lookup
+from idweave.schema import LINK_FIELDS, PAIR_IDS, SIDE_BY_SIDE_FIELDS
 
 DECIDED = "is_match IN (0, 1)"
 
@@ -64,7 +65,8 @@ def with_label_counts(groups: DataFrame, labelled: DataFrame, *by: str) -> DataF
 def audit_reviews(reviews: DataFrame, records: DataFrame, block_key: Key = BIRTH_DATE_KEY) -> DataFrame:
     """The reviews, each with a ``status`` that says whether it is in force, replaced or unusable."""
     in_force = merged_labels(reviews).selectExpr(*PAIR_IDS, "review_id AS current_id", "is_match AS label")
-    located = with_records(smaller_id_first(reviews), records.select("row_id", *block_key), "left")
+    judged = lookup(smaller_id_first(reviews), in_force, PAIR_IDS, "left")
+    located = with_records(judged, records.select("row_id", *block_key), "left")
     status = (
         F.when(F.expr("id1 = id2"), "self_pair")
         .when(F.expr("row_id_1 IS NULL OR row_id_2 IS NULL"), "unknown_record")
@@ -74,22 +76,19 @@ def audit_reviews(reviews: DataFrame, records: DataFrame, block_key: Key = BIRTH
         .when(F.expr("is_match = label"), "confirmed")
         .otherwise("overruled")
     )
-    return located.join(in_force, list(PAIR_IDS), "left").select(*reviews.columns, status.alias("status"))
+    return located.select(*reviews.columns, status.alias("status"))
 
 
 def side_by_side(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs with each link field of both records next to each other, then ``differing_fields``."""
-    present = "`{}` NOT IN ('', '" + NULL_TEXT + "')"
-    differing = ", ".join(
-        f"IF({present.format(f'{name}_1')} AND {present.format(f'{name}_2')} AND {name}_1 != {name}_2, '{name}', NULL)"
-        if kind == "string"
-        else f"IF({name}_1 != {name}_2, '{name}', NULL)"
-        for name, kind in records.select(*LINK_FIELDS).dtypes
+    values = ", ".join(
+        f"struct('{name}' AS name, string({name}_1) AS a, string({name}_2) AS b)" for name in LINK_FIELDS
     )
+    differs = f"{missing_to_null('field.a', 'string')} != {missing_to_null('field.b', 'string')}"
     return with_records(pairs, records).selectExpr(
         *pairs.columns,
-        *(f"{name}_{side}" for name in LINK_FIELDS for side in (1, 2)),
-        f"concat_ws(',', {differing}) AS differing_fields",
+        *SIDE_BY_SIDE_FIELDS,
+        f"array_join(filter(array({values}), field -> {differs}).name, ',') AS differing_fields",
     )
 
 

@@ -5,10 +5,10 @@ of which every acceptable pair shares at least one. Crowded blocks are joined on
 the result is the same as if all their pairs had been compared.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from idweave.functions.barriers import computed_once
 from idweave.operators.blocking import Blocks, Key
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
+from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import DECIMALS, AgreementRates, rounded
+from idweave.runtime import concurrently
 
 DEFAULT_THRESHOLD = 20.0
 
@@ -25,37 +27,65 @@ DEFAULT_THRESHOLD = 20.0
 KEY_COST = 50
 
 
-class MatchRule(Protocol):
+class MatchRule(ABC):
     """Decides which pairs are one person."""
 
     comparison: Comparison
 
-    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
-        """Compare all pairs of ``blocks`` and keep the accepted ones, with a ``score`` that ranks them."""
-
+    def matches(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+        """The accepted pairs of ``blocks``, each once, with their ``bits`` and a ``score`` that ranks them."""
+        columns = ["score", "bits", *blocks.pair_columns]
+        if not blocks.is_crowded:
+            return self.accept(blocks, with_self).select(columns)
+        ordinary, crowded = blocks.split_crowded()
+        steps = (lambda: self.accept(ordinary, with_self), lambda: self.accept_crowded(crowded, with_self))
+        some, others = concurrently(blocks.left.sparkSession, *steps)
+        return some.select(columns).union(others.select(columns))
+
+    @abstractmethod
+    def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
+        """Compare all pairs of ``blocks`` and keep the accepted ones, with their ``score``."""
+
+    @abstractmethod
     def acceptable_patterns(self) -> np.ndarray:
         """Booleans with one axis (0 differs, 1 agrees) per exact field: could such a pair be accepted?"""
 
+    def accept_crowded(self, crowded: Blocks, with_self: bool) -> DataFrame:
+        """``accept``, comparing only the pairs that share a key which some acceptable pattern calls for."""
+        return self.accept(crowded.narrowed(self.keys_for(crowded, self.acceptable_patterns())), with_self)
+
+    def keys_for(self, crowded: Blocks, acceptable: np.ndarray) -> list[Key]:
+        """``covering_keys`` for these blocks; if nothing is acceptable, the narrowest key there is."""
+        exact, block = self.comparison.exact_fields, crowded.common_fields
+        others = tuple(name for name in exact if name not in block)
+        within_block = acceptable[tuple(1 if name in block else slice(None) for name in exact)]
+        return covering_keys(within_block, *crowded.partners_by_field(others)) or [others]
+
 
 @dataclass(frozen=True)
-class WeightRule:
+class WeightRule(MatchRule):
     """Accepts the pairs whose rounded Fellegi-Sunter weight reaches the threshold."""
 
     rates: AgreementRates
     threshold: float = DEFAULT_THRESHOLD
     comparison: Comparison = BY_CONTAINMENT
 
+    @classmethod
+    def from_records(cls, *tables: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> "WeightRule":
+        """The usual rule, with the chances of accidental agreement taken from ``tables`` together."""
+        return cls(AgreementRates.assumed(distinct_value_counts(*tables)), threshold)
+
     @property
     def _lowest_unrounded(self) -> float:
         return self.threshold - 10.0**-DECIMALS
 
-    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+    def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The accepted pairs, with their weight as ``score``."""
         score, compared = F.col("score"), self.comparison.compare(blocks.pairs(with_self))
         weighed = compared.withColumn("score", computed_once(self.rates.weight()))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)
-        return close.withColumn("score", rounded(score)).where(score >= self.threshold)
+        return close.withColumn("score", computed_once(rounded(score))).where(score >= self.threshold)
 
     def acceptable_patterns(self) -> np.ndarray:
         """The patterns that reach the threshold if every other field turns out for the best."""
@@ -65,19 +95,6 @@ class WeightRule:
         return reduce(np.add.outer, evidence, np.float64(best_of_others)) >= self._lowest_unrounded
 
 
-def accepted_pairs(blocks: Blocks, rule: MatchRule, with_self: bool = False) -> DataFrame:
-    """The pairs of ``blocks`` that the rule accepts, each once, with their ``score``."""
-    if not blocks.is_crowded:
-        return rule.accept(blocks, with_self)
-
-    ordinary, crowded = blocks.split_crowded()
-    exact, block = rule.comparison.exact_fields, crowded.common_fields
-    acceptable = rule.acceptable_patterns()[tuple(1 if name in block else slice(None) for name in exact)]
-    keys = covering_keys(acceptable, *crowded.partners_by_field([name for name in exact if name not in block]))
-    parts = [ordinary, crowded.narrowed(keys)] if keys else [ordinary]
-    return reduce(DataFrame.unionByName, (rule.accept(part, with_self) for part in parts))
-
-
 def covering_keys(acceptable: np.ndarray, pairs_per_record: float, agreeing: Mapping[str, float]) -> list[Key]:
     """Cheap keys such that every acceptable pattern agrees on all the fields of at least one.
 

@@ -6,7 +6,8 @@ once and the pairs look their cell up, which gives the same scores several times
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
 from idweave.functions.comparators import edit_similarity
-from idweave.operators.blocking import Blocks
+from idweave.operators.blocking import Blocks, shares_key
 from idweave.operators.classifier import MatchModel
 from idweave.operators.comparison import Comparison
+from idweave.operators.matching import MatchRule
+from idweave.operators.text_joins import at_least_similar, near_pairs
 from idweave.runtime import broadcast_if_small, checkpoint
 
+# Below this edit similarity, texts share so little that searching for them costs more than comparing them all.
+LOWEST_SEARCHABLE_SIMILARITY = 0.6
+
 
 @dataclass(frozen=True)
-class ModelRule:
-    """A match rule that accepts the pairs which a model predicts to match.
+class ModelRule(MatchRule):
+    """Accepts the pairs that a model predicts to match.
 
     ``comparison`` must have exactly one field with a comparator, here called the graded field.
     """
@@ -36,23 +42,39 @@ class ModelRule:
             return self._look_up(blocks.pairs(with_self))
         return self.model.score(self.comparison.compare(blocks.pairs(with_self)))
 
-    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+    def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The predicted matches, with the model's support as ``score``."""
-        if self._looks_up(blocks) and self.comparison.comparators[self._graded] is edit_similarity:
-            scored = self._look_up(self._within_reach(blocks.pairs(with_self)))
-        else:
-            scored = self.classify(blocks, with_self)
-        return scored.where("prediction = 1").withColumnRenamed("match_score", "score")
-
-    def acceptable_patterns(self) -> np.ndarray:
-        """The patterns that the model accepts for some score of the graded field."""
-        return self._exact.exact_patterns([row.exact_bits for row in self._floors.collect()])
+        if self._looks_up(blocks) and self._grades_by_edits:
+            return _predicted_matches(self._look_up(self._within_reach(blocks.pairs(with_self))))
+        return _predicted_matches(self.classify(blocks, with_self))
+
+    def acceptable_patterns(self, below: float = np.inf) -> np.ndarray:
+        """The patterns that the model accepts for some graded score, or for some that is less than ``below``."""
+        return self._exact.exact_patterns([row.exact_bits for row in self._floors.collect() if row.floor < below])
+
+    def accept_crowded(self, crowded: Blocks, with_self: bool) -> DataFrame:
+        """A model tends to accept a close enough name on its own, which no key can cover; such names are searched."""
+        if not self._grades_by_edits:
+            return super().accept_crowded(crowded, with_self)
+        close = min(cut for cut in [*self._cuts, 1.0] if cut >= LOWEST_SEARCHABLE_SIMILARITY)
+        keys = self.keys_for(crowded, self.acceptable_patterns(below=close))
+        if keys == [()]:
+            return self.accept(crowded, with_self)
+
+        keyed = self.accept(crowded.narrowed([*keys, (self._graded,)]), with_self)
+        searched = near_pairs(crowded, self._graded, close).where(~reduce(or_, map(shares_key, keys)))
+        columns = ["score", "bits", *crowded.pair_columns]
+        return keyed.select(columns).union(_predicted_matches(self._look_up(searched)).select(columns))
 
     @property
     def _graded(self) -> str:
         (name,) = self.comparison.comparators
         return name
 
+    @property
+    def _grades_by_edits(self) -> bool:
+        return self.comparison.comparators[self._graded] is edit_similarity
+
     @property
     def _exact(self) -> Comparison:
         return Comparison(self.comparison.exact_fields)
@@ -72,14 +94,16 @@ class ModelRule:
     @cached_property
     def _cells(self) -> DataFrame:
         """The model's verdict on each ``cell``: a pattern of the exact fields, and graded scores above ``floor``."""
+        edges = f"array({', '.join(f'{edge}D' for edge in [0.0, *self._cuts, 1.0])})"
         grade = f"int(id DIV {self._n_patterns})"
-        edges = ", ".join(f"{edge}D" for edge in [0.0, *self._cuts, 1.0])
-        cells = SparkSession.active().range(self._n_cells).selectExpr("id", f"id % {self._n_patterns} AS bits")
-        cells = self._exact.spell_out(cells).selectExpr("*", f"array({edges})[{grade} + 1] AS cmp_{self._graded}")
-        scored = self.model.score(cells)
-        return checkpoint(
-            scored.selectExpr("id AS cell", "bits AS exact_bits", f"array({edges})[{grade}] AS floor", "match_score", "prediction")
+        cells = SparkSession.active().range(self._n_cells).selectExpr(
+            "id AS cell",
+            f"id % {self._n_patterns} AS bits",
+            f"{edges}[{grade}] AS floor",
+            f"{edges}[{grade} + 1] AS cmp_{self._graded}",
         )
+        scored = self.model.score(self._exact.spell_out(cells))
+        return checkpoint(scored.selectExpr("cell", "bits AS exact_bits", "floor", "match_score", "prediction"))
 
     @property
     def _floors(self) -> DataFrame:
@@ -97,11 +121,13 @@ class ModelRule:
 
     def _within_reach(self, pairs: DataFrame) -> DataFrame:
         """Drop the pairs whose texts are too far apart for their pattern; a bounded edit distance is cheap."""
-        a, b = f"{self._graded}_1", f"{self._graded}_2"
-        most_edits = f"int((1 - floor) * greatest(length({a}), length({b})) + 1e-9)"
         return (
             pairs.withColumn("exact_bits", self._exact.identical_bits())
             .join(broadcast_if_small(self._floors, self._n_patterns), "exact_bits")
-            .where(f"floor = 0 OR levenshtein({a}, {b}, {most_edits}) >= 0")
+            .where(f"floor = 0 OR {at_least_similar(self._graded, 'floor')}")
             .drop("exact_bits", "floor")
         )
+
+
+def _predicted_matches(scored: DataFrame) -> DataFrame:
+    return scored.where("prediction = 1").withColumnRenamed("match_score", "score")

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from idweave.operators.blocking import Blocks
 from idweave.operators.copies import profile_blocks, record_pairs
-from idweave.operators.text_joins import near_pairs, nested_pairs, within_edits
+from idweave.operators.text_joins import at_least_similar, near_pairs, nested_pairs
 from idweave.runtime import checkpoint
 
-# One edit in five characters is a similarity of 0.8.
-CHARACTERS_PER_EDIT = 5
+# At most one edit in five characters.
+NEAR_SIMILARITY = 0.8
 
 SOUND_KEY = ("firstname_sdx", "lastname_sdx")
 
 NAME_FLAGS = {
     "identical": "subname_1 = subname_2",
     "contained": "contains(subname_1, subname_2) OR contains(subname_2, subname_1)",
-    "near": within_edits("subname", CHARACTERS_PER_EDIT),
+    "near": at_least_similar("subname", NEAR_SIMILARITY),
     "sounds_alike": " AND ".join(f"{code}_1 = {code}_2" for code in SOUND_KEY),
 }
 
@@ -40,7 +40,7 @@ def count_name_flags(blocks: Blocks) -> DataFrame:
     flagged = checkpoint(
         _count(names.narrowed([SOUND_KEY, ("subname",)]).pairs(with_self=True), n_pairs)
         .union(_count(nested_pairs(names, "subname"), n_pairs).where("NOT sounds_alike"))
-        .union(_count(near_pairs(names, "subname", CHARACTERS_PER_EDIT), n_pairs).where("NOT (sounds_alike OR contained)"))
+        .union(_count(near_pairs(names, "subname", NEAR_SIMILARITY), n_pairs).where("NOT (sounds_alike OR contained)"))
     )
     unflagged = flagged.selectExpr(*["false"] * len(NAME_FLAGS), f"{crowded.count()}L - coalesce(sum(n_pairs), 0)")
     counts = _count(ordinary.pairs(), F.lit(1)).union(flagged).union(unflagged)

@@ -16,15 +16,16 @@ def with_position(table: DataFrame, order: Sequence[Column | str], name: str) ->
     """The table in ``order`` with each row's place, from 1 without gaps, in the column ``name``; and its size.
 
     A parallel sort numbers the rows within each partition, and the sizes of the earlier partitions are added.
-    Rows that tie are told apart by where they came from, so even a very common value spreads over partitions.
+    Rows that tie are told apart by the partition they came from, so even a very common value stays spread out.
     """
-    ordered = table.withColumn("_origin", F.monotonically_increasing_id()).orderBy(*order, "_origin")
+    ordered = table.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     # The checkpoint fixes the partition bounds, which a recomputation would sample anew.
     slotted = checkpoint(ordered.drop("_origin").withColumn("_slot", F.monotonically_increasing_id()))
     slotted = slotted.withColumn("_partition", F.shiftright("_slot", _PLACE_BITS))
 
     sizes = dict(sorted(slotted.groupBy("_partition").count().collect()))
-    starts = small_table(table.sparkSession, zip(sizes, accumulate(sizes.values(), initial=1)), "_partition long, _start long")
+    first_places = accumulate(sizes.values(), initial=1)
+    starts = small_table(table.sparkSession, zip(sizes, first_places), "_partition long, _start long")
     position = F.col("_start") + F.col("_slot") % (1 << _PLACE_BITS)
     numbered = slotted.join(broadcast_if_small(starts, len(sizes)), "_partition")
     return numbered.select(position.alias(name), *table.columns), sum(sizes.values())

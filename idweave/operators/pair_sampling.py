@@ -13,7 +13,7 @@ from idweave.operators.blocking import Blocks
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import Comparison
 from idweave.operators.copies import RecordSet
-from idweave.operators.matching import accepted_pairs
+from idweave.operators.matching import MatchRule
 from idweave.runtime import broadcast_if_small, checkpoint, small_table
 
 # A pattern is drawn from thinned pairs only if at least this many of its pairs are expected among them.
@@ -29,8 +29,11 @@ def thinned(blocks: Blocks, n_lots: int, seed: int) -> Blocks:
     """
     if n_lots <= 1:
         return blocks
-    lots = (random_below(n_lots, seed, f"lot {side}", blocks.id_column) for side in (1, 2))
-    return blocks.with_sides([side.withColumn("lot", lot) for side, lot in zip(blocks.sides, lots)]).narrowed([("lot",)])
+    in_lots = [
+        side.withColumn("lot", random_below(n_lots, seed, f"lot {number}", blocks.id_column))
+        for number, side in enumerate(blocks.sides, start=1)
+    ]
+    return blocks.with_sides(in_lots).narrowed([("lot",)])
 
 
 def thinned_within(blocks: Blocks, n_pairs: int, max_error: float, seed: int) -> Blocks:
@@ -50,7 +53,9 @@ def draw_per_pattern(blocks: Blocks, comparison: Comparison, per_pattern: int, s
     def draw(pairs: DataFrame, patterns: Collection[int], n_lots: int = 1) -> DataFrame:
         # The pairs with the lowest tickets win. The sizes tell how low one must be to have a real chance, so
         # only about a hundred pairs of a pattern are shuffled and ranked, even if it has billions.
-        wanted = small_table(pairs.sparkSession, ((bits, sizes[bits]) for bits in patterns), "bits long, pattern_pairs long")
+        wanted = small_table(
+            pairs.sparkSession, ((bits, sizes[bits]) for bits in patterns), "bits long, pattern_pairs long"
+        )
         contenders = (
             pairs.join(broadcast_if_small(wanted, len(patterns)), "bits")
             .withColumn("ticket", random_share(seed, "review", "id1", "id2"))
@@ -76,15 +81,17 @@ def draw_per_pattern(blocks: Blocks, comparison: Comparison, per_pattern: int, s
 
 
 @dataclass(frozen=True)
-class PatternRule:
-    """A match rule that accepts the pairs whose ``bits`` are among ``patterns``."""
+class PatternRule(MatchRule):
+    """Accepts the pairs whose ``bits`` are among ``patterns``."""
 
     comparison: Comparison
     patterns: Collection[int]
 
-    def accept(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
+    def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The pairs with one of the patterns; all have the same ``score``."""
-        wanted = small_table(blocks.left.sparkSession, ((bits, 1.0) for bits in self.patterns), "bits long, score double")
+        wanted = small_table(
+            blocks.left.sparkSession, ((bits, 1.0) for bits in self.patterns), "bits long, score double"
+        )
         compared = self.comparison.compare(blocks.pairs(with_self))
         return compared.join(broadcast_if_small(wanted, len(self.patterns)), "bits")
 
@@ -96,7 +103,7 @@ class PatternRule:
 def _pairs_with_patterns(blocks: Blocks, rule: PatternRule) -> DataFrame:
     fields = list(dict.fromkeys([*blocks.common_fields, *rule.comparison.fields]))
     records = RecordSet(blocks.left.withColumnRenamed(blocks.id_column, "member"), fields)
-    pairs = accepted_pairs(blocks.with_sides([records.profiles], id_column="profile"), rule, with_self=True)
+    pairs = rule.matches(blocks.with_sides([records.profiles], id_column="profile"), with_self=True)
     for side in (1, 2):
         pairs = pairs.join(records.memberships.toDF(f"profile_{side}", f"member_{side}"), f"profile_{side}")
     return pairs.where("profile_1 != profile_2 OR member_1 < member_2").selectExpr(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.dates import utc_text
@@ -59,34 +59,36 @@ def content_totals(records: DataFrame, fields: Sequence[str] = LINK_FIELDS, by:
     )
 
 
+def _number_or_text(name: str, data_type: str) -> str:
+    """SQL for a column's name and its value, as a number if it is ordered like one and else as text."""
+    if data_type == "timestamp":
+        return f"'{name}', unix_micros(`{name}`), string(NULL)"
+    if data_type in ("tinyint", "smallint", "int", "bigint"):
+        return f"'{name}', bigint(`{name}`), string(NULL)"
+    return f"'{name}', bigint(NULL), string(`{name}`)"
+
+
+def _extreme_as_text(end: str) -> Column:
+    instant = F.when(F.col("data_type") == "timestamp", utc_text(F.timestamp_micros(f"{end}_number")))
+    return F.coalesce(instant, F.col(f"{end}_number").cast("string"), f"{end}_text").alias(f"{end}_value")
+
+
 def describe_columns(table: DataFrame) -> DataFrame:
     """Per column, in one scan: its type, null, filled and distinct counts, and its extremes as text.
 
     Whole numbers and timestamps are ordered by value, everything else by its text.
     """
-    as_number = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "bigint": "bigint", "timestamp": "unix_micros"}
-    cells = ", ".join(
-        f"'{name}', {as_number[kind]}(`{name}`), string(NULL)" if kind in as_number else f"'{name}', bigint(NULL), string(`{name}`)"
-        for name, kind in table.dtypes
-    )
+    cells = ", ".join(_number_or_text(name, data_type) for name, data_type in table.dtypes)
     values = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (column_name, number, text)")
     counted = values.groupBy("column_name", "number", "text").agg(F.count("*").alias("n"))
-    summary = (
-        counted.withColumn("filled", F.expr("number IS NOT NULL OR text IS NOT NULL"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(IF(filled, 0, n)) AS n_null"),
-            F.expr("sum(IF(filled, n, 0)) AS n_filled"),
-            F.expr("count_if(filled) AS n_distinct"),
-            *(F.expr(f"{end}({kind}) AS {end}_{kind}") for end in ("min", "max") for kind in ("number", "text")),
-        )
+    counted = counted.withColumn("filled", F.expr("number IS NOT NULL OR text IS NOT NULL"))
+    summary = counted.groupBy("column_name").agg(
+        F.expr("sum(IF(filled, 0, n)) AS n_null"),
+        F.expr("sum(IF(filled, n, 0)) AS n_filled"),
+        F.expr("count_if(filled) AS n_distinct"),
+        *(F.expr(f"{end}({kind}) AS {end}_{kind}") for end in ("min", "max") for kind in ("number", "text")),
     )
-    extremes = [
-        F.when(F.col("data_type") == "timestamp", utc_text(F.timestamp_micros(f"{end}_number")))
-        .otherwise(F.expr(f"coalesce(string({end}_number), {end}_text)"))
-        .alias(f"{end}_value")
-        for end in ("min", "max")
-    ]
     counts = ["n_null", "n_filled", "n_distinct"]
     columns = small_table(table.sparkSession, table.dtypes, "column_name string, data_type string")
-    return columns.join(summary, "column_name", "left").fillna(0, counts).select(*columns.columns, *counts, *extremes)
+    described = columns.join(summary, "column_name", "left").fillna(0, counts)
+    return described.select(*columns.columns, *counts, _extreme_as_text("min"), _extreme_as_text("max"))

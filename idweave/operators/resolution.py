@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key
 from idweave.operators.components import connected_components
 from idweave.operators.copies import PAIRS_ACROSS, PAIRS_WITHIN, RecordSet
-from idweave.operators.matching import MatchRule, accepted_pairs
+from idweave.operators.lookup import lookup
+from idweave.operators.matching import MatchRule
 from idweave.runtime import checkpoint, concurrently
 
 # New person ids start with this. It must differ from the prefix that excludes a stored result from linkage.
@@ -23,13 +24,18 @@ def known_people(existing: DataFrame) -> RecordSet:
 def unlinked_records(new: RecordSet, links: DataFrame) -> RecordSet:
     """The records of the results that found no person in ``links``."""
     unlinked = links.where("neg_pid IS NULL").selectExpr("row_id AS member")
-    return RecordSet(new.records.join(unlinked, "member", "left_semi"), new.fields).checkpointed()
+    return RecordSet(lookup(new.records, unlinked, ["member"], "left_semi"), new.fields).checkpointed()
+
+
+def with_people(records: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The records with the ``neg_pid`` and ``status`` that ``assign_people`` gave their ``row_id``."""
+    return lookup(records.drop("neg_pid"), assigned.select("row_id", "neg_pid", "status"), ["row_id"])
 
 
 def named_groups(components: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node (``group_id``) and the ``group_size`` of its component."""
     groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return components.join(groups, "component").drop("component")
+    return lookup(components, groups, ["component"]).drop("component")
 
 
 @dataclass(frozen=True)
@@ -55,9 +61,9 @@ class Resolver:
                 F.expr("min(struct(-score AS rank, first_2 AS match, score)) AS best"),
                 F.expr("sum(copies_2) AS n_accepted"),
             )
-            offers = records.memberships.join(per_profile, "profile", "left").withColumn("n_records", F.lit(1))
+            offers = lookup(records.memberships, per_profile, ["profile"], "left").withColumn("n_records", F.lit(1))
         else:
-            offers = self.rule.accept(blocks).selectExpr(
+            offers = self.rule.matches(blocks).selectExpr(
                 "member_1 AS member", "struct(-score AS rank, member_2 AS match, score) AS best", "1 AS n_accepted"
             )
             offers = offers.unionByName(records.records.selectExpr("member", "1 AS n_records"), True)
@@ -75,7 +81,7 @@ class Resolver:
         """
         blocks = self._blocks(*sides)
         if not blocks.is_crowded:
-            return self.rule.accept(blocks).selectExpr("member_1 AS a", "member_2 AS b", "1L AS n_pairs")
+            return self.rule.matches(blocks).selectExpr("member_1 AS a", "member_2 AS b", "1L AS n_pairs")
 
         # Matched profiles are joined through their first members, and each other member is tied to its own first.
         n_pairs = PAIRS_WITHIN if len(sides) == 1 else PAIRS_ACROSS
@@ -86,7 +92,7 @@ class Resolver:
         edges = matches.selectExpr("first_1 AS a", "first_2 AS b", "n_pairs")
         for side, matched in zip(sides, [left.union(right)] if len(sides) == 1 else [left, right]):
             firsts = matched.toDF("profile", "first", "copies").where("copies > 1").distinct()
-            edges = edges.union(side.memberships.join(firsts, "profile").selectExpr("member", "first", "0L"))
+            edges = edges.union(lookup(side.memberships, firsts, ["profile"]).selectExpr("member", "first", "0L"))
         return edges
 
     def groups(self, records: RecordSet, edges: DataFrame | None = None) -> DataFrame:
@@ -140,4 +146,4 @@ class Resolver:
 
     def _profile_matches(self, blocks: Blocks, *sides: RecordSet) -> DataFrame:
         profiles = concurrently(blocks.left.sparkSession, *(lambda side=side: side.profiles for side in sides))
-        return accepted_pairs(blocks.with_sides(profiles, id_column="profile"), self.rule, with_self=True)
+        return self.rule.matches(blocks.with_sides(profiles, id_column="profile"), with_self=True)

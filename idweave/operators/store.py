@@ -31,5 +31,5 @@ def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after``, each with the ``outcome`` ``inserted``, ``updated`` or ``kept``."""
     compared = after.join(before.selectExpr("row_id", "received_at AS held_since"), "row_id", "left")
-    outcome = "CASE WHEN held_since IS NULL THEN 'inserted' WHEN received_at > held_since THEN 'updated' ELSE 'kept' END"
+    outcome = "IF(held_since IS NULL, 'inserted', IF(received_at > held_since, 'updated', 'kept'))"
     return compared.select(*after.columns, F.expr(outcome).alias("outcome"))

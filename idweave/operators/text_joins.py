@@ -1,83 +1,97 @@
 """The pairs of a block whose texts are related without being equal, found by equality joins on substrings.
 
-Both joins are exact and take blocks of profiles. Within one table, either profile of a pair may come first.
+Both joins are exact. They relate each block's distinct texts first and bring in the records afterwards.
+Within one table, the record with the shorter text comes first.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.operators.blocking import Blocks
+from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
 
 
-def within_edits(field: str, characters_per_edit: int) -> str:
-    """SQL for whether a pair's texts are at most one edit apart for every so many characters of the longer."""
+def _most_edits(length: str, similarity: float | str) -> str:
+    # The margin keeps a whole number from being rounded down by the binary fraction.
+    return f"int((1D - {similarity}) * {length} + 1e-9)"
+
+
+def at_least_similar(field: str, similarity: float | str) -> str:
+    """SQL for whether a pair's texts reach an edit similarity, given as a number or a column."""
     longer = f"greatest(length({field}_1), length({field}_2))"
     # Given a bound, levenshtein gives up early and returns -1.
-    return f"levenshtein({field}_1, {field}_2, int({longer} DIV {characters_per_edit})) >= 0"
+    return f"levenshtein({field}_1, {field}_2, {_most_edits(longer, similarity)}) >= 0"
 
 
-def nested_pairs(profiles: Blocks, field: str) -> DataFrame:
-    """The pairs in which one text lies inside the other, longer one.
+def nested_pairs(blocks: Blocks, field: str) -> DataFrame:
+    """The pairs in which one text lies inside the other, longer one."""
+    block = blocks.common_fields
 
-    The longer text is filed under each of its substrings that is the whole text of some partner.
-    """
-    block, found = list(profiles.common_fields), []
-    for inner_side in range(len(profiles.sides)):
-        inner, outer = profiles.sides[inner_side], profiles.sides[-1 - inner_side]
-        inner = inner.where(f"{field} IS NOT NULL").withColumn("_text", F.xxhash64(field))
-        lengths = [length for (length,) in inner.select(F.length(field)).distinct().collect()]
+    def relate(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        lengths = [length for (length,) in shorter.select(F.length("text")).distinct().collect()]
         substrings = (
-            outer.select(*block, field)
-            .distinct()
-            .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
-            .where(f"_length < length({field})")
-            .selectExpr("*", f"explode(sequence(1, length({field}) - _length + 1)) AS _start")
-            .selectExpr(*block, field, f"xxhash64(substring({field}, _start, _length)) AS _text")
-            .join(inner, [*block, "_text"], "left_semi")
-            .distinct()
+            longer.withColumn("size", F.explode(F.lit(lengths).cast("array<int>")))
+            .where("size < length(text)")
+            .selectExpr("*", "explode(sequence(1, length(text) - size + 1)) AS start")
+            .selectExpr(*block, "substring(text, start, size) AS text", "text AS whole")
         )
-        sides = [inner, checkpoint(outer.join(substrings, [*block, field]))]
-        pairs = profiles.with_sides(sides[::-1] if inner_side else sides).narrowed([("_text",)]).pairs()
-        short, long = f"{field}_{1 + inner_side}", f"{field}_{2 - inner_side}"
-        found.append(pairs.where(f"{long} != {short} AND contains({long}, {short})").drop("_text_1", "_text_2"))
-    return reduce(DataFrame.unionByName, found)
+        return lookup(substrings, shorter, shorter.columns, "left_semi")
 
+    return _pairs_of_related_texts(blocks, field, relate)
 
-def near_pairs(profiles: Blocks, field: str, characters_per_edit: int) -> DataFrame:
-    """The pairs of one table whose texts differ, but are ``within_edits`` of each other.
+
+def near_pairs(blocks: Blocks, field: str, similarity: float) -> DataFrame:
+    """The pairs whose texts differ but have at least this edit similarity, which must be above 0.
 
     A text that may be k edits away is cut into k + 1 segments. Some segment i is then untouched, with at most
     i edits before it and k - i after it, which tells where in the shorter text to look for it (Li et al., 2011).
     """
-    texts = profiles.left.where(f"length({field}) > 0").withColumn("_own", F.length(field))
+    block = blocks.common_fields
+
+    def segments(texts: DataFrame, sizes: str, shifts: str) -> DataFrame:
+        """Each text under the key of every segment that it could share with a text of one of ``sizes``."""
+        return (
+            texts.selectExpr("*", "length(text) AS own")
+            .selectExpr("*", f"explode({sizes}) AS size")
+            .selectExpr("*", f"{_most_edits('size', similarity)} AS k")
+            .where("k > 0 AND size - own <= k")
+            .selectExpr("*", "explode(sequence(0, k)) AS i")
+            .selectExpr("*", "i * size DIV (k + 1) AS start", "(i + 1) * size DIV (k + 1) AS stop")
+            .selectExpr("*", f"explode({shifts}) AS shift")
+            .selectExpr(*block, "text", "xxhash64(size, i, substr(text, start + shift + 1, stop - start)) AS segment")
+        )
 
-    def segments(lengths: str, shifts: str) -> DataFrame:
-        """Each text under the key of every segment that it could share with a text of one of ``lengths``."""
+    def relate(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        sizes = f"sequence(own, int(own / {similarity}D) + 1)"
+        shifts = "sequence(greatest(-i, own - size - (k - i)), least(i, own - size + (k - i)))"
+        sides = [segments(shorter, sizes, shifts), segments(longer, "array(own)", "array(0)")]
         return (
-            texts.selectExpr("*", f"explode({lengths}) AS _length")
-            .selectExpr("*", f"int(_length DIV {characters_per_edit}) AS _k")
-            .where("_k > 0 AND _length - _own <= _k")
-            .selectExpr("*", "explode(sequence(0, _k)) AS _i")
-            .selectExpr("*", "_i * _length DIV (_k + 1) AS _from", "(_i + 1) * _length DIV (_k + 1) AS _to")
-            .selectExpr("*", f"explode({shifts}) AS _shift")
-            .withColumn("_segment", F.expr(f"xxhash64(_length, _i, substr({field}, _from + _shift + 1, _to - _from))"))
-            .select(*profiles.left.columns, "_segment")
+            Blocks(*sides, keys=[(*block, "segment")])
+            .pairs()
+            .where("length(text_1) < length(text_2) OR text_1 < text_2")
+            .where(at_least_similar("text", similarity))
+            .select(*(f"{name}_1" for name in block), "text_1", "text_2")
         )
 
-    longer = segments("array(_own)", "array(0)")
-    shorter = segments(
-        f"sequence(_own, _own + int(_own DIV {characters_per_edit - 1}))",
-        "sequence(greatest(-_i, _own - _length - (_k - _i)), least(_i, _own - _length + (_k - _i)))",
-    )
-    return (
-        profiles.with_sides([shorter, longer])
-        .narrowed([("_segment",)])
-        .pairs()
-        .where(f"length({field}_1) < length({field}_2) OR {field}_1 < {field}_2")
-        .where(within_edits(field, characters_per_edit))
-        .drop("_segment_1", "_segment_2")
-        .distinct()
-    )
+    return _pairs_of_related_texts(blocks, field, relate)
+
+
+def _pairs_of_related_texts(
+    blocks: Blocks, field: str, relate: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``relate`` takes two tables of block and ``text``, and gives rows of block, shorter text and longer text."""
+    block = list(blocks.common_fields)
+    n_tasks = blocks.left.sparkSession.sparkContext.defaultParallelism
+    # Each text is about to become many rows, so even a small table of them is spread over all cores.
+    distinct = (side.selectExpr(*block, f"{field} AS text").dropna().distinct() for side in blocks.sides)
+    texts = [checkpoint(table.repartition(n_tasks, *table.columns)) for table in distinct]
+    related = relate(texts[0], texts[-1]).toDF(*block, field, "_text")
+    if blocks.right is not None:
+        related = related.unionByName(relate(texts[1], texts[0]).toDF(*block, "_text", field))
+
+    seeking = checkpoint(blocks.left.join(related.distinct(), [*block, field]))
+    offering = blocks.sides[-1].withColumn("_text", F.col(field))
+    return Blocks(seeking, offering, [(*block, "_text")]).pairs().drop("_text_1", "_text_2")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from idweave.functions.dates import date_literal
 from idweave.operators import feeds, profiling
 from idweave.operators.comparison import comparable
+from idweave.operators.copies import with_profile
+from idweave.operators.key_trials import try_blocking_keys
 from idweave.operators.standardize import with_birth_date, with_names
 from idweave.plans import inputs
 from idweave.runtime import checkpoint, small_table
@@ -19,49 +21,51 @@ BLOCKING_KEYS_ON_TRIAL = (
     ("phonenumber", "firstname_sdx"),
 )
 
+LINK_MODEL_SIDES = ("link_1", "link_2")
 
-def feed_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, what becomes of its rows: dropped by its rule, or kept with no, the default or a real birth date."""
-    default = date_literal(DEFAULT_BIRTH_DATE)
 
-    def account(rows: DataFrame, kept: Column) -> DataFrame:
-        return rows.select(kept.alias("kept"), (F.col("dob") == default).alias("is_default")).selectExpr(
-            "count(*) AS n_read",
-            "count_if(kept IS NOT TRUE) AS n_dropped",
-            "count_if(kept AND is_default IS NULL) AS n_without_dob",
-            "count_if(kept AND is_default) AS n_default_dob",
-            "count_if(kept AND NOT is_default) AS n_other_dob",
-        )
+def _attrition(rows: DataFrame, kept: Column) -> DataFrame:
+    is_default = F.col("dob") == date_literal(DEFAULT_BIRTH_DATE)
+    return rows.select(kept.alias("kept"), is_default.alias("is_default")).selectExpr(
+        "count(*) AS n_read",
+        "count_if(kept IS NOT TRUE) AS n_dropped",
+        "count_if(kept AND is_default IS NULL) AS n_without_dob",
+        "count_if(kept AND is_default) AS n_default_dob",
+        "count_if(kept AND NOT is_default) AS n_other_dob",
+    )
+
 
+def feed_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, what becomes of its rows: dropped by its rule, or kept with no, the default or a real birth date."""
     new = with_birth_date(with_names(read_feed(spark, data_dir, "new_labs")))
     existing = with_birth_date(read_feed(spark, data_dir, "existing_labs"))
     accounts = {
-        "new": account(new, feeds.rejection_reason().isNull()),
-        "existing": account(existing, feeds.has_linkable_person()),
-        "registry": account(inputs.registry_records(spark, data_dir), F.lit(True)),
+        "new": _attrition(new, feeds.rejection_reason().isNull()),
+        "existing": _attrition(existing, feeds.has_linkable_person()),
+        "registry": _attrition(inputs.registry_records(spark, data_dir), F.lit(True)),
     }
     return feeds.stack(accounts, "feed")
 
 
 def repeated_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result ids that occur more than once. One version of the attributes means resends, more mean corrections."""
-    raw = feeds.stack({name: read_table(spark, data_dir, f"{name}_labs") for name in ("new", "existing")}, "feed")
-    results = feeds.with_row_id(raw)
-    # Most ids occur once. Finding the others first keeps their wide rows out of the aggregate below.
-    repeated = results.groupBy("row_id").count().where("count > 1")
-    versions = results.join(repeated, "row_id", "left_semi").groupBy("row_id", *ATTRIBUTES).agg(
-        F.expr("count_if(feed = 'new') AS n_new"),
-        F.expr("count_if(feed = 'existing') AS n_existing"),
+    raw = {"new": read_feed(spark, data_dir, "new_labs"), "existing": read_feed(spark, data_dir, "existing_labs")}
+    # A fingerprint stands for the attributes, which keeps the wide rows out of the shuffle.
+    results = with_profile(feeds.with_row_id(feeds.stack(raw, "feed")), ATTRIBUTES)
+    versions = results.groupBy("row_id", "profile").agg(
+        F.count_if(F.col("feed") == "new").alias("n_new"),
+        F.count_if(F.col("feed") == "existing").alias("n_existing"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    return versions.groupBy("row_id").agg(
+    ids = versions.groupBy("row_id").agg(
         F.sum("n_new").alias("n_new"),
         F.sum("n_existing").alias("n_existing"),
         F.count("*").alias("n_versions"),
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
     )
+    return ids.where("n_new + n_existing > 1")
 
 
 def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,32 +84,41 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link field's average value frequency, the default chance of agreeing by accident, per data set."""
     tables = {"labs": read_table(spark, data_dir, "clean_labs"), "registry": inputs.registry_records(spark, data_dir)}
-    values = profiling.field_values(comparable(feeds.stack(tables, "feed"), ["feed"]), by=["feed"])
-    seen = values.groupBy("field_name", "field_value").agg(*(F.expr(f"any(feed = '{name}') AS {name}") for name in tables))
-    counts = seen.groupBy("field_name").agg(*(F.count_if(name).alias(name) for name in tables), F.count("*").alias("combined"))
-    per_set = counts.unpivot("field_name", [*tables, "combined"], "data_set", "n_distinct").where("n_distinct > 0")
-    return per_set.selectExpr("data_set", "field_name", "n_distinct", "1 / n_distinct AS frequency")
+    values = profiling.field_values(comparable(feeds.stack(tables, "feed"), keep=["feed"]), by=["feed"])
+    # Noting where each value occurs answers for all three data sets with one shuffle of the values.
+    occurrences = values.groupBy("field_name", "field_value").agg(
+        F.bool_or(F.col("feed") == "labs").alias("in_labs"),
+        F.bool_or(F.col("feed") == "registry").alias("in_registry"),
+    )
+    counts = occurrences.groupBy("field_name").agg(
+        F.count_if("in_labs").alias("labs"),
+        F.count_if("in_registry").alias("registry"),
+        F.count("*").alias("combined"),
+    )
+    return (
+        counts.unpivot("field_name", ["labs", "registry", "combined"], "data_set", "n_distinct")
+        .where("n_distinct > 0")
+        .selectExpr("data_set", "field_name", "n_distinct", "1 / n_distinct AS frequency")
+    )
 
 
 def audit_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift between the cleaned labs and each side of the earlier link model: columns present, and their fill."""
     # The point is to see which columns the files really have, so no schema is declared.
-    new, prior = (spark.read.parquet(table_path(data_dir, name)) for name in ("clean_labs", "prior_records"))
-    new_columns, prior_columns = ([name for name in table.columns if name != "record_set"] for table in (new, prior))
-    sides = ("link_1", "link_2")
-    columns = small_table(
-        spark,
-        [
-            (side, name, name in new_columns, name in prior_columns)
-            for side in sides
-            for name in dict.fromkeys(new_columns + prior_columns)
-        ],
-        "record_set string, column_name string, in_new boolean, in_prior boolean",
-    )
-    new_fill = profiling.fill_rates(new, new_columns).toDF("column_name", "new_fill")
-    prior_fill = profiling.fill_rates(prior.where(F.col("record_set").isin(*sides)), prior_columns, ["record_set"])
+    new = spark.read.parquet(table_path(data_dir, "clean_labs")).drop("record_set")
+    prior = spark.read.parquet(table_path(data_dir, "prior_records")).where(F.col("record_set").isin(*LINK_MODEL_SIDES))
+    prior_columns = prior.drop("record_set").columns
+
+    presence = [
+        (side, name, name in new.columns, name in prior_columns)
+        for side in LINK_MODEL_SIDES
+        for name in dict.fromkeys(new.columns + prior_columns)
+    ]
+    columns = small_table(spark, presence, "record_set string, column_name string, in_new boolean, in_prior boolean")
+    new_fill = profiling.fill_rates(new, new.columns)
+    prior_fill = profiling.fill_rates(prior, prior_columns, by=["record_set"])
     return (
-        columns.join(new_fill, "column_name", "left")
+        columns.join(new_fill.toDF("column_name", "new_fill"), "column_name", "left")
         .join(prior_fill.toDF("record_set", "column_name", "prior_fill"), ["record_set", "column_name"], "left")
         .selectExpr(*columns.columns, "new_fill", "prior_fill", "new_fill - prior_fill AS fill_change")
     )
@@ -114,7 +127,11 @@ def audit_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate pairs that each birth date brings to a linkage run, which exposes oversized blocks."""
     tables = {"new": inputs.new_records(spark, data_dir), "existing": inputs.existing_records(spark, data_dir)}
-    counts = feeds.stack(tables, "feed").groupBy("dob").agg(*(F.expr(f"count_if(feed = '{name}') AS n_{name}") for name in tables))
+    records = feeds.stack(tables, "feed")
+    counts = records.groupBy("dob").agg(
+        F.count_if(F.col("feed") == "new").alias("n_new"),
+        F.count_if(F.col("feed") == "existing").alias("n_existing"),
+    )
     blocks = (
         checkpoint(counts)
         .where("dob IS NOT NULL")
@@ -125,36 +142,8 @@ def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocking_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each blocking key on trial: the pairs it costs and the known same-person pairs it keeps.
-
-    Both follow from group sizes, so no pair is formed.
-    """
-    keys = {"+".join(key): key for key in BLOCKING_KEYS_ON_TRIAL}
-    # The key without fields puts all records in one block, which gives the same-person pairs there are to keep.
-    blocks_of_record = ", ".join(
-        f"'{name}', CAST(array({', '.join(f'string({field})' for field in key)}) AS array<string>)"
-        for name, key in {**keys, "": ()}.items()
-    )
-    entries = (
-        inputs.existing_records(spark, data_dir)
-        .selectExpr("neg_pid", f"stack({len(keys) + 1}, {blocks_of_record}) AS (block_key, block)")
-        .where("array_size(array_compact(block)) = array_size(block)")
-    )
-    people = entries.groupBy("block_key", "block", "neg_pid").agg(F.count("*").alias("n"))
-    blocks = people.groupBy("block_key", "block").agg(
-        F.sum("n").alias("size"), F.expr("sum(IF(neg_pid = '', 0, n * (n - 1) DIV 2)) AS n_same_person")
-    )
-    totals = checkpoint(
-        blocks.groupBy("block_key").agg(
-            F.count("*").alias("n_blocks"),
-            F.max("size").alias("largest_block"),
-            F.expr("sum(size * (size - 1) DIV 2) AS n_pairs"),
-            F.sum("n_same_person").alias("n_same_person"),
-        )
-    )
-    all_same_person = totals.where("block_key = ''").select("n_same_person").scalar()
-    report = small_table(spark, zip(keys), "block_key string").join(totals, "block_key", "left").fillna(0)
-    return report.withColumn("pair_recall", F.try_divide("n_same_person", all_same_person))
+    """For each blocking key on trial: the pairs it costs among the stored results and the true ones it keeps."""
+    return try_blocking_keys(inputs.existing_records(spark, data_dir), BLOCKING_KEYS_ON_TRIAL, person="neg_pid")
 
 
 JOBS = (

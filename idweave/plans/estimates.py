@@ -14,7 +14,7 @@ from idweave.operators.pair_sampling import thinned_within
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import AgreementRates, rounded
 from idweave.plans import inputs
-from idweave.runtime import concurrently, small_table
+from idweave.runtime import checkpoint, concurrently, small_table
 from idweave.schema import DEFAULT_BIRTH_DATE
 
 ESTIMATE_SEED = 1222
@@ -27,10 +27,16 @@ IDENTIFYING_FIELDS = ("dob", "phonenumber", "ssn9", "ssn4", "medrec", "street",
 COMMON_SHARE = 0.0015
 
 
+def _with_serial_ids(records: DataFrame) -> DataFrame:
+    """Comparable records whose ``row_id`` tells even resends apart, stored so that a retried task sees the same."""
+    return checkpoint(comparable(records, ()).withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def approx_field_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each link field's number of distinct values over all lab results, and its chance of agreeing by accident."""
     records = inputs.new_records(spark, data_dir).unionByName(inputs.existing_records(spark, data_dir))
-    return estimates.estimate_distinct_values(records).selectExpr("*", "1 / n_distinct AS frequency")
+    counts = estimates.estimate_distinct_values(records)
+    return counts.selectExpr("field_name", "n_records", "n_distinct", "1 / n_distinct AS frequency")
 
 
 def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +47,8 @@ def approx_common_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weight_quantiles(spark: SparkSession, data_dir: str, seed: int = ESTIMATE_SEED) -> DataFrame:
     """Percentiles of the match weight over all pairs of a new with a stored result, to see where the threshold sits."""
     feeds = inputs.new_records(spark, data_dir), inputs.existing_records(spark, data_dir).where("neg_pid != ''")
-    sides = concurrently(spark, *(partial(estimates.with_serial, comparable(feed, ())) for feed in feeds))
-    blocks = Blocks(*sides, id_column="serial")
+    sides = concurrently(spark, *(partial(_with_serial_ids, feed) for feed in feeds))
+    blocks = Blocks(*sides)
     n_pairs, n_distinct = concurrently(spark, blocks.count, lambda: distinct_value_counts(*blocks.sides))
 
     patterns = pattern_counts(thinned_within(blocks, n_pairs, QUANTILE_ERROR, seed), BY_CONTAINMENT)
@@ -53,11 +59,11 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str, seed: int = ESTI
 
 def approx_pattern_shares(spark: SparkSession, data_dir: str, seed: int = ESTIMATE_SEED) -> DataFrame:
     """The mix of patterns among the stored results' own candidate pairs, with the default birth date set apart."""
-    records = estimates.with_serial(comparable(inputs.existing_records(spark, data_dir), ()))
+    records = _with_serial_ids(inputs.existing_records(spark, data_dir))
     has_default = F.col("dob") == date_literal(DEFAULT_BIRTH_DATE)
 
     def count(default_dob: bool) -> DataFrame:
-        blocks = Blocks(records.where(has_default == default_dob), id_column="serial")
+        blocks = Blocks(records.where(has_default == default_dob))
         n_pairs = blocks.count()
         patterns = pattern_counts(thinned_within(blocks, n_pairs, PATTERN_SHARE_ERROR, seed), BY_CONTAINMENT)
         return patterns.selectExpr(f"{default_dob} AS default_dob", "pattern", f"{n_pairs}L AS set_pairs", "n_pairs")

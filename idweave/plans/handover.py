@@ -1,7 +1,7 @@
 """Stop points: saving model inputs and pair sets so that later work needs nothing else."""
 
-from collections.abc import Callable
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +31,12 @@ MODEL_INPUT_SCHEMAS = {
 
 
 def _build_model_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "labs": lambda: with_birth_parts(read_table(spark, data_dir, "clean_labs")),
-        "existing": lambda: inputs.existing_records(spark, data_dir),
-        "registry": lambda: inputs.registry_records(spark, data_dir),
-    }
-    if name in builders:
-        return builders[name]()
+    if name == "labs":
+        return with_birth_parts(read_table(spark, data_dir, "clean_labs"))
+    if name == "existing":
+        return inputs.existing_records(spark, data_dir)
+    if name == "registry":
+        return inputs.registry_records(spark, data_dir)
     return read_table(spark, data_dir, "prior_records").where(F.col("record_set") == name)
 
 
@@ -52,17 +51,17 @@ def load_model_input(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def export_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the three feeds and the three earlier training sets as CSV; return control totals of the files as read back."""
+    """Save the three feeds and the three earlier training sets as CSV; return their control totals as read back."""
     out_dir = out_dir or new_folder(spark, "model-inputs")
     concurrently(spark, *(partial(save_model_input, spark, data_dir, out_dir, name) for name in MODEL_INPUT_SCHEMAS))
     saved = {name: load_model_input(spark, out_dir, name).select(*LINK_FIELDS) for name in MODEL_INPUT_SCHEMAS}
     totals = profiling.content_totals(stack(saved, "data_set"), by=["data_set"])
-    rows = small_table(spark, [(name, field) for name in saved for field in LINK_FIELDS], "data_set string, field_name string")
+    rows = small_table(spark, product(saved, LINK_FIELDS), "data_set string, field_name string")
     return rows.join(totals, rows.columns, "left").fillna(0)
 
 
 def weigh_saved_inputs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """From the saved ``labs`` and ``registry`` alone: per pattern, its candidate links, their records and their weight."""
+    """From the saved ``labs`` and ``registry`` alone: each pattern's candidate links, their records and weight."""
     saved = (comparable(load_model_input(spark, out_dir, name)) for name in ("labs", "registry"))
     labs, cases = concurrently(spark, *(partial(checkpoint, records) for records in saved))
     per_lab, per_case, n_distinct = concurrently(
@@ -78,7 +77,7 @@ def weigh_saved_inputs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def resume_from_saved_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go on from the stop point in ``out_dir`` with ``weigh_saved_inputs``, first writing whatever is unfinished there."""
+    """Weigh the lab-to-registry pairs from the stop point in ``out_dir``, first writing what is unfinished there."""
     out_dir = out_dir or new_folder(spark, "model-inputs")
     unfinished = [name for name in ("labs", "registry") if not datasets.is_saved(spark, f"{out_dir}/{name}")]
     concurrently(spark, *(partial(save_model_input, spark, data_dir, out_dir, name) for name in unfinished))
@@ -103,7 +102,7 @@ def _earlier_pair_sets(spark: SparkSession, data_dir: str) -> PairSets:
 
 
 def pair_set_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the earlier models' labelled pairs with their records as ``pair_sets``; list the pairs from the saved copy."""
+    """Save the earlier models' labelled pairs with their records as ``pair_sets``; list them from the saved copy."""
     path = f"{out_dir or new_folder(spark, 'pair-sets')}/pair_sets"
     save_pair_sets(_earlier_pair_sets(spark, data_dir), path)
     loaded = load_pair_sets(spark, path)

@@ -17,17 +17,20 @@ PRIOR_RECORD_SETS = ("link_1", "link_2", "names")
 
 def new_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The prepared new lab results."""
-    return feeds.prepare_new(read_feed(spark, data_dir, "new_labs", (*feeds.NEW_FEED_COLUMNS, *keep)), keep)
+    feed = read_feed(spark, data_dir, "new_labs", (*feeds.NEW_FEED_COLUMNS, *keep))
+    return feeds.prepare_new(feed, keep)
 
 
-def existing_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def existing_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The prepared stored lab results."""
-    return feeds.prepare_existing(read_feed(spark, data_dir, "existing_labs", feeds.EXISTING_FEED_COLUMNS))
+    feed = read_feed(spark, data_dir, "existing_labs", (*feeds.EXISTING_FEED_COLUMNS, *keep))
+    return feeds.prepare_existing(feed, keep)
 
 
 def registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared registry cases."""
-    return feeds.prepare_cases(read_feed(spark, data_dir, "registry_cases"), read_table(spark, data_dir, "county_codes"))
+    cases = read_feed(spark, data_dir, "registry_cases")
+    return feeds.prepare_cases(cases, read_table(spark, data_dir, "county_codes"))
 
 
 def stacked_records(spark: SparkSession, data_dir: str) -> DataFrame:

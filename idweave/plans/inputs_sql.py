@@ -100,10 +100,12 @@ RECEIVED_NEW_RECORDS = f"""
 
 NEW_RECORDS = f"SELECT * EXCLUDE (received_at) FROM ({RECEIVED_NEW_RECORDS})"
 
-EXISTING_RECORDS = f"""
-    SELECT {ROW_ID} AS row_id, obx_id, msh_id, neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}
+RECEIVED_EXISTING_RECORDS = f"""
+    SELECT {ROW_ID} AS row_id, obx_id, msh_id, neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, received_at
     FROM ({standardized("existing_labs")}) WHERE left(neg_pid, 1) != 'N'"""
 
+EXISTING_RECORDS = f"SELECT * EXCLUDE (received_at) FROM ({RECEIVED_EXISTING_RECORDS})"
+
 REGISTRY_RECORDS = f"SELECT case_pk AS row_id, {FIELDS}, {BIRTH_PARTS} FROM ({standardized(f'({RECODED_CASES})')})"
 
 STACKED_RECORDS = f"""

@@ -1,6 +1,7 @@
 """The main work: giving every new lab result a person id, and keeping the store of results current."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +11,8 @@ from idweave.operators.comparison import BY_EDIT_SIMILARITY
 from idweave.operators.copies import RecordSet
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.model_rule import ModelRule
-from idweave.operators.profiling import distinct_value_counts
-from idweave.operators.resolution import Resolver, known_people, unlinked_records
+from idweave.operators.resolution import Resolver, known_people, unlinked_records, with_people
 from idweave.operators.standardize import with_names
-from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
 from idweave.runtime import concurrently, new_folder
@@ -22,11 +21,6 @@ from idweave.sources.models import load_model, save_model
 from idweave.sources.tables import read_feed
 
 
-def weight_rule(*tables: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> WeightRule:
-    """The usual match rule, with the chances of accidental agreement taken from ``tables`` together."""
-    return WeightRule(AgreementRates.assumed(distinct_value_counts(*tables)), threshold)
-
-
 def _lab_linkage(spark: SparkSession, data_dir: str, threshold: float) -> tuple[Resolver, RecordSet, RecordSet]:
     """A resolver whose weights suit the two lab feeds, the new results, and the known people."""
     new, known = concurrently(
@@ -34,7 +28,7 @@ def _lab_linkage(spark: SparkSession, data_dir: str, threshold: float) -> tuple[
         lambda: RecordSet.of(inputs.new_records(spark, data_dir)).checkpointed(),
         lambda: known_people(inputs.existing_records(spark, data_dir)).checkpointed(),
     )
-    return Resolver(weight_rule(new.records, known.records, threshold=threshold)), new, known
+    return Resolver(WeightRule.from_records(new.records, known.records, threshold=threshold)), new, known
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -62,21 +56,19 @@ def _link_and_group(
         return Resolver(make_rule(new.records, known.records)).assign_people(new, known)
 
     assigned = datasets.save_once(spark, f"{out_dir}/assignments", assign)
-    linked = records.drop("neg_pid").join(assigned, "row_id").select(*records.columns)
-    datasets.save_once(spark, f"{out_dir}/linked_new", lambda: linked)
+    datasets.save_once(spark, f"{out_dir}/linked_new", lambda: with_people(records, assigned).select(records.columns))
     return assigned
 
 
-def run_linkage(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def run_linkage(
+    new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Link new results to known people, group the rest into new people, and return each ``row_id``'s person id.
 
     Saves ``prepared_new``, ``prepared_existing``, ``assignments`` (the result) and ``linked_new`` (the prepared
     new records with their person id). Run again on the same ``out_dir``, it goes on after the last finished step.
     """
-
-    def make_rule(*tables: DataFrame) -> MatchRule:
-        return weight_rule(*tables, threshold=threshold)
-
+    make_rule = partial(WeightRule.from_records, threshold=threshold)
     return _link_and_group(new_feed, existing_feed, out_dir, {"threshold": threshold}, make_rule)
 
 
@@ -88,7 +80,9 @@ def run_linkage_with_model(new_feed: DataFrame, existing_feed: DataFrame, out_di
     return _link_and_group(new_feed, existing_feed, out_dir, settings, lambda *_: rule)
 
 
-def link_then_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def link_then_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The main job: give every new result one person id, a known one if it links and a fresh one if not."""
     return run_linkage(*_raw_feeds(spark, data_dir), out_dir or new_folder(spark, "link"), threshold)
 
@@ -125,20 +119,22 @@ def merge_into_existing(
 ) -> DataFrame:
     """Link the new results and upsert them into the store, so that the next run can link to them.
 
-    The store, by default ``results_store`` in ``out_dir``, is seeded from the stored results on first use.
-    A merge writes a new version of it, so a stop leaves the old or the new store and never a mix.
-    Returns each stored ``row_id`` with what this merge did to it.
+    The store, by default ``results_store`` in ``out_dir``, is seeded from the table of stored results, and takes
+    that table's place from the first merge on. A merge writes a new version of it, so a stop leaves the old or
+    the new store and never a mix. Returns each stored ``row_id`` with what this merge did to it.
     """
     out_dir = out_dir or new_folder(spark, "merge")
     store_path = store_path or f"{out_dir}/results_store"
-    new_feed, existing_feed = read_feed(spark, data_dir, "new_labs"), read_feed(spark, data_dir, "existing_labs")
+    new_feed = read_feed(spark, data_dir, "new_labs")
+    merged_before = len(datasets.versions(spark, store_path)) > 1
+    existing_feed = datasets.load(spark, store_path) if merged_before else read_feed(spark, data_dir, "existing_labs")
     assigned, before = concurrently(
         spark,
         lambda: run_linkage(new_feed, existing_feed, out_dir),
         lambda: datasets.save_once(spark, store_path, lambda: store.latest_versions(feeds.with_row_id(existing_feed))),
     )
     kept = feeds.with_row_id(with_names(new_feed).where(feeds.rejection_reason().isNull()))
-    incoming = store.latest_versions(kept.join(assigned, "row_id").select(*before.columns))
+    incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
     after = datasets.save(store.upsert(before, incoming), store_path)
     return store.outcomes(before, after).select("row_id", "neg_pid", "received_at", "outcome")
 

@@ -33,7 +33,9 @@ def compared_pairs(blocks: Blocks, comparison: Comparison = BY_CONTAINMENT, ids:
 
 
 def _with_tallies(pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
-    return pairs.select(*ids, "pattern", F.bit_count("bits").alias("n_agree"), BY_CONTAINMENT.n_missing().alias("n_missing"))
+    return pairs.select(
+        *ids, "pattern", F.bit_count("bits").alias("n_agree"), BY_CONTAINMENT.n_missing().alias("n_missing")
+    )
 
 
 def lab_dedup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

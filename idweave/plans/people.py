@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from idweave.operators.copies import RecordSet
 from idweave.operators.labels import labelled_pairs
-from idweave.operators.matching import DEFAULT_THRESHOLD
+from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
 from idweave.operators.resolution import Resolver
 from idweave.plans import inputs
-from idweave.plans.linkage import weight_rule
 from idweave.runtime import checkpoint
 from idweave.sources.tables import read_table
 
@@ -17,41 +16,37 @@ def link_labs_to_registry(spark: SparkSession, data_dir: str, threshold: float =
     """For each cleaned lab result, the registry case that most likely is the same person; null if none is accepted."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
     cases = RecordSet.of(inputs.registry_records(spark, data_dir)).checkpointed()
-    best = Resolver(weight_rule(labs.records, cases.records, threshold=threshold)).best_matches(labs, cases)
+    resolver = Resolver(WeightRule.from_records(labs.records, cases.records, threshold=threshold))
+    best = resolver.best_matches(labs, cases)
     return best.selectExpr("member AS lab_id", "match AS case_pk", "score AS weight", "n_accepted")
 
 
 def lab_person_groups(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The cleaned labs gathered into people through chains of accepted pairs."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
-    return Resolver(weight_rule(labs.records, threshold=threshold)).groups(labs).withColumnRenamed("member", "row_id")
+    resolver = Resolver(WeightRule.from_records(labs.records, threshold=threshold))
+    return resolver.groups(labs).withColumnRenamed("member", "row_id")
 
 
 def person_group_conflicts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The groups that probably merge different people: those with several SSNs or a pair labelled a non-match."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
-    resolver = Resolver(weight_rule(labs.records, threshold=threshold))
+    resolver = Resolver(WeightRule.from_records(labs.records, threshold=threshold))
     edges = checkpoint(resolver.edges(labs))
-    grouped = resolver.groups(labs, edges).where("group_size > 1").withColumnRenamed("member", "row_id")
-    members = checkpoint(grouped.join(labs.records.selectExpr("member AS row_id", "ssn9"), "row_id"))
+    members = resolver.groups(labs, edges).where("group_size > 1").join(labs.records, "member")
+    members = checkpoint(members.selectExpr("member AS row_id", "group_id", "group_size", "ssn9"))
 
     ssns = members.groupBy("group_id", "group_size").agg(F.count_distinct("ssn9").alias("n_ssns"))
-    within_groups = labelled_pairs(members, read_table(spark, data_dir, "pair_reviews"), ("group_id",))
+    within_groups = labelled_pairs(members, read_table(spark, data_dir, "pair_reviews"), block_key=("group_id",))
     denied = within_groups.where("is_match = 0").groupBy("group_id_1").count().toDF("group_id", "n_denied_pairs")
+    flagged = ssns.join(denied, "group_id", "left").fillna(0).where("n_ssns > 1 OR n_denied_pairs > 0")
+
     # Every accepted pair lies within a group, so a group's weak pairs are all its pairs less its accepted ones.
-    accepted = edges.join(members, F.expr("a = row_id")).groupBy("group_id").agg(F.expr("sum(n_pairs) AS n_accepted"))
-    return (
-        ssns.join(denied, "group_id", "left")
-        .fillna(0)
-        .where("n_ssns > 1 OR n_denied_pairs > 0")
-        .join(accepted, "group_id")
-        .selectExpr(
-            "group_id",
-            "group_size",
-            "n_ssns",
-            "group_size * (group_size - 1) DIV 2 - n_accepted AS n_weak_pairs",
-            "n_denied_pairs",
-        )
+    per_record = edges.groupBy(F.col("a").alias("row_id")).agg(F.sum("n_pairs").alias("n_pairs"))
+    accepted = per_record.join(members, "row_id").groupBy("group_id").agg(F.sum("n_pairs").alias("n_accepted"))
+    n_weak_pairs = "group_size * (group_size - 1) DIV 2 - n_accepted AS n_weak_pairs"
+    return flagged.join(accepted, "group_id").selectExpr(
+        "group_id", "group_size", "n_ssns", n_weak_pairs, "n_denied_pairs"
     )
 
 

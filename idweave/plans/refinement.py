@@ -5,14 +5,14 @@ Labels are the scarce resource, so each cycle asks only about the pairs that the
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.operators import labels
-from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
+from idweave.operators.blocking import Blocks
 from idweave.operators.classifier import DEFAULT_SEED, MatchModel, train
 from idweave.operators.comparison import BY_EDIT_SIMILARITY, EXACT
-from idweave.operators.evaluation import confusion_counts, random_split, with_quality
+from idweave.operators.evaluation import confusion_aggregates, random_split, with_quality
 from idweave.operators.pair_sampling import draw_per_pattern
 from idweave.plans import inputs
 from idweave.plans.review import EXAMPLES_PER_PATTERN
@@ -21,12 +21,13 @@ from idweave.runtime import checkpoint, concurrently, new_folder, small_table
 from idweave.schema import PAIR_IDS
 from idweave.sources import datasets
 from idweave.sources.models import save_model
+from idweave.sources.review_sheets import save_sheet
 from idweave.sources.tables import read_table
 
 # Takes a review sheet and returns the verdicts given on it, with the columns of the pair_reviews table.
 ReviewDesk = Callable[[DataFrame], DataFrame]
 
-# Each cycle may have asked about this many times as many pairs of a pattern as the one before.
+# From one cycle to the next, the number of pairs that may be asked about per pattern grows by this factor.
 GROWTH = 4
 
 # A pattern is doubtful while the model's mean score on its labelled pairs lies in this range.
@@ -49,6 +50,14 @@ def _settled_patterns(model: MatchModel, examples: DataFrame) -> DataFrame:
     return per_pattern.where((F.col("n") >= EXAMPLES_PER_PATTERN) & ~F.col("mean").between(*DOUBTFUL_SCORES))
 
 
+def _save_and_measure(model: MatchModel, held_out: DataFrame, path: str) -> Row:
+    spark = held_out.sparkSession
+    quality = with_quality(model.score(held_out).agg(*confusion_aggregates()))
+    quality = quality.selectExpr("tp + fp + fn + tn AS n_held_out", "match_precision", "match_recall", "f1")
+    measured, _ = concurrently(spark, quality.first, lambda: save_model(spark, model, path))
+    return measured
+
+
 def refine_model(
     records: DataFrame,
     desk: ReviewDesk,
@@ -64,7 +73,8 @@ def refine_model(
     that still lack labels or are doubtful. Each cycle saves a version of ``review_sheet``, ``labelled_pairs``
     and ``match_model``. Returns a row of progress per cycle, also saved as ``progress``.
     """
-    spark = records.sparkSession
+    if max_cycles < 1:
+        raise ValueError("At least one cycle is needed")
     quotas = [EXAMPLES_PER_PATTERN * GROWTH**cycle for cycle in range(max_cycles)]
     # The candidates are passed over once, to queue as many of each pattern as all cycles could ask about.
     waiting = checkpoint(draw_per_pattern(Blocks(records), EXACT, quotas[-1], seed))
@@ -75,24 +85,18 @@ def refine_model(
         n_sent = sheet.count()
         if not n_sent:
             break
-        datasets.save_csv(labels.with_empty_status(sheet), f"{out_dir}/review_sheet")
+        save_sheet(sheet, f"{out_dir}/review_sheet")
         verdicts = desk(sheet) if verdicts is None else verdicts.unionByName(desk(sheet))
         examples = datasets.save(_examples(records, verdicts), f"{out_dir}/labelled_pairs")
 
         model = train(examples, FEATURES, seed)
-        this_cycle = small_table(spark, [(cycle_no,)], "cycle_no int")
-        counts = confusion_counts(model.score(held_out).withColumn("cycle_no", F.lit(cycle_no)), this_cycle)
-        _, result, n_labelled = concurrently(
-            spark, lambda: save_model(spark, model, f"{out_dir}/match_model"), with_quality(counts).first, examples.count
-        )
-        good_enough = (result.f1 or 0.0) >= target_f1
-        n_held_out = result.tp + result.fp + result.fn + result.tn
-        quality = (result.match_precision, result.match_recall, result.f1)
-        progress.append((cycle_no, n_sent, n_labelled, n_held_out, *quality, good_enough))
+        quality = _save_and_measure(model, held_out, f"{out_dir}/match_model")
+        good_enough = quality.f1 is not None and quality.f1 >= target_f1
+        progress.append((cycle_no, n_sent, examples.count(), *quality, good_enough))
         if good_enough:
             break
         waiting = waiting.where(f"pick > {quota}").join(_settled_patterns(model, examples), "bits", "left_anti")
-    return datasets.save(small_table(spark, progress, _PROGRESS_SCHEMA), f"{out_dir}/progress")
+    return datasets.save(small_table(records.sparkSession, progress, _PROGRESS_SCHEMA), f"{out_dir}/progress")
 
 
 def review_retrain_cycle(
@@ -103,20 +107,20 @@ def review_retrain_cycle(
     max_cycles: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Run ``refine_model`` on the cleaned labs, answering its review sheets from the recorded verdicts.
+    """Refine the match model in cycles, answering each review sheet from the recorded verdicts.
 
     A pair that nobody has reviewed comes back unanswered. Three in ten birth dates are held out to measure on.
     """
     out_dir = out_dir or new_folder(spark, "refine")
     labs = inputs.labs_to_compare(spark, data_dir)
     reviews = labels.smaller_id_first(read_table(spark, data_dir, "pair_reviews"))
-    in_training = random_split(seed, *BIRTH_DATE_KEY) == "train"
-    held_out = _examples(labs.where(~in_training), reviews)
+    in_training = random_split(seed, "dob") == "train"
+    held_out = checkpoint(_examples(labs.where(~in_training), reviews))
 
     def recorded_verdicts(sheet: DataFrame) -> DataFrame:
         return reviews.join(sheet, list(PAIR_IDS), "left_semi")
 
-    return refine_model(labs.where(in_training), recorded_verdicts, checkpoint(held_out), out_dir, target_f1, max_cycles, seed)
+    return refine_model(labs.where(in_training), recorded_verdicts, held_out, out_dir, target_f1, max_cycles, seed)
 
 
 JOBS = (review_retrain_cycle,)

@@ -15,8 +15,9 @@ from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
-from idweave.schema import LINK_FIELDS, PAIR_IDS
+from idweave.schema import PAIR_IDS, SIDE_BY_SIDE_FIELDS
 from idweave.sources import datasets
+from idweave.sources.review_sheets import save_sheet
 from idweave.sources.tables import read_table
 
 EXAMPLES_PER_PATTERN = 4
@@ -33,8 +34,7 @@ def _choose_for_review(records: DataFrame, comparison: Comparison, seed: int) ->
 
 def _save_for_review(scored: DataFrame, summary: Sequence[str], path: str) -> DataFrame:
     """Save chosen pairs with their scores, both records and an empty match status; return their ``summary``."""
-    records = [f"{name}_{side}" for name in LINK_FIELDS for side in (1, 2)]
-    sheet = labels.with_empty_status(scored.select(*summary, *EXACT.score_columns, *records))
+    sheet = labels.with_empty_status(scored.select(*summary, *EXACT.score_columns, *SIDE_BY_SIDE_FIELDS))
     return datasets.save(sheet, path).select(*summary)
 
 
@@ -49,7 +49,9 @@ def combined_review_set(
     return _save_for_review(scored, ["pattern", "pick", "pattern_pairs", *ids], f"{out_dir}/review_set")
 
 
-def lab_review_set(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED) -> DataFrame:
+def lab_review_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED
+) -> DataFrame:
     """Up to four random pairs of every pattern among the cleaned labs, with their weight, saved as ``review_set``.
 
     Missing full names are filled with a placeholder here, so that every pair has a name similarity.
@@ -72,9 +74,10 @@ def lab_review_set(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def review_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both records of every pair under review side by side, saved as the CSV data set ``review_sheet``."""
     out_dir = out_dir or new_folder(spark, "review")
-    named = labels.smaller_id_first(read_table(spark, data_dir, "pair_reviews", PAIR_IDS)).where("id1 != id2").distinct()
+    reviews = read_table(spark, data_dir, "pair_reviews", PAIR_IDS)
+    named = labels.smaller_id_first(reviews).where("id1 != id2").distinct()
     sheet = checkpoint(labels.side_by_side(named, read_table(spark, data_dir, "clean_labs")))
-    datasets.save_csv(labels.with_empty_status(sheet), f"{out_dir}/review_sheet")
+    save_sheet(sheet, f"{out_dir}/review_sheet")
     return sheet
 
 
@@ -94,10 +97,28 @@ def merge_review_labels(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def review_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each verdict, whether it is in force, replaced or unusable, and why."""
-    audited = labels.audit_reviews(read_table(spark, data_dir, "pair_reviews"), read_table(spark, data_dir, "clean_labs"))
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    audited = labels.audit_reviews(reviews, read_table(spark, data_dir, "clean_labs"))
     return audited.select("review_id", "reviewer", "status")
 
 
+def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ``reviewer``, what became of their verdicts, and how often a second look overruled them.
+
+    That rate shows whose labels add most noise to training.
+    """
+    per_person = review_audit(spark, data_dir).groupBy("reviewer")
+    counts = per_person.agg(
+        F.expr("count(*) AS n_reviews"),
+        F.expr("count_if(status IN ('self_pair', 'unknown_record', 'not_candidate')) AS n_unusable"),
+        F.expr("count_if(status = 'undecided') AS n_undecided"),
+        F.expr("count_if(status = 'current') AS n_current"),
+        F.expr("count_if(status = 'confirmed') AS n_confirmed"),
+        F.expr("count_if(status = 'overruled') AS n_overruled"),
+    )
+    return counts.selectExpr("*", "try_divide(n_overruled, n_confirmed + n_overruled) AS overruled_share")
+
+
 def pattern_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pattern of the labs' candidate pairs: how many pairs depend on it, and how many labels it still lacks."""
     patterns = pattern_counts(Blocks(inputs.labs_to_compare(spark, data_dir)), EXACT)
@@ -106,4 +127,12 @@ def pattern_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return covered.selectExpr("pattern", "n_pairs", "n_match", "n_nonmatch", n_needed)
 
 
-JOBS = (combined_review_set, lab_review_set, review_sheet, merge_review_labels, review_audit, pattern_label_coverage)
+JOBS = (
+    combined_review_set,
+    lab_review_set,
+    review_sheet,
+    merge_review_labels,
+    review_audit,
+    verdict_reliability,
+    pattern_label_coverage,
+)

@@ -30,6 +30,14 @@ REVIEW_STATUSES = """
         PARTITION BY least(id1, id2), greatest(id1, id2), is_match IN (0, 1)
         ORDER BY reviewed_at DESC, review_id DESC)"""
 
+VERDICT_RELIABILITY = f"""
+    SELECT reviewer, count(*) AS n_reviews,
+        count(*) FILTER (status NOT IN ('undecided', 'current', 'confirmed', 'overruled')) AS n_unusable,
+        count(*) FILTER (status = 'undecided') AS n_undecided, count(*) FILTER (status = 'current') AS n_current,
+        count(*) FILTER (status = 'confirmed') AS n_confirmed, count(*) FILTER (status = 'overruled') AS n_overruled,
+        avg(CASE status WHEN 'overruled' THEN 1 WHEN 'confirmed' THEN 0 END) AS overruled_share
+    FROM ({REVIEW_STATUSES}) GROUP BY reviewer"""
+
 PATTERN_LABEL_COVERAGE = f"""
     SELECT pattern, count(*) AS n_pairs, {LABEL_COUNTS},
         greatest(least(n_pairs, 4) - count(is_match), 0)::INT AS n_needed

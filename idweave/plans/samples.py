@@ -22,18 +22,24 @@ STRATIFY_SEED = 1230
 STRATIFIED_TRAIN_SHARE = Fraction(4, 5)
 
 
-def sample_with_replacement(spark: SparkSession, data_dir: str, n_draws: int = 100_000, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_with_replacement(
+    spark: SparkSession, data_dir: str, n_draws: int = 100_000, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """``n_draws`` registry cases, each drawn independently from all of them."""
     return sampling.draw_with_replacement(read_table(spark, data_dir, "registry_cases"), "case_pk", n_draws, seed)
 
 
-def sample_without_replacement(spark: SparkSession, data_dir: str, n_draws: int = 500_000, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_without_replacement(
+    spark: SparkSession, data_dir: str, n_draws: int = 500_000, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """``n_draws`` different records of labs and registry together, or all if there are fewer, in random order."""
     records = inputs.stacked_records(spark, data_dir).select("feed", "row_id", *LINK_FIELDS)
     return sampling.draw_without_replacement(records, ["feed", "row_id"], n_draws, seed)
 
 
-def three_way_split(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SPLIT_SEED) -> DataFrame:
+def three_way_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Deal the stacked records at random to the data sets ``train`` (1), ``test`` (2) and ``validation`` (3).
 
     Returns each record's ``split_no``, with the number of records and the size planned for ``train``.

@@ -1,9 +1,10 @@
 """Training match models, saving them and classifying pairs with them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idweave.functions.comparators import containment
-from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
+from idweave.operators.blocking import Blocks
 from idweave.operators.classifier import DEFAULT_SEED, MatchModel, train
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, Comparison, comparable
 from idweave.operators.labels import DECIDED, with_records
@@ -16,20 +17,21 @@ from idweave.sources.models import load_model, save_model
 from idweave.sources.tables import read_table
 
 FEATURES = BY_EDIT_SIMILARITY.score_columns
+VERDICT = ("match_score", "prediction")
 BY_NAMES = Comparison(NAME_FIELDS, {"subname": containment})
 
 
 def lab_examples(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """What the match model learns from: the labelled pairs with their ``FEATURES`` and their ``block``."""
+    """What the match model learns from: the labelled pairs with their shared ``dob`` and their ``FEATURES``."""
     compared = BY_EDIT_SIMILARITY.compare(inputs.labelled_lab_pairs(spark, data_dir))
-    return compared.selectExpr(*PAIR_IDS, "is_match", f"{BIRTH_DATE_KEY[0]}_1 AS block", *FEATURES, *keep)
+    return compared.selectExpr(*PAIR_IDS, "is_match", "dob_1 AS dob", *FEATURES, *keep)
 
 
 def prior_examples(spark: SparkSession, data_dir: str, pair_set: str, comparison: Comparison) -> DataFrame:
     """What an earlier model learned from: the labelled pairs of its set, compared."""
-    pairs = read_table(spark, data_dir, "prior_pairs")
+    pairs = read_table(spark, data_dir, "prior_pairs").where(F.col("pair_set") == pair_set).where(DECIDED)
     records = comparable(read_table(spark, data_dir, "prior_records"), fields=comparison.fields)
-    compared = comparison.compare(with_records(pairs.where(pairs.pair_set == pair_set).where(DECIDED), records))
+    compared = comparison.compare(with_records(pairs, records))
     return compared.select("pair_id", "is_match", "pattern", *comparison.score_columns)
 
 
@@ -38,50 +40,64 @@ def earlier_link_model(spark: SparkSession, data_dir: str) -> MatchModel:
     return train(prior_examples(spark, data_dir, "link", BY_CONTAINMENT), BY_CONTAINMENT.score_columns)
 
 
-def train_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train on all labelled pairs, save ``labelled_pairs`` and ``match_model``, and score the pairs with the saved model."""
+def train_match_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train the match model on all labelled pairs, and score them with it as loaded from its files.
+
+    Saves ``labelled_pairs`` and ``match_model``.
+    """
     out_dir = out_dir or new_folder(spark, "train")
     examples = datasets.save(lab_examples(spark, data_dir), f"{out_dir}/labelled_pairs")
     save_model(spark, train(examples, FEATURES, seed), f"{out_dir}/match_model")
     scored = load_model(spark, f"{out_dir}/match_model").score(examples)
-    return scored.select(*PAIR_IDS, "is_match", "match_score", "prediction")
+    return scored.select(*PAIR_IDS, "is_match", *VERDICT)
+
 
+def classify_pairs(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The match model's verdict on every candidate pair of the cleaned labs, beside the pair's label if it has one.
 
-def classify_pairs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The match model's verdict on every candidate pair of the cleaned labs, beside the pair's label if it has one."""
+    Without the ``model_path`` of a saved model, one is trained first.
+    """
     examples = checkpoint(lab_examples(spark, data_dir))
-    rule = ModelRule(train(examples, FEATURES, seed), BY_EDIT_SIMILARITY)
-    scored = rule.classify(Blocks(inputs.labs_to_compare(spark, data_dir)))
-    scored = scored.selectExpr("row_id_1 AS id1", "row_id_2 AS id2", "pattern", "match_score", "prediction")
-    known = broadcast_if_small(examples.select(*PAIR_IDS, "is_match"), examples.count())
-    return scored.join(known, list(PAIR_IDS), "left").select(*PAIR_IDS, "pattern", "is_match", "match_score", "prediction")
+    model = load_model(spark, model_path) if model_path else train(examples, FEATURES)
+    scored = ModelRule(model, BY_EDIT_SIMILARITY).classify(Blocks(inputs.labs_to_compare(spark, data_dir)))
+    labels = broadcast_if_small(examples.select(*PAIR_IDS, "is_match"), examples.count())
+    return (
+        scored.selectExpr("row_id_1 AS id1", "row_id_2 AS id2", "pattern", *VERDICT)
+        .join(labels, list(PAIR_IDS), "left")
+        .select(*PAIR_IDS, "pattern", "is_match", *VERDICT)
+    )
 
 
 def classify_registry_links(labs: DataFrame, registry: DataFrame, model_path: str) -> DataFrame:
     """Score every candidate link of a lab result to a registry case with a saved link model."""
-    scored = ModelRule(load_model(labs.sparkSession, model_path), BY_CONTAINMENT).classify(Blocks(labs, registry))
-    return scored.selectExpr("row_id_1 AS lab_id", "row_id_2 AS case_pk", "pattern", "match_score", "prediction")
+    rule = ModelRule(load_model(labs.sparkSession, model_path), BY_CONTAINMENT)
+    scored = rule.classify(Blocks(labs, registry))
+    return scored.selectExpr("row_id_1 AS lab_id", "row_id_2 AS case_pk", "pattern", *VERDICT)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the earlier link model, save it as ``link_model``, and classify the lab-to-registry pairs with the saved copy."""
-    model_path = f"{out_dir or new_folder(spark, 'train')}/link_model"
-    _, labs, registry = concurrently(
+    """Rebuild the earlier link model, save it as ``link_model``, and classify the lab-to-registry pairs from there."""
+    out_dir = out_dir or new_folder(spark, "train")
+    model_path = f"{out_dir}/link_model"
+    _, registry = concurrently(
         spark,
         lambda: save_model(spark, earlier_link_model(spark, data_dir), model_path),
-        lambda: inputs.labs_to_compare(spark, data_dir),
         lambda: inputs.registry_to_compare(spark, data_dir),
     )
-    return classify_registry_links(labs, registry, model_path)
+    return classify_registry_links(inputs.labs_to_compare(spark, data_dir), registry, model_path)
 
 
-def train_names_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Rebuild the model that judges a pair by its names alone, save it as ``names_model`` and score its examples."""
+def train_names_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rebuild the model that goes by a pair's names alone, save it as ``names_model`` and score its examples."""
     out_dir = out_dir or new_folder(spark, "train")
     examples = checkpoint(prior_examples(spark, data_dir, "names", BY_NAMES))
     model = train(examples, BY_NAMES.score_columns, seed)
     save_model(spark, model, f"{out_dir}/names_model")
-    return model.score(examples).selectExpr("pair_id", "pattern AS name_pattern", "is_match", "match_score", "prediction")
+    return model.score(examples).selectExpr("pair_id", "pattern AS name_pattern", "is_match", *VERDICT)
 
 
 JOBS = (train_match_model, classify_pairs, score_with_saved_model, train_names_model)

@@ -1,4 +1,4 @@
-"""How well the match model does on pairs it has not seen, and whether it beats the earlier one."""
+"""How well the match model does on pairs it has not seen, and how it differs from the earlier one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,13 @@ from idweave.plans import inputs
 from idweave.plans.samples import split_by_label
 from idweave.plans.training import FEATURES, earlier_link_model, lab_examples
 from idweave.runtime import checkpoint, concurrently, new_folder, small_table
-from idweave.schema import PAIR_IDS
+from idweave.schema import LINK_FIELDS, PAIR_IDS
 from idweave.sources import datasets
 from idweave.sources.models import save_model
 
+MODELS = ("new", "old")
+STAGES = ("cross_validation", "test", "validation")
+
 
 def _examples_for_both_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """``lab_examples`` with the one score that the earlier model takes differently."""
@@ -37,13 +40,15 @@ def _score_with_earlier(model: MatchModel, examples: DataFrame) -> DataFrame:
     return model.score(examples.withColumn("cmp_subname", F.col("subname_contained")))
 
 
-def kfold_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def kfold_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Every labelled pair with a prediction from a model trained on the other four of five folds.
 
     Saves ``fold_errors``: each fold's error rate, and their mean in the row without a fold.
     """
     out_dir = out_dir or new_folder(spark, "validate")
-    predicted = predict_out_of_fold(checkpoint(lab_examples(spark, data_dir)), FEATURES, "block", seed)
+    predicted = predict_out_of_fold(checkpoint(lab_examples(spark, data_dir)), FEATURES, "dob", seed)
     predicted = checkpoint(predicted.select(*PAIR_IDS, "is_match", "fold_no", "prediction"))
     per_fold = predicted.groupBy("fold_no").agg(F.expr("avg(int(prediction != is_match)) AS error_rate"))
     datasets.save(per_fold.rollup("fold_no").agg(F.avg("error_rate").alias("error_rate")), f"{out_dir}/fold_errors")
@@ -58,21 +63,34 @@ def leave_one_out_patterns(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or new_folder(spark, "validate")
     labelled = EXACT.compare(inputs.labelled_lab_pairs(spark, data_dir))
     errors = checkpoint(leave_one_out_errors(label_counts(labelled, "pattern")))
-    overall = errors.selectExpr("sum(n_match + n_nonmatch) AS n_pairs", "sum(fp + fn) / sum(n_match + n_nonmatch) AS error_rate")
-    datasets.save(overall, f"{out_dir}/leave_one_out_error")
+    overall = errors.selectExpr("sum(n_match + n_nonmatch) AS n_pairs", "sum(fp + fn) AS n_errors")
+    datasets.save(overall.selectExpr("*", "n_errors / n_pairs AS error_rate"), f"{out_dir}/leave_one_out_error")
     return errors
 
 
 def validate_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Confusion counts, precision, recall and F1 on each of three splits, of a model trained on the first alone."""
-    examples = checkpoint(lab_examples(spark, data_dir).withColumn("split_name", random_split(seed, "block")))
-    model, (n_pairs, n_matches) = concurrently(
+    examples = checkpoint(lab_examples(spark, data_dir).withColumn("split_name", random_split(seed, "dob")))
+    model = train(examples.where("split_name = 'train'"), FEATURES, seed)
+    splits = small_table(spark, [(name,) for name in SPLIT_CHANCES], "split_name string")
+    totals = {
+        "total_pairs": examples.selectExpr("count(*)").scalar(),
+        "total_matches": examples.selectExpr("count_if(is_match = 1)").scalar(),
+    }
+    return with_quality(confusion_counts(model.score(examples), splits)).withColumns(totals)
+
+
+def _report_on_both(held_out: DataFrame, out_dir: str) -> None:
+    spark = held_out.sparkSession
+    by_model = {model: held_out.selectExpr("is_match", f"{model}_prediction AS prediction") for model in MODELS}
+    models = small_table(spark, [(model,) for model in MODELS], "model string")
+    quality = with_quality(confusion_counts(stack(by_model, "model"), models))
+    agreement = held_out.groupBy("old_prediction", "new_prediction").agg(F.count("*").alias("n_pairs"))
+    concurrently(
         spark,
-        lambda: train(examples.where("split_name = 'train'"), FEATURES, seed),
-        examples.selectExpr("count(*)", "count_if(is_match = 1)").first,
+        lambda: datasets.save(quality, f"{out_dir}/model_quality"),
+        lambda: datasets.save(agreement, f"{out_dir}/model_agreement"),
     )
-    counts = confusion_counts(model.score(examples), small_table(spark, zip(SPLIT_CHANCES), "split_name string"))
-    return with_quality(counts).selectExpr("*", f"{n_pairs}L AS total_pairs", f"{n_matches}L AS total_matches")
 
 
 def compare_old_new_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,34 +103,38 @@ def compare_old_new_models(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def score_with_new() -> DataFrame:
         examples = split_by_label(checkpoint(_examples_for_both_models(spark, data_dir)))
-        return train(examples.where("split_name = 'train'"), FEATURES).score(examples)
+        scored = train(examples.where("split_name = 'train'"), FEATURES).score(examples)
+        return scored.withColumnRenamed("prediction", "new_prediction").drop("match_score")
 
     scored, earlier = concurrently(spark, score_with_new, lambda: earlier_link_model(spark, data_dir))
-    scored = _score_with_earlier(earlier, scored.withColumnRenamed("prediction", "new_prediction").drop("match_score"))
-    both = checkpoint(scored.selectExpr(*PAIR_IDS, "is_match", "split_name", "prediction AS old_prediction", "new_prediction"))
+    scored = _score_with_earlier(earlier, scored).withColumnRenamed("prediction", "old_prediction")
+    both = checkpoint(scored.select(*PAIR_IDS, "is_match", "split_name", "old_prediction", "new_prediction"))
+    _report_on_both(both.where("split_name = 'validation'"), out_dir)
+    return both
 
-    held_out = both.where("split_name = 'validation'")
-    per_model = held_out.selectExpr("is_match", "stack(2, 'old', old_prediction, 'new', new_prediction) AS (model, prediction)")
-    quality = with_quality(confusion_counts(per_model, small_table(spark, [("old",), ("new",)], "model string")))
-    agreement = held_out.groupBy("old_prediction", "new_prediction").agg(F.count("*").alias("n_pairs"))
-    concurrently(
-        spark,
-        lambda: datasets.save(quality, f"{out_dir}/model_quality"),
-        lambda: datasets.save(agreement, f"{out_dir}/model_agreement"),
+
+def compare_field_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the earlier model and a newly trained one lean on each link field: what the update changed."""
+    earlier, new = concurrently(
+        spark, lambda: earlier_link_model(spark, data_dir), lambda: train(lab_examples(spark, data_dir), FEATURES)
     )
-    return both
+    rows = zip(LINK_FIELDS, earlier.importances(), new.importances())
+    importances = small_table(spark, rows, "field_name string, old_importance double, new_importance double")
+    return importances.selectExpr("*", "new_importance - old_importance AS importance_change")
 
 
-def refresh_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def refresh_match_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The whole model update: split, train, cross-validate, validate, and compare with the earlier model.
 
     Saves ``labelled_pairs`` with their split, the new ``match_model`` beside the earlier ``link_model``, and
     ``model_report``, which it returns: confusion counts and F1 of both models on the same pairs at each stage.
     """
     out_dir = out_dir or new_folder(spark, "refresh")
-    examples = _examples_for_both_models(spark, data_dir).withColumn("split_name", random_split(seed, "block"))
+    examples = _examples_for_both_models(spark, data_dir).withColumn("split_name", random_split(seed, "dob"))
     examples = datasets.save(examples, f"{out_dir}/labelled_pairs")
-    training, held_out = examples.where("split_name = 'train'"), examples.where("split_name != 'train'")
+    training = examples.where("split_name = 'train'")
 
     def saved(model: MatchModel, name: str) -> MatchModel:
         save_model(spark, model, f"{out_dir}/{name}")
@@ -122,14 +144,24 @@ def refresh_match_model(spark: SparkSession, data_dir: str, out_dir: str | None
         spark,
         lambda: saved(train(training, FEATURES, seed), "match_model"),
         lambda: saved(earlier_link_model(spark, data_dir), "link_model"),
-        lambda: predict_out_of_fold(training, FEATURES, "block", seed).drop("fold_no"),
+        lambda: predict_out_of_fold(training, FEATURES, "dob", seed).drop("fold_no"),
     )
-    predicted = stack({"new": out_of_fold.unionByName(new.score(held_out)), "old": _score_with_earlier(earlier, examples)}, "model")
-    predicted = predicted.withColumn("stage", F.expr("IF(split_name = 'train', 'cross_validation', split_name)"))
-    rows = [(model, stage) for model in ("new", "old") for stage in ("cross_validation", "test", "validation")]
-    quality = with_quality(confusion_counts(predicted, small_table(spark, rows, "model string, stage string")))
-    report = quality.selectExpr("model", "stage", f"{' + '.join(CONFUSION)} AS n_pairs", *CONFUSION, "f1")
+    by_model = {
+        "new": out_of_fold.unionByName(new.score(examples.where("split_name != 'train'"))),
+        "old": _score_with_earlier(earlier, examples),
+    }
+    stage = F.expr("IF(split_name = 'train', 'cross_validation', split_name)")
+    rows = small_table(spark, [(model, name) for model in MODELS for name in STAGES], "model string, stage string")
+    quality = with_quality(confusion_counts(stack(by_model, "model").withColumn("stage", stage), rows))
+    report = quality.selectExpr("model", "stage", "tp + fp + fn + tn AS n_pairs", *CONFUSION, "f1")
     return datasets.save(report, f"{out_dir}/model_report")
 
 
-JOBS = (kfold_validation, leave_one_out_patterns, validate_model, compare_old_new_models, refresh_match_model)
+JOBS = (
+    kfold_validation,
+    leave_one_out_patterns,
+    validate_model,
+    compare_old_new_models,
+    compare_field_importance,
+    refresh_match_model,
+)

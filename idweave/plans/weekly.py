@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import date_literal, utc_week_start
 from idweave.operators.copies import RecordSet
-from idweave.operators.matching import DEFAULT_THRESHOLD
-from idweave.operators.resolution import Resolver, known_people
+from idweave.operators.lookup import lookup
+from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
+from idweave.operators.resolution import Resolver, known_people, with_people
 from idweave.plans import inputs
-from idweave.plans.linkage import weight_rule
-from idweave.runtime import concurrently, new_folder, stage
+from idweave.runtime import checkpoint, concurrently, new_folder, stage
 from idweave.sources import datasets
 
 
-def _with_week(records: DataFrame) -> DataFrame:
-    """Add ``week_start``. All records of a result belong to the week in which it first arrived."""
+def _by_week(records: DataFrame) -> DataFrame:
+    """The records stored by ``week_start``. All records of a result belong to the week in which it first arrived."""
+    records = checkpoint(records)
     weeks = records.groupBy("row_id").agg(utc_week_start(F.min("received_at")).alias("week_start"))
-    return records.join(weeks, "row_id")
+    return stage(lookup(records, weeks, ["row_id"]), partition_by="week_start")
 
 
 def link_weekly_batches(
@@ -35,30 +36,29 @@ def link_weekly_batches(
     it leaves the weeks that start later for another run. Returns the assignments of all finished weeks.
     """
     out_dir = out_dir or new_folder(spark, "weekly")
-    new, existing = inputs.new_records(spark, data_dir, ["received_at"]), inputs.existing_records(spark, data_dir)
+    new = inputs.new_records(spark, data_dir, keep=["received_at"])
+    stored = known_people(inputs.existing_records(spark, data_dir))
     datasets.pin_settings(spark, out_dir, {"threshold": threshold})
-    records, stored_people = concurrently(spark, lambda: stage(_with_week(new)), known_people(existing).checkpointed)
+    records, stored = concurrently(spark, lambda: _by_week(new), stored.checkpointed)
     # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
-    resolver = Resolver(weight_rule(stored_people.records, threshold=threshold))
+    resolver = Resolver(WeightRule.from_records(stored.records, threshold=threshold))
     schema = records.withColumn("status", F.lit("")).schema
 
-    def finished_weeks() -> dict[str, str]:
-        return datasets.current_versions(spark, f"{out_dir}/weeks")
+    def finished_before(day: date) -> DataFrame:
+        weeks = datasets.current_versions(spark, f"{out_dir}/weeks")
+        folders = [folder for monday, folder in weeks.items() if date.fromisoformat(monday) < day]
+        return spark.read.schema(schema).parquet(*folders)
 
     for week in sorted(row.week_start for row in records.select("week_start").distinct().collect()):
-        finished = finished_weeks()
-        if week.isoformat() in finished or (until and week > until):
+        path = f"{out_dir}/weeks/{week}"
+        if datasets.is_saved(spark, path) or week > (until or date.max):
             continue
-        known = stored_people
-        if earlier := [folder for monday, folder in finished.items() if monday < week.isoformat()]:
-            added = known_people(spark.read.schema(schema).parquet(*earlier))
-            known = RecordSet(known.records.union(added.records))
         batch = records.where(F.col("week_start") == date_literal(week))
+        known = stored.plus(known_people(finished_before(week)))
         assigned = resolver.assign_people(RecordSet.of(batch), known)
-        datasets.save(batch.drop("neg_pid").join(assigned, "row_id").select(*schema.names), f"{out_dir}/weeks/{week}")
+        datasets.save(with_people(batch, assigned).select(schema.names), path)
 
-    linked = spark.read.schema(schema).parquet(*finished_weeks().values())
-    return linked.select("row_id", "week_start", "neg_pid", "status").distinct()
+    return finished_before(date.max).select("row_id", "week_start", "neg_pid", "status").distinct()
 
 
 JOBS = (link_weekly_batches,)

@@ -43,10 +43,10 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide tables whose readers need only some columns."""
+def stage(table: DataFrame, partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as partitioned Parquet: for a table that is read one partition at a time."""
     folder = new_folder(table.sparkSession, "stage")
-    table.write.parquet(folder)
+    table.write.partitionBy(partition_by).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 

@@ -57,6 +57,7 @@ NAME_FIELDS = ("firstname", "middlename", "lastname", "firstname_sdx", "lastname
 BIRTH_PARTS = ("birth_year", "birth_month", "birth_day")
 RESULT_IDS = ("obx_id", "msh_id")
 PAIR_IDS = ("id1", "id2")
+SIDE_BY_SIDE_FIELDS = tuple(f"{name}_{side}" for name in LINK_FIELDS for side in (1, 2))
 
 # What bulk loads put in place of an unknown birth date.
 DEFAULT_BIRTH_DATE = date(1900, 1, 1)

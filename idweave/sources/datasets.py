@@ -2,7 +2,7 @@
 
 A data set is a folder of numbered versions. Each write goes to a new version and is marked complete
 last; readers take the newest complete one. So a stopped write is never seen, nothing is overwritten
-or deleted, and no rename is needed, which object stores cannot do atomically.
+or deleted, and no rename is needed, which object stores cannot do atomically. A data set has one writer at a time.
 """
 
 import uuid
@@ -17,11 +17,13 @@ from idweave.sources import files
 _VERSIONS = "v" + "[0-9]" * 6
 _COMPLETE = "_COMPLETE"
 
+# Values may span lines, so a reader cannot split a file. A spreadsheet holds little more than this, too.
+_CSV_ROWS_PER_FILE = 1_000_000
+
 # Null is an empty field and the empty text is "", so no marker can be mistaken for a value.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -39,17 +41,23 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     files.write_json(spark, f"{folder}/{_COMPLETE}", {"version": number})
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the data set's complete versions, oldest first."""
+    markers = files.find(spark, path, f"{_VERSIONS}/{_COMPLETE}")
+    return [f"{path}/{marker.removesuffix(f'/{_COMPLETE}')}" for marker in markers]
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether the data set has a complete version."""
-    return bool(files.find(spark, path, f"{_VERSIONS}/{_COMPLETE}"))
+    return bool(versions(spark, path))
 
 
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the newest complete version."""
-    markers = files.find(spark, path, f"{_VERSIONS}/{_COMPLETE}")
-    if not markers:
+    complete = versions(spark, path)
+    if not complete:
         raise FileNotFoundError(f"No completely written data set at {path}")
-    return f"{path}/{markers[-1].split('/')[0]}"
+    return complete[-1]
 
 
 def current_versions(spark: SparkSession, parent: str) -> dict[str, str]:
@@ -79,15 +87,22 @@ def save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) ->
 def save_csv(table: DataFrame, path: str) -> None:
     """Write a new version as headed CSV from which ``load_csv`` restores every value."""
     with new_version(table.sparkSession, path) as folder:
-        table.write.options(**_CSV_DIALECT).csv(folder)
+        table.write.options(maxRecordsPerFile=_CSV_ROWS_PER_FILE, **_CSV_DIALECT).csv(folder, lineSep="\n")
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the current version of a CSV data set, failing if it does not fit ``schema``."""
+    """Read the current version of a CSV data set."""
+    return read_csv(spark, current_version(spark, path), schema)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType, line_separator: str | None = "\n") -> DataFrame:
+    """Read CSV files like those of ``save_csv``, failing if they do not fit ``schema``.
+
+    Without ``line_separator`` it is detected, at the price of unifying the line breaks within values.
+    """
     # The reader merges "" with null unless its null marker is a text that occurs in no file.
-    options = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex}
-    reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, mode="FAILFAST", **options)
-    return reader.csv(current_version(spark, path))
+    reader = spark.read.schema(schema).options(nullValue=uuid.uuid4().hex, **_CSV_DIALECT)
+    return reader.csv(folder, lineSep=line_separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def pin_settings(spark: SparkSession, out_dir: str, settings: Mapping) -> None:

@@ -90,14 +90,22 @@ def read_lab_files(
     layouts = broadcast_if_small(layouts, n_files, row_bytes=256 + (longest_path or 0))
     body = lines.join(layouts, "path").where("place != header_place AND line_text != ''")
 
-    split = body.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-    raw = split.withColumns({name: F.expr(f"get(fields, positions[{i}] - 1)") for i, name in enumerate(RESULT_SCHEMA.names)})
-    texts = raw.withColumns({name: unquoted(F.col(name)) for name in RESULT_SCHEMA.names})
-    values = texts.replace(["", null_marker], None, RESULT_SCHEMA.names)
-    bad_id = " OR ".join(rf"{name} NOT RLIKE r'^\d{{1,18}}\z'" for name in RESULT_IDS)
-    status = f"CASE WHEN (array_size(fields) = n_fields) IS NOT TRUE THEN 'malformed' WHEN {bad_id} THEN 'bad_id' ELSE 'ok' END"
-    typed = (f"CAST(IF(status = 'ok', {field.name}, NULL) AS {field.dataType.simpleString()}) AS {field.name}" for field in RESULT_SCHEMA)
-    return values.withColumn("status", F.expr(status)).selectExpr("path", "line_text", "status", *typed)
+    def cell(position: Column) -> Column:
+        field = F.get("fields", position - 1)
+        return F.when(~field.isin("", '""', null_marker, f'"{null_marker}"'), unquoted(field))
+
+    bad_id = " OR ".join(rf"cells[{i}] NOT RLIKE r'^\d{{1,18}}\z'" for i in range(len(RESULT_IDS)))
+    status = F.expr(f"IF(array_size(fields) = n_fields, IF({bad_id}, 'bad_id', 'ok'), 'malformed')")
+    values = (
+        f"CAST(IF(status = 'ok', cells[{i}], NULL) AS {column.dataType.simpleString()}) AS {column.name}"
+        for i, column in enumerate(RESULT_SCHEMA)
+    )
+    return (
+        body.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .withColumn("cells", F.transform("positions", cell))
+        .withColumn("status", computed_once(status))
+        .selectExpr("path", "line_text", "status", *values)
+    )
 
 
 def _header_layouts(lines: DataFrame) -> DataFrame:

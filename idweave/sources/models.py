@@ -9,8 +9,9 @@ from idweave.sources import datasets, files
 
 def save_model(spark: SparkSession, model: MatchModel, path: str) -> None:
     """Save the trees in Spark's own format, with the order of their features beside them."""
+    about = {"features": model.features, "trained": model.forest is not None}
     with datasets.new_version(spark, path) as folder:
-        files.write_json(spark, f"{folder}/model.json", {"features": model.features, "trained": model.forest is not None})
+        files.write_json(spark, f"{folder}/model.json", about)
         if model.forest is not None:
             model.forest.save(f"{folder}/forest")
 

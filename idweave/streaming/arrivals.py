@@ -1,17 +1,26 @@
 """Streams of arriving files, and running a job over one."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.schema import TABLES
 from idweave.sources import datasets, files
-from idweave.sources.tables import read_table
+from idweave.sources.tables import read_feed
 
 REPLAY_BATCHES = 3
 
+# No row is ever too late, so state only grows. Spark's default store would keep all of it on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive under ``folder``, with the declared schema of ``table``."""
@@ -21,14 +30,16 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, out_dir: str, n_batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches in no particular order, for a backfill.
 
     Its rows are dealt unchanged to the files of ``arrivals``, which a restart finds and reuses.
     """
     path = f"{out_dir}/arrivals"
     if not datasets.is_saved(spark, path):
-        rows = read_table(spark, data_dir, table)
+        rows = read_feed(spark, data_dir, table)
         dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_batches)))
         with datasets.new_version(spark, path) as folder:
             dealt.write.partitionBy("delivery").parquet(folder)
@@ -36,11 +47,28 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, out_dir: str, n
     return watch_folder(spark, folder, table, math.ceil(len(files.find(spark, folder, "*/*.parquet")) / n_batches))
 
 
-def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, every: str | None = None) -> None:
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, every: str | None = None
+) -> None:
     """Pass each batch of new or changed rows to ``handle``, going on from where the last run stopped.
 
     Returns once the files at hand are done. Given an interval such as ``"1 minute"``, it keeps watching instead.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/progress")
-    writer.trigger(**trigger).foreachBatch(handle).start().awaitTermination()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(**trigger).foreachBatch(handle).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts meanwhile take on those of ``STATE_SETTINGS`` that the session leaves open."""
+    added = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

@@ -13,10 +13,10 @@ from idweave.operators.comparison import BY_CONTAINMENT, comparable
 from idweave.operators.components import connected_components
 from idweave.operators.copies import RecordSet
 from idweave.operators.feeds import prepare_new
-from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule
+from idweave.operators.lookup import lookup
+from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.resolution import Resolver, known_people, named_groups
 from idweave.plans import inputs
-from idweave.plans.linkage import weight_rule
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
 from idweave.sources.tables import read_table
 from idweave.streaming.arrivals import replay_table, run_stream
@@ -54,14 +54,18 @@ def track_candidate_pairs(records: DataFrame, out_dir: str, every: str | None =
 
 
 def track_links(
-    results: DataFrame, existing: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD, every: str | None = None
+    results: DataFrame,
+    existing: DataFrame,
+    out_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep ``links`` current: each arriving result's best match among the prepared ``existing`` records.
 
     A correction replaces a result's link only if it matches better.
     """
     known = known_people(existing).checkpointed()
-    resolver = Resolver(weight_rule(known.records, threshold=threshold))
+    resolver = Resolver(WeightRule.from_records(known.records, threshold=threshold))
     schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")
     links = KeyedTable(f"{out_dir}/links", schema, ["row_id"])
 
@@ -72,7 +76,7 @@ def track_links(
             lambda: resolver.links(RecordSet.of(arrived), known).withColumnRenamed("score", "weight"),
             lambda: links.read(batch.sparkSession, before=batch_id, matching=_values_in(arrived, "row_id")),
         )
-        best = F.expr("min(IF(weight IS NULL, NULL, struct(-weight AS rank, existing_row_id, neg_pid, weight))) AS best")
+        best = F.expr("min(nvl2(weight, struct(-weight AS rank, existing_row_id, neg_pid, weight), NULL)) AS best")
         contest = held.union(found.select(*schema.names)).groupBy("row_id").agg(best)
         links.upsert(contest.select("row_id", "best.*"), batch_id)
 
@@ -101,7 +105,7 @@ def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every
 
         edges = Resolver(rule).edges(RecordSet.of(arrived), RecordSet.of(partners, "group_id")).select("a", "b")
         merged = named_groups(connected_components(edges)).selectExpr("node AS group_id", "group_id AS merged_id")
-        changed = partners.join(merged, "group_id", "left").where("is_new OR merged_id != group_id")
+        changed = lookup(partners, merged, ["group_id"], "left").where("is_new OR merged_id != group_id")
         groups.upsert(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)
 
     run_stream(records, handle, out_dir, every)
@@ -109,21 +113,22 @@ def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every
 
 
 def stream_dedup_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the cleaned labs through ``track_candidate_pairs``."""
+    """Replay the cleaned labs as a stream, emitting each candidate pair once, when its second record arrives."""
     out_dir = out_dir or new_folder(spark, "stream")
     return track_candidate_pairs(replay_table(spark, data_dir, "clean_labs", out_dir), out_dir)
 
 
 def stream_link_to_existing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the new results through ``track_links``, against the stored results."""
+    """Replay the new results as a stream, linking each to its best match among the stored results."""
     out_dir = out_dir or new_folder(spark, "stream")
-    return track_links(replay_table(spark, data_dir, "new_labs", out_dir), inputs.existing_records(spark, data_dir), out_dir)
+    arriving = replay_table(spark, data_dir, "new_labs", out_dir)
+    return track_links(arriving, inputs.existing_records(spark, data_dir), out_dir)
 
 
 def stream_person_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the cleaned labs through ``track_person_groups``, with weights fixed by the earlier training records."""
+    """Replay the cleaned labs as a stream, keeping person groups current under the earlier records' weights."""
     out_dir = out_dir or new_folder(spark, "stream")
-    rule = weight_rule(read_table(spark, data_dir, "prior_records"))
+    rule = WeightRule.from_records(read_table(spark, data_dir, "prior_records"))
     return track_person_groups(replay_table(spark, data_dir, "clean_labs", out_dir), rule, out_dir)
 
 

@@ -19,7 +19,8 @@ def _batch_path(table_path: str, batch_id: int) -> str:
 
 
 def _batch_folders(spark: SparkSession, table_path: str, before: int | None) -> dict[int, str]:
-    saved = {int(name.removeprefix("batch-")): folder for name, folder in datasets.current_versions(spark, table_path).items()}
+    named = datasets.current_versions(spark, table_path)
+    saved = {int(name.removeprefix("batch-")): folder for name, folder in named.items()}
     return {batch_id: folder for batch_id, folder in saved.items() if before is None or batch_id < before}
 
 

@@ -65,19 +65,19 @@ def track_labels(reviews: DataFrame, out_dir: str, every: str | None = None) ->
 
 
 def stream_prepare_new_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the new results through ``track_prepared_records``."""
+    """Replay the new results as a stream, keeping one link record for each version of a result."""
     out_dir = out_dir or new_folder(spark, "stream")
     return track_prepared_records(replay_table(spark, data_dir, "new_labs", out_dir), out_dir)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the new results through ``track_feed_quality``."""
+    """Replay the new results as a stream, counting each sender's daily gaps, rejects and late reports."""
     out_dir = out_dir or new_folder(spark, "stream")
     return track_feed_quality(replay_table(spark, data_dir, "new_labs", out_dir), out_dir)
 
 
 def stream_review_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the verdicts through ``track_labels``."""
+    """Replay the verdicts as a stream, keeping each pair's latest decision."""
     out_dir = out_dir or new_folder(spark, "stream")
     return track_labels(replay_table(spark, data_dir, "pair_reviews", out_dir), out_dir)
 

@@ -32,7 +32,7 @@ class Tuning:
     worth_narrowing: int = 100_000_000
 
     # With more pairs than this, a model's scores are tabulated first and then looked up.
-    worth_tabulating: int = 3_000_000
+    worth_tabulating: int = 2_000_000
 
     # How many edges a task holds in memory while it finds connected components.
     edges_at_a_time: int = 1_000_000

@@ -5,6 +5,8 @@ import pytest
 from idweave.plans import (
     audits,
     audits_sql,
+    backtest,
+    backtest_sql,
     cleaning,
     cleaning_sql,
     handover,
@@ -67,6 +69,7 @@ EXPECTED = {
     review.review_sheet: review_sql.REVIEW_SHEET,
     review.merge_review_labels: review_sql.MERGED_LABELS,
     review.review_audit: review_sql.REVIEW_STATUSES,
+    review.verdict_reliability: review_sql.VERDICT_RELIABILITY,
     review.pattern_label_coverage: review_sql.PATTERN_LABEL_COVERAGE,
     validation.leave_one_out_patterns: validation_sql.LEAVE_ONE_OUT_ERRORS,
     linkage.link_then_dedup: linkage_sql.PERSON_ASSIGNMENTS,
@@ -74,6 +77,7 @@ EXPECTED = {
     linkage.dedup_unlinked: linkage_sql.NEW_PEOPLE,
     linkage.person_id_merges: linkage_sql.PERSON_ID_MERGES,
     linkage.merge_into_existing: linkage_sql.MERGED_STORE,
+    backtest.backtest_linkage: backtest_sql.RECOVERED_PERSON_IDS,
     people.link_labs_to_registry: people_sql.REGISTRY_LINKS,
     people.lab_person_groups: people_sql.PERSON_GROUPS,
     people.person_group_conflicts: people_sql.GROUP_CONFLICTS,

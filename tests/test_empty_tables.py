@@ -7,8 +7,8 @@ from idweave.plans import validation
 from tests.support import assert_same_rows, sql_rows
 from tests.test_against_sql import EXPECTED
 
-# The reports that have their rows, full of zeros, whatever the input.
-FIXED_SIZES = {validation.validate_model: 3, validation.refresh_match_model: 6}
+# The reports that have their rows whatever the input.
+FIXED_SIZES = {validation.compare_field_importance: 17, validation.validate_model: 3, validation.refresh_match_model: 6}
 
 
 @pytest.mark.parametrize("job", find_jobs().values())

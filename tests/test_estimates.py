@@ -73,7 +73,9 @@ def test_pattern_shares(spark, data_dir):
 
 @pytest.mark.parametrize("n_sides", [1, 2])
 def test_thinned_pairs_keep_shares_within_the_error(spark, n_sides):
-    records = spark.range(120_000).selectExpr("id AS row_id", "date_from_unix_date(int(id % 3 = 0)) AS dob", "id < 40000 AS x")
+    records = spark.range(120_000).selectExpr(
+        "id AS row_id", "date_from_unix_date(int(id % 3 = 0)) AS dob", "id < 40000 AS x"
+    )
     blocks = Blocks(*[records] * n_sides)
     pairs = thinned_within(blocks, blocks.count(), 0.005, seed=1).pairs()
     n_pairs, in_large_block, both_marked = pairs.selectExpr(

@@ -10,7 +10,6 @@ from idweave.operators.blocking import Blocks
 from idweave.operators.classifier import train
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, comparable
 from idweave.operators.evaluation import predict_out_of_fold
-from idweave.operators.matching import accepted_pairs
 from idweave.operators.model_rule import ModelRule
 from idweave.plans import (
     handover_sql,
@@ -27,7 +26,7 @@ from idweave.plans import (
 from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
 from idweave.sources.models import load_model, save_model
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 ALL_PAIRS = f"""
@@ -82,7 +81,8 @@ def test_train_match_model(spark, trained, labels, noise):
 
 def test_classify_pairs(spark, sample_dir, trained, candidates):
     rows = {(row.id1, row.id2): row for row in training.classify_pairs(spark, sample_dir).collect()}
-    assert {ids: row[2:4] for ids, row in rows.items()} == {ids: (p["pattern"], p["is_match"]) for ids, p in candidates.items()}
+    expected = {ids: (pair["pattern"], pair["is_match"]) for ids, pair in candidates.items()}
+    assert {ids: (row.pattern, row.is_match) for ids, row in rows.items()} == expected
     assert all(rows[row.id1, row.id2].match_score == row.match_score for row in trained[0])
     assert np.mean([row.prediction for ids, row in rows.items() if candidates[ids]["weight"] >= 20]) >= 0.93
     assert np.mean([row.prediction for ids, row in rows.items() if candidates[ids]["weight"] < 20]) <= 0.15
@@ -103,7 +103,9 @@ def test_score_with_saved_model(spark, sample_dir):
 def test_train_names_model(spark, sample_dir):
     rows = training.train_names_model(spark, sample_dir).collect()
     usable = f"FROM ({handover_sql.EARLIER_PAIRS}) WHERE pair_set = 'names' AND is_match IN (0, 1) AND pattern NOT NULL"
-    expected = [(p["pair_id"], p["pattern"][1:4] + p["pattern"][-3:], p["is_match"]) for p in sql_rows(usable, sample_dir)]
+    expected = [
+        (p["pair_id"], p["pattern"][1:4] + p["pattern"][-3:], p["is_match"]) for p in sql_rows(usable, sample_dir)
+    ]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert error_rate(rows) <= outvoted_share([row[1:3] for row in rows]) + 0.03
 
@@ -138,7 +140,8 @@ def test_validate_and_refresh_agree(spark, sample_dir, tmp_path, labels, noise):
 
 
 def test_compare_old_new_models(spark, sample_dir, tmp_path, noise):
-    compared, columns = validation.compare_old_new_models(spark, sample_dir, str(tmp_path)), ["id1", "id2", "split_name"]
+    compared = validation.compare_old_new_models(spark, sample_dir, str(tmp_path))
+    columns = ["id1", "id2", "split_name"]
     assert_same_rows(compared.select(columns), samples.stratified_split(spark, sample_dir).select(columns))
     held_out = compared.where("split_name = 'validation'").collect()
     assert error_rate(held_out, "new_prediction") <= noise + 0.06
@@ -149,6 +152,18 @@ def test_compare_old_new_models(spark, sample_dir, tmp_path, noise):
         assert (row.fp + row.fn) / len(held_out) == pytest.approx(error_rate(held_out, f"{row.model}_prediction"))
 
 
+def test_field_importance_finds_the_field_that_decides_the_labels(spark, tmp_path):
+    tables = made_up.odd_tables()
+    # Made-up labels that follow a single field: sex for the new model and county for the earlier one.
+    for pairs, records, name in (("pair_reviews", "clean_labs", "sex"), ("prior_pairs", "prior_records", "county")):
+        values = {record["row_id"]: brute_force.value(record, name) for record in tables[records]}
+        for pair in tables[pairs]:
+            a, b = values.get(pair["id1"]), values.get(pair["id2"])
+            pair["is_match"] = int(a is not None and a == b)
+    rows = validation.compare_field_importance(spark, made_up.write_tables(tmp_path, tables)).collect()
+    assert [row for row in rows if any(row[1:])] == [("sex", 0, 1, 1), ("county", 1, 0, -1)]
+
+
 def test_review_retrain_cycle(spark, sample_dir, tmp_path, labels):
     cycles = sorted(refinement.review_retrain_cycle(spark, sample_dir, str(tmp_path), 1.0, max_cycles=2).collect())
     assert [(cycle.cycle_no, cycle.good_enough) for cycle in cycles] == [(1, False), (2, False)]
@@ -161,14 +176,17 @@ def test_review_retrain_cycle(spark, sample_dir, tmp_path, labels):
 
 
 def test_review_retrain_cycle_stops_once_the_model_is_good_enough(spark, odd_dir):
-    assert [cycle.good_enough for cycle in refinement.review_retrain_cycle(spark, odd_dir, target_f1=0.5).collect()] == [True]
+    cycles = refinement.review_retrain_cycle(spark, odd_dir, target_f1=0.5).collect()
+    assert [cycle.good_enough for cycle in cycles] == [True]
 
 
 def test_linking_by_model_mostly_agrees_with_linking_by_weight(spark, sample_dir):
     by_model = {row.row_id: row for row in linkage.link_then_dedup_by_model(spark, sample_dir).collect()}
     by_weight = sql_rows(linkage_sql.PERSON_ASSIGNMENTS, sample_dir)
-    assert {row_id: row.n_records for row_id, row in by_model.items()} == {r["row_id"]: r["n_records"] for r in by_weight}
-    assert np.mean([by_model[row["row_id"]].status == "linked" for row in by_weight if row["status"] == "linked"]) >= 0.95
+    n_records = {row["row_id"]: row["n_records"] for row in by_weight}
+    assert {row_id: row.n_records for row_id, row in by_model.items()} == n_records
+    linked = [row["row_id"] for row in by_weight if row["status"] == "linked"]
+    assert np.mean([by_model[row_id].status == "linked" for row_id in linked]) >= 0.95
     assert np.mean([by_model[row["row_id"]].neg_pid == row["neg_pid"] for row in by_weight]) >= 0.85
 
 
@@ -192,18 +210,21 @@ def test_linking_by_model_follows_the_scores_of_all_pairs(spark, odd_dir, tmp_pa
 @pytest.mark.parametrize("comparison", [BY_EDIT_SIMILARITY, BY_CONTAINMENT], ids=["edit similarity", "containment"])
 def test_looked_up_scores_equal_those_of_the_trees(spark, odd_dir, tune, comparison):
     examples = comparison.compare(inputs.labelled_lab_pairs(spark, odd_dir))
-    rule, labs = ModelRule(train(examples, comparison.score_columns), comparison), inputs.labs_to_compare(spark, odd_dir)
+    rule = ModelRule(train(examples, comparison.score_columns), comparison)
+    labs = inputs.labs_to_compare(spark, odd_dir)
     columns = ["row_id_1", "row_id_2", "match_score"]
     direct = sorted(rule.classify(Blocks(labs)).select(columns).collect())
     tune()
     assert sorted(rule.classify(Blocks(labs)).select(columns).collect()) == direct
-    accepted = accepted_pairs(Blocks(labs), rule).select("row_id_1", "row_id_2", "score")
+    accepted = rule.matches(Blocks(labs)).select("row_id_1", "row_id_2", "score")
     assert sorted(accepted.collect()) == [row for row in direct if row.match_score > 0.5]
 
 
 def noisy_examples(spark):
     label = "int((id % 7 > 3) != (id % 11 = 0)) AS is_match"
-    return spark.range(400).selectExpr("id", "id DIV 2 AS block", "id % 7 / 7 AS x", "nullif(id % 3, 2) / 1 AS y", label)
+    return spark.range(400).selectExpr(
+        "id", "id DIV 2 AS block", "id % 7 / 7 AS x", "nullif(id % 3, 2) / 1 AS y", label
+    )
 
 
 def test_a_model_ignores_row_order_and_survives_saving(spark, tmp_path):

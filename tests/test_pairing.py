@@ -17,7 +17,7 @@ from idweave.operators.blocking import Blocks
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, EXACT, Comparison, comparable
 from idweave.operators.copies import RecordSet
-from idweave.operators.matching import WeightRule, accepted_pairs, covering_keys
+from idweave.operators.matching import WeightRule, covering_keys
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.resolution import Resolver
 from idweave.operators.text_joins import near_pairs, nested_pairs
@@ -32,7 +32,9 @@ SIDES = {"one table": [RECORDS], "two tables": [RECORDS[::2], RECORDS[1::2]]}
 
 
 def blocks_of(spark, sides, **options):
-    return Blocks(*(comparable(spark.createDataFrame(made_up.as_arrow("clean_labs", rows))) for rows in sides), **options)
+    return Blocks(
+        *(comparable(spark.createDataFrame(made_up.as_arrow("clean_labs", rows))) for rows in sides), **options
+    )
 
 
 def id_pairs(pairs):
@@ -55,7 +57,9 @@ def test_worked_example(spark):
         (7, date(1990, 1, 1), None, "DIAZ", None, None),
         (8, date(1990, 1, 1), None, "WONG", None, None),
     ]
-    records = small_table(spark, rows, "row_id long, dob date, firstname string, lastname string, ssn9 string, subname string")
+    records = small_table(
+        spark, rows, "row_id long, dob date, firstname string, lastname string, ssn9 string, subname string"
+    )
     comparison = Comparison(records.columns[1:], BY_EDIT_SIMILARITY.comparators)
     n_distinct = distinct_value_counts(records, fields=comparison.fields)
     assert list(n_distinct.values()) == [4, 5, 5, 3, 6]
@@ -106,7 +110,9 @@ def test_crowded_blocks_are_counted_exactly(spark, tune, sides, comparison, affo
     tune(affordable=affordable)
     blocks = blocks_of(spark, sides)
     assert blocks.is_crowded
-    expected = Counter(brute_force.pattern(a, b, comparison is BY_CONTAINMENT) for a, b in brute_force.candidate_pairs(*sides))
+    expected = Counter(
+        brute_force.pattern(a, b, comparison is BY_CONTAINMENT) for a, b in brute_force.candidate_pairs(*sides)
+    )
     assert dict(pattern_counts(blocks, comparison).select("pattern", "n_pairs").collect()) == expected
 
 
@@ -119,12 +125,14 @@ def test_narrowing_keeps_every_accepted_pair(spark, tune, sides, counted, thresh
     rule = WeightRule(AgreementRates.assumed(dict(zip(LINK_FIELDS, counts))), threshold)
     pairs = brute_force.candidate_pairs(*sides)
     expected = [pair for pair in pairs if brute_force.fs_weight(brute_force.pattern(*pair), counts) >= threshold]
-    assert id_pairs(accepted_pairs(blocks_of(spark, sides), rule)) == expected_ids(expected)
+    assert id_pairs(rule.matches(blocks_of(spark, sides))) == expected_ids(expected)
 
 
 @given(arrays(bool, (2,) * 5), st.lists(st.floats(1e-6, 1), min_size=5, max_size=5), st.floats(1, 1e9))
 def test_covering_keys_cover_every_acceptable_pattern(acceptable, shares, pairs_per_record):
-    keys = covering_keys(acceptable, pairs_per_record, {name: share * pairs_per_record for name, share in zip("abcde", shares)})
+    keys = covering_keys(
+        acceptable, pairs_per_record, {name: share * pairs_per_record for name, share in zip("abcde", shares)}
+    )
     for agreements in np.argwhere(acceptable):
         agreeing = set(itertools.compress("abcde", agreements))
         assert any(agreeing.issuperset(key) for key in keys)
@@ -134,7 +142,9 @@ def test_covering_keys_cover_every_acceptable_pattern(acceptable, shares, pairs_
 def similar_texts(spark):
     rng = np.random.default_rng(5)
     texts = {"".join(rng.choice(list("aaabé"), size=rng.integers(1, 24))) for _ in range(260)}
-    table = small_table(spark, [(text, date(1980, 2, 3), text) for text in texts], "profile string, dob date, text string")
+    table = small_table(
+        spark, [(text, date(1980, 2, 3), text) for text in texts], "profile string, dob date, text string"
+    )
     return texts, Blocks(table, id_column="profile")
 
 
@@ -147,7 +157,7 @@ def test_nested_texts_are_all_found(similar_texts):
 @pytest.mark.parametrize("characters_per_edit", [3, 5])
 def test_near_texts_are_all_found(similar_texts, characters_per_edit):
     texts, blocks = similar_texts
-    found = near_pairs(blocks, "text", characters_per_edit).select("text_1", "text_2").collect()
+    found = near_pairs(blocks, "text", 1 - 1 / characters_per_edit).select("text_1", "text_2").collect()
     pairs = itertools.combinations(texts, 2)
     near = [(a, b) for a, b in pairs if brute_force.edit_distance(a, b) * characters_per_edit <= max(len(a), len(b))]
     assert sorted(map(sorted, found)) == sorted(map(sorted, near))
@@ -171,7 +181,9 @@ def test_a_pandas_udf_can_be_the_comparator(spark, odd_dir):
         return (a.str.len() == b.str.len()).astype(float).where(a.notna() & b.notna())
 
     pairs = pairing.custom_comparator_pairs(spark, odd_dir, same_length, ["lastname"], prepare=None).collect()
-    surnames = {record["row_id"]: brute_force.value(record, "lastname") for record in made_up.odd_tables()["clean_labs"]}
+    surnames = {
+        record["row_id"]: brute_force.value(record, "lastname") for record in made_up.odd_tables()["clean_labs"]
+    }
     for pair in pairs:
         a, b = surnames[pair.id1], surnames[pair.id2]
         assert pair.cmp_lastname == (a and b and float(len(a) == len(b)))

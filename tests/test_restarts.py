@@ -13,7 +13,7 @@ from idweave.sources import datasets, files
 from idweave.sources.tables import read_table
 from idweave.streaming import linking, tallies
 from idweave.streaming.sinks import KeyedTable
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.support import assert_same_rows, rows_of, sql_rows
 from tests.test_against_sql import EXPECTED
 
@@ -60,16 +60,31 @@ def test_a_stopped_merge_leaves_the_old_store_and_a_repeated_one_changes_nothing
     store_path = f"{tmp_path}/results_store"
     with stopped_before_finishing("results_store/v000002"):
         linkage.merge_into_existing(spark, odd_dir, str(tmp_path))
-    held = sql_rows(f"SELECT {inputs_sql.ROW_ID} AS row_id, max(received_at) AS received_at FROM existing_labs GROUP BY 1", odd_dir)
+    held = sql_rows(
+        f"SELECT {inputs_sql.ROW_ID} AS row_id, max(received_at) AS received_at FROM existing_labs GROUP BY 1", odd_dir
+    )
     assert_same_rows(datasets.load(spark, store_path).select("row_id", "received_at"), held)
 
-    assert_same_rows(linkage.merge_into_existing(spark, odd_dir, str(tmp_path)), sql_rows(linkage_sql.MERGED_STORE, odd_dir))
+    expected = sql_rows(linkage_sql.MERGED_STORE, odd_dir)
+    assert_same_rows(linkage.merge_into_existing(spark, odd_dir, str(tmp_path)), expected)
     merged = rows_of(datasets.load(spark, store_path))
     assert list(merged[0]) == ["row_id", *TABLES["existing_labs"].names]
     assert {row.outcome for row in linkage.merge_into_existing(spark, odd_dir, str(tmp_path)).collect()} == {"kept"}
     assert_same_rows(datasets.load(spark, store_path), merged)
 
 
+def test_the_next_run_links_to_the_people_that_a_merge_added(spark, odd_dir, tmp_path):
+    store_path = f"{tmp_path}/store"
+    first = linkage.merge_into_existing(spark, odd_dir, f"{tmp_path}/first", store_path).where("outcome = 'inserted'")
+    new_people = {row.neg_pid for row in first.collect() if row.neg_pid.startswith("L")}
+
+    # The same people are tested again, and this time there is no table of stored results.
+    retests = [row | {"obx_id": 5000 + n} for n, row in enumerate(made_up.odd_tables()["new_labs"])]
+    next_dir = made_up.write_tables(tmp_path / "tables", {"new_labs": retests})
+    second = linkage.merge_into_existing(spark, next_dir, f"{tmp_path}/second", store_path)
+    assert len(new_people & {row.neg_pid for row in second.where("outcome = 'inserted'").collect()}) > 20
+
+
 def link_weeks_in_python(data_dir):
     new = sql_rows(f"FROM ({inputs_sql.RECEIVED_NEW_RECORDS}) ORDER BY received_at DESC", data_dir)
     known = sql_rows(f"FROM ({inputs_sql.EXISTING_RECORDS}) WHERE neg_pid != ''", data_dir)
@@ -98,7 +113,8 @@ def test_weekly_linkage_skips_finished_weeks(spark, request, tmp_path, tables):
     with stopped_before_finishing("weeks/2021-08-16"):
         weekly.link_weekly_batches(spark, data_dir, str(tmp_path))
     assert_same_rows(weekly.link_weekly_batches(spark, data_dir, str(tmp_path)), expected)
-    assert [folder[-1] for folder in datasets.current_versions(spark, f"{tmp_path}/weeks").values()][:3] == ["1", "1", "2"]
+    weeks = datasets.current_versions(spark, f"{tmp_path}/weeks")
+    assert [folder[-1] for folder in weeks.values()][:3] == ["1", "1", "2"]
 
 
 def test_the_stop_point_reuses_what_is_finished_and_rewrites_the_rest(spark, odd_dir, tmp_path):

@@ -30,7 +30,9 @@ def test_draws_do_not_depend_on_row_order_or_file_layout(spark, odd_dir, reorder
 
 def test_positions_have_no_gaps_and_a_common_value_is_spread(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    numbered, n_rows = with_position(spark.range(9000).selectExpr("IF(id % 2 = 0, 0, -id) AS value"), ["value"], "place")
+    numbered, n_rows = with_position(
+        spark.range(9000).selectExpr("IF(id % 2 = 0, 0, -id) AS value"), ["value"], "place"
+    )
     rows = sorted(numbered.selectExpr("*", "spark_partition_id() AS task").collect())
     assert [row.place for row in rows] == list(range(1, n_rows + 1)) and n_rows == 9000
     assert [row.value for row in rows] == sorted(row.value for row in rows)
@@ -77,7 +79,8 @@ def test_three_way_split(spark, odd_dir, tmp_path):
     delivered = []
     for split_no, (name, chance) in enumerate({"train": 0.7, "test": 0.15, "validation": 0.15}.items(), start=1):
         saved = rows_of(datasets.load(spark, f"{tmp_path}/{name}"))
-        assert {(row["feed"], row["row_id"]) for row in saved} == {row[:2] for row in assigned if row.split_no == split_no}
+        members = {(row.feed, row.row_id) for row in assigned if row.split_no == split_no}
+        assert {(row["feed"], row["row_id"]) for row in saved} == members
         assert is_plausible(len(saved), len(records), chance)
         delivered += saved
     assert_same_rows(delivered, records)
@@ -116,7 +119,9 @@ def route(request, tune, monkeypatch):
 @pytest.mark.usefixtures("route")
 def test_combined_review_set(spark, odd_dir, tmp_path):
     by_pattern = defaultdict(set)
-    for a, b in brute_force.candidate_pairs(sql_rows(f"FROM ({inputs_sql.STACKED_RECORDS}) ORDER BY feed, row_id", odd_dir)):
+    for a, b in brute_force.candidate_pairs(
+        sql_rows(f"FROM ({inputs_sql.STACKED_RECORDS}) ORDER BY feed, row_id", odd_dir)
+    ):
         by_pattern[brute_force.pattern(a, b)].add((a["feed"], a["row_id"], b["feed"], b["row_id"]))
     chosen = rows_of(review.combined_review_set(spark, odd_dir, str(tmp_path)))
     assert_four_of_each_pattern(chosen, by_pattern, ["feed1", "id1", "feed2", "id2"])

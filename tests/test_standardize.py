@@ -91,3 +91,10 @@ def test_a_table_that_lacks_a_needed_column_is_refused(spark, odd_dir, tmp_path)
     with pytest.raises(MissingColumnsError, match="ssn"):
         read_table(spark, str(tmp_path), "new_labs")
     assert read_table(spark, str(tmp_path), "new_labs", ["obx_id"]).count() > 0
+
+
+def test_a_feed_may_spell_its_headers_its_own_way(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "new_labs")
+    respelled = feed.toDF(*(f"{name.replace('_', ' ').title()} " for name in feed.columns)).withColumn("SSN", F.lit(""))
+    assert feeds.conform_columns(respelled).columns == [*feed.columns, "ssn_2"]
+    assert feeds.prepare_new(respelled).collect() == feeds.prepare_new(feed).collect()
