@@ -1,6 +1,6 @@
-"""Keeping a costly expression from being copied into filters."""
+"""Points in a plan that Catalyst does not optimize across."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,3 +12,12 @@ def computed_once(value: Column) -> Column:
     exponential time. It does not look inside a generator, so the value is passed through one.
     """
     return F.explode(F.array(value))
+
+
+def in_new_method(table: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a method of their own.
+
+    Spark fuses consecutive projections into one Java method, and the JVM only interprets one of more than
+    8,000 bytes. A generator starts a new method and, fed a constant, hinders neither pruning nor pushdown.
+    """
+    return table.withColumn("_cut", computed_once(F.lit(0))).drop("_cut")

@@ -89,6 +89,7 @@ def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED
         numTrees=n_trees,
         featureSubsetStrategy="all",
         maxDepth=MAX_DEPTH,
+        cacheNodeIds=True,
         seed=seed,
     )
     return MatchModel(tuple(features), bagging.fit(rows))

@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.functions.barriers import computed_once
 from idweave.functions.dates import AS_OF_DATE
 from idweave.functions.identifiers import composite_id
 from idweave.functions.names import STAND_IN_NAMES, name_defect
@@ -40,9 +41,9 @@ def with_row_id(results: DataFrame) -> DataFrame:
     return results.withColumn("row_id", composite_id(*RESULT_IDS))
 
 
-def rejection_reason(stand_ins: Mapping[str, tuple[str, str]] = STAND_IN_NAMES) -> Column:
-    """Why a standardized new result is kept out of linkage, or null if it is not."""
-    return name_defect(F.col("firstname"), F.col("lastname"), stand_ins)
+def with_rejection_reason(named: DataFrame, stand_ins: Mapping[str, tuple[str, str]] = STAND_IN_NAMES) -> DataFrame:
+    """Add the ``reason`` for which a new result with these standardized names is kept out of linkage, or null."""
+    return named.withColumn("reason", computed_once(name_defect(F.col("firstname"), F.col("lastname"), stand_ins)))
 
 
 def has_linkable_person() -> Column:
@@ -68,7 +69,7 @@ def prepare_new(
     feed = conform_columns(feed)
     require_columns(feed, (*NEW_FEED_COLUMNS, *keep), "The new feed")
     records = _lab_records(feed.withColumn("neg_pid", F.lit(None).cast("string")), keep, as_of)
-    return records.where(rejection_reason(stand_ins).isNull())
+    return with_rejection_reason(records, stand_ins).where("reason IS NULL").drop("reason")
 
 
 def prepare_existing(feed: DataFrame, keep: Sequence[str] = (), as_of: date = AS_OF_DATE) -> DataFrame:

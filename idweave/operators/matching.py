@@ -19,7 +19,6 @@ from idweave.operators.blocking import Blocks, Key
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import DECIMALS, AgreementRates, rounded
-from idweave.runtime import concurrently
 
 DEFAULT_THRESHOLD = 20.0
 
@@ -38,9 +37,8 @@ class MatchRule(ABC):
         if not blocks.is_crowded:
             return self.accept(blocks, with_self).select(columns)
         ordinary, crowded = blocks.split_crowded()
-        steps = (lambda: self.accept(ordinary, with_self), lambda: self.accept_crowded(crowded, with_self))
-        some, others = concurrently(blocks.left.sparkSession, *steps)
-        return some.select(columns).union(others.select(columns))
+        accepted = self.accept(ordinary, with_self).select(columns)
+        return accepted.union(self.accept_crowded(crowded, with_self).select(columns))
 
     @abstractmethod
     def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:

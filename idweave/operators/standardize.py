@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions import addresses, identifiers, names
-from idweave.functions.barriers import computed_once
+from idweave.functions.barriers import in_new_method
 from idweave.functions.dates import AS_OF_DATE, standard_birth_date
 
 
 def with_names(feed: DataFrame) -> DataFrame:
     """Add ``firstname``, ``middlename``, ``lastname`` and the full name ``subname``."""
-    return (
-        feed.withColumn("firstname", computed_once(names.standard_name(F.col("patient_firstname"))))
-        .withColumn("lastname", computed_once(names.standard_name(F.col("patient_lastname"))))
-        .withColumn("middlename", names.standard_name(F.col("patient_midname")))
-        .withColumn("subname", names.full_name(F.col("firstname"), F.col("lastname")))
+    spelled = feed.withColumns(
+        {
+            "firstname": names.standard_name(F.col("patient_firstname")),
+            "middlename": names.standard_name(F.col("patient_midname")),
+            "lastname": names.standard_name(F.col("patient_lastname")),
+        }
     )
+    return spelled.withColumn("subname", names.full_name(F.col("firstname"), F.col("lastname")))
 
 
 def with_phonetic_keys(named: DataFrame) -> DataFrame:
@@ -68,12 +70,11 @@ def with_birth_date(feed: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
 
 def with_link_fields(feed: DataFrame, as_of: date = AS_OF_DATE) -> DataFrame:
     """Apply every standardizer. ``medrec`` is already a link field and stays as it is."""
-    # The names' barriers cut the generated code in two. With the address ahead of them and the rest behind,
-    # both halves stay below the method size at which the JVM stops compiling.
     return (
         feed.transform(with_address)
         .transform(with_names)
         .transform(with_phonetic_keys)
+        .transform(in_new_method)
         .transform(with_phone)
         .transform(with_ssns)
         .transform(with_sex)

@@ -37,10 +37,10 @@ def _attrition(rows: DataFrame, kept: Column) -> DataFrame:
 
 def feed_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, what becomes of its rows: dropped by its rule, or kept with no, the default or a real birth date."""
-    new = with_birth_date(with_names(read_feed(spark, data_dir, "new_labs")))
+    new = with_birth_date(feeds.with_rejection_reason(with_names(read_feed(spark, data_dir, "new_labs"))))
     existing = with_birth_date(read_feed(spark, data_dir, "existing_labs"))
     accounts = {
-        "new": _attrition(new, feeds.rejection_reason().isNull()),
+        "new": _attrition(new, F.col("reason").isNull()),
         "existing": _attrition(existing, feeds.has_linkable_person()),
         "registry": _attrition(inputs.registry_records(spark, data_dir), F.lit(True)),
     }

@@ -61,7 +61,7 @@ def recode_county(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_name_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new results kept out of linkage for a missing or stand-in name, with their sender and the reason."""
     named = standardize.with_names(read_feed(spark, data_dir, "new_labs"))
-    rejects = named.withColumn("reason", feeds.rejection_reason()).where("reason IS NOT NULL")
+    rejects = feeds.with_rejection_reason(named).where("reason IS NOT NULL")
     return rejects.select(*RESULT_IDS, "sending_facility", "firstname", "lastname", "reason")
 
 

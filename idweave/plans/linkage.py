@@ -133,7 +133,7 @@ def merge_into_existing(
         lambda: run_linkage(new_feed, existing_feed, out_dir),
         lambda: datasets.save_once(spark, store_path, lambda: store.latest_versions(feeds.with_row_id(existing_feed))),
     )
-    kept = feeds.with_row_id(with_names(new_feed).where(feeds.rejection_reason().isNull()))
+    kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
     incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
     after = datasets.save(store.upsert(before, incoming), store_path)
     return store.outcomes(before, after).select("row_id", "neg_pid", "received_at", "outcome")

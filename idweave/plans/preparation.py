@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.functions.barriers import computed_once
 from idweave.operators.ordering import with_position
 from idweave.plans import inputs
 from idweave.runtime import concurrently, new_folder
@@ -54,7 +55,8 @@ def prepare_registry(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def drop_missing_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry records that have a usable birth date and so can be paired."""
-    return inputs.registry_records(spark, data_dir).where("dob IS NOT NULL").select("row_id", *LINK_FIELDS)
+    records = inputs.registry_records(spark, data_dir).withColumn("dob", computed_once(F.col("dob")))
+    return records.where("dob IS NOT NULL").select("row_id", *LINK_FIELDS)
 
 
 def stack_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

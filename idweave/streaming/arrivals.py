@@ -1,6 +1,7 @@
 """Streams of arriving files, and running a job over one."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from idweave.schema import TABLES
 from idweave.sources import datasets, files
-from idweave.sources.tables import read_feed
+from idweave.sources.tables import read_feed, table_path
 
 REPLAY_BATCHES = 3
 
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Streams start one at a time, because each changes the session's settings while it does.
+_STARTING = threading.Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive under ``folder``, with the declared schema of ``table``."""
@@ -35,16 +39,24 @@ def replay_table(
 ) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches in no particular order, for a backfill.
 
-    Its rows are dealt unchanged to the files of ``arrivals``, which a restart finds and reuses.
+    A table that has enough files is streamed where it lies. Otherwise its rows are first dealt, unchanged,
+    to the files of ``arrivals``, which a restart finds and reuses.
     """
-    path = f"{out_dir}/arrivals"
+    rows = read_feed(spark, data_dir, table)
+    folder, n_files = table_path(data_dir, table), len(rows.inputFiles())
+    if n_files < n_batches:
+        folder = _deal_to_files(rows, f"{out_dir}/arrivals", n_batches)
+        n_files = len(files.find(spark, folder, "*/*.parquet"))
+    return watch_folder(spark, folder, table, math.ceil(n_files / n_batches))
+
+
+def _deal_to_files(rows: DataFrame, path: str, n_deliveries: int) -> str:
+    spark = rows.sparkSession
     if not datasets.is_saved(spark, path):
-        rows = read_feed(spark, data_dir, table)
-        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_batches)))
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries)))
         with datasets.new_version(spark, path) as folder:
             dealt.write.partitionBy("delivery").parquet(folder)
-    folder = datasets.current_version(spark, path)
-    return watch_folder(spark, folder, table, math.ceil(len(files.find(spark, folder, "*/*.parquet")) / n_batches))
+    return datasets.current_version(spark, path)
 
 
 def run_stream(
@@ -56,7 +68,7 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/progress")
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.trigger(**trigger).foreachBatch(handle).start()
     query.awaitTermination()
 

@@ -37,6 +37,7 @@ def track_feed_quality(results: DataFrame, out_dir: str, every: str | None = Non
     """Keep ``feed_quality`` current: per sender and day of collection, its results and what they lack."""
     checked = (
         results.transform(standardize.with_names)
+        .transform(feeds.with_rejection_reason)
         .transform(standardize.with_birth_date)
         .transform(standardize.with_phone)
         .transform(standardize.with_ssns)
@@ -47,7 +48,7 @@ def track_feed_quality(results: DataFrame, out_dir: str, every: str | None = Non
     delay_micros = F.unix_micros("received_at") - F.unix_micros("collected_at")
     totals = checked.groupBy(*key).agg(
         F.count("*").alias("n_rows"),
-        F.count(feeds.rejection_reason()).alias("n_bad_name"),
+        F.count("reason").alias("n_bad_name"),
         F.expr("count_if(dob IS NULL) AS n_no_dob"),
         F.expr("count_if(phonenumber IS NULL) AS n_no_phone"),
         F.expr("count_if(ssn4 IS NULL) AS n_no_ssn"),

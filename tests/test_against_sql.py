@@ -1,123 +1,43 @@
-"""Every job whose result SQL can state, against that SQL."""
+"""Every job whose result SQL can state against that SQL, and every job on tables without rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from idweave.plans import (
-    audits,
-    audits_sql,
-    backtest,
-    backtest_sql,
-    cleaning,
-    cleaning_sql,
-    handover,
-    handover_sql,
-    linkage,
-    linkage_sql,
-    pairing,
-    pairing_sql,
-    people,
-    people_sql,
-    preparation,
-    preparation_sql,
-    review,
-    review_sql,
-    validation,
-    validation_sql,
-    weighting,
-    weighting_sql,
-)
-from idweave.streaming import linking, linking_sql, tallies, tallies_sql
-from tests.support import assert_same_rows, sql_rows
+from idweave.cli import find_jobs
+from idweave.plans import validation
+from tests.expected_sql import EXPECTED
+from tests.support import assert_same_rows, rows_of, sql_rows
+
+# The reports that have their rows whatever the input.
+FIXED_SIZES = {validation.compare_field_importance: 17, validation.validate_model: 3, validation.refresh_match_model: 6}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected tests' jobs, started ahead and several at a time: on small tables one job leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
-EXPECTED = {
-    preparation.prepare_new_labs: preparation_sql.PREPARED_NEW_LABS,
-    preparation.prepare_existing_labs: preparation_sql.PREPARED_EXISTING_LABS,
-    preparation.prepare_registry: preparation_sql.PREPARED_REGISTRY,
-    preparation.drop_missing_birth_dates: preparation_sql.REGISTRY_WITH_BIRTH_DATES,
-    preparation.stack_feeds: preparation_sql.STACKED_FEEDS,
-    preparation.sort_new_labs: preparation_sql.SORTED_NEW_LABS,
-    cleaning.fill_blank_attributes: cleaning_sql.FILLED_ATTRIBUTES,
-    cleaning.standardize_names: cleaning_sql.STANDARD_NAMES,
-    cleaning.phonetic_keys: cleaning_sql.PHONETIC_KEYS,
-    cleaning.standardize_phones: cleaning_sql.STANDARD_PHONES,
-    cleaning.standardize_ssns: cleaning_sql.STANDARD_SSNS,
-    cleaning.standardize_addresses: cleaning_sql.STANDARD_ADDRESSES,
-    cleaning.standardize_birth_dates: cleaning_sql.STANDARD_BIRTH_DATES,
-    cleaning.standardize_sex: cleaning_sql.STANDARD_SEX,
-    cleaning.recode_county: cleaning_sql.RECODED_COUNTIES,
-    cleaning.invalid_name_rejects: cleaning_sql.NAME_REJECTS,
-    audits.feed_attrition: audits_sql.FEED_ATTRITION,
-    audits.repeated_row_ids: audits_sql.REPEATED_ROW_IDS,
-    audits.missing_value_counts: audits_sql.MISSING_VALUE_COUNTS,
-    audits.column_profile: audits_sql.COLUMN_PROFILE,
-    audits.field_frequencies: audits_sql.FIELD_FREQUENCIES,
-    audits.audit_model_inputs: audits_sql.MODEL_INPUT_DRIFT,
-    audits.block_sizes: audits_sql.BLOCK_SIZES,
-    audits.blocking_key_report: audits_sql.BLOCKING_KEY_COSTS,
-    pairing.lab_dedup_pairs: pairing_sql.LAB_PAIRS_BY_CONTAINMENT,
-    pairing.lab_pairs_edit_similarity: pairing_sql.LAB_PAIRS_BY_EDIT_SIMILARITY,
-    pairing.registry_dedup_pairs: pairing_sql.REGISTRY_PAIRS,
-    pairing.lab_registry_pairs: pairing_sql.LAB_REGISTRY_PAIRS,
-    pairing.custom_comparator_pairs: pairing_sql.LAB_PAIRS_BY_WORD_OVERLAP,
-    pairing.multi_key_pairs: pairing_sql.MULTI_KEY_PAIRS,
-    pairing.pattern_counts_by_source: pairing_sql.PATTERN_COUNTS_BY_SOURCE,
-    pairing.name_comparator_agreement: pairing_sql.NAME_COMPARATOR_AGREEMENT,
-    weighting.fs_weights: weighting_sql.FELLEGI_SUNTER_WEIGHTS,
-    weighting.epi_weights: weighting_sql.EPILINK_WEIGHTS,
-    weighting.weight_histogram: weighting_sql.WEIGHT_HISTOGRAM,
-    weighting.threshold_sweep: weighting_sql.THRESHOLD_SWEEP,
-    review.review_sheet: review_sql.REVIEW_SHEET,
-    review.merge_review_labels: review_sql.MERGED_LABELS,
-    review.review_audit: review_sql.REVIEW_STATUSES,
-    review.verdict_reliability: review_sql.VERDICT_RELIABILITY,
-    review.pattern_label_coverage: review_sql.PATTERN_LABEL_COVERAGE,
-    validation.leave_one_out_patterns: validation_sql.LEAVE_ONE_OUT_ERRORS,
-    linkage.link_then_dedup: linkage_sql.PERSON_ASSIGNMENTS,
-    linkage.link_to_existing: linkage_sql.BEST_LINKS,
-    linkage.dedup_unlinked: linkage_sql.NEW_PEOPLE,
-    linkage.person_id_merges: linkage_sql.PERSON_ID_MERGES,
-    linkage.merge_into_existing: linkage_sql.MERGED_STORE,
-    backtest.backtest_linkage: backtest_sql.RECOVERED_PERSON_IDS,
-    people.link_labs_to_registry: people_sql.REGISTRY_LINKS,
-    people.lab_person_groups: people_sql.PERSON_GROUPS,
-    people.person_group_conflicts: people_sql.GROUP_CONFLICTS,
-    handover.export_model_inputs: handover_sql.MODEL_INPUT_TOTALS,
-    handover.resume_from_saved_inputs: handover_sql.REGISTRY_LINK_PATTERNS,
-    handover.pair_set_store: handover_sql.EARLIER_PAIRS,
-    tallies.stream_prepare_new_labs: tallies_sql.RECORD_VERSIONS,
-    tallies.stream_feed_quality: tallies_sql.FEED_QUALITY,
-    tallies.stream_review_labels: tallies_sql.LATEST_LABELS,
-    linking.stream_dedup_pairs: linking_sql.COMPLETED_PAIRS,
-    linking.stream_link_to_existing: linking_sql.LINKS_UNDER_FIXED_WEIGHTS,
-    linking.stream_person_groups: linking_sql.GROUPS_UNDER_FIXED_WEIGHTS,
-}
+    def run(job, data_dir):
+        return rows_of(job(spark, data_dir))
 
-# Between them, these take every shortcut for large blocks.
-WITH_SHORTCUTS = [
-    pairing.lab_dedup_pairs,
-    pairing.lab_registry_pairs,
-    pairing.multi_key_pairs,
-    pairing.name_comparator_agreement,
-    weighting.weight_histogram,
-    linkage.link_then_dedup,
-    linkage.person_id_merges,
-    people.link_labs_to_registry,
-    people.person_group_conflicts,
-    handover.resume_from_saved_inputs,
-    linking.stream_person_groups,
-]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_job_gives_the_rows_of_its_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    expected = sql_rows(EXPECTED[job], data_dir)
-    assert expected
-    assert_same_rows(job(spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
+def test_job_gives_the_rows_of_its_sql(runs, request, tables, job):
+    expected = sql_rows(EXPECTED[job], request.getfixturevalue(tables))
+    assert expected or tables == "empty_dir"
+    assert_same_rows(runs[job, tables].result(), expected)
 
 
-@pytest.mark.parametrize("job", WITH_SHORTCUTS)
-def test_shortcuts_for_large_blocks_change_no_row(spark, odd_dir, tune, job):
-    tune()
-    assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
+@pytest.mark.parametrize("job", [job for job in find_jobs().values() if job not in EXPECTED])
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_without_sql_copes_with_empty_tables(runs, tables, job):
+    assert len(runs[job, tables].result()) == FIXED_SIZES.get(job, 0)

@@ -30,6 +30,11 @@ def test_names_are_standardized_once_per_row_although_many_rules_test_them(spark
     assert physical_plan(inputs.new_records(spark, odd_dir).select("row_id")).count("translate(") == 2
 
 
+def test_unused_link_fields_are_not_even_read(spark, odd_dir):
+    plan = physical_plan(inputs.existing_records(spark, odd_dir).select("dob"))
+    assert "struct<neg_pid:string,patient_date_of_birth:string>" in plan
+
+
 def test_a_standardizer_reads_only_its_columns(spark, odd_dir):
     assert "struct<obx_id:bigint,msh_id:bigint,ssn:string>" in physical_plan(cleaning.standardize_ssns(spark, odd_dir))
 

@@ -14,8 +14,8 @@ from idweave.sources.tables import read_table
 from idweave.streaming import linking, tallies
 from idweave.streaming.sinks import KeyedTable
 from tests import brute_force, made_up
+from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, rows_of, sql_rows
-from tests.test_against_sql import EXPECTED
 
 
 @contextmanager
