@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.functions.barriers import computed_once
 from idweave.runtime import broadcast_if_small, checkpoint, fits_broadcast
 from idweave.tuning import Tuning
 
@@ -35,6 +36,14 @@ class Workload(NamedTuple):
     n_crowded_pairs: float
 
 
+class Screen(NamedTuple):
+    """A cheap first test of pairs: SQL for the ``_digest`` of a left and a right record, and for a condition on both."""
+
+    left_digest: str
+    right_digest: str
+    condition: str
+
+
 def suffixed(table: DataFrame, side: int) -> DataFrame:
     """The table with ``_1`` or ``_2`` after every column name."""
     return table.toDF(*(f"{name}_{side}" for name in table.columns))
@@ -142,23 +151,34 @@ class Blocks:
             return sizes[0].selectExpr("sum(count * (count - 1) DIV 2)").first()[0] or 0
         return sizes[0].join(sizes[1].toDF(*key, "other"), list(key)).selectExpr("sum(count * other)").first()[0] or 0
 
-    def pairs(self, with_self: bool = False) -> DataFrame:
+    def pairs(self, with_self: bool = False, screen: Screen | None = None) -> DataFrame:
         """Every pair once, with all columns of its records suffixed ``_1`` and ``_2``.
 
-        ``with_self`` also pairs each record of a single table with itself.
+        ``with_self`` also pairs each record of a single table with itself. Pairs that fail ``screen`` are left out.
         """
-        join_columns = ["_block", *self.common_fields]
+        join_columns = ["_block", "_key", *self.common_fields]
         left, right = (entries.repartition(self._n_tasks, *join_columns) for entries in self._tiled_entries())
         conditions = [_agreement(join_columns)]
         if self.right is None:
             conditions.append(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
-        if len(self.keys) > 1:
-            # A pair is kept under the first key it shares, which saves a shuffle to remove repeats.
-            first_shared = " ".join(f"WHEN {_agreement(key)} THEN {i}" for i, key in enumerate(self.keys))
-            conditions.append(f"CASE {first_shared} END = IF(_key_1 = _key_2, _key_1, NULL)")
+        if screen:
+            left = left.withColumn("_digest", computed_once(F.expr(screen.left_digest)))
+            right = right.withColumn("_digest", computed_once(F.expr(screen.right_digest)))
+            conditions.append(screen.condition)
         # A broadcast join would leave all the pairs to the few tasks that scan the other side.
         joined = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(conditions)))
-        return joined.drop("_key_1", "_key_2", "_block_1", "_block_2")
+        return self._once_each(joined).selectExpr(*self.pair_columns)
+
+    def _once_each(self, joined: DataFrame) -> DataFrame:
+        """Keep a pair only under the first key that it shares, which saves a shuffle to remove repeats."""
+        if len(self.keys) == 1:
+            return joined
+        fields = dict.fromkeys(field for key in self.keys for field in key)
+        bit = {field: 1 << place for place, field in enumerate(fields)}
+        shared = " | ".join(f"IF({field}_1 = {field}_2, {bit[field]}L, 0L)" for field in fields)
+        masks = (sum(bit[field] for field in set(key)) for key in self.keys)
+        first_key = " ".join(f"WHEN _shared & {mask} = {mask} THEN {i}" for i, mask in enumerate(masks))
+        return joined.withColumn("_shared", computed_once(F.expr(shared))).where(f"CASE {first_key} END = _key_1")
 
     @cached_property
     def _entries(self) -> list[DataFrame]:

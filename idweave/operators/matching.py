@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
-from idweave.operators.blocking import Blocks, Key
+from idweave.operators.blocking import Blocks, Key, Screen
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import DECIMALS, AgreementRates, rounded
@@ -79,7 +79,8 @@ class WeightRule(MatchRule):
 
     def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The accepted pairs, with their weight as ``score``."""
-        score, compared = F.col("score"), self.comparison.compare(blocks.pairs(with_self))
+        score = F.col("score")
+        compared = self.comparison.compare(blocks.pairs(with_self, self._screen()))
         weighed = compared.withColumn("score", computed_once(self.rates.weight()))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)
@@ -92,6 +93,29 @@ class WeightRule(MatchRule):
         evidence = [self.rates.evidence(name) if name in self.rates.m else (0.0, 0.0) for name in exact]
         return reduce(np.add.outer, evidence, np.float64(best_of_others)) >= self._lowest_unrounded
 
+    def _screen(self) -> Screen | None:
+        """Turns most strangers away on one integer per record, before any of their texts is read.
+
+        The digest has four bits per field: a hash from 1 to 14 or, for a missing value, 0 on one side and 15 on the
+        other. Where digests differ the field cannot agree, and assuming the best for all others bounds the weight.
+        """
+        hashed = [name for name in self.comparison.exact_fields if name in self.rates.m]
+        shifts = dict(zip(hashed, range(0, 64, 4)))
+
+        def digest(missing: int) -> str:
+            return " | ".join(
+                f"shiftleft(IF({name} IS NULL, {missing}, pmod(xxhash64({name}), 14) + 1), {shift})"
+                for name, shift in shifts.items()
+            )
+
+        def at_best(name: str) -> str:
+            against, in_favour = self.rates.evidence(name)
+            mask = f"shiftleft(15L, {shifts[name]})" if name in shifts else "0"
+            return f"IF((_digest_1 ^ _digest_2) & {mask} = 0, {max(against, in_favour)}D, {against}D)"
+
+        bound = " + ".join(map(at_best, self.rates.m))
+        return Screen(digest(0), digest(15), f"{bound} >= {self._lowest_unrounded}D") if shifts else None
+
 
 def covering_keys(acceptable: np.ndarray, pairs_per_record: float, agreeing: Mapping[str, float]) -> list[Key]:
     """Cheap keys such that every acceptable pattern agrees on all the fields of at least one.

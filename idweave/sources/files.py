@@ -21,11 +21,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
-def single_file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at ``path``, or None if that is a folder."""
+def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The number of rows in each row group of the Parquet file at ``path``; empty if that is a folder."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    if not system.getFileStatus(location).isFile():
+        return []
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))
+    try:
+        return [group.getRowCount() for group in reader.getRowGroups()]
+    finally:
+        reader.close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

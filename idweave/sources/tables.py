@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from idweave.schema import TABLES, require_columns
-from idweave.sources.files import single_file_size
+from idweave.sources.files import row_group_sizes
 
-# A single file in this size range holds real work but may be one row group, which only one task reads.
-_SPREAD_BYTES = range(256 * 1024, 1024**3)
+# Fewer rows than this are processed sooner than they are dealt out.
+_WORTH_SPREADING = 5000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,12 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> DataFrame:
-    """``read_table`` for rows that are costly to process: a lone file is dealt out to all cores.
+    """``read_table`` for rows that are costly to process: no core is left idle.
 
-    Folders and large files already split into enough tasks and are not shuffled.
+    A row group is read by one task, so a lone file with few of them is dealt out. Nothing else is shuffled.
     """
     feed = read_table(spark, data_dir, name, columns)
-    size = single_file_size(spark, table_path(data_dir, name))
-    if size is not None and size in _SPREAD_BYTES:
-        return feed.repartition(spark.sparkContext.defaultParallelism)
+    row_groups = row_group_sizes(spark, table_path(data_dir, name))
+    n_cores = spark.sparkContext.defaultParallelism
+    if sum(row_groups) >= _WORTH_SPREADING and 2 * len(row_groups) <= n_cores:
+        return feed.repartition(n_cores)
     return feed

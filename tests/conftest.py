@@ -10,7 +10,8 @@ from tests import made_up
 # Sizes so small that a few hundred records take every route meant for billions.
 TINY_TUNING = {
     "pairs_per_task": 5000,
-    "rows_per_task": 1000,
+    "rows_per_task": 5,
+    "max_tasks": 8,
     "worth_tiling": 300,
     "smallest_tile": 16,
     "affordable": 4,

@@ -1,6 +1,8 @@
 """How the jobs run: their physical plans, hot keys, shared folders and the command line."""
 
+import io
 import re
+from contextlib import redirect_stdout
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from idweave import cli, runtime
 from idweave.operators.blocking import Blocks
 from idweave.operators.lookup import lookup
+from idweave.operators.matching import WeightRule
 from idweave.plans import cleaning, inputs, pairing, people, weighting
+from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
 from tests.support import physical_plan
 
@@ -47,6 +51,23 @@ def test_pairing_shuffles_each_side_once(spark, odd_dir, tune, worth_tiling, key
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    labs = inputs.labs_to_compare(spark, odd_dir)
+    narrowed = Blocks(labs).narrowed([(name, "sex") for name in LINK_FIELDS[1:]])
+    tables = [
+        inputs.new_records(spark, odd_dir),
+        inputs.existing_records(spark, odd_dir),
+        inputs.registry_records(spark, odd_dir),
+        pairing.lab_pairs_edit_similarity(spark, odd_dir),
+        WeightRule.from_records(labs).matches(narrowed).select("row_id_1", "row_id_2", "score"),
+    ]
+    for table in tables:
+        with redirect_stdout(io.StringIO()) as code:
+            table.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_spreads_a_hot_key_and_gives_the_rows_of_a_join(spark, tune, configure, how):
     tune(rows_per_task=100)
