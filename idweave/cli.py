@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -46,6 +47,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, and save its result as the data set ``result`` or show its first rows."""
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("idweave").setLevel(logging.INFO)
     job, out_dir = options["job"], options["out_dir"]
     accepted = {name: options[name] for name in inspect.signature(job).parameters if name in options}
     result = job(spark or build_session(), **accepted)

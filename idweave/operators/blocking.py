@@ -5,6 +5,7 @@ looks at input bytes. So blocks are counted first. The counts set the number of
 too large for one task is cut into a grid of tiles that are joined independently. No pair is lost.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -18,11 +19,16 @@ from idweave.functions.barriers import computed_once
 from idweave.runtime import broadcast_if_small, checkpoint, fits_broadcast
 from idweave.tuning import Tuning
 
+log = logging.getLogger(__name__)
+
 # The fields that two records must have, and agree on, to fall in the same block.
 Key = tuple[str, ...]
 
 BIRTH_DATE_KEY: Key = ("dob",)
 
+# Tiles go to tasks by hash. With this many to a task, chance evens out the tasks' loads.
+TILES_PER_TASK = 32
+
 
 class Workload(NamedTuple):
     """The size of a blocked join. A block is live if it has records on both sides."""
@@ -37,7 +43,7 @@ class Workload(NamedTuple):
 
 
 class Screen(NamedTuple):
-    """A cheap first test of pairs: SQL for the ``_digest`` of a left and a right record, and for a condition on both."""
+    """A cheap first test of pairs: SQL for a left and a right record's ``_digest``, and a condition on both."""
 
     left_digest: str
     right_digest: str
@@ -114,7 +120,9 @@ class Blocks:
             "count_if(is_crowded)",
             "sum(n_pairs) FILTER (WHERE is_crowded)",
         ).first()
-        return Workload(*(total or 0 for total in totals))
+        load = Workload(*(total or 0 for total in totals))
+        log.info("Blocking on %s: %s", self.keys, load)
+        return load
 
     @property
     def is_crowded(self) -> bool:
@@ -232,13 +240,14 @@ class Blocks:
         else:
             return left, right
 
-        # With several tiles to a task, chance evens out the tasks' loads.
-        edge = max(self.tuning.smallest_tile, math.isqrt(int(load.n_pairs / self._n_tasks / 8)))
+        edge = max(self.tuning.smallest_tile, math.isqrt(int(load.n_pairs / self._n_tasks / TILES_PER_TASK)))
         shape = (f"ceil(n_left / {edge}) AS _rows", f"ceil(n_right / {edge}) AS _columns")
         grids = broadcast_if_small(checkpoint(self._sizes.where(listed).selectExpr("_block", *shape)), n_listed)
 
         def deal(entries: DataFrame, own: str, other: str, tile: str) -> DataFrame:
-            own_slice = F.when(F.col(own) > 1, F.pmod(F.xxhash64(*entries.columns), own)).otherwise(0)
+            # Hashing the partition along with the record spreads even identical records.
+            lot = F.xxhash64(F.spark_partition_id(), *entries.columns)
+            own_slice = F.when(F.col(own) > 1, F.pmod(lot, own)).otherwise(0)
             return (
                 entries.join(grids, "_block", join_type)
                 .fillna(1, ["_rows", "_columns"])

@@ -1,11 +1,11 @@
 """Comparing the two records of a pair field by field.
 
 A pair has the columns ``<field>_1`` and ``<field>_2``. Comparing adds a score ``cmp_<field>``, null
-where either value is missing. The pair's pattern tells which fields agree, that is, score 1; it exists
+where either value is missing. The pair's pattern tells which fields agree; it exists
 as text of 0s and 1s for people and as the integer ``bits`` for grouping.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,15 +33,21 @@ def comparable(records: DataFrame, keep: Sequence[str] = ("row_id",), fields: Se
 
 @dataclass(frozen=True)
 class Comparison:
-    """Which fields are compared, and how. A field without a comparator scores 1 if identical, else 0."""
+    """Which fields are compared, and how.
+
+    A field without a comparator scores 1 if identical, else 0. A field agrees if its score reaches ``cutoff``.
+    """
 
     fields: Sequence[str] = LINK_FIELDS
     comparators: Mapping[str, Comparator] = field(default_factory=dict)
+    cutoff: float = 1.0
 
     def __post_init__(self) -> None:
         unknown = set(self.comparators) - set(self.fields)
         if unknown:
             raise ValueError(f"Comparators given for fields that are not compared: {sorted(unknown)}")
+        if not 0 < self.cutoff <= 1:
+            raise ValueError(f"The cutoff must be above 0 and at most 1, not {self.cutoff}")
 
     @property
     def score_columns(self) -> tuple[str, ...]:
@@ -64,7 +70,8 @@ class Comparison:
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add the scores, ``bits`` and ``pattern``. Those that go unused are never computed."""
         scored = pairs.withColumns({f"cmp_{name}": self._score(name) for name in self.fields})
-        return scored.withColumn("bits", self._bits("cmp_{0} >= 1")).withColumn("pattern", self._pattern())
+        bits = self._bits(lambda name: f"cmp_{name} >= {self.cutoff}D")
+        return scored.withColumn("bits", bits).withColumn("pattern", self._pattern())
 
     def spell_out(self, patterns: DataFrame) -> DataFrame:
         """Add ``pattern`` and scores of 0 or 1 to a table with ``bits``, so that it can be weighed like pairs."""
@@ -73,7 +80,7 @@ class Comparison:
 
     def identical_bits(self) -> Column:
         """The ``bits`` of the fields in which a pair's records are identical, whatever the comparators say."""
-        return self._bits("{0}_1 = {0}_2")
+        return self._bits(lambda name: f"{name}_1 = {name}_2")
 
     def n_missing(self) -> Column:
         """The number of fields of a compared pair that are missing on either side."""
@@ -90,8 +97,8 @@ class Comparison:
             return self.comparators[name](F.col(f"{name}_1"), F.col(f"{name}_2")).cast("double")
         return F.expr(f"double({name}_1 = {name}_2)")
 
-    def _bits(self, agreement: str) -> Column:
-        return F.expr(" | ".join(f"IF({agreement.format(name)}, {self.bit(name)}L, 0L)" for name in self.fields))
+    def _bits(self, agrees: Callable[[str], str]) -> Column:
+        return F.expr(" | ".join(f"IF({agrees(name)}, {self.bit(name)}L, 0L)" for name in self.fields))
 
     def _pattern(self) -> Column:
         return F.expr(f"lpad(bin(bits), {len(self.fields)}, '0')")

@@ -81,7 +81,7 @@ class WeightRule(MatchRule):
         """The accepted pairs, with their weight as ``score``."""
         score = F.col("score")
         compared = self.comparison.compare(blocks.pairs(with_self, self._screen()))
-        weighed = compared.withColumn("score", computed_once(self.rates.weight()))
+        weighed = compared.withColumn("score", computed_once(self.rates.weight(self.comparison.cutoff)))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)
         return close.withColumn("score", computed_once(rounded(score))).where(score >= self.threshold)

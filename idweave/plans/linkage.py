@@ -16,6 +16,7 @@ from idweave.operators.standardize import with_names
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
 from idweave.runtime import concurrently, new_folder
+from idweave.schema import require_columns
 from idweave.sources import datasets
 from idweave.sources.models import load_model, save_model
 from idweave.sources.tables import read_feed
@@ -38,18 +39,28 @@ def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     )
 
 
+def _saved_feeds(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str) -> list[DataFrame]:
+    """Both feeds as prepared and saved, now or by an earlier run."""
+    spark = new_feed.sparkSession
+    return concurrently(
+        spark,
+        lambda: datasets.save_once(spark, f"{out_dir}/prepared_new", partial(feeds.prepare_new, new_feed)),
+        lambda: datasets.save_once(
+            spark, f"{out_dir}/prepared_existing", partial(feeds.prepare_existing, existing_feed)
+        ),
+    )
+
+
 def _link_and_group(
     new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, settings: dict, make_rule: Callable[..., MatchRule]
 ) -> DataFrame:
+    """``make_rule`` takes the records of both feeds, and ``settings`` describe the rule that it makes."""
     spark = new_feed.sparkSession
-    # Both are still lazy, so a feed that lacks a column fails the run here, before anything is written.
-    prepared_new, prepared_existing = feeds.prepare_new(new_feed), feeds.prepare_existing(existing_feed)
+    # Both feeds are checked before anything is written, so that a bad one leaves no half-started run behind.
+    require_columns(feeds.conform_columns(new_feed), feeds.NEW_FEED_COLUMNS, "The new feed")
+    require_columns(feeds.conform_columns(existing_feed), feeds.EXISTING_FEED_COLUMNS, "The existing feed")
     datasets.pin_settings(spark, out_dir, settings)
-    records, existing = concurrently(
-        spark,
-        lambda: datasets.save_once(spark, f"{out_dir}/prepared_new", lambda: prepared_new),
-        lambda: datasets.save_once(spark, f"{out_dir}/prepared_existing", lambda: prepared_existing),
-    )
+    records, existing = _saved_feeds(new_feed, existing_feed, out_dir)
 
     def assign() -> DataFrame:
         new, known = RecordSet.of(records), known_people(existing)
@@ -90,10 +101,15 @@ def link_then_dedup(
 def link_then_dedup_by_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The main job under the match model, which is first trained and saved as ``match_model``."""
     out_dir = out_dir or new_folder(spark, "link")
-    raw_feeds, model_path = _raw_feeds(spark, data_dir), f"{out_dir}/match_model"
+    new_feed, existing_feed = _raw_feeds(spark, data_dir)
+    model_path = f"{out_dir}/match_model"
     if not datasets.is_saved(spark, model_path):
-        save_model(spark, train(lab_examples(spark, data_dir), FEATURES), model_path)
-    return run_linkage_with_model(*raw_feeds, out_dir, model_path)
+        concurrently(
+            spark,
+            lambda: save_model(spark, train(lab_examples(spark, data_dir), FEATURES), model_path),
+            lambda: _saved_feeds(new_feed, existing_feed, out_dir),
+        )
+    return run_linkage_with_model(new_feed, existing_feed, out_dir, model_path)
 
 
 def link_to_existing(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -27,7 +27,12 @@ from idweave.sources.tables import read_table
 # Takes a review sheet and returns the verdicts given on it, with the columns of the pair_reviews table.
 ReviewDesk = Callable[[DataFrame], DataFrame]
 
-# From one cycle to the next, the number of pairs that may be asked about per pattern grows by this factor.
+# A mistake on a common pattern costs most, so a pattern's quota of labels is the square root of its number of
+# pairs, within these bounds.
+SMALLEST_QUOTA = EXAMPLES_PER_PATTERN
+LARGEST_QUOTA = 64
+
+# The first cycle asks about a quota of pairs. Each later one raises the total for open patterns by this factor.
 GROWTH = 4
 
 # A pattern is doubtful while the model's mean score on its labelled pairs lies in this range.
@@ -44,10 +49,20 @@ def _examples(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     return compared.select(*PAIR_IDS, "is_match", "bits", *FEATURES)
 
 
-def _settled_patterns(model: MatchModel, examples: DataFrame) -> DataFrame:
-    """The patterns that have their share of labels and that the model has made up its mind about."""
-    per_pattern = model.score(examples).groupBy("bits").agg(F.count("*").alias("n"), F.avg("match_score").alias("mean"))
-    return per_pattern.where((F.col("n") >= EXAMPLES_PER_PATTERN) & ~F.col("mean").between(*DOUBTFUL_SCORES))
+def _queue(records: DataFrame, n_cycles: int, seed: int) -> DataFrame:
+    """All the pairs that could be asked about, from one pass over the candidates, with the cycle they are ``due``."""
+    drawn = draw_per_pattern(Blocks(records), EXACT, LARGEST_QUOTA * GROWTH ** (n_cycles - 1), seed)
+    quota = F.expr(f"least(greatest(sqrt(pattern_pairs), {SMALLEST_QUOTA}), {LARGEST_QUOTA})")
+    due = F.coalesce(*(F.when(F.col("pick") <= quota * GROWTH**n, n + 1) for n in range(n_cycles)))
+    return checkpoint(drawn.select(*PAIR_IDS, "bits", quota.alias("quota"), due.alias("due")).dropna())
+
+
+def _still_open(waiting: DataFrame, model: MatchModel, examples: DataFrame) -> DataFrame:
+    """The waiting pairs whose pattern lacks its quota of labels or leaves the model in doubt."""
+    per_pattern = model.score(examples).groupBy("bits")
+    known = per_pattern.agg(F.count("*").alias("n_labels"), F.avg("match_score").alias("mean_score"))
+    is_open = F.expr("coalesce(n_labels, 0) < quota") | F.col("mean_score").between(*DOUBTFUL_SCORES)
+    return waiting.join(known, "bits", "left").where(is_open).select(waiting.columns)
 
 
 def _save_and_measure(model: MatchModel, held_out: DataFrame, path: str) -> Row:
@@ -69,19 +84,17 @@ def refine_model(
 ) -> DataFrame:
     """Label pairs of ``records`` and retrain until F1 on the ``held_out`` examples reaches ``target_f1``.
 
-    The first cycle sends a few pairs of every pattern to the ``desk``. Later ones send more of those patterns
+    The first cycle sends some pairs of every pattern to the ``desk``. Later ones send more of those patterns
     that still lack labels or are doubtful. Each cycle saves a version of ``review_sheet``, ``labelled_pairs``
     and ``match_model``. Returns a row of progress per cycle, also saved as ``progress``.
     """
     if max_cycles < 1:
         raise ValueError("At least one cycle is needed")
-    quotas = [EXAMPLES_PER_PATTERN * GROWTH**cycle for cycle in range(max_cycles)]
-    # The candidates are passed over once, to queue as many of each pattern as all cycles could ask about.
-    waiting = checkpoint(draw_per_pattern(Blocks(records), EXACT, quotas[-1], seed))
+    waiting = _queue(records, max_cycles, seed)
 
     progress, verdicts = [], None
-    for cycle_no, quota in enumerate(quotas, start=1):
-        sheet = checkpoint(labels.side_by_side(waiting.where(f"pick <= {quota}").select(*PAIR_IDS), records))
+    for cycle_no in range(1, max_cycles + 1):
+        sheet = checkpoint(labels.side_by_side(waiting.where(f"due = {cycle_no}").select(*PAIR_IDS), records))
         n_sent = sheet.count()
         if not n_sent:
             break
@@ -95,7 +108,7 @@ def refine_model(
         progress.append((cycle_no, n_sent, examples.count(), *quality, good_enough))
         if good_enough:
             break
-        waiting = waiting.where(f"pick > {quota}").join(_settled_patterns(model, examples), "bits", "left_anti")
+        waiting = _still_open(waiting, model, examples)
     return datasets.save(small_table(records.sparkSession, progress, _PROGRESS_SCHEMA), f"{out_dir}/progress")
 
 

@@ -5,6 +5,7 @@ last; readers take the newest complete one. So a stopped write is never seen, no
 or deleted, and no rename is needed, which object stores cannot do atomically. A data set has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from idweave.sources import files
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "v" + "[0-9]" * 6
 _COMPLETE = "_COMPLETE"
 
@@ -39,6 +42,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/v{number:06d}"
     yield folder
     files.write_json(spark, f"{folder}/{_COMPLETE}", {"version": number})
+    log.info("Saved %s", folder)
 
 
 def versions(spark: SparkSession, path: str) -> list[str]:
@@ -81,7 +85,10 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 def save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The saved data set if an earlier run completed it; otherwise build and save it now."""
-    return load(spark, path) if is_saved(spark, path) else save(build(), path)
+    if is_saved(spark, path):
+        log.info("Reusing %s", path)
+        return load(spark, path)
+    return save(build(), path)
 
 
 def save_csv(table: DataFrame, path: str) -> None:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import defaultdict
 
 import numpy as np
 
@@ -20,9 +21,19 @@ def pattern(a, b, containment=True):
     return "".join(str(int(agrees(name))) for name in LINK_FIELDS)
 
 
+def by_birth_date(records):
+    blocks = defaultdict(list)
+    for record in records:
+        if record["dob"] is not None:
+            blocks[record["dob"]].append(record)
+    return blocks
+
+
 def candidate_pairs(records, others=None):
-    pairs = itertools.combinations(records, 2) if others is None else itertools.product(records, others)
-    return [(a, b) for a, b in pairs if a["dob"] is not None and a["dob"] == b["dob"]]
+    blocks = by_birth_date(records)
+    if others is None:
+        return [pair for block in blocks.values() for pair in itertools.combinations(block, 2)]
+    return [pair for dob, block in by_birth_date(others).items() for pair in itertools.product(blocks[dob], block)]
 
 
 def distinct_counts(records):

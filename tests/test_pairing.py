@@ -75,6 +75,9 @@ def test_worked_example(spark):
     ]
     np.testing.assert_allclose(np.array(sorted(pairs.collect()), dtype=float), expected, atol=1e-6)
 
+    lenient = Comparison(["subname"], comparison.comparators, cutoff=0.68)
+    assert dict(pattern_counts(Blocks(records), lenient).select("pattern", "n_pairs").collect()) == {"1": 2, "0": 3}
+
 
 @pytest.mark.parametrize("sides", SIDES.values(), ids=SIDES)
 @pytest.mark.parametrize("broadcast_limit", [runtime.BROADCAST_LIMIT_BYTES, 0])
@@ -101,6 +104,14 @@ def test_a_block_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, tune):
     assert max(loads) < sum(loads) / 3
 
 
+def test_identical_records_with_few_partners_are_spread_too(spark, tune):
+    tune(rows_per_task=10_000)
+    few, copies = (spark.range(0, n, 1, 40).selectExpr("1 AS row_id", "DATE '1900-01-01' AS dob") for n in (3, 80_000))
+    loads = [row["count"] for row in Blocks(few, copies).pairs().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 240_000
+    assert max(loads) < sum(loads) / 3
+
+
 @pytest.mark.parametrize("sides", SIDES.values(), ids=SIDES)
 @pytest.mark.parametrize(
     ("comparison", "affordable"), [(BY_CONTAINMENT, 0), (BY_CONTAINMENT, 1000), (EXACT, 4), (BY_EDIT_SIMILARITY, 4)]

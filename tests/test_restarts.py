@@ -49,6 +49,28 @@ def test_linkage_goes_on_from_its_saved_feeds(spark, odd_dir, empty_dir, tmp_pat
         linkage.link_then_dedup(spark, odd_dir, str(tmp_path), threshold=30)
 
 
+def test_linkage_survives_losing_all_that_the_executors_hold(spark, odd_dir, tune, monkeypatch):
+    def lose_executors():
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    def checkpoint_then_lose_executors(table):
+        kept = checkpoint(table)
+        lose_executors()
+        return kept
+
+    tune()
+    table_type = type(spark.range(0))
+    checkpoint = table_type.checkpoint
+    monkeypatch.setattr(table_type, "checkpoint", checkpoint_then_lose_executors)
+    people, expected = linkage.dedup_unlinked(spark, odd_dir), sql_rows(linkage_sql.NEW_PEOPLE, odd_dir)
+    assert_same_rows(people, expected)
+    lose_executors()
+    assert_same_rows(people, expected)
+
+
 def test_linkage_writes_nothing_if_a_column_is_absent(spark, odd_dir, tmp_path):
     new, existing = (read_table(spark, odd_dir, name) for name in ("new_labs", "existing_labs"))
     with pytest.raises(MissingColumnsError, match="neg_pid"):
