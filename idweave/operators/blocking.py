@@ -29,6 +29,9 @@ BIRTH_DATE_KEY: Key = ("dob",)
 # Tiles go to tasks by hash. With this many to a task, chance evens out the tasks' loads.
 TILES_PER_TASK = 32
 
+# The only join keys. Any difference between these and the partitioning would cost a second, unbalanced shuffle.
+_ROUTING = ("_block", "_key")
+
 
 class Workload(NamedTuple):
     """The size of a blocked join. A block is live if it has records on both sides."""
@@ -164,23 +167,23 @@ class Blocks:
 
         ``with_self`` also pairs each record of a single table with itself. Pairs that fail ``screen`` are left out.
         """
-        join_columns = ["_block", "_key", *self.common_fields]
-        left, right = (entries.repartition(self._n_tasks, *join_columns) for entries in self._tiled_entries())
-        conditions = [_agreement(join_columns)]
+        left, right = (entries.repartition(self._n_tasks, *_ROUTING) for entries in self._tiled_entries())
+        condition = F.expr(_agreement(_ROUTING))
         if self.right is None:
-            conditions.append(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
+            condition &= F.expr(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
         if screen:
             left = left.withColumn("_digest", computed_once(F.expr(screen.left_digest)))
             right = right.withColumn("_digest", computed_once(F.expr(screen.right_digest)))
-            conditions.append(screen.condition)
+            condition &= F.expr(screen.condition)
         # A broadcast join would leave all the pairs to the few tasks that scan the other side.
-        joined = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), F.expr(" AND ".join(conditions)))
+        joined = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), condition)
         return self._once_each(joined).selectExpr(*self.pair_columns)
 
     def _once_each(self, joined: DataFrame) -> DataFrame:
         """Keep a pair only under the first key that it shares, which saves a shuffle to remove repeats."""
         if len(self.keys) == 1:
-            return joined
+            # Written as a plain equality, this would turn the fields into further join keys.
+            return joined.where(f"CASE WHEN {_agreement(self.keys[0])} THEN 0 END = _key_1")
         fields = dict.fromkeys(field for key in self.keys for field in key)
         bit = {field: 1 << place for place, field in enumerate(fields)}
         shared = " | ".join(f"IF({field}_1 = {field}_2, {bit[field]}L, 0L)" for field in fields)
