@@ -19,6 +19,7 @@ from idweave.operators.blocking import Blocks, Key
 from idweave.operators.comparison import Comparison
 from idweave.operators.copies import profile_blocks, record_pairs
 from idweave.operators.lookup import lookup
+from idweave.operators.near_copies import without_lone_values
 from idweave.operators.text_joins import nested_pairs
 from idweave.runtime import concurrently
 
@@ -59,7 +60,8 @@ def _crowded_terms(crowded: Blocks, comparison: Comparison, by: Sequence[str]) -
     The first counts every pair as if it agreed on broad fields only. Each further one takes the pairs for
     which that is not the whole truth off the pattern that they were counted under and adds them to a truer one.
     """
-    block, profiles = crowded.common_fields, profile_blocks(crowded, comparison.fields, by)
+    block = crowded.common_fields
+    profiles = profile_blocks(without_lone_values(crowded, comparison, by), comparison.fields, by)
     _, partners = profiles.partners_by_field([name for name in comparison.fields if name not in block])
     ranked = sorted(partners, key=partners.get, reverse=True)
     broad = [name for name in ranked[:MAX_BROAD_FIELDS] if partners[name] > crowded.tuning.affordable]

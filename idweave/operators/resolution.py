@@ -1,5 +1,6 @@
 """From accepted pairs to people: best matches, groups and person ids."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from idweave.operators.components import connected_components
 from idweave.operators.copies import PAIRS_ACROSS, PAIRS_WITHIN, RecordSet
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import MatchRule
+from idweave.operators.near_copies import without_lone_values
 from idweave.runtime import checkpoint, concurrently
 
 # New person ids start with this. It must differ from the prefix that excludes a stored result from linkage.
@@ -42,8 +44,8 @@ def named_groups(components: DataFrame) -> DataFrame:
 class Resolver:
     """Decides who is who, given a match rule and the key that records must share to be compared.
 
-    While blocks are small, records are compared directly. Once some are crowded, copies are collapsed first,
-    their profiles are matched, and the outcome is handed back to the records.
+    While blocks are small, records are compared directly. Once some are crowded, copies and near copies are
+    collapsed first, their profiles are matched, and the outcome is handed back to the records.
     """
 
     rule: MatchRule
@@ -57,6 +59,7 @@ class Resolver:
         """
         blocks = self._blocks(records, known)
         if blocks.is_crowded:
+            records, known = self._collapsible(blocks, records, known)
             per_profile = self._profile_matches(blocks, records, known).groupBy(F.expr("profile_1 AS profile")).agg(
                 F.expr("min(struct(-score AS rank, first_2 AS match, score)) AS best"),
                 F.expr("sum(copies_2) AS n_accepted"),
@@ -83,6 +86,7 @@ class Resolver:
         if not blocks.is_crowded:
             return self.rule.matches(blocks).selectExpr("member_1 AS a", "member_2 AS b", "1L AS n_pairs")
 
+        sides = self._collapsible(blocks, *sides)
         # Matched profiles are joined through their first members, and each other member is tied to its own first.
         n_pairs = PAIRS_WITHIN if len(sides) == 1 else PAIRS_ACROSS
         ends = [f"{name}_{side}" for side in (1, 2) for name in ("profile", "first", "copies")]
@@ -144,6 +148,12 @@ class Resolver:
     def _blocks(self, *sides: RecordSet) -> Blocks:
         return Blocks(*(side.records for side in sides), keys=[self.block_key], id_column="member")
 
+    def _collapsible(self, blocks: Blocks, *sides: RecordSet) -> Sequence[RecordSet]:
+        blanked = without_lone_values(blocks, self.rule.comparison)
+        if blanked is blocks:
+            return sides
+        return [RecordSet(records, side.fields) for records, side in zip(blanked.sides, sides)]
+
     def _profile_matches(self, blocks: Blocks, *sides: RecordSet) -> DataFrame:
         profiles = concurrently(blocks.left.sparkSession, *(lambda side=side: side.profiles for side in sides))
         return self.rule.matches(blocks.with_sides(profiles, id_column="profile"), with_self=True)

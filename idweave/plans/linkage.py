@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idweave.operators import feeds, store
 from idweave.operators.classifier import train
@@ -130,6 +131,23 @@ def person_id_merges(spark: SparkSession, data_dir: str, threshold: float = DEFA
     return resolver.merged_person_ids(new, known)
 
 
+def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per sender, how many of its new results link to a known person, join a new group or stay single.
+
+    A low ``link_rate`` points to a sender whose identifiers are too poor to match, so that its patients are counted
+    as new people again and again. A result counts once for each sender that delivered it.
+    """
+    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
+    deliveries = inputs.new_records(spark, data_dir, keep=["sending_facility"])
+    results = deliveries.groupBy("sending_facility", "row_id").agg(F.count("dob").alias("n_dated"))
+    counts = results.join(resolver.assign_people(new, known), "row_id").groupBy("sending_facility").agg(
+        F.count("*").alias("n_results"),
+        F.expr("count_if(n_dated = 0) AS n_without_dob"),
+        *(F.expr(f"count_if(status = '{status}') AS n_{status}") for status in ("linked", "grouped", "single")),
+    )
+    return counts.selectExpr("*", "n_linked / n_results AS link_rate")
+
+
 def merge_into_existing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_path: str | None = None
 ) -> DataFrame:
@@ -161,5 +179,6 @@ JOBS = (
     link_to_existing,
     dedup_unlinked,
     person_id_merges,
+    sender_link_rates,
     merge_into_existing,
 )

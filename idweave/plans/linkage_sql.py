@@ -5,6 +5,7 @@ from idweave.plans.inputs_sql import (
     FIELDS,
     RECEIVED_NEW_RECORDS,
     ROW_ID,
+    STANDARDIZED_NEW,
     WEIGHT,
     closure,
     distinct_counts,
@@ -49,6 +50,15 @@ NEW_PEOPLE = f"{_WITH_PEOPLE} SELECT * FROM new_people"
 PERSON_ASSIGNMENTS = f"""{_WITH_PEOPLE}
     SELECT * FROM people JOIN (SELECT row_id, count(*) AS n_records FROM arrived GROUP BY row_id) USING (row_id)"""
 
+SENDER_LINK_RATES = f"""{_WITH_PEOPLE}
+    SELECT sending_facility, count(*) AS n_results, count(*) FILTER (undated) AS n_without_dob,
+        count(*) FILTER (status = 'linked') AS n_linked, count(*) FILTER (status = 'grouped') AS n_grouped,
+        count(*) FILTER (status = 'single') AS n_single, n_linked / n_results AS link_rate
+    FROM people JOIN (
+        SELECT sending_facility, {ROW_ID} AS row_id, bool_and(dob IS NULL) AS undated
+        FROM ({STANDARDIZED_NEW}) WHERE reason IS NULL GROUP BY 1, 2) USING (row_id)
+    GROUP BY sending_facility"""
+
 _SHARING_A_RESULT = "SELECT DISTINCT a.neg_pid, b.neg_pid FROM accepted AS a JOIN accepted AS b USING (row_id)"
 
 PERSON_ID_MERGES = f"""{_WITH_LINKS}

@@ -3,24 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.operators.blocking import suffixed
+from idweave.operators.comparison import comparable
 from idweave.operators.copies import RecordSet
 from idweave.operators.labels import labelled_pairs
+from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
 from idweave.operators.resolution import Resolver
+from idweave.operators.survivorship import master_records
+from idweave.operators.value_weights import value_adjustments
+from idweave.operators.weights import rounded
 from idweave.plans import inputs
 from idweave.runtime import checkpoint
 from idweave.sources.tables import read_table
 
 
-def link_labs_to_registry(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """For each cleaned lab result, the registry case that most likely is the same person; null if none is accepted."""
+def _registry_linkage(spark: SparkSession, data_dir: str, threshold: float) -> tuple[WeightRule, RecordSet, RecordSet]:
+    """A rule whose weights suit labs and registry together, the cleaned labs, and the registry cases."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
     cases = RecordSet.of(inputs.registry_records(spark, data_dir)).checkpointed()
-    resolver = Resolver(WeightRule.from_records(labs.records, cases.records, threshold=threshold))
-    best = resolver.best_matches(labs, cases)
+    return WeightRule.from_records(labs.records, cases.records, threshold=threshold), labs, cases
+
+
+def link_labs_to_registry(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each cleaned lab result, the registry case that most likely is the same person; null if none is accepted."""
+    rule, labs, cases = _registry_linkage(spark, data_dir, threshold)
+    best = Resolver(rule).best_matches(labs, cases)
     return best.selectExpr("member AS lab_id", "match AS case_pk", "score AS weight", "n_accepted")
 
 
+def reweigh_registry_links(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Weigh each link to the registry again by how common its shared values are, to find those that rest on little.
+
+    A link is ``doubtful`` if its ``value_weight`` falls below the threshold. ``weakest_field`` is the field whose
+    agreement was overrated most, such as the phone number of a care home.
+    """
+    rule, labs, cases = _registry_linkage(spark, data_dir, threshold)
+    best = Resolver(rule).best_matches(labs, cases).where("match IS NOT NULL")
+    links = checkpoint(best.selectExpr("member AS member_1", "match AS member_2", "score AS weight"))
+    pairs = lookup(links, suffixed(cases.records, 2), ["member_2"]).join(suffixed(labs.records, 1), "member_1")
+    adjusted = value_adjustments(pairs, labs.plus(cases).records, rule.rates, *links.columns)
+    reweighed = adjusted.selectExpr(
+        "member_1 AS lab_id", "member_2 AS case_pk", "weight", "weight + adjustment AS value_weight", "weakest_field"
+    )
+    return reweighed.withColumn("doubtful", rounded(F.col("value_weight")) < threshold)
+
+
 def lab_person_groups(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The cleaned labs gathered into people through chains of accepted pairs."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
@@ -28,6 +56,12 @@ def lab_person_groups(spark: SparkSession, data_dir: str, threshold: float = DEF
     return resolver.groups(labs).withColumnRenamed("member", "row_id")
 
 
+def person_master_records(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The deduplicated labs: one record per person group, with the fullest and most often reported of its values."""
+    labs = comparable(read_table(spark, data_dir, "clean_labs"), keep=["row_id", "received_at"])
+    return master_records(labs.join(lab_person_groups(spark, data_dir, threshold), "row_id"), "group_id", "group_size")
+
+
 def person_group_conflicts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The groups that probably merge different people: those with several SSNs or a pair labelled a non-match."""
     labs = RecordSet.of(read_table(spark, data_dir, "clean_labs"))
@@ -50,4 +84,10 @@ def person_group_conflicts(spark: SparkSession, data_dir: str, threshold: float
     )
 
 
-JOBS = (link_labs_to_registry, lab_person_groups, person_group_conflicts)
+JOBS = (
+    link_labs_to_registry,
+    reweigh_registry_links,
+    lab_person_groups,
+    person_master_records,
+    person_group_conflicts,
+)

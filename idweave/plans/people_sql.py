@@ -2,6 +2,7 @@
 
 from idweave.plans.inputs_sql import FIELDS, REGISTRY_RECORDS, WEIGHT, closure, distinct_counts, value, with_labels
 from idweave.plans.weighting_sql import FELLEGI_SUNTER_WEIGHTS
+from idweave.schema import LINK_FIELDS
 
 REGISTRY_LINKS = f"""
     WITH registry AS MATERIALIZED ({REGISTRY_RECORDS}),
@@ -13,11 +14,54 @@ REGISTRY_LINKS = f"""
     FROM clean_labs LEFT JOIN (SELECT * FROM weighed WHERE weight >= 20) ON lab_id = row_id
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY weight DESC, case_pk) = 1"""
 
+_VALUE_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT lab_id, case_pk, weight, '{name}' AS field_name,
+        log2(greatest(least(1 / d_{name}, 0.999999), 0.000001) / share) AS change
+    FROM links JOIN clean_labs AS a ON a.row_id = lab_id JOIN cases AS b ON b.row_id = case_pk
+    JOIN (SELECT {value(name)} AS held, count(*) / sum(count(*)) OVER () AS share FROM records GROUP BY 1)
+        ON held = {value(f"a.{name}")}, counts
+    WHERE a.{name} = b.{name}"""
+    for name in LINK_FIELDS
+)
+
+REWEIGHED_REGISTRY_LINKS = f"""
+    WITH links AS MATERIALIZED ({REGISTRY_LINKS}),
+    cases AS MATERIALIZED ({REGISTRY_RECORDS}),
+    records AS MATERIALIZED (SELECT {FIELDS} FROM clean_labs UNION ALL SELECT {FIELDS} FROM cases),
+    counts AS MATERIALIZED {distinct_counts("records")}
+    SELECT lab_id, case_pk, weight, weight + sum(change) AS value_weight,
+        first(field_name ORDER BY round(change, 6), field_name) AS weakest_field,
+        round(value_weight, 6) < 20 AS doubtful
+    FROM ({_VALUE_CHANGES}) GROUP BY lab_id, case_pk, weight"""
+
 _ACCEPTED = f"SELECT id1, id2 FROM ({FELLEGI_SUNTER_WEIGHTS}) WHERE round(weight, 6) >= 20"
 
 PERSON_GROUPS = f"""
     SELECT node AS row_id, group_id, group_size FROM ({closure("SELECT row_id FROM clean_labs", _ACCEPTED)})"""
 
+
+def _best_version(*fields: str) -> str:
+    names, n_filled = ", ".join(fields), " + ".join(f"({name} IS NOT NULL)::INT" for name in fields)
+    return f"""
+    JOIN (
+        SELECT group_id, {names} FROM (SELECT *, count(*) OVER (PARTITION BY group_id, {names}) AS votes FROM records)
+        QUALIFY row_number() OVER (
+            PARTITION BY group_id ORDER BY {n_filled} DESC, votes DESC, received_at DESC, row_id DESC) = 1
+    ) USING (group_id)"""
+
+
+MASTER_RECORDS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT group_id, group_size, row_id, received_at, dob,
+            {", ".join(f"{value(name)} AS {name}" for name in LINK_FIELDS if name != "dob")}
+        FROM ({PERSON_GROUPS}) JOIN clean_labs USING (row_id))
+    SELECT group_id, group_size, {FIELDS} FROM (SELECT DISTINCT group_id, group_size FROM records)
+    {_best_version("firstname", "lastname", "firstname_sdx", "lastname_sdx", "subname")}
+    {_best_version("street", "city", "zipcode", "county", "state")}
+    {_best_version("ssn9", "ssn4")}
+    {"".join(map(_best_version, ("dob", "middlename", "sex", "phonenumber", "medrec")))}"""
+
 GROUP_CONFLICTS = f"""
     WITH members AS MATERIALIZED ({PERSON_GROUPS}),
     ssns AS (

@@ -73,10 +73,13 @@ EXPECTED = {
     linkage.link_to_existing: linkage_sql.BEST_LINKS,
     linkage.dedup_unlinked: linkage_sql.NEW_PEOPLE,
     linkage.person_id_merges: linkage_sql.PERSON_ID_MERGES,
+    linkage.sender_link_rates: linkage_sql.SENDER_LINK_RATES,
     linkage.merge_into_existing: linkage_sql.MERGED_STORE,
     backtest.backtest_linkage: backtest_sql.RECOVERED_PERSON_IDS,
     people.link_labs_to_registry: people_sql.REGISTRY_LINKS,
+    people.reweigh_registry_links: people_sql.REWEIGHED_REGISTRY_LINKS,
     people.lab_person_groups: people_sql.PERSON_GROUPS,
+    people.person_master_records: people_sql.MASTER_RECORDS,
     people.person_group_conflicts: people_sql.GROUP_CONFLICTS,
     handover.export_model_inputs: handover_sql.MODEL_INPUT_TOTALS,
     handover.resume_from_saved_inputs: handover_sql.REGISTRY_LINK_PATTERNS,
