@@ -15,7 +15,7 @@ from idweave.session import build_session
 from idweave.sources import datasets
 
 # How to read the value of a job's optional parameter, by the parameter's annotation.
-_OPTION_TYPES = {int: int, float: float, str | None: str, date | None: date.fromisoformat}
+_OPTION_TYPES = {int: int, float: float, str | None: str, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from idweave.operators.blocking import Blocks, Key
 from idweave.operators.comparison import Comparison
-from idweave.operators.copies import with_profile
-from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
 
 # Near copies are looked for only if very many different records of a block share this field.
@@ -32,11 +30,13 @@ def without_lone_values(blocks: Blocks, comparison: Comparison, keep: Sequence[s
     if not fields or FULL_NAME not in comparison.fields or not _has_crowded_names(blocks, fields):
         return blocks
 
-    sides = [with_profile(side, [*block, *fields]) for side in blocks.sides]
+    # Serials are even on one side and odd on the other, and are stored so that a retried task sees the same.
+    serial = 2 * F.monotonically_increasing_id()
+    sides = [checkpoint(side.withColumn("serial", serial + number)) for number, side in enumerate(blocks.sides)]
     lone = checkpoint(_lone_fields(sides, block, fields))
     blanks = {name: F.expr(f"IF(getbit(lone, {place}) = 1, NULL, {name})") for place, name in enumerate(fields)}
-    blanked = (lookup(side, lone, ["profile"], "left").withColumns(blanks) for side in sides)
-    return blocks.with_sides([checkpoint(side.drop("profile", "lone")) for side in blanked])
+    blanked = (side.join(lone, "serial", "left").withColumns(blanks) for side in sides)
+    return blocks.with_sides([checkpoint(side.drop("serial", "lone")) for side in blanked])
 
 
 def _has_crowded_names(blocks: Blocks, fields: Sequence[str]) -> bool:
@@ -47,12 +47,12 @@ def _has_crowded_names(blocks: Blocks, fields: Sequence[str]) -> bool:
 
 
 def _lone_fields(sides: Sequence[DataFrame], block: Key, fields: Sequence[str]) -> DataFrame:
-    """Each ``profile`` that holds lone values, with a bit in ``lone`` for each such field.
+    """The ``serial`` of each record that holds lone values, with a bit in ``lone`` for each such field.
 
     Values are counted by their hash. A collision can only leave a lone value in place, which does no harm.
     """
     hashes = ", ".join(f"nvl2({name}, xxhash64({', '.join(block)}, {name}), NULL)" for name in fields)
-    per_side = (side.selectExpr("profile", f"posexplode(array({hashes})) AS (place, value)") for side in sides)
+    per_side = (side.selectExpr("serial", f"posexplode(array({hashes})) AS (place, value)") for side in sides)
     values = reduce(DataFrame.union, per_side).where("value IS NOT NULL")
-    holders = values.groupBy("place", "value").agg(F.count("*").alias("n_holders"), F.min("profile").alias("profile"))
-    return holders.where("n_holders = 1").groupBy("profile").agg(F.expr("bit_or(shiftleft(1L, place)) AS lone"))
+    holders = values.groupBy("place", "value").agg(F.count("*").alias("n_holders"), F.min("serial").alias("serial"))
+    return holders.where("n_holders = 1").groupBy("serial").agg(F.expr("bit_or(shiftleft(1L, place)) AS lone"))

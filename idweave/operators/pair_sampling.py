@@ -52,6 +52,8 @@ def draw_per_pattern(blocks: Blocks, comparison: Comparison, per_pattern: int, s
     Where blocks are crowded, the common patterns are drawn from thinned pairs. The remaining patterns are then
     looked up completely among the profiles, like the matches of a rule that accepts just those patterns.
     """
+    if blocks.is_crowded:
+        blocks = without_lone_values(blocks, comparison)
     sizes = dict(pattern_counts(blocks, comparison).select("bits", "n_pairs").collect())
     if not blocks.is_crowded:
         return _Lottery(comparison, sizes, per_pattern, seed).among_pairs(blocks)
@@ -111,7 +113,6 @@ class _Lottery:
         The lowest of n exponential tickets can be had without the others, because the gaps between them are
         independent and exponential with rates n, n - 1 and so on (Rényi, 1953). ``turn`` numbers them from 0.
         """
-        blocks = without_lone_values(blocks, self.comparison)
         fields = list(dict.fromkeys([*blocks.common_fields, *self.comparison.fields]))
         records = RecordSet(blocks.left.withColumnRenamed(blocks.id_column, "member"), fields)
         profiles = blocks.with_sides([records.profiles], id_column="profile")

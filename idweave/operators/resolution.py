@@ -30,8 +30,13 @@ def unlinked_records(new: RecordSet, links: DataFrame) -> RecordSet:
 
 
 def with_people(records: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The records with the ``neg_pid`` and ``status`` that ``assign_people`` gave their ``row_id``."""
-    return lookup(records.drop("neg_pid"), assigned.select("row_id", "neg_pid", "status"), ["row_id"])
+    """The records with the ``neg_pid`` and ``status`` that ``assign_people`` gave their ``row_id``.
+
+    A record that was given none is an error, since it shows that the assignments were saved for another feed.
+    """
+    people = lookup(records.drop("neg_pid"), assigned.select("row_id", "neg_pid", "status"), ["row_id"], "left")
+    problem = F.format_string("No person id was assigned to %s; use another folder for another feed", "row_id")
+    return people.withColumn("neg_pid", F.coalesce("neg_pid", F.raise_error(problem)))
 
 
 def named_groups(components: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """The record tables that jobs start from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idweave.functions.dates import AS_OF_DATE
 from idweave.operators import feeds
 from idweave.operators.comparison import comparable
 from idweave.operators.labels import labelled_pairs
@@ -15,22 +17,24 @@ from idweave.sources.tables import read_feed, read_table
 PRIOR_RECORD_SETS = ("link_1", "link_2", "names")
 
 
-def new_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def new_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = (), as_of: date = AS_OF_DATE) -> DataFrame:
     """The prepared new lab results."""
     feed = read_feed(spark, data_dir, "new_labs", (*feeds.NEW_FEED_COLUMNS, *keep))
-    return feeds.prepare_new(feed, keep)
+    return feeds.prepare_new(feed, keep, as_of)
 
 
-def existing_records(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
+def existing_records(
+    spark: SparkSession, data_dir: str, keep: Sequence[str] = (), as_of: date = AS_OF_DATE
+) -> DataFrame:
     """The prepared stored lab results."""
     feed = read_feed(spark, data_dir, "existing_labs", (*feeds.EXISTING_FEED_COLUMNS, *keep))
-    return feeds.prepare_existing(feed, keep)
+    return feeds.prepare_existing(feed, keep, as_of)
 
 
-def registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_records(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE) -> DataFrame:
     """The prepared registry cases."""
     cases = read_feed(spark, data_dir, "registry_cases")
-    return feeds.prepare_cases(cases, read_table(spark, data_dir, "county_codes"))
+    return feeds.prepare_cases(cases, read_table(spark, data_dir, "county_codes"), as_of)
 
 
 def stacked_records(spark: SparkSession, data_dir: str) -> DataFrame:

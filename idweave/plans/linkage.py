@@ -1,11 +1,13 @@
 """The main work: giving every new lab result a person id, and keeping the store of results current."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.functions.dates import AS_OF_DATE
 from idweave.operators import feeds, store
 from idweave.operators.classifier import train
 from idweave.operators.comparison import BY_EDIT_SIMILARITY
@@ -40,28 +42,32 @@ def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     )
 
 
-def _saved_feeds(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str) -> list[DataFrame]:
+def _saved_feeds(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, as_of: date) -> list[DataFrame]:
     """Both feeds as prepared and saved, now or by an earlier run."""
     spark = new_feed.sparkSession
-    return concurrently(
-        spark,
-        lambda: datasets.save_once(spark, f"{out_dir}/prepared_new", partial(feeds.prepare_new, new_feed)),
-        lambda: datasets.save_once(
-            spark, f"{out_dir}/prepared_existing", partial(feeds.prepare_existing, existing_feed)
-        ),
-    )
+    builders = {
+        "prepared_new": partial(feeds.prepare_new, new_feed, as_of=as_of),
+        "prepared_existing": partial(feeds.prepare_existing, existing_feed, as_of=as_of),
+    }
+    steps = (partial(datasets.save_once, spark, f"{out_dir}/{name}", build) for name, build in builders.items())
+    return concurrently(spark, *steps)
 
 
 def _link_and_group(
-    new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, settings: dict, make_rule: Callable[..., MatchRule]
+    new_feed: DataFrame,
+    existing_feed: DataFrame,
+    out_dir: str,
+    as_of: date,
+    settings: dict,
+    make_rule: Callable[..., MatchRule],
 ) -> DataFrame:
     """``make_rule`` takes the records of both feeds, and ``settings`` describe the rule that it makes."""
     spark = new_feed.sparkSession
     # Both feeds are checked before anything is written, so that a bad one leaves no half-started run behind.
     require_columns(feeds.conform_columns(new_feed), feeds.NEW_FEED_COLUMNS, "The new feed")
     require_columns(feeds.conform_columns(existing_feed), feeds.EXISTING_FEED_COLUMNS, "The existing feed")
-    datasets.pin_settings(spark, out_dir, settings)
-    records, existing = _saved_feeds(new_feed, existing_feed, out_dir)
+    datasets.pin_settings(spark, out_dir, {**settings, "as_of": as_of.isoformat()})
+    records, existing = _saved_feeds(new_feed, existing_feed, out_dir, as_of)
 
     def assign() -> DataFrame:
         new, known = RecordSet.of(records), known_people(existing)
@@ -73,33 +79,46 @@ def _link_and_group(
 
 
 def run_linkage(
-    new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, threshold: float = DEFAULT_THRESHOLD
+    new_feed: DataFrame,
+    existing_feed: DataFrame,
+    out_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    as_of: date = AS_OF_DATE,
 ) -> DataFrame:
     """Link new results to known people, group the rest into new people, and return each ``row_id``'s person id.
 
     Saves ``prepared_new``, ``prepared_existing``, ``assignments`` (the result) and ``linked_new`` (the prepared
     new records with their person id). Run again on the same ``out_dir``, it goes on after the last finished step.
+    ``as_of`` is the close of the reporting period; a later birth date counts as unreadable.
     """
     make_rule = partial(WeightRule.from_records, threshold=threshold)
-    return _link_and_group(new_feed, existing_feed, out_dir, {"threshold": threshold}, make_rule)
+    return _link_and_group(new_feed, existing_feed, out_dir, as_of, {"threshold": threshold}, make_rule)
 
 
-def run_linkage_with_model(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, model_path: str) -> DataFrame:
+def run_linkage_with_model(
+    new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, model_path: str, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """``run_linkage`` with a saved match model, not a weight threshold, deciding which pairs are one person."""
     spark = new_feed.sparkSession
     rule = ModelRule(load_model(spark, model_path), BY_EDIT_SIMILARITY)
     settings = {"model": datasets.current_version(spark, model_path)}
-    return _link_and_group(new_feed, existing_feed, out_dir, settings, lambda *_: rule)
+    return _link_and_group(new_feed, existing_feed, out_dir, as_of, settings, lambda *_: rule)
 
 
 def link_then_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    as_of: date = AS_OF_DATE,
 ) -> DataFrame:
     """The main job: give every new result one person id, a known one if it links and a fresh one if not."""
-    return run_linkage(*_raw_feeds(spark, data_dir), out_dir or new_folder(spark, "link"), threshold)
+    return run_linkage(*_raw_feeds(spark, data_dir), out_dir or new_folder(spark, "link"), threshold, as_of)
 
 
-def link_then_dedup_by_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_then_dedup_by_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """The main job under the match model, which is first trained and saved as ``match_model``."""
     out_dir = out_dir or new_folder(spark, "link")
     new_feed, existing_feed = _raw_feeds(spark, data_dir)
@@ -108,9 +127,9 @@ def link_then_dedup_by_model(spark: SparkSession, data_dir: str, out_dir: str |
         concurrently(
             spark,
             lambda: save_model(spark, train(lab_examples(spark, data_dir), FEATURES), model_path),
-            lambda: _saved_feeds(new_feed, existing_feed, out_dir),
+            lambda: _saved_feeds(new_feed, existing_feed, out_dir, as_of),
         )
-    return run_linkage_with_model(new_feed, existing_feed, out_dir, model_path)
+    return run_linkage_with_model(new_feed, existing_feed, out_dir, model_path, as_of)
 
 
 def link_to_existing(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -149,7 +168,12 @@ def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEF
 
 
 def merge_into_existing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, store_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store_path: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    as_of: date = AS_OF_DATE,
 ) -> DataFrame:
     """Link the new results and upsert them into the store, so that the next run can link to them.
 
@@ -164,7 +188,7 @@ def merge_into_existing(
     existing_feed = datasets.load(spark, store_path) if merged_before else read_feed(spark, data_dir, "existing_labs")
     assigned, before = concurrently(
         spark,
-        lambda: run_linkage(new_feed, existing_feed, out_dir),
+        lambda: run_linkage(new_feed, existing_feed, out_dir, threshold, as_of),
         lambda: datasets.save_once(spark, store_path, lambda: store.latest_versions(feeds.with_row_id(existing_feed))),
     )
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))

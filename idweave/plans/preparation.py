@@ -1,9 +1,12 @@
 """From delivered files and raw feeds to tables of link records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
+from idweave.functions.dates import AS_OF_DATE
 from idweave.operators.ordering import with_position
 from idweave.plans import inputs
 from idweave.runtime import concurrently, new_folder
@@ -35,22 +38,28 @@ def ingest_lab_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return results.unionByName(quarantine.drop("line_text"), allowMissingColumns=True)
 
 
-def prepare_new_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_new_labs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """Save the link records of the new results, less those with missing or stand-in names, as ``prepared_new``."""
     out_dir = out_dir or new_folder(spark, "prepare")
-    return datasets.save(inputs.new_records(spark, data_dir), f"{out_dir}/prepared_new")
+    return datasets.save(inputs.new_records(spark, data_dir, as_of=as_of), f"{out_dir}/prepared_new")
 
 
-def prepare_existing_labs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_existing_labs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """Save the link records of the stored results that may be linked to as ``prepared_existing``."""
     out_dir = out_dir or new_folder(spark, "prepare")
-    return datasets.save(inputs.existing_records(spark, data_dir), f"{out_dir}/prepared_existing")
+    return datasets.save(inputs.existing_records(spark, data_dir, as_of=as_of), f"{out_dir}/prepared_existing")
 
 
-def prepare_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_registry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = AS_OF_DATE
+) -> DataFrame:
     """Save the link records of all registry cases as ``prepared_registry``."""
     out_dir = out_dir or new_folder(spark, "prepare")
-    return datasets.save(inputs.registry_records(spark, data_dir), f"{out_dir}/prepared_registry")
+    return datasets.save(inputs.registry_records(spark, data_dir, as_of=as_of), f"{out_dir}/prepared_registry")
 
 
 def drop_missing_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.functions.dates import date_literal, utc_week_start
+from idweave.functions.dates import AS_OF_DATE, date_literal, utc_week_start
 from idweave.operators.copies import RecordSet
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
@@ -28,6 +28,7 @@ def link_weekly_batches(
     out_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     until: date | None = None,
+    as_of: date = AS_OF_DATE,
 ) -> DataFrame:
     """Link and group the new results one week at a time, each week's people being known to the next.
 
@@ -36,8 +37,8 @@ def link_weekly_batches(
     it leaves the weeks that start later for another run. Returns the assignments of all finished weeks.
     """
     out_dir = out_dir or new_folder(spark, "weekly")
-    new = inputs.new_records(spark, data_dir, keep=["received_at"])
-    stored = known_people(inputs.existing_records(spark, data_dir))
+    new = inputs.new_records(spark, data_dir, keep=["received_at"], as_of=as_of)
+    stored = known_people(inputs.existing_records(spark, data_dir, as_of=as_of))
     datasets.pin_settings(spark, out_dir, {"threshold": threshold})
     records, stored = concurrently(spark, lambda: _by_week(new), stored.checkpointed)
     # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.

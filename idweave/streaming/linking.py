@@ -18,6 +18,7 @@ from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.resolution import Resolver, known_people, named_groups
 from idweave.plans import inputs
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
+from idweave.sources import datasets
 from idweave.sources.tables import read_table
 from idweave.streaming.arrivals import replay_table, run_stream
 from idweave.streaming.sinks import AppendTable, KeyedTable
@@ -62,8 +63,9 @@ def track_links(
 ) -> DataFrame:
     """Keep ``links`` current: each arriving result's best match among the prepared ``existing`` records.
 
-    A correction replaces a result's link only if it matches better.
+    A correction replaces a result's link only if it matches better. A restart must keep the threshold.
     """
+    datasets.pin_settings(results.sparkSession, out_dir, {"threshold": threshold})
     known = known_people(existing).checkpointed()
     resolver = Resolver(WeightRule.from_records(known.records, threshold=threshold))
     schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")

@@ -106,6 +106,11 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, odd_dir, tm
     assert 50 <= datasets.load(spark, f"{tmp_path}/result").agg(F.min("weight")).first()[0] < 55
 
 
+def test_a_later_reporting_period_admits_later_birth_dates(spark, odd_dir, tmp_path):
+    cli.main(["prepare_existing_labs", odd_dir, "--out-dir", str(tmp_path), "--as-of", "2021-12-31"], spark)
+    assert datasets.load(spark, f"{tmp_path}/result").selectExpr("string(max(dob))").first()[0] == "2021-09-01"
+
+
 def test_the_command_line_shows_a_result_that_it_does_not_save(spark, odd_dir, capsys):
     cli.main(["standardize_sex", odd_dir], spark)
     assert "|obx_id|msh_id|" in capsys.readouterr().out

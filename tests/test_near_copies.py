@@ -33,7 +33,8 @@ def controls_dir(tmp_path_factory):
         own = {"row_id": 10_000 + n, "medrec": f"C{n // 2 if n < 20 else n}", "phonenumber": f"291777{n % 140:04d}"}
         tables["clean_labs"].append({**control, **(full if n % 3 else {}), **own, "received_at": made_up.START})
     for n in range(40):
-        tables["registry_cases"].append({**case, **(located if n % 2 else {}), "case_pk": -n - 1, "medrec": f"C{9 * n}"})
+        own = {"case_pk": -n - 1, "medrec": f"C{9 * n}"}
+        tables["registry_cases"].append({**case, **(located if n % 2 else {}), **own})
     return made_up.write_tables(tmp_path_factory.mktemp("controls"), tables)
 
 

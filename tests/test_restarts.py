@@ -4,8 +4,9 @@ from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
+from idweave.operators.resolution import with_people
 from idweave.plans import handover, handover_sql, inputs_sql, linkage, linkage_sql, weekly
 from idweave.runtime import small_table
 from idweave.schema import TABLES, MissingColumnsError
@@ -47,6 +48,21 @@ def test_linkage_goes_on_from_its_saved_feeds(spark, odd_dir, empty_dir, tmp_pat
     assert_same_rows(datasets.load(spark, f"{tmp_path}/linked_new"), linked)
     with pytest.raises(ValueError, match="another folder"):
         linkage.link_then_dedup(spark, odd_dir, str(tmp_path), threshold=30)
+    with pytest.raises(ValueError, match="another folder"):
+        linkage.link_then_dedup(spark, odd_dir, str(tmp_path), as_of=date(2022, 1, 1))
+
+
+def test_a_result_that_saved_assignments_lack_is_not_silently_dropped(spark):
+    records = small_table(spark, [("1_1", None), ("2_1", None)], "row_id string, neg_pid string")
+    assigned = small_table(spark, [("1_1", "P1", "linked")], "row_id string, neg_pid string, status string")
+    with pytest.raises(SparkRuntimeException, match="2_1; use another folder"):
+        with_people(records, assigned).collect()
+
+
+def test_a_link_stream_refuses_to_go_on_under_another_threshold(spark, odd_dir, tmp_path):
+    datasets.pin_settings(spark, str(tmp_path), {"threshold": 30})
+    with pytest.raises(ValueError, match="another folder"):
+        linking.stream_link_to_existing(spark, odd_dir, str(tmp_path))
 
 
 def test_linkage_survives_losing_all_that_the_executors_hold(spark, odd_dir, tune, monkeypatch):
