@@ -86,6 +86,15 @@ def track_links(
     return links.read(results.sparkSession)
 
 
+def _new_edges(resolver: Resolver, arrived: DataFrame, partners: DataFrame) -> DataFrame:
+    """Edges from the arrived records to the ``group_id`` of their matches among ``partners``, which include them."""
+    new = RecordSet.of(arrived)
+    if not Blocks(arrived).is_crowded:
+        return resolver.edges(new, RecordSet.of(partners, "group_id"))
+    # A record on both sides of one join would share every value with itself, and near copies would not collapse.
+    return resolver.edges(new).union(resolver.edges(new, RecordSet.of(partners.where("NOT is_new"), "group_id")))
+
+
 def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``person_groups`` current: each record's ``group_id``, the smallest ``row_id`` it is chained to.
 
@@ -105,7 +114,7 @@ def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every
         earlier = seen.read(spark, before=batch_id).join(dates, dates.columns, "left_semi").join(held, "row_id")
         partners = checkpoint(arrived.unionByName(earlier))
 
-        edges = Resolver(rule).edges(RecordSet.of(arrived), RecordSet.of(partners, "group_id")).select("a", "b")
+        edges = _new_edges(Resolver(rule), arrived, partners).select("a", "b")
         merged = named_groups(connected_components(edges)).selectExpr("node AS group_id", "group_id AS merged_id")
         changed = lookup(partners, merged, ["group_id"], "left").where("is_new OR merged_id != group_id")
         groups.upsert(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)

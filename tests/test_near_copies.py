@@ -14,6 +14,7 @@ from idweave.operators.comparison import BY_CONTAINMENT, Comparison
 from idweave.operators.near_copies import without_lone_values
 from idweave.plans import inputs, people, weighting
 from idweave.runtime import concurrently
+from idweave.streaming import linking
 from tests import made_up
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -56,8 +57,14 @@ def test_collapsing_near_copies_changes_no_row(spark, controls_dir, tune):
         assert_same_rows(job(spark, controls_dir), sql_rows(EXPECTED[job], controls_dir))
 
     tune()
-    jobs = people.person_group_conflicts, people.lab_person_groups, people.link_labs_to_registry
-    concurrently(spark, *(partial(check, job) for job in (*jobs, weighting.weight_histogram)))
+    jobs = (
+        people.person_group_conflicts,
+        people.lab_person_groups,
+        people.link_labs_to_registry,
+        weighting.weight_histogram,
+        linking.stream_person_groups,
+    )
+    concurrently(spark, *(partial(check, job) for job in jobs))
 
 
 @pytest.fixture
