@@ -1,4 +1,4 @@
-"""One comparable spelling for personal names, and the names that stand for nobody."""
+"""Standard spellings and sound codes of people's names."""
 
 import string
 import unicodedata

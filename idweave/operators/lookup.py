@@ -5,31 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.runtime import small_table
+from idweave.runtime import checkpoint
 from idweave.tuning import Tuning
 
 # Only this many keys are spread, which bounds what is broadcast. Any other holds less than that part of the rows.
 MAX_HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has each short ``key`` at most once; ``how`` is inner or a left join.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", counted_in: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has each short ``key`` once or a few times; ``how`` is inner or a left join.
 
-    The rows of a hot key are dealt to several tasks, each of which gets a copy of the key's row of ``table``.
+    The rows of a hot key are dealt to several tasks, each of which gets a copy of the key's rows of ``table``.
     Adaptive execution would do the same, but not where an aggregate on that key precedes or follows the join.
+    If a column of ``table`` says how many rows have the key, naming it as ``counted_in`` saves a pass over ``rows``.
     """
     per_task = Tuning.of(rows.sparkSession).rows_per_task
-    sizes = rows.groupBy(*key).agg(F.expr(f"ceil(count(*) / {per_task}) AS _slices"))
-    hot_keys = sizes.where("_slices > 1").orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS).collect()
-    if not hot_keys:
+    sizes = table.select(*key, F.col(counted_in).alias("count")) if counted_in else rows.groupBy(*key).count()
+    hot = sizes.select(*key, F.ceil(F.col("count") / per_task).alias("_slices")).where("_slices > 1")
+    if hot.isEmpty():
         return rows.join(table, list(key), how)
 
-    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, sizes.schema.toDDL()))
+    hottest = F.broadcast(checkpoint(hot.orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS)))
 
-    def sliced(side: DataFrame, choice: str) -> DataFrame:
-        counted = side.join(hot, list(key), "left").fillna(1, ["_slices"])
-        return counted.withColumn("_slice", F.expr(choice)).drop("_slices")
+    def sliced(side: DataFrame) -> DataFrame:
+        return side.join(hottest, list(key), "left").fillna(1, ["_slices"])
 
-    # The partition tells even identical rows apart and, unlike a row's place in it, is the same on a retry.
-    rows, table = sliced(rows, "spark_partition_id() % _slices"), sliced(table, "explode(sequence(0, _slices - 1))")
+    # The values spread rows that share a partition, and the partition spreads identical rows.
+    # Unlike a row's place in its partition, both are the same on a retry.
+    salt = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if "map<" not in kind))
+    rows = sliced(rows).withColumn("_slice", F.pmod(salt, "_slices")).drop("_slices")
+    table = sliced(table).withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))")).drop("_slices")
     return rows.join(table, [*key, "_slice"], how).drop("_slice")

@@ -34,16 +34,27 @@ def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
         reader.close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON file; fail if the path is taken."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and the folder that Spark would assume for it spelled out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file; fail if the path is taken."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small JSON file; fail if the path is taken."""
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file."""
     system, location = _locate(spark, path)
