@@ -1,4 +1,4 @@
-"""Standard spellings and sound codes of people's names."""
+"""One comparable spelling for people's names, and the names that stand for nobody."""
 
 import string
 import unicodedata
