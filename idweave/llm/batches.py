@@ -1,14 +1,12 @@
 """Working on Arrow batches of texts inside a task, a bounded number of bytes at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BYTES_AT_A_TIME = 4 << 20
-
 _SEPARATOR_BEYOND_ASCII = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _IS_WORD_BYTE = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
@@ -19,10 +17,10 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(before // limit, prepend=-1)).tolist(), len(sizes)])
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes in their column ``text``. No text is split."""
+def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``n_bytes`` in their column ``text``. No text is split."""
     for batch in batches:
-        for first, last in runs_within(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_A_TIME):
+        for first, last in runs_within(pc.binary_length(batch["text"]).to_numpy(), n_bytes):
             yield batch.slice(first, last - first)
 
 

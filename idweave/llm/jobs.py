@@ -4,20 +4,26 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import as_list
-from idweave.llm.corpus import read_documents
+from idweave.llm.corpus import read_corpus_table, read_documents
+from idweave.llm.decontamination import find_leaks, questions_and_answers
 from idweave.llm.exact_dedup import find_copies
+from idweave.llm.identifiers import DETECTORS
 from idweave.llm.minhash import MinHash
 from idweave.llm.near_dedup import find_near_copies
 from idweave.llm.packing import Packed, pack
+from idweave.llm.sanitization import TERM_KIND, sanitize
 from idweave.llm.shards import write_shards
+from idweave.llm.subwords import SubwordClassifier
 from idweave.llm.token_counts import count_tokens
+from idweave.llm.toxicity import toxicity_score, train_toxicity
 from idweave.runtime import new_folder
 
 END_ID = 1
+TOXICITY_THRESHOLD = 0.3
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +73,60 @@ def training_shards(
     """Pack the documents and save them under ``shards`` in the shuffled order of ``epoch``; gives their index."""
     packed = pack(read_documents(spark, data_dir), end_id, length, tokenizer_path)
     return write_shards(packed, f"{out_dir or new_folder(spark, 'training')}/shards", key=f"epoch {epoch}")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test items as questions and answers."""
+    return questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives test items away; if so which, and how much of their questions and answers."""
+    leak = F.struct("item_id", "score", "question_overlap", "answer_overlap")
+    found = find_leaks(read_documents(spark, data_dir), benchmark_items(spark, data_dir))
+    by_document = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(leak)).alias("leaks")).toDF("leaking", "leaks")
+    ids = read_corpus_table(spark, data_dir, "documents").select("doc_id")
+    return ids.join(by_document, F.expr("doc_id <=> leaking"), "left").select(
+        "doc_id",
+        F.isnotnull("leaks").alias("contaminated"),
+        F.coalesce(F.array_size("leaks"), F.lit(0)).alias("n_items"),
+        F.coalesce(F.array_max("leaks.score"), F.lit(0.0)).alias("best_score"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, with their spans and those of the words that would give them away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    kinds = [detector.kind for detector in DETECTORS]
+    return sanitize(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        F.size(of_kinds(TERM_KIND)).cast("long").alias("n_terms"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` is in the quarter whose labels are kept for measuring the toxicity model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """The model learned from the labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
+    """Each document's probability of being toxic, the verdict at ``threshold``, and whether it was held out."""
+    score = toxicity_score(spark, toxicity_model(spark, data_dir))
+    scored = read_documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
