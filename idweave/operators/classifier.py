@@ -1,5 +1,6 @@
 """The supervised match model: bagged decision trees (Breiman, 1996) on the scores of labelled pairs."""
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,8 +19,6 @@ DEFAULT_SEED = 412
 # The deepest tree that Spark grows, which stands in for no pruning.
 MAX_DEPTH = 30
 
-# Identical examples beyond this many are bundled into this many weighted rows.
-BUNDLES = 64
 TRAINING_ROWS_PER_TASK = 25_000
 MIN_TRAINING_TASKS = 4
 
@@ -49,6 +48,12 @@ class MatchModel:
         """Each feature's share of the impurity that the trees' splits remove; None without a forest."""
         return self.forest.featureImportances.toArray().tolist() if self.forest else [None] * len(self.features)
 
+    def digest(self) -> str:
+        """A hash of the features and the trees, which saving and loading do not change."""
+        # The first line names the forest by an id that is drawn at random.
+        trees = self.forest.toDebugString.partition("\n")[2] if self.forest else ""
+        return hashlib.sha256(f"{self.features}{trees}".encode()).hexdigest()
+
     def cut_points(self, feature: str) -> list[float]:
         """The values, in order, at which some tree splits a feature: up to the value, or above it."""
         split = rf"feature {self.features.index(feature)} <= ([^)]+)\)"
@@ -58,31 +63,29 @@ class MatchModel:
 def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> MatchModel:
     """Fit a model to pairs with ``is_match`` 0 or 1. Missing scores count as 0.
 
-    Most examples repeat a common pattern. The copies of one are merged into a few equal bundles that carry
-    their full weight, and the bootstrap resamples those. So the trees' many passes read a table that stops
-    growing with the examples. Its fixed layout also makes the model independent of their order.
+    Each tree's bootstrap resamples all the examples one by one. They are first counted and dealt out again in a
+    layout that follows from their values alone, so the model does not depend on their order or partitioning.
     """
-    counted = examples.fillna(0, list(features)).groupBy(*features, "is_match").agg(F.count("*").alias("n"))
-    counted = checkpoint(counted.withColumn("n_bundles", F.expr(f"least(n, {BUNDLES})")))
-    n_rows = counted.agg(F.sum("n_bundles")).first()[0]
+    values = [*features, "is_match"]
+    counted = checkpoint(examples.fillna(0, list(features)).groupBy(*values).agg(F.count("*").alias("n")))
+    n_rows = counted.agg(F.sum("n")).first()[0]
     if not n_rows:
         return MatchModel(tuple(features), None)
 
-    identity = [*features, "is_match", "bundle"]
+    n_tasks = max(MIN_TRAINING_TASKS, n_rows // TRAINING_ROWS_PER_TASK)
     rows = (
-        counted.selectExpr("*", "explode(sequence(1, n_bundles)) AS bundle")
-        .repartition(max(MIN_TRAINING_TASKS, n_rows // TRAINING_ROWS_PER_TASK), *identity)
-        .sortWithinPartitions(*identity)
+        counted.withColumn("hand", F.expr(f"explode(sequence(1, least(n, {n_tasks})))"))
+        .repartitionById(n_tasks, F.pmod(F.hash(*values) + F.col("hand"), F.lit(n_tasks)).cast("int"))
+        .sortWithinPartitions(*values)
+        .withColumn("copy", F.expr(f"explode(sequence(hand, n, {n_tasks}))"))
         .select(
             _feature_vector(features).alias("_features", metadata={"ml_attr": {"num_attrs": len(features)}}),
             # Declaring both classes keeps a vote for each even if the examples hold only one.
             F.col("is_match").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.expr("n / n_bundles AS weight"),
         )
     )
     bagging = RandomForestClassifier(
         featuresCol="_features",
-        weightCol="weight",
         rawPredictionCol="_votes",
         probabilityCol="",
         predictionCol="",

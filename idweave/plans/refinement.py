@@ -4,6 +4,7 @@ Labels are the scarce resource, so each cycle asks only about the pairs that the
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,14 +28,6 @@ from idweave.sources.tables import read_table
 # Takes a review sheet and returns the verdicts given on it, with the columns of the pair_reviews table.
 ReviewDesk = Callable[[DataFrame], DataFrame]
 
-# A mistake on a common pattern costs most, so a pattern's quota of labels is the square root of its number of
-# pairs, within these bounds.
-SMALLEST_QUOTA = EXAMPLES_PER_PATTERN
-LARGEST_QUOTA = 64
-
-# The first cycle asks about a quota of pairs. Each later one raises the total for open patterns by this factor.
-GROWTH = 4
-
 # A pattern is doubtful while the model's mean score on its labelled pairs lies in this range.
 DOUBTFUL_SCORES = (0.1, 0.9)
 
@@ -44,16 +37,30 @@ _PROGRESS_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class ReviewBudget:
+    """How many labels to ask for.
+
+    A mistake on a common pattern costs most, so a pattern's quota is the square root of its number of pairs, from
+    ``smallest_quota`` to ``largest_quota``. The first cycle asks about a quota of pairs, and each later one raises
+    the total for the patterns that are still open by the factor ``growth``.
+    """
+
+    smallest_quota: int = EXAMPLES_PER_PATTERN
+    largest_quota: int = 64
+    growth: int = 4
+
+
 def _examples(records: DataFrame, verdicts: DataFrame) -> DataFrame:
     compared = BY_EDIT_SIMILARITY.compare(labels.labelled_pairs(records, verdicts))
     return compared.select(*PAIR_IDS, "is_match", "bits", *FEATURES)
 
 
-def _queue(records: DataFrame, n_cycles: int, seed: int) -> DataFrame:
+def _queue(records: DataFrame, budget: ReviewBudget, n_cycles: int, seed: int) -> DataFrame:
     """All the pairs that could be asked about, from one pass over the candidates, with the cycle they are ``due``."""
-    drawn = draw_per_pattern(Blocks(records), EXACT, LARGEST_QUOTA * GROWTH ** (n_cycles - 1), seed)
-    quota = F.expr(f"least(greatest(sqrt(pattern_pairs), {SMALLEST_QUOTA}), {LARGEST_QUOTA})")
-    due = F.coalesce(*(F.when(F.col("pick") <= quota * GROWTH**n, n + 1) for n in range(n_cycles)))
+    drawn = draw_per_pattern(Blocks(records), EXACT, budget.largest_quota * budget.growth ** (n_cycles - 1), seed)
+    quota = F.expr(f"least(greatest(sqrt(pattern_pairs), {budget.smallest_quota}), {budget.largest_quota})")
+    due = F.coalesce(*(F.when(F.col("pick") <= quota * budget.growth**n, n + 1) for n in range(n_cycles)))
     return checkpoint(drawn.select(*PAIR_IDS, "bits", quota.alias("quota"), due.alias("due")).dropna())
 
 
@@ -81,6 +88,7 @@ def refine_model(
     target_f1: float,
     max_cycles: int,
     seed: int = DEFAULT_SEED,
+    budget: ReviewBudget = ReviewBudget(),
 ) -> DataFrame:
     """Label pairs of ``records`` and retrain until F1 on the ``held_out`` examples reaches ``target_f1``.
 
@@ -90,7 +98,7 @@ def refine_model(
     """
     if max_cycles < 1:
         raise ValueError("At least one cycle is needed")
-    waiting = _queue(records, max_cycles, seed)
+    waiting = _queue(records, budget, max_cycles, seed)
 
     progress, verdicts = [], None
     for cycle_no in range(1, max_cycles + 1):
@@ -119,10 +127,14 @@ def review_retrain_cycle(
     target_f1: float = 0.96,
     max_cycles: int = 3,
     seed: int = DEFAULT_SEED,
+    smallest_quota: int = ReviewBudget.smallest_quota,
+    largest_quota: int = ReviewBudget.largest_quota,
+    growth: int = ReviewBudget.growth,
 ) -> DataFrame:
     """Refine the match model in cycles, answering each review sheet from the recorded verdicts.
 
     A pair that nobody has reviewed comes back unanswered. Three in ten birth dates are held out to measure on.
+    The quotas bound how many pairs of one pattern the first cycle sends; each later cycle may send ``growth`` times more.
     """
     out_dir = out_dir or new_folder(spark, "refine")
     labs = inputs.labs_to_compare(spark, data_dir)
@@ -133,7 +145,8 @@ def review_retrain_cycle(
     def recorded_verdicts(sheet: DataFrame) -> DataFrame:
         return reviews.join(sheet, list(PAIR_IDS), "left_semi")
 
-    return refine_model(labs.where(in_training), recorded_verdicts, held_out, out_dir, target_f1, max_cycles, seed)
+    records, budget = labs.where(in_training), ReviewBudget(smallest_quota, largest_quota, growth)
+    return refine_model(records, recorded_verdicts, held_out, out_dir, target_f1, max_cycles, seed, budget)
 
 
 JOBS = (review_retrain_cycle,)

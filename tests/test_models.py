@@ -246,3 +246,20 @@ def test_a_folds_own_labels_play_no_part_in_its_predictions(spark):
     flipped = first.selectExpr("id", "block", "x", "y", "IF(fold_no = 1, 1 - is_match, is_match) AS is_match")
     second = predict_out_of_fold(flipped, ["x", "y"], "block", seed=1, n_folds=2)
     assert_same_rows(*(rows.where("fold_no = 1").select("id", "match_score") for rows in (first, second)), 0)
+
+
+@pytest.mark.parametrize("seed", [412, 1, 2, 3])
+def test_a_slim_majority_among_many_equal_examples_is_found(spark, seed):
+    examples = spark.range(40_000).selectExpr("1D AS x", "int(id < 20200) AS is_match")
+    scored = train(examples, ["x"], seed).score(examples).first()
+    assert scored.prediction == 1 and scored.match_score == pytest.approx(0.505, abs=0.002)
+
+
+def test_the_leave_one_out_error_is_that_of_leaving_each_pair_out(spark, sample_dir, tmp_path, candidates, labels):
+    by_pattern = defaultdict(list)
+    for ids, label in labels.items():
+        by_pattern[candidates[ids]["pattern"]].append(label)
+    wrong = [(2 * (sum(own) - label) > len(own) - 1) != label for own in by_pattern.values() for label in own]
+    validation.leave_one_out_patterns(spark, sample_dir, str(tmp_path))
+    (report,) = datasets.load(spark, f"{tmp_path}/leave_one_out_error").collect()
+    assert tuple(report) == pytest.approx((len(wrong), sum(wrong), np.mean(wrong)))
