@@ -1,7 +1,8 @@
 """The pairs of a block whose texts are related without being equal, found by equality joins on substrings.
 
 Both joins are exact. They relate each block's distinct texts first and bring in the records afterwards.
-Within one table, the record with the shorter text comes first.
+Within one table, the record with the shorter text comes first. No text is cut, and a long one, such as a note
+pasted into a name field, becomes a number of rows that is at most in proportion to its length.
 """
 
 from collections.abc import Callable
@@ -9,10 +10,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.blocking import Blocks
+from idweave.operators.blocking import Blocks, Screen
 from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
 
+# Longer texts are searched for inside others by this many of their first characters.
+LONGEST_NEEDLE = 32
+
+# The segments of a text grow with the cube of its length, so longer ones are compared by length instead.
+LONGEST_SEGMENTED = 40
+
+# A bit for each of 32 classes of characters that a text has, and another for each that it has twice.
+_LETTERS = """aggregate(
+    transform(split(text, ''), letter -> shiftleft(1L, ascii(letter) % 32)),
+    0L,
+    (seen, bit) -> seen | bit | shiftleft(seen & bit, 32))"""
+
+# An edit takes at most one of those bits from the longer text, so most strangers are told apart by two integers.
+_LETTER_SCREEN = Screen("letters", "letters", "bit_count(_digest_2 & ~_digest_1) <= k_2")
+
 
 def _most_edits(length: str, similarity: float | str) -> str:
     # The margin keeps a whole number from being rounded down by the binary fraction.
@@ -31,14 +47,20 @@ def nested_pairs(blocks: Blocks, field: str) -> DataFrame:
     block = blocks.common_fields
 
     def relate(shorter: DataFrame, longer: DataFrame) -> DataFrame:
-        lengths = [length for (length,) in shorter.select(F.length("text")).distinct().collect()]
+        needles = shorter.selectExpr("*", f"left(text, {LONGEST_NEEDLE}) AS needle")
+        lengths = [length for (length,) in needles.select(F.length("needle")).distinct().collect()]
+        wholes = longer.selectExpr(*block, "xxhash64(text) AS whole_hash", "text AS whole")
         substrings = (
-            longer.withColumn("size", F.explode(F.lit(lengths).cast("array<int>")))
-            .where("size < length(text)")
-            .selectExpr("*", "explode(sequence(1, length(text) - size + 1)) AS start")
-            .selectExpr(*block, "substring(text, start, size) AS text", "text AS whole")
+            wholes.selectExpr("*", f"explode(regexp_extract_all(whole, '(?s)(?=(.{{1,{LONGEST_NEEDLE}}})).')) AS rest")
+            .withColumn("size", F.explode(F.lit(lengths).cast("array<int>")))
+            .where("size <= length(rest)")
+            .selectExpr(*block, "left(rest, size) AS needle", "whole_hash")
         )
-        return lookup(substrings, shorter, shorter.columns, "left_semi")
+        found = lookup(substrings, needles.select(*block, "needle").distinct(), [*block, "needle"], "left_semi")
+        holders = checkpoint(found.distinct().join(wholes, [*block, "whole_hash"]).where("needle != whole"))
+        pairs = Blocks(needles, holders, [(*block, "needle")]).pairs()
+        nested = pairs.where("text_1 != whole_2 AND contains(whole_2, text_1)")
+        return nested.select(*(f"{name}_1" for name in block), "text_1", "whole_2")
 
     return _pairs_of_related_texts(blocks, field, relate)
 
@@ -48,30 +70,42 @@ def near_pairs(blocks: Blocks, field: str, similarity: float) -> DataFrame:
 
     A text that may be k edits away is cut into k + 1 segments. Some segment i is then untouched, with at most
     i edits before it and k - i after it, which tells where in the shorter text to look for it (Li et al., 2011).
+    The few long texts are simply compared with all that are about as long.
     """
     block = blocks.common_fields
+    entry = (*block, "text", "letters", "k")
 
     def segments(texts: DataFrame, sizes: str, shifts: str) -> DataFrame:
         """Each text under the key of every segment that it could share with a text of one of ``sizes``."""
         return (
-            texts.selectExpr("*", "length(text) AS own")
+            texts.selectExpr("*", "length(text) AS own", f"{_LETTERS} AS letters")
+            .where(f"own <= {LONGEST_SEGMENTED}")
             .selectExpr("*", f"explode({sizes}) AS size")
             .selectExpr("*", f"{_most_edits('size', similarity)} AS k")
-            .where("k > 0 AND size - own <= k")
+            .where(f"k > 0 AND size - own <= k AND size <= {LONGEST_SEGMENTED}")
             .selectExpr("*", "explode(sequence(0, k)) AS i")
             .selectExpr("*", "i * size DIV (k + 1) AS start", "(i + 1) * size DIV (k + 1) AS stop")
             .selectExpr("*", f"explode({shifts}) AS shift")
-            .selectExpr(*block, "text", "xxhash64(size, i, substr(text, start + shift + 1, stop - start)) AS segment")
+            .selectExpr(*entry, "xxhash64(size, i, substr(text, start + shift + 1, stop - start)) AS segment")
         )
 
+    def length_bands(texts: DataFrame, largest: str) -> DataFrame:
+        """Each text under the binary logarithm of every long size from its own length to ``largest``."""
+        bands = f"explode(sequence(floor(log2(length(text))), floor(log2({largest})))) AS segment"
+        measured = texts.selectExpr("*", f"{_LETTERS} AS letters", f"{_most_edits('length(text)', similarity)} AS k")
+        return measured.where(f"{largest} > {LONGEST_SEGMENTED}").selectExpr(*entry, bands)
+
     def relate(shorter: DataFrame, longer: DataFrame) -> DataFrame:
         sizes = f"sequence(own, int(own / {similarity}D) + 1)"
         shifts = "sequence(greatest(-i, own - size - (k - i)), least(i, own - size + (k - i)))"
-        sides = [segments(shorter, sizes, shifts), segments(longer, "array(own)", "array(0)")]
+        sides = [
+            segments(shorter, sizes, shifts).union(length_bands(shorter, f"length(text) / {similarity}D + 1")),
+            segments(longer, "array(own)", "array(0)").union(length_bands(longer, "length(text)")),
+        ]
         return (
             Blocks(*sides, keys=[(*block, "segment")])
-            .pairs()
-            .where("length(text_1) < length(text_2) OR text_1 < text_2")
+            .pairs(screen=_LETTER_SCREEN)
+            .where("length(text_1) < length(text_2) OR length(text_1) = length(text_2) AND text_1 < text_2")
             .where(at_least_similar("text", similarity))
             .select(*(f"{name}_1" for name in block), "text_1", "text_2")
         )
