@@ -3,116 +3,176 @@
 Weights depend on nothing but the pattern, so histograms, thresholds and parameter estimates all need
 only this table, which has at most two to the power of the number of fields as rows.
 
-Ordinary blocks are joined and counted on the spot. In a crowded block nearly every pair is two
-strangers who agree on nothing except broad fields such as sex or county. Those are counted from group
-sizes. Only the few pairs that share a narrow field, such as a surname, are ever formed.
+Ordinary blocks are joined and counted on the spot. In a crowded block nearly every pair is two strangers who
+share nothing but frequent values: a sex, a county, a common surname. Those pairs are counted from group sizes.
+Only pairs that share a rare value are ever formed. A value is frequent once more than the square root of the
+block's profiles hold it, so the pairs formed grow with the block's size to the power 1.5 and not its square.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.comparators import containment
-from idweave.operators.blocking import Blocks, Key
+from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import Comparison
 from idweave.operators.copies import profile_blocks, record_pairs
 from idweave.operators.lookup import lookup
 from idweave.operators.near_copies import without_lone_values
 from idweave.operators.text_joins import nested_pairs
-from idweave.runtime import concurrently
+from idweave.runtime import checkpoint, concurrently
 
-# Counting from group sizes takes one grouping for each subset of the broad fields.
-MAX_BROAD_FIELDS = 7
+# Whose pairs a count is about, where they are counted apart: a record or profile of one side, and its copies.
+_HOLDER = ("side", "holder", "copies")
 
+# Inclusion and exclusion multiplies rows with every field, so they are summed up again after this many.
+_FIELDS_PER_PASS = 6
 
-def pattern_counts(blocks: Blocks, comparison: Comparison, by: Sequence[str] = ()) -> DataFrame:
-    """One row per pattern that occurs: ``bits``, ``pattern``, its scores as 0 or 1, and ``n_pairs``.
 
-    Between two tables, ``by`` may name further columns of the first, to count the pairs of each value apart.
-    """
-    if by and blocks.right is None:
-        raise ValueError("Only pairs between two tables can be counted by columns of the first")
-
-    def count_directly(part: Blocks) -> DataFrame:
-        return _count(comparison.compare(part.pairs()).withColumn("n_pairs", F.lit(1)), by)
+def pattern_counts(blocks: Blocks, comparison: Comparison) -> DataFrame:
+    """One row per pattern that occurs: ``bits``, ``pattern``, its scores as 0 or 1, and ``n_pairs``."""
+    first, *others = _Census(comparison).parts(blocks)
+    return comparison.spell_out(_summed(reduce(DataFrame.unionByName, others, first)) if others else first)
 
-    # Nothing is known about where any other comparator agrees, so all pairs have to be put to it.
-    if not blocks.is_crowded or list(comparison.comparators.values()) not in ([], [containment]):
-        return comparison.spell_out(count_directly(blocks))
 
-    ordinary, crowded = blocks.split_crowded()
-    counts, terms = concurrently(
-        blocks.left.sparkSession, lambda: count_directly(ordinary), lambda: _crowded_terms(crowded, comparison, by)
+def pattern_reach(blocks: Blocks, comparison: Comparison) -> DataFrame:
+    """Between two tables, each pattern's ``bits``, ``n_pairs``, and ``n_left`` and ``n_right`` records in those pairs."""
+    parts = (part.drop("holder") for part in _Census(comparison, _HOLDER).parts(blocks))
+    return reduce(DataFrame.unionByName, parts).groupBy("bits").agg(
+        F.expr("sum(n_pairs) FILTER (WHERE side = 1) AS n_pairs"),
+        F.expr("sum(copies) FILTER (WHERE side = 1) AS n_left"),
+        F.expr("sum(copies) FILTER (WHERE side = 2) AS n_right"),
     )
-    totals = reduce(DataFrame.unionByName, terms, counts).groupBy(*by, "bits").agg(F.sum("n_pairs").alias("n_pairs"))
-    return comparison.spell_out(totals.where("n_pairs > 0"))
-
 
-def _count(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    return pairs.groupBy(*(f"{name}_1" for name in by), "bits").sum("n_pairs").toDF(*by, "bits", "n_pairs")
 
-
-def _crowded_terms(crowded: Blocks, comparison: Comparison, by: Sequence[str]) -> list[DataFrame]:
-    """Tables of signed counts that add up to the crowded blocks' pattern counts.
-
-    The first counts every pair as if it agreed on broad fields only. Each further one takes the pairs for
-    which that is not the whole truth off the pattern that they were counted under and adds them to a truer one.
-    """
-    block = crowded.common_fields
-    profiles = profile_blocks(without_lone_values(crowded, comparison, by), comparison.fields, by)
-    _, partners = profiles.partners_by_field([name for name in comparison.fields if name not in block])
-    ranked = sorted(partners, key=partners.get, reverse=True)
-    broad = [name for name in ranked[:MAX_BROAD_FIELDS] if partners[name] > crowded.tuning.affordable]
-    narrow = [(name,) for name in ranked if name not in broad]
-    counted_bits = comparison.bits_of([*block, *broad])
-
-    def move(pairs: DataFrame, source: str, target: str) -> DataFrame:
-        counts = _count(Comparison(comparison.fields).compare(pairs).withColumn("n_pairs", record_pairs(profiles)), by)
-        return counts.selectExpr(*by, f"stack(2, {source}, -n_pairs, {target}, n_pairs) AS (bits, n_pairs)")
-
-    steps = [lambda: _count_from_group_sizes(profiles, comparison, broad, by)]
-    if narrow:
-        steps.append(lambda: move(profiles.narrowed(narrow).pairs(with_self=True), f"bits & {counted_bits}", "bits"))
-    if comparison.comparators:
-        (nested,) = comparison.comparators
-        steps.append(lambda: move(nested_pairs(profiles, nested), "bits", f"bits | {comparison.bit(nested)}"))
-    return concurrently(crowded.left.sparkSession, *steps)
-
-
-def _count_from_group_sizes(
-    profiles: Blocks, comparison: Comparison, broad: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """Count all pairs by which of the broad fields they agree on.
-
-    Grouping by a subset of the fields tells how many pairs agree on at least that subset. Inclusion and
-    exclusion turns that into how many agree on exactly that subset.
+def _summed(counts: DataFrame) -> DataFrame:
+    keys = [name for name in counts.columns if name != "n_pairs"]
+    return counts.groupBy(*keys).agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs != 0")
+
+
+@dataclass(frozen=True)
+class _Census:
+    """Counts ``n_pairs`` by ``bits`` and by the columns ``by``, which are ``_HOLDER`` or none."""
+
+    comparison: Comparison
+    by: Sequence[str] = ()
+
+    def parts(self, blocks: Blocks) -> list[DataFrame]:
+        """The counts of all blocks, or those of the ordinary and of the crowded ones."""
+        # Nothing is known about where any other comparator agrees, so all pairs have to be put to it.
+        if not blocks.is_crowded or list(self.comparison.comparators.values()) not in ([], [containment]):
+            return [self._of_listed(blocks)]
+        ordinary, crowded = blocks.split_crowded()
+        spark = blocks.left.sparkSession
+        return concurrently(spark, partial(self._of_listed, ordinary), partial(self._of_crowded, crowded))
+
+    def _of_listed(self, blocks: Blocks) -> DataFrame:
+        pairs = self.comparison.compare(blocks.pairs()).selectExpr("*", "1L AS copies_1", "1L AS copies_2")
+        return self._count(pairs, F.lit(1), blocks.id_column)
+
+    def _count(self, pairs: DataFrame, n_pairs: Column, id_column: str) -> DataFrame:
+        both_sides = f"stack(2, 1, {id_column}_1, copies_1, 2, {id_column}_2, copies_2) AS ({', '.join(_HOLDER)})"
+        return _summed(pairs.select(*([F.expr(both_sides)] if self.by else []), "bits", n_pairs.alias("n_pairs")))
+
+    def _of_crowded(self, crowded: Blocks) -> DataFrame:
+        """The sum of several tables of signed counts.
+
+        The first counts every pair as if it agreed on frequent values only. Each further one takes the pairs for
+        which that is not the whole truth off the pattern that they were counted under and adds them to a truer one.
+        """
+        comparison, block = self.comparison, crowded.common_fields
+        bits = {name: comparison.bit(name) for name in comparison.fields if name not in block}
+        profiles = _with_frequent(profile_blocks(without_lone_values(crowded, comparison), comparison.fields), bits)
+
+        def move(pairs: DataFrame, source: str, target: str) -> DataFrame:
+            moves = pairs.withColumn("identical", comparison.identical_bits())
+            moves = moves.selectExpr("*", f"stack(2, {source}, -1, {target}, 1) AS (bits, sign)")
+            return self._count(moves, F.col("sign") * record_pairs(profiles), "profile")
+
+        def sharing_rare_values() -> DataFrame:
+            rare = {f"rare_{name}": F.expr(f"IF(frequent & {bit} = 0, true, NULL)") for name, bit in bits.items()}
+            marked = profiles.with_sides([side.withColumns(rare) for side in profiles.sides])
+            pairs = marked.narrowed(list(zip(bits, rare))).pairs(with_self=True)
+            return move(pairs, f"identical & (frequent_1 | {comparison.bits_of(block)})", "identical")
+
+        steps = [partial(self._from_group_sizes, profiles, bits), *([sharing_rare_values] if bits else [])]
+        for name in comparison.comparators:
+            steps.append(lambda: move(nested_pairs(profiles, name), "identical", f"identical | {comparison.bit(name)}"))
+        return _summed(reduce(DataFrame.unionByName, concurrently(crowded.left.sparkSession, *steps)))
+
+    def _from_group_sizes(self, profiles: Blocks, bits: dict[str, int]) -> DataFrame:
+        """Count all pairs by the fields in which they share a frequent value.
+
+        Grouping by a subset of a profile's frequent values tells how many pairs share at least that subset.
+        Inclusion and exclusion turns that into how many share exactly that subset.
+        """
+        block = profiles.common_fields
+        in_use = profiles.left.agg(F.bit_or("frequent")).first()[0] or 0
+        bits = {name: bit for name, bit in bits.items() if in_use & bit}
+        groups = [_subsets(side, block, bits).groupBy("bits", "shared").sum("size") for side in profiles.sides]
+        partners = [side.toDF("bits", "shared", "partners") for side in groups]
+
+        def met(side: int, *keep: str) -> DataFrame:
+            own = profiles.sides[side - 1].selectExpr("*", f"{side} AS side", "profile AS holder")
+            found = lookup(_subsets(own, block, bits, *keep), partners[2 - side], ["bits", "shared"])
+            return found.selectExpr(*keep, "bits", "size * partners AS n_pairs")
+
+        if profiles.right is None:
+            counts = partners[0].selectExpr("bits", "partners * (partners - 1) DIV 2 AS n_pairs")
+        else:
+            counts = met(1, *self.by).union(met(2, *self.by)) if self.by else met(1)
+
+        for some_bits in batched(bits.values(), _FIELDS_PER_PASS):
+            counts = _summed(counts)
+            for bit in some_bits:
+                # The pairs that share this field's value were also counted under the subset without it.
+                dropped = f"explode(IF(bits & {bit} = 0, array(0), array(0, {bit}))) AS dropped"
+                signed = "bits - dropped AS bits", "IF(dropped = 0, n_pairs, -n_pairs) AS n_pairs"
+                counts = counts.selectExpr("*", dropped).selectExpr(*self.by, *signed)
+        return counts.withColumn("bits", F.col("bits") + self.comparison.bits_of(block))
+
+
+def _with_frequent(profiles: Blocks, bits: dict[str, int]) -> Blocks:
+    """The profiles with ``frequent``, the bits of the fields whose value is frequent in their block.
+
+    Values are counted by their hash. A collision can only make a rare value count as frequent, which does no harm.
     """
-    block = profiles.common_fields
-    bits = {name: comparison.bit(name) for name in broad}
-    groups = _group_sizes(profiles.left, block, bits, by)
-    if profiles.right is None:
-        n_pairs = "size * (size - 1) DIV 2"
-    else:
-        partners = _group_sizes(profiles.right, block, bits).withColumnRenamed("size", "partners")
-        groups = lookup(groups, partners, ["bits", "shared"])
-        n_pairs = "size * partners"
-
-    counts = groups.groupBy(*by, "bits").agg(F.expr(f"sum({n_pairs}) AS n_pairs"))
-    for bit in bits.values():
-        # The pairs that agree on this field were also counted under the subset without it.
-        counts = counts.withColumn("dropped", F.expr(f"explode(IF(bits & {bit} = 0, array(0), array(0, {bit})))"))
-        counts = counts.selectExpr(*by, "bits - dropped AS bits", "IF(dropped = 0, n_pairs, -n_pairs) AS n_pairs")
-    return counts.withColumn("bits", F.col("bits") + comparison.bits_of(block))
-
-
-def _group_sizes(profiles: DataFrame, block: Key, bits: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
-    """For each subset (``bits``) of the fields: the ``size`` of each group of a block with ``shared`` values in it."""
-    groups = profiles.groupBy(*by, *block, *bits).agg(F.expr("sum(copies) AS size"), F.expr("0L AS bits"))
+    block = ", ".join(profiles.common_fields)
+    # The entry with the bit 0 counts the whole block.
+    hashes = [f"0L, xxhash64({block})", *(f"{bit}L, nvl2({name}, xxhash64({name}), NULL)" for name, bit in bits.items())]
+    entry = f"xxhash64({block}) AS block", f"stack({len(hashes)}, {', '.join(hashes)}) AS (bit, value)"
+    held = [
+        side.selectExpr("profile", f"{number} AS side", *entry).where("value IS NOT NULL")
+        for number, side in enumerate(profiles.sides)
+    ]
+    n_pairs = F.expr(f"double(count_if(side = 0)) * count_if(side = {len(held) - 1}) AS n_pairs")
+    sizes = reduce(DataFrame.union, held).groupBy("block", "bit", "value").agg(n_pairs, F.count("*").alias("n_holders"))
+    sizes = checkpoint(sizes.where(F.col("n_pairs") > 2 * profiles.tuning.affordable * F.col("n_holders")))
+    limits = sizes.where("bit = 0").selectExpr("block", "sqrt(n_pairs) AS rare_up_to")
+    frequent = checkpoint(sizes.join(limits, "block").where("bit != 0 AND n_pairs > rare_up_to"))
+
+    def marked(side: DataFrame, values: DataFrame) -> DataFrame:
+        found = lookup(values, frequent, ["block", "bit", "value"], "left_semi", counted_in="n_holders")
+        masks = found.groupBy("profile").agg(F.bit_or("bit").alias("frequent"))
+        return checkpoint(side.join(masks, "profile", "left").fillna(0, ["frequent"]))
+
+    steps = (partial(marked, *pair) for pair in zip(profiles.sides, held))
+    return profiles.with_sides(concurrently(profiles.left.sparkSession, *steps))
+
+
+def _subsets(profiles: DataFrame, block: Sequence[str], bits: dict[str, int], *keep: str) -> DataFrame:
+    """For each subset (``bits``) of some profiles' frequent values: those ``shared`` values and the profiles' ``size``."""
+
+    def values_in(mask: str) -> list[str]:
+        return [f"IF({mask} & {bit} != 0, {name}, NULL) AS {name}" for name, bit in bits.items()]
+
+    alike = profiles.selectExpr(*dict.fromkeys([*keep, "copies"]), *block, *values_in("frequent"))
+    groups = alike.groupBy(*keep, *block, *bits).agg(F.expr("sum(copies) AS size"), F.expr("0L AS bits"))
     for name, bit in bits.items():
         without_and_with = f"IF({name} IS NULL, array(bits), array(bits, bits | {bit}))"
         groups = groups.withColumn("bits", F.explode(F.expr(without_and_with)))
-    values = [*block, *(f"IF(bits & {bit} != 0, {name}, NULL)" for name, bit in bits.items())]
-    shared = F.expr(f"struct({', '.join(values)}) AS shared")
-    return groups.groupBy(*by, "bits", shared).agg(F.expr("sum(size) AS size"))
+    return groups.selectExpr(*keep, "bits", f"struct({', '.join([*block, *values_in('bits')])}) AS shared", "size")

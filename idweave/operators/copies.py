@@ -33,13 +33,10 @@ def collapse_copies(records: DataFrame, fields: Sequence[str], *aggregates: Colu
     return checkpoint(profiles.agg(F.count("*").alias("copies"), *aggregates))
 
 
-def profile_blocks(blocks: Blocks, fields: Sequence[str], left_fields: Sequence[str] = ()) -> Blocks:
-    """The same blocking of profiles instead of records. Within one table, ask for its pairs ``with_self``.
-
-    Records of the first table that differ in ``left_fields`` are kept apart too.
-    """
-    per_side = [list(dict.fromkeys([*blocks.common_fields, *fields, *extra])) for extra in (left_fields, ())]
-    steps = [partial(collapse_copies, side, names) for side, names in zip(blocks.sides, per_side)]
+def profile_blocks(blocks: Blocks, fields: Sequence[str]) -> Blocks:
+    """The same blocking of profiles instead of records. Within one table, ask for its pairs ``with_self``."""
+    names = list(dict.fromkeys([*blocks.common_fields, *fields]))
+    steps = [partial(collapse_copies, side, names) for side in blocks.sides]
     return blocks.with_sides(concurrently(blocks.left.sparkSession, *steps), id_column="profile")
 
 

@@ -20,13 +20,13 @@ from idweave.runtime import checkpoint
 FULL_NAME = "subname"
 
 
-def without_lone_values(blocks: Blocks, comparison: Comparison, keep: Sequence[str] = ()) -> Blocks:
+def without_lone_values(blocks: Blocks, comparison: Comparison) -> Blocks:
     """The same records with null for each value that no other record of the block holds, or else ``blocks`` itself.
 
-    Only fields that agree when identical are blanked, and none of ``keep``. A score of 0 may become null.
+    Only fields that agree when identical are blanked. A score of 0 may become null.
     """
     block = blocks.common_fields
-    fields = [name for name in comparison.exact_fields if name not in (*block, *keep)]
+    fields = [name for name in comparison.exact_fields if name not in block]
     if not fields or FULL_NAME not in comparison.fields or not _has_crowded_names(blocks, fields):
         return blocks
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from idweave.operators import profiling
 from idweave.operators.blocking import Blocks
-from idweave.operators.census import pattern_counts
+from idweave.operators.census import pattern_reach
 from idweave.operators.comparison import BY_CONTAINMENT, comparable
 from idweave.operators.feeds import LAB_RECORD_COLUMNS, stack
 from idweave.operators.labels import with_records
@@ -64,14 +64,12 @@ def weigh_saved_inputs(spark: SparkSession, out_dir: str) -> DataFrame:
     """From the saved ``labs`` and ``registry`` alone: each pattern's candidate links, their records and weight."""
     saved = (comparable(load_model_input(spark, out_dir, name)) for name in ("labs", "registry"))
     labs, cases = concurrently(spark, *(partial(checkpoint, records) for records in saved))
-    per_lab, per_case, n_distinct = concurrently(
+    patterns, n_distinct = concurrently(
         spark,
-        lambda: pattern_counts(Blocks(labs, cases), BY_CONTAINMENT, by=["row_id"]),
-        lambda: pattern_counts(Blocks(cases, labs), BY_CONTAINMENT, by=["row_id"]),
+        lambda: pattern_reach(Blocks(labs, cases), BY_CONTAINMENT),
         lambda: profiling.distinct_value_counts(labs, cases),
     )
-    patterns = per_lab.groupBy("bits").agg(F.sum("n_pairs").alias("n_pairs"), F.count("*").alias("n_labs"))
-    patterns = patterns.join(per_case.groupBy("bits").agg(F.count("*").alias("n_cases")), "bits")
+    patterns = patterns.withColumnsRenamed({"n_left": "n_labs", "n_right": "n_cases"})
     weight = AgreementRates.assumed(n_distinct).weight()
     return BY_CONTAINMENT.spell_out(patterns).select("pattern", "n_pairs", "n_labs", "n_cases", weight.alias("weight"))
 

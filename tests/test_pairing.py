@@ -1,6 +1,7 @@
 """Blocking, counting and matching against all pairs listed in Python, with and without the shortcuts."""
 
 import itertools
+import math
 from collections import Counter
 from datetime import date
 
@@ -153,6 +154,8 @@ def test_covering_keys_cover_every_acceptable_pattern(acceptable, shares, pairs_
 def similar_texts(spark):
     rng = np.random.default_rng(5)
     texts = {"".join(rng.choice(list("aaabé"), size=rng.integers(1, 24))) for _ in range(260)}
+    long_text = "".join(rng.choice(list("abcé😀"), size=90))
+    texts |= {long_text[start:stop] + end for start in (0, 2) for stop in range(28, 90, 3) for end in ("", "x")}
     table = small_table(
         spark, [(text, date(1980, 2, 3), text) for text in texts], "profile string, dob date, text string"
     )
@@ -174,6 +177,26 @@ def test_near_texts_are_all_found(similar_texts, characters_per_edit):
     assert sorted(map(sorted, found)) == sorted(map(sorted, near))
 
 
+def test_a_note_pasted_into_a_name_field_is_matched_whole_and_quickly(spark):
+    """Searching its segments would take more than a billion rows."""
+    note = "".join(np.random.default_rng(6).choice(list("abcdefgh "), size=3000))
+    texts = [note, note[:-1] + "!", note[1500:1520], "someone else"]
+    rows = [(n, date(1980, 2, 3), text) for n, text in enumerate(texts)]
+    blocks = Blocks(small_table(spark, rows, "row_id long, dob date, text string"))
+    assert id_pairs(near_pairs(blocks, "text", 0.6)) == [[0, 1]]
+    assert id_pairs(nested_pairs(blocks, "text")) == [[0, 2], [1, 2]]
+
+
+def test_a_surname_that_a_third_of_a_block_shares_costs_no_pairs(spark):
+    """The five billion pairs of that surname could not be listed in the time of a test."""
+    n_records, comparison = 300_000, Comparison(["dob", "lastname", "medrec"])
+    lastname = "IF(id % 3 = 0, 'SMITH', string(id DIV 3)) AS lastname"
+    records = spark.range(n_records).selectExpr("id AS row_id", "DATE'1900-01-01' AS dob", lastname, "id AS medrec")
+    namesakes = math.comb(n_records // 3, 2) + n_records // 3
+    counted = dict(pattern_counts(Blocks(records), comparison).select("pattern", "n_pairs").collect())
+    assert counted == {"110": namesakes, "100": math.comb(n_records, 2) - namesakes}
+
+
 def test_a_large_group_of_copies_costs_no_pairs(spark):
     """The 45 billion pairs of these copies could not be listed in the time of a test."""
     n_copies, (record,) = 300_000, made_up.link_records(1, seed=1)
