@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
@@ -26,6 +26,16 @@ DEFAULT_THRESHOLD = 20.0
 KEY_COST = 50
 
 
+def offer(name: str) -> Column:
+    """An accepted pair as its ``score`` and its ``match``, the right record's ``name``. The best offer is the smallest."""
+    return F.expr(f"struct(-score AS rank, {name}_2 AS match, score)")
+
+
+def best_offers(matches: DataFrame, id_column: str, name: str, *aggregates: Column) -> DataFrame:
+    """One row per left record of the accepted pairs, with its ``best`` offer and any further aggregates."""
+    return matches.groupBy(F.col(f"{id_column}_1").alias(id_column)).agg(F.min(offer(name)).alias("best"), *aggregates)
+
+
 class MatchRule(ABC):
     """Decides which pairs are one person."""
 
@@ -40,6 +50,10 @@ class MatchRule(ABC):
         accepted = self.accept(ordinary, with_self).select(columns)
         return accepted.union(self.accept_crowded(crowded, with_self).select(columns))
 
+    def best_offers(self, blocks: Blocks, name: str) -> DataFrame:
+        """For each left record that has ``matches``: its id and the ``best`` of them, as ``offer`` describes it."""
+        return best_offers(self.matches(blocks), blocks.id_column, name)
+
     @abstractmethod
     def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """Compare all pairs of ``blocks`` and keep the accepted ones, with their ``score``."""
@@ -48,6 +62,10 @@ class MatchRule(ABC):
     def acceptable_patterns(self) -> np.ndarray:
         """Booleans with one axis (0 differs, 1 agrees) per exact field: could such a pair be accepted?"""
 
+    def settings(self) -> dict:
+        """What decides the rule's verdicts, as plain values by which a resumed run knows that it is the same rule."""
+        return {"rule": type(self).__name__, "fields": list(self.comparison.fields), "cutoff": self.comparison.cutoff}
+
     def accept_crowded(self, crowded: Blocks, with_self: bool) -> DataFrame:
         """``accept``, comparing only the pairs that share a key which some acceptable pattern calls for."""
         return self.accept(crowded.narrowed(self.keys_for(crowded, self.acceptable_patterns())), with_self)
@@ -73,6 +91,10 @@ class WeightRule(MatchRule):
         """The usual rule, with the chances of accidental agreement taken from ``tables`` together."""
         return cls(AgreementRates.assumed(distinct_value_counts(*tables)), threshold)
 
+    def settings(self) -> dict:
+        """The threshold and the rates."""
+        return super().settings() | {"threshold": self.threshold, "m": dict(self.rates.m), "u": dict(self.rates.u)}
+
     @property
     def _lowest_unrounded(self) -> float:
         return self.threshold - 10.0**-DECIMALS

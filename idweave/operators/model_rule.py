@@ -3,6 +3,10 @@
 All but one of a model's features are 0 or 1, and its trees cut the remaining one at a few dozen points. So the
 model is constant on a million or so cells. Once there are more pairs than that, the trees score each cell
 once and the pairs look their cell up, which gives the same scores several times faster.
+
+Unpruned trees also favour some weak patterns by chance, and so accept a small fixed share of all strangers.
+Where only a record's best match is wanted, a crowded block is therefore searched for high scores first, which fewer
+strangers reach, and for lower ones only on behalf of the records that are still without a match.
 """
 
 from dataclasses import dataclass
@@ -18,13 +22,17 @@ from idweave.functions.comparators import edit_similarity
 from idweave.operators.blocking import Blocks, shares_key
 from idweave.operators.classifier import MatchModel
 from idweave.operators.comparison import Comparison
-from idweave.operators.matching import MatchRule
+from idweave.operators.matching import MatchRule, best_offers
 from idweave.operators.text_joins import at_least_similar, near_pairs
 from idweave.runtime import broadcast_if_small, checkpoint
 
 # Below this edit similarity, texts share so little that searching for them costs more than comparing them all.
 LOWEST_SEARCHABLE_SIMILARITY = 0.6
 
+# The scores that the successive searches for best matches must exceed. The last is the model's own threshold.
+MAJORITY = 0.5
+SCORE_LEVELS = (0.9, 0.75, 0.6, MAJORITY)
+
 
 @dataclass(frozen=True)
 class ModelRule(MatchRule):
@@ -42,29 +50,55 @@ class ModelRule(MatchRule):
             return self._look_up(blocks.pairs(with_self))
         return self.model.score(self.comparison.compare(blocks.pairs(with_self)))
 
-    def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
-        """The predicted matches, with the model's support as ``score``."""
+    def settings(self) -> dict:
+        """A digest of the model."""
+        return super().settings() | {"model": self.model.digest()}
+
+    def accept(self, blocks: Blocks, with_self: bool, above: float = MAJORITY) -> DataFrame:
+        """The predicted matches, with the model's support as ``score``; only those ``above`` that much of it."""
         if self._looks_up(blocks) and self._grades_by_edits:
-            return _predicted_matches(self._look_up(self._within_reach(blocks.pairs(with_self))))
-        return _predicted_matches(self.classify(blocks, with_self))
-
-    def acceptable_patterns(self, below: float = np.inf) -> np.ndarray:
-        """The patterns that the model accepts for some graded score, or for some that is less than ``below``."""
-        return self._exact.exact_patterns([row.exact_bits for row in self._floors.collect() if row.floor < below])
-
-    def accept_crowded(self, crowded: Blocks, with_self: bool) -> DataFrame:
-        """A model tends to accept a close enough name on its own, which no key can cover; such names are searched."""
-        if not self._grades_by_edits:
-            return super().accept_crowded(crowded, with_self)
-        close = min(cut for cut in [*self._cuts, 1.0] if cut >= LOWEST_SEARCHABLE_SIMILARITY)
-        keys = self.keys_for(crowded, self.acceptable_patterns(below=close))
-        if keys == [()]:
-            return self.accept(crowded, with_self)
-
-        keyed = self.accept(crowded.narrowed([*keys, (self._graded,)]), with_self)
-        searched = near_pairs(crowded, self._graded, close).where(~reduce(or_, map(shares_key, keys)))
+            return _scoring(self._look_up(self._within_reach(blocks.pairs(with_self), above)), above)
+        return _scoring(self.classify(blocks, with_self), above)
+
+    def acceptable_patterns(self) -> np.ndarray:
+        """The patterns that the model accepts for some graded score."""
+        return self._exact.exact_patterns(dict(self._floors(MAJORITY).collect()))
+
+    def accept_crowded(self, crowded: Blocks, with_self: bool, above: float = MAJORITY) -> DataFrame:
+        """A model tends to accept a close enough name on its own, which no key can cover; such names are searched.
+
+        The search goes only as far as the patterns that the keys leave over call for.
+        """
+        floors = dict(self._floors(above).collect())
+        searchable = LOWEST_SEARCHABLE_SIMILARITY if self._grades_by_edits else np.inf
+        keys = self.keys_for(crowded, self._exact.exact_patterns([bits for bits in floors if floors[bits] < searchable]))
+        masks, block = [self._exact.bits_of(key) for key in keys], self._exact.bits_of(crowded.common_fields)
+        left_over = [floors[bits] for bits in floors if bits & block == block and all(bits & mask != mask for mask in masks)]
+        if not left_over:
+            return self.accept(crowded.narrowed(keys), with_self, above)
+
+        keyed = self.accept(crowded.narrowed([*keys, (self._graded,)]), with_self, above)
+        searched = near_pairs(crowded, self._graded, min(left_over)).where(~reduce(or_, map(shares_key, keys)))
         columns = ["score", "bits", *crowded.pair_columns]
-        return keyed.select(columns).union(_predicted_matches(self._look_up(searched)).select(columns))
+        return keyed.select(columns).union(_scoring(self._look_up(searched), above).select(columns))
+
+    def best_offers(self, blocks: Blocks, name: str) -> DataFrame:
+        """In crowded blocks, a left record is searched for no further once one of ``SCORE_LEVELS`` gives it a match."""
+
+        def best(matches: DataFrame) -> DataFrame:
+            return best_offers(matches, blocks.id_column, name)
+
+        found, waiting = [], blocks
+        for level in SCORE_LEVELS:
+            if not waiting.is_crowded:
+                found.append(best(self.accept(waiting, with_self=False)))
+                break
+            ordinary, crowded = waiting.split_crowded()
+            settled = checkpoint(best(self.accept_crowded(crowded, with_self=False, above=level)))
+            found += [best(self.accept(ordinary, with_self=False)), settled]
+            unmatched = checkpoint(crowded.left.join(settled, blocks.id_column, "left_anti"))
+            waiting = blocks.with_sides([unmatched, crowded.right])
+        return reduce(DataFrame.union, found)
 
     @property
     def _graded(self) -> str:
@@ -105,10 +139,9 @@ class ModelRule(MatchRule):
         scored = self.model.score(self._exact.spell_out(cells))
         return checkpoint(scored.selectExpr("cell", "bits AS exact_bits", "floor", "match_score", "prediction"))
 
-    @property
-    def _floors(self) -> DataFrame:
-        """For each pattern that can be accepted at all, the graded score that it must at least reach."""
-        return self._cells.where("prediction = 1").groupBy("exact_bits").agg(F.min("floor").alias("floor"))
+    def _floors(self, above: float) -> DataFrame:
+        """For each pattern that can get more support than ``above``, the graded score that it must at least reach."""
+        return self._cells.where(F.col("match_score") > above).groupBy("exact_bits").agg(F.min("floor").alias("floor"))
 
     def _looks_up(self, blocks: Blocks) -> bool:
         return self.model.forest is not None and blocks.workload.n_pairs > blocks.tuning.worth_tabulating
@@ -119,15 +152,15 @@ class ModelRule(MatchRule):
         verdicts = broadcast_if_small(self._cells.select("cell", "match_score", "prediction"), self._n_cells, 32)
         return self.comparison.compare(pairs).withColumn("cell", computed_once(cell)).join(verdicts, "cell")
 
-    def _within_reach(self, pairs: DataFrame) -> DataFrame:
+    def _within_reach(self, pairs: DataFrame, above: float) -> DataFrame:
         """Drop the pairs whose texts are too far apart for their pattern; a bounded edit distance is cheap."""
         return (
             pairs.withColumn("exact_bits", self._exact.identical_bits())
-            .join(broadcast_if_small(self._floors, self._n_patterns), "exact_bits")
+            .join(broadcast_if_small(self._floors(above), self._n_patterns), "exact_bits")
             .where(f"floor = 0 OR {at_least_similar(self._graded, 'floor')}")
             .drop("exact_bits", "floor")
         )
 
 
-def _predicted_matches(scored: DataFrame) -> DataFrame:
-    return scored.where("prediction = 1").withColumnRenamed("match_score", "score")
+def _scoring(scored: DataFrame, above: float) -> DataFrame:
+    return scored.where(F.col("match_score") > above).withColumnRenamed("match_score", "score")

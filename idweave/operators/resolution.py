@@ -10,7 +10,7 @@ from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key
 from idweave.operators.components import connected_components
 from idweave.operators.copies import PAIRS_ACROSS, PAIRS_WITHIN, RecordSet
 from idweave.operators.lookup import lookup
-from idweave.operators.matching import MatchRule
+from idweave.operators.matching import MatchRule, best_offers, offer
 from idweave.operators.near_copies import without_lone_values
 from idweave.runtime import checkpoint, concurrently
 
@@ -56,31 +56,32 @@ class Resolver:
     rule: MatchRule
     block_key: Key = BIRTH_DATE_KEY
 
-    def best_matches(self, records: RecordSet, known: RecordSet) -> DataFrame:
+    def best_matches(self, records: RecordSet, known: RecordSet, counted: bool = True) -> DataFrame:
         """One row per ``member`` of ``records``, with its best ``match`` among the members of ``known``.
 
         The highest ``score`` wins, then the smallest member; both are null if no pair is accepted.
-        ``n_records`` counts the member's records and ``n_accepted`` their accepted pairs.
+        ``n_records`` counts the member's records and ``n_accepted`` their accepted pairs. Unless ``counted``, that
+        column is left out, and the rule may skip the pairs that cannot be the best.
         """
         blocks = self._blocks(records, known)
         if blocks.is_crowded:
             records, known = self._collapsible(blocks, records, known)
-            per_profile = self._profile_matches(blocks, records, known).groupBy(F.expr("profile_1 AS profile")).agg(
-                F.expr("min(struct(-score AS rank, first_2 AS match, score)) AS best"),
-                F.expr("sum(copies_2) AS n_accepted"),
-            )
+            profiles = self._profiles(blocks, records, known)
+            if counted:
+                n_accepted = F.sum("copies_2").alias("n_accepted")
+                per_profile = best_offers(self.rule.matches(profiles), "profile", "first", n_accepted)
+            else:
+                per_profile = self.rule.best_offers(profiles, "first")
             offers = lookup(records.memberships, per_profile, ["profile"], "left").withColumn("n_records", F.lit(1))
         else:
-            offers = self.rule.matches(blocks).selectExpr(
-                "member_1 AS member", "struct(-score AS rank, member_2 AS match, score) AS best", "1 AS n_accepted"
+            offers = self.rule.matches(blocks).select(
+                F.col("member_1").alias("member"), offer("member").alias("best"), F.lit(1).alias("n_accepted")
             )
             offers = offers.unionByName(records.records.selectExpr("member", "1 AS n_records"), True)
-        per_member = offers.groupBy("member").agg(
-            F.expr("min(best) AS best"),
-            F.expr("coalesce(sum(n_accepted), 0) AS n_accepted"),
-            F.expr("sum(n_records) AS n_records"),
-        )
-        return per_member.select("member", "best.match", "best.score", "n_accepted", "n_records")
+        counts = ["n_accepted", "n_records"] if counted else ["n_records"]
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+        per_member = offers.groupBy("member").agg(F.min("best").alias("best"), *totals)
+        return per_member.select("member", "best.match", "best.score", *counts)
 
     def edges(self, *sides: RecordSet) -> DataFrame:
         """Edges ``a``, ``b`` that connect the same members as the accepted pairs within one set, or across two.
@@ -95,8 +96,8 @@ class Resolver:
         # Matched profiles are joined through their first members, and each other member is tied to its own first.
         n_pairs = PAIRS_WITHIN if len(sides) == 1 else PAIRS_ACROSS
         ends = [f"{name}_{side}" for side in (1, 2) for name in ("profile", "first", "copies")]
-        matches = self._profile_matches(blocks, *sides).selectExpr(*ends, f"{n_pairs} AS n_pairs")
-        matches = checkpoint(matches.where("n_pairs > 0"))
+        matches = self.rule.matches(self._profiles(blocks, *sides), with_self=True)
+        matches = checkpoint(matches.selectExpr(*ends, f"{n_pairs} AS n_pairs").where("n_pairs > 0"))
         left, right = matches.select(ends[:3]), matches.select(ends[3:])
         edges = matches.selectExpr("first_1 AS a", "first_2 AS b", "n_pairs")
         for side, matched in zip(sides, [left.union(right)] if len(sides) == 1 else [left, right]):
@@ -118,7 +119,7 @@ class Resolver:
 
     def links(self, new: RecordSet, known: RecordSet) -> DataFrame:
         """Each new ``row_id`` with the ``existing_row_id`` and ``neg_pid`` of its best match in ``known_people``."""
-        return self.best_matches(new, known).selectExpr(
+        return self.best_matches(new, known, counted=False).selectExpr(
             "member AS row_id", "match.row_id AS existing_row_id", "match.neg_pid", "score", "n_records"
         )
 
@@ -159,6 +160,6 @@ class Resolver:
             return sides
         return [RecordSet(records, side.fields) for records, side in zip(blanked.sides, sides)]
 
-    def _profile_matches(self, blocks: Blocks, *sides: RecordSet) -> DataFrame:
+    def _profiles(self, blocks: Blocks, *sides: RecordSet) -> Blocks:
         profiles = concurrently(blocks.left.sparkSession, *(lambda side=side: side.profiles for side in sides))
-        return self.rule.matches(blocks.with_sides(profiles, id_column="profile"), with_self=True)
+        return blocks.with_sides(profiles, id_column="profile")
