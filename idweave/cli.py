@@ -24,6 +24,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith("_sql")
     )
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from idweave.operators.blocking import BIRTH_DATE_KEY, Key, shares_key, suffixed
 from idweave.operators.comparison import missing_to_null
 from idweave.operators.lookup import lookup
+from idweave.runtime import broadcast_if_small, checkpoint
 from idweave.schema import LINK_FIELDS, PAIR_IDS, SIDE_BY_SIDE_FIELDS
+from idweave.tuning import Tuning
 
 DECIDED = "is_match IN (0, 1)"
 
@@ -35,10 +37,26 @@ def merged_labels(reviews: DataFrame) -> DataFrame:
 
 
 def with_records(pairs: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the columns of the records whose ``row_id`` is ``id1`` and ``id2``, suffixed ``_1`` and ``_2``."""
+    """Add the columns of the records whose ``row_id`` is ``id1`` and ``id2``, suffixed ``_1`` and ``_2``.
+
+    The records are read once, and only those that a pair names are shuffled. One that very many name is spread.
+    """
+    pairs = checkpoint(pairs)
+    uses = pairs.selectExpr("explode(array(id1, id2)) AS row_id").groupBy("row_id").agg(F.count("*").alias("_uses"))
+    n_named, most_uses = uses.agg(F.count("*"), F.max("_uses")).first()
+    named = checkpoint(records.join(broadcast_if_small(uses, n_named), "row_id"))
+    is_hot = (most_uses or 0) > Tuning.of(pairs.sparkSession).rows_per_task
+
+    joined = pairs
     for side in (1, 2):
-        pairs = pairs.join(suffixed(records, side), F.expr(f"id{side} = row_id_{side}"), how)
-    return pairs
+        key, own = [f"id{side}"], suffixed(named, side).withColumn(f"id{side}", F.col(f"row_id_{side}"))
+        joined = lookup(joined, own, key, how, counted_in=f"_uses_{side}") if is_hot else joined.join(own, key, how)
+    return joined.select(*pairs.columns, *suffixed(records, 1).columns, *suffixed(records, 2).columns)
+
+
+def named_by_feed(pairs: DataFrame) -> DataFrame:
+    """Pairs whose ``id1`` and ``id2`` are structs of feed and id, with ``feed1``, ``id1``, ``feed2`` and ``id2`` instead."""
+    return pairs.withColumns({f"{part}{side}": F.col(f"id{side}.{part}") for side in (1, 2) for part in ("feed", "id")})
 
 
 def labelled_pairs(records: DataFrame, reviews: DataFrame, block_key: Key = BIRTH_DATE_KEY) -> DataFrame:
@@ -79,17 +97,18 @@ def audit_reviews(reviews: DataFrame, records: DataFrame, block_key: Key = BIRTH
     return located.select(*reviews.columns, status.alias("status"))
 
 
-def side_by_side(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """The pairs with each link field of both records next to each other, then ``differing_fields``."""
+def differing_fields() -> Column:
+    """The names of the link fields in which both records of a pair have a value, but not the same."""
     values = ", ".join(
         f"struct('{name}' AS name, string({name}_1) AS a, string({name}_2) AS b)" for name in LINK_FIELDS
     )
     differs = f"{missing_to_null('field.a', 'string')} != {missing_to_null('field.b', 'string')}"
-    return with_records(pairs, records).selectExpr(
-        *pairs.columns,
-        *SIDE_BY_SIDE_FIELDS,
-        f"array_join(filter(array({values}), field -> {differs}).name, ',') AS differing_fields",
-    )
+    return F.expr(f"array_join(filter(array({values}), field -> {differs}).name, ',') AS differing_fields")
+
+
+def side_by_side(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs with each link field of both records next to each other, then ``differing_fields``."""
+    return with_records(pairs, records).select(*pairs.columns, *SIDE_BY_SIDE_FIELDS, differing_fields())
 
 
 def with_empty_status(sheet: DataFrame) -> DataFrame:

@@ -5,25 +5,20 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.chance import oversampled, random_below, random_share
 from idweave.operators.blocking import Blocks, suffixed
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import Comparison
-from idweave.operators.copies import PAIRS_WITHIN, RecordSet
+from idweave.operators.copies import RecordSet
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import MatchRule
 from idweave.operators.near_copies import without_lone_values
+from idweave.operators.ordering import with_position
 from idweave.runtime import broadcast_if_small, checkpoint, small_table
 
-# A pattern is drawn from thinned pairs only if at least this many of its pairs are expected among them.
-# That keeps its pairs' chances equal to within about one part in as many.
-MIN_THINNED_PAIRS = 1000
-
-_PROFILES = ("profile_1", "profile_2")
-
 
 def thinned(blocks: Blocks, n_lots: int, seed: int) -> Blocks:
     """About one in ``n_lots`` of the pairs, chosen at random.
@@ -49,21 +44,20 @@ def draw_per_pattern(blocks: Blocks, comparison: Comparison, per_pattern: int, s
     """``per_pattern`` random pairs of one table for every pattern, or all that it has.
 
     Returns ``id1``, ``id2``, ``bits``, ``pick`` (from 1) and ``pattern_pairs``, the pattern's number of pairs.
-    Where blocks are crowded, the common patterns are drawn from thinned pairs. The remaining patterns are then
-    looked up completely among the profiles, like the matches of a rule that accepts just those patterns.
+    All pairs of a pattern have the same chance, and the choice depends on nothing but the seed and the records.
+
+    A pattern with more pairs than there are records is met by drawing pairs blindly. The pairs of any other, and of
+    one that the blind draws met too seldom, are few enough to be looked up in full and given a ticket each.
     """
-    if blocks.is_crowded:
-        blocks = without_lone_values(blocks, comparison)
     sizes = dict(pattern_counts(blocks, comparison).select("bits", "n_pairs").collect())
-    if not blocks.is_crowded:
-        return _Lottery(comparison, sizes, per_pattern, seed).among_pairs(blocks)
+    common = {bits: size for bits, size in sizes.items() if size > blocks.workload.n_rows}
+    if not common:
+        return _Lottery(comparison, sizes, per_pattern, seed).by_tickets(blocks)
 
-    n_lots = math.ceil(blocks.workload.n_pairs / blocks.workload.n_rows / blocks.tuning.affordable)
-    common = {bits: size for bits, size in sizes.items() if size / n_lots >= max(MIN_THINNED_PAIRS, 2 * per_pattern)}
-    drawn = checkpoint(_Lottery(comparison, common, per_pattern, seed).among_pairs(blocks, n_lots))
+    drawn = checkpoint(_Lottery(comparison, common, per_pattern, seed).by_blind_draws(blocks))
     complete = drawn.where(F.col("pick") == per_pattern).select("bits")
     remaining = {bits: sizes[bits] for bits in sizes.keys() - {row.bits for row in complete.collect()}}
-    looked_up = _Lottery(comparison, remaining, per_pattern, seed).among_profiles(blocks)
+    looked_up = _Lottery(comparison, remaining, per_pattern, seed).by_tickets(blocks)
     return drawn.join(complete, "bits", "left_semi").unionByName(looked_up)
 
 
@@ -89,7 +83,7 @@ class PatternRule(MatchRule):
 
 @dataclass(frozen=True)
 class _Lottery:
-    """Every pair of the patterns in ``sizes`` gets a random ticket, and each pattern's lowest tickets win.
+    """Pairs of the patterns in ``sizes`` get random tickets, and each pattern's lowest tickets win.
 
     A pattern's size tells how low a ticket must be to have a real chance, so only about a hundred more pairs
     than are wanted get shuffled and ranked, even if it has billions.
@@ -100,66 +94,66 @@ class _Lottery:
     per_pattern: int
     seed: int
 
-    def among_pairs(self, blocks: Blocks, n_lots: int = 1) -> DataFrame:
-        """Draw by forming the pairs, or one in ``n_lots`` of them."""
+    def by_tickets(self, blocks: Blocks) -> DataFrame:
+        """Give every pair of the patterns a ticket that is a hash of its ids."""
+        pairs = self._pairs(blocks).withColumn("ticket", random_share(self.seed, "review", "id1", "id2"))
+        return self._winners(self._contenders(pairs))
+
+    def by_blind_draws(self, blocks: Blocks) -> DataFrame:
+        """Draw pairs from all candidates alike; a pair's ticket is the number of the first draw that meets it.
+
+        The records stand in a row, block by block. A draw is a place in that row and a distance shorter than the
+        largest block, and is void if it spans two blocks. Every pair is thus exactly one of the possible draws.
+        """
+        (key,) = blocks.keys
+        records, n_records = with_position(blocks.left.dropna(subset=list(key)), [*key, blocks.id_column], "place")
+        extents = checkpoint(records.groupBy(*key).agg(F.count("*").alias("size"), F.max("place").alias("last")))
+        n_distances = extents.agg(F.max("size")).first()[0] - 1
+        n_outcomes = n_records * n_distances
+        n_draws = math.ceil((2 * self.per_pattern + 8) * n_outcomes / min(self.sizes.values()))
+
+        draws = records.sparkSession.range(n_draws).select(
+            (F.col("id") / float(n_outcomes)).alias("ticket"),
+            (1 + random_below(n_records, self.seed, "place", "id")).alias("place"),
+            (1 + random_below(n_distances, self.seed, "distance", "id")).alias("distance"),
+        )
+        ends = lookup(records.select(*key, "place"), extents, key, counted_in="size").select("place", "last")
+        valid = draws.join(ends, "place").where("place + distance <= last")
+        pairs = valid.selectExpr("ticket", "place AS place_1", "place + distance AS place_2")
+        for side in (1, 2):
+            pairs = pairs.join(suffixed(records, side), f"place_{side}")
+        met = self._contenders(self._compared(pairs, blocks, "ticket"))
+        return self._winners(met.groupBy("bits", "id1", "id2", "pattern_pairs").agg(F.min("ticket").alias("ticket")))
+
+    def _compared(self, pairs: DataFrame, blocks: Blocks, *keep: str) -> DataFrame:
         ids = (f"{blocks.id_column}_{side} AS id{side}" for side in (1, 2))
-        pairs = self.comparison.compare(thinned(blocks, n_lots, self.seed).pairs()).selectExpr(*ids, "bits")
-        ticket = random_share(self.seed, "review", "id1", "id2")
-        return self._winners(self._contenders(pairs, ticket / n_lots).withColumn("ticket", ticket), "id1", "id2")
+        return self.comparison.compare(pairs).selectExpr(*ids, "bits", *keep)
 
-    def among_profiles(self, blocks: Blocks) -> DataFrame:
-        """Draw by forming pairs of profiles only, however many pairs of records each stands for.
+    def _pairs(self, blocks: Blocks) -> DataFrame:
+        """``id1``, ``id2`` and ``bits`` of all pairs that have one of the patterns, and perhaps of others.
 
-        The lowest of n exponential tickets can be had without the others, because the gaps between them are
-        independent and exponential with rates n, n - 1 and so on (Rényi, 1953). ``turn`` numbers them from 0.
+        Where blocks are crowded, they are found among the profiles, like the matches of a rule.
         """
+        if not blocks.is_crowded:
+            return self._compared(blocks.pairs(), blocks)
+
         fields = list(dict.fromkeys([*blocks.common_fields, *self.comparison.fields]))
-        records = RecordSet(blocks.left.withColumnRenamed(blocks.id_column, "member"), fields)
+        blanked = without_lone_values(blocks, self.comparison).left
+        records = RecordSet(blanked.withColumnRenamed(blocks.id_column, "member"), fields)
         profiles = blocks.with_sides([records.profiles], id_column="profile")
-        pairs = PatternRule(self.comparison, self.sizes.keys()).matches(profiles, with_self=True)
-        pairs = pairs.selectExpr("bits", *_PROFILES, "copies_1", "copies_2", f"{PAIRS_WITHIN} AS n_pairs")
-
-        def gap(turn: Column) -> Column:
-            return F.try_divide(-F.log1p(-random_share(self.seed, "gap", *_PROFILES, turn)), F.col("n_pairs") - turn)
-
-        tickets = (
-            self._contenders(pairs.where("n_pairs > 0"), -F.expm1(-gap(F.lit(0))))
-            .withColumn("turn", F.expr(f"explode(sequence(0, int(least(n_pairs, {self.per_pattern})) - 1))"))
-            .withColumn("ticket", F.sum(gap(F.col("turn"))).over(Window.partitionBy(*_PROFILES).orderBy("turn")))
-        )
-        return self._with_records(checkpoint(self._winners(tickets, *_PROFILES, "turn")), records)
+        found = PatternRule(self.comparison, self.sizes.keys()).matches(profiles, with_self=True)
+        pairs = found.select("bits", "profile_1", "profile_2")
+        for side in (1, 2):
+            pairs = pairs.join(suffixed(records.memberships, side), f"profile_{side}")
+        pairs = pairs.where("profile_1 != profile_2 OR member_1 < member_2")
+        return pairs.selectExpr("least(member_1, member_2) AS id1", "greatest(member_1, member_2) AS id2", "bits")
 
-    def _contenders(self, pairs: DataFrame, share_below: Column) -> DataFrame:
-        """``share_below`` is the share of all tickets that is expected to lie below the row's own."""
+    def _contenders(self, pairs: DataFrame) -> DataFrame:
+        """A ``ticket`` is scaled to be the share of a pattern's pairs that are expected to have a lower one."""
         sizes = small_table(pairs.sparkSession, self.sizes.items(), "bits long, pattern_pairs long")
         sized = pairs.join(broadcast_if_small(sizes, len(self.sizes)), "bits")
-        return sized.where(share_below * F.col("pattern_pairs") < oversampled(self.per_pattern))
+        return sized.where(F.col("ticket") * F.col("pattern_pairs") < oversampled(self.per_pattern))
 
-    def _winners(self, contenders: DataFrame, *identity: str) -> DataFrame:
-        pick = F.row_number().over(Window.partitionBy("bits").orderBy("ticket", *identity))
+    def _winners(self, contenders: DataFrame) -> DataFrame:
+        pick = F.row_number().over(Window.partitionBy("bits").orderBy("ticket", "id1", "id2"))
         return contenders.withColumn("pick", pick).where(F.col("pick") <= self.per_pattern).drop("ticket")
-
-    def _with_records(self, winners: DataFrame, records: RecordSet) -> DataFrame:
-        """Give each winning turn of two profiles a pair of their records of its own, all being equally likely."""
-        # This many random copies of a profile make enough different pairs, even among themselves.
-        n_seats = self.per_pattern + 1
-        needed = winners.selectExpr("stack(2, profile_1, copies_1, profile_2, copies_2) AS (profile, copies)")
-        lot = random_share(self.seed, "copy", "member")
-        seat = F.row_number().over(Window.partitionBy("profile").orderBy(lot, "member")) - 1
-        copies = lookup(records.memberships, needed.distinct(), ["profile"])
-        copies = copies.where(lot * F.col("copies") < oversampled(n_seats))
-        seated = checkpoint(copies.select("profile", seat.alias("seat"), "member"))
-
-        # The seated pairs are numbered by their first seat and the distance to the second, and taken in turn.
-        n_pairs = F.expr(PAIRS_WITHIN)
-        number = (random_below(n_pairs, self.seed, "start", *_PROFILES) + F.col("turn")) % n_pairs
-        pairs = (
-            winners.withColumns({f"copies_{side}": F.least(f"copies_{side}", F.lit(n_seats)) for side in (1, 2)})
-            .withColumn("number", number)
-            .withColumn("seat_1", F.expr("number % copies_1"))
-            .withColumn("seat_2", F.expr("(seat_1 + number DIV copies_1 + 1) % copies_2"))
-        )
-        for side in (1, 2):
-            pairs = pairs.join(suffixed(seated, side), [f"profile_{side}", f"seat_{side}"])
-        ids = "least(member_1, member_2) AS id1", "greatest(member_1, member_2) AS id2"
-        return pairs.selectExpr("bits", *ids, "pattern_pairs", "pick")

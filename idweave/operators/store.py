@@ -15,21 +15,14 @@ def latest_versions(results: DataFrame) -> DataFrame:
     return winners.select("row_id", "winner.row.*")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The store after adding the incoming rows that are new, and those received later than the stored ones.
+def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows that are new or were received later than the stored ones, with that as their ``outcome``.
 
-    Both tables have one row per ``row_id``. Few rows are replaced, so the store's wide rows are normally
-    copied without a shuffle.
+    Both tables have one row per ``row_id``. Of the store only two columns are read, and only the incoming ids' rows
+    are shuffled while those ids are few enough to broadcast.
     """
-    held = stored.selectExpr("row_id", "received_at AS held_since")
-    winners = checkpoint(incoming.join(held, "row_id", "left").where("held_since IS NULL OR received_at > held_since"))
-    replaced = winners.where("held_since IS NOT NULL").select("row_id")
-    kept = stored.join(broadcast_if_small(replaced, replaced.count(), row_bytes=128), "row_id", "left_anti")
-    return kept.unionByName(winners.drop("held_since"))
-
-
-def outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after``, each with the ``outcome`` ``inserted``, ``updated`` or ``kept``."""
-    compared = after.join(before.selectExpr("row_id", "received_at AS held_since"), "row_id", "left")
-    outcome = "IF(held_since IS NULL, 'inserted', IF(received_at > held_since, 'updated', 'kept'))"
-    return compared.select(*after.columns, F.expr(outcome).alias("outcome"))
+    incoming = checkpoint(incoming)
+    ids = broadcast_if_small(incoming.select("row_id"), incoming.count(), row_bytes=128)
+    held = stored.selectExpr("row_id", "received_at AS held_since").join(ids, "row_id", "left_semi")
+    winners = incoming.join(held, "row_id", "left").where("held_since IS NULL OR received_at > held_since")
+    return winners.withColumn("outcome", F.expr("nvl2(held_since, 'updated', 'inserted')")).drop("held_since")

@@ -94,16 +94,20 @@ _LAB_FIELDS = FIELDS.replace("medrec", "nullif(medrec, '') AS medrec")
 
 STANDARDIZED_NEW = standardized("new_labs")
 
-RECEIVED_NEW_RECORDS = f"""
-    SELECT {ROW_ID} AS row_id, obx_id, msh_id, NULL::VARCHAR AS neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, received_at
+TIMED_NEW_RECORDS = f"""
+    SELECT {ROW_ID} AS row_id, obx_id, msh_id, NULL::VARCHAR AS neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, collected_at, received_at
     FROM ({STANDARDIZED_NEW}) WHERE reason IS NULL"""
 
+RECEIVED_NEW_RECORDS = f"SELECT * EXCLUDE (collected_at) FROM ({TIMED_NEW_RECORDS})"
+
 NEW_RECORDS = f"SELECT * EXCLUDE (received_at) FROM ({RECEIVED_NEW_RECORDS})"
 
-RECEIVED_EXISTING_RECORDS = f"""
-    SELECT {ROW_ID} AS row_id, obx_id, msh_id, neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, received_at
+TIMED_EXISTING_RECORDS = f"""
+    SELECT {ROW_ID} AS row_id, obx_id, msh_id, neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, collected_at, received_at
     FROM ({standardized("existing_labs")}) WHERE left(neg_pid, 1) != 'N'"""
 
+RECEIVED_EXISTING_RECORDS = f"SELECT * EXCLUDE (collected_at) FROM ({TIMED_EXISTING_RECORDS})"
+
 EXISTING_RECORDS = f"SELECT * EXCLUDE (received_at) FROM ({RECEIVED_EXISTING_RECORDS})"
 
 REGISTRY_RECORDS = f"SELECT case_pk AS row_id, {FIELDS}, {BIRTH_PARTS} FROM ({standardized(f'({RECODED_CASES})')})"

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from idweave.functions.dates import AS_OF_DATE
 from idweave.operators import feeds, store
@@ -18,9 +19,10 @@ from idweave.operators.resolution import Resolver, known_people, unlinked_record
 from idweave.operators.standardize import with_names
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
-from idweave.runtime import concurrently, new_folder
-from idweave.schema import require_columns
+from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
+from idweave.schema import TABLES, require_columns
 from idweave.sources import datasets
+from idweave.sources.layers import LayeredTable
 from idweave.sources.models import load_model, save_model
 from idweave.sources.tables import read_feed
 
@@ -43,8 +45,9 @@ def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def _saved_feeds(new_feed: DataFrame, existing_feed: DataFrame, out_dir: str, as_of: date) -> list[DataFrame]:
-    """Both feeds as prepared and saved, now or by an earlier run."""
+    """Both feeds as prepared and saved, now or by an earlier run for the same reporting period."""
     spark = new_feed.sparkSession
+    datasets.pin_settings(spark, out_dir, {"as_of": as_of.isoformat()}, "feed_settings")
     builders = {
         "prepared_new": partial(feeds.prepare_new, new_feed, as_of=as_of),
         "prepared_existing": partial(feeds.prepare_existing, existing_feed, as_of=as_of),
@@ -66,7 +69,7 @@ def _link_and_group(
     # Both feeds are checked before anything is written, so that a bad one leaves no half-started run behind.
     require_columns(feeds.conform_columns(new_feed), feeds.NEW_FEED_COLUMNS, "The new feed")
     require_columns(feeds.conform_columns(existing_feed), feeds.EXISTING_FEED_COLUMNS, "The existing feed")
-    datasets.pin_settings(spark, out_dir, {**settings, "as_of": as_of.isoformat()})
+    datasets.pin_settings(spark, out_dir, settings)
     records, existing = _saved_feeds(new_feed, existing_feed, out_dir, as_of)
 
     def assign() -> DataFrame:
@@ -156,8 +159,13 @@ def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEF
     A low ``link_rate`` points to a sender whose identifiers are too poor to match, so that its patients are counted
     as new people again and again. A result counts once for each sender that delivered it.
     """
-    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
-    deliveries = inputs.new_records(spark, data_dir, keep=["sending_facility"])
+    deliveries, known = concurrently(
+        spark,
+        lambda: checkpoint(inputs.new_records(spark, data_dir, keep=["sending_facility"])),
+        lambda: known_people(inputs.existing_records(spark, data_dir)).checkpointed(),
+    )
+    new = RecordSet.of(deliveries)
+    resolver = Resolver(WeightRule.from_records(new.records, known.records, threshold=threshold))
     results = deliveries.groupBy("sending_facility", "row_id").agg(F.count("dob").alias("n_dated"))
     counts = results.join(resolver.assign_people(new, known), "row_id").groupBy("sending_facility").agg(
         F.count("*").alias("n_results"),
@@ -167,6 +175,11 @@ def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEF
     return counts.selectExpr("*", "n_linked / n_results AS link_rate")
 
 
+def results_store(path: str) -> LayeredTable:
+    """The store of lab results at ``path``: one row per ``row_id``, with all columns of the stored results."""
+    return LayeredTable(path, StructType([StructField("row_id", StringType()), *TABLES["existing_labs"]]), ["row_id"])
+
+
 def merge_into_existing(
     spark: SparkSession,
     data_dir: str,
@@ -178,23 +191,28 @@ def merge_into_existing(
     """Link the new results and upsert them into the store, so that the next run can link to them.
 
     The store, by default ``results_store`` in ``out_dir``, is seeded from the table of stored results, and takes
-    that table's place from the first merge on. A merge writes a new version of it, so a stop leaves the old or
-    the new store and never a mix. Returns each stored ``row_id`` with what this merge did to it.
+    that table's place from the first merge on. A merge adds only the changed rows, as one layer, so a stop leaves
+    the old or the new store and never a mix. Returns each stored ``row_id`` with what this merge did to it.
     """
     out_dir = out_dir or new_folder(spark, "merge")
-    store_path = store_path or f"{out_dir}/results_store"
+    table = results_store(store_path or f"{out_dir}/results_store")
+    n_batches = table.n_batches(spark)
     new_feed = read_feed(spark, data_dir, "new_labs")
-    merged_before = len(datasets.versions(spark, store_path)) > 1
-    existing_feed = datasets.load(spark, store_path) if merged_before else read_feed(spark, data_dir, "existing_labs")
-    assigned, before = concurrently(
-        spark,
-        lambda: run_linkage(new_feed, existing_feed, out_dir, threshold, as_of),
-        lambda: datasets.save_once(spark, store_path, lambda: store.latest_versions(feeds.with_row_id(existing_feed))),
-    )
+    existing_feed = table.read(spark) if n_batches > 1 else read_feed(spark, data_dir, "existing_labs")
+
+    def seeded() -> DataFrame:
+        if not n_batches:
+            table.add(store.latest_versions(feeds.with_row_id(existing_feed)), 0)
+        return table.read(spark)
+
+    assigned, before = concurrently(spark, lambda: run_linkage(new_feed, existing_feed, out_dir, threshold, as_of), seeded)
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
-    incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
-    after = datasets.save(store.upsert(before, incoming), store_path)
-    return store.outcomes(before, after).select("row_id", "neg_pid", "received_at", "outcome")
+    changed = checkpoint(store.changes(before, store.latest_versions(with_people(kept, assigned).select(before.columns))))
+    table.add(changed, max(1, n_batches))
+
+    outcomes = broadcast_if_small(changed.select("row_id", "outcome"), changed.count(), row_bytes=128)
+    after = table.read(spark).select("row_id", "neg_pid", "received_at")
+    return after.join(outcomes, "row_id", "left").fillna({"outcome": "kept"})
 
 
 JOBS = (

@@ -9,7 +9,7 @@ from idweave.functions.barriers import computed_once
 from idweave.functions.dates import AS_OF_DATE
 from idweave.operators.ordering import with_position
 from idweave.plans import inputs
-from idweave.runtime import concurrently, new_folder
+from idweave.runtime import new_folder
 from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets, lab_files
 from idweave.sources.tables import read_table
@@ -18,24 +18,20 @@ from idweave.sources.tables import read_table
 def ingest_lab_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the delivered CSV files into one typed table: a row, with its ``status``, for every line.
 
-    The files are restored from their archived lines to ``delivered``. Readable lines are saved as
-    ``lab_results``, and the others go to ``quarantine`` with their text, for the sender to correct.
+    The files are restored from their archived lines to ``delivered``. In the data set ``lab_lines``, readable lines
+    go to the table ``lab_results``, and the others to ``quarantine`` with their text, for the sender to correct.
     """
     out_dir = out_dir or new_folder(spark, "ingest")
     lines = read_table(spark, data_dir, "lab_file_lines")
     with datasets.new_version(spark, f"{out_dir}/delivered") as delivered:
         lab_files.write_lab_files(lines, delivered)
 
-    parsed = lab_files.read_lab_files(spark, delivered, line_separator="\n")
-    parsed = parsed.withColumn("file_name", lab_files.restored_file_name(F.col("path")))
-    readable = parsed.where("status = 'ok'").select("file_name", "status", *lab_files.RESULT_SCHEMA.names)
-    unreadable = parsed.where("status != 'ok'").select("file_name", "status", "line_text")
-    results, quarantine = concurrently(
-        spark,
-        lambda: datasets.save(readable, f"{out_dir}/lab_results"),
-        lambda: datasets.save(unreadable, f"{out_dir}/quarantine"),
+    is_ok = F.col("status") == "ok"
+    parsed = lab_files.read_restored_files(spark, delivered).select(
+        "file_name", "status", *lab_files.RESULT_SCHEMA.names, F.when(~is_ok, F.col("line_text")).alias("line_text")
     )
-    return results.unionByName(quarantine.drop("line_text"), allowMissingColumns=True)
+    table = F.when(is_ok, "lab_results").otherwise("quarantine")
+    return datasets.save_tables(parsed, table, f"{out_dir}/lab_lines").drop("line_text")
 
 
 def prepare_new_labs(

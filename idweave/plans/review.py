@@ -15,7 +15,7 @@ from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
-from idweave.schema import PAIR_IDS, SIDE_BY_SIDE_FIELDS
+from idweave.schema import PAIR_IDS, PAIR_NAMES, SIDE_BY_SIDE_FIELDS
 from idweave.sources import datasets
 from idweave.sources.review_sheets import save_sheet
 from idweave.sources.tables import read_table
@@ -26,34 +26,37 @@ REVIEW_SEED = 412
 
 def _choose_for_review(records: DataFrame, comparison: Comparison, seed: int) -> DataFrame:
     """A few random candidate pairs of every pattern, with both records."""
-    chosen = checkpoint(draw_per_pattern(Blocks(records), comparison, EXAMPLES_PER_PATTERN, seed))
-    ids = chosen.selectExpr("explode(array(id1, id2)) AS row_id")
-    named = records.join(broadcast_if_small(ids, 2 * chosen.count()), "row_id", "left_semi")
-    return labels.with_records(chosen, named)
+    return labels.with_records(draw_per_pattern(Blocks(records), comparison, EXAMPLES_PER_PATTERN, seed), records)
 
 
-def _save_for_review(scored: DataFrame, summary: Sequence[str], path: str) -> DataFrame:
-    """Save chosen pairs with their scores, both records and an empty match status; return their ``summary``."""
-    sheet = labels.with_empty_status(scored.select(*summary, *EXACT.score_columns, *SIDE_BY_SIDE_FIELDS))
-    return datasets.save(sheet, path).select(*summary)
+def _save_for_review(scored: DataFrame, summary: Sequence[str], out_dir: str) -> DataFrame:
+    """Save chosen pairs with their scores, both records and an empty match status, and as sheets to fill in."""
+    chosen = labels.with_empty_status(scored.select(*summary, *EXACT.score_columns, *SIDE_BY_SIDE_FIELDS))
+    saved = datasets.save(chosen, f"{out_dir}/review_set")
+    names = [name for name in PAIR_NAMES if name in summary]
+    save_sheet(saved.select("*", labels.differing_fields()), f"{out_dir}/review_sheet", names)
+    return saved.select(*summary)
 
 
 def combined_review_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED
 ) -> DataFrame:
-    """Up to four random pairs of every pattern among labs and registry together, saved as ``review_set``."""
+    """Up to four random pairs of every pattern among labs and registry together.
+
+    They are saved as ``review_set``, and as the CSV data set ``review_sheet`` to be filled in.
+    """
     out_dir = out_dir or new_folder(spark, "review")
     chosen = _choose_for_review(inputs.stack_to_compare(spark, data_dir), BY_CONTAINMENT, seed)
-    ids = {f"{part}{side}": F.col(f"id{side}.{part}") for side in (1, 2) for part in ("feed", "id")}
-    scored = BY_CONTAINMENT.compare(chosen).withColumns(ids)
-    return _save_for_review(scored, ["pattern", "pick", "pattern_pairs", *ids], f"{out_dir}/review_set")
+    scored = labels.named_by_feed(BY_CONTAINMENT.compare(chosen))
+    return _save_for_review(scored, ["pattern", "pick", "pattern_pairs", *PAIR_NAMES], out_dir)
 
 
 def lab_review_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = REVIEW_SEED
 ) -> DataFrame:
-    """Up to four random pairs of every pattern among the cleaned labs, with their weight, saved as ``review_set``.
+    """Up to four random pairs of every pattern among the cleaned labs, with their weight.
 
+    They are saved as ``review_set``, and as the CSV data set ``review_sheet`` to be filled in.
     Missing full names are filled with a placeholder here, so that every pair has a name similarity.
     """
     out_dir = out_dir or new_folder(spark, "review")
@@ -68,7 +71,7 @@ def lab_review_set(
         {"weight": AgreementRates.assumed(n_distinct).weight(), "subname_similarity": F.col("cmp_subname")}
     )
     summary = ["pattern", "pick", "pattern_pairs", "weight", *PAIR_IDS, "subname_similarity"]
-    return _save_for_review(scored, summary, f"{out_dir}/review_set")
+    return _save_for_review(scored, summary, out_dir)
 
 
 def review_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

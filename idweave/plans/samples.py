@@ -1,7 +1,7 @@
 """Repeatable samples of records, and splits for training and validation."""
 
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from idweave.operators import sampling
 from idweave.operators.evaluation import SPLIT_CHANCES, random_split
 from idweave.plans import inputs
-from idweave.runtime import concurrently, new_folder
+from idweave.runtime import new_folder
 from idweave.schema import LINK_FIELDS, PAIR_IDS
 from idweave.sources import datasets
 from idweave.sources.tables import read_table
@@ -40,18 +40,16 @@ def sample_without_replacement(
 def three_way_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Deal the stacked records at random to the data sets ``train`` (1), ``test`` (2) and ``validation`` (3).
+    """Deal the stacked records at random to the tables ``train`` (1), ``test`` (2) and ``validation`` (3) of ``split``.
 
     Returns each record's ``split_no``, with the number of records and the size planned for ``train``.
     """
-    out_dir = out_dir or new_folder(spark, "split")
-    records, split = inputs.stacked_records(spark, data_dir), random_split(seed, "feed", "row_id")
-
-    def deliver(split_no: int, name: str) -> DataFrame:
-        saved = datasets.save(records.where(split == name), f"{out_dir}/{name}")
-        return saved.select("feed", "row_id", F.lit(split_no).alias("split_no"))
-
-    sets = concurrently(spark, *(partial(deliver, *numbered) for numbered in enumerate(SPLIT_CHANCES, start=1)))
+    path = f"{out_dir or new_folder(spark, 'split')}/split"
+    datasets.save_tables(inputs.stacked_records(spark, data_dir), random_split(seed, "feed", "row_id"), path)
+    sets = (
+        datasets.load_table(spark, path, name).select("feed", "row_id", F.lit(split_no).alias("split_no"))
+        for split_no, name in enumerate(SPLIT_CHANCES, start=1)
+    )
     assigned = reduce(DataFrame.union, sets)
     n_rows = assigned.count()
     planned_train = round(n_rows * Fraction(str(SPLIT_CHANCES["train"])))

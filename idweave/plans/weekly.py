@@ -15,11 +15,15 @@ from idweave.runtime import checkpoint, concurrently, new_folder, stage
 from idweave.sources import datasets
 
 
-def _by_week(records: DataFrame) -> DataFrame:
-    """The records stored by ``week_start``. All records of a result belong to the week in which it first arrived."""
+def _open_by_week(records: DataFrame, finished: DataFrame) -> DataFrame:
+    """The records of the results that are not among ``finished``, stored by ``week_start``.
+
+    All records of a result belong to the week in which it first arrived.
+    """
     records = checkpoint(records)
     weeks = records.groupBy("row_id").agg(utc_week_start(F.min("received_at")).alias("week_start"))
-    return stage(lookup(records, weeks, ["row_id"]), partition_by="week_start")
+    still_open = weeks.join(finished.select("row_id").distinct(), "row_id", "left_anti")
+    return stage(lookup(records, still_open, ["row_id"]), partition_by="week_start")
 
 
 def link_weekly_batches(
@@ -32,34 +36,33 @@ def link_weekly_batches(
 ) -> DataFrame:
     """Link and group the new results one week at a time, each week's people being known to the next.
 
-    A week's records are added with their person ids to ``weeks/<Monday>``, and the week is finished once that
-    data set is complete. Run again on the same ``out_dir``, the job skips the finished weeks. With ``until``
-    it leaves the weeks that start later for another run. Returns the assignments of all finished weeks.
+    A week's records are added with their person ids to ``weeks/<Monday>``, and are finished once that data set is
+    complete. Run again on the same ``out_dir``, the job skips the finished results. Any that have since turned up
+    for a finished week are added to it as a further batch, which may link to everyone known by then. With ``until``
+    the job leaves the weeks that start later for another run. Returns the assignments of all finished results.
     """
     out_dir = out_dir or new_folder(spark, "weekly")
     new = inputs.new_records(spark, data_dir, keep=["received_at"], as_of=as_of)
     stored = known_people(inputs.existing_records(spark, data_dir, as_of=as_of))
-    datasets.pin_settings(spark, out_dir, {"threshold": threshold})
-    records, stored = concurrently(spark, lambda: _by_week(new), stored.checkpointed)
-    # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
-    resolver = Resolver(WeightRule.from_records(stored.records, threshold=threshold))
-    schema = records.withColumn("status", F.lit("")).schema
+    schema = new.selectExpr("*", "date(NULL) AS week_start", "'' AS status").schema
 
-    def finished_before(day: date) -> DataFrame:
-        weeks = datasets.current_versions(spark, f"{out_dir}/weeks")
-        folders = [folder for monday, folder in weeks.items() if date.fromisoformat(monday) < day]
-        return spark.read.schema(schema).parquet(*folders)
+    def finished() -> DataFrame:
+        return spark.read.schema(schema).parquet(*datasets.current_versions(spark, f"{out_dir}/weeks").values())
+
+    records, stored = concurrently(spark, lambda: _open_by_week(new, finished()), stored.checkpointed)
+    # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
+    rule = WeightRule.from_records(stored.records, threshold=threshold)
+    datasets.pin_settings(spark, out_dir, rule.settings() | {"as_of": as_of.isoformat()})
 
     for week in sorted(row.week_start for row in records.select("week_start").distinct().collect()):
-        path = f"{out_dir}/weeks/{week}"
-        if datasets.is_saved(spark, path) or week > (until or date.max):
-            continue
-        batch = records.where(F.col("week_start") == date_literal(week))
-        known = stored.plus(known_people(finished_before(week)))
-        assigned = resolver.assign_people(RecordSet.of(batch), known)
-        datasets.save(with_people(batch, assigned).select(schema.names), path)
+        if until and week > until:
+            break
+        path, batch = f"{out_dir}/weeks/{week}", records.where(F.col("week_start") == date_literal(week))
+        assigned = Resolver(rule).assign_people(RecordSet.of(batch), stored.plus(known_people(finished())))
+        added = with_people(batch, assigned).select(schema.names)
+        datasets.save(datasets.load(spark, path).unionByName(added) if datasets.is_saved(spark, path) else added, path)
 
-    return finished_before(date.max).select("row_id", "week_start", "neg_pid", "status").distinct()
+    return finished().select("row_id", "week_start", "neg_pid", "status").distinct()
 
 
 JOBS = (link_weekly_batches,)

@@ -59,6 +59,10 @@ RESULT_IDS = ("obx_id", "msh_id")
 PAIR_IDS = ("id1", "id2")
 SIDE_BY_SIDE_FIELDS = tuple(f"{name}_{side}" for name in LINK_FIELDS for side in (1, 2))
 
+# Where labs and registry are paired together, a record is named by its feed and its id there.
+FEEDS = ("lab", "registry")
+PAIR_NAMES = ("feed1", "id1", "feed2", "id2")
+
 # What bulk loads put in place of an unknown birth date.
 DEFAULT_BIRTH_DATE = date(1900, 1, 1)
 
@@ -71,6 +75,7 @@ _COLUMN_TYPES = {
     "line_no": LongType(),
     "pair_id": LongType(),
     "received_at": TimestampType(),
+    "returned_at": TimestampType(),
     "review_id": LongType(),
     "reviewed_at": TimestampType(),
     "row_id": LongType(),
@@ -103,6 +108,7 @@ TABLES = {
     "county_codes": schema_of("code", "county"),
     "clean_labs": schema_of("row_id", *RESULT_IDS, *LINK_FIELDS, "received_at"),
     "pair_reviews": schema_of("review_id", *PAIR_IDS, "is_match", "reviewer", "reviewed_at"),
+    "review_sheet_lines": schema_of("file_name", "line_no", "line_text", "returned_at"),
     "prior_records": schema_of("row_id", "record_set", *LINK_FIELDS),
     "prior_pairs": schema_of("pair_id", "pair_set", *PAIR_IDS, "is_match"),
 }

@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idweave.sources import files
@@ -83,6 +84,22 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
+def save_tables(rows: DataFrame, table_name: Column, path: str) -> DataFrame:
+    """Deal the rows to several tables in one pass and as one version; return them all as read from their files."""
+    spark, dealt = rows.sparkSession, rows.withColumn("table", table_name)
+    with new_version(spark, path) as folder:
+        dealt.write.partitionBy("table").parquet(folder)
+        files.write_json(spark, f"{folder}/_schema.json", dealt.schema.jsonValue())
+    return spark.read.schema(dealt.schema).parquet(folder).drop("table")
+
+
+def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one of the tables of ``save_tables``, from its own files only. One that got no rows is empty."""
+    folder = current_version(spark, path)
+    schema = StructType.fromJson(files.read_json(spark, f"{folder}/_schema.json"))
+    return spark.read.schema(schema).parquet(folder).where(F.col("table") == name).drop("table")
+
+
 def save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The saved data set if an earlier run completed it; otherwise build and save it now."""
     if is_saved(spark, path):
@@ -98,23 +115,15 @@ def save_csv(table: DataFrame, path: str) -> None:
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the current version of a CSV data set."""
-    return read_csv(spark, current_version(spark, path), schema)
-
-
-def read_csv(spark: SparkSession, folder: str, schema: StructType, line_separator: str | None = "\n") -> DataFrame:
-    """Read CSV files like those of ``save_csv``, failing if they do not fit ``schema``.
-
-    Without ``line_separator`` it is detected, at the price of unifying the line breaks within values.
-    """
+    """Read the current version of a CSV data set, failing if it does not fit ``schema``."""
     # The reader merges "" with null unless its null marker is a text that occurs in no file.
     reader = spark.read.schema(schema).options(nullValue=uuid.uuid4().hex, **_CSV_DIALECT)
-    return reader.csv(folder, lineSep=line_separator, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(current_version(spark, path), lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def pin_settings(spark: SparkSession, out_dir: str, settings: Mapping) -> None:
-    """Record the settings of a resumable run, and refuse to resume it with different ones."""
-    path = f"{out_dir}/settings"
+def pin_settings(spark: SparkSession, out_dir: str, settings: Mapping, name: str = "settings") -> None:
+    """Record the settings of a resumable run, or of a named step of it, and refuse to resume with different ones."""
+    path = f"{out_dir}/{name}"
     if not is_saved(spark, path):
         with new_version(spark, path) as folder:
             files.write_json(spark, f"{folder}/settings.json", settings)

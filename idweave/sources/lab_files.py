@@ -1,70 +1,55 @@
-"""Delivered CSV files of lab results, each with its own idea of the header.
+"""Delivered CSV files of lab results."""
 
-Spark's CSV reader applies one header to all files and quietly repairs broken quoting. So the files are
-read as lines, which keeps large ones splittable, and every line is checked and split by its own file's header.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
-from idweave.functions.text import snake_case
-from idweave.runtime import broadcast_if_small, checkpoint
+from idweave.runtime import broadcast_if_small
 from idweave.schema import ATTRIBUTES, RESULT_IDS, schema_of
+from idweave.sources.delimited import WHOLE_NUMBER, read_lines, with_cells
 
 RESULT_SCHEMA = schema_of(*RESULT_IDS, *ATTRIBUTES)
 NULL_MARKER = "NA"
 LINES_PER_PART = 1_000_000
 
-# One field: quoted, with inner quotes doubled, or bare. Possessive, so that a bad line fails in linear time.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line, still in their quotes; null if it has a stray or unclosed quote."""
-    terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(terminated.rlike(rf"^(?:{_FIELD},)++\z"), fields)
-
-
-def unquoted(field: Column) -> Column:
-    """The text of one well-formed field."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
 
 def write_lab_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Restore files from an archive of their lines (``file_name``, ``line_no``, ``line_text``).
 
-    Each file gets a folder of its own. A long one is written in parts, each under a copy of the header,
-    so that no task writes all of it.
+    A sender's file name may be too long or mean something to the file system. So each file gets a folder under
+    ``files`` that is named by a digest, and the table ``names`` tells which is which. A long file is written in
+    parts, each under a copy of the header, so that no task writes all of it.
     """
-    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header"))
-    in_parts = lines.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
+    digest = F.sha2("file_name", 256).alias("file")
+    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header")).select(digest, "*")
+    headers.write.parquet(f"{folder}/names")
+
+    in_parts = lines.select(digest, "line_no", "line_text", F.expr(f"line_no DIV {lines_per_part} AS part"))
     repeated_headers = (
-        in_parts.select("file_name", "part")
+        in_parts.select("file", "part")
         .distinct()
-        .join(headers, "file_name")
+        .join(lines.sparkSession.read.schema(headers.schema).parquet(f"{folder}/names"), "file")
         .where(f"part != header.line_no DIV {lines_per_part}")
-        .select("file_name", "header.*", "part")
+        .select("file", "header.*", "part")
     )
     (
         in_parts.unionByName(repeated_headers)
-        .withColumn("file", F.expr("'-' || url_encode(file_name)"))
         .repartition("file", "part")
         .sortWithinPartitions("file", "part", "line_no")
         .select("file", "part", "line_text")
         .write.partitionBy("file", "part")
         .options(lineSep="\n", maxRecordsPerFile=0)
-        .text(folder)
+        .text(f"{folder}/files")
     )
 
 
-def restored_file_name(path: Column) -> Column:
-    """The name of the file that ``write_lab_files`` wrote a part of to ``path``."""
-    # The name was encoded three times: on writing, as a partition value and as part of a URI.
-    encoded = F.regexp_extract(path, "/file=-([^/]*)/part=[^/]*/[^/]*$", 1)
-    return F.url_decode(F.url_decode(F.url_decode(encoded)))
+def read_restored_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lab_files`` for a folder of ``write_lab_files``, with the original ``file_name`` in place of the path."""
+    names = spark.read.schema("file string, file_name string").parquet(f"{folder}/names")
+    n_files, longest_name = names.agg(F.count("*"), F.max(F.octet_length("file_name"))).first()
+    parsed = read_lab_files(spark, f"{folder}/files", line_separator="\n")
+    parsed = parsed.withColumn("file", F.expr("substring(substring_index(path, '/file=', -1), 1, 64)"))
+    return parsed.join(broadcast_if_small(names, n_files, 128 + (longest_name or 0)), "file").drop("file", "path")
 
 
 def read_lab_files(
@@ -76,43 +61,16 @@ def read_lab_files(
     ``bad_id`` if an id is not a whole number, and otherwise ``ok``; only then are the values filled in.
     Columns are found by their snake-cased name. Without ``line_separator``, any of the usual three ends a line.
     """
-    files = spark.read.schema("line_text string").text(folder, lineSep=line_separator, recursiveFileLookup=True)
-    # The serial grows along each piece of a file. It is stored so that both uses below see the same.
-    lines = checkpoint(
-        files.selectExpr(
-            "_metadata.file_path AS path",
-            "struct(_metadata.file_block_start AS piece, monotonically_increasing_id() AS serial) AS place",
-            "line_text",
-        )
-    )
-    layouts = checkpoint(_header_layouts(lines))
-    n_files, longest_path = layouts.agg(F.count("*"), F.max(F.octet_length("path"))).first()
-    layouts = broadcast_if_small(layouts, n_files, row_bytes=256 + (longest_path or 0))
-    body = lines.join(layouts, "path").where("place != header_place AND line_text != ''")
-
-    def cell(position: Column) -> Column:
-        field = F.get("fields", position - 1)
-        return F.when(~field.isin("", '""', null_marker, f'"{null_marker}"'), unquoted(field))
-
-    bad_id = " OR ".join(rf"cells[{i}] NOT RLIKE r'^\d{{1,18}}\z'" for i in range(len(RESULT_IDS)))
-    status = F.expr(f"IF(array_size(fields) = n_fields, IF({bad_id}, 'bad_id', 'ok'), 'malformed')")
+    body = with_cells(read_lines(spark, folder, line_separator), "path", "place", RESULT_SCHEMA.names)
+    cells = F.transform("cells", lambda cell: F.when(~cell.isin("", null_marker), cell))
+    bad_id = " OR ".join(f"cells[{i}] NOT RLIKE r'{WHOLE_NUMBER}'" for i in range(len(RESULT_IDS)))
     values = (
         f"CAST(IF(status = 'ok', cells[{i}], NULL) AS {column.dataType.simpleString()}) AS {column.name}"
         for i, column in enumerate(RESULT_SCHEMA)
     )
     return (
-        body.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
-        .withColumn("cells", F.transform("positions", cell))
-        .withColumn("status", computed_once(status))
+        body.where("line_text != ''")
+        .withColumn("cells", cells)
+        .withColumn("status", computed_once(F.expr(f"IF(is_whole, IF({bad_id}, 'bad_id', 'ok'), 'malformed')")))
         .selectExpr("path", "line_text", "status", *values)
     )
-
-
-def _header_layouts(lines: DataFrame) -> DataFrame:
-    """Per file: where its header is, how many fields that has, and the place of each wanted column (0: absent)."""
-    headers = lines.where("place.piece = 0").groupBy("path").agg(F.min(F.struct("place", "line_text")).alias("header"))
-    names = F.transform(split_fields(F.col("header.line_text")), lambda field: snake_case(unquoted(field)))
-    positions = ", ".join(f"int(array_position(names, '{name}'))" for name in RESULT_SCHEMA.names)
-    return headers.withColumn("names", names).selectExpr(
-        "path", "header.place AS header_place", "array_size(names) AS n_fields", f"array({positions}) AS positions"
-    )

@@ -1,28 +1,88 @@
-"""Review sheets: CSV files that go out with an empty ``is_match`` column and come back with verdicts in it."""
+"""Review sheets: CSV files that go out with an empty ``is_match`` column and come back with verdicts in it.
 
+A sheet has one pair per line and names each record by feed and id. On its way back through a spreadsheet a line
+may be damaged in any way; it is then set aside, and costs no other line.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idweave.operators.labels import with_empty_status
-from idweave.schema import PAIR_IDS, SIDE_BY_SIDE_FIELDS, TABLES, schema_of
+from idweave.functions.barriers import computed_once
+from idweave.operators.blocking import BIRTH_DATE_KEY, Key, shares_key
+from idweave.operators.labels import with_empty_status, with_records
+from idweave.runtime import checkpoint
+from idweave.schema import FEEDS, PAIR_IDS, PAIR_NAMES, SIDE_BY_SIDE_FIELDS
 from idweave.sources import datasets
+from idweave.sources.delimited import WHOLE_NUMBER, read_lines, with_cells
+
+# The feed of all records in a sheet that has no feed columns.
+DEFAULT_FEED = "lab"
 
-SHEET_SCHEMA = schema_of(*PAIR_IDS, *SIDE_BY_SIDE_FIELDS, "differing_fields", "is_match")
 
+def save_sheet(pairs: DataFrame, path: str, names: Sequence[str] = PAIR_IDS) -> None:
+    """Save ``side_by_side`` pairs under the columns ``names`` as a CSV data set, with spaces for their line breaks."""
+    one_line = {name: F.translate(F.col(name).cast("string"), "\r\n", "  ") for name in SIDE_BY_SIDE_FIELDS}
+    sheet = pairs.select(*names, *SIDE_BY_SIDE_FIELDS, "differing_fields").withColumns(one_line)
+    datasets.save_csv(with_empty_status(sheet), path)
 
-def save_sheet(pairs: DataFrame, path: str) -> None:
-    """Save ``side_by_side`` pairs as a CSV data set for clerical review."""
-    datasets.save_csv(with_empty_status(pairs).select(SHEET_SCHEMA.names), path)
 
+def read_sheet_lines(spark: SparkSession, folder: str, returned_at: datetime) -> DataFrame:
+    """The sheets in ``folder`` as rows for the ``review_sheet_lines`` table."""
+    # A spreadsheet holds about a million lines at most, so one task can number those of a file.
+    line_no = F.row_number().over(Window.partitionBy("path").orderBy("place")).cast("long")
+    return read_lines(spark, folder).select(
+        F.col("path").alias("file_name"), line_no.alias("line_no"), "line_text", F.lit(returned_at).alias("returned_at")
+    )
 
-def read_verdicts(spark: SparkSession, folder: str, reviewer: str, reviewed_at: datetime) -> DataFrame:
-    """The filled-in sheets in ``folder`` as rows for the ``pair_reviews`` table; a blank status is undecided.
 
-    Reading the same sheets again gives the same ``review_id``. A sheet whose columns were changed is refused.
+def read_verdicts(lines: DataFrame, records: DataFrame, block_key: Key = BIRTH_DATE_KEY) -> DataFrame:
+    """The ``review_sheet_lines`` that hold anything, headers aside, with ``outcome``, ``PAIR_NAMES`` and ``is_match``.
+
+    ``records`` has the block key and a ``row_id`` that is a struct of ``feed`` and ``id``. The outcome is the first that
+    applies of ``malformed``, ``bad_id``, ``bad_status``, ``not_candidate``, ``undecided`` and ``decided``. Only the last
+    two name the pair, its smaller record first. Nothing is guessed: an id such as 7.00E+09 has lost its digits.
     """
-    sheets = datasets.read_csv(spark, folder, SHEET_SCHEMA, line_separator=None)
-    verdicts = sheets.withColumns({"reviewer": F.lit(reviewer), "reviewed_at": F.lit(reviewed_at)})
-    review_id = F.xxhash64(*PAIR_IDS, "is_match", "reviewer", "reviewed_at")
-    return verdicts.withColumn("review_id", review_id).select(TABLES["pair_reviews"].names)
+    wanted = (*PAIR_NAMES, "is_match")
+    body = with_cells(lines, "file_name", "line_no", wanted, separators=",;")
+    body = body.where(F.btrim("line_text", F.concat("separator", F.lit(" "))) != "")
+    cell = {name: F.trim(F.col("cells")[place]) for place, name in enumerate(wanted)}
+
+    def record(side: int) -> Column:
+        feed, number = F.coalesce(cell[f"feed{side}"], F.lit(DEFAULT_FEED)), cell[f"id{side}"]
+        named = F.struct(feed.alias("feed"), number.try_cast("long").alias("id"))
+        return F.when(feed.isin(*FEEDS) & number.rlike(WHOLE_NUMBER), named)
+
+    lacks_column = cell["id1"].isNull() | cell["id2"].isNull() | cell["is_match"].isNull()
+    fault = (
+        F.when(~F.col("is_whole") | lacks_column, "malformed")
+        .when(F.isnull("one") | F.isnull("other"), "bad_id")
+        .when(~cell["is_match"].isin("0", "1", ""), "bad_status")
+    )
+    parsed = checkpoint(
+        body.withColumns({"one": record(1), "other": record(2)}).select(
+            *lines.columns,
+            computed_once(fault).alias("outcome"),
+            F.least("one", "other").alias("id1"),
+            F.greatest("one", "other").alias("id2"),
+            cell["is_match"].try_cast("int").alias("is_match"),
+        )
+    )
+
+    located = with_records(parsed.where("outcome IS NULL"), records.select("row_id", *block_key), "left")
+    is_candidate = shares_key(block_key) & (F.col("id1") != F.col("id2"))
+    outcome = F.when(~is_candidate, "not_candidate").when(F.isnull("is_match"), "undecided").otherwise("decided")
+    values = zip(wanted, ("id1.feed", "id1.id", "id2.feed", "id2.id", "is_match"))
+    judged = located.select(
+        *lines.columns, outcome.alias("outcome"), *(F.when(is_candidate, F.col(at)).alias(name) for name, at in values)
+    )
+    damaged = parsed.where("outcome IS NOT NULL").select(*lines.columns, "outcome")
+    return judged.unionByName(damaged, allowMissingColumns=True)
+
+
+def latest_labels(verdicts: DataFrame) -> DataFrame:
+    """Each pair's ``is_match`` from its last decided line, so that a blank or damaged one never erases a label."""
+    latest = F.max_by("is_match", F.struct("returned_at", "file_name", "line_no"))
+    return verdicts.where("outcome = 'decided'").groupBy(*PAIR_NAMES).agg(latest.alias("is_match"))

@@ -2,6 +2,8 @@
 
 Each batch goes through the batch operators against the stored history. A stream-to-stream join would
 keep a whole birth date in one state partition, whereas these split a crowded date over many tasks.
+The history lies in ``n_buckets`` buckets by birth date, and a batch reads only those of its own dates. Choose
+enough for the size that the history will reach; a restart must keep the number, and the match rule too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,38 +19,46 @@ from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.resolution import Resolver, known_people, named_groups
 from idweave.plans import inputs
-from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
+from idweave.runtime import checkpoint, concurrently, new_folder
+from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
+from idweave.sources.layers import LayeredTable
 from idweave.sources.tables import read_table
 from idweave.streaming.arrivals import replay_table, run_stream
-from idweave.streaming.sinks import AppendTable, KeyedTable
 
+DEFAULT_BUCKETS = 16
 
-def _values_in(batch: DataFrame, *columns: str) -> DataFrame:
-    """The batch's distinct values of short columns, for picking from the history without shuffling all of it."""
-    values = batch.select(*columns).distinct()
-    return broadcast_if_small(values, values.count(), row_bytes=128)
 
+def _by_birth_date(path: str, schema: StructType, n_buckets: int, key: tuple[str, ...] = ()) -> LayeredTable:
+    return LayeredTable(path, schema, key, BIRTH_DATE_KEY, n_buckets)
 
-def track_candidate_pairs(records: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
+
+def track_candidate_pairs(
+    records: DataFrame, out_dir: str, every: str | None = None, n_buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Append to ``candidate_pairs`` every pair that an arriving record completes, with its pattern."""
-    records = comparable(records, ["row_id", "received_at"])
-    seen = AppendTable(f"{out_dir}/records", records.schema)
+    datasets.pin_settings(records.sparkSession, out_dir, {"n_buckets": n_buckets})
+    records = comparable(records, ["row_id", "received_at"]).dropna(subset=list(BIRTH_DATE_KEY))
+    seen = _by_birth_date(f"{out_dir}/records", records.schema, n_buckets)
     schema = StructType.fromDDL("id1 bigint, id2 bigint, pattern string, complete_at timestamp")
-    found = AppendTable(f"{out_dir}/candidate_pairs", schema)
+    found = LayeredTable(f"{out_dir}/candidate_pairs", schema, merged_layers=None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = seen.append(batch, batch_id)
-        earlier = seen.read(batch.sparkSession, before=batch_id)
-        partners = arrived.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        pairs = Blocks(arrived, partners).pairs().where("NOT is_new_2 OR row_id_1 < row_id_2")
+        spark, arrived = batch.sparkSession, checkpoint(batch)
+        among_new, with_earlier, _ = concurrently(
+            spark,
+            Blocks(arrived).pairs,
+            lambda: Blocks(arrived, seen.read(spark, batch_id, matching=arrived)).pairs(),
+            lambda: seen.add(arrived, batch_id),
+        )
+        pairs = among_new.union(with_earlier)
         described = BY_CONTAINMENT.compare(pairs).selectExpr(
             "least(row_id_1, row_id_2) AS id1",
             "greatest(row_id_1, row_id_2) AS id2",
             "pattern",
             "greatest(received_at_1, received_at_2) AS complete_at",
         )
-        found.append(described, batch_id)
+        found.add(described, batch_id)
 
     run_stream(records, handle, out_dir, every)
     return found.read(records.sparkSession)
@@ -60,30 +70,40 @@ def track_links(
     out_dir: str,
     threshold: float = DEFAULT_THRESHOLD,
     every: str | None = None,
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep ``links`` current: each arriving result's best match among the prepared ``existing`` records.
 
-    A correction replaces a result's link only if it matches better. A restart must keep the threshold.
+    A correction replaces a result's link only if it matches better. The existing records are collapsed and stored by
+    birth date once, as ``known_people``, and a restart refuses to go on if they have changed.
     """
-    datasets.pin_settings(results.sparkSession, out_dir, {"threshold": threshold})
-    known = known_people(existing).checkpointed()
-    resolver = Resolver(WeightRule.from_records(known.records, threshold=threshold))
+    spark = results.sparkSession
+    # Of identical records only the first can be a best match, so it stands for them all.
+    profiles = known_people(existing).profiles.selectExpr("first AS member", *LINK_FIELDS)
+    known = _by_birth_date(f"{out_dir}/known_people", profiles.schema, n_buckets)
+    rule = WeightRule.from_records(profiles, threshold=threshold)
+    checksum = profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0]
+    datasets.pin_settings(spark, out_dir, rule.settings() | {"existing": checksum, "n_buckets": n_buckets})
+    if not known.n_batches(spark):
+        known.add(profiles.dropna(subset=list(BIRTH_DATE_KEY)), 0)
     schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")
-    links = KeyedTable(f"{out_dir}/links", schema, ["row_id"])
+    links = LayeredTable(f"{out_dir}/links", schema, ["row_id"], ["row_id"], n_buckets)
+
+    def link(arrived: DataFrame) -> DataFrame:
+        candidates = RecordSet(checkpoint(known.read(arrived.sparkSession, before=1, matching=arrived)))
+        return Resolver(rule).links(RecordSet.of(arrived), candidates).withColumnRenamed("score", "weight")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(batch)
         found, held = concurrently(
-            batch.sparkSession,
-            lambda: resolver.links(RecordSet.of(arrived), known).withColumnRenamed("score", "weight"),
-            lambda: links.read(batch.sparkSession, before=batch_id, matching=_values_in(arrived, "row_id")),
+            batch.sparkSession, lambda: link(arrived), lambda: links.read(batch.sparkSession, batch_id, matching=arrived)
         )
         best = F.expr("min(nvl2(weight, struct(-weight AS rank, existing_row_id, neg_pid, weight), NULL)) AS best")
         contest = held.union(found.select(*schema.names)).groupBy("row_id").agg(best)
-        links.upsert(contest.select("row_id", "best.*"), batch_id)
+        links.add(contest.select("row_id", "best.*"), batch_id)
 
     run_stream(prepare_new(results), handle, out_dir, every)
-    return links.read(results.sparkSession)
+    return links.read(spark)
 
 
 def _new_edges(resolver: Resolver, arrived: DataFrame, partners: DataFrame) -> DataFrame:
@@ -95,29 +115,34 @@ def _new_edges(resolver: Resolver, arrived: DataFrame, partners: DataFrame) -> D
     return resolver.edges(new).union(resolver.edges(new, RecordSet.of(partners.where("NOT is_new"), "group_id")))
 
 
-def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None) -> DataFrame:
+def track_person_groups(
+    records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None, n_buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep ``person_groups`` current: each record's ``group_id``, the smallest ``row_id`` it is chained to.
 
     Only arriving records are compared. An earlier record stands for its whole group, so a late record that
     matches two groups merges them, and only the rows whose group changes are written.
     """
+    datasets.pin_settings(records.sparkSession, out_dir, rule.settings() | {"n_buckets": n_buckets})
     records = comparable(records)
-    seen = AppendTable(f"{out_dir}/records", records.schema)
+    seen = _by_birth_date(f"{out_dir}/records", records.schema, n_buckets)
     schema = records.selectExpr("row_id", *BIRTH_DATE_KEY, "row_id AS group_id").schema
-    groups = KeyedTable(f"{out_dir}/person_groups", schema, ["row_id"])
+    groups = _by_birth_date(f"{out_dir}/person_groups", schema, n_buckets, key=("row_id",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arrived = seen.append(batch, batch_id).selectExpr("*", "row_id AS group_id", "true AS is_new")
-        dates = _values_in(arrived, *BIRTH_DATE_KEY)
-        held = groups.read(spark, before=batch_id, matching=dates).selectExpr("row_id", "group_id", "false AS is_new")
-        earlier = seen.read(spark, before=batch_id).join(dates, dates.columns, "left_semi").join(held, "row_id")
-        partners = checkpoint(arrived.unionByName(earlier))
+        spark, arrived = batch.sparkSession, checkpoint(batch).selectExpr("*", "row_id AS group_id", "true AS is_new")
+        earlier, held, _ = concurrently(
+            spark,
+            lambda: seen.read(spark, batch_id, matching=arrived),
+            lambda: groups.read(spark, batch_id, matching=arrived).selectExpr("row_id", "group_id", "false AS is_new"),
+            lambda: seen.add(arrived, batch_id),
+        )
+        partners = checkpoint(arrived.unionByName(earlier.join(held, "row_id")))
 
         edges = _new_edges(Resolver(rule), arrived, partners).select("a", "b")
         merged = named_groups(connected_components(edges)).selectExpr("node AS group_id", "group_id AS merged_id")
         changed = lookup(partners, merged, ["group_id"], "left").where("is_new OR merged_id != group_id")
-        groups.upsert(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)
+        groups.add(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)
 
     run_stream(records, handle, out_dir, every)
     return groups.read(records.sparkSession).select("row_id", "group_id")

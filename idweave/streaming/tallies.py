@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import utc_date
 from idweave.operators import feeds, labels, standardize
-from idweave.runtime import new_folder
+from idweave.runtime import checkpoint, new_folder
 from idweave.schema import LINK_FIELDS, PAIR_IDS
+from idweave.sources.layers import LayeredTable
 from idweave.streaming.arrivals import replay_table, run_stream
-from idweave.streaming.sinks import KeyedTable
 
 LATE_AFTER_HOURS = 96
 
 
 def _keep_current(totals: DataFrame, key: Sequence[str], out_dir: str, name: str, every: str | None) -> DataFrame:
-    table = KeyedTable(f"{out_dir}/{name}", totals.schema, key)
-    run_stream(totals, table.upsert, out_dir, every)
+    table = LayeredTable(f"{out_dir}/{name}", totals.schema, key)
+    run_stream(totals, lambda changed, batch_id: table.add(checkpoint(changed), batch_id), out_dir, every)
     return table.read(totals.sparkSession)
 
 

@@ -11,7 +11,7 @@ SETTING_PREFIX = "spark.idweave."
 class Tuning:
     """Each value can be set per session, as in ``spark.idweave.pairs_per_task``.
 
-    They change the route to a result and which random pairs a seed draws, but no other result.
+    They change the route to a result, never the result.
     """
 
     pairs_per_task: int = 20_000_000

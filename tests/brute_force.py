@@ -1,7 +1,9 @@
 """The linkage rules in plain Python, pair by pair, to check the jobs that SQL cannot state."""
 
+import csv
 import itertools
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -105,3 +107,15 @@ def assign_people(new, known, score):
     for row_id, group in groups({record["row_id"] for record in unlinked}, edges).items():
         assigned[row_id] = ("L" + min(group), "grouped" if len(group) > 1 else "single")
     return assigned
+
+
+def split_strictly(line, separator=","):
+    """The line's fields by the standard library's reader, if writing them back can give the same line."""
+    try:
+        (fields,) = csv.reader([line.replace("\r", "\0")], strict=True, delimiter=separator)
+    except csv.Error:
+        return None
+    fields = [text.replace("\0", "\r") for text in fields] or [""]
+    spellings = ([text] * ('"' not in text) + ['"' + text.replace('"', '""') + '"'] for text in fields)
+    ways_to_write = separator.join(f"({'|'.join(map(re.escape, ways))})" for ways in spellings)
+    return fields if re.fullmatch(ways_to_write, line) else None

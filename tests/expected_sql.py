@@ -19,6 +19,8 @@ from idweave.plans import (
     preparation_sql,
     review,
     review_sql,
+    surveillance,
+    surveillance_sql,
     validation,
     validation_sql,
     weighting,
@@ -81,6 +83,7 @@ EXPECTED = {
     people.lab_person_groups: people_sql.PERSON_GROUPS,
     people.person_master_records: people_sql.MASTER_RECORDS,
     people.person_group_conflicts: people_sql.GROUP_CONFLICTS,
+    surveillance.people_tested_by_week: surveillance_sql.PEOPLE_BY_WEEK,
     handover.export_model_inputs: handover_sql.MODEL_INPUT_TOTALS,
     handover.resume_from_saved_inputs: handover_sql.REGISTRY_LINK_PATTERNS,
     handover.pair_set_store: handover_sql.EARLIER_PAIRS,

@@ -130,6 +130,10 @@ def _csv_lines(rng, people):
         "broken_header.csv": ['obx_id,"msh_id', "1,2"],
         "": ["", "x", "1,2"],
         "only_header.csv": [header],
+        "результаты_лаборатории_август.csv": [header, *whole[:2]],
+        "long name " * 30: [header, whole[2], "1,2"],
+        "a.csv._COPYING_": [header, whole[3], "1,2"],
+        "_hidden/file=.csv": [header, whole[4]],
     }
     return [
         {"file_name": name, "line_no": 3 * number + 2, "line_text": text}
@@ -138,6 +142,37 @@ def _csv_lines(rng, people):
     ]
 
 
+def _sheet_lines(rng, labs, cases):
+    """Returned sheets with verdicts on pairs of either feed, and with lines that are damaged on purpose."""
+    records = [("lab", record["row_id"], str(record["dob"]), record["firstname"]) for record in labs]
+    records += [("registry", case["case_pk"], case["birth_date"], case["first_name"]) for case in cases]
+
+    def verdicts(count, separator):
+        for a in rng.choices(records, k=count):
+            b = rng.choice([b for b in records if b[2:] == a[2:] or (b[2] == a[2] and rng.random() < 0.1)])
+            yield separator.join(map(str, [*a[:2], *b[:2], rng.choice([int(a[3] == b[3])] * 9 + [0, 1, ""])]))
+
+    a, b = sorted(record["row_id"] for record in labs if record["dob"] == BIRTH_DATES[0])[:2]
+    header = "feed1,id1,feed2,id2,is_match"
+    sheets = {
+        "b [1].csv": ["\ufeff" + header, *verdicts(300, ","), header, "", " , ,,", ";"],
+        "лист.csv": ['"Feed1";ID1;FEED2;id2;Is Match', *verdicts(300, ";"), ";;", ",", f"lab;{a};lab;{b},0;1"],
+        "a.csv": [header, f"Lab,{a},lab,{b},1", f",{a},lab,{b},1", f" lab ,{b},lab,{a},0", f"lab,{a},lab,{b},1"],
+        "labs only.csv": [
+            "is-match,note;x,id2,id1,id1", f'" 0 ","a,""b", {a} ,00{b},x', f",,{a},{b},", f"NA,,{a},{b},",
+            f"1,,{a}.0,{b},", f"x,,7.00E+09,{b},", f"1,,,{b},", f"1,,{a},{a},", f"1,,{a},999999,", f"1,,{a},{b}",
+            f'1,a"b,{a},{b},', f"1,,{'9' * 19},{b},", f"01,,{a},{b},", f"1,,-{a},{b},",
+        ],
+        "no status.csv": ["id1,id2", f"{a},{b}"],
+        "broken header.csv": ['id1,id2,"is_match', f"{a},{b},1"],
+    }
+    return [
+        {"file_name": name, "line_no": number, "line_text": text, "returned_at": START + timedelta(days=day // 2)}
+        for day, (name, lines) in enumerate(sheets.items())
+        for number, text in enumerate(lines, start=1)
+    ]
+
+
 def _verdict(rng, a, b):
     return rng.choice([int(a["firstname"] == b["firstname"])] * 12 + [0, 1, None, 2])
 
@@ -193,6 +228,7 @@ def odd_tables():
         "pair_reviews": reviews,
         "prior_records": prior,
         "prior_pairs": prior_pairs,
+        "review_sheet_lines": _sheet_lines(rng, labs, cases),
     }
 
 

@@ -80,6 +80,14 @@ def test_lookup_spreads_a_hot_key_and_gives_the_rows_of_a_join(spark, tune, conf
     assert len(tasks) >= 5
 
 
+def test_lookup_spreads_a_hot_key_that_arrives_in_one_partition(spark, tune, configure):
+    tune(rows_per_task=100)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = spark.range(9000).selectExpr("id", "id % 2 AS key").repartition("key")
+    joined = lookup(rows, spark.range(2).toDF("key"), ["key"]).select("key", F.spark_partition_id().alias("task"))
+    assert len({row.task for row in joined.collect() if row.key == 0}) >= 5
+
+
 def test_a_table_over_the_limit_is_not_broadcast(spark):
     rows, table = spark.range(10), spark.range(5)
     assert "BroadcastHashJoin" in physical_plan(rows.join(runtime.broadcast_if_small(table, 5), "id"))

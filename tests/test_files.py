@@ -1,35 +1,21 @@
 """Delivered CSV files, and saved data sets."""
 
-import csv
 import re
 from datetime import UTC, date, datetime
 from itertools import groupby
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from idweave.plans import handover, preparation, review
+from idweave.plans import handover, preparation
 from idweave.runtime import small_table
 from idweave.schema import ATTRIBUTES, RESULT_IDS
 from idweave.sources import datasets, lab_files
 from idweave.sources.pair_sets import load_pair_sets
-from idweave.sources.review_sheets import read_verdicts
 from idweave.sources.tables import read_table
+from tests.brute_force import split_strictly
 from tests.support import assert_same_rows, sql_rows
 
 
-def split_strictly(line):
-    """The line's fields by the standard library's reader, if writing them back can give the same line."""
-    try:
-        (fields,) = csv.reader([line.replace("\r", "\0")], strict=True)
-    except csv.Error:
-        return None
-    fields = [text.replace("\0", "\r") for text in fields] or [""]
-    spellings = ([text] * ('"' not in text) + ['"' + text.replace('"', '""') + '"'] for text in fields)
-    return fields if re.fullmatch(",".join(f"({'|'.join(map(re.escape, ways))})" for ways in spellings), line) else None
-
-
 def read_in_python(data_dir):
     lines = sql_rows("FROM lab_file_lines ORDER BY file_name, line_no", data_dir)
     for file_name, rows in groupby(lines, lambda line: line["file_name"]):
@@ -55,7 +41,7 @@ def test_ingest_lab_files(spark, request, tmp_path, tables):
     expected = list(read_in_python(data_dir))
     assert_same_rows(preparation.ingest_lab_files(spark, data_dir, str(tmp_path)), expected)
 
-    quarantine = datasets.load(spark, f"{tmp_path}/quarantine")
+    quarantine = datasets.load_table(spark, f"{tmp_path}/lab_lines", "quarantine")
     assert quarantine.count() == sum(row["status"] != "ok" for row in expected) > 0
     assert quarantine.join(read_table(spark, data_dir, "lab_file_lines"), ["file_name", "line_text"], "anti").isEmpty()
 
@@ -63,10 +49,8 @@ def test_ingest_lab_files(spark, request, tmp_path, tables):
 def test_long_files_are_written_in_parts_and_read_in_pieces(spark, odd_dir, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     lab_files.write_lab_files(read_table(spark, odd_dir, "lab_file_lines"), f"{tmp_path}/files", lines_per_part=90)
-    parsed = lab_files.read_lab_files(spark, f"{tmp_path}/files", line_separator="\n")
-    named = parsed.select(
-        lab_files.restored_file_name(F.col("path")).alias("file_name"), "status", *RESULT_IDS, *ATTRIBUTES
-    )
+    parsed = lab_files.read_restored_files(spark, f"{tmp_path}/files")
+    named = parsed.select("file_name", "status", *RESULT_IDS, *ATTRIBUTES)
     assert_same_rows(named, list(read_in_python(odd_dir)))
 
 
@@ -85,25 +69,6 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert_same_rows(datasets.load_csv(spark, str(tmp_path), table.schema), table)
 
 
-def test_a_filled_in_review_sheet_comes_back_as_verdicts(spark, odd_dir, tmp_path):
-    n_pairs = review.review_sheet(spark, odd_dir, str(tmp_path)).count()
-    filled = []
-    for part in Path(datasets.current_version(spark, f"{tmp_path}/review_sheet")).glob("*.csv"):
-        with part.open(newline="", encoding="utf-8") as sheet:
-            filled += csv.DictReader(sheet)
-    assert [row["is_match"] for row in filled] == [""] * n_pairs
-
-    # Made-up verdicts, saved with Windows line ends as a spreadsheet would.
-    expected = {(int(row["id1"]), int(row["id2"])): [0, 1, None][n % 3] for n, row in enumerate(filled)}
-    with (tmp_path / "filled.csv").open("w", newline="", encoding="utf-8") as sheet:
-        writer = csv.DictWriter(sheet, filled[0])
-        writer.writeheader()
-        writer.writerows(row | {"is_match": verdict} for row, verdict in zip(filled, expected.values()))
-    verdicts = read_verdicts(spark, f"{tmp_path}/filled.csv", "clerk_1", datetime(2021, 9, 1, tzinfo=UTC)).collect()
-    assert {(row.id1, row.id2): row.is_match for row in verdicts} == expected
-    assert len({row.review_id for row in verdicts}) == n_pairs
-
-
 def test_a_failed_write_leaves_the_last_version_current(spark, tmp_path):
     path = f"{tmp_path}/numbers"
     with pytest.raises(FileNotFoundError):

@@ -68,9 +68,8 @@ def test_collapsing_near_copies_changes_no_row(spark, controls_dir, tune):
 
 
 @pytest.fixture
-def draw_from_profiles(tune, monkeypatch):
+def draw_from_profiles(tune):
     tune(worth_narrowing=0, crowded_above=1, affordable=1)
-    monkeypatch.setattr(pair_sampling, "MIN_THINNED_PAIRS", math.inf)
     by_state = Comparison(["dob", "state"])
     return lambda records, count: rows_of(pair_sampling.draw_per_pattern(Blocks(records), by_state, count, seed=1))
 

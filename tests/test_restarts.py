@@ -11,9 +11,9 @@ from idweave.plans import handover, handover_sql, inputs_sql, linkage, linkage_s
 from idweave.runtime import small_table
 from idweave.schema import TABLES, MissingColumnsError
 from idweave.sources import datasets, files
+from idweave.sources.layers import LayeredTable
 from idweave.sources.tables import read_table
 from idweave.streaming import linking, tallies
-from idweave.streaming.sinks import KeyedTable
 from tests import brute_force, made_up
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -65,6 +65,23 @@ def test_a_link_stream_refuses_to_go_on_under_another_threshold(spark, odd_dir,
         linking.stream_link_to_existing(spark, odd_dir, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    ("job", "static"), [(linking.stream_link_to_existing, "existing_labs"), (linking.stream_person_groups, "prior_records")]
+)
+def test_a_stream_refuses_to_go_on_once_the_table_behind_its_weights_has_changed(spark, tmp_path, job, static):
+    rows = made_up.odd_tables()[static]
+    job(spark, made_up.write_tables(tmp_path / "before", {static: rows}), f"{tmp_path}/out")
+    with pytest.raises(ValueError, match="another folder"):
+        job(spark, made_up.write_tables(tmp_path / "after", {static: rows[:50]}), f"{tmp_path}/out")
+
+
+def test_linking_by_model_pins_its_reporting_period_before_it_saves_a_feed(spark, odd_dir, tmp_path):
+    with stopped_before_finishing("match_model"):
+        linkage.link_then_dedup_by_model(spark, odd_dir, str(tmp_path), as_of=date(1980, 1, 1))
+    with pytest.raises(ValueError, match="another folder"):
+        linkage.link_then_dedup_by_model(spark, odd_dir, str(tmp_path))
+
+
 def test_linkage_survives_losing_all_that_the_executors_hold(spark, odd_dir, tune, monkeypatch):
     def lose_executors():
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -95,20 +112,22 @@ def test_linkage_writes_nothing_if_a_column_is_absent(spark, odd_dir, tmp_path):
 
 
 def test_a_stopped_merge_leaves_the_old_store_and_a_repeated_one_changes_nothing(spark, odd_dir, tmp_path):
-    store_path = f"{tmp_path}/results_store"
-    with stopped_before_finishing("results_store/v000002"):
+    store = linkage.results_store(f"{tmp_path}/results_store")
+    with stopped_before_finishing("results_store/batch-000000001"):
         linkage.merge_into_existing(spark, odd_dir, str(tmp_path))
     held = sql_rows(
         f"SELECT {inputs_sql.ROW_ID} AS row_id, max(received_at) AS received_at FROM existing_labs GROUP BY 1", odd_dir
     )
-    assert_same_rows(datasets.load(spark, store_path).select("row_id", "received_at"), held)
+    assert_same_rows(store.read(spark).select("row_id", "received_at"), held)
 
     expected = sql_rows(linkage_sql.MERGED_STORE, odd_dir)
     assert_same_rows(linkage.merge_into_existing(spark, odd_dir, str(tmp_path)), expected)
-    merged = rows_of(datasets.load(spark, store_path))
+    written = datasets.load(spark, f"{store.path}/batch-000000001").select("row_id")
+    assert_same_rows(written, [{"row_id": row["row_id"]} for row in expected if row["outcome"] != "kept"])
+    merged = rows_of(store.read(spark))
     assert list(merged[0]) == ["row_id", *TABLES["existing_labs"].names]
     assert {row.outcome for row in linkage.merge_into_existing(spark, odd_dir, str(tmp_path)).collect()} == {"kept"}
-    assert_same_rows(datasets.load(spark, store_path), merged)
+    assert_same_rows(store.read(spark), merged)
 
 
 def test_the_next_run_links_to_the_people_that_a_merge_added(spark, odd_dir, tmp_path):
@@ -155,6 +174,19 @@ def test_weekly_linkage_skips_finished_weeks(spark, request, tmp_path, tables):
     assert [folder[-1] for folder in weeks.values()][:3] == ["1", "1", "2"]
 
 
+def test_weekly_linkage_takes_up_the_rest_of_a_partly_delivered_week(spark, odd_dir, tmp_path):
+    tables, out_dir = made_up.odd_tables(), f"{tmp_path}/out"
+    tables["new_labs"] = [row for row in tables["new_labs"] if row["received_at"] < made_up.START + timedelta(days=3)]
+    early = weekly.link_weekly_batches(spark, made_up.write_tables(tmp_path / "early", tables), out_dir).collect()
+    with pytest.raises(ValueError, match="another folder"):
+        weekly.link_weekly_batches(spark, odd_dir, out_dir, as_of=date(2022, 1, 1))
+
+    resumed = weekly.link_weekly_batches(spark, odd_dir, out_dir).collect()
+    assert set(early) < set(resumed)
+    expected = [(row["row_id"], row["week_start"]) for row in link_weeks_in_python(odd_dir)]
+    assert sorted(row[:2] for row in resumed) == sorted(expected)
+
+
 def test_the_stop_point_reuses_what_is_finished_and_rewrites_the_rest(spark, odd_dir, tmp_path):
     with stopped_before_finishing("registry"):
         handover.resume_from_saved_inputs(spark, odd_dir, str(tmp_path))
@@ -182,12 +214,26 @@ def test_a_stream_stopped_within_a_batch_neither_loses_nor_repeats_a_row(spark,
     assert len(datasets.current_versions(spark, f"{tmp_path}/{STREAMED_TABLES[job]}")) >= 3
 
 
-def test_a_keyed_table_through_repeated_batches_and_snapshots(spark, tmp_path):
+def test_a_keyed_table_through_repeated_batches_and_merged_layers(spark, tmp_path):
     batches = [(0, {None: 1, "a": 1}), (1, {"a": 2, "x": 2}), (1, {"a": None}), (2, {"b": 3}), (3, {}), (4, {None: 5})]
-    table = KeyedTable(str(tmp_path), small_table(spark, [], "key string, n int").schema, ["key"], snapshot_every=2)
+    table = LayeredTable(str(tmp_path), small_table(spark, [], "key string, n int").schema, ["key"], merged_layers=2)
     assert table.read(spark).isEmpty()
     for batch_id, changes in batches:
-        table.upsert(small_table(spark, changes.items(), "key string, n int"), batch_id)
+        table.add(small_table(spark, changes.items(), "key string, n int"), batch_id)
     assert dict(table.read(spark, before=2).collect()) == {None: 1, "a": None}
-    assert dict(table.read(spark).collect()) == {None: 5, "a": None, "b": 3}
-    assert all("batch-000000004" in path for path in table.read(spark).inputFiles())
+    assert sorted(table.read(spark).collect(), key=str) == [("a", None), ("b", 3), (None, 5)]
+    assert {path.split("/")[-3] for path in table.read(spark).inputFiles()} == {"batch-000000003", "batch-000000004"}
+
+
+def test_a_batch_of_one_date_reads_only_its_own_bucket(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id AS row_id", "date_from_unix_date(int(id % 100)) AS dob")
+    history = LayeredTable(str(tmp_path), rows.schema, bucket_by=["dob"], merged_layers=2)
+    for batch_id in range(3):
+        history.add(rows.where(f"row_id DIV 200 = {batch_id}"), batch_id)
+
+    (own,) = {row.bucket for row in datasets.load(spark, f"{tmp_path}/batch-000000002").where("row_id = 407").collect()}
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={own}"]
+    for path in others:
+        path.write_text("Deliberately unreadable.")
+    found = history.read(spark, before=3, matching=rows.where("row_id = 7"))
+    assert others and sorted(row.row_id for row in found.collect()) == list(range(7, 600, 100))

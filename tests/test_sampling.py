@@ -78,7 +78,7 @@ def test_three_way_split(spark, odd_dir, tmp_path):
 
     delivered = []
     for split_no, (name, chance) in enumerate({"train": 0.7, "test": 0.15, "validation": 0.15}.items(), start=1):
-        saved = rows_of(datasets.load(spark, f"{tmp_path}/{name}"))
+        saved = rows_of(datasets.load_table(spark, f"{tmp_path}/split", name))
         members = {(row.feed, row.row_id) for row in assigned if row.split_no == split_no}
         assert {(row["feed"], row["row_id"]) for row in saved} == members
         assert is_plausible(len(saved), len(records), chance)
@@ -109,14 +109,13 @@ def assert_four_of_each_pattern(chosen, pairs_by_pattern, id_columns):
         ]
 
 
-@pytest.fixture(params=["direct", "shortcuts"])
-def route(request, tune, monkeypatch):
-    if request.param == "shortcuts":
-        tune()
-        monkeypatch.setattr(pair_sampling, "MIN_THINNED_PAIRS", 1)
+@pytest.mark.parametrize("job", [review.combined_review_set, review.lab_review_set])
+def test_review_sets_are_the_same_on_the_routes_for_crowded_blocks(spark, odd_dir, tune, job):
+    direct = rows_of(job(spark, odd_dir))
+    tune()
+    assert_same_rows(job(spark, odd_dir), direct)
 
 
-@pytest.mark.usefixtures("route")
 def test_combined_review_set(spark, odd_dir, tmp_path):
     by_pattern = defaultdict(set)
     for a, b in brute_force.candidate_pairs(
@@ -131,7 +130,6 @@ def test_combined_review_set(spark, odd_dir, tmp_path):
     assert saved.where("is_match IS NULL").count() == len(chosen)
 
 
-@pytest.mark.usefixtures("route")
 def test_lab_review_set(spark, odd_dir):
     labs = sql_rows("FROM clean_labs ORDER BY row_id", odd_dir)
     names = {record["row_id"]: brute_force.value(record, "subname") or "null" for record in labs}
@@ -148,12 +146,15 @@ def test_lab_review_set(spark, odd_dir):
         assert row["weight"] == pytest.approx(brute_force.fs_weight(row["pattern"], counts))
 
 
-@pytest.mark.parametrize("worth_narrowing", [10**9, 0])
-def test_pairs_of_large_and_small_blocks_are_drawn_alike(spark, tune, worth_narrowing):
-    """One block of 300 has about as many pairs as 45,000 blocks of two."""
-    tune(worth_narrowing=worth_narrowing, crowded_above=50, affordable=1)
-    dob = "date_from_unix_date(int(IF(id < 300, 0, id DIV 2))) AS dob"
-    records = spark.range(90_300).selectExpr("id AS row_id", dob, "'ZV' AS state")
+@pytest.mark.parametrize("small", [2, 6], ids=["by tickets", "by blind draws"])
+def test_pairs_of_large_and_small_blocks_are_drawn_alike(spark, small):
+    """One block of 300 has about as many pairs as all the small ones."""
+    dob = f"date_from_unix_date(int(IF(id < 300, 0, id DIV {small}))) AS dob"
+    records = spark.range(300 + 90_000 // (small - 1)).selectExpr("id AS row_id", dob, "'ZV' AS state")
     drawn = pair_sampling.draw_per_pattern(Blocks(records), Comparison(["dob", "state"]), 2000, seed=1).collect()
     assert len({(pair.id1, pair.id2) for pair in drawn}) == 2000
     assert is_plausible(sum(pair.id1 < 300 for pair in drawn), 2000, 44_850 / 89_850)
+
+    seats = Counter((pair.id1 % small, pair.id2 % small) for pair in drawn if pair.id1 >= 300)
+    assert len(seats) == math.comb(small, 2)
+    assert all(is_plausible(count, seats.total(), 1 / len(seats)) for count in seats.values())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from idweave.plans import handover, linkage, pairing, people, weighting
+from idweave.plans import handover, linkage, pairing, people, review, weighting
 from idweave.streaming import linking
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, sql_rows
@@ -19,6 +19,7 @@ WITH_SHORTCUTS = [
     people.link_labs_to_registry,
     people.person_group_conflicts,
     handover.resume_from_saved_inputs,
+    review.review_audit,
     linking.stream_person_groups,
 ]
 
