@@ -5,7 +5,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,13 @@ from idweave import plans, streaming
 from idweave.session import build_session
 from idweave.sources import datasets
 
+Job = Callable[..., DataFrame]
+
 # How to read the value of a job's optional parameter, by the parameter's annotation.
 _OPTION_TYPES = {int: int, float: float, str | None: str, date: date.fromisoformat, date | None: date.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """Every job by name, as listed in the ``JOBS`` of the batch and streaming modules."""
     modules = (
         importlib.import_module(found.name)
@@ -29,10 +31,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idweave", description="Record linkage and deduplication on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -45,9 +47,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] | None = None
+) -> None:
     """Run the job that the arguments name, and save its result as the data set ``result`` or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or find_jobs()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("idweave").setLevel(logging.INFO)
     job, out_dir = options["job"], options["out_dir"]
