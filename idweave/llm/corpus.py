@@ -21,15 +21,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents table. A lone file with too few row groups to occupy the cores is dealt out, in id order."""
+    """The documents table. A lone file with too few row groups to occupy the cores is dealt out, in its order."""
     documents = read_corpus_table(spark, data_dir, "documents")
     row_groups = row_group_sizes(spark, table_path(data_dir, "documents"))
     n_cores = spark.sparkContext.defaultParallelism
     if sum(row_groups) >= _WORTH_SPREADING and 2 * len(row_groups) <= n_cores:
-        return documents.repartitionByRange(n_cores, "doc_id").sortWithinPartitions("doc_id")
+        place = documents.metadataColumn("_metadata")["row_index"]
+        return documents.repartitionById(n_cores, (place * n_cores / sum(row_groups)).cast("int")).sortWithinPartitions(place)
     return documents
 
 
+def file_split(documents: DataFrame) -> Column:
+    """For rows that are read straight from files: a text that names their part of their file and sorts in file order."""
+    origin = documents.metadataColumn("_metadata")
+    return F.format_string("%s %020d", origin["file_path"], origin["file_block_start"])
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty text in place of null."""
     return F.coalesce(text, F.lit(""))

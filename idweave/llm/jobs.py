@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import as_list
-from idweave.llm.corpus import read_corpus_table, read_documents
+from idweave.llm.corpus import file_split, read_corpus_table, read_documents
 from idweave.llm.decontamination import find_leaks, questions_and_answers
 from idweave.llm.exact_dedup import find_copies
 from idweave.llm.identifiers import DETECTORS
@@ -42,11 +42,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def _packed(spark: SparkSession, data_dir: str, end_id: int, length: int, tokenizer_path: str | None) -> Packed:
+    """The documents packed in the order of their files, which is the same on a cluster of any size."""
+    documents = read_documents(spark, data_dir)
+    return pack(documents, end_id, length, tokenizer_path, file_split(documents))
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, length: int = 2048, end_id: int = END_ID
 ) -> DataFrame:
     """Where each stretch of each document lies once all are packed into sequences, with a checksum of its ids."""
-    return with_checksums(pack(read_documents(spark, data_dir), end_id, length, tokenizer_path)).drop("ids")
+    return with_checksums(_packed(spark, data_dir, end_id, length, tokenizer_path)).drop("ids")
 
 
 def with_checksums(packed: Packed) -> DataFrame:
@@ -71,7 +77,7 @@ def training_shards(
     epoch: int = 0,
 ) -> DataFrame:
     """Pack the documents and save them under ``shards`` in the shuffled order of ``epoch``; gives their index."""
-    packed = pack(read_documents(spark, data_dir), end_id, length, tokenizer_path)
+    packed = _packed(spark, data_dir, end_id, length, tokenizer_path)
     return write_shards(packed, f"{out_dir or new_folder(spark, 'training')}/shards", key=f"epoch {epoch}")
 
 
@@ -130,3 +136,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     score = toxicity_score(spark, toxicity_model(spark, data_dir))
     scored = read_documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+JOBS = (
+    exact_duplicates,
+    near_duplicates,
+    token_counts,
+    packed_pieces,
+    training_shards,
+    benchmark_leaks,
+    personal_data,
+    toxicity_scores,
+)

@@ -6,18 +6,17 @@ encodes each partition and numbers its ids from 0. The second adds the totals of
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import small_batches
 from idweave.llm.cluster import stored
-from idweave.llm.corpus import readable
+from idweave.llm.corpus import or_empty, readable
 from idweave.llm.tokenizer import load, share_tokenizer
 from idweave.runtime import broadcast_if_small, small_table
 
@@ -56,24 +55,34 @@ class Packed:
         return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def pack(documents: DataFrame, end_id: int, length: int = 2048, tokenizer_path: str | None = None) -> Packed:
+def pack(
+    documents: DataFrame,
+    end_id: int,
+    length: int = 2048,
+    tokenizer_path: str | None = None,
+    section: Column | None = None,
+) -> Packed:
     """Encode the rows of ``doc_id`` and ``text``, end each with ``end_id``, and cut them into sequences.
 
-    Documents follow each other as the DataFrame holds them, partition by partition. Sort it first for a layout
-    that is the same under any partitioning. A long text runs on through as many sequences as it needs, and a null or
-    empty one is just its ``end_id``. Rows with null or repeated ids are each packed; an empty table gives no pieces.
+    Documents follow each other as the DataFrame holds them, partition by partition. For a layout that is the same
+    under any partitioning, sort it first, or give the text ``section``: runs of adjacent rows that share it, such as
+    the splits of files, are then put in its order without being moved.
+
+    A long text runs on through as many sequences as it needs, and a null or empty one is just its ``end_id``. Rows with
+    null or repeated ids are each packed. An empty table gives no pieces.
     """
     if length < 1:
         raise ValueError("length must be positive")
     spark = documents.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
     id_type = load(tokenizer.value).id_type
+    section = F.lit("") if section is None else or_empty(section)
+    texts = documents.select("doc_id", section.alias("section"), readable("text").alias("text"))
     # Storing the first pass fixes the partitions and their order, which a recomputation might not repeat.
-    encoded = stored(_encoded(documents, tokenizer, np.array(end_id, id_type).tobytes()))
+    encoded = stored(_encoded(texts, tokenizer, np.array(end_id, id_type).tobytes()))
 
-    totals = dict(sorted(encoded.groupBy("part").sum("doc_tokens").collect()))
-    bases = small_table(spark, zip(totals, accumulate(totals.values(), initial=0)), "part int, base long")
-    placed = encoded.join(broadcast_if_small(bases, len(totals)), "part").withColumn("first", F.expr("base + before"))
+    bases, n_tokens = _bases(encoded)
+    placed = encoded.join(bases, "run").withColumn("first", F.expr("base + before"))
 
     windows = F.expr(f"explode(sequence(first DIV {length}, (first + doc_tokens - 1) DIV {length}))")
     window_start = F.col("sequence_id") * length - F.col("first")
@@ -89,11 +98,27 @@ def pack(documents: DataFrame, end_id: int, length: int = 2048, tokenizer_path:
         (start - window_start).alias("offset"),
         ids.alias("ids"),
     )
-    return Packed(pieces, length, sum(totals.values()), id_type)
+    return Packed(pieces, length, n_tokens, id_type)
+
+
+def _bases(encoded: DataFrame) -> tuple[DataFrame, int]:
+    """For each ``run``, the ``base`` that turns places in its partition into places in the stream; and the stream's length."""
+    extent = F.sum("doc_tokens"), F.min("before"), F.max(F.col("before") + F.col("doc_tokens"))
+    bases, n_tokens = [], 0
+    for section, _, run, total, first, end in sorted(encoded.groupBy("section", "part", "run").agg(*extent).collect()):
+        if end - first != total:
+            raise ValueError(f"The rows of the section {section!r} are not adjacent")
+        bases.append((run, n_tokens - first))
+        n_tokens += total
+    table = small_table(encoded.sparkSession, bases, "run long, base long")
+    return broadcast_if_small(table, len(bases), row_bytes=32), n_tokens
 
 
-def _encoded(documents: DataFrame, tokenizer: Broadcast, end: bytes) -> DataFrame:
-    """``doc_id``, its ``part``, its ``doc_tokens``, how many ids come ``before`` it in that part, and its ``ids``."""
+def _encoded(texts: DataFrame, tokenizer: Broadcast, end: bytes) -> DataFrame:
+    """In place of each text: its ``ids``, their number ``doc_tokens``, and how many come ``before`` it in its ``part``.
+
+    A ``run`` is the rows of one section in one part.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far = 0
@@ -102,8 +127,9 @@ def _encoded(documents: DataFrame, tokenizer: Broadcast, end: bytes) -> DataFram
             sizes = pc.binary_length(ids).to_numpy().astype(np.int64) // len(end)
             ends = so_far + np.cumsum(sizes)
             so_far = ends[-1]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "doc_tokens": sizes, "before": ends - sizes, "ids": ids})
+            kept = {name: batch[name] for name in ("doc_id", "section")}
+            yield pa.record_batch({**kept, "doc_tokens": sizes, "before": ends - sizes, "ids": ids})
 
-    texts = documents.select("doc_id", readable("text").alias("text"))
     schema = f"{texts.drop('text').schema.toDDL()}, doc_tokens long, before long, ids binary"
-    return texts.mapInArrow(encode, schema).withColumn("part", F.spark_partition_id())
+    encoded = texts.mapInArrow(encode, schema).withColumn("part", F.spark_partition_id())
+    return encoded.withColumn("run", F.xxhash64("section", "part"))

@@ -1,13 +1,16 @@
-"""Exact deduplication against plain Python."""
+"""Exact deduplication against plain Python and SQL."""
 
 import hashlib
 from collections import defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from idweave import runtime
 from idweave.llm.exact_dedup import drop_copies, find_copies
+from idweave.llm.jobs import exact_duplicates
+from idweave.llm.jobs_sql import GROUPS_OF_EQUAL_TEXTS
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order
 
 ROWS = [*ODD_ROWS, (20, "one"), (21, "One"), (22, "one "), (None, "one"), (23, "two"), (24, "é"), (25, "é")]
@@ -29,6 +32,11 @@ def test_odd_rows_are_grouped_by_their_bytes(spark, aggregate, keep):
     assert in_any_order(found) == in_any_order(brute_force(ROWS, keep))
 
 
+def test_the_sample_corpus(spark, sample_dir):
+    expected = duckdb.read_parquet(f"{sample_dir}/documents.parquet").query("documents", GROUPS_OF_EQUAL_TEXTS)
+    assert in_any_order(exact_duplicates(spark, sample_dir)) == in_any_order(expected.fetchall())
+
+
 def test_texts_whose_hashes_collide_stay_apart(spark):
     found = find_copies(documents_of(spark, ROWS), content_hash=lambda content: F.length(content) % 4)
     assert in_any_order(found) == in_any_order(brute_force(ROWS))

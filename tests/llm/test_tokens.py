@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,6 +85,28 @@ def test_pieces_of_the_sample_corpus(spark, sample_dir, ids_of):
     assert in_any_order(jobs.packed_pieces(spark, sample_dir)) == in_any_order(cut_by_hand(rows, ids_of, 2048))
 
 
+@pytest.mark.parametrize("n_files", [1, 3])
+def test_pieces_follow_the_files_however_those_are_split(spark, ids_of, tmp_path, configure, n_files):
+    generator = random.Random(6)
+    rows = [(doc_id, made_up_text(generator, 1 + doc_id % 9)) for doc_id in generator.sample(range(9000), 2400)]
+    table = pa.table(list(map(list, zip(*rows))), ["doc_id", "text"])
+    if n_files == 1:
+        pq.write_table(table, tmp_path / "documents.parquet")
+    else:
+        (tmp_path / "documents.parquet").mkdir()
+        for n, (first, size) in enumerate([(0, 200), (200, 1500), (1700, 700)]):
+            pq.write_table(table.slice(first, size), tmp_path / f"documents.parquet/{n}.parquet", row_group_size=100)
+    for split_bytes in (9000, 1 << 20):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1})
+        assert in_any_order(jobs.packed_pieces(spark, str(tmp_path))) == in_any_order(cut_by_hand(rows, ids_of, 2048))
+
+
+def test_sections_whose_rows_are_not_adjacent_are_refused(spark):
+    documents = documents_of(spark, [(1, "a"), (2, "b"), (3, "a")]).coalesce(1)
+    with pytest.raises(ValueError, match="not adjacent"):
+        pack(documents, end_id=1, section=documents.text)
+
+
 def test_pieces_of_odd_rows(spark, ids_of):
     pieces = jobs.with_checksums(pack(documents_of(spark, ODD_ROWS, clashing=True), end_id=1, length=100))
     assert in_any_order(pieces.drop("ids")) == in_any_order(cut_by_hand(ODD_ROWS, ids_of, 100))
