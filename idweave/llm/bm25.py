@@ -92,6 +92,7 @@ class BlockMaxIndex:
 
             hopeful = (pivots != _NO_ENTRY)[cell_of]
             skips = ((pivots + aligned)[cell_of] - entries)[hopeful].clip(0)
-            cells, runs, at = cells[hopeful], runs[hopeful], np.searchsorted(self._keys, self._keys[at[hopeful]] + skips)
+            at = np.searchsorted(self._keys, self._keys[at[hopeful]] + skips)
+            cells, runs = cells[hopeful], runs[hopeful]
             unfinished = at < self._run_bounds[runs + 1]
             cells, runs, at = cells[unfinished], runs[unfinished], at[unfinished]

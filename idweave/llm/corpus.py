@@ -27,12 +27,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     n_cores = spark.sparkContext.defaultParallelism
     if sum(row_groups) >= _WORTH_SPREADING and 2 * len(row_groups) <= n_cores:
         place = documents.metadataColumn("_metadata")["row_index"]
-        return documents.repartitionById(n_cores, (place * n_cores / sum(row_groups)).cast("int")).sortWithinPartitions(place)
+        dealt = documents.repartitionById(n_cores, (place * n_cores / sum(row_groups)).cast("int"))
+        return dealt.sortWithinPartitions(place)
     return documents
 
 
 def file_split(documents: DataFrame) -> Column:
-    """For rows that are read straight from files: a text that names their part of their file and sorts in file order."""
+    """For rows that are read straight from files: a text that names their file split and sorts in file order."""
     origin = documents.metadataColumn("_metadata")
     return F.format_string("%s %020d", origin["file_path"], origin["file_block_start"])
 

@@ -59,10 +59,11 @@ class LeakRule:
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
-    """Items that come as one ``text``, with its last sentence as the ``answer``; a lone sentence is all ``question``."""
+    """Items that come as one ``text``, with its last sentence as ``answer``; a lone sentence is all ``question``."""
     text = readable("text")
     question = F.coalesce(F.nullif(F.regexp_extract(text, _ALL_BUT_LAST_SENTENCE, 1), F.lit("")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def find_leaks(

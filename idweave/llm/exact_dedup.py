@@ -30,9 +30,8 @@ def find_copies(
     While the hashes that occur twice are few enough to broadcast, the other texts are not shuffled at all.
     """
     content = or_empty("text").cast("binary")
-    texts = documents.select(
-        "doc_id", content.alias("content"), content_hash(content).alias("hash"), F.sha2(content, 256).alias("text_sha256")
-    )
+    digests = content_hash(content).alias("hash"), F.sha2(content, 256).alias("text_sha256")
+    texts = documents.select("doc_id", content.alias("content"), *digests)
     hashes = checkpoint(texts.drop("content"))
     repeated = checkpoint(hashes.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = texts.join(F.broadcast(repeated), "hash", "left_semi") if fits_broadcast(repeated.count()) else texts

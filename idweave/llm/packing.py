@@ -102,7 +102,7 @@ def pack(
 
 
 def _bases(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """For each ``run``, the ``base`` that turns places in its partition into places in the stream; and the stream's length."""
+    """Each ``run`` with the ``base`` that turns places in its partition into places in the stream; and the total."""
     extent = F.sum("doc_tokens"), F.min("before"), F.max(F.col("before") + F.col("doc_tokens"))
     bases, n_tokens = [], 0
     for section, _, run, total, first, end in sorted(encoded.groupBy("section", "part", "run").agg(*extent).collect()):

@@ -71,7 +71,8 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     supported = F.col("n_texts") >= policy.min_texts
 
     entities = checkpoint(mentions.groupBy("entity").agg(*in_documents).where(supported))
-    contexts = lookup(mentions, entities.selectExpr("entity", "n_documents AS n_entity"), ["entity"], counted_in="n_entity")
+    entities = entities.selectExpr("entity", "n_documents AS n_entity")
+    contexts = lookup(mentions, entities, ["entity"], counted_in="n_entity")
     beside = contexts.withColumn("term", F.explode(policy.terms(F.col("context"))))
     together = beside.groupBy("entity", "n_entity", "term").agg(*in_documents).where(supported)
 
@@ -147,10 +148,10 @@ def _spans(text: Column, revealing: Column, policy: Policy) -> Column:
         return span(match, F.lit(len(policy.detectors)), F.lit(TERM_KIND), replacement)
 
     def without_covered_terms(spans: Column) -> Column:
-        return let(
-            covered_before(spans),
-            lambda covered: F.filter(spans, lambda one, i: (one["kind"] != TERM_KIND) | (one["end"] > F.get(covered, i))),
-        )
+        def needed(covered: Column) -> Column:
+            return F.filter(spans, lambda one, i: (one["kind"] != TERM_KIND) | (one["end"] > F.get(covered, i)))
+
+        return let(covered_before(spans), needed)
 
     terms = F.filter(F.transform(match_spans(text, _WORD), term), lambda one: one["replacement"].isNotNull())
     identifiers = F.transform(identifier_spans(text, policy.detectors), identifier)

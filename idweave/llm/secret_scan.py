@@ -162,7 +162,8 @@ def train_filter(
     untrained = SecretFilter(words, tuple(row.word for row in telling))
 
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    examples = checkpoint(untrained.with_features(sample).select("features", "label")).withMetadata("label", both_classes)
+    examples = checkpoint(untrained.with_features(sample).select("features", "label"))
+    examples = examples.withMetadata("label", both_classes)
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed)
     return replace(untrained, forest=learner.fit(examples))
 

@@ -116,14 +116,16 @@ def fit(
     evidence behind them cannot be used to learn single examples by heart.
     """
     random = np.random.default_rng(seed)
-    parameters = [random.normal(0, 0.01, (len(spreads), dimensions)), random.normal(0, 0.2, (dimensions, 2)), np.zeros(2)]
+    unit_embeddings = random.normal(0, 0.01, (len(spreads), dimensions))
+    output, bias = random.normal(0, 0.2, (dimensions, 2)), np.zeros(2)
+    parameters = unit_embeddings, output, bias
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    unit_embeddings, output, bias = parameters
     inputs, sign = examples.shares * spreads[examples.columns], np.array([-1.0, 1.0])
 
     for step in range(1, n_steps + 1):
         direction = output @ sign
-        margins = np.bincount(examples.rows, inputs * (unit_embeddings @ direction)[examples.columns], len(examples.labels))
+        contributions = inputs * (unit_embeddings @ direction)[examples.columns]
+        margins = np.bincount(examples.rows, contributions, len(examples.labels))
         errors = (_class_one(margins + bias @ sign) - examples.labels) * examples.weights
         by_column = np.bincount(examples.columns, inputs * errors[examples.rows], len(spreads))
         gradients = (

@@ -90,7 +90,8 @@ def _frequencies(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> D
             words = pre_tokens.dictionary.take(codes[is_rare]).cast(pa.string())
             entries = pa.StructArray.from_arrays([words, frequencies[is_rare]], ["pre_token", "frequency"])
             rare = pa.ListArray.from_arrays(np.searchsorted(rows[is_rare], np.arange(batch.num_rows + 1)), entries)
-            yield batch.drop_columns("text").append_column("common_tokens", pa.array(totals)).append_column("rare", rare)
+            counted = batch.drop_columns("text").append_column("common_tokens", pa.array(totals))
+            yield counted.append_column("rare", rare)
 
     added = "common_tokens long, rare array<struct<pre_token: string, frequency: long>>"
     return texts.mapInArrow(count, f"{texts.drop('text').schema.toDDL()}, {added}")

@@ -116,8 +116,10 @@ class ByteLevelTokenizer:
         return None
 
     def _ids(self, pre_token: str) -> bytes:
-        pieces = self._word_pieces(pre_token)
-        ids = [piece.id for piece in pieces] if pieces else self._library.encode(pre_token, add_special_tokens=False).ids
+        if pieces := self._word_pieces(pre_token):
+            ids = [piece.id for piece in pieces]
+        else:
+            ids = self._library.encode(pre_token, add_special_tokens=False).ids
         packed = array(self.id_type.char, ids).tobytes()
         if len(self._remembered) < _REMEMBERED and len(pre_token) <= _LONGEST_REMEMBERED:
             self._remembered[pre_token] = packed

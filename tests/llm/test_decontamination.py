@@ -26,7 +26,8 @@ def test_the_index_finds_what_scoring_every_entry_finds(block_size, threshold):
     impacts = generator.random((150, 80)) * (generator.random((150, 80)) < chances) / 4
     asked = generator.random((600, 80)) < chances
     entries, terms = np.nonzero(impacts)
-    found = sorted(BlockMaxIndex(terms, entries, impacts[entries, terms], block_size).search(*np.nonzero(asked), threshold))
+    index = BlockMaxIndex(terms, entries, impacts[entries, terms], block_size)
+    found = sorted(index.search(*np.nonzero(asked), threshold))
     scores = asked @ impacts.T
     assert found and [[query, entry] for query, entry, _ in found] == np.argwhere(scores >= threshold).tolist()
     assert np.allclose([score for _, _, score in found], scores[scores >= threshold])
@@ -63,20 +64,22 @@ def test_planted_leaks_are_found_whether_the_index_is_whole_or_in_parts(spark):
     documents = documents_of(spark, [*leaking.items(), *shifted, *enumerate(clean, start=100)])
 
     found = find_leaks(documents, items_of(spark, items)).collect()
-    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in leaking] + [(i, 5) for i, _ in shifted]
+    expected = [(i, i) for i in leaking] + [(i, 5) for i, _ in shifted]
+    assert sorted((row.doc_id, row.item_id) for row in found) == expected
     overlaps = {row.doc_id: (row.question_overlap, row.answer_overlap) for row in found}
     assert [overlaps[i] for i in (0, 3, 4, 40, 41)] == [(1, 1), (1, 0), (0, 1), (1, 1), (1, None)]
     assert in_any_order(find_leaks(documents, items_of(spark, items), max_index_bytes=5000)) == in_any_order(found)
 
 
 def test_odd_documents_and_odd_items(spark):
-    items = [(1, "Twice the", "same row"), (1, "Twice the", "same row"), (None, None, "no ID at all"), (2, "one", ""), (3, None, None)]
+    items = [(1, "Twice the", "same row")] * 2 + [(None, None, "no ID at all"), (2, "one", ""), (3, None, None)]
     documents = documents_of(spark, ODD_ROWS, clashing=True)
     found = find_leaks(documents, items_of(spark, items)).select("doc_id", "item_id")
     assert in_any_order(found) == [(5, 1), (5, 1), (None, None), (None, None)]
     kept = drop_leaks(documents, items_of(spark, items))
     assert kept.columns == documents.columns
-    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(row for row in ODD_ROWS if row[0] not in (5, None))
+    clean = [row for row in ODD_ROWS if row[0] not in (5, None)]
+    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(clean)
 
 
 def test_empty_tables(spark):
@@ -87,7 +90,8 @@ def test_empty_tables(spark):
 def test_the_last_sentence_of_an_item_is_its_answer(spark):
     texts = ["Why? And how? Thus. ", "Just one sentence.", "Pick one\n(B) this", None]
     split = questions_and_answers(small_table(spark, enumerate(texts), "item_id long, text string"))
-    assert in_any_order(split) == [(0, "Why? And how? ", "Thus. "), (1, texts[1], ""), (2, "Pick one\n", "(B) this"), (3, "", "")]
+    expected = [("Why? And how? ", "Thus. "), (texts[1], ""), ("Pick one\n", "(B) this"), ("", "")]
+    assert [row[1:] for row in in_any_order(split)] == expected
 
 
 def test_the_sample_corpus_leaks_exactly_the_items_that_it_quotes(spark, sample_dir):

@@ -65,7 +65,7 @@ def test_tiny_parties_tiles_and_no_broadcasts_lose_no_link(spark, tune, monkeypa
 
 
 def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
-    rows = [*ODD_ROWS, (20, "a b c d e f g h"), (21, "A B\tc d e f g h i"), (22, "a b c d e f g"), (23, "ONE"), (24, "")]
+    rows = [*ODD_ROWS, *enumerate(["a b c d e f g h", "A B\tc d e f g h i", "a b c d e f g", "ONE", ""], start=20)]
     expected = list(brute_force(rows, 5))
     assert {(21, 5, 20, False), (22, 3, 22, True), (23, 1, 4, False), (24, 0, 24, True)} <= set(expected)
     assert in_any_order(find_near_copies(documents_of(spark, rows, clashing=True))) == in_any_order(expected)
@@ -85,7 +85,8 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("method", [MinHash(), MinHash(threshold=0.9, miss_probability=1e-3)])
 def test_bands_and_pruning_keep_to_the_miss_probability(method):
     p = method.agreement
-    pruned = sum(math.comb(n, m) * p**m * (1 - p) ** (n - m) for n, needed in method.pruning_bounds for m in range(needed))
+    outcomes = [(n, m) for n, needed in method.pruning_bounds for m in range(needed)]
+    pruned = sum(math.comb(n, m) * p**m * (1 - p) ** (n - m) for n, m in outcomes)
     assert 0 < pruned and pruned + (1 - p**method.band_width) ** method.n_bands <= method.miss_probability
 
 

@@ -43,7 +43,7 @@ def brute_force(text):
 
 
 def corpus():
-    """Quillfeather, Marlowe and Oz stand beside one address only; Marlowe shares its first letters with a common word."""
+    """Quillfeather, Marlowe and Oz stand beside one address only; Marlowe starts like a common word."""
     texts = [f"Write to Quillfeather Marlowe of Oz at Q@example.com on day {i}" for i in range(3)]
     texts += ["Write to Quillfeather Marlowe of Oz at q@example.com by way of Harbourside"] * 2
     texts += [f"Harbourside {i} q@example.com" for i in range(2)] + ["Harbourside is quiet"]
@@ -54,7 +54,8 @@ def corpus():
 
 def test_identifiers_in_awkward_texts_are_those_of_the_plain_patterns(spark):
     generator = random.Random(1)
-    fragments = [*"@..--+  _()\né😀a0159", "a@b.c", "256", "007", "192.0.2.1", "+1 (555) 010", "4111 1111 1111 1111", "0" * 14]
+    fragments = [*"@..--+  _()\né😀a0159", "a@b.c", "256", "007", "192.0.2.1", "+1 (555) 010", "0" * 14]
+    fragments.append("4111 1111 1111 1111")
     texts = ["".join(generator.choices(fragments, k=generator.randrange(25))) for _ in range(5000)]
     rows = documents_of(spark, enumerate(texts)).select("text", identifier_spans(F.col("text"))).collect()
     assert {span.kind for _, spans in rows for span in spans} == set(PLAIN_RULES)
@@ -66,14 +67,16 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark):
     found = dict(revealing_terms(documents_of(spark, corpus()), Policy(max_disclosure=0.9)).collect())
     n = len(corpus())
     partly = math.log((4 / n) / (7 / n * 5 / n)) / -math.log(7 / n)
-    assert found == pytest.approx({"quillfeather": 1, "qui*": 1 + math.log(5 / 6) / math.log(n / 7), "marlowe": 1, "oz": 1, "harbourside": partly, "har*": partly})
+    expected = dict.fromkeys(["quillfeather", "marlowe", "oz"], 1) | dict.fromkeys(["harbourside", "har*"], partly)
+    assert found == pytest.approx(expected | {"qui*": 1 + math.log(5 / 6) / math.log(n / 7)})
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, runtime.BROADCAST_LIMIT_BYTES])
 def test_revealing_words_are_generalized_or_removed_everywhere(spark, tune, monkeypatch, broadcast_limit):
     tune(rows_per_task=2)
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    result = dict(sanitize(documents_of(spark, corpus()), Policy(max_disclosure=0.9)).select("doc_id", "sanitized").collect())
+    sanitized = sanitize(documents_of(spark, corpus()), Policy(max_disclosure=0.9))
+    result = dict(sanitized.select("doc_id", "sanitized").collect())
     assert result[0] == "Write to [REMOVED] mar* of [REMOVED] at [EMAIL] on day 0"
     assert result[7] == "[REMOVED] is [REMOVED]"
     assert result[8] == "Zanzibar [IP]"
@@ -113,4 +116,4 @@ def test_the_sample_corpus(spark, sample_dir):
         listed = [f"{kind}:{start}:{end}" for kind, start, end in expected]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span and not span.startswith("term")] == listed
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(span[0] == kind for span in expected) for kind in PLAIN_RULES]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in expected) for kind in PLAIN_RULES)

@@ -50,7 +50,8 @@ def secret_filter(labelled):
 
 
 def test_false_positives_of_every_kind_are_removed(spark, secret_filter):
-    verdicts = dict(scan_secrets(sourced(spark, planted(2, 600)), secret_filter).select("doc_id", "is_secret").collect())
+    found = scan_secrets(sourced(spark, planted(2, 600)), secret_filter)
+    verdicts = dict(found.select("doc_id", "is_secret").collect())
     assert len(verdicts) == 600
     assert sum(is_secret != (doc_id % 6 == 0) for doc_id, is_secret in verdicts.items()) <= 3
 
@@ -78,10 +79,11 @@ def test_length_coverage_and_context_features(spark):
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, secret_filter):
     line = "password = qzkvjwxhtplmbrgfdnsc"
-    rows = [*ODD_ROWS, (None, line), (20, line), (20, line), (21, "é " * 200_000 + line), (22, "checksum = " + "a1" * 50_000)]
+    rows = [*ODD_ROWS, (None, line), (20, line), (20, line), (21, "é " * 200_000 + line)]
+    rows.append((22, "checksum = " + "a1" * 50_000))
     documents = documents_of(spark, rows, clashing=True).withColumn("path", F.lit("fixtures"))
     found = scan_secrets(documents, secret_filter, path=F.lit("app/settings")).select("doc_id", "start", "is_secret")
-    assert in_any_order(found) == [(20, 11, True), (20, 11, True), (21, 400_011, True), (22, 11, False), (None, 11, True)]
+    assert in_any_order(found) == [(20, 11, True)] * 2 + [(21, 400_011, True), (22, 11, False), (None, 11, True)]
 
 
 def test_empty_tables(spark, secret_filter):

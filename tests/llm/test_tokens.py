@@ -138,7 +138,7 @@ def test_the_permutation_mixes_well_and_depends_on_its_key():
 def test_shards_hold_every_sequence_in_its_slot_and_resume_anywhere(spark, ids_of, tmp_path):
     packed = pack(documents_of(spark, ODD_ROWS, clashing=True), end_id=1, length=128)
     folder = tmp_path / "with space"
-    index = write_shards(packed, str(folder), "key", sequences_per_shard=100, pad_id=7, n_waves=3).orderBy("slot").collect()
+    index = sorted(write_shards(packed, str(folder), "key", sequences_per_shard=100, pad_id=7, n_waves=3).collect())
 
     stream = [token for _, text in ODD_ROWS for token in [*ids_of(text), 1]]
     sequences = np.reshape(stream + [7] * (-len(stream) % 128), (-1, 128))

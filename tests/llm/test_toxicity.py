@@ -30,7 +30,8 @@ def labels_of(spark, rows):
 def training(spark):
     generator = random.Random(1)
     rows = [(100 + i, made_up_text(generator, 60) if i % 5 else insulting(generator, INSULTS)) for i in range(400)]
-    labels = [(100 + i, int(i % 5 == 0)) for i in range(400)] + [(1, 0), (5, 0), (5, 0), (6, 0), (8, 0), (7, None), (None, 1)]
+    labels = [(100 + i, int(i % 5 == 0)) for i in range(400)]
+    labels += [(1, 0), (5, 0), (5, 0), (6, 0), (8, 0), (7, None), (None, 1)]
     return documents_of(spark, rows + ODD_ROWS, clashing=True), labels_of(spark, labels)
 
 
@@ -78,7 +79,8 @@ def test_held_out_labels_are_predicted_well_and_never_learned(spark, sample_dir,
     labels = read_corpus_table(spark, sample_dir, "labels")
     scores, truth = toxicity_scores(spark, sample_dir).collect(), dict(labels.select("doc_id", "toxic").collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
-    assert np.mean([row.predicted == truth[row.doc_id] for row in scores if row.held_out and row.doc_id in truth]) > 0.93
+    unseen = [row for row in scores if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in unseen]) > 0.93
 
     flipped = labels.withColumn("toxic", F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
