@@ -40,7 +40,7 @@ def pattern_counts(blocks: Blocks, comparison: Comparison) -> DataFrame:
 
 
 def pattern_reach(blocks: Blocks, comparison: Comparison) -> DataFrame:
-    """Between two tables, each pattern's ``bits``, ``n_pairs``, and ``n_left`` and ``n_right`` records in those pairs."""
+    """Between two tables, each pattern's ``bits``, ``n_pairs``, and the ``n_left`` and ``n_right`` records in them."""
     parts = (part.drop("holder") for part in _Census(comparison, _HOLDER).parts(blocks))
     return reduce(DataFrame.unionByName, parts).groupBy("bits").agg(
         F.expr("sum(n_pairs) FILTER (WHERE side = 1) AS n_pairs"),
@@ -143,7 +143,7 @@ def _with_frequent(profiles: Blocks, bits: dict[str, int]) -> Blocks:
     """
     block = ", ".join(profiles.common_fields)
     # The entry with the bit 0 counts the whole block.
-    hashes = [f"0L, xxhash64({block})", *(f"{bit}L, nvl2({name}, xxhash64({name}), NULL)" for name, bit in bits.items())]
+    hashes = ["0L, 0L", *(f"{bit}L, nvl2({name}, xxhash64({name}), NULL)" for name, bit in bits.items())]
     entry = f"xxhash64({block}) AS block", f"stack({len(hashes)}, {', '.join(hashes)}) AS (bit, value)"
     held = [
         side.selectExpr("profile", f"{number} AS side", *entry).where("value IS NOT NULL")
@@ -165,7 +165,7 @@ def _with_frequent(profiles: Blocks, bits: dict[str, int]) -> Blocks:
 
 
 def _subsets(profiles: DataFrame, block: Sequence[str], bits: dict[str, int], *keep: str) -> DataFrame:
-    """For each subset (``bits``) of some profiles' frequent values: those ``shared`` values and the profiles' ``size``."""
+    """For each subset (``bits``) of a group's frequent values: those ``shared`` values and the group's ``size``."""
 
     def values_in(mask: str) -> list[str]:
         return [f"IF({mask} & {bit} != 0, {name}, NULL) AS {name}" for name, bit in bits.items()]

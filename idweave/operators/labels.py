@@ -55,7 +55,7 @@ def with_records(pairs: DataFrame, records: DataFrame, how: str = "inner") -> Da
 
 
 def named_by_feed(pairs: DataFrame) -> DataFrame:
-    """Pairs whose ``id1`` and ``id2`` are structs of feed and id, with ``feed1``, ``id1``, ``feed2`` and ``id2`` instead."""
+    """Pairs whose ``id1`` and ``id2`` are structs of feed and id, with those parts as the ``PAIR_NAMES`` instead."""
     return pairs.withColumns({f"{part}{side}": F.col(f"id{side}.{part}") for side in (1, 2) for part in ("feed", "id")})
 
 

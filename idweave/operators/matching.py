@@ -27,7 +27,7 @@ KEY_COST = 50
 
 
 def offer(name: str) -> Column:
-    """An accepted pair as its ``score`` and its ``match``, the right record's ``name``. The best offer is the smallest."""
+    """An accepted pair as its ``score`` and ``match``, the right record's ``name``. The best offer is the smallest."""
     return F.expr(f"struct(-score AS rank, {name}_2 AS match, score)")
 
 

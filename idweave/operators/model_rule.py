@@ -71,9 +71,11 @@ class ModelRule(MatchRule):
         """
         floors = dict(self._floors(above).collect())
         searchable = LOWEST_SEARCHABLE_SIMILARITY if self._grades_by_edits else np.inf
-        keys = self.keys_for(crowded, self._exact.exact_patterns([bits for bits in floors if floors[bits] < searchable]))
+        unsearchable = [bits for bits, floor in floors.items() if floor < searchable]
+        keys = self.keys_for(crowded, self._exact.exact_patterns(unsearchable))
         masks, block = [self._exact.bits_of(key) for key in keys], self._exact.bits_of(crowded.common_fields)
-        left_over = [floors[bits] for bits in floors if bits & block == block and all(bits & mask != mask for mask in masks)]
+        possible = (bits for bits in floors if bits & block == block)
+        left_over = [floors[bits] for bits in possible if all(bits & mask != mask for mask in masks)]
         if not left_over:
             return self.accept(crowded.narrowed(keys), with_self, above)
 

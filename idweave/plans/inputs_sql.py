@@ -95,7 +95,8 @@ _LAB_FIELDS = FIELDS.replace("medrec", "nullif(medrec, '') AS medrec")
 STANDARDIZED_NEW = standardized("new_labs")
 
 TIMED_NEW_RECORDS = f"""
-    SELECT {ROW_ID} AS row_id, obx_id, msh_id, NULL::VARCHAR AS neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS}, collected_at, received_at
+    SELECT {ROW_ID} AS row_id, obx_id, msh_id, NULL::VARCHAR AS neg_pid, {_LAB_FIELDS}, {BIRTH_PARTS},
+        collected_at, received_at
     FROM ({STANDARDIZED_NEW}) WHERE reason IS NULL"""
 
 RECEIVED_NEW_RECORDS = f"SELECT * EXCLUDE (collected_at) FROM ({TIMED_NEW_RECORDS})"

@@ -205,9 +205,11 @@ def merge_into_existing(
             table.add(store.latest_versions(feeds.with_row_id(existing_feed)), 0)
         return table.read(spark)
 
-    assigned, before = concurrently(spark, lambda: run_linkage(new_feed, existing_feed, out_dir, threshold, as_of), seeded)
+    link = partial(run_linkage, new_feed, existing_feed, out_dir, threshold, as_of)
+    assigned, before = concurrently(spark, link, seeded)
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
-    changed = checkpoint(store.changes(before, store.latest_versions(with_people(kept, assigned).select(before.columns))))
+    incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
+    changed = checkpoint(store.changes(before, incoming))
     table.add(changed, max(1, n_batches))
 
     outcomes = broadcast_if_small(changed.select("row_id", "outcome"), changed.count(), row_bytes=128)

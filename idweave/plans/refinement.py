@@ -134,7 +134,7 @@ def review_retrain_cycle(
     """Refine the match model in cycles, answering each review sheet from the recorded verdicts.
 
     A pair that nobody has reviewed comes back unanswered. Three in ten birth dates are held out to measure on.
-    The quotas bound how many pairs of one pattern the first cycle sends; each later cycle may send ``growth`` times more.
+    The quotas bound how many pairs of a pattern the first cycle sends; each later one raises that by ``growth``.
     """
     out_dir = out_dir or new_folder(spark, "refine")
     labs = inputs.labs_to_compare(spark, data_dir)

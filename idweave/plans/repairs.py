@@ -21,8 +21,8 @@ _WITHIN_GROUP = ("group_id", *BIRTH_DATE_KEY)
 def split_groups(records: DataFrame, verdicts: DataFrame, rule: MatchRule) -> DataFrame:
     """``member``, ``group_id`` and ``group_size`` once the records' groups are formed anew around the denied pairs.
 
-    ``records`` are comparable and have ``member`` and ``group_id``; ``verdicts`` has ``group_id``, the members ``a`` < ``b``
-    and ``is_match``. Confirmed links go first, then the others by falling score, then by their members.
+    ``records`` are comparable and have ``member`` and ``group_id``. ``verdicts`` has ``group_id``, ``is_match`` and the
+    members ``a`` < ``b``. Confirmed links go first, then the others by falling score, then by their members.
     """
     judged = verdicts.selectExpr("explode(array(a, b)) AS member").distinct().withColumn("judged", F.col("member"))
     blocks = Blocks(checkpoint(records.join(judged, "member", "left")), keys=[_WITHIN_GROUP], id_column="member")
@@ -42,7 +42,8 @@ def split_groups(records: DataFrame, verdicts: DataFrame, rule: MatchRule) -> Da
 
     placed = checkpoint(copies.profiles.selectExpr("profile", "copies", "first AS node").join(components, "node"))
     members = lookup(copies.memberships, placed, ["profile"], counted_in="copies")
-    return named_groups(checkpoint(members.selectExpr("member AS node", "component"))).withColumnRenamed("node", "member")
+    members = checkpoint(members.selectExpr("member AS node", "component"))
+    return named_groups(members).withColumnRenamed("node", "member")
 
 
 def split_denied_groups(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -47,11 +47,12 @@ def train_combined_model(
     """
     out_dir = out_dir or new_folder(spark, "train")
     records, features = inputs.stack_to_compare(spark, data_dir), BY_CONTAINMENT.score_columns
-    decided = review_sheets.latest_labels(import_sheets(read_table(spark, data_dir, "review_sheet_lines"), records, out_dir))
-    keyed = decided.selectExpr(*(f"struct(feed{side} AS feed, id{side} AS id) AS id{side}" for side in (1, 2)), "is_match")
-    compared = labels.named_by_feed(BY_CONTAINMENT.compare(labels.with_records(keyed, records)))
+    verdicts = import_sheets(read_table(spark, data_dir, "review_sheet_lines"), records, out_dir)
+    record_ids = (f"struct(feed{side} AS feed, id{side} AS id) AS id{side}" for side in (1, 2))
+    pairs = labels.with_records(review_sheets.latest_labels(verdicts).selectExpr(*record_ids, "is_match"), records)
+    compared = labels.named_by_feed(BY_CONTAINMENT.compare(pairs)).select(*PAIR_NAMES, "pattern", "is_match", *features)
 
-    examples = datasets.save(compared.select(*PAIR_NAMES, "pattern", "is_match", *features), f"{out_dir}/labelled_pairs")
+    examples = datasets.save(compared, f"{out_dir}/labelled_pairs")
     save_model(spark, train(examples, features, seed), f"{out_dir}/combined_model")
     return load_model(spark, f"{out_dir}/combined_model").score(examples).drop(*features)
 

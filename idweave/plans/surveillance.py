@@ -35,7 +35,9 @@ def count_people(new: DataFrame, stored: DataFrame) -> DataFrame:
     )
     marked = person_weeks.selectExpr("*", "week_start = min(week_start) OVER (PARTITION BY neg_pid) AS is_first")
     return marked.groupBy("week_start", "county").agg(
-        F.count("*").alias("n_people"), F.sum("n_results").alias("n_results"), F.count_if("is_first").alias("n_first_time")
+        F.count("*").alias("n_people"),
+        F.sum("n_results").alias("n_results"),
+        F.count_if("is_first").alias("n_first_time"),
     )
 
 

@@ -21,7 +21,8 @@ def write_lab_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
     parts, each under a copy of the header, so that no task writes all of it.
     """
     digest = F.sha2("file_name", 256).alias("file")
-    headers = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header")).select(digest, "*")
+    header = F.min(F.struct("line_no", "line_text")).alias("header")
+    headers = lines.groupBy("file_name").agg(header).select(digest, "*")
     headers.write.parquet(f"{folder}/names")
 
     in_parts = lines.select(digest, "line_no", "line_text", F.expr(f"line_no DIV {lines_per_part} AS part"))

@@ -41,9 +41,9 @@ def read_sheet_lines(spark: SparkSession, folder: str, returned_at: datetime) ->
 def read_verdicts(lines: DataFrame, records: DataFrame, block_key: Key = BIRTH_DATE_KEY) -> DataFrame:
     """The ``review_sheet_lines`` that hold anything, headers aside, with ``outcome``, ``PAIR_NAMES`` and ``is_match``.
 
-    ``records`` has the block key and a ``row_id`` that is a struct of ``feed`` and ``id``. The outcome is the first that
-    applies of ``malformed``, ``bad_id``, ``bad_status``, ``not_candidate``, ``undecided`` and ``decided``. Only the last
-    two name the pair, its smaller record first. Nothing is guessed: an id such as 7.00E+09 has lost its digits.
+    ``records`` has the block key and a ``row_id`` that is a struct of ``feed`` and ``id``. The outcome is the first
+    that applies of ``malformed``, ``bad_id``, ``bad_status``, ``not_candidate``, ``undecided`` and ``decided``. Only
+    the last two name the pair, its smaller record first. Nothing is guessed: an id such as 7.00E+09 has lost digits.
     """
     wanted = (*PAIR_NAMES, "is_match")
     body = with_cells(lines, "file_name", "line_no", wanted, separators=",;")

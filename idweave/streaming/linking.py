@@ -94,10 +94,8 @@ def track_links(
         return Resolver(rule).links(RecordSet.of(arrived), candidates).withColumnRenamed("score", "weight")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch)
-        found, held = concurrently(
-            batch.sparkSession, lambda: link(arrived), lambda: links.read(batch.sparkSession, batch_id, matching=arrived)
-        )
+        session, arrived = batch.sparkSession, checkpoint(batch)
+        found, held = concurrently(session, lambda: link(arrived), lambda: links.read(session, batch_id, arrived))
         best = F.expr("min(nvl2(weight, struct(-weight AS rank, existing_row_id, neg_pid, weight), NULL)) AS best")
         contest = held.union(found.select(*schema.names)).groupBy("row_id").agg(best)
         links.add(contest.select("row_id", "best.*"), batch_id)

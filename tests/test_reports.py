@@ -35,8 +35,9 @@ def reported(n):
 
 def cleaned(n, row_id, day=0, **changes):
     name = LETTERS[n] * 3
-    values = [BIRTH_DATE, f"{name}A", name, f"{name}O", "F", f"29155501{n:02d}", f"9001011{n:02d}", f"11{n:02d}", f"M{n}"]
-    values += [f"{n} {name} ST", name, f"012{n:02d}", name, name[:2], f"{name[0]}000", f"{name[0]}000", f"{name}A {name}O"]
+    values = [BIRTH_DATE, f"{name}A", name, f"{name}O", "F", f"29155501{n:02d}", f"9001011{n:02d}", f"11{n:02d}"]
+    values += [f"M{n}", f"{n} {name} ST", name, f"012{n:02d}", name, name[:2], f"{name[0]}000", f"{name[0]}000"]
+    values.append(f"{name}A {name}O")
     return dict(zip(LINK_FIELDS, values)) | {"row_id": row_id, "received_at": on_day(day)} | changes
 
 
@@ -117,7 +118,7 @@ def test_a_master_record_takes_the_fullest_then_commonest_then_latest_version(sp
 
 
 def test_a_link_that_rests_on_a_care_homes_phone_number_is_doubtful(spark, tmp_path):
-    """Half of the people share one number: of its 9 distinct values, that one is held by 1 in 2 and any other by 1 in 16."""
+    """Of nine distinct numbers, one is held by half of the people and each other by one in sixteen."""
     phones = ["2915550000" if n < 8 else reported(n)["patient_phone_num"] for n in range(16)]
     cases = [reported(n) | {"case_pk": n, "patient_phone_num": phone} for n, phone in enumerate(phones)]
     tables = {

@@ -66,7 +66,8 @@ def test_a_link_stream_refuses_to_go_on_under_another_threshold(spark, odd_dir,
 
 
 @pytest.mark.parametrize(
-    ("job", "static"), [(linking.stream_link_to_existing, "existing_labs"), (linking.stream_person_groups, "prior_records")]
+    ("job", "static"),
+    [(linking.stream_link_to_existing, "existing_labs"), (linking.stream_person_groups, "prior_records")],
 )
 def test_a_stream_refuses_to_go_on_once_the_table_behind_its_weights_has_changed(spark, tmp_path, job, static):
     rows = made_up.odd_tables()[static]

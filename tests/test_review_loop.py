@@ -15,7 +15,7 @@ from idweave.schema import PAIR_NAMES
 from idweave.sources import datasets
 from idweave.sources.review_sheets import read_sheet_lines, read_verdicts
 from tests import brute_force, made_up
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, sql_rows
 
 
 def stacked(data_dir):
@@ -63,7 +63,8 @@ def test_import_review_sheets(spark, request, tmp_path, tables):
     assert len({row["outcome"] for row in expected}) == 6
     assert_same_rows(review_loop.import_review_sheets(spark, data_dir, str(tmp_path)), expected)
 
-    texts = {(row["file_name"], row["line_no"]): row["line_text"] for row in sql_rows("FROM review_sheet_lines", data_dir)}
+    lines = sql_rows("FROM review_sheet_lines", data_dir)
+    texts = {(row["file_name"], row["line_no"]): row["line_text"] for row in lines}
     set_aside = [(row["file_name"], row["line_no"]) for row in expected if row["feed1"] is None]
     quarantine = datasets.load_table(spark, f"{tmp_path}/sheet_lines", "quarantine").collect()
     assert {(row.file_name, row.line_no): row.line_text for row in quarantine} == {key: texts[key] for key in set_aside}
@@ -151,4 +152,4 @@ def test_large_groups_are_contracted_first_with_the_same_result(spark, tmp_path,
     tables["pair_reviews"] = [row | {"is_match": generator.choice([0, 0, 1])} for row in tables["pair_reviews"][:90]]
     data_dir = made_up.write_tables(tmp_path, tables)
     tune(edges_at_a_time=8, crowded_above=2, worth_narrowing=0)
-    assert sorted(tuple(row.values()) for row in rows_of(repairs.split_denied_groups(spark, data_dir))) == split_in_python(data_dir)
+    assert sorted(repairs.split_denied_groups(spark, data_dir).collect()) == split_in_python(data_dir)
