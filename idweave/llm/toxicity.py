@@ -22,6 +22,9 @@ from idweave.runtime import broadcast_if_small, checkpoint
 # A text has some twenty subwords per word, so bags are made of less text at a time than usual.
 _BAG_BYTES = 256 << 10
 
+# Each task reports a tally of all its subwords, so more tasks than this would mostly add to the shuffle.
+_SAMPLE_TASKS = 32
+
 # One subword is about a thousandth of a short text's bag. The prior of the most telling one is this wide.
 _WIDEST_PRIOR = 3000
 
@@ -37,7 +40,7 @@ def train_toxicity(
     """Learn from the rows of ``doc_id`` and ``text`` that ``labels`` marks as ``toxic`` 0 or 1.
 
     At most ``max_per_class`` random documents of each class are used, weighted back to the classes' true shares, and
-    the ``max_subwords`` subwords that say most about the label get an embedding. Only the text is an input.
+    the ``max_subwords`` subwords that most surely mark toxic texts get an embedding. Only the text is an input.
 
     Null ids and null labels are ignored. Repeated ids and repeated texts count once, as toxic if any label says so.
     The empty text is always among the harmless examples, so with no labels at all every text scores near 0.
@@ -92,16 +95,17 @@ def _sample(documents: DataFrame, labelled: DataFrame, max_per_class: int, seed:
     drawn = broadcast_if_small(harmless.union(toxic), 2 * max_per_class)
     texts = documents.select("doc_id", readable("text").alias("text")).join(drawn, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    spread = one_per_id.repartition(documents.sparkSession.sparkContext.defaultParallelism, "text")
-    return spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    one_per_text = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return one_per_text.repartition(min(documents.sparkSession.sparkContext.defaultParallelism, _SAMPLE_TASKS))
 
 
 def _telling_buckets(
     sample: DataFrame, subwords: Subwords, class_sizes: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets, in order, whose presence depends most surely on the class, by the G-test; and their evidence.
+    """The buckets, in order, that are most surely commoner in toxic texts, by the G-test; and their evidence.
 
-    The evidence is high if that dependence is both sure and strong.
+    The evidence is high if that leaning is both sure and strong. Subwords that lean the other way are left out:
+    they mostly tell the language or the topic, and no amount of them makes an insult harmless.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +130,9 @@ def _telling_buckets(
     )
     log_ratio = F.log((toxic / n_toxic + 1 / n_all) / (harmless / n_harmless + 1 / n_all))
     tallies = sample.mapInArrow(tally, "bucket long, harmless int, toxic int").groupBy("bucket")
-    ranked = tallies.agg(g_statistic.alias("g"), log_ratio.alias("log_ratio")).orderBy(F.desc("g"), "bucket")
-    best = ranked.limit(limit).selectExpr("bucket", "sqrt(abs(g)) * abs(log_ratio) AS evidence").toArrow().sort_by("bucket")
+    measured = tallies.agg(g_statistic.alias("g"), log_ratio.alias("log_ratio"), toxic.alias("n_toxic"))
+    ranked = measured.where("log_ratio > 0 AND n_toxic > 1").orderBy(F.desc("g"), "bucket").limit(limit)
+    best = ranked.selectExpr("bucket", "sqrt(abs(g)) * log_ratio AS evidence").toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
 
