@@ -71,7 +71,7 @@ class Template:
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted conversation as an array of ``role`` and ``text``; null if it breaks the grammar."""
-        control = "|".join(map(re.escape, self.controls))
+        control = f"{self._could_start}(?:{'|'.join(map(re.escape, self.controls))})"
 
         def read(markers: Column, gaps: Column) -> Column:
             def turn_at(i: Column) -> Column:
@@ -97,9 +97,15 @@ class Template:
         )
         return F.coalesce(*usual, F.when((markers == F.lit(list(self.other_markers))) & body.contains("\n"), named))
 
+    @property
+    def _could_start(self) -> str:
+        """A pattern that rules out nearly every place in a text with one test instead of one per control string."""
+        return f"(?=[{re.escape(''.join(sorted({control[0] for control in self.controls})))}])"
+
     def _first_characters(self, backslashes: str) -> str:
         """A pattern for the first character of a control string that has ``backslashes`` before its rest."""
-        return f"({'|'.join(f'{re.escape(c[0])}(?={backslashes}{re.escape(c[1:])})' for c in self.controls)})"
+        starts = (f"{re.escape(control[0])}(?={backslashes}{re.escape(control[1:])})" for control in self.controls)
+        return f"{self._could_start}({'|'.join(starts)})"
 
 
 def _turn(role: Column, text: Column) -> Column:
