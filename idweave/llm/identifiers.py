@@ -1,4 +1,4 @@
-"""Personal identifiers that their form gives away: mail addresses, IP addresses, card and phone numbers."""
+"""Identifiers of people that their form gives away: mail addresses, IP addresses, card and phone numbers."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

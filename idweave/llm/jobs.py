@@ -101,7 +101,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, with their spans and those of the words that would give them away."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -146,6 +146,6 @@ JOBS = (
     packed_pieces,
     training_shards,
     benchmark_leaks,
-    personal_data,
+    pii_spans,
     toxicity_scores,
 )

@@ -1,4 +1,4 @@
-"""Removing personal data, and the words from which it could be inferred (Sánchez and Batet, 2016).
+"""Removing what identifies people, and the words from which it could be inferred (Sánchez and Batet, 2016).
 
 Blanking a mail address protects nobody if the rare name beside it appears with no other address. The information
 in an entity c is IC(c) = -log p(c), and a term t gives away PMI(c; t) = log(p(c, t) / (p(c) p(t))) of it. Their

@@ -1,4 +1,4 @@
-"""Personal data against plain patterns and counts in Python. All names, addresses and numbers are made up."""
+"""Sanitization against plain patterns and counts in Python. All names, addresses and numbers are made up."""
 
 import hashlib
 import math
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idweave import runtime
 from idweave.llm.corpus import read_documents
 from idweave.llm.identifiers import DETECTORS, Detector, identifier_spans
-from idweave.llm.jobs import personal_data
+from idweave.llm.jobs import pii_spans
 from idweave.llm.sanitization import Policy, revealing_terms, sanitize
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order
 
@@ -109,7 +109,7 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus(spark, sample_dir):
     texts = dict(read_documents(spark, sample_dir).select("doc_id", "text").collect())
-    result = personal_data(spark, sample_dir).collect()
+    result = pii_spans(spark, sample_dir).collect()
     assert len(result) == len(texts)
     for row in result:
         expected = brute_force(texts[row.doc_id])
