@@ -147,7 +147,7 @@ def format_conversations(
     None, or up to that many turns, there is only part 0.
 
     Turns go by ``turn``, nulls last in part 0, and ties by role and text. Repeated rows are repeated turns, rows
-    without ``conv_id`` are one conversation, and an empty table gives no rows.
+    without ``conv_id`` are one conversation, other columns are ignored, and an empty table gives no rows.
     """
     part = F.expr(f"coalesce(turn DIV {turns_per_part}, 0)") if turns_per_part else F.lit(0).cast("long")
     in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "rendered", "escape_level")

@@ -76,6 +76,7 @@ def find_leaks(
 
     Every passage of every text is searched, however long the text. Null counts as empty, null ids are reported as
     they are, repeated documents are each reported, repeated items count once, and an empty table gives no rows.
+    A value equal to a threshold reaches it, and other columns are ignored.
     Items with more than ``max_index_bytes`` of text are broadcast in parts of that size, with the same result.
     """
     spark = documents.sparkSession
@@ -169,7 +170,8 @@ class _ItemIndex:
             if self._rule.is_leak(covered, sizes):
                 rows.append(row)
                 items.append(item)
-                measures.append([round(max(scores), 6), *(n / size if size else None for n, size in zip(covered, sizes))])
+                overlaps = (n / size if size else None for n, size in zip(covered, sizes))
+                measures.append([round(max(scores), 6), *overlaps])
 
         found = batch.drop_columns("text").take(pa.array(rows, pa.int64()))
         found = found.append_column("item_id", self._item_ids.take(pa.array(items, pa.int64())))

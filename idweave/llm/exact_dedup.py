@@ -24,7 +24,7 @@ def find_copies(
 
     A group is the rows whose whole texts are the same bytes; null counts as empty. ``keep`` is the aggregate that
     picks the id to stay. A null id is picked only if the group has no other. Repeated rows are each counted and
-    reported, and are all ``kept`` if their id is. An empty table gives no rows.
+    reported, and are all ``kept`` if their id is. Other columns are ignored, and an empty table gives no rows.
 
     Copies are combined before the shuffle and a large group's rows are spread, so no task gets a whole group.
     While the hashes that occur twice are few enough to broadcast, the other texts are not shuffled at all.

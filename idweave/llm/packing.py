@@ -69,7 +69,7 @@ def pack(
     the splits of files, are then put in its order without being moved.
 
     A long text runs on through as many sequences as it needs, and a null or empty one is just its ``end_id``. Rows with
-    null or repeated ids are each packed. An empty table gives no pieces.
+    null or repeated ids are each packed, other columns are ignored, and an empty table gives no pieces.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -41,7 +41,7 @@ class Policy:
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.98
-    min_texts: int = 3
+    min_texts: int = 2
     window: int = 200
     broader: Callable[[Column], Column] = first_letters
 
@@ -111,7 +111,8 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), revealing: DataFra
     identifier covers it. ``revealing`` defaults to the ``revealing_terms`` of these same documents.
 
     Whole texts are searched, however long, and null counts as empty. Rows with null or repeated ids are each counted
-    and reported, but copies of a text count once towards ``min_texts``. An empty table gives no rows.
+    and reported, but copies of a text count once towards ``min_texts``. Other columns are ignored, and an empty
+    table gives no rows.
     """
     revealing = revealing_terms(documents, policy) if revealing is None else revealing
     revealing = checkpoint(revealing.select(F.xxhash64("term").alias("term_hash")))

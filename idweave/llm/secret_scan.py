@@ -174,7 +174,8 @@ def scan_secrets(
     """A row per candidate: ``doc_id``, ``path``, ``start``, ``end``, ``score`` and ``is_secret``; never the value.
 
     Whole texts are searched, however long. A null text or path counts as empty, rows with null or repeated ids are
-    each reported, and a score equal to ``threshold`` is a secret. Texts without candidates give no rows.
+    each reported, and a score equal to ``threshold`` is a secret. Other columns are ignored. Texts without
+    candidates give no rows, and neither does an empty table.
     """
     scored = secret_filter.score(find_candidates(documents, path))
     return scored.select("doc_id", "path", "start", "end", "score", (F.col("score") >= threshold).alias("is_secret"))

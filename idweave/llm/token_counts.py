@@ -28,8 +28,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, max_br
     """For each row of ``doc_id`` and ``text``: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
     Whole texts are counted, however long, without added tokens. A null text counts as empty and has no tokens.
-    Rows with null or repeated ids are each counted and reported, and an empty table gives no rows.
-    At most ``max_broadcast`` short pre-tokens are broadcast, which does not change the result.
+    Rows with null or repeated ids are each counted and reported, other columns are ignored, and an empty table gives
+    no rows. At most ``max_broadcast`` short pre-tokens are broadcast, which does not change the result.
     """
     spark = documents.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)

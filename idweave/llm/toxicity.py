@@ -80,7 +80,10 @@ def toxicity_score(spark: SparkSession, model: SubwordClassifier, text: Column |
 
 
 def drop_toxic(documents: DataFrame, model: SubwordClassifier, threshold: float) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below ``threshold``."""
+    """The rows, with all their columns, whose ``text`` scores below ``threshold``.
+
+    A score equal to it is toxic. Ids play no part, so repeated rows all stay or all go. An empty table stays empty.
+    """
     return documents.where(toxicity_score(documents.sparkSession, model) < threshold)
 
 
@@ -91,7 +94,7 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
 def _sample(documents: DataFrame, labelled: DataFrame, max_per_class: int, seed: int) -> DataFrame:
     """Distinct texts with their ``toxic``. The ids are drawn first, so only the drawn texts are shuffled."""
     lottery = random_bits(seed, "toxicity", "doc_id"), "doc_id"
-    harmless, toxic = (labelled.where(F.col("toxic") == label).orderBy(*lottery).limit(max_per_class) for label in (0, 1))
+    harmless, toxic = (labelled.where(f"toxic = {label}").orderBy(*lottery).limit(max_per_class) for label in (0, 1))
     drawn = broadcast_if_small(harmless.union(toxic), 2 * max_per_class)
     texts = documents.select("doc_id", readable("text").alias("text")).join(drawn, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
@@ -112,7 +115,8 @@ def _telling_buckets(
         n_texts = np.zeros((2, 1 << subwords.bucket_bits), np.int32)
         for batch in small_batches(batches, _BAG_BYTES):
             rows, buckets, _ = subwords.bags(batch["text"])
-            np.add.at(n_texts.reshape(-1), batch["toxic"].to_numpy()[rows] << subwords.bucket_bits | buckets, np.int32(1))
+            places = batch["toxic"].to_numpy()[rows] << subwords.bucket_bits | buckets
+            np.add.at(n_texts.reshape(-1), places, np.int32(1))
         seen = np.flatnonzero(n_texts.any(axis=0))
         yield pa.record_batch({"bucket": seen, "harmless": n_texts[0, seen], "toxic": n_texts[1, seen]})
 
