@@ -25,8 +25,8 @@ def known_people(existing: DataFrame) -> RecordSet:
 
 def unlinked_records(new: RecordSet, links: DataFrame) -> RecordSet:
     """The records of the results that found no person in ``links``."""
-    unlinked = links.where("neg_pid IS NULL").selectExpr("row_id AS member")
-    return RecordSet(lookup(new.records, unlinked, ["member"], "left_semi"), new.fields).checkpointed()
+    unlinked = links.where("neg_pid IS NULL").selectExpr("row_id AS member", "n_records")
+    return RecordSet(lookup(new.records, unlinked, ["member"], "left_semi", "n_records"), new.fields).checkpointed()
 
 
 def with_people(records: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def with_people(records: DataFrame, assigned: DataFrame) -> DataFrame:
 
     A record that was given none is an error, since it shows that the assignments were saved for another feed.
     """
-    people = lookup(records.drop("neg_pid"), assigned.select("row_id", "neg_pid", "status"), ["row_id"], "left")
+    people = lookup(records.drop("neg_pid"), assigned, ["row_id"], "left", counted_in="n_records").drop("n_records")
     problem = F.format_string("No person id was assigned to %s; use another folder for another feed", "row_id")
     return people.withColumn("neg_pid", F.coalesce("neg_pid", F.raise_error(problem)))
 

@@ -144,7 +144,7 @@ def link_to_existing(spark: SparkSession, data_dir: str, threshold: float = DEFA
 def dedup_unlinked(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The new results that link to nobody, grouped into new people, each with a fresh person id."""
     resolver, new, known = _lab_linkage(spark, data_dir, threshold)
-    return resolver.new_people(unlinked_records(new, resolver.links(new, known)))
+    return resolver.new_people(unlinked_records(new, checkpoint(resolver.links(new, known))))
 
 
 def person_id_merges(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

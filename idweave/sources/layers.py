@@ -60,6 +60,8 @@ class LayeredTable:
         live = self._live_layers(self.n_batches(spark) if before is None else before)
         if not live:
             return small_table(spark, [], self.schema.toDDL())
+        if not (self.key or self.bucket_by):
+            return spark.read.schema(self.schema).parquet(*(self._folder(spark, layer) for layer in live))
         if matching is None:
             return self._combined([self._layer(spark, layer) for layer in live])
 
@@ -87,12 +89,14 @@ class LayeredTable:
     def _layer_path(self, layer: int) -> str:
         return f"{self.path}/batch-{layer:09d}"
 
+    def _folder(self, spark: SparkSession, layer: int) -> str:
+        return datasets.current_version(spark, self._layer_path(layer))
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets))
 
     def _layer(self, spark: SparkSession, layer: int, buckets: list[int] | None = None) -> DataFrame:
-        folder = datasets.current_version(spark, self._layer_path(layer))
-        rows = spark.read.schema(f"{self.schema.toDDL()}, bucket long").parquet(folder)
+        rows = spark.read.schema(f"{self.schema.toDDL()}, bucket long").parquet(self._folder(spark, layer))
         return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
 
     def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:

@@ -54,7 +54,8 @@ def test_linkage_goes_on_from_its_saved_feeds(spark, odd_dir, empty_dir, tmp_pat
 
 def test_a_result_that_saved_assignments_lack_is_not_silently_dropped(spark):
     records = small_table(spark, [("1_1", None), ("2_1", None)], "row_id string, neg_pid string")
-    assigned = small_table(spark, [("1_1", "P1", "linked")], "row_id string, neg_pid string, status string")
+    schema = "row_id string, neg_pid string, status string, n_records long"
+    assigned = small_table(spark, [("1_1", "P1", "linked", 1)], schema)
     with pytest.raises(SparkRuntimeException, match="2_1; use another folder"):
         with_people(records, assigned).collect()
 
