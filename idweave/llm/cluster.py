@@ -34,13 +34,19 @@ def ship_library(spark: SparkSession) -> None:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of a write when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    """Have Spark free the shuffle files of a write when it ends, instead of at some later garbage collection.
+
+    The setting holds for the whole session, so a job that another thread starts meanwhile may have to repeat a stage.
+    Only the caller that switched it on switches it off, so overlapping uses never leave it on.
+    """
+    was_on = spark.conf.get(_FREE_SHUFFLE_FILES).lower() == "true"
+    if not was_on:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        if not was_on:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def stored(table: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from contextlib import ExitStack
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql.udf import UserDefinedFunction
 
 import corpus_pipeline
 from idweave.llm.chat import format_conversations
-from idweave.llm.cluster import stored
+from idweave.llm.cluster import freeing_shuffles, stored
 from idweave.llm.exact_dedup import drop_copies
 from idweave.llm.sanitization import sanitize
 from idweave.llm.secret_scan import common_words, find_candidates, scan_secrets, train_filter
@@ -75,6 +76,13 @@ def test_a_stage_without_documents_gives_no_rows(spark, corpus_dir, stage):
     assert stored(stage(spark, documents_of(spark, []), corpus_dir)).count() == 0
 
 
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    first, second = freeing_shuffles(spark), freeing_shuffles(spark)
+    with ExitStack() as later, first:
+        later.enter_context(second)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_the_built_in_operators_run_no_python_on_the_executors(spark, monkeypatch, tune):
     documents = documents_of(spark, [(n, f"Ask q@example.com for token = {n % 3}abcdef") for n in range(30)])
     tune()
