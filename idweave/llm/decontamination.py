@@ -7,7 +7,6 @@ documents, so no document is shuffled.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat

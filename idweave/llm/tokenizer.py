@@ -82,7 +82,11 @@ class ByteLevelTokenizer:
                 self._splits_between[pair] = False
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pre-tokens of all texts in a row, and the bounds between the texts."""
+        """The pre-tokens of all texts in a row, and the bounds between the texts.
+
+        A cut is certain where white space follows a visible character or punctuation follows a letter or digit,
+        before the space that a word takes with it, and after a lone line break; but never inside an added token.
+        """
         data, bounds = flatten_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True

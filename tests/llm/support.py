@@ -28,7 +28,7 @@ ODD_ROWS = [
     (6, "with another text"),
     (None, "No id at all"),
     (None, "No id at all"),
-    (7, "Ünïcödé   日本語 😀 \x00 <|endoftext|> it's"),
+    (7, "Ünïcödé \u00a0 日本語 😀 \x00 <|endoftext|> it's"),
     (8, "A very long text. " * 20_000),
     (9, "x" * 100_000),
 ]

@@ -45,7 +45,8 @@ def test_a_turn_is_escaped_only_as_far_as_its_round_trip_needs(spark):
 )
 def test_hostile_turns_come_back_unchanged(spark, template):
     generator = random.Random(1)
-    fragments = [*template.controls, *(c[0] + "\\" + c[1:] for c in template.controls), *"[]<>/\\\n $1%+é😀﻿"]
+    fragments = [*template.controls, *(c[0] + "\\" + c[1:] for c in template.controls)]
+    fragments += [*"[]<>/\\\n $1%+é😀\ufeff"]
     fragments += [part for c in template.controls for part in (c[:2], c[1:])]
     roles = ["user", "assistant", "system", "tool", "a\nb", "[INST]", "50%", ""]
     rows = [

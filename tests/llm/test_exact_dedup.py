@@ -13,7 +13,7 @@ from idweave.llm.jobs import exact_duplicates
 from idweave.llm.jobs_sql import GROUPS_OF_EQUAL_TEXTS
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order
 
-ROWS = [*ODD_ROWS, (20, "one"), (21, "One"), (22, "one "), (None, "one"), (23, "two"), (24, "é"), (25, "é")]
+ROWS = [*ODD_ROWS, (20, "one"), (21, "One"), (22, "one "), (None, "one"), (23, "two"), (24, "é"), (25, "e\u0301")]
 
 
 def brute_force(rows, keep=min):

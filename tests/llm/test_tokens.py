@@ -22,7 +22,8 @@ from idweave.llm.token_counts import count_tokens
 from idweave.llm.tokenizer import ByteLevelTokenizer
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, library_tokenizer, made_up_text
 
-FRAGMENTS = [*" \n\t\r.,'!-<|>a1é\x00\x1c\x85\xa0 　日😀", " ", "\n", "'s", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!-<|>a1é\x00\x1c\x85\xa0\u2003\u3000日😀"]
+FRAGMENTS += [" ", "\n", "'s", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
