@@ -54,7 +54,7 @@ def with_cells(lines: DataFrame, file: str, place: str, wanted: Sequence[str], s
     def fields_of(line: Column) -> Column:
         return F.coalesce(*(F.when(F.col("separator") == one, split_fields(line, one)) for one in separators))
 
-    header = F.regexp_replace("first.line_text", "^﻿", "")
+    header = F.regexp_replace("first.line_text", "^\ufeff", "")
     separator = F.coalesce(*(F.when(header.contains(one), one) for one in separators), F.lit(separators[0]))
     layouts = checkpoint(
         lines.groupBy(file)
