@@ -35,6 +35,8 @@ class MinHash:
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
             raise ValueError("threshold and miss_probability must lie between 0 and 1")
+        if not 1 <= self.band_width <= 8:
+            raise ValueError("band_width must be from 1 to 8")
 
     @cached_property
     def agreement(self) -> float:
@@ -96,13 +98,14 @@ class MinHash:
         order = np.argsort(-agreements, kind="stable")
         return left[order], right[order]
 
-    def first_shared_band(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """For pairs of rows of ``signatures``, the first band in which they agree throughout, or -1."""
-        bands = np.zeros((len(signatures), self.n_bands, math.ceil(self.band_width / 8) * 8), np.uint8)
-        bands[:, :, : self.band_width] = signatures.reshape(len(signatures), self.n_bands, self.band_width)
-        words = bands.view(np.uint64)
-        shared = (words[left] == words[right]).all(axis=2)
-        return np.where(shared.any(axis=1), shared.argmax(axis=1), -1)
+    def share_band(self, left: np.ndarray, right: np.ndarray, n_bands: int) -> np.ndarray:
+        """For every signature of ``left`` and every one of ``right``: do they share one of the first ``n_bands``?"""
+
+        def as_integers(signatures: np.ndarray) -> np.ndarray:
+            bands = signatures.reshape(len(signatures), self.n_bands, self.band_width)[:, :n_bands]
+            return bands @ (1 << 8 * np.arange(self.band_width, dtype=np.uint64))
+
+        return (as_integers(left)[:, None] == as_integers(right)).any(axis=2)
 
     def are_near(self, one: set[bytes], other: set[bytes]) -> bool:
         """The exact verdict on two full sets, in whole numbers."""

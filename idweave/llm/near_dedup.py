@@ -12,7 +12,7 @@ copies from costing the square of its size:
 After step 3 every candidate pair has been checked or is connected through others. Nothing is capped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -31,7 +31,6 @@ from idweave.runtime import checkpoint
 # A party, and each side of a tile, holds about this much text and at most about this many nodes.
 PARTY_BYTES = 2 << 20
 _PARTY_NODES = 512
-_PAIRS_AT_A_TIME = 16_384
 
 _BUCKET = ("band", "bucket")
 _TILE = (*_BUCKET, "low", "high")
@@ -43,7 +42,7 @@ def find_near_copies(documents: DataFrame, method: MinHash = MinHash(), party_by
     ``component_id`` is the smallest id that a chain of near copies reaches, and the row that has it is ``kept``.
     Whole texts are compared, however long. A null text or one without words is linked with nothing. A null id names
     a component only if that has no other. Rows that repeat an id are separate documents and are each reported.
-    An empty table gives no rows. ``party_bytes`` divides the work and does not change the result.
+    Other columns are ignored and an empty table gives no rows. ``party_bytes`` only divides the work.
     """
     return _marks(documents, method, party_bytes).select("doc_id", "n_shingles", "component_id", "kept")
 
@@ -53,10 +52,8 @@ def drop_near_copies(documents: DataFrame, method: MinHash = MinHash(), party_by
     return keep_one_per_group(documents, _marks(documents, method, party_bytes))
 
 
-def _marks(documents: DataFrame, method: MinHash, party_bytes: int) -> DataFrame:
-    ship_library(documents.sparkSession)
-    sketches = stored(_sketches(documents, method))
-    nodes = stored(_distinct_sets(sketches, party_bytes))
+def _grouped(documents: DataFrame, nodes: DataFrame, method: MinHash) -> DataFrame:
+    """``node`` and ``group`` for every node that shares a bucket: steps 2 and 3."""
     members = stored(_shared_buckets(nodes, method))
     parties = checkpoint(_parties(members, nodes))
 
@@ -65,17 +62,26 @@ def _marks(documents: DataFrame, method: MinHash, party_bytes: int) -> DataFrame
     texts = stored(texts.select("node", F.col("row.text").cast("binary").alias("text")).dropDuplicates(["node"]))
     signatures = checkpoint(wanted.select("node", "signature"))
 
-    guests = parties.select("party", "node").union(parties.select("party", "leader")).distinct()
+    guests = parties.select("party", F.explode(F.array("node", "leader")).alias("node")).distinct()
     guests = guests.withColumn("group", F.col("node")).join(signatures, "node").join(texts, "node")
     grouped = checkpoint(_merged(parties.withColumn("group", F.col("node")), _links(guests, ["party"], method)))
 
     suspects = _screened(_tiles(members.join(grouped, "node"), signatures), method)
-    grouped = _merged(grouped, _links(suspects.join(signatures, "node").join(texts, "node"), _TILE, method))
+    bridges = _links(suspects.join(signatures, "node").join(texts, "node"), _TILE, method)
+    return (grouped if bridges.isEmpty() else _merged(grouped, bridges)).select("node", "group")
+
+
+def _marks(documents: DataFrame, method: MinHash, party_bytes: int) -> DataFrame:
+    """The rows of ``find_near_copies``, with the ``ROW_KEY`` and the ``group`` that ``keep_one_per_group`` needs."""
+    ship_library(documents.sparkSession)
+    sketches = stored(_sketches(documents, method))
+    nodes = stored(_distinct_sets(sketches, party_bytes))
 
-    sets = nodes.select("node", "fingerprint", "first_id", "n_rows").join(grouped.select("node", "group"), "node", "left")
-    sets = checkpoint(sets.withColumn("group", F.coalesce("group", "node")))
-    names = sets.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = checkpoint(lookup(sets, names, ["group"]).select("fingerprint", "group", "component_id", "n_rows"))
+    sets = nodes.join(_grouped(documents, nodes, method), "node", "left")
+    sets = checkpoint(sets.select("fingerprint", "first_id", "n_rows", F.coalesce("group", "node").alias("group")))
+    names = checkpoint(sets.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_sets")))
+    named = lookup(sets, names, ["group"], counted_in="n_sets")
+    named = checkpoint(named.select("fingerprint", "group", "component_id", "n_rows"))
 
     rows = sketches.select(*ROW_KEY, "n_shingles", "fingerprint")
     wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
@@ -145,8 +151,8 @@ def _parties(members: DataFrame, nodes: DataFrame) -> DataFrame:
     followers = choices.groupBy("node").agg(F.max("best")["node"].alias("leader"))
     followers = checkpoint(followers.join(nodes.select("node", "load"), "node"))
     crowds = checkpoint(followers.groupBy("leader").agg(F.sum("load").alias("crowd"), F.count("*").alias("count")))
-    party = F.xxhash64("leader", _share(F.col("crowd")))
-    return lookup(followers, crowds, ["leader"], counted_in="count").select("node", "load", "leader", party.alias("party"))
+    party = F.xxhash64("leader", _share(F.col("crowd"))).alias("party")
+    return lookup(followers, crowds, ["leader"], counted_in="count").select("node", "load", "leader", party)
 
 
 def _tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -173,52 +179,49 @@ def _tiles(members: DataFrame, signatures: DataFrame) -> DataFrame:
     return facing.select(*_TILE, "side", "node", "group", "party", "signature")
 
 
-def _surviving_pairs(rows: pa.Table, method: MinHash) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Runs of pairs of the rows of a party or tile that share a band, are in different groups and are not pruned.
+def _surviving_pairs(rows: pa.Table, method: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of a party or tile that share a band, are in different groups and are not pruned.
 
     A tile leaves out pairs that have met in a party, and those that belong to the bucket of an earlier band.
     """
+    signatures = flatten_bytes(rows["signature"].combine_chunks())[0].reshape(len(rows), -1)
+    left = right = np.arange(len(rows))
 
     def differ(column: str) -> np.ndarray:
         values = rows[column].to_numpy()
-        return values[:, None] != values
+        return values[left, None] != values[right]
 
-    is_tile, open_pairs = "band" in rows.column_names, differ("group")
-    if is_tile:
-        open_pairs &= differ("party") & (differ("side") | (rows["low"][0] == rows["high"][0]))
-    pairs = np.argwhere(np.triu(open_pairs))
-    signatures = flatten_bytes(rows["signature"].combine_chunks())[0].reshape(len(rows), -1)
-    for first in range(0, len(pairs), _PAIRS_AT_A_TIME):
-        left, right = pairs[first : first + _PAIRS_AT_A_TIME].T
-        band = method.first_shared_band(signatures, left, right)
-        is_candidate = band == rows["band"][0].as_py() if is_tile else band >= 0
-        yield method.survivors(signatures, left[is_candidate], right[is_candidate])
+    if "band" not in rows.column_names:
+        candidates = np.triu(method.share_band(signatures, signatures, method.n_bands))
+    else:
+        band, low, high = (rows[column][0].as_py() for column in ("band", "low", "high"))
+        left, right = (np.flatnonzero(rows["side"].to_numpy() == side) for side in (low, high))
+        candidates = differ("party") & ~method.share_band(signatures[left], signatures[right], band)
+        candidates = np.triu(candidates) if low == high else candidates
+    ones, others = np.nonzero(candidates & differ("group"))
+    return method.survivors(signatures, left[ones], right[others])
 
 
 def _screened(tiles: DataFrame, method: MinHash) -> DataFrame:
     """The rows of each tile that are in a surviving pair, without their signatures."""
 
     def screen(rows: pa.Table) -> pa.Table:
-        involved = np.zeros(len(rows), bool)
-        for left, right in _surviving_pairs(rows, method):
-            involved[left] = involved[right] = True
-        return rows.drop_columns("signature").filter(involved)
+        n_pairs = np.bincount(np.concatenate(_surviving_pairs(rows, method)), minlength=len(rows))
+        return rows.drop_columns("signature").filter(n_pairs > 0)
 
     return checkpoint(tiles.groupBy(*_TILE).applyInArrow(screen, tiles.drop("signature").schema))
 
 
-def _links(meetings: DataFrame, key: tuple[str, ...] | list[str], method: MinHash) -> DataFrame:
+def _links(meetings: DataFrame, key: Sequence[str], method: MinHash) -> DataFrame:
     """Verified links ``a``, ``b`` between groups: for each party or tile, just enough to connect all that it can."""
 
     def verify(rows: pa.Table) -> pa.Table:
         groups, links = rows["group"].to_numpy().copy(), []
         shingles = cache(lambda row: method.shingles(rows["text"][row].as_py()))
-        for left, right in _surviving_pairs(rows, method):
-            apart = groups[left] != groups[right]
-            for one, other in zip(left[apart].tolist(), right[apart].tolist()):
-                if groups[one] != groups[other] and method.are_near(shingles(one), shingles(other)):
-                    links.append((groups[one], groups[other]))
-                    groups[groups == groups[other]] = groups[one]
+        for one, other in zip(*(side.tolist() for side in _surviving_pairs(rows, method))):
+            if groups[one] != groups[other] and method.are_near(shingles(one), shingles(other)):
+                links.append((groups[one], groups[other]))
+                groups[groups == groups[other]] = groups[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
     return checkpoint(meetings.groupBy(*key).applyInArrow(verify, "a long, b long"))
