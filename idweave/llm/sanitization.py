@@ -36,12 +36,13 @@ class Policy:
 
     A term occurs with an entity if it stands within ``window`` characters of it. It is revealing if that happens in
     at least ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. A revealing word gives way
-    to its ``broader`` term; if it has none, or that is revealing too, the word is removed.
+    to its ``broader`` term; if it has none, or that is revealing too, the word is removed. By default one
+    text is enough, because a name that the corpus has only once, beside an address, identifies its bearer best of all.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.98
-    min_texts: int = 2
+    min_texts: int = 1
     window: int = 200
     broader: Callable[[Column], Column] = first_letters
 
@@ -98,6 +99,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     found = found.where(F.size("spans") > 0).withColumns(
         {"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}
     )
+    # The spaces keep the text's own first and last word whole; they shift every cut by one.
     spaced = F.concat(F.lit(" "), "text", F.lit(" "))
     mentions = with_cutter(spaced, lambda cut: F.transform("spans", lambda span: mention(cut, span)))
     return found.select("row", "text_hash", F.inline(mentions))

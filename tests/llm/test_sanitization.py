@@ -15,6 +15,8 @@ from idweave.llm.jobs import pii_spans
 from idweave.llm.sanitization import Policy, revealing_terms, sanitize
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order
 
+ON_REPEATED_EVIDENCE = Policy(max_disclosure=0.9, min_texts=3)
+
 
 def digits(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
@@ -64,7 +66,7 @@ def test_identifiers_in_awkward_texts_are_those_of_the_plain_patterns(spark):
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(spark):
-    found = dict(revealing_terms(documents_of(spark, corpus()), Policy(max_disclosure=0.9)).collect())
+    found = dict(revealing_terms(documents_of(spark, corpus()), ON_REPEATED_EVIDENCE).collect())
     n = len(corpus())
     partly = math.log((4 / n) / (7 / n * 5 / n)) / -math.log(7 / n)
     expected = dict.fromkeys(["quillfeather", "marlowe", "oz"], 1) | dict.fromkeys(["harbourside", "har*"], partly)
@@ -75,7 +77,7 @@ def test_disclosure_is_the_share_of_an_entitys_information(spark):
 def test_revealing_words_are_generalized_or_removed_everywhere(spark, tune, monkeypatch, broadcast_limit):
     tune(rows_per_task=2)
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    sanitized = sanitize(documents_of(spark, corpus()), Policy(max_disclosure=0.9))
+    sanitized = sanitize(documents_of(spark, corpus()), ON_REPEATED_EVIDENCE)
     result = dict(sanitized.select("doc_id", "sanitized").collect())
     assert result[0] == "Write to [REMOVED] mar* of [REMOVED] at [EMAIL] on day 0"
     assert result[7] == "[REMOVED] is [REMOVED]"
@@ -83,6 +85,13 @@ def test_revealing_words_are_generalized_or_removed_everywhere(spark, tune, monk
     assert all(result[doc_id] == text for doc_id, text in corpus()[13:])
 
 
+def test_by_default_a_word_seen_only_beside_one_entity_goes_and_clean_texts_stay(spark):
+    result = dict(sanitize(documents_of(spark, corpus())).select("doc_id", "sanitized").collect())
+    assert result[0] == "Write to qui* mar* of [REMOVED] at [EMAIL] on day 0"
+    assert result[8] == "[REMOVED] [IP]"
+    assert all(result[doc_id] == text for doc_id, text in [corpus()[7], *corpus()[13:]])
+
+
 def test_only_whole_words_within_the_window_occur_with_an_entity(spark):
     texts = [f"{i} outside near Scurvy close beyond" for i in range(3)] + ["other"] * 50
     policy = Policy([*DETECTORS, Detector("diagnosis", "(?i)scurvy")], window=8, broader=lambda word: F.lit("word"))
@@ -96,7 +105,7 @@ def test_odd_rows_overlapping_finds_and_texts_that_stall_plain_patterns(spark):
         "@ " + "a" * 300_000: "@ " + "a" * 300_000,
         "a@b" + ".c" * 100_000: "[EMAIL]",
         "+" + "1 " * 100_000 + "2" * 200_000: "+" + "1 " * 100_000 + "2" * 200_000,
-        "é a@b.c " * 20_000: "é [EMAIL] " * 20_000,
+        "é a@b.c " * 20_000: "[REMOVED] [EMAIL] " * 20_000,
     }
     rows = [*ODD_ROWS, *enumerate(cases, start=100)]
     result = sanitize(documents_of(spark, rows, clashing=True)).select("doc_id", "sanitized")
