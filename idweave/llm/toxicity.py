@@ -28,6 +28,9 @@ _SAMPLE_TASKS = 32
 # One subword is about a thousandth of a short text's bag. The prior of the most telling one is this wide.
 _WIDEST_PRIOR = 3000
 
+# A subword can get an embedding only if toxic texts have it this many times as often as harmless ones.
+_LEAST_RATIO = 1.5
+
 
 def train_toxicity(
     documents: DataFrame,
@@ -107,8 +110,8 @@ def _telling_buckets(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets, in order, that are most surely commoner in toxic texts, by the G-test; and their evidence.
 
-    The evidence is high if that leaning is both sure and strong. Subwords that lean the other way are left out:
-    they mostly tell the language or the topic, and no amount of them makes an insult harmless.
+    The evidence is high if that leaning is both sure and strong. Subwords that lean little or the other way are left
+    out: they mostly tell the language or the topic, and no amount of them makes an insult harmless.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +138,8 @@ def _telling_buckets(
     log_ratio = F.log((toxic / n_toxic + 1 / n_all) / (harmless / n_harmless + 1 / n_all))
     tallies = sample.mapInArrow(tally, "bucket long, harmless int, toxic int").groupBy("bucket")
     measured = tallies.agg(g_statistic.alias("g"), log_ratio.alias("log_ratio"), toxic.alias("n_toxic"))
-    ranked = measured.where("log_ratio > 0 AND n_toxic > 1").orderBy(F.desc("g"), "bucket").limit(limit)
+    leaning = measured.where(f"log_ratio > log({_LEAST_RATIO}) AND n_toxic > 1")
+    ranked = leaning.orderBy(F.desc("g"), "bucket").limit(limit)
     best = ranked.selectExpr("bucket", "sqrt(abs(g)) * log_ratio AS evidence").toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
