@@ -19,6 +19,9 @@ from idweave.operators.near_copies import without_lone_values
 from idweave.operators.ordering import with_position
 from idweave.runtime import broadcast_if_small, checkpoint, small_table
 
+# Listing this many pairs per record costs about as much as the sort that blind draws need.
+COMMON_PAIRS_PER_RECORD = 4
+
 
 def thinned(blocks: Blocks, n_lots: int, seed: int) -> Blocks:
     """About one in ``n_lots`` of the pairs, chosen at random.
@@ -46,11 +49,11 @@ def draw_per_pattern(blocks: Blocks, comparison: Comparison, per_pattern: int, s
     Returns ``id1``, ``id2``, ``bits``, ``pick`` (from 1) and ``pattern_pairs``, the pattern's number of pairs.
     All pairs of a pattern have the same chance, and the choice depends on nothing but the seed and the records.
 
-    A pattern with more pairs than there are records is met by drawing pairs blindly. The pairs of any other, and of
-    one that the blind draws met too seldom, are few enough to be looked up in full and given a ticket each.
+    A pattern with several times more pairs than there are records is met by drawing pairs blindly. The pairs of any
+    other, and of one that those draws met too seldom, are few enough to be looked up in full and given a ticket each.
     """
     sizes = dict(pattern_counts(blocks, comparison).select("bits", "n_pairs").collect())
-    common = {bits: size for bits, size in sizes.items() if size > blocks.workload.n_rows}
+    common = {bits: size for bits, size in sizes.items() if size > COMMON_PAIRS_PER_RECORD * blocks.workload.n_rows}
     if not common:
         return _Lottery(comparison, sizes, per_pattern, seed).by_tickets(blocks)
 
