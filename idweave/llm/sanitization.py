@@ -17,13 +17,16 @@ from idweave.llm.corpus import readable
 from idweave.llm.identifiers import DETECTORS, Detector, identifier_spans
 from idweave.llm.spans import covered_before, let, match_spans, replace_spans, with_cutter
 from idweave.operators.lookup import lookup
-from idweave.runtime import broadcast_if_small, checkpoint
+from idweave.runtime import broadcast_if_small, checkpoint, fits_broadcast
 
 REMOVED = "[REMOVED]"
 TERM_KIND = "term"
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
+# A term is common if it makes up more than one in this many of all uses of terms, so fewer than this many are.
+_MAX_COMMON_TERMS = 1_000_000
+
 
 def first_letters(word: Column) -> Column:
     """A broader term that needs no taxonomy: ``smithson`` becomes ``smi*``. Short words have none."""
@@ -122,8 +125,7 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), revealing: DataFra
     texts = _texts(documents).withColumn("key", F.xxhash64("doc_id", "text"))
 
     terms = texts.select("key", F.explode(policy.terms(_words(F.col("text")))).alias("term"))
-    hashed = terms.select("key", F.xxhash64("term").alias("term_hash"))
-    present = hashed.join(broadcast_if_small(revealing, revealing.count()), "term_hash", "left_semi")
+    present = _revealing_uses(terms.select("key", F.xxhash64("term").alias("term_hash")), revealing)
     hits = checkpoint(present.groupBy("key").agg(F.collect_set("term_hash").alias("revealing")))
     n_hits = hits.select(F.sum(F.size("revealing"))).first()[0] or 0
 
@@ -132,6 +134,21 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), revealing: DataFra
     return marked.select("doc_id", "spans", replace_spans(F.col("text"), F.col("spans")).alias("sanitized"))
 
 
+def _revealing_uses(uses: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The rows of ``uses`` whose ``term_hash`` is among ``revealing``.
+
+    The revealing terms grow with the corpus. Once they are too many to broadcast, the common harmless terms are
+    broadcast instead: they are most of the uses and the hottest keys, and are dropped before the shuffle.
+    """
+    if fits_broadcast(revealing.count()):
+        return uses.join(F.broadcast(revealing), "term_hash", "left_semi")
+    counts = checkpoint(uses.groupBy("term_hash").count())
+    common = counts.where(F.col("count") > (counts.select(F.sum("count")).first()[0] or 0) / _MAX_COMMON_TERMS)
+    harmless = common.join(revealing, "term_hash", "left_anti").select("term_hash")
+    unsettled = uses.join(F.broadcast(harmless), "term_hash", "left_anti")
+    return lookup(unsettled, counts.join(revealing, "term_hash", "left_semi"), ["term_hash"], "left_semi", "count")
+
+
 def _spans(text: Column, revealing: Column, policy: Policy) -> Column:
     """The spans of a text's identifiers and of its words whose terms' hashes are among ``revealing``."""
 
