@@ -1,14 +1,15 @@
-"""A byte-level BPE tokenizer, taken apart so that each distinct pre-token is encoded only once.
+"""Byte-level and SentencePiece tokenizers, taken apart so that each distinct pre-token is encoded only once.
 
 Such a tokenizer first splits a text into pre-tokens, roughly words with their leading space, and never merges
 across them. Here texts are cut, a whole batch at once, only where it is certain to split. What lies between two
 cuts is nearly always one pre-token and otherwise a short run of them, which the library splits itself. So the
-ids are exactly those that ``tokenizers`` gives for the whole text.
+ids are exactly those that ``tokenizers`` or ``sentencepiece`` gives for the whole text.
 """
 
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
 from functools import lru_cache
 from itertools import pairwise
@@ -16,8 +17,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from idweave.llm.batches import as_list, cut_bytes, flatten_bytes
@@ -43,32 +46,80 @@ _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
+# How SentencePiece spells a space, and a text that each of its normalization rules would change.
+_SPACE_MARK = "\u2581"
+_UNTIDY_TEXT = " A  \ufb01e\u0301\t\u00e9\n "
+
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors, for ``load``; by default ``DEFAULT_FILE`` in $TOKENIZER_DIR."""
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not splits_plainly or splitter["add_prefix_space"] or settings["normalizer"]:
-        raise ValueError("Only byte-level tokenizers that neither normalize a text nor add a space are supported")
-    for token in settings["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or not _MARKER.fullmatch(token["content"]):
-            raise ValueError(f"The added token {token['content']!r} is not a plain marker such as <|end|>")
+    """Send a tokenizer's ``.json`` or ``.model`` file to the executors, for ``load``.
+
+    The default is ``DEFAULT_FILE`` in $TOKENIZER_DIR. One whose splits cannot be foreseen raises a ``ValueError``.
+    """
+    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+    load(definition)
     ship_library(spark)
     return spark.sparkContext.broadcast(definition)
 
 
-class ByteLevelTokenizer:
-    """Encodes without truncation, padding or added tokens; a special token's string in a text becomes its id."""
+class PreTokenEncoder(ABC):
+    """Encodes texts pre-token by pre-token, without truncation, padding or added tokens."""
+
+    def __init__(self, n_ids: int) -> None:
+        self._remembered: dict[str, bytes] = {}
+        self.id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
+
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pre-tokens of all texts in a row, and the bounds between the texts."""
+        data, bounds = flatten_bytes(self._prepared(texts))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        is_cut[self._certain_cuts(data, is_cut)] = True
+        cuts = np.flatnonzero(is_cut)
+        return cut_bytes(data, cuts, pa.large_string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def n_pieces(self, pre_token: str) -> int:
+        """How many ids a pre-token has."""
+        return len(self._ids(pre_token))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as the bytes of an array of ``id_type``."""
+        pre_tokens, bounds = self.pre_tokens(texts)
+        known = self._remembered.get
+        distinct = pa.array([known(word) or self._packed(word) for word in as_list(pre_tokens.dictionary)], pa.binary())
+        data, pre_token_bounds = flatten_bytes(distinct.take(pre_tokens.indices))
+        return cut_bytes(data, pre_token_bounds[bounds], pa.large_binary()).cast(pa.binary())
+
+    def _packed(self, pre_token: str) -> bytes:
+        packed = array(self.id_type.char, self._ids(pre_token)).tobytes()
+        if len(self._remembered) < _REMEMBERED and len(pre_token) <= _LONGEST_REMEMBERED:
+            self._remembered[pre_token] = packed
+        return packed
+
+    def _prepared(self, texts: pa.Array) -> pa.Array:
+        """The texts as the library sees them before it splits them."""
+        return texts
+
+    @abstractmethod
+    def _certain_cuts(self, data: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+        """Places in the bytes of texts that no piece spans; ``is_bound`` marks where each text starts and ends."""
+
+    @abstractmethod
+    def _ids(self, pre_token: str) -> list[int]:
+        """The ids of what lies between two cuts."""
+
+
+class ByteLevelTokenizer(PreTokenEncoder):
+    """A byte-level BPE in the JSON form of ``tokenizers``. A special token's string in a text becomes its id."""
 
     def __init__(self, definition: str) -> None:
+        _require_plain_byte_level(json.loads(definition))
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
         self._model = self._library.model
-        self._remembered: dict[str, bytes] = {}
-        self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
+        super().__init__(self._library.get_vocab_size())
 
         self._splits_between = np.zeros((256, 256), bool)
         self._splits_between[np.ix_(_ASCII_VISIBLE, _ASCII_WHITE_SPACE)] = True
@@ -81,56 +132,59 @@ class ByteLevelTokenizer:
             for pair in pairwise(content):
                 self._splits_between[pair] = False
 
-    def pre_tokens(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The pre-tokens of all texts in a row, and the bounds between the texts.
-
-        A cut is certain where white space follows a visible character or punctuation follows a letter or digit,
+    def _certain_cuts(self, data: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+        """A cut is certain where white space follows a visible character or punctuation follows a letter or digit,
         before the space that a word takes with it, and after a lone line break; but never inside an added token.
         """
-        data, bounds = flatten_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-
         at = np.flatnonzero(data <= max(_COMMON_PUNCTUATION))
         before, here, after = data[at - 1], data[at], data.take(at + 1, mode="clip")
-        word_follows = self._starts_word[after] & ~is_cut[at + 1]
+        word_follows = self._starts_word[after] & ~is_bound[at + 1]
         splits = self._splits_between[before, here] | ((here == _SPACE) & word_follows)
-        is_cut[at[splits]] = True
-        is_cut[at[splits & (here == _NEWLINE) & word_follows] + 1] = True
+        return np.append(at[splits], at[splits & (here == _NEWLINE) & word_follows] + 1)
 
-        cuts = np.flatnonzero(is_cut)
-        return cut_bytes(data, cuts, pa.large_string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+    def _ids(self, pre_token: str) -> list[int]:
+        # A plain word needs no further splitting, and so can go straight to the merges.
+        if _LATIN_WORD.fullmatch(pre_token):
+            spelled = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [piece.id for piece in self._model.tokenize(spelled)]
+        return self._library.encode(pre_token, add_special_tokens=False).ids
 
-    def n_pieces(self, pre_token: str) -> int:
-        """How many ids a pre-token has."""
-        return len(self._word_pieces(pre_token) or self._library.encode(pre_token, add_special_tokens=False))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, as the bytes of an array of ``id_type``."""
-        pre_tokens, bounds = self.pre_tokens(texts)
-        known = self._remembered.get
-        distinct = pa.array([known(word) or self._ids(word) for word in as_list(pre_tokens.dictionary)], pa.binary())
-        data, pre_token_bounds = flatten_bytes(distinct.take(pre_tokens.indices))
-        return cut_bytes(data, pre_token_bounds[bounds], pa.large_binary()).cast(pa.binary())
+def _require_plain_byte_level(settings: dict) -> None:
+    splitter = settings["pre_tokenizer"] or {}
+    splits_plainly = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not splits_plainly or splitter["add_prefix_space"] or settings["normalizer"]:
+        raise ValueError("Only byte-level tokenizers that neither normalize a text nor add a space are supported")
+    for token in settings["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or not _MARKER.fullmatch(token["content"]):
+            raise ValueError(f"The added token {token['content']!r} is not a plain marker such as <|end|>")
 
-    def _word_pieces(self, pre_token: str) -> list | None:
-        """The pieces of a plain word, which needs no further splitting and so can go straight to the merges."""
-        if _LATIN_WORD.fullmatch(pre_token):
-            return self._model.tokenize(pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING))
-        return None
-
-    def _ids(self, pre_token: str) -> bytes:
-        if pieces := self._word_pieces(pre_token):
-            ids = [piece.id for piece in pieces]
-        else:
-            ids = self._library.encode(pre_token, add_special_tokens=False).ids
-        packed = array(self.id_type.char, ids).tobytes()
-        if len(self._remembered) < _REMEMBERED and len(pre_token) <= _LONGEST_REMEMBERED:
-            self._remembered[pre_token] = packed
-        return packed
+
+class SentencePieceTokenizer(PreTokenEncoder):
+    """A SentencePiece model that puts a space before a text, changes nothing else, and has no piece of two words."""
+
+    def __init__(self, definition: bytes) -> None:
+        self._library = SentencePieceProcessor(model_proto=definition)
+        super().__init__(len(self._library))
+        if self._library.normalize(_UNTIDY_TEXT) != f" {_UNTIDY_TEXT}".replace(" ", _SPACE_MARK):
+            raise ValueError("Only SentencePiece models that add a space and do not normalize a text are supported")
+        pieces = map(self._library.id_to_piece, range(len(self._library)))
+        if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
+            raise ValueError("SentencePiece models whose pieces span several words are not supported")
+
+    def _prepared(self, texts: pa.Array) -> pa.Array:
+        plain = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
+        return pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise("", plain, " "))
+
+    def _certain_cuts(self, data: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+        return np.flatnonzero((data[1:] == _SPACE) & (data[:-1] != _SPACE)) + 1
+
+    def _ids(self, pre_token: str) -> list[int]:
+        # The library puts the leading space back, but not before the empty text.
+        return self._library.encode(pre_token[1:]) or [self._library.piece_to_id(_SPACE_MARK)]
 
 
 @lru_cache(maxsize=1)
-def load(definition: str) -> ByteLevelTokenizer:
-    """The tokenizer of a JSON definition. A Python worker keeps it, with what it remembers, from task to task."""
-    return ByteLevelTokenizer(definition)
+def load(definition: str | bytes) -> PreTokenEncoder:
+    """The tokenizer of a shared file. A Python worker keeps it, with what it remembers, from task to task."""
+    return ByteLevelTokenizer(definition) if isinstance(definition, str) else SentencePieceTokenizer(definition)

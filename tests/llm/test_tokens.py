@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from idweave.llm import jobs
 from idweave.llm.corpus import read_documents
@@ -19,7 +20,7 @@ from idweave.llm.feistel import Permutation
 from idweave.llm.packing import pack
 from idweave.llm.shards import read_sequences, shard_name, write_shards
 from idweave.llm.token_counts import count_tokens
-from idweave.llm.tokenizer import ByteLevelTokenizer
+from idweave.llm.tokenizer import ByteLevelTokenizer, SentencePieceTokenizer
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, library_tokenizer, made_up_text
 
 FRAGMENTS = [*" \n\t\r.,'!-<|>a1é\x00\x1c\x85\xa0\u2003\u3000日😀"]
@@ -56,6 +57,28 @@ def test_a_tokenizer_that_splits_in_another_way_is_refused(spark):
         count_tokens(documents_of(spark, []), str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
 
 
+@pytest.fixture(scope="module")
+def piece_model():
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def test_a_sentencepiece_model_gives_the_ids_of_the_whole_text(piece_model):
+    generator, fragments = random.Random(7), [*FRAGMENTS, " ", " " * 17, "\u2581", "<s>", "e\u0301"]
+    texts = ["".join(generator.choices(fragments, k=generator.randrange(12))) for _ in range(20_000)]
+    encoded = SentencePieceTokenizer(piece_model.read_bytes()).encode(pa.array(texts)).to_pylist()
+    expected = SentencePieceProcessor(str(piece_model)).encode(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == expected
+
+
+def test_odd_rows_are_counted_and_packed_with_a_sentencepiece_model(spark, piece_model):
+    library, documents = SentencePieceProcessor(str(piece_model)), documents_of(spark, ODD_ROWS, clashing=True)
+    ids_of = {text: library.encode(text or "") for _, text in ODD_ROWS}.get
+    counts = count_tokens(documents, str(piece_model)).drop("n_bytes")
+    assert in_any_order(counts) == in_any_order((doc_id, len(ids_of(text))) for doc_id, text in ODD_ROWS)
+    pieces = jobs.with_checksums(pack(documents, end_id=1, length=100, tokenizer_path=str(piece_model)))
+    assert in_any_order(pieces.drop("ids")) == in_any_order(cut_by_hand(ODD_ROWS, ids_of, 100))
+
+
 def test_counts_of_the_sample_corpus(spark, sample_dir, ids_of):
     rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     expected = [(doc_id, len(text.encode()), n := len(ids_of(text)), n > 512) for doc_id, text in rows]
