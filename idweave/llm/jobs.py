@@ -1,4 +1,7 @@
-"""The text operators as jobs over a folder of tables: ``documents``, ``labels`` and ``benchmark``."""
+"""The text operators as jobs over a folder of tables.
+
+The tables are ``documents`` and, where a job needs them, ``labels``, ``benchmark``, ``conversations`` and ``findings``.
+"""
 
 import zlib
 
@@ -8,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import as_list
+from idweave.llm.chat import format_conversations
 from idweave.llm.corpus import file_split, read_corpus_table, read_documents
 from idweave.llm.decontamination import find_leaks, questions_and_answers
 from idweave.llm.exact_dedup import find_copies
@@ -15,7 +19,8 @@ from idweave.llm.identifiers import DETECTORS
 from idweave.llm.minhash import MinHash
 from idweave.llm.near_dedup import find_near_copies
 from idweave.llm.packing import Packed, pack
-from idweave.llm.sanitization import TERM_KIND, sanitize
+from idweave.llm.sanitization import TERM_KIND, Policy, sanitize
+from idweave.llm.secret_scan import common_words, find_candidates, scan_secrets, train_filter
 from idweave.llm.shards import write_shards
 from idweave.llm.subwords import SubwordClassifier
 from idweave.llm.token_counts import count_tokens
@@ -26,6 +31,11 @@ END_ID = 1
 TOXICITY_THRESHOLD = 0.3
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 1000) -> DataFrame:
+    """Each conversation as a training text, with the spans of it that a model is trained to say."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, in which the largest id stays."""
     return find_copies(read_documents(spark, data_dir), keep=F.max)
@@ -81,6 +91,19 @@ def training_shards(
     return write_shards(packed, f"{out_dir or new_folder(spark, 'training')}/shards", key=f"epoch {epoch}")
 
 
+def secret_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that might be a credential, with its context. Given an ``is_secret``, these rows are ``findings``."""
+    return find_candidates(read_documents(spark, data_dir))
+
+
+def secret_verdicts(
+    spark: SparkSession, data_dir: str, max_findings: int = 20_000, threshold: float = 0.5
+) -> DataFrame:
+    """Where each candidate credential lies, and whether a forest learned from ``findings`` takes it for a real one."""
+    documents, findings = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "findings")
+    return scan_secrets(documents, train_filter(findings, common_words(documents), max_findings), threshold=threshold)
+
+
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items as questions and answers."""
     return questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
@@ -101,6 +124,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sanitized_texts(spark: SparkSession, data_dir: str, max_disclosure: float = Policy.max_disclosure) -> DataFrame:
+    """Each document's text without its identifiers and the words that would give them away."""
+    sanitized = sanitize(read_documents(spark, data_dir), Policy(max_disclosure=max_disclosure))
+    return sanitized.select("doc_id", F.col("sanitized").alias("text"))
+
+
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, with their spans and those of the words that would give them away."""
 
@@ -140,12 +169,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
 
 
 JOBS = (
+    formatted_conversations,
     exact_duplicates,
     near_duplicates,
     token_counts,
     packed_pieces,
     training_shards,
+    secret_candidates,
+    secret_verdicts,
     benchmark_leaks,
+    sanitized_texts,
     pii_spans,
     toxicity_scores,
 )
