@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idweave import runtime
+from idweave.llm import sanitization
 from idweave.llm.corpus import read_documents
 from idweave.llm.identifiers import DETECTORS, Detector, identifier_spans
 from idweave.llm.jobs import pii_spans
@@ -85,6 +86,15 @@ def test_revealing_words_are_generalized_or_removed_everywhere(spark, tune, monk
     assert all(result[doc_id] == text for doc_id, text in corpus()[13:])
 
 
+def test_the_result_is_the_same_when_only_a_few_common_terms_are_broadcast(spark, monkeypatch):
+    documents = documents_of(spark, corpus())
+    revealing = runtime.checkpoint(revealing_terms(documents))
+    expected = in_any_order(sanitize(documents, revealing=revealing))
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(sanitization, "_MAX_COMMON_TERMS", 30)
+    assert in_any_order(sanitize(documents, revealing=revealing)) == expected
+
+
 def test_by_default_a_word_seen_only_beside_one_entity_goes_and_clean_texts_stay(spark):
     result = dict(sanitize(documents_of(spark, corpus())).select("doc_id", "sanitized").collect())
     assert result[0] == "Write to qui* mar* of [REMOVED] at [EMAIL] on day 0"
