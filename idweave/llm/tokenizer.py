@@ -27,6 +27,7 @@ from idweave.llm.batches import as_list, cut_bytes, flatten_bytes
 from idweave.llm.cluster import ship_library
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+DEFAULT_PIECES_FILE = "piece_bpe_32k.model"
 
 # Each Python worker remembers the ids of at most this many pre-tokens, of at most this many characters.
 _REMEMBERED = 600_000
@@ -51,13 +52,23 @@ _SPACE_MARK = "\u2581"
 _UNTIDY_TEXT = " A  \ufb01e\u0301\t\u00e9\n "
 
 
-def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
+def default_path(name: str = DEFAULT_FILE) -> str:
+    """Where a tokenizer's file lies unless the caller says otherwise: in $TOKENIZER_DIR."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+def share_tokenizer(spark: SparkSession, path: str | None, special_tokens: bool = True) -> Broadcast:
     """Send a tokenizer's ``.json`` or ``.model`` file to the executors, for ``load``.
 
-    The default is ``DEFAULT_FILE`` in $TOKENIZER_DIR. One whose splits cannot be foreseen raises a ``ValueError``.
+    The default is ``default_path()``. One whose splits cannot be foreseen raises a ``ValueError``.
+    Without ``special_tokens``, their strings in a text are plain text, as they always are for SentencePiece.
     """
-    file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    file = Path(path or default_path())
     definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
+    if isinstance(definition, str) and not special_tokens:
+        settings = json.loads(definition)
+        ordinary = [token for token in settings["added_tokens"] if not token["special"]]
+        definition = json.dumps(settings | {"added_tokens": ordinary})
     load(definition)
     ship_library(spark)
     return spark.sparkContext.broadcast(definition)
@@ -66,6 +77,9 @@ def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
 class PreTokenEncoder(ABC):
     """Encodes texts pre-token by pre-token, without truncation, padding or added tokens."""
 
+    # Whether the tokens of a text spell it with a space in front.
+    adds_space = False
+
     def __init__(self, n_ids: int) -> None:
         self._remembered: dict[str, bytes] = {}
         self.id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
@@ -91,6 +105,10 @@ class PreTokenEncoder(ABC):
         data, pre_token_bounds = flatten_bytes(distinct.take(pre_tokens.indices))
         return cut_bytes(data, pre_token_bounds[bounds], pa.large_binary()).cast(pa.binary())
 
+    @abstractmethod
+    def token_bytes(self) -> list[bytes]:
+        """The bytes of text that each id stands for."""
+
     def _packed(self, pre_token: str) -> bytes:
         packed = array(self.id_type.char, self._ids(pre_token)).tobytes()
         if len(self._remembered) < _REMEMBERED and len(pre_token) <= _LONGEST_REMEMBERED:
@@ -132,6 +150,13 @@ class ByteLevelTokenizer(PreTokenEncoder):
             for pair in pairwise(content):
                 self._splits_between[pair] = False
 
+    def token_bytes(self) -> list[bytes]:
+        """The entries of the vocabulary with their spelling of bytes undone; added tokens are spelled plainly."""
+        added = self._library.get_added_tokens_decoder()
+        byte_of = {character: byte for byte, character in enumerate(_BYTE_SPELLING)}
+        entries = ((i, self._library.id_to_token(i) or "") for i in range(self._library.get_vocab_size()))
+        return [entry.encode() if i in added else entry.translate(byte_of).encode("latin-1") for i, entry in entries]
+
     def _certain_cuts(self, data: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
         """A cut is certain where white space follows a visible character or punctuation follows a letter or digit,
         before the space that a word takes with it, and after a lone line break; but never inside an added token.
@@ -163,6 +188,8 @@ def _require_plain_byte_level(settings: dict) -> None:
 class SentencePieceTokenizer(PreTokenEncoder):
     """A SentencePiece model that puts a space before a text, changes nothing else, and has no piece of two words."""
 
+    adds_space = True
+
     def __init__(self, definition: bytes) -> None:
         self._library = SentencePieceProcessor(model_proto=definition)
         super().__init__(len(self._library))
@@ -172,6 +199,14 @@ class SentencePieceTokenizer(PreTokenEncoder):
         if any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces):
             raise ValueError("SentencePiece models whose pieces span several words are not supported")
 
+    def token_bytes(self) -> list[bytes]:
+        """The pieces in UTF-8 with real spaces; one such as ``<0x0A>`` is that byte."""
+        pieces = enumerate(map(self._library.id_to_piece, range(len(self._library))))
+        return [
+            bytes.fromhex(piece[3:-1]) if self._library.is_byte(i) else piece.replace(_SPACE_MARK, " ").encode()
+            for i, piece in pieces
+        ]
+
     def _prepared(self, texts: pa.Array) -> pa.Array:
         plain = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
         return pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise("", plain, " "))
@@ -184,7 +219,7 @@ class SentencePieceTokenizer(PreTokenEncoder):
         return self._library.encode(pre_token[1:]) or [self._library.piece_to_id(_SPACE_MARK)]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def load(definition: str | bytes) -> PreTokenEncoder:
     """The tokenizer of a shared file. A Python worker keeps it, with what it remembers, from task to task."""
     return ByteLevelTokenizer(definition) if isinstance(definition, str) else SentencePieceTokenizer(definition)
