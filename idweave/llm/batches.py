@@ -68,3 +68,9 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
     words = cut_bytes(data[inside], np.append(0, np.cumsum(ends - starts)), pa.large_string())
     return words.dictionary_encode(), np.searchsorted(starts, bounds)
+
+
+def shingle_set(text: bytes, n_words: int) -> set[bytes]:
+    """The runs of ``n_words`` words: A-Z lower-cased, words split at ASCII white space, too few words taken as one."""
+    words = text.lower().split()
+    return set(map(b" ".join, zip(*(words[i:] for i in range(min(n_words, len(words)))))))

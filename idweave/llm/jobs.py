@@ -3,6 +3,7 @@
 The tables are ``documents`` and, where a job needs them, ``labels``, ``benchmark``, ``conversations`` and ``findings``.
 """
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -10,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idweave.llm.alignment import AlignedBatch, align_tokens, pair_counts, rate_links
 from idweave.llm.batches import as_list
 from idweave.llm.chat import format_conversations
 from idweave.llm.corpus import file_split, read_corpus_table, read_documents
 from idweave.llm.decontamination import find_leaks, questions_and_answers
 from idweave.llm.exact_dedup import find_copies
+from idweave.llm.filter_audit import apply_filters, audit_filters, text_rules, with_cohorts
 from idweave.llm.identifiers import DETECTORS
+from idweave.llm.jaccard_join import Jaccard, jaccard_join
 from idweave.llm.minhash import MinHash
 from idweave.llm.near_dedup import find_near_copies
 from idweave.llm.packing import Packed, pack
@@ -168,6 +172,51 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and how many good and toxic documents go with it.
+
+    A fails texts of under 200 words, B those with under half their words distinct, C those with over 2% capitals,
+    D those with any of ``#$%&*|``, and E copies of a text that has a smaller id.
+    """
+    rules, cohorts = text_rules(), {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    verdicts = apply_filters(read_documents(spark, data_dir), rules, copy_filter="E")
+    labelled = with_cohorts(verdicts, read_corpus_table(spark, data_dir, "labels"), cohorts)
+    return audit_filters(labelled, [*rules, "E"], list(cohorts))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
+
+    def digests(aligned: AlignedBatch) -> dict:
+        spelled = as_list(aligned.spelled_groups())
+        return {"groups_sha256": [hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled]}
+
+    alignments = align_tokens(read_documents(spark, data_dir), tokenizer_a, tokenizer_b)
+    checksums = alignments.per_document(digests, "groups_sha256 string").drop("doc_id")
+    return rate_links(alignments, pair_counts(alignments)).join(checksums, "row").drop("row")
+
+
+def token_pair_counts(
+    spark: SparkSession, data_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """For each id of one tokenizer and each id of another, the number of documents in which they overlap."""
+    return pair_counts(align_tokens(read_documents(spark, data_dir), tokenizer_a, tokenizer_b))
+
+
+def similar_documents(spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85) -> DataFrame:
+    """Each document's component under the exact Jaccard join of word shingles, which misses no pair."""
+    return jaccard_join(read_documents(spark, data_dir), Jaccard(shingle_words, threshold))
+
+
+def similar_document_counts(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """The components of the Jaccard join, and how many others each document links to."""
+    return jaccard_join(read_documents(spark, data_dir), Jaccard(shingle_words, threshold), count_links=True)
+
+
 JOBS = (
     formatted_conversations,
     exact_duplicates,
@@ -181,4 +230,9 @@ JOBS = (
     sanitized_texts,
     pii_spans,
     toxicity_scores,
+    filter_interactions,
+    token_alignments,
+    token_pair_counts,
+    similar_documents,
+    similar_document_counts,
 )
