@@ -5,6 +5,7 @@ The test follows BayesLSH-Lite (Satuluri and Parthasarathy, 2012). Signatures ke
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -12,6 +13,8 @@ from functools import cached_property
 import numpy as np
 import xxhash
 
+from idweave.llm.batches import shingle_set
+
 _SHINGLES_AT_A_TIME = 256
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -23,6 +26,7 @@ class MinHash:
     Texts are near copies if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at least
     ``threshold``. A pair exactly at the threshold is missed with at most ``miss_probability``, half of it spent on
     banding and half on pruning; closer pairs far less often. Thresholds below 0.7 call for a smaller ``band_width``.
+    ``shingle_hash`` gives an unsigned 64-bit number; it proposes candidates and never decides a link.
     """
 
     shingle_words: int = 5
@@ -31,6 +35,7 @@ class MinHash:
     band_width: int = 7
     batch_size: int = 64
     seed: int = 0
+    shingle_hash: Callable[[bytes], int] = xxhash.xxh3_64_intdigest
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.miss_probability < 1):
@@ -71,19 +76,17 @@ class MinHash:
         return Fraction(str(self.threshold)).as_integer_ratio()
 
     def shingles(self, text: bytes) -> set[bytes]:
-        """The set of a text: A-Z lower-cased, words split at ASCII white space, and too few words taken as one."""
-        words = text.lower().split()
-        return set(map(b" ".join, zip(*(words[i:] for i in range(min(self.shingle_words, len(words)))))))
-
-    def sketch(self, shingles: set[bytes]) -> tuple[bytes, bytes]:
-        """The 128-bit fingerprint and the signature of a set that is not empty."""
-        hashes = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64, len(shingles)))
-        odd = hashes.astype(np.uint32) | 1
+        """The set of a text."""
+        return shingle_set(text, self.shingle_words)
+
+    def signature(self, shingles: set[bytes]) -> bytes:
+        """The signature of a set that is not empty."""
+        odd = np.fromiter(map(self.shingle_hash, shingles), np.uint64, len(shingles)).astype(np.uint32) | 1
         minima = odd[0] * self._permutations
         for first in range(0, len(odd), _SHINGLES_AT_A_TIME):
             permuted = np.multiply.outer(odd[first : first + _SHINGLES_AT_A_TIME], self._permutations)
             np.minimum(minima, permuted.min(axis=0), out=minima)
-        return xxhash.xxh3_128_digest(hashes.tobytes()), (minima * _GOLDEN_RATIO >> 24).astype(np.uint8).tobytes()
+        return (minima * _GOLDEN_RATIO >> 24).astype(np.uint8).tobytes()
 
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows of ``signatures`` that no batch prunes, the most alike first."""

@@ -3,13 +3,14 @@
 Only the groups are wanted, so a pair that is connected already needs no check. That keeps a large family of near
 copies from costing the square of its size:
 
-1. Documents with the same set become one node. Nodes that share a band lie in the same bucket.
+1. Documents with the same text become one node. Nodes that share a band lie in the same bucket.
 2. Each node follows the most central node of its buckets. A leader meets its followers in parties of bounded
    size, which connects nearly all of any family with work in proportion to its members.
 3. Buckets that still hold several groups are cut into tiles, leaving out the pairs within their largest group.
    Tiles are screened on signatures, and only nodes with a surviving pair have their text fetched.
 
-After step 3 every candidate pair has been checked or is connected through others. Nothing is capped.
+After step 3 every candidate pair has been checked or is connected through others. Nothing is capped, and different
+texts are never linked on a hash: even equal signatures are verified.
 """
 
 from collections.abc import Iterator, Sequence
@@ -75,32 +76,31 @@ def _marks(documents: DataFrame, method: MinHash, party_bytes: int) -> DataFrame
     """The rows of ``find_near_copies``, with the ``ROW_KEY`` and the ``group`` that ``keep_one_per_group`` needs."""
     ship_library(documents.sparkSession)
     sketches = stored(_sketches(documents, method))
-    nodes = stored(_distinct_sets(sketches, party_bytes))
+    nodes = stored(_distinct_texts(sketches, party_bytes))
 
     sets = nodes.join(_grouped(documents, nodes, method), "node", "left")
-    sets = checkpoint(sets.select("fingerprint", "first_id", "n_rows", F.coalesce("group", "node").alias("group")))
+    sets = checkpoint(sets.select("text_sha256", "first_id", "n_rows", F.coalesce("group", "node").alias("group")))
     names = checkpoint(sets.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_sets")))
     named = lookup(sets, names, ["group"], counted_in="n_sets")
-    named = checkpoint(named.select("fingerprint", "group", "component_id", "n_rows"))
+    named = checkpoint(named.select("text_sha256", "group", "component_id", "n_rows"))
 
-    rows = sketches.select(*ROW_KEY, "n_shingles", "fingerprint")
+    rows = sketches.select(*ROW_KEY, "n_shingles")
     wordless = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    marks = lookup(rows.where("n_shingles > 0"), named, ["fingerprint"], counted_in="n_rows")
+    marks = lookup(rows.where("n_shingles > 0"), named, ["text_sha256"], counted_in="n_rows")
     return marks.unionByName(wordless, allowMissingColumns=True).withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def _sketches(documents: DataFrame, method: MinHash) -> DataFrame:
-    def sketch(text: bytes) -> tuple[int, bytes | None, bytes | None]:
+    def sketch(text: bytes) -> tuple[int, bytes | None]:
         shingles = method.shingles(text)
-        return len(shingles), *(method.sketch(shingles) if shingles else (None, None))
+        return len(shingles), method.signature(shingles) if shingles else None
 
     def sketch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, fingerprints, signatures = zip(*map(sketch, as_list(batch["text"])))
+            sizes, signatures = zip(*map(sketch, as_list(batch["text"])))
             yield (
                 batch.drop_columns("text")
                 .append_column("n_shingles", pa.array(sizes, pa.int64()))
-                .append_column("fingerprint", pa.array(fingerprints, batch["text"].type))
                 .append_column("signature", pa.array(signatures, batch["text"].type))
             )
 
@@ -108,13 +108,13 @@ def _sketches(documents: DataFrame, method: MinHash) -> DataFrame:
     texts = documents.select(
         "doc_id", text_digest("text").alias("text_sha256"), F.length(text).alias("n_bytes"), text.alias("text")
     )
-    schema = f"{texts.drop('text').schema.toDDL()}, n_shingles long, fingerprint binary, signature binary"
+    schema = f"{texts.drop('text').schema.toDDL()}, n_shingles long, signature binary"
     return texts.mapInArrow(sketch_all, schema)
 
 
-def _distinct_sets(sketches: DataFrame, party_bytes: int) -> DataFrame:
-    """One ``node`` per set, with a row that has it and its ``load``, the share of a party that it fills."""
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
+def _distinct_texts(sketches: DataFrame, party_bytes: int) -> DataFrame:
+    """One ``node`` per text, with a row that has it and its ``load``, the share of a party that it fills."""
+    sets = sketches.where("n_shingles > 0").groupBy("text_sha256")
     sets = sets.agg(
         F.min(F.struct(*ROW_KEY, "n_bytes", "signature")).alias("example"),
         F.min("doc_id").alias("first_id"),
@@ -122,7 +122,7 @@ def _distinct_sets(sketches: DataFrame, party_bytes: int) -> DataFrame:
     )
     load = F.least(F.greatest(F.col("example.n_bytes") / party_bytes, F.lit(1 / _PARTY_NODES)), F.lit(1.0))
     node = F.monotonically_increasing_id()
-    return sets.select(node.alias("node"), "fingerprint", "first_id", "n_rows", "example.*", load.alias("load"))
+    return sets.select(node.alias("node"), "first_id", "n_rows", "example.*", load.alias("load"))
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:

@@ -71,6 +71,15 @@ def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
     assert in_any_order(find_near_copies(documents_of(spark, rows, clashing=True))) == in_any_order(expected)
 
 
+def test_texts_whose_shingle_hashes_collide_are_not_linked(spark):
+    # The first two have the same 64-bit hash under the default function too.
+    rows = [*enumerate(["invoice 29031", "&<b@xk8v", "Invoice  29031"], start=1000), *families()[:60]]
+    found = find_near_copies(documents_of(spark, rows), MinHash(2, shingle_hash=lambda shingle: 7))
+    expected = list(brute_force(rows, 2))
+    assert expected[:3] == [(1000, 1, 1000, True), (1001, 1, 1001, True), (1002, 1, 1000, False)]
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_one_row_per_group_stays_with_all_its_columns(spark):
     documents = documents_of(spark, [*ODD_ROWS, (23, "ONE"), (24, "")], clashing=True)
     kept = drop_near_copies(documents)
@@ -98,7 +107,7 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_are_pruned(shared, own,
         for pair in range(300)
         for side in range(2)
     ]
-    signatures = np.array([list(method.sketch(shingles)[1]) for shingles in sets], np.uint8)
+    signatures = np.array([list(method.signature(shingles)) for shingles in sets], np.uint8)
     left, _ = method.survivors(signatures, np.arange(0, 600, 2), np.arange(1, 600, 2))
     assert len(left) == n_survivors
     agreements, similarity = (signatures[::2] == signatures[1::2]).mean(axis=1), shared / (shared + 2 * own)
