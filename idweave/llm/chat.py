@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
@@ -138,20 +138,19 @@ def render_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = 1000
+    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = None
 ) -> DataFrame:
     """``conv_id``, ``part``, the ``formatted`` text, its ``loss_spans`` and ``n_escaped``, the turns that were escaped.
 
-    The loss spans cover the texts of the trained roles and nothing else. So that one endless conversation does not
-    fill a task, each ``turns_per_part`` turn numbers make a part, formatted like a conversation of its own; with
-    None, or up to that many turns, there is only part 0.
+    The loss spans cover the texts of the trained roles and nothing else. A conversation stays whole, as part 0, and
+    must then fit in one row. Given ``turns_per_part``, it is instead cut after about that many turns at a time, but
+    only after a reply, so that no reply loses its prompt. Each part is formatted like a conversation of its own.
 
-    Turns go by ``turn``, nulls last in part 0, and ties by role and text. Repeated rows are repeated turns, rows
+    Turns go by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated turns, rows
     without ``conv_id`` are one conversation, other columns are ignored, and an empty table gives no rows.
     """
-    part = F.expr(f"coalesce(turn DIV {turns_per_part}, 0)") if turns_per_part else F.lit(0).cast("long")
     in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "rendered", "escape_level")
-    parts = render_turns(turns, template).withColumn("part", part).groupBy("conv_id", "part")
+    parts = _in_parts(render_turns(turns, template), in_order, template, turns_per_part).groupBy("conv_id", "part")
 
     def loss_span(turn: Column, end: Column) -> Column:
         def inside(role: str) -> Column:
@@ -172,6 +171,41 @@ def format_conversations(
     )
 
 
+def _in_parts(rendered: DataFrame, order: Column, template: Template, turns_per_part: int | None) -> DataFrame:
+    """Add ``part``. Prompts and the replies to them make an exchange, which goes where its first turn falls."""
+    if not turns_per_part:
+        return rendered.withColumn("part", F.lit(0).cast("long"))
+    conversation, is_reply = Window.partitionBy("conv_id").orderBy(order), F.col("role").isin(*template.trained_roles)
+    opening = F.when(~is_reply & F.lag(is_reply).over(conversation), F.row_number().over(conversation) - 1).otherwise(0)
+    exchange = F.max("opening").over(conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rendered.withColumn("opening", opening).withColumn("part", F.floor(exchange / turns_per_part))
+
+
+def read_back(conversations: DataFrame, template: Template = Template()) -> DataFrame:
+    """Counts and digests of what formatted conversations hold, to be compared with those of their source.
+
+    Per row of ``format_conversations``: ``conv_id``; ``n_turns`` and ``turns_sha256``, over the role and the text of
+    each parsed turn, each followed by a line break; ``loss_chars`` and ``loss_sha256``, of ``text_under_mask``; and
+    ``formatted_chars``.
+    """
+    formatted = F.col("formatted")
+
+    def of_turns(turns: Column) -> Column:
+        lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        digest = F.sha2(F.array_join(lines, ""), 256)
+        return F.struct(F.size(turns).cast("long").alias("n_turns"), digest.alias("turns_sha256"))
+
+    def of_loss(spoken: Column) -> Column:
+        return F.struct(F.length(spoken).cast("long").alias("loss_chars"), F.sha2(spoken, 256).alias("loss_sha256"))
+
+    # Each is reduced to its digest before the other is begun, so the copies that they make are not held together.
+    turns = let(template.parse(formatted), of_turns).alias("turns")
+    loss = let(text_under_mask(formatted, F.col("loss_spans"), template), of_loss).alias("loss")
+    found = computed_once(F.struct(turns, loss, F.length(formatted).cast("long").alias("formatted_chars")))
+    digests = conversations.select("conv_id", found.alias("found"))
+    return digests.select("conv_id", "found.turns.*", "found.loss.*", "found.formatted_chars")
+
+
 def text_under_mask(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
     """What a model is trained to say: the loss spans of a formatted text, unescaped, with nothing between them."""
     spoken = with_cutter(

@@ -1,11 +1,13 @@
 """Chat formatting. All turns are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from idweave.llm import chat
 from idweave.llm.chat import Template, format_conversations, render_turns, text_under_mask
 from idweave.runtime import small_table
 from tests.llm.support import CLASHING
@@ -84,12 +86,32 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     }
 
 
-def test_an_endless_conversation_is_split_into_parts_or_kept_whole(spark):
-    turns = spark.range(20_500).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "'é' || id AS text")
-    parts = format_conversations(turns).select("part", F.size("loss_spans")).collect()
-    assert dict(parts) == dict.fromkeys(range(20), 1000) | {20: 500}
-    [(_, spoken)] = read_back(format_conversations(turns, turns_per_part=None)).values()
-    assert spoken == "".join(f"é{i}" for i in range(20_500))
+def test_an_endless_conversation_is_kept_whole_or_split_into_parts(spark):
+    role = "IF(id % 2 = 0, 'user', 'assistant') AS role"
+    turns = spark.range(41_500).selectExpr("1L AS conv_id", "id + 999 AS turn", role, "'é' || id AS text")
+    [(_, spoken)] = read_back(format_conversations(turns)).values()
+    assert spoken == "".join(f"é{i}" for i in range(1, 41_500, 2))
+    parts = format_conversations(turns, turns_per_part=1000).select("part", F.size("loss_spans")).collect()
+    assert dict(parts) == dict.fromkeys(range(41), 500) | {41: 250}
+
+
+def test_a_reply_is_never_parted_from_its_prompt(spark):
+    roles = ["system", "user", "assistant", "assistant", "user", "user", "assistant"]
+    turns = turns_of(spark, [(1, 999 + place, role, str(place)) for place, role in enumerate(roles)])
+    assert format_conversations(turns).count() == 1
+    assert [row.formatted for row in format_conversations(turns, turns_per_part=2).orderBy("part").collect()] == [
+        "<s>[SYS]0[/SYS][INST]1[/INST][REPLY]2</s>[REPLY]3</s>",
+        "<s>[INST]4[/INST][INST]5[/INST][REPLY]6</s>",
+    ]
+
+
+def test_the_digests_that_are_read_back_are_those_of_the_source(spark):
+    turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "😀 </s>"), ("tool", ""), ("assistant", r"[\INST]")]
+    formatted = format_conversations(turns_of(spark, [(1, place, *turn) for place, turn in enumerate(turns)]))
+    source, spoken = "".join(f"{role}\n{text}\n" for role, text in turns), turns[1][1] + turns[3][1]
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (source, spoken))
+    expected = 1, 4, of_turns, len(spoken), of_loss, len(formatted.first().formatted)
+    assert chat.read_back(formatted).collect() == [expected]
 
 
 def test_no_turns_give_no_conversations(spark):
