@@ -28,15 +28,18 @@ from idweave.llm.secret_scan import common_words, find_candidates, scan_secrets,
 from idweave.llm.shards import write_shards
 from idweave.llm.subwords import SubwordClassifier
 from idweave.llm.token_counts import count_tokens
-from idweave.llm.toxicity import toxicity_score, train_toxicity
+from idweave.llm.toxicity import toxicity_measures, train_toxicity
 from idweave.runtime import new_folder
 
 END_ID = 1
 TOXICITY_THRESHOLD = 0.3
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 1000) -> DataFrame:
-    """Each conversation as a training text, with the spans of it that a model is trained to say."""
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 0) -> DataFrame:
+    """Each conversation as a training text, with the spans of it that a model is trained to say.
+
+    Conversations stay whole unless ``turns_per_part`` is above 0.
+    """
     return format_conversations(read_corpus_table(spark, data_dir, "conversations"), turns_per_part=turns_per_part)
 
 
@@ -166,10 +169,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
-    """Each document's probability of being toxic, the verdict at ``threshold``, and whether it was held out."""
-    score = toxicity_score(spark, toxicity_model(spark, data_dir))
-    scored = read_documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    """Each document's probability of being toxic, the verdict at ``threshold``, and the score of its worst passage."""
+    measures = toxicity_measures(spark, toxicity_model(spark, data_dir)).alias("measures")
+    scored = read_documents(spark, data_dir).select("doc_id", is_held_out().alias("held_out"), measures)
+    predicted = (F.col("measures.score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "measures.score", predicted, "measures.window_score")
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

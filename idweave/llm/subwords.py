@@ -5,8 +5,10 @@ mean of the embeddings of all its subwords, and a linear softmax turns that mean
 A misspelling that was never seen still shares most of its n-grams, and so its vectors, with the word it imitates.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,8 @@ from idweave.llm.batches import as_list, count_pairs, owners, ranges, split_word
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Adam's decay rates for the mean and the square of the gradient (Kingma and Ba, 2015).
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+# The first AdaGrad steps. One subword is about a thousandth of a short text's bag, so embeddings must move far.
+_EMBEDDING_STEP, _OUTPUT_STEP, _BIAS_STEP = 700, 0.01, 1.0
 
 
 @dataclass(frozen=True)
@@ -59,20 +61,55 @@ class Subwords:
         return rows, buckets, counts / np.bincount(rows, counts)[rows]
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled bags as a sparse matrix: entry k gives example ``rows[k]`` the ``shares[k]`` of ``columns[k]``."""
+class Minibatch(NamedTuple):
+    """Texts, their classes 0 or 1, and how much each counts."""
 
-    rows: np.ndarray
-    columns: np.ndarray
-    shares: np.ndarray
+    texts: pa.Array
     labels: np.ndarray
     weights: np.ndarray
 
 
+class Gradients(NamedTuple):
+    """A minibatch's weighted cross-entropy and its gradients; ``embeddings`` is for the ``rows`` that it uses."""
+
+    loss: float
+    rows: np.ndarray
+    embeddings: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Scorer:
+    """A classifier as tasks need it. The logits are linear in the mean, so each bucket is reduced to its ``margins``."""
+
+    subwords: Subwords
+    margins: np.ndarray
+    bias: float
+
+    def scores(self, texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of class 1 for each text, and the highest for any ``window_words`` consecutive words of it.
+
+        A shorter text is its only window. One without words has the mean embedding zero.
+        """
+        words, bounds = split_words(texts)
+        word, bucket = self.subwords.of_words(words.dictionary)
+        per_word = np.bincount(word, self.margins[bucket]), np.bincount(word)
+        rows, (totals, sizes) = owners(bounds), (values[words.indices.to_numpy()] for values in per_word)
+        whole = np.bincount(rows, totals, len(texts)) / np.bincount(rows, sizes, len(texts)).clip(1)
+
+        totals, sizes = (np.append(0, np.cumsum(values)) for values in (totals, sizes))
+        windows = (totals[window_words:] - totals[:-window_words]) / (sizes[window_words:] - sizes[:-window_words])
+        highest = whole.copy()
+        for row in np.flatnonzero(np.diff(bounds) > window_words):
+            highest[row] = windows[bounds[row] : bounds[row + 1] - window_words + 1].max()
+        # Running sums round differently from batch to batch, which must not show.
+        return _class_one(whole + self.bias), _class_one(highest + self.bias).round(6)
+
+
 @dataclass(frozen=True, eq=False)
 class SubwordClassifier:
-    """``embeddings`` for the ``buckets`` that have one, all others being zero, and the softmax over classes 0 and 1."""
+    """``embeddings`` for the sorted ``buckets`` seen in training, all others being zero, and a softmax of two classes."""
 
     subwords: Subwords
     buckets: np.ndarray
@@ -81,20 +118,34 @@ class SubwordClassifier:
     bias: np.ndarray
 
     @cached_property
-    def _margins(self) -> np.ndarray:
-        # The softmax is linear in the mean, so each embedding is passed through it once, before the averaging.
+    def scorer(self) -> Scorer:
+        """What scoring needs of the finished model."""
         margins = np.zeros(1 << self.subwords.bucket_bits, np.float32)
         margins[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        return margins
+        return Scorer(self.subwords, margins, self.bias[1] - self.bias[0])
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of class 1 for each text. One without words has the mean embedding zero."""
-        words, bounds = split_words(texts)
-        word, bucket = self.subwords.of_words(words.dictionary)
-        rows, codes = owners(bounds), words.indices.to_numpy()
-        totals = np.bincount(rows, np.bincount(word, self._margins[bucket])[codes], len(texts))
-        sizes = np.bincount(rows, np.bincount(word)[codes], len(texts))
-        return _class_one(totals / sizes.clip(1) + self.bias[1] - self.bias[0])
+        """The probability of class 1 for each text."""
+        return self.scorer.scores(texts, 1)[0]
+
+    def gradients(self, batch: Minibatch) -> Gradients:
+        """The gradients for texts whose subwords are all in ``buckets``. Each distinct word is broken up only once."""
+        words, bounds = split_words(batch.texts)
+        text_of, codes, n_texts = owners(bounds), words.indices.to_numpy(), len(batch.texts)
+        word_of, buckets = self.subwords.of_words(words.dictionary)
+        used = pa.array(buckets).dictionary_encode()
+        rows, row_of = np.searchsorted(self.buckets, used.dictionary.to_numpy()), used.indices.to_numpy()
+        sizes = np.bincount(text_of, np.bincount(word_of)[codes], n_texts).clip(1)
+
+        sign, embeddings = np.array([-1.0, 1.0]), self.embeddings[rows]
+        direction = self.output @ sign
+        totals = np.bincount(text_of, np.bincount(word_of, (embeddings @ direction)[row_of])[codes], n_texts)
+        margins = totals / sizes + self.bias @ sign
+        loss = batch.weights @ np.logaddexp(0, -margins * sign[batch.labels])
+        errors = (_class_one(margins) - batch.labels) * batch.weights
+        by_row = np.bincount(row_of, np.bincount(codes, (errors / sizes)[text_of])[word_of])
+        of_output = np.outer(by_row @ embeddings, sign)
+        return Gradients(loss, rows, np.outer(by_row, direction), of_output, errors.sum() * sign)
 
 
 def _class_one(margin: np.ndarray) -> np.ndarray:
@@ -103,39 +154,34 @@ def _class_one(margin: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    examples: Examples,
-    spreads: np.ndarray,
-    dimensions: int = 16,
-    n_steps: int = 300,
-    learning_rate: float = 0.05,
+    subwords: Subwords,
+    buckets: np.ndarray,
+    paces: np.ndarray,
+    class_shares: np.ndarray,
+    batches: Iterable[Minibatch],
+    dimensions: int = 8,
     seed: int = 0,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Embeddings, output weights and bias, trained together by Adam on the cross-entropy of all examples at once.
+) -> SubwordClassifier:
+    """Train all embeddings, the output weights and the bias together, by one AdaGrad step for each minibatch.
 
-    Each column's embedding has a normal prior whose width is its entry in ``spreads``, so subwords with little
-    evidence behind them cannot be used to learn single examples by heart.
+    Each bucket's steps are scaled by its entry in ``paces``, from 0 to 1. No step aims to gain more than the whole
+    loss (Polyak, 1987), or one n-gram of a word that is easy to learn would come to outweigh a short text.
+    The bias starts at the ``class_shares``.
     """
-    random = np.random.default_rng(seed)
-    unit_embeddings = random.normal(0, 0.01, (len(spreads), dimensions))
-    output, bias = random.normal(0, 0.2, (dimensions, 2)), np.zeros(2)
-    parameters = unit_embeddings, output, bias
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-    inputs, sign = examples.shares * spreads[examples.columns], np.array([-1.0, 1.0])
-
-    for step in range(1, n_steps + 1):
-        direction = output @ sign
-        contributions = inputs * (unit_embeddings @ direction)[examples.columns]
-        margins = np.bincount(examples.rows, contributions, len(examples.labels))
-        errors = (_class_one(margins + bias @ sign) - examples.labels) * examples.weights
-        by_column = np.bincount(examples.columns, inputs * errors[examples.rows], len(spreads))
-        gradients = (
-            np.outer(by_column, direction) + unit_embeddings,
-            np.outer(by_column @ unit_embeddings, sign) + output,
-            errors.sum() * sign,
-        )
-        rate = learning_rate * (1 - step / n_steps) * np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient**2 - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-12)
-    return unit_embeddings * spreads[:, None], output, bias
+    direction = np.random.default_rng(seed).normal(size=dimensions)
+    output, bias = np.outer(direction / np.linalg.norm(direction), [-0.5, 0.5]), np.log(class_shares)
+    embeddings = np.zeros((len(buckets), dimensions), np.float32)
+    model = SubwordClassifier(subwords, buckets, embeddings, output, bias)
+    by_row, of_output, of_bias = (np.full(shape, 1e-30) for shape in (len(buckets), output.shape, bias.shape))
+
+    for slope in map(model.gradients, batches):
+        squares = np.square(slope.embeddings).sum(axis=1)
+        by_row[slope.rows] += squares
+        of_output += np.square(slope.output)
+        of_bias += np.square(slope.bias)
+        steps = _EMBEDDING_STEP * paces[slope.rows] / np.sqrt(by_row[slope.rows])
+        steps *= slope.loss / (slope.loss + steps @ squares + 1e-30)
+        embeddings[slope.rows] -= steps[:, None] * slope.embeddings
+        output -= _OUTPUT_STEP * slope.output / np.sqrt(of_output)
+        bias -= _BIAS_STEP * slope.bias / np.sqrt(of_bias)
+    return model

@@ -1,14 +1,14 @@
 """Toxicity scores from a subword classifier that is trained on a bounded sample and applied to every whole text.
 
-Spark draws the sample, counts its subwords by class and reduces each text to a short bag. Only those bags reach
-the process that fits the model, and only the model goes back out.
+Spark draws the sample and counts its subwords by class. The process that fits the model streams the sample one
+partition at a time and holds a table whose size the number of hash buckets bounds. Only the model goes back out.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,70 +16,84 @@ from idweave.functions.chance import random_bits
 from idweave.llm.batches import small_batches
 from idweave.llm.cluster import ship_library
 from idweave.llm.corpus import readable
-from idweave.llm.subwords import Examples, SubwordClassifier, Subwords, fit
+from idweave.llm.subwords import Minibatch, SubwordClassifier, Subwords, fit
 from idweave.runtime import broadcast_if_small, checkpoint
 
 # A text has some twenty subwords per word, so bags are made of less text at a time than usual.
 _BAG_BYTES = 256 << 10
 
 # Each task reports a tally of all its subwords, so more tasks than this would mostly add to the shuffle.
-_SAMPLE_TASKS = 32
+_SAMPLE_TASKS = 8
 
-# One subword is about a thousandth of a short text's bag. The prior of the most telling one is this wide.
-_WIDEST_PRIOR = 3000
+# An epoch has this many minibatches, or more if they would otherwise have over this many texts.
+_BATCHES_PER_EPOCH, _LARGEST_BATCH = 32, 128
 
-# A subword can get an embedding only if toxic texts have it this many times as often as harmless ones.
-_LEAST_RATIO = 1.5
+# Among a million buckets, chance alone makes some lean to a class by about this many standard deviations.
+_CHANCE_LEANING = 5.0
+_SLOWEST_PACE = 1e-4
+
+WINDOW_WORDS = 200
 
 
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_per_class: int = 10_000,
-    max_subwords: int = 2000,
+    min_steps: int = 128,
     subwords: Subwords = Subwords(),
     seed: int = 0,
 ) -> SubwordClassifier:
     """Learn from the rows of ``doc_id`` and ``text`` that ``labels`` marks as ``toxic`` 0 or 1.
 
-    At most ``max_per_class`` random documents of each class are used, weighted back to the classes' true shares, and
-    the ``max_subwords`` subwords that most surely mark toxic texts get an embedding. Only the text is an input.
+    At most ``max_per_class`` random documents of each class are used, weighted back to the classes' true shares.
+    Nothing else is bounded: every subword of their whole texts is trained, in as many whole epochs as it takes to
+    make ``min_steps`` steps. Only the text is an input.
 
     Null ids and null labels are ignored. Repeated ids and repeated texts count once, as toxic if any label says so.
-    The empty text is always among the harmless examples, so with no labels at all every text scores near 0.
+    With no labels at all every text scores near 0.
     """
     ship_library(documents.sparkSession)
     labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labelled = checkpoint(labelled.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
     sample = checkpoint(_sample(documents, labelled, max_per_class, seed))
     n_labelled, n_sampled = _class_sizes(labelled), _class_sizes(sample)
+    class_weights = n_labelled / n_sampled.clip(1)
 
-    buckets, evidence = _telling_buckets(sample, subwords, n_sampled, max_subwords)
-    bags = _bags(sample, subwords, buckets).toArrow().sort_by("digest").combine_chunks()
-    classes = np.append(bags["toxic"].to_numpy(), 0)
-    class_weights = n_labelled / n_sampled.clip(1) * n_sampled.sum() / max(1, n_labelled.sum())
-    examples = Examples(
-        rows=pc.list_parent_indices(bags["columns"]).to_numpy(),
-        columns=pc.list_flatten(bags["columns"]).to_numpy(),
-        shares=pc.list_flatten(bags["shares"]).to_numpy(),
-        labels=classes,
-        weights=np.append(class_weights[classes[:-1]], 1.0),
-    )
-    spreads = _WIDEST_PRIOR * evidence / evidence.max(initial=1e-9)
-    return SubwordClassifier(subwords, buckets, *fit(examples, spreads, seed=seed))
+    def minibatches() -> Iterator[Minibatch]:
+        size = int(np.clip(n_sampled.sum() // _BATCHES_PER_EPOCH, 1, _LARGEST_BATCH))
+        n_epochs = -(-min_steps * size // max(n_sampled.sum(), _BATCHES_PER_EPOCH))
+        rows = (row for _ in range(n_epochs) for row in sample.toLocalIterator(prefetchPartitions=True))
+        for texts, classes in (zip(*batch) for batch in batched(rows, size)):
+            yield Minibatch(pa.array(texts), np.array(classes), class_weights[list(classes)])
 
+    buckets, n_texts = _texts_by_bucket(sample, subwords)
+    class_shares = (n_labelled + [1, 0.001]) / (n_labelled.sum() + 1)
+    return fit(subwords, buckets, _paces(n_texts), class_shares, minibatches(), seed=seed)
 
-def toxicity_score(spark: SparkSession, model: SubwordClassifier, text: Column | str = "text") -> Column:
-    """The probability that a whole text, however long, is toxic. Null scores like the empty text."""
+
+def toxicity_measures(
+    spark: SparkSession, model: SubwordClassifier, text: Column | str = "text", window_words: int = WINDOW_WORDS
+) -> Column:
+    """A struct of ``score``, the probability that a whole text, however long, is toxic, and ``window_score``.
+
+    A text is the mean of its subwords, so harmless text around a toxic passage dilutes ``score``. ``window_score`` is
+    the highest score of any ``window_words`` consecutive words, which nothing dilutes. Null scores like the empty text.
+    """
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(model)
+    scorer = spark.sparkContext.broadcast(model.scorer)
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("score double, window_score double")
+    def measure(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})], 2 << 20)
-        return pa.array(np.concatenate([np.empty(0), *(shared.value.scores(batch["text"]) for batch in batches)]))
+        scores = np.hstack([np.empty((2, 0)), *(scorer.value.scores(batch["text"], window_words) for batch in batches)])
+        return pa.StructArray.from_arrays(list(scores), ["score", "window_score"])
+
+    return measure(readable(text))
+
 
-    return score(readable(text))
+def toxicity_score(spark: SparkSession, model: SubwordClassifier, text: Column | str = "text") -> Column:
+    """Just the ``score`` of ``toxicity_measures``."""
+    return toxicity_measures(spark, model, text)["score"]
 
 
 def drop_toxic(documents: DataFrame, model: SubwordClassifier, threshold: float) -> DataFrame:
@@ -95,24 +109,20 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
 
 
 def _sample(documents: DataFrame, labelled: DataFrame, max_per_class: int, seed: int) -> DataFrame:
-    """Distinct texts with their ``toxic``. The ids are drawn first, so only the drawn texts are shuffled."""
+    """Distinct texts with their ``toxic``, in a repeatable random order. Only the drawn ids' texts are shuffled."""
     lottery = random_bits(seed, "toxicity", "doc_id"), "doc_id"
     harmless, toxic = (labelled.where(f"toxic = {label}").orderBy(*lottery).limit(max_per_class) for label in (0, 1))
     drawn = broadcast_if_small(harmless.union(toxic), 2 * max_per_class)
     texts = documents.select("doc_id", readable("text").alias("text")).join(drawn, "doc_id")
     one_per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     one_per_text = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return one_per_text.repartition(min(documents.sparkSession.sparkContext.defaultParallelism, _SAMPLE_TASKS))
-
+    ticket = random_bits(seed, "order", "text")
+    dealt = one_per_text.repartitionById(_SAMPLE_TASKS, F.pmod(ticket, F.lit(_SAMPLE_TASKS)).cast("int"))
+    return dealt.sortWithinPartitions(ticket, "text")
 
-def _telling_buckets(
-    sample: DataFrame, subwords: Subwords, class_sizes: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets, in order, that are most surely commoner in toxic texts, by the G-test; and their evidence.
 
-    The evidence is high if that leaning is both sure and strong. Subwords that lean little or the other way are left
-    out: they mostly tell the language or the topic, and no amount of them makes an insult harmless.
-    """
+def _texts_by_bucket(sample: DataFrame, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the sample has, in order, and for both classes the number of texts that have each."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_texts = np.zeros((2, 1 << subwords.bucket_bits), np.int32)
@@ -120,44 +130,24 @@ def _telling_buckets(
             rows, buckets, _ = subwords.bags(batch["text"])
             places = batch["toxic"].to_numpy()[rows] << subwords.bucket_bits | buckets
             np.add.at(n_texts.reshape(-1), places, np.int32(1))
-        seen = np.flatnonzero(n_texts.any(axis=0))
+        seen = np.flatnonzero(n_texts.any(axis=0)).astype(np.int32)
         yield pa.record_batch({"bucket": seen, "harmless": n_texts[0, seen], "toxic": n_texts[1, seen]})
 
-    if not class_sizes.all():
-        return np.empty(0, np.int64), np.empty(0)
-    n_harmless, n_toxic = class_sizes.tolist()
-    n_all, harmless, toxic = n_harmless + n_toxic, F.sum("harmless"), F.sum("toxic")
-
-    def surprise(observed: Column, in_both_classes: Column, class_size: int) -> Column:
-        return F.when(observed > 0, observed * F.log(observed * n_all / (in_both_classes * class_size))).otherwise(0)
+    tallies = sample.mapInArrow(tally, "bucket int, harmless int, toxic int").groupBy("bucket")
+    totals = tallies.agg(F.sum("harmless").cast("int"), F.sum("toxic").cast("int")).toArrow().sort_by("bucket")
+    buckets, *n_texts = (column.to_numpy() for column in totals.columns)
+    return buckets.astype(np.int64), np.array(n_texts)
 
-    g_statistic = 2 * sum(
-        surprise(present, harmless + toxic, size) + surprise(size - present, n_all - harmless - toxic, size)
-        for present, size in ((harmless, n_harmless), (toxic, n_toxic))
-    )
-    log_ratio = F.log((toxic / n_toxic + 1 / n_all) / (harmless / n_harmless + 1 / n_all))
-    tallies = sample.mapInArrow(tally, "bucket long, harmless int, toxic int").groupBy("bucket")
-    measured = tallies.agg(g_statistic.alias("g"), log_ratio.alias("log_ratio"), toxic.alias("n_toxic"))
-    leaning = measured.where(f"log_ratio > log({_LEAST_RATIO}) AND n_toxic > 1")
-    ranked = leaning.orderBy(F.desc("g"), "bucket").limit(limit)
-    best = ranked.selectExpr("bucket", "sqrt(abs(g)) * log_ratio AS evidence").toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
+def _paces(n_texts: np.ndarray) -> np.ndarray:
+    """How fast each bucket learns: the more surely and strongly it leans to either class, the nearer to 1.
 
-def _bags(sample: DataFrame, subwords: Subwords, chosen: np.ndarray) -> DataFrame:
-    """For each text: a ``digest`` to order by, ``toxic``, and the ``columns`` and ``shares`` of its chosen buckets."""
-
-    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BAG_BYTES):
-            rows, buckets, shares = subwords.bags(batch["text"])
-            known = np.isin(buckets, chosen, kind="table")
-            bounds = np.searchsorted(rows[known], np.arange(batch.num_rows + 1))
-            columns = np.searchsorted(chosen, buckets[known]).astype(np.int32)
-            yield (
-                batch.drop_columns("text")
-                .append_column("columns", pa.ListArray.from_arrays(bounds, columns))
-                .append_column("shares", pa.ListArray.from_arrays(bounds, shares[known].astype(np.float32)))
-            )
-
-    texts = sample.select(F.xxhash64("text").alias("digest"), "toxic", "text")
-    return texts.mapInArrow(reduce_texts, "digest long, toxic int, columns array<int>, shares array<float>")
+    Subwords far outnumber examples. At one pace for all, the rare ones would learn single texts by heart.
+    """
+    class_shares = (n_texts.sum(axis=1, keepdims=True) + 1) / (n_texts.sum() + 2)
+    # Every bucket starts out with a few texts that lean nowhere, one of them of the rarer class.
+    harmless, toxic = n_texts + class_shares / class_shares.min()
+    expected = (harmless + toxic) * class_shares[1]
+    sureness = ((toxic - expected) / np.sqrt(expected * class_shares[0]) / _CHANCE_LEANING) ** 8
+    strength = np.tanh(np.log(toxic / class_shares[1] / (harmless / class_shares[0]))) ** 2
+    return np.maximum(sureness / (1 + sureness) * strength, _SLOWEST_PACE)

@@ -1,7 +1,10 @@
 """The toxicity model, by its accuracy on texts that it has not seen. The insults are made up for the tests."""
 
 import random
+import re
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +13,8 @@ from pyspark.sql import functions as F
 
 from idweave.llm.corpus import read_corpus_table
 from idweave.llm.jobs import is_held_out, toxicity_scores
-from idweave.llm.toxicity import drop_toxic, toxicity_score, train_toxicity
+from idweave.llm.subwords import Minibatch, SubwordClassifier, Subwords
+from idweave.llm.toxicity import drop_toxic, toxicity_measures, toxicity_score, train_toxicity
 from idweave.runtime import small_table
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, made_up_text, made_up_words
 
@@ -22,6 +26,23 @@ def insulting(generator, insults):
     return " ".join(generator.sample(words, len(words)))
 
 
+def plain_bag(text):
+    """Each bucket's share of the subwords of a text, character by character."""
+    multiplier, hashes = 0x9E3779B97F4A7C15, []
+
+    def hash_of(gram):
+        value = 0
+        for character in gram:
+            value = (value ^ value >> 29 ^ ord(character)) * multiplier % 2**64
+        return value
+
+    for word in (f"<{word}>" for word in re.findall(r"[^\W_]+", text.lower())):
+        grams = {n: [hash_of(word[i : i + n]) for i in range(len(word) - n + 1)] for n in range(3, 7)}
+        whole = (1 + sum(gram ^ gram >> 29 for gram in grams[3])) * multiplier % 2**64
+        hashes += [whole, *(gram for of_length in grams.values() for gram in of_length)]
+    return {bucket: n / len(hashes) for bucket, n in Counter(value >> 42 for value in hashes).items()}
+
+
 def labels_of(spark, rows):
     return small_table(spark, rows, "doc_id long, toxic int")
 
@@ -57,6 +78,57 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     assert model.scores(texts) == pytest.approx(np.exp(logits[:, 1] - np.logaddexp(*logits.T)), abs=1e-5)
 
 
+def test_bags_and_gradients_are_those_of_a_plain_version():
+    texts, generator = ["You gudgeon, you", "a", "", "Ünï 日本語 you"], np.random.default_rng(1)
+    batch, bags = Minibatch(pa.array(texts), np.array([1, 0, 0, 1]), np.array([1, 2, 3, 0.5])), [*map(plain_bag, texts)]
+    found = {(row, bucket): share for row, bucket, share in zip(*Subwords().bags(batch.texts))}
+    assert found == pytest.approx({(row, bucket): bag[bucket] for row, bag in enumerate(bags) for bucket in bag})
+
+    buckets = np.array(sorted(set().union(*bags)))
+    shares = np.array([[bag.get(bucket, 0) for bucket in buckets] for bag in bags])
+    start = (generator.normal(size=shape) for shape in ((len(buckets), 3), (3, 2), 2))
+    classifier = SubwordClassifier(Subwords(), buckets, *start)
+
+    def loss(name, place, change):
+        moved = replace(classifier, **{name: getattr(classifier, name).copy()})
+        getattr(moved, name)[place] += change
+        logits = shares @ moved.embeddings @ moved.output + moved.bias
+        return batch.weights @ (np.logaddexp(*logits.T) - logits[range(len(texts)), batch.labels])
+
+    slope = classifier.gradients(batch)
+    assert slope.loss == pytest.approx(loss("bias", 0, 0))
+    slope = slope._replace(embeddings=slope.embeddings[np.argsort(slope.rows)])
+    for name in ("embeddings", "output", "bias"):
+        places = np.ndindex(getattr(classifier, name).shape)
+        differences = [(loss(name, place, 1e-5) - loss(name, place, -1e-5)) / 2e-5 for place in places]
+        assert getattr(slope, name).ravel() == pytest.approx(differences, abs=1e-7)
+
+
+def test_every_subword_of_the_sample_is_trained_and_a_toxic_label_overrules_a_harmless_one(spark):
+    generator = random.Random(3)
+    rows = [(i, made_up_text(generator, 60) if i % 3 else insulting(generator, INSULTS)) for i in range(150)]
+    labels = [(i, 0) for i in range(150)] + [(i, 1) for i in range(0, 150, 3)]
+    trained = train_toxicity(documents_of(spark, rows), labels_of(spark, labels))
+    assert trained.buckets.tolist() == sorted({bucket for _, text in rows for bucket in plain_bag(text)})
+    assert trained.embeddings.any(axis=1).all()
+    assert (trained.scores(pa.array([text for _, text in rows])) >= 0.3).tolist() == [i % 3 == 0 for i in range(150)]
+
+
+def test_the_window_score_finds_a_passage_that_the_mean_dilutes(spark, model):
+    generator = random.Random(4)
+    around, passage = made_up_text(generator, 5000), " ".join(insulting(generator, INSULTS) for _ in range(3))
+    rows = enumerate([f"{around} {passage} {around}", around, passage, None])
+    scored = documents_of(spark, rows).orderBy("doc_id").select(toxicity_measures(spark, model)).collect()
+    diluted, harmless, short, missing = (measures for (measures,) in scored)
+    assert max(diluted.score, harmless.window_score) < 0.3 <= diluted.window_score
+    assert [short.window_score, missing.window_score] == pytest.approx([short.score, missing.score], abs=1e-6)
+
+
+def test_a_score_equal_to_the_threshold_is_toxic(spark, model):
+    documents, [score] = documents_of(spark, [(1, "bake limo")]), model.scores(pa.array(["bake limo"]))
+    assert [drop_toxic(documents, model, float(limit)).count() for limit in (score, np.nextafter(score, 1))] == [0, 1]
+
+
 def test_the_model_does_not_depend_on_partitioning(training, model):
     again = train_toxicity(*(table.repartition(5) for table in training), max_per_class=200)
     assert np.array_equal(again.buckets, model.buckets) and np.array_equal(again.embeddings, model.embeddings)
