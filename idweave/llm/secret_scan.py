@@ -35,6 +35,9 @@ _ASSIGNED_VALUE = rf"""{_ASSIGNMENT}(?!//)[^\s"'`,;=]{{6,}}+"""
 _TOKEN = r"[\w+/-](?<![\w+/-]{2})(?=[\w+/-]{15})(?=[a-z_+/-]*+[A-Z0-9])[\w+/-]++"
 _CANDIDATE = f"{_PRIVATE_KEY}|{_ASSIGNED_VALUE}|{_TOKEN}"
 
+# Every path and neighbouring word is a feature, hashed to one of this many.
+CONTEXT_BUCKETS = 512
+
 _CONTEXT_CHARACTERS = 40
 _SHORTEST_WORD, _LONGEST_WORD = 3, 12
 
@@ -67,20 +70,24 @@ def find_candidates(documents: DataFrame, path: Column | str = "source") -> Data
     return matched.where(F.size("matches") > 0).select("doc_id", "path", F.inline(findings))
 
 
-def common_words(documents: DataFrame, n_words: int = 5000) -> list[str]:
-    """A dictionary in the corpus's own languages: the ``n_words`` plain words that the most documents have."""
+def common_words(documents: DataFrame, min_share: float = 2e-5) -> list[str]:
+    """A dictionary in the corpus's own languages, in order of the number of documents that have each word.
+
+    It holds every plain word that is in two documents or more and makes up ``min_share`` of all documents' distinct
+    words, so however large the corpus is, there are at most ``1 / min_share``.
+    """
     plain_word = rf"(?<=\s)[a-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+(?=[\s,.])"
     words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(plain_word), 0))).alias("word")
-    counts = documents.select(words).groupBy("word").count()
-    return [word for word, _ in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()]
+    counts = checkpoint(documents.select(words).groupBy("word").count())
+    least = max(2, min_share * (counts.select(F.sum("count")).first()[0] or 0))
+    return [word for word, _ in counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").collect()]
 
 
 @dataclass(frozen=True)
 class SecretFilter:
-    """A forest, with the dictionary and the context words that its features refer to. None lets everything pass."""
+    """A forest, with the dictionary that its features refer to. None lets everything pass."""
 
     dictionary: tuple[str, ...]
-    context_words: tuple[str, ...]
     forest: RandomForestClassificationModel | None = None
 
     def with_features(self, findings: DataFrame) -> DataFrame:
@@ -88,9 +95,9 @@ class SecretFilter:
         length = F.greatest(F.length("value"), F.lit(1))
         transitions = (F.regexp_count("value", F.lit(step)) / length for step in _TRANSITIONS)
         shape = F.array(length.cast("double"), _covered_characters(self.dictionary) / length, *transitions)
-        known = F.lit(list(self.context_words)).cast("array<string>")
-        context = F.transform(known, lambda word: F.array_contains("context", word).cast("double"))
-        size = {"ml_attr": {"num_attrs": 2 + len(_TRANSITIONS) + len(self.context_words)}}
+        buckets = F.sequence(F.lit(0), F.lit(CONTEXT_BUCKETS - 1))
+        context = F.transform(buckets, lambda bucket: F.array_contains("context", bucket).cast("double"))
+        size = {"ml_attr": {"num_attrs": 2 + len(_TRANSITIONS) + CONTEXT_BUCKETS}}
         features = array_to_vector(F.concat(shape, context)).alias("features", metadata=size)
         return findings.withColumn("context", computed_once(_context())).select(*findings.columns, features)
 
@@ -118,13 +125,14 @@ def _covered_characters(dictionary: Sequence[str]) -> Column:
 
 
 def _context() -> Column:
-    """The words of the path and the nearest words on the same line, each marked with where it stands."""
+    """The buckets of the words of the path and of the nearest words on the same line, hashed with where they stand."""
 
     def words(text: Column | str) -> Column:
         return F.regexp_extract_all(text, F.lit(r"\p{Lu}?\p{Ll}+|\p{Lu}+|[:=]"), 0)
 
     def marked(place: str, found: Column) -> Column:
-        return F.transform(found, lambda word: F.concat(F.lit(f"{place} "), F.lower(word)))
+        named = F.transform(found, lambda word: F.concat(F.lit(f"{place} "), F.lower(word)))
+        return F.transform(named, lambda name: (F.crc32(name) % CONTEXT_BUCKETS).cast("int"))
 
     before = F.slice(F.reverse(words(F.substring_index("before", "\n", -1))), 1, 3)
     after = F.slice(words(F.substring_index("after", "\n", 1)), 1, 2)
@@ -135,14 +143,13 @@ def train_filter(
     findings: DataFrame,
     dictionary: Sequence[str] = (),
     max_findings: int = 20_000,
-    n_context_words: int = 48,
     n_trees: int = 40,
     seed: int = 0,
 ) -> SecretFilter:
     """Fit a filter to at most ``max_findings`` random rows of the ``FINDING_COLUMNS`` and a boolean ``is_secret``.
 
-    The ``n_context_words`` path and neighbouring words that lean most to one label become features. Unlabelled rows
-    are ignored, repeated ones count once and null texts are empty. With nothing to learn from, nothing is filtered.
+    Unlabelled rows are ignored, repeated ones count once and null texts are empty. With nothing to learn from, nothing
+    is filtered.
     """
     labelled = findings.where("is_secret IS NOT NULL").select(
         *(readable(name).alias(name) for name in FINDING_COLUMNS), F.col("is_secret").cast("int").alias("label")
@@ -152,14 +159,9 @@ def train_filter(
     drawn = labelled.distinct().orderBy(*lottery).limit(max_findings)
     sample = checkpoint(drawn.repartition(4).sortWithinPartitions(*lottery))
     words = tuple(sorted({*PLACEHOLDER_WORDS, *(word for word in dictionary if re.fullmatch("[a-z]+", word))}))
-    secret_share = sample.select(F.avg("label")).first()[0]
-    if secret_share is None:
-        return SecretFilter(words, ())
-
-    leaning = (F.sum("label") - F.count("*") * secret_share) ** 2 / F.count("*")
-    by_word = sample.select("label", F.explode(_context()).alias("word")).groupBy("word").agg(leaning.alias("leaning"))
-    telling = by_word.orderBy(F.desc("leaning"), "word").limit(n_context_words).collect()
-    untrained = SecretFilter(words, tuple(row.word for row in telling))
+    untrained = SecretFilter(words)
+    if sample.isEmpty():
+        return untrained
 
     both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = checkpoint(untrained.with_features(sample).select("features", "label"))

@@ -1,12 +1,22 @@
 """The secret scan, by its accuracy on findings that it has not seen. All credentials are made up for the tests."""
 
 import random
+import re
 import string
+import zlib
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from idweave.llm.secret_scan import SecretFilter, common_words, find_candidates, scan_secrets, train_filter
+from idweave.llm.secret_scan import (
+    CONTEXT_BUCKETS,
+    SecretFilter,
+    common_words,
+    find_candidates,
+    scan_secrets,
+    train_filter,
+)
 from idweave.runtime import small_table
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, made_up_text
 
@@ -33,6 +43,41 @@ def planted(seed, n_rows):
         yield doc_id, f"{made_up_text(generator, 20)} {line} {made_up_text(generator, 20)}", path
 
 
+def plain_candidates(text):
+    """The start and end of each assigned value and each long token, found by walking along the text."""
+    at, token_characters = 0, set(string.ascii_letters + string.digits + "_+/-")
+    while at < len(text):
+        assigned = re.compile(r"""[:=][ \t]{0,3}["']?((?!//)[^\s"'`,;=]{6,})""", re.ASCII).match(text, at)
+        end = next((i for i in range(at, len(text)) if text[i] not in token_characters), len(text))
+        is_long_token = end - at >= 16 and text[at - 1 : at] not in token_characters
+        if assigned or (is_long_token and re.search("[A-Z0-9]", text[at + 1 : end])):
+            start, at = assigned.span(1) if assigned else (at, end)
+            yield start, at
+        else:
+            at += 1
+
+
+def plain_features(path, before, value, after):
+    def kind(character):
+        classes = string.ascii_lowercase, string.ascii_uppercase, string.digits, character
+        return next(place for place, members in enumerate(classes) if character in members)
+
+    def words(text):
+        return re.findall("[A-Z]?[a-zé]+|[A-Z]+|[:=]", text)
+
+    lowered = value.lower()
+    starts = ((i, word) for i in range(len(value)) for word in WORDS if lowered.startswith(word, i))
+    counts = [len({i + offset for i, word in starts for offset in range(len(word))})]
+    counts += [list(pairwise(map(kind, value))).count(step) for step in product(range(4), repeat=2)]
+    for alphabet in ("bcdfghjklmnpqrstvwxz", string.hexdigits):
+        counts.append(sum(one in alphabet and following in alphabet for one, following in pairwise(lowered)))
+    counts.append(sum(one == following for one, following in pairwise(value)))
+    near = {"path": words(path), "before": words(before.split("\n")[-1])[-3:], "after": words(after.split("\n")[0])[:2]}
+    hashes = (zlib.crc32(f"{place} {word.lower()}".encode()) for place, found in near.items() for word in found)
+    buckets = {value % CONTEXT_BUCKETS for value in hashes}
+    return [len(value), *(n / len(value) for n in counts), *(float(i in buckets) for i in range(CONTEXT_BUCKETS))]
+
+
 def sourced(spark, rows):
     return small_table(spark, rows, "doc_id long, text string, source string")
 
@@ -72,9 +117,28 @@ def test_candidates_and_their_spans(spark):
 
 def test_length_coverage_and_context_features(spark):
     findings = small_table(spark, [("src/test", "far\ndbPassword = ", "RiverStone42xappl", " next", True)], FINDINGS)
-    context = ("path test", "before password", "before far", "after next")
-    features = SecretFilter(tuple(WORDS), context).with_features(findings).first().features.toArray().tolist()
-    assert features[:3] == [17, 10 / 17, 10 / 17] and features[-4:] == [1, 1, 0, 1]
+    features = SecretFilter(tuple(WORDS)).with_features(findings).first().features.toArray().tolist()
+    words = (b"path test", b"before password", b"before far", b"after next")
+    context = [features[-CONTEXT_BUCKETS:][zlib.crc32(word) % CONTEXT_BUCKETS] for word in words]
+    assert features[:3] == [17, 10 / 17, 10 / 17] and context == [1, 1, 0, 1]
+
+
+def test_candidates_and_features_of_awkward_texts_are_those_of_a_plain_version(spark):
+    generator = random.Random(4)
+    parts = [*"==::  \t\n\"',;/_-é😀", "//", "River", "stone", "apple", "KEY", "00ff", "qzkvjwxh", "dbPassword"]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(50))) for _ in range(400)]
+    found = find_candidates(sourced(spark, [(i, text, "src/testData") for i, text in enumerate(texts)]))
+    rows = SecretFilter(tuple(WORDS)).with_features(found).collect()
+    expected = [(i, *span) for i, text in enumerate(texts) for span in plain_candidates(text)]
+    assert len(expected) > 400 and sorted((row.doc_id, row.start, row.end) for row in rows) == expected
+    for row in rows:
+        text, start, end = texts[row.doc_id], row.start, row.end
+        plain = plain_features("src/testData", text[max(0, start - 40) : start], text[start:end], text[end : end + 40])
+        assert row.features.toArray().tolist() == plain
+
+
+def test_a_score_equal_to_the_threshold_is_a_secret(spark):
+    assert scan_secrets(sourced(spark, planted(3, 1)), SecretFilter(()), threshold=1.0).first()[-2:] == (1.0, True)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, secret_filter):
@@ -94,4 +158,5 @@ def test_empty_tables(spark, secret_filter):
 
 def test_common_words_are_counted_by_document(spark):
     rows = [(1, "A rare rare rare tie word."), (2, "A word, also tie of"), (3, None), (4, "A word here")]
-    assert common_words(documents_of(spark, rows), 3) == ["word", "tie", "also"]
+    assert common_words(documents_of(spark, rows)) == ["word", "tie"]
+    assert common_words(documents_of(spark, rows), min_share=3 / 8) == ["word"]
