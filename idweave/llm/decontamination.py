@@ -1,8 +1,8 @@
 """Finding test items in training text: every passage is a query against a BM25 index of the items.
 
 Retrieval ignores word order and so forgives edits, case and punctuation. Every item above the threshold is then
-verified by how much of its question and of its answer the text repeats word for word. The index goes to the
-documents, so no document is shuffled.
+verified by how much of its question and of its answer the text repeats word for word. Wording that items
+share, such as an instruction, gives none of them away. The index goes to the documents, so no document is shuffled.
 """
 
 import math
@@ -13,6 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from idweave.llm.batches import as_list, count_pairs, owners, small_batches, spl
 from idweave.llm.bm25 import BlockMaxIndex, weigh_postings
 from idweave.llm.cluster import ship_library
 from idweave.llm.corpus import drop_rows, readable, text_digest
+from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
 
 # Index entries have at most this many words. Passages have twice as many and start this far apart, so wherever
@@ -35,8 +37,12 @@ class LeakRule:
     """When a text gives a test item away.
 
     Some passage must match ``min_score`` of the BM25 weight of the question, the answer, or a stretch of either.
-    Around it, runs of ``run_words`` shared words must cover ``min_overlap``, and at least ``min_words`` words, of the
-    question, the answer or both together. A shorter item must be there in full; one shorter than a run never counts.
+    Around it, runs of ``run_words`` shared words must cover at least ``min_words`` words of the item, among them
+    ``min_overlap`` of the question and ``min_overlap`` of the answer. These shares are taken over a part's own words,
+    if it has any: those in no run that a differently worded item has too.
+
+    Without the other part, ``min_overlap`` of the own words of question, answer or item must be covered, and at least
+    ``min_words`` of them. A shorter item must be there in full; one shorter than a run never counts.
     """
 
     min_score: float = 0.5
@@ -44,17 +50,25 @@ class LeakRule:
     run_words: int = 4
     min_words: int = 8
 
-    def covered(self, words: list[int], passage: list[int]) -> int:
-        """How many of ``words`` lie in a run, or all of them if they are fewer, that ``passage`` has too."""
-        size = min(self.run_words, len(words))
+    def covered(self, words: list[int], passage: list[int]) -> np.ndarray:
+        """Which of ``words`` lie in a run, or all of them if they are fewer, that ``passage`` has too."""
+        size, marks = min(self.run_words, len(words)), np.zeros(len(words), bool)
         known = set(zip(*(passage[i:] for i in range(size))))
-        runs = zip(*(words[i:] for i in range(size)))
-        return len({start + i for start, run in enumerate(runs) if run in known for i in range(size)})
+        for start, run in enumerate(zip(*(words[i:] for i in range(size)))):
+            if run in known:
+                marks[start : start + size] = True
+        return marks
+
+    def is_leak(self, covered: list[np.ndarray], own: list[np.ndarray]) -> bool:
+        """The verdict, from which words of question and answer are covered and which are the item's own."""
 
-    def is_leak(self, covered: list[int], sizes: list[int]) -> bool:
-        """The verdict, from the covered and the total words of question and answer."""
-        parts = [*zip(covered, sizes), (sum(covered), sum(sizes))]
-        return covered == sizes or any(n >= max(self.min_words, self.min_overlap * size) for n, size in parts)
+        def enough(marks: np.ndarray, least: int) -> bool:
+            return marks.sum() >= max(least, self.min_overlap * len(marks))
+
+        whole, specific = np.concatenate(covered), [marks[is_own] for marks, is_own in zip(covered, own)]
+        in_both = all(enough(telling if len(telling) else marks, 1) for telling, marks in zip(specific, covered))
+        alone = any(enough(marks, self.min_words) for marks in (*specific, np.concatenate(specific)))
+        return whole.all() or (in_both and whole.sum() >= self.min_words) or alone
 
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
@@ -66,7 +80,7 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), max_index_bytes: int = 4 << 20
+    documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), max_index_bytes: int = 32 << 20
 ) -> DataFrame:
     """A row for each row of ``doc_id`` and ``text`` and each item that it gives away, and none for clean documents.
 
@@ -76,11 +90,13 @@ def find_leaks(
     Every passage of every text is searched, however long the text. Null counts as empty, null ids are reported as
     they are, repeated documents are each reported, repeated items count once, and an empty table gives no rows.
     A value equal to a threshold reaches it, and other columns are ignored.
-    Items with more than ``max_index_bytes`` of text are broadcast in parts of that size, with the same result.
+
+    The documents are read once for every ``max_index_bytes`` of the items' text, with the same result. An index is
+    held as flat arrays, and takes about ten times the bytes of its text in each Python worker.
     """
     spark = documents.sparkSession
     ship_library(spark)
-    items = checkpoint(_worded(items, rule))
+    items = checkpoint(_with_stock_runs(checkpoint(_worded(items, rule)), rule))
     entries = checkpoint(_entries(items, rule))
     postings = checkpoint(weigh_postings(entries).join(entries.select("entry", "item"), "entry"))
     n_parts = max(1, math.ceil((items.select(F.sum("n_bytes")).first()[0] or 0) / max_index_bytes))
@@ -123,6 +139,18 @@ def _worded(items: DataFrame, rule: LeakRule) -> DataFrame:
     return worded.where(F.size("question") + F.size("answer") >= rule.run_words)
 
 
+def _with_stock_runs(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add ``stock``: where, in question and answer together, a run starts that a differently worded item has too."""
+    worded = items.select("item", F.concat("question", "answer").alias("words"))
+    starts = F.sequence(F.lit(1), F.size("words") - rule.run_words + 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, rule.run_words)))
+    runs = worded.withColumn("wording", F.xxhash64("words"))
+    runs = runs.select("item", "wording", F.posexplode(hashes).alias("start", "run"))
+    users = runs.groupBy("run").agg(F.count("*").alias("count"), (F.min("wording") < F.max("wording")).alias("differ"))
+    stock = lookup(runs, checkpoint(users.where("differ")), ["run"], "left_semi", counted_in="count")
+    return items.join(stock.groupBy("item").agg(F.collect_list("start").alias("stock")), "item", "left")
+
+
 def _entries(items: DataFrame, rule: LeakRule) -> DataFrame:
     """What is indexed: question and answer, apart if each could be a leak alone, in equal stretches."""
 
@@ -146,12 +174,18 @@ class _ItemIndex:
         self._rule = rule
         self._term_numbers = {term: number for number, term in enumerate(as_list(terms.dictionary))}
         self._index = BlockMaxIndex(terms.indices.to_numpy(), entries, postings["impact"].to_numpy())
-        self._item_of_entry = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy()[firsts]).tolist()
+        self._item_of_entry = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy()[firsts])
         self._item_ids = items["item_id"].combine_chunks()
-        self._parts = [
-            [[self._term_numbers[word] for word in words] for words in parts]
-            for parts in zip(items["question"].to_pylist(), items["answer"].to_pylist())
-        ]
+
+        def numbered(part: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+            bounds = np.append(0, np.cumsum(pc.list_value_length(part).to_numpy()))
+            return pc.index_in(pc.list_flatten(part), terms.dictionary).to_numpy(), bounds
+
+        self._parts = numbered(items["question"]), numbered(items["answer"])
+        self._item_bounds, stock = self._parts[0][1] + self._parts[1][1], items["stock"].combine_chunks()
+        stock_starts = self._item_bounds[pc.list_parent_indices(stock).to_numpy()] + stock.flatten().to_numpy()
+        self._is_own = np.ones(self._item_bounds[-1], bool)
+        self._is_own[stock_starts[:, None] + np.arange(rule.run_words)] = False
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The rows of ``find_leaks`` for one batch of texts."""
@@ -162,15 +196,15 @@ class _ItemIndex:
         rows, items, measures = [], [], []
         for (row, item), hits in self._retrieve(terms, bounds).items():
             starts, scores = zip(*hits)
-            sizes = list(map(len, self._parts[item]))
-            around = slice(max(0, min(starts) - sum(sizes)), max(starts) + 2 * _STRIDE + sum(sizes))
+            parts = [words[ends[item] : ends[item + 1]].tolist() for words, ends in self._parts]
+            is_own = self._is_own[self._item_bounds[item] : self._item_bounds[item + 1]]
+            around = slice(max(0, min(starts) - len(is_own)), max(starts) + 2 * _STRIDE + len(is_own))
             passage = terms[bounds[row] : bounds[row + 1]][around].tolist()
-            covered = [self._rule.covered(part, passage) for part in self._parts[item]]
-            if self._rule.is_leak(covered, sizes):
+            covered = [self._rule.covered(part, passage) for part in parts]
+            if self._rule.is_leak(covered, np.split(is_own, [len(parts[0])])):
                 rows.append(row)
                 items.append(item)
-                overlaps = (n / size if size else None for n, size in zip(covered, sizes))
-                measures.append([round(max(scores), 6), *overlaps])
+                measures.append([round(max(scores), 6), *(marks.mean() if len(marks) else None for marks in covered)])
 
         found = batch.drop_columns("text").take(pa.array(rows, pa.int64()))
         found = found.append_column("item_id", self._item_ids.take(pa.array(items, pa.int64())))

@@ -8,12 +8,35 @@ import pytest
 
 from idweave.llm.bm25 import BlockMaxIndex, weigh_postings
 from idweave.llm.corpus import read_corpus_table
-from idweave.llm.decontamination import drop_leaks, find_leaks, questions_and_answers
+from idweave.llm.decontamination import LeakRule, drop_leaks, find_leaks, questions_and_answers
 from idweave.llm.jobs import benchmark_leaks
 from idweave.runtime import small_table
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, made_up_text
 
 
+def brute_force(texts, items):
+    """The pairs of a text and an item that it leaks, from comparing each with each, without an index."""
+
+    def runs(words, size=4):
+        return [tuple(words[i : i + size]) for i in range(len(words) - size + 1)]
+
+    def marked(words, known, size=4):
+        return {i + j for i, run in enumerate(runs(words, size)) if run in known for j in range(size)}
+
+    wordings = {item_id: (question.split(), answer.split()) for item_id, question, answer in items}
+    for item_id, (question, answer) in wordings.items():
+        words = question + answer
+        stock = marked(words, {run for q, a in wordings.values() if q + a != words for run in runs(q + a)})
+        parts = set(range(len(question))), set(range(len(question), len(words)))
+        for doc_id, text in texts:
+            known = set(runs(text.split()))
+            covered = marked(question, known) | {len(question) + i for i in marked(answer, known)}
+            in_both = all(2 * len(covered & (part - stock or part)) >= len(part - stock or part) for part in parts)
+            own = [part - stock for part in (*parts, set(range(len(words))))]
+            if (in_both and len(covered) >= 8) or any(len(covered & part) >= max(8, len(part) / 2) for part in own):
+                yield doc_id, item_id
+
+
 def items_of(spark, rows):
     return small_table(spark, rows, "item_id long, question string, answer string")
 
@@ -71,6 +94,34 @@ def test_planted_leaks_are_found_whether_the_index_is_whole_or_in_parts(spark):
     assert in_any_order(find_leaks(documents, items_of(spark, items), max_index_bytes=5000)) == in_any_order(found)
 
 
+def test_an_instruction_that_items_share_gives_none_of_them_away(spark):
+    instruction = "Choose the best answer from the options given below."
+    items = [(1, "Which quokka jumps the farthest of all on Sundays?", instruction), (2, "Why is brass?", instruction)]
+    texts = [f"Where do you park your car? {instruction}", f"Why is brass? {instruction}", items[0][1], "Why is brass?"]
+    found = find_leaks(documents_of(spark, enumerate(texts)), items_of(spark, items))
+    assert in_any_order(found.select("doc_id", "item_id")) == [(1, 2), (2, 1)]
+
+
+def test_excerpts_of_every_length_get_the_verdict_of_a_plain_comparison(spark):
+    generator = random.Random(3)
+    opening, closing = made_up_text(generator, 10), made_up_text(generator, 9)
+    items = [(i, made_up_text(generator, 20), made_up_text(generator, 16)) for i in range(6)]
+    items += [(i, f"{opening} {made_up_text(generator, 12)}", closing) for i in range(6, 10)]
+    items += [(10, items[0][1], items[1][2]), (11, *items[2][1:])]
+
+    def excerpt():
+        words = " ".join(generator.choice(items)[1:]).split()
+        start, end = sorted(generator.choices(range(-8, len(words) + 8), k=2))
+        return " ".join([made_up_text(generator, 150), *words[max(0, start) : max(0, end)], "end"])
+
+    texts = [(doc_id, excerpt()) for doc_id in range(600)]
+    texts += [(600 + n_words, " ".join(items[3][1].split()[:n_words])) for n_words in (9, 10)]
+    found = find_leaks(documents_of(spark, texts), items_of(spark, items), LeakRule(min_score=0.2))
+    expected = sorted(brute_force(texts, items))
+    assert sorted(found.select("doc_id", "item_id").collect()) == expected
+    assert 200 < len(expected) < 600 and (610, 3) in expected and (609, 3) not in expected
+
+
 def test_odd_documents_and_odd_items(spark):
     items = [(1, "Twice the", "same row")] * 2 + [(None, None, "no ID at all"), (2, "one", ""), (3, None, None)]
     documents = documents_of(spark, ODD_ROWS, clashing=True)
