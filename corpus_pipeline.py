@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept. Its result is saved as Parquet and read again, so no
 stage's work is repeated for a later one. All stages but the last return rows of their input, with all its columns.
+Every stage reads whole texts, however long, ignores columns that it does not use, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,42 @@ from idweave.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model learned from the labels in ``sf_dir`` rejects. Null scores like the empty text."""
+    """Drop what the model learned from the labels in ``sf_dir`` rejects. Null scores like the empty text.
+
+    A score at the threshold rejects. Ids play no part, so repeated rows all stay or all go.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir), jobs.TOXICITY_THRESHOLD)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the smallest id. Null and empty texts are copies of each other."""
+    """Keep one row of each text, that with the smallest id. Null and empty texts are copies of each other.
+
+    One of several equal rows stays, different texts under one id all stay, and a null id wins only if it is alone.
+    """
     return drop_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the smallest id. Texts without words all stay."""
+    """Keep one row of each group of near copies, that with the smallest id. Texts without words all stay.
+
+    A pair at the threshold is linked. Rows with null or repeated ids are separate documents; one of each group stays.
+    """
     return drop_near_copies(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the benchmark in ``sf_dir``. Null and empty texts stay."""
+    """Drop the documents that give away an item of the benchmark in ``sf_dir``. Null and empty texts stay.
+
+    Each row is judged by its own text, also if its id is null or repeated. An overlap at the threshold is a leak.
+    """
     return drop_leaks(docs, jobs.benchmark_items(spark, sf_dir))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, of sequences of 2,048 tokens. A null or empty text is just its end token."""
+    """The pieces, with their ids, of sequences of 2,048 tokens. A null or empty text is just its end token.
+
+    A long text runs on through as many sequences as it needs. Rows with null or repeated ids are each packed.
+    """
     return jobs.with_checksums(pack(docs, jobs.END_ID, length=2048))
 
 
