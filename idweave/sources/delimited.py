@@ -32,15 +32,37 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def _scan_lines(spark: SparkSession, folder: str, line_separator: str | None) -> DataFrame:
+    """``path``, the ``piece`` of it that a task reads, by its first byte, and ``line_text``."""
+    files = spark.read.schema("line_text string").text(folder, lineSep=line_separator, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS piece", "line_text")
+
+
 def read_lines(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
     """The ``line_text`` of every line under ``folder``, with its ``path`` and a ``place`` that grows along the file.
 
+    This stores a copy of the lines, so that every use sees the same places; ``read_headed_files`` does not.
     Without ``line_separator``, any of the usual three ends a line.
     """
-    files = spark.read.schema("line_text string").text(folder, lineSep=line_separator, recursiveFileLookup=True)
-    place = "struct(_metadata.file_block_start AS piece, monotonically_increasing_id() AS serial) AS place"
-    # The serials are stored so that every use sees the same.
-    return checkpoint(files.selectExpr("_metadata.file_path AS path", place, "line_text"))
+    place = "struct(piece, monotonically_increasing_id() AS serial) AS place"
+    return checkpoint(_scan_lines(spark, folder, line_separator).selectExpr("path", place, "line_text"))
+
+
+def read_headed_files(
+    spark: SparkSession, folder: str, wanted: Sequence[str], line_separator: str | None = None
+) -> DataFrame:
+    """``path``, ``line_text`` and the columns that ``with_cells`` adds, for the lines after each file's first.
+
+    Headers come from the first piece of each file, and only they are stored. A line's place is not the same in every
+    scan, so the header is told by its text: all lines that equal it are set aside, and all but one are put back.
+    """
+    lines = _scan_lines(spark, folder, line_separator)
+    numbered = lines.where("piece = 0").withColumn("place", F.monotonically_increasing_id())
+    laid_out = lines.drop("piece").join(_layouts(numbered, "path", "place", wanted, ","), "path")
+    n_repeats = (F.count("*") - 1).cast("int").alias("n_repeats")
+    repeats = laid_out.where("line_text = header").groupBy(laid_out.columns).agg(n_repeats)
+    repeats = repeats.withColumn("line_text", F.expr("explode(array_repeat(line_text, n_repeats))")).drop("n_repeats")
+    return _split(laid_out.where("line_text != header").unionByName(repeats), ["path", "line_text"], ",")
 
 
 def with_cells(lines: DataFrame, file: str, place: str, wanted: Sequence[str], separators: str = ",") -> DataFrame:
@@ -50,28 +72,38 @@ def with_cells(lines: DataFrame, file: str, place: str, wanted: Sequence[str], s
     if the line or its header has broken quoting or their field counts differ; and the file's ``separator``, the first
     of ``separators`` that its header has. Columns are found by their snake-cased name.
     """
+    laid_out = lines.join(_layouts(lines, file, place, wanted, separators), file)
+    return _split(laid_out.where(f"{place} != header_place"), lines.columns, separators)
+
 
-    def fields_of(line: Column) -> Column:
-        return F.coalesce(*(F.when(F.col("separator") == one, split_fields(line, one)) for one in separators))
+def _fields_of(line: Column, separators: str) -> Column:
+    return F.coalesce(*(F.when(F.col("separator") == one, split_fields(line, one)) for one in separators))
 
+
+def _layouts(lines: DataFrame, file: str, place: str, wanted: Sequence[str], separators: str) -> DataFrame:
+    """What each file's header says, ready to be joined to its lines."""
     header = F.regexp_replace("first.line_text", "^\ufeff", "")
     separator = F.coalesce(*(F.when(header.contains(one), one) for one in separators), F.lit(separators[0]))
     layouts = checkpoint(
         lines.groupBy(file)
         .agg(F.min(F.struct(place, "line_text")).alias("first"))
         .withColumn("separator", separator)
-        .withColumn("names", F.transform(fields_of(header), lambda field: snake_case(unquoted(field))))
+        .withColumn("names", F.transform(_fields_of(header, separators), lambda field: snake_case(unquoted(field))))
         .select(
             file,
             "separator",
+            F.col("first.line_text").alias("header"),
             F.col(f"first.{place}").alias("header_place"),
             F.array_size("names").alias("n_fields"),
             F.array(*(F.array_position("names", name).cast("int") for name in wanted)).alias("positions"),
         )
     )
-    n_files, longest_name = layouts.agg(F.count("*"), F.max(F.octet_length(file))).first()
-    body = lines.join(broadcast_if_small(layouts, n_files, row_bytes=256 + (longest_name or 0)), file)
-    body = body.where(f"{place} != header_place").withColumn("fields", computed_once(fields_of(F.col("line_text"))))
+    n_files, longest = layouts.agg(F.count("*"), F.max(F.octet_length(F.concat(file, "header")))).first()
+    return broadcast_if_small(layouts, n_files, row_bytes=256 + (longest or 0))
+
+
+def _split(body: DataFrame, keep: Sequence[str], separators: str) -> DataFrame:
+    body = body.withColumn("fields", computed_once(_fields_of(F.col("line_text"), separators)))
     cells = F.transform("positions", lambda position: unquoted(F.get("fields", position - 1)))
     is_whole = F.expr("(array_size(fields) = n_fields) IS TRUE AS is_whole")
-    return body.select(*lines.columns, "separator", is_whole, computed_once(cells).alias("cells"))
+    return body.select(*keep, "separator", is_whole, computed_once(cells).alias("cells"))

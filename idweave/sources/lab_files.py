@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from idweave.functions.barriers import computed_once
 from idweave.runtime import broadcast_if_small
 from idweave.schema import ATTRIBUTES, RESULT_IDS, schema_of
-from idweave.sources.delimited import WHOLE_NUMBER, read_lines, with_cells
+from idweave.sources.delimited import WHOLE_NUMBER, read_headed_files
 
 RESULT_SCHEMA = schema_of(*RESULT_IDS, *ATTRIBUTES)
 NULL_MARKER = "NA"
@@ -62,7 +62,7 @@ def read_lab_files(
     ``bad_id`` if an id is not a whole number, and otherwise ``ok``; only then are the values filled in.
     Columns are found by their snake-cased name. Without ``line_separator``, any of the usual three ends a line.
     """
-    body = with_cells(read_lines(spark, folder, line_separator), "path", "place", RESULT_SCHEMA.names)
+    body = read_headed_files(spark, folder, RESULT_SCHEMA.names, line_separator)
     cells = F.transform("cells", lambda cell: F.when(~cell.isin("", null_marker), cell))
     bad_id = " OR ".join(f"cells[{i}] NOT RLIKE r'{WHOLE_NUMBER}'" for i in range(len(RESULT_IDS)))
     values = (
