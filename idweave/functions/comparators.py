@@ -25,6 +25,11 @@ def word_set(text: Column) -> Column:
     return F.when(F.trim(text) != "", F.array_distinct(F.array_remove(F.split(text, " "), "")))
 
 
+def word_overlap(a: Column, b: Column) -> Column:
+    """The share of two texts' words that both have, which forgives swapped names and added unit numbers."""
+    return set_overlap(word_set(a), word_set(b))
+
+
 def set_overlap(a: Column, b: Column) -> Column:
     """The Jaccard similarity of two arrays without repeats, such as those of ``word_set``."""
     shared = F.array_size(F.array_intersect(a, b))

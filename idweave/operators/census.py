@@ -12,18 +12,17 @@ block's profiles hold it, so the pairs formed grow with the block's size to the
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.comparators import containment
 from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import Comparison
 from idweave.operators.copies import profile_blocks, record_pairs
 from idweave.operators.lookup import lookup
 from idweave.operators.near_copies import without_lone_values
-from idweave.operators.text_joins import nested_pairs
+from idweave.operators.text_joins import declared_join
 from idweave.runtime import checkpoint, concurrently
 
 # Whose pairs a count is about, where they are counted apart: a record or profile of one side, and its copies.
@@ -32,6 +31,9 @@ _HOLDER = ("side", "holder", "copies")
 # Inclusion and exclusion multiplies rows with every field, so they are summed up again after this many.
 _FIELDS_PER_PASS = 6
 
+# Subsets multiply likewise. After the first pass, those that no pair shares are dropped every so many fields.
+_FIELDS_PER_PRUNING = 2
+
 
 def pattern_counts(blocks: Blocks, comparison: Comparison) -> DataFrame:
     """One row per pattern that occurs: ``bits``, ``pattern``, its scores as 0 or 1, and ``n_pairs``."""
@@ -63,8 +65,8 @@ class _Census:
 
     def parts(self, blocks: Blocks) -> list[DataFrame]:
         """The counts of all blocks, or those of the ordinary and of the crowded ones."""
-        # Nothing is known about where any other comparator agrees, so all pairs have to be put to it.
-        if not blocks.is_crowded or list(self.comparison.comparators.values()) not in ([], [containment]):
+        # A comparator that declares no join has to be shown all pairs.
+        if not blocks.is_crowded or not all(map(declared_join, self.comparison.comparators.values())):
             return [self._of_listed(blocks)]
         ordinary, crowded = blocks.split_crowded()
         spark = blocks.left.sparkSession
@@ -86,6 +88,13 @@ class _Census:
         """
         comparison, block = self.comparison, crowded.common_fields
         bits = {name: comparison.bit(name) for name in comparison.fields if name not in block}
+        # What follows takes identical values to agree, so those that do not are treated as missing.
+        agreeable = {
+            name: F.when(comparator(F.col(name), F.col(name)) >= comparison.cutoff, F.col(name))
+            for name, comparator in comparison.comparators.items()
+            if name not in block
+        }
+        crowded = crowded.with_sides([side.withColumns(agreeable) for side in crowded.sides])
         profiles = _with_frequent(profile_blocks(without_lone_values(crowded, comparison), comparison.fields), bits)
 
         def move(pairs: DataFrame, source: str, target: str) -> DataFrame:
@@ -99,9 +108,14 @@ class _Census:
             pairs = marked.narrowed(list(zip(bits, rare))).pairs(with_self=True)
             return move(pairs, f"identical & (frequent_1 | {comparison.bits_of(block)})", "identical")
 
+        def agreeing_on(name: str, earlier: Sequence[str]) -> DataFrame:
+            pairs = declared_join(comparison.comparators[name])(profiles, name, comparison.cutoff)
+            compared = comparison.compare(pairs).withColumnRenamed("bits", "agreed")
+            source, target = (comparison.bits_of(names) for names in (earlier, [*earlier, name]))
+            return move(compared, f"identical | (agreed & {source})", f"identical | (agreed & {target})")
+
         steps = [partial(self._from_group_sizes, profiles, bits), *([sharing_rare_values] if bits else [])]
-        for name in comparison.comparators:
-            steps.append(lambda: move(nested_pairs(profiles, name), "identical", f"identical | {comparison.bit(name)}"))
+        steps += [partial(agreeing_on, name, list(agreeable)[:place]) for place, name in enumerate(agreeable)]
         return _summed(reduce(DataFrame.unionByName, concurrently(crowded.left.sparkSession, *steps)))
 
     def _from_group_sizes(self, profiles: Blocks, bits: dict[str, int]) -> DataFrame:
@@ -111,20 +125,21 @@ class _Census:
         Inclusion and exclusion turns that into how many share exactly that subset.
         """
         block = profiles.common_fields
-        in_use = profiles.left.agg(F.bit_or("frequent")).first()[0] or 0
-        bits = {name: bit for name, bit in bits.items() if in_use & bit}
-        groups = [_subsets(side, block, bits).groupBy("bits", "shared").sum("size") for side in profiles.sides]
-        partners = [side.toDF("bits", "shared", "partners") for side in groups]
-
-        def met(side: int, *keep: str) -> DataFrame:
-            own = profiles.sides[side - 1].selectExpr("*", f"{side} AS side", "profile AS holder")
-            found = lookup(_subsets(own, block, bits, *keep), partners[2 - side], ["bits", "shared"])
-            return found.selectExpr(*keep, "bits", "size * partners AS n_pairs")
+        spread = (f"approx_count_distinct(IF(frequent & {bit} != 0, {name}, NULL))" for name, bit in bits.items())
+        n_values = dict(zip(bits, profiles.left.selectExpr(*spread, "count(*)").first()))
+        # The fields with the most values come first, since they part the records soonest.
+        bits = {name: bits[name] for name in sorted(bits, key=n_values.get, reverse=True) if n_values[name]}
+        subsets = shared_subsets(profiles, bits, self.by)
+        per_side = (F.expr(f"sum(IF(side = {side}, size, 0)) AS n_{side}") for side in (1, 2))
+        partners = subsets.groupBy("bits", "shared").agg(*per_side)
 
         if profiles.right is None:
-            counts = partners[0].selectExpr("bits", "partners * (partners - 1) DIV 2 AS n_pairs")
+            counts = partners.selectExpr("bits", "n_1 * (n_1 - 1) DIV 2 AS n_pairs")
+        elif self.by:
+            found = lookup(subsets, partners, ["bits", "shared"])
+            counts = found.selectExpr(*self.by, "bits", "size * IF(side = 1, n_2, n_1) AS n_pairs")
         else:
-            counts = met(1, *self.by).union(met(2, *self.by)) if self.by else met(1)
+            counts = partners.selectExpr("bits", "n_1 * n_2 AS n_pairs")
 
         for some_bits in batched(bits.values(), _FIELDS_PER_PASS):
             counts = _summed(counts)
@@ -164,15 +179,32 @@ def _with_frequent(profiles: Blocks, bits: dict[str, int]) -> Blocks:
     return profiles.with_sides(concurrently(profiles.left.sparkSession, *steps))
 
 
-def _subsets(profiles: DataFrame, block: Sequence[str], bits: dict[str, int], *keep: str) -> DataFrame:
-    """For each subset (``bits``) of a group's frequent values: those ``shared`` values and the group's ``size``."""
+def shared_subsets(profiles: Blocks, bits: dict[str, int], by: Sequence[str] = ()) -> DataFrame:
+    """Subsets (``bits``) of frequent values: the ``shared`` values, and the ``size`` of a group on a ``side`` with them.
 
-    def values_in(mask: str) -> list[str]:
-        return [f"IF({mask} & {bit} != 0, {name}, NULL) AS {name}" for name, bit in bits.items()]
-
-    alike = profiles.selectExpr(*dict.fromkeys([*keep, "copies"]), *block, *values_in("frequent"))
-    groups = alike.groupBy(*keep, *block, *bits).agg(F.expr("sum(copies) AS size"), F.expr("0L AS bits"))
-    for name, bit in bits.items():
-        without_and_with = f"IF({name} IS NULL, array(bits), array(bits, bits | {bit}))"
-        groups = groups.withColumn("bits", F.explode(F.expr(without_and_with)))
-    return groups.selectExpr(*keep, "bits", f"struct({', '.join([*block, *values_in('bits')])}) AS shared", "size")
+    Subsets are built a few fields at a time, in the order of ``bits``. One that no pair shares is not extended, since
+    no pair shares a larger one either (Agrawal and Srikant, 1994). Groups are kept apart by the columns ``by``.
+    """
+    block, keep = profiles.common_fields, list(dict.fromkeys(["side", *by]))
+
+    def values_in(mask: str, names: Sequence[str]) -> dict[str, Column]:
+        return {name: F.expr(f"IF({mask} & {bits[name]} != 0, {name}, NULL)") for name in names}
+
+    def pruned(rows: DataFrame, decided: Sequence[str]) -> DataFrame:
+        # A collision can only keep a subset that nobody shares, which does no harm.
+        rows = checkpoint(rows.withColumn("subset", F.xxhash64("bits", *block, *decided)))
+        has_pair = F.expr("sum(size) > 1" if profiles.right is None else "min(side) < max(side)")
+        shared = rows.groupBy("subset").agg(F.count("*").alias("count"), has_pair.alias("has_pair")).where("has_pair")
+        return lookup(rows, checkpoint(shared), ["subset"], "left_semi", counted_in="count")
+
+    fields, start = list(bits), ("profile AS holder", "copies AS size", "0L AS bits")
+    sides = (side.selectExpr("*", *start, f"{number} AS side") for number, side in enumerate(profiles.sides, start=1))
+    rows = reduce(DataFrame.unionByName, sides).withColumns(values_in("frequent", fields))
+    for first, last in pairwise([0, *range(_FIELDS_PER_PASS, len(fields), _FIELDS_PER_PRUNING), len(fields)]):
+        groups = (pruned(rows, fields[:first]) if first else rows).groupBy(*keep, *block, *fields, "bits")
+        rows = groups.agg(F.sum("size").alias("size"))
+        for name in fields[first:last]:
+            without_and_with = f"IF({name} IS NULL, array(bits), array(bits, bits | {bits[name]}))"
+            rows = rows.withColumn("bits", F.explode(F.expr(without_and_with)))
+        rows = rows.withColumns(values_in("bits", fields[first:last]))
+    return rows.select(*keep, "bits", F.struct(*block, *fields).alias("shared"), "size")

@@ -1,15 +1,17 @@
-"""The pairs of a block whose texts are related without being equal, found by equality joins on substrings.
+"""The pairs of a block whose texts are related without being equal, found by equality joins on their parts.
 
-Both joins are exact. They relate each block's distinct texts first and bring in the records afterwards.
+All joins are exact. They relate each block's distinct texts first and bring in the records afterwards.
 Within one table, the record with the shorter text comes first. No text is cut, and a long one, such as a note
 pasted into a name field, becomes a number of rows that is at most in proportion to its length.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idweave.functions.comparators import Comparator, containment, edit_similarity, word_overlap, word_set
 from idweave.operators.blocking import Blocks, Screen
 from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
@@ -113,6 +115,64 @@ def near_pairs(blocks: Blocks, field: str, similarity: float) -> DataFrame:
     return _pairs_of_related_texts(blocks, field, relate)
 
 
+def overlapping_pairs(blocks: Blocks, field: str, similarity: float) -> DataFrame:
+    """The pairs whose texts differ but have at least this ``word_overlap``, which must be above 0.
+
+    With words ordered rarest first, such texts share one of their first few; the text with fewer words, which counts
+    as the shorter, needs fewer still (Xiao et al., 2008). So a word that most texts have pairs hardly any of them.
+    """
+    block = blocks.common_fields
+
+    def relate(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        uses = [texts.withColumn("word", F.explode(word_set(F.col("text")))) for texts in (shorter, longer)]
+        counts = checkpoint(uses[0].union(uses[1]).groupBy(*block, "word").count())
+
+        def prefixes(words: DataFrame, least_shared: float) -> DataFrame:
+            rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
+            texts = lookup(words, counts, [*block, "word"], counted_in="count").groupBy(*block, "text").agg(rarest_first)
+            prefix = f"slice(words, 1, {_most_edits('size(words)', least_shared)} + 1)"
+            return checkpoint(texts.selectExpr(*block, "text", "size(words) AS size", f"explode({prefix}) AS word"))
+
+        sides = prefixes(uses[0], 2 * similarity / (1 + similarity)), prefixes(uses[1], similarity)
+        return (
+            Blocks(*sides, keys=[(*block, "word")])
+            .pairs()
+            .where("size_1 < size_2 OR size_1 = size_2 AND text_1 < text_2")
+            .where(word_overlap(F.col("text_1"), F.col("text_2")) >= similarity)
+            .select(*(f"{name}_1" for name in block), "text_1", "text_2")
+        )
+
+    return _pairs_of_related_texts(blocks, field, relate)
+
+
+# Takes blocks, a field and a cutoff. Gives, once each, at least the pairs whose values differ yet score that much.
+TextJoin = Callable[[Blocks, str, float], DataFrame]
+
+
+@dataclass(frozen=True)
+class Searchable:
+    """A comparator that declares the join which finds where it agrees, so that it need not be shown all pairs.
+
+    A value that does not agree with itself, such as a text without words, must agree with nothing.
+    """
+
+    score: Comparator
+    join: TextJoin
+
+    def __call__(self, a: Column, b: Column) -> Column:
+        return self.score(a, b)
+
+
+def declared_join(comparator: Comparator) -> TextJoin | None:
+    """The join of a ``Searchable`` or built-in comparator; None if nothing is known of where it agrees."""
+    built_in = {
+        containment: lambda blocks, field, _: nested_pairs(blocks, field),
+        edit_similarity: near_pairs,
+        word_overlap: overlapping_pairs,
+    }
+    return comparator.join if isinstance(comparator, Searchable) else built_in.get(comparator)
+
+
 def _pairs_of_related_texts(
     blocks: Blocks, field: str, relate: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:

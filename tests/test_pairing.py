@@ -14,6 +14,8 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from idweave import runtime
+from idweave.functions.comparators import edit_similarity, word_overlap
+from idweave.operators import census
 from idweave.operators.blocking import Blocks
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, EXACT, Comparison, comparable
@@ -21,7 +23,7 @@ from idweave.operators.copies import RecordSet
 from idweave.operators.matching import WeightRule, covering_keys
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.resolution import Resolver
-from idweave.operators.text_joins import near_pairs, nested_pairs
+from idweave.operators.text_joins import Searchable, near_pairs, nested_pairs, overlapping_pairs
 from idweave.operators.weights import AgreementRates, epilink_weight
 from idweave.plans import pairing
 from idweave.runtime import small_table
@@ -177,6 +179,51 @@ def test_near_texts_are_all_found(similar_texts, characters_per_edit):
     assert sorted(map(sorted, found)) == sorted(map(sorted, near))
 
 
+@pytest.mark.parametrize(("sides", "cutoff"), list(zip(SIDES.values(), [0.6, 1.0])), ids=SIDES)
+def test_comparators_that_declare_their_join_are_counted_exactly(spark, tune, sides, cutoff):
+    def agrees(a, b, name):
+        x, y = brute_force.value(a, name), brute_force.value(b, name)
+        if None in (x, y) or name not in comparators:
+            return x is not None and x == y
+        if name == "lastname":
+            return 1 - brute_force.edit_distance(x, y) / max(len(x), len(y)) >= cutoff
+        x, y = (set(text.split(" ")) - {""} for text in (x, y))
+        return len(x & y) / max(1, len(x | y)) >= cutoff
+
+    tune(crowded_above=12, worth_narrowing=0)
+    declared = Searchable(lambda a, b: word_overlap(b, a), overlapping_pairs)
+    comparators = {"subname": word_overlap, "street": declared, "lastname": edit_similarity}
+    pairs = brute_force.candidate_pairs(*sides)
+    expected = Counter("".join(str(int(agrees(a, b, name))) for name in LINK_FIELDS) for a, b in pairs)
+    counted = pattern_counts(blocks_of(spark, sides), Comparison(comparators=comparators, cutoff=cutoff))
+    assert dict(counted.select("pattern", "n_pairs").collect()) == expected
+
+
+def test_word_overlap_is_counted_without_listing_a_crowded_block(spark):
+    """Every street has the word ST, and five billion pairs could not be listed in the time of a test."""
+    street = "concat_ws(' ', id DIV 2, 'N' || id DIV 2 % 5000, 'ST', IF(id % 2 = 0, 'APT', NULL)) AS street"
+    records = spark.range(100_000).selectExpr("id AS row_id", "DATE'1900-01-01' AS dob", street)
+    counted = pattern_counts(Blocks(records), Comparison(["dob", "street"], {"street": word_overlap}, cutoff=0.75))
+    assert dict(counted.select("pattern", "n_pairs").collect()) == {"11": 50_000, "10": math.comb(100_000, 2) - 50_000}
+
+
+def test_twelve_frequent_fields_are_counted_exactly_from_a_fraction_of_their_subsets(spark, tune, monkeypatch):
+    def counting(*arguments):
+        built.append(runtime.checkpoint(shared_subsets(*arguments)))
+        return built[-1]
+
+    tune(crowded_above=12, worth_narrowing=0, affordable=0)
+    shared_subsets, built, fields = census.shared_subsets, [], [f"field_{n}" for n in range(12)]
+    monkeypatch.setattr(census, "shared_subsets", counting)
+    values = np.random.default_rng(1).integers(20, size=(1000, 12))
+    rows = [(n, 0, *row) for n, row in enumerate(values.tolist())]
+    records = small_table(spark, rows, ", ".join(f"{name} int" for name in ["row_id", "dob", *fields]))
+    bits = ((values[:, None] == values) @ (1 << np.arange(12))[::-1])[np.triu_indices(1000, 1)] | 1 << 12
+    counted = pattern_counts(Blocks(records), Comparison(["dob", *fields]))
+    assert dict(counted.select("bits", "n_pairs").collect()) == Counter(bits.tolist())
+    assert built[0].count() < 1000 * 2**12 / 10
+
+
 def test_a_note_pasted_into_a_name_field_is_matched_whole_and_quickly(spark):
     """Searching its segments would take more than a billion rows."""
     note = "".join(np.random.default_rng(6).choice(list("abcdefgh "), size=3000))
