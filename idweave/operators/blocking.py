@@ -7,7 +7,7 @@ too large for one task is cut into a grid of tiles that are joined independently
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -127,10 +127,22 @@ class Blocks:
         log.info("Blocking on %s: %s", self.keys, load)
         return load
 
+    @property
+    def has_crowds(self) -> bool:
+        """Whether the crowded blocks of all keys hold so many pairs that narrowing pays."""
+        return self.workload.n_crowded_pairs > self.tuning.worth_narrowing
+
     @property
     def is_crowded(self) -> bool:
-        """Whether narrowing pays. Under several keys a record lies in several blocks, so those are left alone."""
-        return len(self.keys) == 1 and self.workload.n_crowded_pairs > self.tuning.worth_narrowing
+        """Whether to ``split_crowded``. Under several keys a record lies in several blocks; take those ``key_by_key``."""
+        return len(self.keys) == 1 and self.has_crowds
+
+    def key_by_key(self) -> Iterator[tuple["Blocks", Column]]:
+        """The blocks of each key alone, and the condition that one of their pairs shares no earlier key."""
+        is_new = F.lit(True)
+        for key in self.keys:
+            yield replace(self, keys=[key]), is_new
+            is_new &= ~shares_key(key)
 
     def split_crowded(self) -> tuple["Blocks", "Blocks"]:
         """The ordinary blocks and the crowded ones."""
@@ -167,7 +179,7 @@ class Blocks:
 
         ``with_self`` also pairs each record of a single table with itself. Pairs that fail ``screen`` are left out.
         """
-        left, right = (entries.repartition(self._n_tasks, *_ROUTING) for entries in self._tiled_entries())
+        left, right = self._routed_entries()
         condition = F.expr(_agreement(_ROUTING))
         if self.right is None:
             condition &= F.expr(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
@@ -175,10 +187,16 @@ class Blocks:
             left = left.withColumn("_digest", computed_once(F.expr(screen.left_digest)))
             right = right.withColumn("_digest", computed_once(F.expr(screen.right_digest)))
             condition &= F.expr(screen.condition)
-        # A broadcast join would leave all the pairs to the few tasks that scan the other side.
-        joined = suffixed(left, 1).join(suffixed(right, 2).hint("merge"), condition)
+        joined = self._joined(suffixed(left, 1), suffixed(right, 2), condition)
         return self._once_each(joined).selectExpr(*self.pair_columns)
 
+    def _routed_entries(self) -> list[DataFrame]:
+        return [entries.repartition(self._n_tasks, *_ROUTING) for entries in self._tiled_entries()]
+
+    def _joined(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
+        # A broadcast join would leave all the pairs to the few tasks that scan the other side.
+        return left.join(right.hint("merge"), condition)
+
     def _once_each(self, joined: DataFrame) -> DataFrame:
         """Keep a pair only under the first key that it shares, which saves a shuffle to remove repeats."""
         if len(self.keys) == 1:

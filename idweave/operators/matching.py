@@ -41,11 +41,17 @@ class MatchRule(ABC):
 
     comparison: Comparison
 
+    # Fields whose values matter to the rule beyond whether they agree.
+    inspected_fields: tuple[str, ...] = ()
+
     def matches(self, blocks: Blocks, with_self: bool = False) -> DataFrame:
         """The accepted pairs of ``blocks``, each once, with their ``bits`` and a ``score`` that ranks them."""
         columns = ["score", "bits", *blocks.pair_columns]
-        if not blocks.is_crowded:
+        if not blocks.has_crowds:
             return self.accept(blocks, with_self).select(columns)
+        if len(blocks.keys) > 1:
+            by_key = (self.matches(one, with_self).where(is_new) for one, is_new in blocks.key_by_key())
+            return reduce(DataFrame.union, by_key)
         ordinary, crowded = blocks.split_crowded()
         accepted = self.accept(ordinary, with_self).select(columns)
         return accepted.union(self.accept_crowded(crowded, with_self).select(columns))

@@ -20,13 +20,13 @@ from idweave.runtime import checkpoint
 FULL_NAME = "subname"
 
 
-def without_lone_values(blocks: Blocks, comparison: Comparison) -> Blocks:
+def without_lone_values(blocks: Blocks, comparison: Comparison, keep: Sequence[str] = ()) -> Blocks:
     """The same records with null for each value that no other record of the block holds, or else ``blocks`` itself.
 
-    Only fields that agree when identical are blanked. A score of 0 may become null.
+    Only fields that agree when identical are blanked, and never those in ``keep``. A score of 0 may become null.
     """
     block = blocks.common_fields
-    fields = [name for name in comparison.exact_fields if name not in block]
+    fields = [name for name in comparison.exact_fields if name not in (*block, *keep)]
     if not fields or FULL_NAME not in comparison.fields or not _has_crowded_names(blocks, fields):
         return blocks
 
@@ -42,8 +42,9 @@ def without_lone_values(blocks: Blocks, comparison: Comparison) -> Blocks:
 def _has_crowded_names(blocks: Blocks, fields: Sequence[str]) -> bool:
     """Whether the blocks would still be crowded if they were divided by full name and held no exact copies."""
     hashes = F.xxhash64(FULL_NAME).alias("namesake"), F.xxhash64(*fields).alias("variant")
-    variants = [side.select(*blocks.common_fields, *hashes).distinct() for side in blocks.sides]
-    return blocks.with_sides(variants).narrowed([("namesake",)]).is_crowded
+    key_fields = dict.fromkeys(field for key in blocks.keys for field in key)
+    variants = [side.select(*key_fields, *hashes).distinct() for side in blocks.sides]
+    return blocks.with_sides(variants).narrowed([("namesake",)]).has_crowds
 
 
 def _lone_fields(sides: Sequence[DataFrame], block: Key, fields: Sequence[str]) -> DataFrame:
@@ -51,7 +52,7 @@ def _lone_fields(sides: Sequence[DataFrame], block: Key, fields: Sequence[str])
 
     Values are counted by their hash. A collision can only leave a lone value in place, which does no harm.
     """
-    hashes = ", ".join(f"nvl2({name}, xxhash64({', '.join(block)}, {name}), NULL)" for name in fields)
+    hashes = ", ".join(f"nvl2({name}, xxhash64({', '.join([*block, name])}), NULL)" for name in fields)
     per_side = (side.selectExpr("serial", f"posexplode(array({hashes})) AS (place, value)") for side in sides)
     values = reduce(DataFrame.union, per_side).where("value IS NOT NULL")
     holders = values.groupBy("place", "value").agg(F.count("*").alias("n_holders"), F.min("serial").alias("serial"))

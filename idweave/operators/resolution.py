@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from idweave.operators.copies import PAIRS_ACROSS, PAIRS_WITHIN, RecordSet
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import MatchRule, best_offers, offer
 from idweave.operators.near_copies import without_lone_values
+from idweave.operators.spanning import spanning_edges
 from idweave.runtime import checkpoint, concurrently
 
 # New person ids start with this. It must differ from the prefix that excludes a stored result from linkage.
@@ -45,9 +47,14 @@ def named_groups(components: DataFrame) -> DataFrame:
     return lookup(components, groups, ["component"]).drop("component")
 
 
+def pair_offers(matches: DataFrame) -> DataFrame:
+    """Accepted pairs of records as the rows of ``Resolver.offers``."""
+    return matches.select(F.col("member_1").alias("member"), offer("member").alias("best"), F.expr("1L AS n_accepted"))
+
+
 @dataclass(frozen=True)
 class Resolver:
-    """Decides who is who, given a match rule and the key that records must share to be compared.
+    """Decides who is who, given a match rule. Records are compared if they share ``block_key`` or one of ``more_keys``.
 
     While blocks are small, records are compared directly. Once some are crowded, copies and near copies are
     collapsed first, their profiles are matched, and the outcome is handed back to the records.
@@ -55,6 +62,12 @@ class Resolver:
 
     rule: MatchRule
     block_key: Key = BIRTH_DATE_KEY
+    more_keys: Sequence[Key] = ()
+
+    @classmethod
+    def on_keys(cls, rule: MatchRule, keys: Sequence[Key]) -> Self:
+        """A resolver that compares the records which share any of ``keys``."""
+        return cls(rule, keys[0], keys[1:])
 
     def best_matches(self, records: RecordSet, known: RecordSet, counted: bool = True) -> DataFrame:
         """One row per ``member`` of ``records``, with its best ``match`` among the members of ``known``.
@@ -63,33 +76,34 @@ class Resolver:
         ``n_records`` counts the member's records and ``n_accepted`` their accepted pairs. Unless ``counted``, that
         column is left out, and the rule may skip the pairs that cannot be the best.
         """
-        blocks = self._blocks(records, known)
-        if blocks.is_crowded:
-            records, known = self._collapsible(blocks, records, known)
-            profiles = self._profiles(blocks, records, known)
-            if counted:
-                n_accepted = F.sum("copies_2").alias("n_accepted")
-                per_profile = best_offers(self.rule.matches(profiles), "profile", "first", n_accepted)
-            else:
-                per_profile = self.rule.best_offers(profiles, "first")
-            offers = lookup(records.memberships, per_profile, ["profile"], "left").withColumn("n_records", F.lit(1))
-        else:
-            offers = self.rule.matches(blocks).select(
-                F.col("member_1").alias("member"), offer("member").alias("best"), F.lit(1).alias("n_accepted")
-            )
-            offers = offers.unionByName(records.records.selectExpr("member", "1 AS n_records"), True)
+        each_record = records.records.selectExpr("member", "1 AS n_records")
+        offers = self.offers(records, known, counted).unionByName(each_record, allowMissingColumns=True)
         counts = ["n_accepted", "n_records"] if counted else ["n_records"]
         totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
         per_member = offers.groupBy("member").agg(F.min("best").alias("best"), *totals)
         return per_member.select("member", "best.match", "best.score", *counts)
 
+    def offers(self, records: RecordSet, known: RecordSet, counted: bool) -> DataFrame:
+        """Rows of a ``member``, the ``best`` offer of some of its accepted pairs and, if ``counted``, ``n_accepted``."""
+        blocks = self._blocks(records, known)
+        if not blocks.has_crowds:
+            return pair_offers(self.rule.matches(blocks))
+        records, known = self._collapsible(blocks, records, known)
+        profiles = self._profiles(blocks, records, known)
+        if counted:
+            n_accepted = F.sum("copies_2").alias("n_accepted")
+            per_profile = best_offers(self.rule.matches(profiles), "profile", "first", n_accepted)
+        else:
+            per_profile = self.rule.best_offers(profiles, "first").selectExpr("*", "bigint(NULL) AS n_accepted")
+        return lookup(records.memberships, per_profile, ["profile"]).select("member", "best", "n_accepted")
+
     def edges(self, *sides: RecordSet) -> DataFrame:
         """Edges ``a``, ``b`` that connect the same members as the accepted pairs within one set, or across two.
 
         Their ``n_pairs`` add up, within each component, to its number of accepted pairs of records.
         """
         blocks = self._blocks(*sides)
-        if not blocks.is_crowded:
+        if not blocks.has_crowds:
             return self.rule.matches(blocks).selectExpr("member_1 AS a", "member_2 AS b", "1L AS n_pairs")
 
         sides = self._collapsible(blocks, *sides)
@@ -105,12 +119,29 @@ class Resolver:
             edges = edges.union(lookup(side.memberships, firsts, ["profile"]).selectExpr("member", "first", "0L"))
         return edges
 
+    def connections(self, records: RecordSet) -> DataFrame:
+        """Like ``edges`` within one set, but without the counts, and so about as many as there are records."""
+        blocks = self._blocks(records)
+        if not blocks.has_crowds:
+            return self.rule.matches(blocks).selectExpr("member_1 AS a", "member_2 AS b")
+
+        (records,) = self._collapsible(blocks, records)
+        profiles = self._profiles(blocks, records)
+        chained = connected_components(spanning_edges(self.rule, profiles)).toDF("profile", "component")
+        # Copies that match nobody else are one person only if they have enough values to match each other.
+        alone = checkpoint(profiles.left.where("copies > 1").join(chained, "profile", "left_anti"))
+        own_pairs = self.rule.accept(profiles.with_sides([alone]).narrowed([("profile",)]), with_self=True)
+        matched = chained.union(own_pairs.select("profile_1", "profile_2"))
+        members = checkpoint(lookup(records.memberships, matched, ["profile"]).drop("profile"))
+        firsts = members.groupBy("component").agg(F.min("member").alias("first"), F.count("*").alias("count"))
+        return lookup(members, firsts, ["component"], counted_in="count").selectExpr("member AS a", "first AS b")
+
     def groups(self, records: RecordSet, edges: DataFrame | None = None) -> DataFrame:
         """Every ``member`` with the ``group_id`` and ``group_size`` of its chain of accepted pairs.
 
         Pass the records' ``edges`` if they are already at hand.
         """
-        edges = self.edges(records) if edges is None else edges
+        edges = self.connections(records) if edges is None else edges
         joined = named_groups(connected_components(edges.select("a", "b")))
         members = records.records.selectExpr("member AS node").distinct().join(joined, "node", "left")
         return members.selectExpr(
@@ -128,19 +159,23 @@ class Resolver:
         fresh_id = f"'{NEW_PERSON_PREFIX}' || group_id AS neg_pid"
         return self.groups(unlinked).selectExpr("member AS row_id", fresh_id, "group_size")
 
+    def with_new_people(self, links: DataFrame, new: RecordSet) -> DataFrame:
+        """The ``links`` of the results ``new``, in which an unlinked one has the ``neg_pid`` of its new group.
+
+        Adds ``status``, which is ``linked``, ``grouped`` or ``single``.
+        """
+        links = checkpoint(links)
+        fresh = self.new_people(unlinked_records(new, links)).withColumnRenamed("neg_pid", "fresh_pid")
+        status = F.expr("CASE WHEN fresh_pid IS NULL THEN 'linked' WHEN group_size > 1 THEN 'grouped' ELSE 'single' END")
+        decided = {"neg_pid": F.coalesce("neg_pid", "fresh_pid"), "status": status}
+        return links.join(fresh, "row_id", "left").withColumns(decided).drop("fresh_pid", "group_size")
+
     def assign_people(self, new: RecordSet, known: RecordSet) -> DataFrame:
         """Give every new ``row_id`` a ``neg_pid``: that of its link if it has one, else that of its new group.
 
         ``status`` is ``linked``, ``grouped`` or ``single``, and ``n_records`` counts the result's records.
         """
-        links = checkpoint(self.links(new, known))
-        fresh = self.new_people(unlinked_records(new, links)).withColumnRenamed("neg_pid", "fresh_pid")
-        return links.join(fresh, "row_id", "left").selectExpr(
-            "row_id",
-            "coalesce(neg_pid, fresh_pid) AS neg_pid",
-            "CASE WHEN fresh_pid IS NULL THEN 'linked' WHEN group_size > 1 THEN 'grouped' ELSE 'single' END AS status",
-            "n_records",
-        )
+        return self.with_new_people(self.links(new, known), new).select("row_id", "neg_pid", "status", "n_records")
 
     def merged_person_ids(self, new: RecordSet, known: RecordSet) -> DataFrame:
         """The known person ids that new results tie together: ``neg_pid``, ``surviving_pid`` and ``n_pids``."""
@@ -152,7 +187,7 @@ class Resolver:
         return named_groups(ids).where("group_size > 1").toDF("neg_pid", "surviving_pid", "n_pids")
 
     def _blocks(self, *sides: RecordSet) -> Blocks:
-        return Blocks(*(side.records for side in sides), keys=[self.block_key], id_column="member")
+        return Blocks(*(side.records for side in sides), keys=[self.block_key, *self.more_keys], id_column="member")
 
     def _collapsible(self, blocks: Blocks, *sides: RecordSet) -> Sequence[RecordSet]:
         blanked = without_lone_values(blocks, self.rule.comparison)
