@@ -34,6 +34,12 @@ def row_group_sizes(spark: SparkSession, path: str) -> list[int]:
         reader.close()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all the files at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the file system and the folder that Spark would assume for it spelled out."""
     system, location = _locate(spark, path)

@@ -6,16 +6,17 @@ before it, and so on. A row is thus rewritten only logarithmically often, a read
 those are follows from the batch number without listing any folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idweave.runtime import broadcast_if_small, small_table
-from idweave.sources import datasets
+from idweave.sources import datasets, files
+from idweave.sources.sorted_files import READ_OPTIONS, SoughtKeys, write_sorted
 
 _KEY_BYTES = 128
 
@@ -24,17 +25,20 @@ _KEY_BYTES = 128
 class LayeredTable:
     """A table that only grows or, given a ``key``, one in which a batch's rows replace earlier ones with their key.
 
-    With ``bucket_by``, short columns whose values a key never changes, rows are stored in ``n_buckets`` folders by a
-    hash of those columns, and a reader can ask for some values only. ``merged_layers`` is how many layers are merged
-    into one; None suits a table that no batch reads. None of these may change over the table's life.
+    ``combine`` is another rule in place of a key: it turns the rows of several batches into rows that stand for them
+    all, such as their sums. With ``sorted_by``, a column whose value a key never changes, layers are kept in ranges of
+    that column, and a reader who asks for some of its values skips the others. ``merged_layers`` is how many layers are
+    merged into one; None suits a table that no batch reads. If the table ``is_seeded``, its first batch is a bulk load
+    that no merge rewrites. None of these may change over the table's life.
     """
 
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    bucket_by: Sequence[str] = ()
-    n_buckets: int = 16
+    sorted_by: str | None = None
     merged_layers: int | None = 8
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    is_seeded: bool = False
 
     def n_batches(self, spark: SparkSession) -> int:
         """How many batches are saved."""
@@ -44,37 +48,31 @@ class LayeredTable:
         """Save a batch, which holds each key at most once. Batches are numbered from 0 without gaps."""
         spark = rows.sparkSession
         taken_in = [layer for layer in self._live_layers(batch_id) if layer > batch_id - self._span(batch_id)]
-        rows = self._combined([*(self._layer(spark, layer) for layer in taken_in), rows.select(*self.schema.names)])
+        rows = rows.select(*self.schema.names)
+        if taken_in:
+            rows = self._combined([*(self._scan(spark, self._folder(spark, layer)) for layer in taken_in), rows])
         with datasets.new_version(spark, self._layer_path(batch_id)) as folder:
-            if self.bucket_by:
-                dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-                dealt.sortWithinPartitions("bucket", *self.bucket_by).write.partitionBy("bucket").parquet(folder)
+            if self.sorted_by:
+                write_sorted(rows, folder, self.sorted_by)
             else:
                 rows.write.parquet(folder)
 
     def read(self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before the given batch.
+        """The current rows, or those before the given batch; with ``matching``, those with its ``sorted_by`` values."""
+        if self.key and (layers := self._layers(spark, before, matching)):
+            return self._combined(layers) if matching is None else self._latest(layers)
+        return self._combined([self.entries(spark, before, matching)])
 
-        ``matching`` keeps the rows that equal one of its own in the ``bucket_by`` columns; no other bucket is read.
-        """
-        live = self._live_layers(self.n_batches(spark) if before is None else before)
-        if not live:
-            return small_table(spark, [], self.schema.toDDL())
-        if not (self.key or self.bucket_by):
-            return spark.read.schema(self.schema).parquet(*(self._folder(spark, layer) for layer in live))
+    def entries(self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but the rows as the layers hold them: none is replaced or combined, and so none is shuffled."""
         if matching is None:
-            return self._combined([self._layer(spark, layer) for layer in live])
-
-        values = matching.select(*self.bucket_by).dropna().distinct()
-        per_bucket = dict(values.groupBy(self._bucket()).count().collect())
-        values = broadcast_if_small(values, sum(per_bucket.values()), _KEY_BYTES)
-        layers = (self._layer(spark, layer, list(per_bucket)) for layer in live)
-        return self._latest([layer.join(values, list(self.bucket_by), "left_semi") for layer in layers])
+            return self._scan(spark, *self._folders(spark, before))
+        return reduce(DataFrame.union, self._layers(spark, before, matching) or [self._scan(spark)])
 
     def _span(self, layer: int) -> int:
         """How many batches a layer holds: its own and those just before it."""
-        span = 1
-        while self.merged_layers and (layer + 1) % (span * self.merged_layers) == 0:
+        span, n_mergeable = 1, layer if self.is_seeded else layer + 1
+        while self.merged_layers and n_mergeable and n_mergeable % (span * self.merged_layers) == 0:
             span *= self.merged_layers
         return span
 
@@ -92,12 +90,25 @@ class LayeredTable:
     def _folder(self, spark: SparkSession, layer: int) -> str:
         return datasets.current_version(spark, self._layer_path(layer))
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.n_buckets))
+    def _folders(self, spark: SparkSession, before: int | None) -> list[str]:
+        live = self._live_layers(self.n_batches(spark) if before is None else before)
+        return [self._folder(spark, layer) for layer in live]
 
-    def _layer(self, spark: SparkSession, layer: int, buckets: list[int] | None = None) -> DataFrame:
-        rows = spark.read.schema(f"{self.schema.toDDL()}, bucket long").parquet(self._folder(spark, layer))
-        return (rows if buckets is None else rows.where(F.col("bucket").isin(buckets))).drop("bucket")
+    def _scan(self, spark: SparkSession, *folders: str) -> DataFrame:
+        if not folders:
+            return small_table(spark, [], self.schema.toDDL())
+        return spark.read.schema(self.schema).options(**READ_OPTIONS).parquet(*folders)
+
+    def _layers(self, spark: SparkSession, before: int | None, matching: DataFrame | None) -> list[DataFrame]:
+        """The live layers, oldest first. Without a key their order is of no account, and one scan reads them all."""
+        folders = self._folders(spark, before)
+        if matching is None or not folders:
+            return [self._scan(spark, folder) for folder in folders]
+        sought = SoughtKeys(matching, self.sorted_by)
+        return [
+            sought.rows_of(self._scan(spark, *some), sum(files.total_bytes(spark, folder) for folder in some))
+            for some in (zip(folders) if self.key else [folders])
+        ]
 
     def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The rows of layers given oldest first, each key from the last layer that has it."""
@@ -109,10 +120,12 @@ class LayeredTable:
         return rows.select(*self.schema.names)
 
     def _combined(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """``_latest``, but while the later layers are small, the oldest and largest is only filtered, not shuffled."""
+        """The rows that stand for the layers. Under a key, the oldest is not shuffled while the later are small."""
+        if self.combine:
+            return self.combine(reduce(DataFrame.union, layers)).select(*self.schema.names)
         oldest, *later = layers
         if not (self.key and later):
-            return self._latest(layers)
+            return reduce(DataFrame.union, layers)
         replaced = reduce(DataFrame.union, later).select(F.struct(*self.key).alias("_key"))
         replaced = broadcast_if_small(replaced, replaced.count(), _KEY_BYTES * len(self.key))
         return oldest.join(replaced, F.struct(*self.key) == F.col("_key"), "left_anti").union(self._latest(later))

@@ -2,8 +2,8 @@
 
 Each batch goes through the batch operators against the stored history. A stream-to-stream join would
 keep a whole birth date in one state partition, whereas these split a crowded date over many tasks.
-The history lies in ``n_buckets`` buckets by birth date, and a batch reads only those of its own dates. Choose
-enough for the size that the history will reach; a restart must keep the number, and the match rule too.
+The history is sorted by birth date, and a batch skips the pages that hold none of its own dates. A restart must
+keep the match rule.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from idweave.operators.copies import RecordSet
 from idweave.operators.feeds import prepare_new
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
+from idweave.operators.probing import StoreResolver
 from idweave.operators.resolution import Resolver, known_people, named_groups
 from idweave.plans import inputs
 from idweave.runtime import checkpoint, concurrently, new_folder
@@ -26,20 +27,11 @@ from idweave.sources.layers import LayeredTable
 from idweave.sources.tables import read_table
 from idweave.streaming.arrivals import replay_table, run_stream
 
-DEFAULT_BUCKETS = 16
 
-
-def _by_birth_date(path: str, schema: StructType, n_buckets: int, key: tuple[str, ...] = ()) -> LayeredTable:
-    return LayeredTable(path, schema, key, BIRTH_DATE_KEY, n_buckets)
-
-
-def track_candidate_pairs(
-    records: DataFrame, out_dir: str, every: str | None = None, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def track_candidate_pairs(records: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
     """Append to ``candidate_pairs`` every pair that an arriving record completes, with its pattern."""
-    datasets.pin_settings(records.sparkSession, out_dir, {"n_buckets": n_buckets})
     records = comparable(records, ["row_id", "received_at"]).dropna(subset=list(BIRTH_DATE_KEY))
-    seen = _by_birth_date(f"{out_dir}/records", records.schema, n_buckets)
+    seen = LayeredTable(f"{out_dir}/records", records.schema, sorted_by="dob")
     schema = StructType.fromDDL("id1 bigint, id2 bigint, pattern string, complete_at timestamp")
     found = LayeredTable(f"{out_dir}/candidate_pairs", schema, merged_layers=None)
 
@@ -64,13 +56,23 @@ def track_candidate_pairs(
     return found.read(records.sparkSession)
 
 
+def _best_links(offers: DataFrame) -> DataFrame:
+    best = F.expr("min(nvl2(weight, struct(-weight AS rank, existing_row_id, neg_pid, weight), NULL)) AS best")
+    return offers.groupBy("row_id").agg(best).select("row_id", "best.*")
+
+
+def links_table(out_dir: str) -> LayeredTable:
+    """The ``links`` of ``track_links``. A batch upserts without reading it: of a result's links the best one counts."""
+    schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")
+    return LayeredTable(f"{out_dir}/links", schema, combine=_best_links)
+
+
 def track_links(
     results: DataFrame,
     existing: DataFrame,
     out_dir: str,
     threshold: float = DEFAULT_THRESHOLD,
     every: str | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep ``links`` current: each arriving result's best match among the prepared ``existing`` records.
 
@@ -80,25 +82,20 @@ def track_links(
     spark = results.sparkSession
     # Of identical records only the first can be a best match, so it stands for them all.
     profiles = known_people(existing).profiles.selectExpr("first AS member", *LINK_FIELDS)
-    known = _by_birth_date(f"{out_dir}/known_people", profiles.schema, n_buckets)
-    rule = WeightRule.from_records(profiles, threshold=threshold)
-    checksum = profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0]
-    datasets.pin_settings(spark, out_dir, rule.settings() | {"existing": checksum, "n_buckets": n_buckets})
+    known, links = LayeredTable(f"{out_dir}/known_people", profiles.schema, sorted_by="dob"), links_table(out_dir)
+    rule, checksum = concurrently(
+        spark,
+        lambda: WeightRule.from_records(profiles, threshold=threshold),
+        lambda: profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0],
+    )
+    datasets.pin_settings(spark, out_dir, rule.settings() | {"existing": checksum})
     if not known.n_batches(spark):
         known.add(profiles.dropna(subset=list(BIRTH_DATE_KEY)), 0)
-    schema = StructType.fromDDL("row_id string, existing_row_id string, neg_pid string, weight double")
-    links = LayeredTable(f"{out_dir}/links", schema, ["row_id"], ["row_id"], n_buckets)
-
-    def link(arrived: DataFrame) -> DataFrame:
-        candidates = RecordSet(checkpoint(known.read(arrived.sparkSession, before=1, matching=arrived)))
-        return Resolver(rule).links(RecordSet.of(arrived), candidates).withColumnRenamed("score", "weight")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session, arrived = batch.sparkSession, checkpoint(batch)
-        found, held = concurrently(session, lambda: link(arrived), lambda: links.read(session, batch_id, arrived))
-        best = F.expr("min(nvl2(weight, struct(-weight AS rank, existing_row_id, neg_pid, weight), NULL)) AS best")
-        contest = held.union(found.select(*schema.names)).groupBy("row_id").agg(best)
-        links.add(contest.select("row_id", "best.*"), batch_id)
+        arrived = RecordSet.of(batch).checkpointed()
+        candidates = RecordSet(known.read(batch.sparkSession, before=1, matching=arrived.records))
+        links.add(StoreResolver(rule).links(arrived, candidates).withColumnRenamed("score", "weight"), batch_id)
 
     run_stream(prepare_new(results), handle, out_dir, every)
     return links.read(spark)
@@ -113,27 +110,26 @@ def _new_edges(resolver: Resolver, arrived: DataFrame, partners: DataFrame) -> D
     return resolver.edges(new).union(resolver.edges(new, RecordSet.of(partners.where("NOT is_new"), "group_id")))
 
 
-def track_person_groups(
-    records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``person_groups`` current: each record's ``group_id``, the smallest ``row_id`` it is chained to.
 
     Only arriving records are compared. An earlier record stands for its whole group, so a late record that
     matches two groups merges them, and only the rows whose group changes are written.
     """
-    datasets.pin_settings(records.sparkSession, out_dir, rule.settings() | {"n_buckets": n_buckets})
+    datasets.pin_settings(records.sparkSession, out_dir, rule.settings())
     records = comparable(records)
-    seen = _by_birth_date(f"{out_dir}/records", records.schema, n_buckets)
+    seen = LayeredTable(f"{out_dir}/records", records.schema, sorted_by="dob")
     schema = records.selectExpr("row_id", *BIRTH_DATE_KEY, "row_id AS group_id").schema
-    groups = _by_birth_date(f"{out_dir}/person_groups", schema, n_buckets, key=("row_id",))
+    groups = LayeredTable(f"{out_dir}/person_groups", schema, ["row_id"], sorted_by="dob")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark, arrived = batch.sparkSession, checkpoint(batch).selectExpr("*", "row_id AS group_id", "true AS is_new")
+        dated = arrived.dropna(subset=list(BIRTH_DATE_KEY))
         earlier, held, _ = concurrently(
             spark,
-            lambda: seen.read(spark, batch_id, matching=arrived),
-            lambda: groups.read(spark, batch_id, matching=arrived).selectExpr("row_id", "group_id", "false AS is_new"),
-            lambda: seen.add(arrived, batch_id),
+            lambda: seen.read(spark, batch_id, matching=dated),
+            lambda: groups.read(spark, batch_id, matching=dated).selectExpr("row_id", "group_id", "false AS is_new"),
+            lambda: seen.add(dated, batch_id),
         )
         partners = checkpoint(arrived.unionByName(earlier.join(held, "row_id")))
 

@@ -37,6 +37,9 @@ class Tuning:
     # How many edges a task holds in memory while it finds connected components.
     edges_at_a_time: int = 1_000_000
 
+    # Looking one key up in sorted files costs about as much as reading this many of their bytes.
+    bytes_per_lookup: int = 16_000
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Tuning":
         """The session's settings, with the defaults above for those that it lacks."""

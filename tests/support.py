@@ -1,10 +1,12 @@
 """Running SQL on DuckDB and comparing tables."""
 
 import math
+from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from idweave.schema import TABLES
 
@@ -42,3 +44,22 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The rows that the tasks of ``action`` read from files, wrote to files and shuffled, by Spark's own metrics."""
+
+    def finished_stages() -> list:
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages))
+
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    last = max((stage.stageId() for stage in finished_stages()), default=-1)
+    action()
+    totals = Counter()
+    for stage in finished_stages():
+        if stage.stageId() > last:
+            totals.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+    return totals

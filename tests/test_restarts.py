@@ -225,17 +225,3 @@ def test_a_keyed_table_through_repeated_batches_and_merged_layers(spark, tmp_pat
     assert dict(table.read(spark, before=2).collect()) == {None: 1, "a": None}
     assert sorted(table.read(spark).collect(), key=str) == [("a", None), ("b", 3), (None, 5)]
     assert {path.split("/")[-3] for path in table.read(spark).inputFiles()} == {"batch-000000003", "batch-000000004"}
-
-
-def test_a_batch_of_one_date_reads_only_its_own_bucket(spark, tmp_path):
-    rows = spark.range(600).selectExpr("id AS row_id", "date_from_unix_date(int(id % 100)) AS dob")
-    history = LayeredTable(str(tmp_path), rows.schema, bucket_by=["dob"], merged_layers=2)
-    for batch_id in range(3):
-        history.add(rows.where(f"row_id DIV 200 = {batch_id}"), batch_id)
-
-    (own,) = {row.bucket for row in datasets.load(spark, f"{tmp_path}/batch-000000002").where("row_id = 407").collect()}
-    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={own}"]
-    for path in others:
-        path.write_text("Deliberately unreadable.")
-    found = history.read(spark, before=3, matching=rows.where("row_id = 7"))
-    assert others and sorted(row.row_id for row in found.collect()) == list(range(7, 600, 100))
