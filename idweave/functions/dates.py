@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from idweave.schema import DEFAULT_BIRTH_DATE
+
 EARLIEST_BIRTH_DATE = date(1900, 1, 1)
 
 # The close of the reporting period. It is fixed so that a rerun gives the same records.
@@ -30,6 +32,15 @@ def standard_birth_date(text: Column, as_of: date = AS_OF_DATE) -> Column:
     return F.when(parsed.between(date_literal(EARLIEST_BIRTH_DATE), date_literal(as_of)), parsed)
 
 
+def are_reconcilable(a: Column, b: Column) -> Column:
+    """Whether two birth dates could be one person's: either is unknown, one part differs, or day and month are swapped."""
+    placeholder = date_literal(DEFAULT_BIRTH_DATE)
+    is_unknown = a.isNull() | b.isNull() | (a == placeholder) | (b == placeholder)
+    n_equal = sum((part(a) == part(b)).cast("int") for part in (F.year, F.month, F.day))
+    is_swapped = (F.year(a) == F.year(b)) & (F.month(a) == F.day(b)) & (F.day(a) == F.month(b))
+    return is_unknown | (n_equal >= 2) | is_swapped
+
+
 def date_literal(day: date) -> Column:
     """A constant date that reaches Spark as text, untouched by any time zone."""
     return F.lit(day.isoformat()).cast("date")
@@ -40,6 +51,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The instant at which a day begins in UTC, as a constant that a scan can filter by."""
+    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * _SECONDS_PER_DAY))
+
+
 def utc_week_start(instant: Column) -> Column:
     """The Monday that starts the timestamp's week in UTC."""
     return F.trunc(utc_date(instant), "week")

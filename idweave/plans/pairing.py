@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.comparators import Comparator, set_overlap, word_set
-from idweave.operators.blocking import Blocks, shares_key
+from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, shares_key
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, Comparison, comparable
+from idweave.operators.fallback import FALLBACK_KEYS
 from idweave.operators.feeds import stack
 from idweave.operators.labels import with_label_counts
 from idweave.operators.name_agreement import NAME_FLAGS, count_name_flags, with_name_flags
@@ -19,12 +20,7 @@ from idweave.schema import PAIR_IDS
 from idweave.sources.tables import read_table
 
 # Each later key finds pairs that a wrong or missing birth date hides from the first.
-BLOCKING_KEYS = {
-    "by_dob": ("dob",),
-    "by_ssn": ("ssn4", "lastname_sdx"),
-    "by_phone": ("phonenumber", "firstname_sdx"),
-    "by_name": ("subname", "zipcode"),
-}
+BLOCKING_KEYS = dict(zip(("by_dob", "by_ssn", "by_phone", "by_name"), (BIRTH_DATE_KEY, *FALLBACK_KEYS)))
 
 
 def compared_pairs(blocks: Blocks, comparison: Comparison = BY_CONTAINMENT, ids: Sequence[str] = PAIR_IDS) -> DataFrame:

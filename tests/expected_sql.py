@@ -17,6 +17,8 @@ from idweave.plans import (
     people_sql,
     preparation,
     preparation_sql,
+    recovery,
+    recovery_sql,
     review,
     review_sql,
     surveillance,
@@ -77,6 +79,8 @@ EXPECTED = {
     linkage.person_id_merges: linkage_sql.PERSON_ID_MERGES,
     linkage.sender_link_rates: linkage_sql.SENDER_LINK_RATES,
     linkage.merge_into_existing: linkage_sql.MERGED_STORE,
+    recovery.link_across_birth_dates: recovery_sql.PEOPLE_ACROSS_BIRTH_DATES,
+    recovery.rebuild_person_ids: recovery_sql.REBUILT_PERSON_IDS,
     backtest.backtest_linkage: backtest_sql.RECOVERED_PERSON_IDS,
     people.link_labs_to_registry: people_sql.REGISTRY_LINKS,
     people.reweigh_registry_links: people_sql.REWEIGHED_REGISTRY_LINKS,
