@@ -26,3 +26,9 @@ def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     held = stored.selectExpr("row_id", "received_at AS held_since").join(ids, "row_id", "left_semi")
     winners = incoming.join(held, "row_id", "left").where("held_since IS NULL OR received_at > held_since")
     return winners.withColumn("outcome", F.expr("nvl2(held_since, 'updated', 'inserted')")).drop("held_since")
+
+
+def with_repeated_ids(changed: DataFrame, versions: DataFrame, latest: DataFrame) -> DataFrame:
+    """The changed rows, and the ``latest`` row of every other ``row_id`` that ``versions`` has more than once."""
+    repeated = versions.groupBy("row_id").count().where("count > 1").join(changed, "row_id", "left_anti")
+    return changed.unionByName(latest.join(repeated, "row_id", "left_semi"))

@@ -15,8 +15,10 @@ from idweave.operators.comparison import BY_EDIT_SIMILARITY
 from idweave.operators.copies import RecordSet
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.model_rule import ModelRule
+from idweave.operators.probing import StoreResolver
 from idweave.operators.resolution import Resolver, known_people, unlinked_records, with_people
 from idweave.operators.standardize import with_names
+from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
@@ -24,6 +26,7 @@ from idweave.schema import TABLES, require_columns
 from idweave.sources import datasets
 from idweave.sources.layers import LayeredTable
 from idweave.sources.models import load_model, save_model
+from idweave.sources.prepared_store import PreparedStore, linkable_records
 from idweave.sources.tables import read_feed
 
 
@@ -177,7 +180,16 @@ def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEF
 
 def results_store(path: str) -> LayeredTable:
     """The store of lab results at ``path``: one row per ``row_id``, with all columns of the stored results."""
-    return LayeredTable(path, StructType([StructField("row_id", StringType()), *TABLES["existing_labs"]]), ["row_id"])
+    schema = StructType([StructField("row_id", StringType()), *TABLES["existing_labs"]])
+    return LayeredTable(path, schema, ["row_id"], is_seeded=True)
+
+
+def _assign_by_store(records: DataFrame, prepared: PreparedStore, threshold: float) -> DataFrame:
+    """``Resolver.assign_people`` for prepared new records, with weights from them and the store together."""
+    new = RecordSet.of(records)
+    steps = partial(prepared.values.distinct_counts, records), partial(prepared.records.partners, new)
+    n_distinct, known = concurrently(records.sparkSession, *steps)
+    return StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold)).assign_people(new, known)
 
 
 def merge_into_existing(
@@ -191,26 +203,39 @@ def merge_into_existing(
     """Link the new results and upsert them into the store, so that the next run can link to them.
 
     The store, by default ``results_store`` in ``out_dir``, is seeded from the table of stored results, and takes
-    that table's place from the first merge on. A merge adds only the changed rows, as one layer, so a stop leaves
-    the old or the new store and never a mix. Returns each stored ``row_id`` with what this merge did to it.
+    that table's place from the first merge on. Its records and the counts of their values are kept ready for linkage
+    in its folder ``prepared``. A merge standardizes only the new results and adds only the changed rows, as one layer,
+    so a stop leaves the old or the new store and never a mix. Returns each stored ``row_id`` with what this merge did.
     """
     out_dir = out_dir or new_folder(spark, "merge")
     table = results_store(store_path or f"{out_dir}/results_store")
     n_batches = table.n_batches(spark)
-    new_feed = read_feed(spark, data_dir, "new_labs")
-    existing_feed = table.read(spark) if n_batches > 1 else read_feed(spark, data_dir, "existing_labs")
+    n_merges, new_feed = max(0, n_batches - 1), read_feed(spark, data_dir, "new_labs")
+    seed = None if n_merges else feeds.with_row_id(read_feed(spark, data_dir, "existing_labs"))
+    datasets.pin_settings(spark, out_dir, {"threshold": threshold, "as_of": as_of.isoformat()})
 
     def seeded() -> DataFrame:
         if not n_batches:
-            table.add(store.latest_versions(feeds.with_row_id(existing_feed)), 0)
+            table.add(store.latest_versions(seed), 0)
         return table.read(spark)
 
-    link = partial(run_linkage, new_feed, existing_feed, out_dir, threshold, as_of)
-    assigned, before = concurrently(spark, link, seeded)
+    records, prepared, before = concurrently(
+        spark,
+        lambda: datasets.save_once(spark, f"{out_dir}/prepared_new", partial(feeds.prepare_new, new_feed, as_of=as_of)),
+        lambda: PreparedStore.open(spark, f"{table.path}/prepared", n_merges, seed, as_of),
+        seeded,
+    )
+    assign = partial(_assign_by_store, records, prepared, threshold)
+    assigned = datasets.save_once(spark, f"{out_dir}/assignments", assign)
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
     incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
     changed = checkpoint(store.changes(before, incoming))
-    table.add(changed, max(1, n_batches))
+
+    # The first merge links to every version of a stored result; the later ones, like the store, know only the latest.
+    rewritten = changed if n_merges else checkpoint(store.with_repeated_ids(changed.drop("outcome"), seed, before))
+    steps = partial(linkable_records, rewritten, as_of), partial(prepared.records.under_ids, rewritten)
+    prepared.add(*concurrently(spark, *steps))
+    table.add(changed, n_merges + 1)
 
     outcomes = broadcast_if_small(changed.select("row_id", "outcome"), changed.count(), row_bytes=128)
     after = table.read(spark).select("row_id", "neg_pid", "received_at")

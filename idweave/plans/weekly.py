@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import AS_OF_DATE, date_literal, utc_week_start
 from idweave.operators.copies import RecordSet
+from idweave.operators.feeds import EXISTING_FEED_COLUMNS
 from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
-from idweave.operators.resolution import Resolver, known_people, with_people
+from idweave.operators.probing import StoreResolver
+from idweave.operators.profiling import distinct_value_counts
+from idweave.operators.resolution import with_people
+from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
 from idweave.runtime import checkpoint, concurrently, new_folder, stage
 from idweave.sources import datasets
+from idweave.sources.prepared_store import RecordStore, linkable_records
+from idweave.sources.tables import read_feed
 
 
 def _open_by_week(records: DataFrame, finished: DataFrame) -> DataFrame:
@@ -39,27 +45,39 @@ def link_weekly_batches(
     A week's records are added with their person ids to ``weeks/<Monday>``, and are finished once that data set is
     complete. Run again on the same ``out_dir``, the job skips the finished results. Any that have since turned up
     for a finished week are added to it as a further batch, which may link to everyone known by then. With ``until``
-    the job leaves the weeks that start later for another run. Returns the assignments of all finished results.
+    the job leaves the weeks that start later for another run. The stored results are prepared once, as ``store``, of
+    which a week reads only its own birth dates. Returns the assignments of all finished results.
     """
     out_dir = out_dir or new_folder(spark, "weekly")
     new = inputs.new_records(spark, data_dir, keep=["received_at"], as_of=as_of)
-    stored = known_people(inputs.existing_records(spark, data_dir, as_of=as_of))
+    existing_feed = read_feed(spark, data_dir, "existing_labs", EXISTING_FEED_COLUMNS)
     schema = new.selectExpr("*", "date(NULL) AS week_start", "'' AS status").schema
 
     def finished() -> DataFrame:
         return spark.read.schema(schema).parquet(*datasets.current_versions(spark, f"{out_dir}/weeks").values())
 
-    records, stored = concurrently(spark, lambda: _open_by_week(new, finished()), stored.checkpointed)
-    # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
-    rule = WeightRule.from_records(stored.records, threshold=threshold)
-    datasets.pin_settings(spark, out_dir, rule.settings() | {"as_of": as_of.isoformat()})
+    def fixed_rates() -> AgreementRates:
+        # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
+        store.seed_once(lambda: linkable_records(existing_feed, as_of))
+        if not datasets.is_saved(spark, f"{out_dir}/distinct_counts"):
+            datasets.save_value(spark, f"{out_dir}/distinct_counts", distinct_value_counts(store.read()))
+        return AgreementRates.assumed(datasets.load_value(spark, f"{out_dir}/distinct_counts"))
+
+    datasets.pin_settings(spark, out_dir, {"threshold": threshold, "as_of": as_of.isoformat()})
+    # Each version of a week's data set is one finished batch.
+    weeks = datasets.current_versions(spark, f"{out_dir}/weeks")
+    n_batches = sum(len(datasets.versions(spark, f"{out_dir}/weeks/{week}")) for week in weeks)
+    store = RecordStore(spark, f"{out_dir}/store", n_batches)
+    records, rates = concurrently(spark, lambda: _open_by_week(new, finished()), fixed_rates)
+    resolver = StoreResolver(WeightRule(rates, threshold))
 
     for week in sorted(row.week_start for row in records.select("week_start").distinct().collect()):
         if until and week > until:
             break
         path, batch = f"{out_dir}/weeks/{week}", records.where(F.col("week_start") == date_literal(week))
-        assigned = Resolver(rule).assign_people(RecordSet.of(batch), stored.plus(known_people(finished())))
-        added = with_people(batch, assigned).select(schema.names)
+        assigned = resolver.assign_people(RecordSet.of(batch), store.partners(RecordSet.of(batch)))
+        added = checkpoint(with_people(batch, assigned).select(schema.names))
+        store = store.add(added)
         datasets.save(datasets.load(spark, path).unionByName(added) if datasets.is_saved(spark, path) else added, path)
 
     return finished().select("row_id", "week_start", "neg_pid", "status").distinct()

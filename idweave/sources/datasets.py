@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,13 +122,23 @@ def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(current_version(spark, path), lineSep="\n", multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def save_value(spark: SparkSession, path: str, value: Any, name: str = "value") -> None:
+    """Write a new version that holds just one small value, as JSON."""
+    with new_version(spark, path) as folder:
+        files.write_json(spark, f"{folder}/{name}.json", value)
+
+
+def load_value(spark: SparkSession, path: str, name: str = "value") -> Any:
+    """Read the current version of ``save_value``."""
+    return files.read_json(spark, f"{current_version(spark, path)}/{name}.json")
+
+
 def pin_settings(spark: SparkSession, out_dir: str, settings: Mapping, name: str = "settings") -> None:
     """Record the settings of a resumable run, or of a named step of it, and refuse to resume with different ones."""
     path = f"{out_dir}/{name}"
     if not is_saved(spark, path):
-        with new_version(spark, path) as folder:
-            files.write_json(spark, f"{folder}/settings.json", settings)
+        save_value(spark, path, settings, "settings")
         return
-    pinned = files.read_json(spark, f"{current_version(spark, path)}/settings.json")
+    pinned = load_value(spark, path, "settings")
     if pinned != settings:
         raise ValueError(f"{out_dir} holds a run with {pinned}; use another folder for {settings}")
