@@ -23,6 +23,10 @@ REMOVED = "[REMOVED]"
 TERM_KIND = "term"
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
+_CAPITALIZED = r"^\p{Lu}\p{M}*+\p{Ll}"
+
+# Put before a term that is revealing only where it is written as a name.
+NAME_MARK = "^"
 
 # A term is common if it makes up more than one in this many of all uses of terms, so fewer than this many are.
 _MAX_COMMON_TERMS = 1_000_000
@@ -41,10 +45,15 @@ class Policy:
     at least ``min_texts`` different texts and its disclosure reaches ``max_disclosure``. A revealing word gives way
     to its ``broader`` term; if it has none, or that is revealing too, the word is removed. By default one
     text is enough, because a name that the corpus has only once, beside an address, identifies its bearer best of all.
+
+    Disclosure falls slowly as a term turns up elsewhere: among 5,000 texts it is 0.92 for one further text and 0.8 for
+    five. So low a limit for all words would cost many harmless rare ones. A word that is capitalized beside the entity
+    is therefore revealing from ``max_name_disclosure`` on, but only where it is capitalized too.
     """
 
     detectors: Sequence[Detector] = DETECTORS
     max_disclosure: float = 0.98
+    max_name_disclosure: float = 0.8
     min_texts: int = 1
     window: int = 200
     broader: Callable[[Column], Column] = first_letters
@@ -68,7 +77,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each revealing ``term`` of the corpus, with its highest ``disclosure`` of any entity."""
+    """Each revealing ``term`` of the corpus, some with the ``NAME_MARK``, and its highest ``disclosure`` of an entity."""
     texts = _texts(documents)
     mentions = checkpoint(_mentions(texts, policy))
     in_documents = F.count_distinct("row").alias("n_documents"), F.count_distinct("text_hash").alias("n_texts")
@@ -77,15 +86,20 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     entities = checkpoint(mentions.groupBy("entity").agg(*in_documents).where(supported))
     entities = entities.selectExpr("entity", "n_documents AS n_entity")
     contexts = lookup(mentions, entities, ["entity"], counted_in="n_entity")
-    beside = contexts.withColumn("term", F.explode(policy.terms(F.col("context"))))
-    together = beside.groupBy("entity", "n_entity", "term").agg(*in_documents).where(supported)
+    names = F.transform(F.filter("context", lambda word: word.rlike(_CAPITALIZED)), lambda word: F.lower(word))
+    beside = contexts.withColumn("names", computed_once(names))
+    beside = beside.withColumn("term", F.explode(policy.terms(F.col("context"))))
+    is_name = F.expr("bool_or(array_contains(names, term)) AS is_name")
+    together = beside.groupBy("entity", "n_entity", "term").agg(*in_documents, is_name).where(supported)
 
     anywhere = texts.select(F.explode(policy.terms(_words(F.col("text")))).alias("term")).groupBy("term").count()
     information = F.log(documents.count() / F.col("n_entity"))
     disclosure = F.try_divide(information + F.log(F.col("n_documents") / F.col("count")), information)
-    measured = lookup(checkpoint(together), anywhere, ["term"]).select("term", disclosure.alias("disclosure"))
-    revealing = measured.where(F.col("disclosure") >= policy.max_disclosure)
-    return revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    measured = lookup(checkpoint(together), anywhere, ["term"]).withColumn("disclosure", disclosure)
+    everywhere, as_name = (F.col("disclosure") >= limit for limit in (policy.max_disclosure, policy.max_name_disclosure))
+    revealing = measured.where(everywhere | (as_name & F.col("is_name")))
+    highest = revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    return highest.withColumn("term", F.concat(F.when(everywhere, "").otherwise(NAME_MARK), "term"))
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -120,13 +134,14 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), revealing: DataFra
     table gives no rows.
     """
     revealing = revealing_terms(documents, policy) if revealing is None else revealing
-    revealing = checkpoint(revealing.select(F.xxhash64("term").alias("term_hash")))
+    unmarked = F.xxhash64(F.ltrim("term", F.lit(NAME_MARK))).alias("term_hash")
+    revealing = checkpoint(revealing.select(unmarked, F.xxhash64("term").alias("marked_hash")))
     # Should two keys collide, a text is merely searched for terms that it does not have.
     texts = _texts(documents).withColumn("key", F.xxhash64("doc_id", "text"))
 
     terms = texts.select("key", F.explode(policy.terms(_words(F.col("text")))).alias("term"))
     present = _revealing_uses(terms.select("key", F.xxhash64("term").alias("term_hash")), revealing)
-    hits = checkpoint(present.groupBy("key").agg(F.collect_set("term_hash").alias("revealing")))
+    hits = checkpoint(present.groupBy("key").agg(F.collect_set("marked_hash").alias("revealing")))
     n_hits = hits.select(F.sum(F.size("revealing"))).first()[0] or 0
 
     marked = texts.join(broadcast_if_small(hits, n_hits), "key", "left")
@@ -135,18 +150,18 @@ def sanitize(documents: DataFrame, policy: Policy = Policy(), revealing: DataFra
 
 
 def _revealing_uses(uses: DataFrame, revealing: DataFrame) -> DataFrame:
-    """The rows of ``uses`` whose ``term_hash`` is among ``revealing``.
+    """The rows of ``uses`` joined to those of ``revealing`` by ``term_hash``.
 
     The revealing terms grow with the corpus. Once they are too many to broadcast, the common harmless terms are
     broadcast instead: they are most of the uses and the hottest keys, and are dropped before the shuffle.
     """
     if fits_broadcast(revealing.count()):
-        return uses.join(F.broadcast(revealing), "term_hash", "left_semi")
+        return uses.join(F.broadcast(revealing), "term_hash")
     counts = checkpoint(uses.groupBy("term_hash").count())
     common = counts.where(F.col("count") > (counts.select(F.sum("count")).first()[0] or 0) / _MAX_COMMON_TERMS)
     harmless = common.join(revealing, "term_hash", "left_anti").select("term_hash")
     unsettled = uses.join(F.broadcast(harmless), "term_hash", "left_anti")
-    return lookup(unsettled, counts.join(revealing, "term_hash", "left_semi"), ["term_hash"], "left_semi", "count")
+    return lookup(unsettled, counts.join(revealing, "term_hash"), ["term_hash"], counted_in="count")
 
 
 def _spans(text: Column, revealing: Column, policy: Policy) -> Column:
@@ -162,8 +177,11 @@ def _spans(text: Column, revealing: Column, policy: Policy) -> Column:
     def term(match: Column) -> Column:
         word = F.lower(match["value"])
         broader = policy.broader(word)
-        replacement = F.when(F.array_contains(revealing, F.xxhash64(broader)), REMOVED).when(
-            F.array_contains(revealing, F.xxhash64(word)), F.coalesce(broader, F.lit(REMOVED))
+        as_broader, as_word, as_name = (
+            F.array_contains(revealing, F.xxhash64(one)) for one in (broader, word, F.concat(F.lit(NAME_MARK), word))
+        )
+        replacement = F.when(as_broader, REMOVED).when(
+            as_word | (as_name & match["value"].rlike(_CAPITALIZED)), F.coalesce(broader, F.lit(REMOVED))
         )
         return span(match, F.lit(len(policy.detectors)), F.lit(TERM_KIND), replacement)
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from idweave.llm.corpus import read_documents
 from idweave.llm.identifiers import DETECTORS, Detector, identifier_spans
 from idweave.llm.jobs import pii_spans
 from idweave.llm.sanitization import Policy, revealing_terms, sanitize
-from tests.llm.support import ODD_ROWS, documents_of, in_any_order
+from tests.llm.support import ODD_ROWS, documents_of, in_any_order, made_up_text, made_up_words
 
 ON_REPEATED_EVIDENCE = Policy(max_disclosure=0.9, min_texts=3)
 
@@ -99,7 +100,37 @@ def test_by_default_a_word_seen_only_beside_one_entity_goes_and_clean_texts_stay
     result = dict(sanitize(documents_of(spark, corpus())).select("doc_id", "sanitized").collect())
     assert result[0] == "Write to qui* mar* of [REMOVED] at [EMAIL] on day 0"
     assert result[8] == "[REMOVED] [IP]"
-    assert all(result[doc_id] == text for doc_id, text in [corpus()[7], *corpus()[13:]])
+    assert result[7] == "har* is quiet"
+    assert all(result[doc_id] == text for doc_id, text in corpus()[13:])
+
+
+def test_disclosure_on_a_random_corpus_is_that_of_a_plain_count(spark):
+    generator = random.Random(2)
+    texts = [(made_up_words(generator, 6), generator.choice([0, 0, 0, *range(12)])) for _ in range(400)]
+    rows = [(i, " ".join([*words, f"#{entity}" if entity else ""])) for i, (words, entity) in enumerate(texts)]
+    with_term, with_entity = Counter(word for words, _ in texts for word in set(words)), Counter(n for _, n in texts)
+    expected = {}
+    for (entity, word), n in Counter((entity, word) for words, entity in texts for word in set(words) if entity).items():
+        disclosure = math.log(400 * n / with_entity[entity] / with_term[word]) / math.log(400 / with_entity[entity])
+        if disclosure >= 0.3:
+            expected[word] = max(disclosure, expected.get(word, 0))
+    found = revealing_terms(documents_of(spark, rows), Policy([Detector("case", "#[0-9]+")], max_disclosure=0.3))
+    assert dict(found.where("term RLIKE '^[a-z]+$'").collect()) == pytest.approx(expected)
+
+
+def test_planted_names_that_recur_elsewhere_are_redacted_there_and_little_else_is(spark):
+    generator = random.Random(3)
+
+    def sentences():
+        return " ".join(f"{made_up_text(generator, 10).capitalize()}." for _ in range(3))
+
+    names = [f"Mo{''.join(generator.choices('cdfgjpqwxy', k=8))}" for _ in range(100)]
+    contacts = [f"{sentences()} Write to {name} at n{i}@example.com" for i, name in enumerate(names)]
+    stories = [f"{name} was treated for scurvy. {sentences()}" for name in names for _ in range(generator.randint(1, 4))]
+    texts = [*contacts, *stories, *(sentences() for _ in range(4700))]
+    result = dict(sanitize(documents_of(spark, enumerate(texts))).select("doc_id", "sanitized").collect())
+    assert not any(name in " ".join(result.values()) for name in names)
+    assert sum(result[i] != texts[i] for i in range(len(texts) - 4700, len(texts))) < 4700 / 100
 
 
 def test_only_whole_words_within_the_window_occur_with_an_entity(spark):
