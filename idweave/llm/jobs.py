@@ -25,7 +25,7 @@ from idweave.llm.near_dedup import find_near_copies
 from idweave.llm.packing import Packed, pack
 from idweave.llm.sanitization import TERM_KIND, Policy, sanitize
 from idweave.llm.secret_scan import common_words, find_candidates, scan_secrets, train_filter
-from idweave.llm.shards import write_shards
+from idweave.llm.shards import require_reachable, write_shards
 from idweave.llm.subwords import SubwordClassifier
 from idweave.llm.token_counts import count_tokens
 from idweave.llm.toxicity import toxicity_measures, train_toxicity
@@ -94,8 +94,9 @@ def training_shards(
     epoch: int = 0,
 ) -> DataFrame:
     """Pack the documents and save them under ``shards`` in the shuffled order of ``epoch``; gives their index."""
-    packed = _packed(spark, data_dir, end_id, length, tokenizer_path)
-    return write_shards(packed, f"{out_dir or new_folder(spark, 'training')}/shards", key=f"epoch {epoch}")
+    folder = f"{out_dir or new_folder(spark, 'training')}/shards"
+    require_reachable(spark, folder)
+    return write_shards(_packed(spark, data_dir, end_id, length, tokenizer_path), folder, key=f"epoch {epoch}")
 
 
 def secret_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Token ids as binary shards in training order, so that a trainer only ever reads forward.
 
     shard-00000000.bin ...   sequences of equal length, back to back, as little-endian unsigned ids
-    index/                   Parquet: where each sequence lies, its checksum and its document boundaries
+    index/                   Parquet, by wave: where each sequence lies, its checksum and its document boundaries
+    plan/                    what is being written, so that a stopped job can go on with the same
     manifest.json            the ``Layout``; written last, so a folder without it is unfinished
 
 A keyed permutation gives each sequence its slot, and each shard holds a range of slots. A slot's file and byte
@@ -28,10 +29,14 @@ from idweave.llm.batches import as_list
 from idweave.llm.cluster import freeing_shuffles, ship_library
 from idweave.llm.feistel import Permutation
 from idweave.llm.packing import Packed
+from idweave.sources import datasets
 from idweave.sources.files import find, full_uri, write_json
 
 _SEQUENCES_AT_A_TIME = 1024
 
+# Hadoop's names for file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _INDEX = pa.schema(
     {
         "slot": pa.int64(),
@@ -79,6 +84,18 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI of Spark's as PyArrow spells it."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def require_reachable(spark: SparkSession, folder: str) -> None:
+    """Fail now, and not once a whole corpus is tokenized, if PyArrow cannot reach ``folder``."""
+    system, path = FileSystem.from_uri(arrow_uri(full_uri(spark, folder)))
+    system.get_file_info(path)
+
+
 def write_shards(
     packed: Packed, folder: str, key: str, sequences_per_shard: int = 8192, pad_id: int = 0, n_waves: int = 2
 ) -> DataFrame:
@@ -90,15 +107,19 @@ def write_shards(
     with ``pad_id``. Without sequences there are no shards, but still a manifest and an empty index.
 
     The shards are written in ``n_waves`` ranges, so the executors' disks hold only that part of the shuffle at a time.
+    Called again after a stop, it keeps the finished waves, provided that the sequences and settings are the same.
     """
     spark = packed.pieces.sparkSession
-    if find(spark, folder, "*"):
+    present = find(spark, folder, "*")
+    if present and ("manifest.json" in present or "plan" not in present):
         raise FileExistsError(f"{folder} is not empty")
     ship_library(spark)
     layout = Layout(
         packed.n_sequences, packed.n_tokens, packed.length, packed.id_type.str, pad_id, sequences_per_shard, key
     )
-    order, uri = Permutation(layout.n_sequences, key), full_uri(spark, folder)
+    order, uri = Permutation(layout.n_sequences, key), arrow_uri(full_uri(spark, folder))
+    places = packed.pieces.agg(F.bit_xor(F.xxhash64("doc_id", "start", "sequence_id", "offset"))).first()[0]
+    datasets.pin_settings(spark, folder, asdict(layout) | {"n_waves": n_waves, "places": places}, "plan")
 
     @F.arrow_udf("long")
     def slot_of(sequence_ids: pa.Array) -> pa.Array:
@@ -109,12 +130,14 @@ def write_shards(
     shard = F.expr(f"slot DIV {sequences_per_shard}")
     per_wave = max(1, -(-layout.n_shards // n_waves))
     for first in range(0, max(1, layout.n_shards), per_wave):
+        if datasets.is_saved(spark, wave_index := f"{folder}/index/from-{first:08d}"):
+            continue
         # Slots have no gaps, so the ranges are known exactly and need not be found by sampling.
         wave = pieces.where(shard.between(first, first + per_wave - 1))
         ranged = wave.repartitionById(per_wave, (shard - first).cast("int")).sortWithinPartitions("slot", "offset")
         index = ranged.mapInArrow(lambda batches: _write_range(batches, uri, layout), from_arrow_schema(_INDEX))
         with freeing_shuffles(spark):
-            index.write.mode("append").parquet(f"{folder}/index")
+            datasets.save(index, wave_index)
     write_json(spark, f"{folder}/manifest.json", asdict(layout))
     return read_index(spark, folder)
 
@@ -152,12 +175,13 @@ def _write_sequences(pieces: Iterable[tuple], file: pa.NativeFile, layout: Layou
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of a folder of shards."""
-    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
+    waves = datasets.current_versions(spark, f"{folder}/index")
+    return spark.read.schema(from_arrow_schema(_INDEX)).parquet(*waves.values())
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order from ``first_slot`` on, for a trainer; ``folder`` is a URI or a full path."""
-    system, path = FileSystem.from_uri(folder)
+    system, path = FileSystem.from_uri(arrow_uri(folder))
     with system.open_input_stream(f"{path}/manifest.json") as manifest:
         layout = Layout(**json.loads(manifest.read()))
     first_shard, offset = layout.locate(first_slot)
