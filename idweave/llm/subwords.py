@@ -139,12 +139,14 @@ class SubwordClassifier:
 
         sign, embeddings = np.array([-1.0, 1.0]), self.embeddings[rows]
         direction = self.output @ sign
-        totals = np.bincount(text_of, np.bincount(word_of, (embeddings @ direction)[row_of])[codes], n_texts)
+        # Unlike matrix products, einsum starts no threads, which would only spin between such small steps.
+        row_margins = np.einsum("rd,d", embeddings, direction)
+        totals = np.bincount(text_of, np.bincount(word_of, row_margins[row_of])[codes], n_texts)
         margins = totals / sizes + self.bias @ sign
         loss = batch.weights @ np.logaddexp(0, -margins * sign[batch.labels])
         errors = (_class_one(margins) - batch.labels) * batch.weights
         by_row = np.bincount(row_of, np.bincount(codes, (errors / sizes)[text_of])[word_of])
-        of_output = np.outer(by_row @ embeddings, sign)
+        of_output = np.outer(np.einsum("r,rd", by_row, embeddings), sign)
         return Gradients(loss, rows, np.outer(by_row, direction), of_output, errors.sum() * sign)
 
 
@@ -180,7 +182,7 @@ def fit(
         of_output += np.square(slope.output)
         of_bias += np.square(slope.bias)
         steps = _EMBEDDING_STEP * paces[slope.rows] / np.sqrt(by_row[slope.rows])
-        steps *= slope.loss / (slope.loss + steps @ squares + 1e-30)
+        steps *= slope.loss / (slope.loss + np.sum(steps * squares) + 1e-30)
         embeddings[slope.rows] -= steps[:, None] * slope.embeddings
         output -= _OUTPUT_STEP * slope.output / np.sqrt(of_output)
         bias -= _BIAS_STEP * slope.bias / np.sqrt(of_bias)
