@@ -73,7 +73,7 @@ def _numerals(id_bits: int) -> pa.Array:
 
 @dataclass(frozen=True)
 class Alignments:
-    """``table`` has a unique ``row``, ``doc_id``, the packed ``a_ids`` and ``b_ids``, and the ``steps`` of its links."""
+    """``table`` has a unique ``row``, ``doc_id``, the packed ``a_ids`` and ``b_ids``, and its links' ``steps``."""
 
     table: DataFrame
     id_types: tuple[np.dtype, np.dtype]
@@ -193,7 +193,7 @@ def _parents(level: DataFrame, tokenizers: Sequence[Broadcast], fan_in: int) ->
 
 
 def pair_counts(alignments: Alignments) -> DataFrame:
-    """Each linked ``a_id`` and ``b_id``, with the ``n_documents`` that link them and ``is_best``: none of A's has more."""
+    """Each linked ``a_id`` and ``b_id``, their ``n_documents``, and ``is_best``: that ``a_id`` has no higher."""
     id_types = alignments.id_types
 
     def tally(aligned: AlignedBatch) -> pa.RecordBatch:
@@ -243,7 +243,7 @@ def rate_links(alignments: Alignments, counts: DataFrame, max_broadcast: int = 2
 
 
 def _rate(aligned: AlignedBatch, pairs: np.ndarray, n_documents: np.ndarray, is_best: np.ndarray) -> dict:
-    """The figures of ``rate_links`` over the sorted common ``pairs``, which end with a filler, and the ``rare`` links."""
+    """The figures of ``rate_links`` over the common ``pairs``, sorted and then a filler; and the ``rare`` links."""
     links = aligned.links()
     distinct = links.dictionary.to_numpy()
     rows, codes, frequencies = count_pairs(owners(aligned.bounds), links.indices.to_numpy())

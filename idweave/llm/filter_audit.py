@@ -100,7 +100,7 @@ def posting_lists(verdicts: DataFrame, names: Sequence[str], ids_per_range: int
 
 
 def survivor_counts(lists: DataFrame, filters: Sequence[str], cohorts: Sequence[str] = ()) -> DataFrame:
-    """From ``posting_lists``, per ``part`` and set of filters: the ``n_documents``, and those of each cohort, that pass.
+    """From ``posting_lists``, per ``part`` and set of filters: the ``n_documents`` that pass, also by cohort.
 
     The set is ``applied``, in which bit i stands for ``filters[i]``.
     """

@@ -115,11 +115,12 @@ def jaccard_join(
         added.append(F.expr("IF(n_shingles > 0, n_rows - 1 + coalesce(n_links, 0), 0) AS n_links"))
     by_text = nodes.select("text_sha256", "n_shingles", "n_rows").join(named.drop("n_rows"), "text_sha256", "left")
     rows = documents.select("doc_id", text_digest("text").alias("text_sha256"))
-    return lookup(rows, checkpoint(by_text), ["text_sha256"], counted_in="n_rows").select("doc_id", "n_shingles", *added)
+    marked = lookup(rows, checkpoint(by_text), ["text_sha256"], counted_in="n_rows")
+    return marked.select("doc_id", "n_shingles", *added)
 
 
 def _hashed(texts: DataFrame, method: Jaccard, share: float = 1.0) -> DataFrame:
-    """In place of each ``text``: ``n_shingles``, and those of their ``hashes`` that lie in this share of all numbers."""
+    """In place of each ``text``: ``n_shingles``, and those of their ``hashes`` in the lowest ``share`` of all."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
     def hashes_of(text: bytes) -> tuple[int, np.ndarray]:

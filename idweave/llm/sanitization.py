@@ -77,7 +77,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each revealing ``term`` of the corpus, some with the ``NAME_MARK``, and its highest ``disclosure`` of an entity."""
+    """Each revealing ``term`` of the corpus, some with the ``NAME_MARK``, and its highest ``disclosure``."""
     texts = _texts(documents)
     mentions = checkpoint(_mentions(texts, policy))
     in_documents = F.count_distinct("row").alias("n_documents"), F.count_distinct("text_hash").alias("n_texts")
@@ -96,8 +96,8 @@ def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFram
     information = F.log(documents.count() / F.col("n_entity"))
     disclosure = F.try_divide(information + F.log(F.col("n_documents") / F.col("count")), information)
     measured = lookup(checkpoint(together), anywhere, ["term"]).withColumn("disclosure", disclosure)
-    everywhere, as_name = (F.col("disclosure") >= limit for limit in (policy.max_disclosure, policy.max_name_disclosure))
-    revealing = measured.where(everywhere | (as_name & F.col("is_name")))
+    everywhere = F.col("disclosure") >= policy.max_disclosure
+    revealing = measured.where(everywhere | (F.col("is_name") & (F.col("disclosure") >= policy.max_name_disclosure)))
     highest = revealing.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
     return highest.withColumn("term", F.concat(F.when(everywhere, "").otherwise(NAME_MARK), "term"))
 

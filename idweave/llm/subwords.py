@@ -81,7 +81,7 @@ class Gradients(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Scorer:
-    """A classifier as tasks need it. The logits are linear in the mean, so each bucket is reduced to its ``margins``."""
+    """A classifier as tasks need it. The logits are linear in the mean, so a bucket needs only its margin."""
 
     subwords: Subwords
     margins: np.ndarray
@@ -109,7 +109,7 @@ class Scorer:
 
 @dataclass(frozen=True, eq=False)
 class SubwordClassifier:
-    """``embeddings`` for the sorted ``buckets`` seen in training, all others being zero, and a softmax of two classes."""
+    """``embeddings`` for the sorted ``buckets`` seen in training, all others being zero, and a two-class softmax."""
 
     subwords: Subwords
     buckets: np.ndarray

@@ -73,8 +73,8 @@ def with_digests(rows):
 
 def awkward_texts(count):
     generator = random.Random(5)
-    parts = [*"     \n\n\t\r.,'-1é日😀\x00\x7f\u00a0\u2003\u0085\ufffd", "'s", "<|endoftext|>", "<s>", "<unk>", "<0x0A>"]
-    parts += ["the", "Internationalization", "zuvoshaliraon", "x" * 40, "2024"]
+    parts = [*"     \n\n\t\r.,'-1é日😀\x00\x7f\u00a0\u2003\u0085\ufffd", "'s", "<|endoftext|>", "<s>"]
+    parts += ["<unk>", "<0x0A>", "the", "Internationalization", "zuvoshaliraon", "x" * 40, "2024"]
     texts = ["".join(generator.choices(parts, k=generator.randrange(40))) for _ in range(count)]
     return [*texts, "SentencePiece reads \u2581 as a space, so this text is not spelled back", "x" * 5000 + " y z", " "]
 

@@ -109,8 +109,8 @@ def test_disclosure_on_a_random_corpus_is_that_of_a_plain_count(spark):
     texts = [(made_up_words(generator, 6), generator.choice([0, 0, 0, *range(12)])) for _ in range(400)]
     rows = [(i, " ".join([*words, f"#{entity}" if entity else ""])) for i, (words, entity) in enumerate(texts)]
     with_term, with_entity = Counter(word for words, _ in texts for word in set(words)), Counter(n for _, n in texts)
-    expected = {}
-    for (entity, word), n in Counter((entity, word) for words, entity in texts for word in set(words) if entity).items():
+    together, expected = Counter((entity, word) for words, entity in texts for word in set(words) if entity), {}
+    for (entity, word), n in together.items():
         disclosure = math.log(400 * n / with_entity[entity] / with_term[word]) / math.log(400 / with_entity[entity])
         if disclosure >= 0.3:
             expected[word] = max(disclosure, expected.get(word, 0))
@@ -126,7 +126,7 @@ def test_planted_names_that_recur_elsewhere_are_redacted_there_and_little_else_i
 
     names = [f"Mo{''.join(generator.choices('cdfgjpqwxy', k=8))}" for _ in range(100)]
     contacts = [f"{sentences()} Write to {name} at n{i}@example.com" for i, name in enumerate(names)]
-    stories = [f"{name} was treated for scurvy. {sentences()}" for name in names for _ in range(generator.randint(1, 4))]
+    stories = [f"{name} had scurvy. {sentences()}" for name in names for _ in range(generator.randint(1, 4))]
     texts = [*contacts, *stories, *(sentences() for _ in range(4700))]
     result = dict(sanitize(documents_of(spark, enumerate(texts))).select("doc_id", "sanitized").collect())
     assert not any(name in " ".join(result.values()) for name in names)
