@@ -33,7 +33,7 @@ def standard_birth_date(text: Column, as_of: date = AS_OF_DATE) -> Column:
 
 
 def are_reconcilable(a: Column, b: Column) -> Column:
-    """Whether two birth dates could be one person's: either is unknown, one part differs, or day and month are swapped."""
+    """Whether two birth dates could be one person's: one is unknown, one part differs, or day and month swap."""
     placeholder = date_literal(DEFAULT_BIRTH_DATE)
     is_unknown = a.isNull() | b.isNull() | (a == placeholder) | (b == placeholder)
     n_equal = sum((part(a) == part(b)).cast("int") for part in (F.year, F.month, F.day))

@@ -134,7 +134,7 @@ class Blocks:
 
     @property
     def is_crowded(self) -> bool:
-        """Whether to ``split_crowded``. Under several keys a record lies in several blocks; take those ``key_by_key``."""
+        """Whether to ``split_crowded``. The blocks of several keys overlap, so take those ``key_by_key``."""
         return len(self.keys) == 1 and self.has_crowds
 
     def key_by_key(self) -> Iterator[tuple["Blocks", Column]]:

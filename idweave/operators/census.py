@@ -180,7 +180,7 @@ def _with_frequent(profiles: Blocks, bits: dict[str, int]) -> Blocks:
 
 
 def shared_subsets(profiles: Blocks, bits: dict[str, int], by: Sequence[str] = ()) -> DataFrame:
-    """Subsets (``bits``) of frequent values: the ``shared`` values, and the ``size`` of a group on a ``side`` with them.
+    """Subsets (``bits``) of frequent values: the ``shared`` values, and a group's ``side`` and ``size``.
 
     Subsets are built a few fields at a time, in the order of ``bits``. One that no pair shares is not extended, since
     no pair shares a larger one either (Agrawal and Srikant, 1994). Groups are kept apart by the columns ``by``.

@@ -84,7 +84,7 @@ class Resolver:
         return per_member.select("member", "best.match", "best.score", *counts)
 
     def offers(self, records: RecordSet, known: RecordSet, counted: bool) -> DataFrame:
-        """Rows of a ``member``, the ``best`` offer of some of its accepted pairs and, if ``counted``, ``n_accepted``."""
+        """Rows of a ``member``, the ``best`` of some of its accepted pairs and, if ``counted``, ``n_accepted``."""
         blocks = self._blocks(records, known)
         if not blocks.has_crowds:
             return pair_offers(self.rule.matches(blocks))
@@ -166,8 +166,8 @@ class Resolver:
         """
         links = checkpoint(links)
         fresh = self.new_people(unlinked_records(new, links)).withColumnRenamed("neg_pid", "fresh_pid")
-        status = F.expr("CASE WHEN fresh_pid IS NULL THEN 'linked' WHEN group_size > 1 THEN 'grouped' ELSE 'single' END")
-        decided = {"neg_pid": F.coalesce("neg_pid", "fresh_pid"), "status": status}
+        status = "CASE WHEN fresh_pid IS NULL THEN 'linked' WHEN group_size > 1 THEN 'grouped' ELSE 'single' END"
+        decided = {"neg_pid": F.coalesce("neg_pid", "fresh_pid"), "status": F.expr(status)}
         return links.join(fresh, "row_id", "left").withColumns(decided).drop("fresh_pid", "group_size")
 
     def assign_people(self, new: RecordSet, known: RecordSet) -> DataFrame:

@@ -129,7 +129,8 @@ def overlapping_pairs(blocks: Blocks, field: str, similarity: float) -> DataFram
 
         def prefixes(words: DataFrame, least_shared: float) -> DataFrame:
             rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
-            texts = lookup(words, counts, [*block, "word"], counted_in="count").groupBy(*block, "text").agg(rarest_first)
+            counted = lookup(words, counts, [*block, "word"], counted_in="count")
+            texts = counted.groupBy(*block, "text").agg(rarest_first)
             prefix = f"slice(words, 1, {_most_edits('size(words)', least_shared)} + 1)"
             return checkpoint(texts.selectExpr(*block, "text", "size(words) AS size", f"explode({prefix}) AS word"))
 

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from idweave.functions.dates import AS_OF_DATE, utc_date, utc_midnight
 from idweave.operators import feeds
-from idweave.operators.copies import RecordSet
-from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
-from idweave.operators.probing import StoreResolver
+from idweave.operators.matching import DEFAULT_THRESHOLD
 from idweave.operators.resolution import with_people
-from idweave.operators.weights import AgreementRates
+from idweave.plans.linkage import link_to_store
 from idweave.runtime import checkpoint, concurrently, new_folder
 from idweave.schema import require_columns
 from idweave.sources import datasets
-from idweave.sources.prepared_store import PreparedStore
+from idweave.sources.prepared_store import PreparedStore, ValueDictionary
 from idweave.sources.tables import read_feed
 
 _DELIVERY_COLUMNS = (*feeds.NEW_FEED_COLUMNS, "received_at")
@@ -86,20 +84,20 @@ def _last_days(feed: DataFrame, n_days: int) -> list[date]:
 
 def _link_and_store(taken: DataFrame, store: PreparedStore, threshold: float) -> tuple[PreparedStore, DataFrame]:
     """One run: the store with the taken records in it, and what became of each delivery."""
-    new = RecordSet.of(taken)
-    n_distinct, known, replaced = concurrently(
-        taken.sparkSession,
-        lambda: store.values.distinct_counts(taken),
-        lambda: store.records.partners(new),
-        lambda: store.records.under_ids(taken),
-    )
-    resolver = StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold))
-    linked = checkpoint(with_people(taken, resolver.with_new_people(resolver.links(new, known), new)))
 
-    deliveries = linked.selectExpr("row_id", "neg_pid", "status", "score AS weight", "received_at").distinct()
+    def link() -> DataFrame:
+        return checkpoint(with_people(taken, checkpoint(link_to_store(taken, store, threshold))))
+
+    def count_values() -> tuple[DataFrame, ValueDictionary]:
+        removed = store.records.under_ids(taken)
+        return removed, store.values.add(taken, removed)
+
+    linked, (replaced, values) = concurrently(taken.sparkSession, link, count_values)
+    decision = ["row_id", "neg_pid", "status", "weight"]
+    deliveries = linked.withColumnRenamed("score", "weight").select(*decision, "n_values", "received_at").distinct()
     outcomes = deliveries.join(replaced.groupBy("row_id").agg(F.sum("copies").alias("n_replaced")), "row_id", "left")
-    totals = "coalesce(n_replaced, 0) AS n_replaced", f"{sum(n_distinct.values())}L AS n_values"
-    return store.add(linked, replaced), outcomes.selectExpr(*deliveries.columns[:-1], *totals, "received_at")
+    outcomes = outcomes.selectExpr(*decision, "coalesce(n_replaced, 0) AS n_replaced", "n_values", "received_at")
+    return PreparedStore(store.records.add(linked, replaced), values), outcomes
 
 
 def daily_linkage_runs(

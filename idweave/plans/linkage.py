@@ -184,12 +184,17 @@ def results_store(path: str) -> LayeredTable:
     return LayeredTable(path, schema, ["row_id"], is_seeded=True)
 
 
-def _assign_by_store(records: DataFrame, prepared: PreparedStore, threshold: float) -> DataFrame:
-    """``Resolver.assign_people`` for prepared new records, with weights from them and the store together."""
+def link_to_store(records: DataFrame, prepared: PreparedStore, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """``Resolver.with_new_people`` for prepared new records and a prepared store.
+
+    Weights come from both together; the added ``n_values`` is the sum of their link fields' distinct values.
+    """
     new = RecordSet.of(records)
     steps = partial(prepared.values.distinct_counts, records), partial(prepared.records.partners, new)
     n_distinct, known = concurrently(records.sparkSession, *steps)
-    return StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold)).assign_people(new, known)
+    resolver = StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold))
+    assigned = resolver.with_new_people(resolver.links(new, known), new)
+    return assigned.withColumn("n_values", F.lit(sum(n_distinct.values())).cast("long"))
 
 
 def merge_into_existing(
@@ -225,7 +230,7 @@ def merge_into_existing(
         lambda: PreparedStore.open(spark, f"{table.path}/prepared", n_merges, seed, as_of),
         seeded,
     )
-    assign = partial(_assign_by_store, records, prepared, threshold)
+    assign = partial(link_to_store, records, prepared, threshold)
     assigned = datasets.save_once(spark, f"{out_dir}/assignments", assign)
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
     incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))
@@ -235,6 +240,7 @@ def merge_into_existing(
     rewritten = changed if n_merges else checkpoint(store.with_repeated_ids(changed.drop("outcome"), seed, before))
     steps = partial(linkable_records, rewritten, as_of), partial(prepared.records.under_ids, rewritten)
     prepared.add(*concurrently(spark, *steps))
+    datasets.save_once(spark, f"{out_dir}/linked_new", lambda: with_people(records, assigned).select(records.columns))
     table.add(changed, n_merges + 1)
 
     outcomes = broadcast_if_small(changed.select("row_id", "outcome"), changed.count(), row_bytes=128)

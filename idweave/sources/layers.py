@@ -64,7 +64,7 @@ class LayeredTable:
         return self._combined([self.entries(spark, before, matching)])
 
     def entries(self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, but the rows as the layers hold them: none is replaced or combined, and so none is shuffled."""
+        """Like ``read``, but the rows as the layers hold them: none is replaced, combined or shuffled."""
         if matching is None:
             return self._scan(spark, *self._folders(spark, before))
         return reduce(DataFrame.union, self._layers(spark, before, matching) or [self._scan(spark)])

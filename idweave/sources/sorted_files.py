@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from idweave.runtime import broadcast_if_small
 from idweave.tuning import Tuning
 
-_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 200, "parquet.dictionary.page.size": 32 << 10}
+_LAYOUT = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.row.count.limit": 200,
+    "parquet.dictionary.page.size": 32 << 10,
+}
 
 # Reading a row group's dictionary once for every key sought would cost more than it saves.
 READ_OPTIONS = {"parquet.filter.dictionary.enabled": False}

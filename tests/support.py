@@ -61,5 +61,6 @@ def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
     totals = Counter()
     for stage in finished_stages():
         if stage.stageId() > last:
-            totals.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
+            totals.update(read=stage.inputRecords(), written=stage.outputRecords())
+            totals.update(shuffled=stage.shuffleWriteRecords())
     return totals

@@ -43,7 +43,8 @@ def run_in_python(data_dir, batches):
         assigned, n_stored = brute_force.assign_people(taken, store, score), Counter(row["row_id"] for row in store)
         for row_id, (person, status) in assigned.items():
             decision = {"run_date": day, "row_id": row_id, "neg_pid": person, "status": status}
-            yield decision | {"weight": best.get(row_id) or None, "n_replaced": n_stored[row_id], "n_values": sum(counts)}
+            decision["weight"] = best.get(row_id) or None
+            yield decision | {"n_replaced": n_stored[row_id], "n_values": sum(counts)}
         store = [record for record in store if record["row_id"] not in assigned]
         store += [record | {"neg_pid": assigned[record["row_id"]][0]} for record in taken]
 
@@ -70,7 +71,8 @@ def test_stops_at_any_step_leave_store_and_counts_in_step(spark, odd_dir, tmp_pa
         with stopped_before_finishing(step):
             daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=9)
     expected = expected_runs(odd_dir, 9)
-    assert max(Counter(row["row_id"] for row in expected).values()) > 1 and max(row["n_replaced"] for row in expected) > 1
+    assert max(Counter(row["row_id"] for row in expected).values()) > 1
+    assert max(row["n_replaced"] for row in expected) > 1
     assert_same_rows(daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=9), expected)
     assert_same_rows(daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=9), expected)
     attempts = [int(folder[-1]) for folder in datasets.current_versions(spark, f"{tmp_path}/runs").values()]
@@ -120,7 +122,7 @@ def test_a_second_merge_equals_a_full_run_over_the_store_that_the_first_left(spa
     next_dir = made_up.write_tables(tmp_path / "tables", {"new_labs": later})
     expected = linkage.run_linkage(read_table(spark, next_dir, "new_labs"), results.read(spark), f"{tmp_path}/full")
     linkage.merge_into_existing(spark, next_dir, f"{tmp_path}/second", results.path)
-    assert_same_rows(datasets.load(spark, f"{tmp_path}/second/assignments"), expected)
+    assert_same_rows(datasets.load(spark, f"{tmp_path}/second/assignments").select(expected.columns), expected)
 
     prepared, afresh = PreparedStore.open(spark, f"{results.path}/prepared", 2), linkable_records(results.read(spark))
     held = prepared.records.read()

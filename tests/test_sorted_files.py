@@ -30,7 +30,7 @@ def test_pushed_broadcast_and_shuffled_keys_find_the_same_rows(spark, tmp_path,
         return physical_plan(found)
 
     tune(bytes_per_lookup=1)
-    assert "Join" not in plan_of_search([None, *KEYS[kind][::2]]) + plan_of_search(KEYS[kind][1::2]) + plan_of_search([])
+    assert not any("Join" in plan_of_search(sought) for sought in ([None, *KEYS[kind][::2]], KEYS[kind][1::2], []))
     tune(bytes_per_lookup=10**9)
     assert "BroadcastHashJoin" in plan_of_search([None, *KEYS[kind][::2]])
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
