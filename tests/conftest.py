@@ -19,6 +19,7 @@ TINY_TUNING = {
     "worth_narrowing": 0,
     "worth_tabulating": 0,
     "edges_at_a_time": 200,
+    "bytes_per_lookup": 1,
 }
 
 

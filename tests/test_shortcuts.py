@@ -20,6 +20,8 @@ WITH_SHORTCUTS = [
     people.person_group_conflicts,
     handover.resume_from_saved_inputs,
     review.review_audit,
+    linking.stream_dedup_pairs,
+    linking.stream_link_to_existing,
     linking.stream_person_groups,
 ]
 
