@@ -29,7 +29,7 @@ _KEYS_PER_SCAN, _MAX_SCANS = 1024, 16
 # Spark hands Parquet a longer list as a whole, and pages are then skipped only by its two ends.
 _KEYS_PER_LIST = 10
 
-_KEY_BYTES = {"string": 128, "bigint": 32, "date": 32}
+_TEXT_KEY_BYTES, _OTHER_KEY_BYTES = 128, 32
 
 
 def write_sorted(rows: DataFrame, folder: str, key: str) -> None:
@@ -39,7 +39,7 @@ def write_sorted(rows: DataFrame, folder: str, key: str) -> None:
 
 
 class SoughtKeys:
-    """The values, null among them, that a table has in the short text, long or date column ``key``."""
+    """The values, null among them, that a table has in the short text, integer or date column ``key``."""
 
     def __init__(self, table: DataFrame, key: str) -> None:
         self._key, self._values = key, table.select(F.col(key).alias("_sought")).distinct()
@@ -54,7 +54,8 @@ class SoughtKeys:
         affordable = n_bytes / max(1, Tuning.of(scan.sparkSession).bytes_per_lookup)
         if self._count <= min(affordable, _KEYS_PER_SCAN * _MAX_SCANS):
             return reduce(DataFrame.union, map(scan.where, self._filters))
-        values = broadcast_if_small(self._values, self._count, _KEY_BYTES[self._kind])
+        key_bytes = _TEXT_KEY_BYTES if self._kind == "string" else _OTHER_KEY_BYTES
+        values = broadcast_if_small(self._values, self._count, key_bytes)
         return scan.join(values, F.col(self._key).eqNullSafe(F.col("_sought")), "left_semi")
 
     @cached_property

@@ -155,3 +155,13 @@ def test_a_crowded_or_a_large_batch_gets_the_same_links(linkage_inputs, tune, mo
     tune(crowded_above=12)
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     assert_same_rows(StoreResolver(rule, more_keys=more_keys).links(new, known_people(store.read())), expected)
+
+
+def test_a_batch_of_several_broadcasts_still_leaves_the_store_in_place(linkage_inputs, monkeypatch):
+    rule, new, store = linkage_inputs
+    new = RecordSet(new.records.where("dob IS DISTINCT FROM DATE '1900-01-01'"))
+    expected = rows_of(Resolver(rule).links(new, known_people(store.read())))
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 40_000)
+    monkeypatch.delattr(Resolver, "offers")
+    assert not runtime.fits_broadcast(new.records.count(), row_bytes=18 * 16)
+    assert_same_rows(StoreResolver(rule).links(new, known_people(store.read())), expected)
