@@ -41,6 +41,18 @@ def are_reconcilable(a: Column, b: Column) -> Column:
     return is_unknown | (n_equal >= 2) | is_swapped
 
 
+def date_conflict(a: Column, b: Column) -> Column:
+    """What sets two different but reconcilable birth dates apart."""
+    return (
+        F.when(a.isNull() | b.isNull(), "missing")
+        .when(date_literal(DEFAULT_BIRTH_DATE).isin(a, b), "placeholder")
+        .when(F.year(a) != F.year(b), "year")
+        .when(F.day(a) == F.day(b), "month")
+        .when(F.month(a) == F.month(b), "day")
+        .otherwise("swapped")
+    )
+
+
 def date_literal(day: date) -> Column:
     """A constant date that reaches Spark as text, untouched by any time zone."""
     return F.lit(day.isoformat()).cast("date")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idweave.functions.dates import AS_OF_DATE, date_literal
+from idweave.functions.dates import AS_OF_DATE, are_reconcilable, date_conflict, date_literal
 from idweave.operators.blocking import BIRTH_DATE_KEY
 from idweave.operators.copies import RecordSet
 from idweave.operators.fallback import FALLBACK_KEYS, FallbackRule
@@ -62,6 +62,30 @@ def link_across_birth_dates(
     return assigned.selectExpr("row_id", "neg_pid", "status", "existing_row_id", "score AS weight")
 
 
+def birth_date_conflicts(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The new results whose best match has another birth date, as a list for their senders to check.
+
+    One row per sender, result without a match of its own date, and differing pair of a date that it reports and a date
+    that its match has. ``conflict`` is ``missing``, ``placeholder``, ``year``, ``month``, ``day`` or ``swapped``.
+    """
+    deliveries, known = concurrently(
+        spark,
+        lambda: checkpoint(inputs.new_records(spark, data_dir, keep=["sending_facility"])),
+        lambda: known_people(inputs.existing_records(spark, data_dir)).checkpointed(),
+    )
+    new = RecordSet.of(deliveries)
+    rule = WeightRule.from_records(new.records, known.records, threshold=threshold)
+    rest = unlinked_records(new, checkpoint(Resolver(rule).links(new, known)))
+    recovered = StoreResolver.on_keys(FallbackRule.like(rule), FALLBACK_KEYS).links(rest, known)
+
+    reported = deliveries.selectExpr("sending_facility", "row_id", "dob AS reported_dob").distinct()
+    stored = known.records.selectExpr("member.row_id AS existing_row_id", "dob AS stored_dob").distinct()
+    dates = F.col("reported_dob"), F.col("stored_dob")
+    pairs = recovered.join(reported, "row_id").join(stored, "existing_row_id")
+    differing = pairs.where(are_reconcilable(*dates) & ~F.equal_null(*dates))
+    return differing.select(*reported.columns, *stored.columns, date_conflict(*dates).alias("conflict"))
+
+
 def regroup(records: RecordSet, rule: WeightRule) -> DataFrame:
     """``Resolver.groups`` under pairs of one real birth date and fallback pairs. The placeholder is no block."""
     dated = RecordSet(records.records.where(F.col("dob") != date_literal(DEFAULT_BIRTH_DATE)), records.fields)
@@ -100,4 +124,4 @@ def rebuild_person_ids(
     return datasets.save(changes, f"{out_dir}/person_id_changes").drop("new_pid")
 
 
-JOBS = (link_across_birth_dates, rebuild_person_ids)
+JOBS = (link_across_birth_dates, birth_date_conflicts, rebuild_person_ids)

@@ -1,6 +1,6 @@
 """DuckDB SQL for linkage beyond the birth date, from all pairs that share a key."""
 
-from idweave.plans.inputs_sql import EXISTING_RECORDS, FIELDS, WEIGHT, closure, distinct_counts
+from idweave.plans.inputs_sql import EXISTING_RECORDS, FIELDS, ROW_ID, STANDARDIZED_NEW, WEIGHT, closure, distinct_counts
 from idweave.plans.linkage_sql import with_links
 
 _RECONCILABLE = """(
@@ -29,11 +29,24 @@ def _groups(records: str, same_date: str) -> str:
     return f"({closure(f'SELECT row_id FROM {records}', edges)})"
 
 
-PEOPLE_ACROSS_BIRTH_DATES = f"""{with_links(f"(SELECT {FIELDS} FROM arrived UNION ALL SELECT {FIELDS} FROM known)")},
+_WITH_RECOVERED = f"""{with_links(f"(SELECT {FIELDS} FROM arrived UNION ALL SELECT {FIELDS} FROM known)")},
     rest AS MATERIALIZED (SELECT * FROM arrived WHERE row_id IN (SELECT row_id FROM links WHERE neg_pid IS NULL)),
     recovered AS MATERIALIZED (
         SELECT * FROM {_accepted("rest", "known", _FALLBACKS)}
-        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY weight DESC, existing_row_id, neg_pid) = 1),
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY weight DESC, existing_row_id, neg_pid) = 1)"""
+
+BIRTH_DATE_CONFLICTS = f"""{_WITH_RECOVERED}
+    SELECT DISTINCT sending_facility, a.row_id, a.dob AS reported_dob, existing_row_id, b.dob AS stored_dob,
+        CASE WHEN a.dob IS NULL OR b.dob IS NULL THEN 'missing'
+             WHEN least(a.dob, b.dob) = DATE '1900-01-01' THEN 'placeholder'
+             WHEN strftime(a.dob, '%m %d') = strftime(b.dob, '%m %d') THEN 'year'
+             WHEN strftime(a.dob, '%Y %d') = strftime(b.dob, '%Y %d') THEN 'month'
+             WHEN strftime(a.dob, '%Y %m') = strftime(b.dob, '%Y %m') THEN 'day' ELSE 'swapped' END AS conflict
+    FROM (SELECT sending_facility, {ROW_ID} AS row_id, dob FROM ({STANDARDIZED_NEW}) WHERE reason IS NULL) AS a
+    JOIN recovered USING (row_id) JOIN known AS b ON b.row_id = existing_row_id
+    WHERE a.dob IS DISTINCT FROM b.dob AND {_RECONCILABLE}"""
+
+PEOPLE_ACROSS_BIRTH_DATES = f"""{_WITH_RECOVERED},
     unlinked AS MATERIALIZED (SELECT * FROM rest ANTI JOIN recovered USING (row_id))
     SELECT row_id, neg_pid, 'linked' AS status, existing_row_id, weight FROM links WHERE neg_pid IS NOT NULL
     UNION ALL SELECT row_id, neg_pid, 'recovered', existing_row_id, weight FROM recovered

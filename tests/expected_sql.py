@@ -80,6 +80,7 @@ EXPECTED = {
     linkage.sender_link_rates: linkage_sql.SENDER_LINK_RATES,
     linkage.merge_into_existing: linkage_sql.MERGED_STORE,
     recovery.link_across_birth_dates: recovery_sql.PEOPLE_ACROSS_BIRTH_DATES,
+    recovery.birth_date_conflicts: recovery_sql.BIRTH_DATE_CONFLICTS,
     recovery.rebuild_person_ids: recovery_sql.REBUILT_PERSON_IDS,
     backtest.backtest_linkage: backtest_sql.RECOVERED_PERSON_IDS,
     people.link_labs_to_registry: people_sql.REGISTRY_LINKS,
