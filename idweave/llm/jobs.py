@@ -28,6 +28,7 @@ from idweave.llm.secret_scan import common_words, find_candidates, scan_secrets,
 from idweave.llm.shards import require_reachable, write_shards
 from idweave.llm.subwords import SubwordClassifier
 from idweave.llm.token_counts import count_tokens
+from idweave.llm.token_groups import aligned_groups
 from idweave.llm.toxicity import toxicity_measures, train_toxicity
 from idweave.runtime import new_folder
 
@@ -203,6 +204,13 @@ def token_alignments(
     return rate_links(alignments, pair_counts(alignments)).join(checksums, "row").drop("row")
 
 
+def token_groups(
+    spark: SparkSession, data_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
+) -> DataFrame:
+    """Each document as the shortest stretches of bytes that both tokenizers cover with whole tokens, with their ids."""
+    return aligned_groups(read_documents(spark, data_dir), tokenizer_a, tokenizer_b)
+
+
 def token_pair_counts(
     spark: SparkSession, data_dir: str, tokenizer_a: str | None = None, tokenizer_b: str | None = None
 ) -> DataFrame:
@@ -237,6 +245,7 @@ JOBS = (
     toxicity_scores,
     filter_interactions,
     token_alignments,
+    token_groups,
     token_pair_counts,
     similar_documents,
     similar_document_counts,

@@ -3,9 +3,10 @@
 import hashlib
 import random
 import re
+from bisect import bisect
 from collections import Counter
 from functools import cache, reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from idweave.llm.alignment import align_tokens, pair_counts, rate_links
 from idweave.llm.corpus import read_documents
 from idweave.llm.fragments import Aligner, Fragment, Tokens, chunks
 from idweave.llm.jobs import token_alignments
+from idweave.llm.token_groups import aligned_groups
 from idweave.llm.tokenizer import DEFAULT_PIECES_FILE, default_path, load
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, library_tokenizer, made_up_text
 
@@ -101,7 +103,22 @@ def test_a_deep_tree_of_tiny_ranges_and_shuffled_counts_give_the_same(spark, tun
     assert in_any_order(rated.join(spelled.drop("doc_id"), "row").drop("row")) == in_any_order(brute_force(rows))
 
 
+def test_groups_have_the_ids_of_both_tokenizers_and_the_bytes_that_they_cover(spark):
+    def groups_of(text):
+        sides = tokens_of(text or "")
+        ends = [list(accumulate(len(spelling) for _, spelling in side)) for side in sides]
+        for start, end in pairwise([0, *sorted(set(ends[0]) & set(ends[1]))]):
+            runs = (side[bisect(offsets, start) : bisect(offsets, end)] for side, offsets in zip(sides, ends))
+            yield start, end, *([i for i, _ in run] for run in runs)
+
+    rows = [*ODD_ROWS, *enumerate(awkward_texts(60), start=20)]
+    found = aligned_groups(documents_of(spark, rows, clashing=True)).collect()
+    expected = [(doc_id, list(groups_of(text))) for doc_id, text in rows]
+    assert in_any_order((doc_id, list(map(tuple, groups))) for doc_id, groups in found) == in_any_order(expected)
+
+
 def test_an_empty_table(spark):
+    assert aligned_groups(documents_of(spark, [])).count() == 0
     alignments = align_tokens(documents_of(spark, []))
     assert rate_links(alignments, pair_counts(alignments)).count() == 0
 
