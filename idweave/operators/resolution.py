@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key
@@ -52,6 +52,13 @@ def pair_offers(matches: DataFrame) -> DataFrame:
     return matches.select(F.col("member_1").alias("member"), offer("member").alias("best"), F.expr("1L AS n_accepted"))
 
 
+def _two_best_people(offers: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the two ``person`` values with the highest ``score``. Spark trims a hot key before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "person"))
+    per_person = offers.groupBy(key, "person").agg(F.max("score").alias("score"))
+    return per_person.withColumn("place", place).where("place <= 2").drop("place")
+
+
 @dataclass(frozen=True)
 class Resolver:
     """Decides who is who, given a match rule. Records are compared if they share ``block_key`` or one of ``more_keys``.
@@ -154,6 +161,25 @@ class Resolver:
             "member AS row_id", "match.row_id AS existing_row_id", "match.neg_pid", "score", "n_records"
         )
 
+    def leading_people(self, new: RecordSet, known: RecordSet) -> DataFrame:
+        """Up to two rows for each new ``member``: a ``person`` of ``known_people`` and their best accepted ``score``.
+
+        Equal scores go to the smaller person id.
+        """
+        people = RecordSet(known.records.withColumn("member", F.col("member.neg_pid")), known.fields)
+        blocks = self._blocks(new, people)
+        if not blocks.has_crowds:
+            offers = self.rule.matches(blocks).selectExpr("member_1 AS member", "member_2 AS person", "score")
+            return _two_best_people(offers, "member")
+
+        new, people = self._collapsible(blocks, new, people)
+        matches = self.rule.matches(self._profiles(blocks, new, people))
+        matches = checkpoint(matches.selectExpr("profile_1 AS profile", "profile_2", "score"))
+        # All who hold a profile score alike, so only the first two of them can lead.
+        holders = people.memberships.selectExpr("profile AS profile_2", "member AS person", "0 AS score")
+        offers = lookup(matches, _two_best_people(holders, "profile_2").drop("score"), ["profile_2"])
+        return _two_best_people(lookup(new.memberships, _two_best_people(offers, "profile"), ["profile"]), "member")
+
     def new_people(self, unlinked: RecordSet) -> DataFrame:
         """Group results among themselves: ``row_id``, a fresh ``neg_pid`` and ``group_size``."""
         fresh_id = f"'{NEW_PERSON_PREFIX}' || group_id AS neg_pid"

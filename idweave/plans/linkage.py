@@ -18,7 +18,7 @@ from idweave.operators.model_rule import ModelRule
 from idweave.operators.probing import StoreResolver
 from idweave.operators.resolution import Resolver, known_people, unlinked_records, with_people
 from idweave.operators.standardize import with_names
-from idweave.operators.weights import AgreementRates
+from idweave.operators.weights import AgreementRates, rounded
 from idweave.plans import inputs
 from idweave.plans.training import FEATURES, lab_examples
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
@@ -156,6 +156,22 @@ def person_id_merges(spark: SparkSession, data_dir: str, threshold: float = DEFA
     return resolver.merged_person_ids(new, known)
 
 
+def contested_links(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The new results that match more than one known person, each with its link and the best other person.
+
+    ``margin`` is how much more the link weighs than that of ``rival_pid``, the smallest id among equal rivals. At 0
+    only the order of ids decided, so clerical review should start with the smallest margins.
+    """
+    resolver, new, known = _lab_linkage(spark, data_dir, threshold)
+    steps = partial(resolver.links, new, known), partial(resolver.leading_people, new, known)
+    links, leaders = concurrently(spark, *steps)
+    links = links.selectExpr("row_id", "neg_pid", "score AS weight")
+    rivals = links.join(leaders, F.expr("row_id = member AND neg_pid != person")).groupBy(links.columns)
+    best = rivals.agg(F.expr("min(struct(-score, person AS rival_pid, score AS rival_weight)) AS best"))
+    contested = best.select(*links.columns, "best.rival_pid", "best.rival_weight")
+    return contested.withColumn("margin", rounded(F.col("weight") - F.col("rival_weight")))
+
+
 def sender_link_rates(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per sender, how many of its new results link to a known person, join a new group or stay single.
 
@@ -254,6 +270,7 @@ JOBS = (
     link_to_existing,
     dedup_unlinked,
     person_id_merges,
+    contested_links,
     sender_link_rates,
     merge_into_existing,
 )

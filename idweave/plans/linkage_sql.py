@@ -45,6 +45,12 @@ _WITH_PEOPLE = f"""{_WITH_LINKS},
 
 BEST_LINKS = f"{_WITH_LINKS} SELECT * FROM links"
 
+CONTESTED_LINKS = f"""{_WITH_LINKS}
+    SELECT row_id, links.neg_pid, links.weight, rival.neg_pid AS rival_pid, rival.weight AS rival_weight,
+        round(links.weight - rival.weight, 6) AS margin
+    FROM links JOIN accepted AS rival USING (row_id) WHERE rival.neg_pid != links.neg_pid
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY rival.weight DESC, rival.neg_pid) = 1"""
+
 NEW_PEOPLE = f"{_WITH_PEOPLE} SELECT * FROM new_people"
 
 PERSON_ASSIGNMENTS = f"""{_WITH_PEOPLE}

@@ -77,6 +77,7 @@ EXPECTED = {
     linkage.link_to_existing: linkage_sql.BEST_LINKS,
     linkage.dedup_unlinked: linkage_sql.NEW_PEOPLE,
     linkage.person_id_merges: linkage_sql.PERSON_ID_MERGES,
+    linkage.contested_links: linkage_sql.CONTESTED_LINKS,
     linkage.sender_link_rates: linkage_sql.SENDER_LINK_RATES,
     linkage.merge_into_existing: linkage_sql.MERGED_STORE,
     recovery.link_across_birth_dates: recovery_sql.PEOPLE_ACROSS_BIRTH_DATES,

@@ -16,6 +16,7 @@ WITH_SHORTCUTS = [
     weighting.weight_histogram,
     linkage.link_then_dedup,
     linkage.person_id_merges,
+    linkage.contested_links,
     people.link_labs_to_registry,
     people.person_group_conflicts,
     handover.resume_from_saved_inputs,
