@@ -111,6 +111,10 @@ class Blocks:
         """Only those pairs that also share one of ``extra_keys``."""
         return replace(self, keys=[key + extra for key in self.keys for extra in extra_keys])
 
+    def keyed(self) -> DataFrame:
+        """The left records, once for each key that they have in full, with its hash as ``_block``."""
+        return self._entries[0].drop("_key")
+
     @cached_property
     def workload(self) -> Workload:
         """Totals over all blocks, from one pass over the key columns."""

@@ -76,12 +76,14 @@ class MatchRule(ABC):
         """``accept``, comparing only the pairs that share a key which some acceptable pattern calls for."""
         return self.accept(crowded.narrowed(self.keys_for(crowded, self.acceptable_patterns())), with_self)
 
-    def keys_for(self, crowded: Blocks, acceptable: np.ndarray) -> list[Key]:
-        """``covering_keys`` for these blocks; if nothing is acceptable, the narrowest key there is."""
+    def keys_for(self, crowded: Blocks, acceptable: np.ndarray, growth: float = 1.0) -> list[Key]:
+        """``covering_keys`` for blocks ``growth`` times as large; if nothing is acceptable, the narrowest key."""
         exact, block = self.comparison.exact_fields, crowded.common_fields
         others = tuple(name for name in exact if name not in block)
         within_block = acceptable[tuple(1 if name in block else slice(None) for name in exact)]
-        return covering_keys(within_block, *crowded.partners_by_field(others)) or [others]
+        partners, agreeing = crowded.partners_by_field(others)
+        agreeing = {name: growth * count for name, count in agreeing.items()}
+        return covering_keys(within_block, growth * partners, agreeing) or [others]
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,7 @@ class WeightRule(MatchRule):
     def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The accepted pairs, with their weight as ``score``."""
         score = F.col("score")
-        compared = self.comparison.compare(blocks.pairs(with_self, self._screen()))
+        compared = self.comparison.compare(blocks.pairs(with_self, self.screen()))
         weighed = compared.withColumn("score", computed_once(self.rates.weight(self.comparison.cutoff)))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)
@@ -121,19 +123,20 @@ class WeightRule(MatchRule):
         evidence = [self.rates.evidence(name) if name in self.rates.m else (0.0, 0.0) for name in exact]
         return reduce(np.add.outer, evidence, np.float64(best_of_others)) >= self._lowest_unrounded
 
-    def _screen(self) -> Screen | None:
+    def screen(self, skipped_bits: int = 0) -> Screen | None:
         """Turns most strangers away on one integer per record, before any of their texts is read.
 
         The digest has four bits per field: a hash from 1 to 14 or, for a missing value, 0 on one side and 15 on the
         other. Where digests differ the field cannot agree, and assuming the best for all others bounds the weight.
+        A screen that skips the lower half of each hash errs independently of one that does not.
         """
         hashed = [name for name in self.comparison.exact_fields if name in self.rates.m]
         shifts = dict(zip(hashed, range(0, 64, 4)))
+        hashes = {name: f"pmod(shiftright(xxhash64({name}), {skipped_bits}), 14) + 1" for name in shifts}
 
         def digest(missing: int) -> str:
             return " | ".join(
-                f"shiftleft(IF({name} IS NULL, {missing}, pmod(xxhash64({name}), 14) + 1), {shift})"
-                for name, shift in shifts.items()
+                f"shiftleft(IF({name} IS NULL, {missing}, {hashes[name]}), {shift})" for name, shift in shifts.items()
             )
 
         def at_best(name: str) -> str:

@@ -33,6 +33,7 @@ def run_daily_linkage(
     threshold: float = DEFAULT_THRESHOLD,
     n_days: int = 7,
     as_of: date = AS_OF_DATE,
+    compact_every: int = 0,
 ) -> DataFrame:
     """Make a run for each of the last ``n_days`` UTC dates on which results that are not yet handled were received.
 
@@ -44,6 +45,9 @@ def run_daily_linkage(
     last; after a stop, the job goes on from the store as the last finished run left it. Returns the rows of all runs:
     ``run_date``, ``row_id``, ``neg_pid``, ``status``, the link's ``weight``, ``n_replaced`` stored records, and
     ``n_values``, the distinct values of all link fields that the run's weights rest on.
+
+    If ``compact_every`` is above 0, a store that has taken in so many runs is rewritten, before the next, as
+    ``store-<number of runs so far>``. That changes no result. Earlier stores are then never read again.
     """
     spark, new_feed = new_feed.sparkSession, feeds.conform_columns(new_feed)
     require_columns(new_feed, _DELIVERY_COLUMNS, "The new feed")
@@ -51,12 +55,19 @@ def run_daily_linkage(
     datasets.pin_settings(spark, out_dir, {"threshold": threshold})
     finished = datasets.current_versions(spark, f"{out_dir}/runs")
     waiting = _unhandled(new_feed.select(*_DELIVERY_COLUMNS), finished)
+    marker = f"{out_dir}/compacted_runs"
+    n_compacted = datasets.load_value(spark, marker) if datasets.is_saved(spark, marker) else 0
+    path = _store_path(out_dir, n_compacted)
     store, days = concurrently(
         spark,
-        lambda: PreparedStore.open(spark, f"{out_dir}/store", len(finished), existing_feed, as_of),
+        lambda: PreparedStore.open(spark, path, len(finished) - n_compacted, existing_feed, as_of, threshold),
         lambda: _last_days(waiting, n_days),
     )
     for day in (day for day in days if day.isoformat() > max(finished, default="")):
+        if 0 < compact_every <= store.records.n_batches:
+            n_compacted += store.records.n_batches
+            store = store.compacted(_store_path(out_dir, n_compacted), threshold)
+            datasets.save_value(spark, marker, n_compacted)
         is_due = F.col("received_at") < utc_midnight(day + timedelta(days=1))
         taken = checkpoint(feeds.prepare_new(waiting.where(is_due), ["received_at"], as_of))
         store, outcomes = _link_and_store(taken, store, threshold)
@@ -66,6 +77,10 @@ def run_daily_linkage(
     return spark.read.schema(_RUN_SCHEMA).parquet(*all_runs).drop("received_at").distinct()
 
 
+def _store_path(out_dir: str, n_compacted: int) -> str:
+    return f"{out_dir}/store-{n_compacted}" if n_compacted else f"{out_dir}/store"
+
+
 def _unhandled(feed: DataFrame, finished: Mapping[str, str]) -> DataFrame:
     """The deliveries that no finished run took. Runs from before the feed's first day cannot have, and are not read."""
     if not finished:
@@ -107,15 +122,18 @@ def daily_linkage_runs(
     threshold: float = DEFAULT_THRESHOLD,
     n_days: int = 7,
     as_of: date = AS_OF_DATE,
+    compact_every: int = 0,
 ) -> DataFrame:
     """The daily job: link the results not yet handled, at a cost that follows them and not the store.
 
     Start it every day on the same ``out_dir``, which keeps the prepared store and the counts of its values. It catches
     up on the last ``n_days`` days, one run for each, and returns what every run so far decided for each result.
+    With ``compact_every`` above 0, the store is rewritten and indexed afresh after that many runs.
     """
     new_feed = read_feed(spark, data_dir, "new_labs", _DELIVERY_COLUMNS)
     existing_feed = read_feed(spark, data_dir, "existing_labs", feeds.EXISTING_FEED_COLUMNS)
-    return run_daily_linkage(new_feed, existing_feed, out_dir or new_folder(spark, "daily"), threshold, n_days, as_of)
+    out_dir = out_dir or new_folder(spark, "daily")
+    return run_daily_linkage(new_feed, existing_feed, out_dir, threshold, n_days, as_of, compact_every)
 
 
 JOBS = (daily_linkage_runs,)

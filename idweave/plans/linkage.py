@@ -205,11 +205,9 @@ def link_to_store(records: DataFrame, prepared: PreparedStore, threshold: float
 
     Weights come from both together; the added ``n_values`` is the sum of their link fields' distinct values.
     """
-    new = RecordSet.of(records)
-    steps = partial(prepared.values.distinct_counts, records), partial(prepared.records.partners, new)
-    n_distinct, known = concurrently(records.sparkSession, *steps)
+    new, n_distinct = RecordSet.of(records), prepared.values.distinct_counts(records)
     resolver = StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold))
-    assigned = resolver.with_new_people(resolver.links(new, known), new)
+    assigned = resolver.with_new_people(resolver.links(new, prepared.records.partners(new, resolver.rule)), new)
     return assigned.withColumn("n_values", F.lit(sum(n_distinct.values())).cast("long"))
 
 
@@ -243,7 +241,7 @@ def merge_into_existing(
     records, prepared, before = concurrently(
         spark,
         lambda: datasets.save_once(spark, f"{out_dir}/prepared_new", partial(feeds.prepare_new, new_feed, as_of=as_of)),
-        lambda: PreparedStore.open(spark, f"{table.path}/prepared", n_merges, seed, as_of),
+        lambda: PreparedStore.open(spark, f"{table.path}/prepared", n_merges, seed, as_of, threshold),
         seeded,
     )
     assign = partial(link_to_store, records, prepared, threshold)

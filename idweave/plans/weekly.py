@@ -58,7 +58,7 @@ def link_weekly_batches(
 
     def fixed_rates() -> AgreementRates:
         # The weights come from the stored results alone, so that later weeks cannot change an earlier decision.
-        store.seed_once(lambda: linkable_records(existing_feed, as_of))
+        store.seed_once(lambda: linkable_records(existing_feed, as_of), threshold)
         if not datasets.is_saved(spark, f"{out_dir}/distinct_counts"):
             datasets.save_value(spark, f"{out_dir}/distinct_counts", distinct_value_counts(store.read()))
         return AgreementRates.assumed(datasets.load_value(spark, f"{out_dir}/distinct_counts"))
@@ -75,7 +75,7 @@ def link_weekly_batches(
         if until and week > until:
             break
         path, batch = f"{out_dir}/weeks/{week}", records.where(F.col("week_start") == date_literal(week))
-        assigned = resolver.assign_people(RecordSet.of(batch), store.partners(RecordSet.of(batch)))
+        assigned = resolver.assign_people(RecordSet.of(batch), store.partners(RecordSet.of(batch), resolver.rule))
         added = checkpoint(with_people(batch, assigned).select(schema.names))
         store = store.add(added)
         datasets.save(datasets.load(spark, path).unionByName(added) if datasets.is_saved(spark, path) else added, path)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +27,9 @@ class LayeredTable:
 
     ``combine`` is another rule in place of a key: it turns the rows of several batches into rows that stand for them
     all, such as their sums. With ``sorted_by``, a column whose value a key never changes, layers are kept in ranges of
-    that column, and a reader who asks for some of its values skips the others. ``merged_layers`` is how many layers are
-    merged into one; None suits a table that no batch reads. If the table ``is_seeded``, its first batch is a bulk load
-    that no merge rewrites. None of these may change over the table's life.
+    that column, and a reader who asks for some of its values skips the others; ``then_by`` does the like within a hot
+    value. ``merged_layers`` is how many layers are merged into one; None suits a table that no batch reads. If the
+    table ``is_seeded``, its first batch is a bulk load that no merge rewrites. None of these may change over its life.
     """
 
     path: str
@@ -39,6 +39,7 @@ class LayeredTable:
     merged_layers: int | None = 8
     combine: Callable[[DataFrame], DataFrame] | None = None
     is_seeded: bool = False
+    then_by: str | None = None
 
     def n_batches(self, spark: SparkSession) -> int:
         """How many batches are saved."""
@@ -53,7 +54,7 @@ class LayeredTable:
             rows = self._combined([*(self._scan(spark, self._folder(spark, layer)) for layer in taken_in), rows])
         with datasets.new_version(spark, self._layer_path(batch_id)) as folder:
             if self.sorted_by:
-                write_sorted(rows, folder, self.sorted_by)
+                write_sorted(rows, folder, *filter(None, (self.sorted_by, self.then_by)))
             else:
                 rows.write.parquet(folder)
 
@@ -69,6 +70,10 @@ class LayeredTable:
             return self._scan(spark, *self._folders(spark, before))
         return reduce(DataFrame.union, self._layers(spark, before, matching) or [self._scan(spark)])
 
+    def entries_within(self, spark: SparkSession, before: int, hot: Column, matching: DataFrame) -> DataFrame:
+        """Of the ``entries`` whose ``sorted_by`` value is ``hot``, those with a ``then_by`` value of ``matching``."""
+        return self._seek(spark, SoughtKeys(matching, self.then_by), self._folders(spark, before)).where(hot)
+
     def _span(self, layer: int) -> int:
         """How many batches a layer holds: its own and those just before it."""
         span, n_mergeable = 1, layer if self.is_seeded else layer + 1
@@ -105,10 +110,10 @@ class LayeredTable:
         if matching is None or not folders:
             return [self._scan(spark, folder) for folder in folders]
         sought = SoughtKeys(matching, self.sorted_by)
-        return [
-            sought.rows_of(self._scan(spark, *some), sum(files.total_bytes(spark, folder) for folder in some))
-            for some in (zip(folders) if self.key else [folders])
-        ]
+        return [self._seek(spark, sought, some) for some in (zip(folders) if self.key else [folders])]
+
+    def _seek(self, spark: SparkSession, sought: SoughtKeys, folders: Sequence[str]) -> DataFrame:
+        return sought.rows_of(self._scan(spark, *folders), sum(files.total_bytes(spark, folder) for folder in folders))
 
     def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
         """The rows of layers given oldest first, each key from the last layer that has it."""
@@ -129,3 +134,14 @@ class LayeredTable:
         replaced = reduce(DataFrame.union, later).select(F.struct(*self.key).alias("_key"))
         replaced = broadcast_if_small(replaced, replaced.count(), _KEY_BYTES * len(self.key))
         return oldest.join(replaced, F.struct(*self.key) == F.col("_key"), "left_anti").union(self._latest(later))
+
+
+def netted(rows: DataFrame) -> DataFrame:
+    """The rows that are equal but for their signed ``copies`` as one, without those that cancel out."""
+    return rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+
+def tally(path: str, columns: str, sorted_by: str, then_by: str | None = None) -> LayeredTable:
+    """A seeded table of these columns and signed ``copies``, in which a batch takes rows out by negating them."""
+    schema = StructType.fromDDL(f"{columns}, copies long")
+    return LayeredTable(path, schema, sorted_by=sorted_by, combine=netted, is_seeded=True, then_by=then_by)

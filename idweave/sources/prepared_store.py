@@ -15,67 +15,70 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from idweave.functions.dates import AS_OF_DATE
 from idweave.operators.comparison import comparable
 from idweave.operators.copies import RecordSet
 from idweave.operators.feeds import prepare_existing
+from idweave.operators.matching import DEFAULT_THRESHOLD, WeightRule
 from idweave.operators.profiling import field_values
 from idweave.operators.resolution import known_people
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently
 from idweave.schema import LINK_FIELDS, schema_of
 from idweave.sources import datasets
-from idweave.sources.layers import LayeredTable
+from idweave.sources.layers import LayeredTable, netted, tally
+from idweave.sources.match_index import MatchIndex
 
 _ID_BYTES = 128
 
 
-def _netted(rows: DataFrame) -> DataFrame:
-    """The rows that are equal but for their signed ``copies`` as one, without those that cancel out."""
-    return rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
-
-
-def _tally(path: str, columns: str, sorted_by: str) -> LayeredTable:
-    schema = StructType.fromDDL(f"{columns}, copies long")
-    return LayeredTable(path, schema, sorted_by=sorted_by, combine=_netted, is_seeded=True)
+def _copies(records: DataFrame) -> str:
+    """SQL for how many records a row stands for; one that was read from a store says so itself."""
+    return "copies" if "copies" in records.columns else "1L AS copies"
 
 
 @dataclass(frozen=True)
 class RecordStore:
-    """The prepared records with a person id, after ``n_batches`` batches: in ranges of birth dates, indexed by id."""
+    """The prepared records with a person id, after ``n_batches`` batches: in ranges of birth dates, indexed by id.
+
+    Within a birth date they are in order of their ids, so that those of a crowded date can be fetched one by one.
+    """
 
     spark: SparkSession
     path: str
     n_batches: int = 0
 
-    def seed_once(self, records: Callable[[], DataFrame]) -> None:
-        """Save the records that the store starts with, unless an earlier run has."""
+    def seed_once(self, records: Callable[[], DataFrame], threshold: float = DEFAULT_THRESHOLD) -> None:
+        """Save the records that the store starts with, unless an earlier run has; for searches at ``threshold``."""
         if not (self._records.n_batches(self.spark) and self._dates.n_batches(self.spark)):
-            self._write(0, records(), None)
+            first = records()
+            MatchIndex.plan(comparable(first), self.index.path, threshold)
+            self._write(0, first, None)
+
+    @property
+    def index(self) -> MatchIndex:
+        """The index into the birth dates that were crowded when the store was set up."""
+        return MatchIndex.load(self.spark, f"{self.path}/match_index")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current records; if ``matching`` is given, just those with one of its birth dates.
 
         They are filtered where they are read. Only more replacements than can be broadcast would cost a shuffle.
         """
-        entries = self._records.entries(self.spark, self.n_batches + 1, matching)
-        replaced = entries.where("copies < 0").select("row_id", "added_in")
-        records = entries.where("copies > 0")
-        if self.n_batches and (n_replaced := replaced.count()):
-            records = records.join(broadcast_if_small(replaced, n_replaced, _ID_BYTES), replaced.columns, "left_anti")
-        return records
+        return self._current(self._records.entries(self.spark, self.n_batches + 1, matching))
 
-    def partners(self, records: RecordSet) -> RecordSet:
-        """The ``known_people`` who share a birth date with one of the records."""
-        return known_people(self.read(records.records.where("dob IS NOT NULL")))
+    def partners(self, records: RecordSet, rule: WeightRule) -> RecordSet:
+        """The ``known_people`` of the records' birth dates; on a crowded one, few but those that the rule accepts."""
+        dated = records.records.where("dob IS NOT NULL")
+        candidates = self.index.candidates(dated, rule, self.n_batches + 1)
+        return known_people(self.read(dated) if candidates is None else self._current(self._entries(dated, candidates)))
 
     def under_ids(self, results: DataFrame) -> DataFrame:
         """The stored records that have a ``row_id`` of ``results``, each standing for its ``copies``."""
         places = checkpoint(self._dates.read(self.spark, self.n_batches + 1, matching=results))
         ids = broadcast_if_small(places.select("row_id"), places.count(), _ID_BYTES)
-        entries = self._records.entries(self.spark, self.n_batches + 1, matching=places)
-        return checkpoint(_netted(entries.join(ids, "row_id", "left_semi")))
+        entries = self._entries(places, places.where(self.index.holds))
+        return checkpoint(netted(entries.join(ids, "row_id", "left_semi")))
 
     def add(self, records: DataFrame, removed: DataFrame | None = None) -> "RecordStore":
         """The store after a batch that adds the records and takes out rows of ``under_ids``."""
@@ -85,16 +88,33 @@ class RecordStore:
     @cached_property
     def _records(self) -> LayeredTable:
         columns = f"row_id string, neg_pid string, {schema_of(*LINK_FIELDS).toDDL()}, added_in int"
-        return _tally(f"{self.path}/records", columns, "dob")
+        return tally(f"{self.path}/records", columns, "dob", then_by="row_id")
 
     @cached_property
     def _dates(self) -> LayeredTable:
-        return _tally(f"{self.path}/birth_dates", "row_id string, dob date", "row_id")
+        return tally(f"{self.path}/birth_dates", "row_id string, dob date", "row_id")
+
+    def _entries(self, dates: DataFrame, ids: DataFrame) -> DataFrame:
+        """All entries of the ordinary birth dates among ``dates``, and those of crowded dates that have the ``ids``."""
+        index, before = self.index, self.n_batches + 1
+        entries = self._records.entries(self.spark, before, matching=dates.where(~index.holds))
+        if index.dates:
+            entries = entries.union(checkpoint(self._records.entries_within(self.spark, before, index.holds, ids)))
+        return entries
+
+    def _current(self, entries: DataFrame) -> DataFrame:
+        replaced = entries.where("copies < 0").select("row_id", "added_in")
+        records = entries.where("copies > 0")
+        if self.n_batches and (n_replaced := replaced.count()):
+            records = records.join(broadcast_if_small(replaced, n_replaced, _ID_BYTES), replaced.columns, "left_anti")
+        return records
 
     def _write(self, layer: int, records: DataFrame, removed: DataFrame | None) -> None:
-        changes = comparable(records, ["row_id", "neg_pid"]).selectExpr("*", f"{layer} AS added_in", "1L AS copies")
+        changes = comparable(records, ["row_id", "neg_pid", f"{layer} AS added_in", _copies(records)])
         if removed is not None:
             changes = changes.unionByName(removed.withColumn("copies", -F.col("copies")))
+        # The index comes first, so that a store whose other tables are seeded has it too.
+        self.index.add(changes, layer)
         concurrently(self.spark, *(partial(table.add, changes, layer) for table in (self._records, self._dates)))
 
 
@@ -130,7 +150,7 @@ class ValueDictionary:
 
     @cached_property
     def _counts(self) -> LayeredTable:
-        return _tally(f"{self.path}/values", "value_hash long, field_name string, field_value string", "value_hash")
+        return tally(f"{self.path}/values", "value_hash long, field_name string, field_value string", "value_hash")
 
     def _totals_path(self, layer: int) -> str:
         return f"{self.path}/distinct_counts/batch-{layer:09d}"
@@ -145,10 +165,10 @@ class ValueDictionary:
 
 
 def _value_counts(records: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    signed = comparable(records, ["1L AS copies"])
+    signed = comparable(records, [_copies(records)])
     if removed is not None:
         signed = signed.union(comparable(removed, ["-copies"]))
-    counts = _netted(field_values(signed, by=["copies"]))
+    counts = netted(field_values(signed, by=["copies"]))
     return counts.withColumn("value_hash", F.xxhash64("field_name", "field_value"))
 
 
@@ -160,7 +180,13 @@ class PreparedStore(NamedTuple):
 
     @classmethod
     def open(
-        cls, spark: SparkSession, path: str, n_batches: int, seed: DataFrame | None = None, as_of: date = AS_OF_DATE
+        cls,
+        spark: SparkSession,
+        path: str,
+        n_batches: int,
+        seed: DataFrame | None = None,
+        as_of: date = AS_OF_DATE,
+        threshold: float = DEFAULT_THRESHOLD,
     ) -> "PreparedStore":
         """The store after its finished batches. ``seed``, a feed of stored results, is read only to set it up."""
 
@@ -170,9 +196,23 @@ class PreparedStore(NamedTuple):
                 raise FileNotFoundError(f"No prepared store at {path}")
             return linkable_records(seed, as_of)
 
+        return cls._seeded(spark, path, n_batches, first_records, threshold)
+
+    def compacted(self, path: str, threshold: float = DEFAULT_THRESHOLD) -> "PreparedStore":
+        """A store at ``path`` that starts with the current records of this one, which is left as it is.
+
+        It has one layer and no replaced records. Its values are counted afresh, and its index is planned for the dates
+        that are crowded by now. This costs what the whole store costs; after a stop, finished parts are kept.
+        """
+        return self._seeded(self.records.spark, path, 0, cache(self.records.read), threshold)
+
+    @classmethod
+    def _seeded(
+        cls, spark: SparkSession, path: str, n_batches: int, records: Callable[[], DataFrame], threshold: float
+    ) -> "PreparedStore":
         store = cls(RecordStore(spark, path, n_batches), ValueDictionary(spark, path, n_batches))
-        for part in store:
-            part.seed_once(first_records)
+        store.records.seed_once(records, threshold)
+        store.values.seed_once(records)
         return store
 
     def add(self, records: DataFrame, removed: DataFrame | None = None) -> "PreparedStore":

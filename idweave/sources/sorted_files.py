@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idweave.runtime import broadcast_if_small
@@ -32,12 +32,17 @@ _KEYS_PER_LIST = 10
 _TEXT_KEY_BYTES, _OTHER_KEY_BYTES = 128, 32
 
 
-def write_sorted(rows: DataFrame, folder: str, key: str) -> None:
+def write_sorted(rows: DataFrame, folder: str, *key: str) -> None:
     """Write the rows in ranges of ``key``; a hot key runs on through several files. ``rows`` is read twice."""
-    in_ranges = rows.repartitionByRange(key, F.xxhash64(*rows.columns)).sortWithinPartitions(key)
+    in_ranges = rows.repartitionByRange(*key, F.xxhash64(*rows.columns)).sortWithinPartitions(*key)
     in_ranges.write.options(**_LAYOUT).parquet(folder)
 
 
+def affords_lookups(spark: SparkSession, n_keys: int, n_bytes: int) -> bool:
+    """Whether so many keys can be pushed into a scan, and cost less than reading ``n_bytes`` in full."""
+    return n_keys <= min(n_bytes / max(1, Tuning.of(spark).bytes_per_lookup), _KEYS_PER_SCAN * _MAX_SCANS)
+
+
 class SoughtKeys:
     """The values, null among them, that a table has in the short text, integer or date column ``key``."""
 
@@ -51,8 +56,7 @@ class SoughtKeys:
         Keys that are few for so many bytes are pushed into the scan. Otherwise it is read in full, and is still not
         shuffled while the keys are few enough to broadcast.
         """
-        affordable = n_bytes / max(1, Tuning.of(scan.sparkSession).bytes_per_lookup)
-        if self._count <= min(affordable, _KEYS_PER_SCAN * _MAX_SCANS):
+        if affords_lookups(scan.sparkSession, self._count, n_bytes):
             return reduce(DataFrame.union, map(scan.where, self._filters))
         key_bytes = _TEXT_KEY_BYTES if self._kind == "string" else _OTHER_KEY_BYTES
         values = broadcast_if_small(self._values, self._count, key_bytes)

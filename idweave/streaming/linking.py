@@ -24,6 +24,7 @@ from idweave.runtime import checkpoint, concurrently, new_folder
 from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
 from idweave.sources.layers import LayeredTable
+from idweave.sources.prepared_store import RecordStore
 from idweave.sources.tables import read_table
 from idweave.streaming.arrivals import replay_table, run_stream
 
@@ -77,24 +78,23 @@ def track_links(
     """Keep ``links`` current: each arriving result's best match among the prepared ``existing`` records.
 
     A correction replaces a result's link only if it matches better. The existing records are collapsed and stored by
-    birth date once, as ``known_people``, and a restart refuses to go on if they have changed.
+    birth date once, as ``known_people``, with an index into crowded dates. A restart refuses to go on if they changed.
     """
     spark = results.sparkSession
     # Of identical records only the first can be a best match, so it stands for them all.
-    profiles = known_people(existing).profiles.selectExpr("first AS member", *LINK_FIELDS)
-    known, links = LayeredTable(f"{out_dir}/known_people", profiles.schema, sorted_by="dob"), links_table(out_dir)
+    profiles = known_people(existing).profiles.select("first.*", *LINK_FIELDS)
+    known, links = RecordStore(spark, f"{out_dir}/known_people"), links_table(out_dir)
     rule, checksum = concurrently(
         spark,
         lambda: WeightRule.from_records(profiles, threshold=threshold),
         lambda: profiles.agg(F.bit_xor(F.xxhash64(*profiles.columns))).first()[0],
     )
     datasets.pin_settings(spark, out_dir, rule.settings() | {"existing": checksum})
-    if not known.n_batches(spark):
-        known.add(profiles.dropna(subset=list(BIRTH_DATE_KEY)), 0)
+    known.seed_once(lambda: profiles.dropna(subset=list(BIRTH_DATE_KEY)), threshold)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = RecordSet.of(batch).checkpointed()
-        candidates = RecordSet(known.read(batch.sparkSession, before=1, matching=arrived.records))
+        candidates = RecordStore(batch.sparkSession, known.path).partners(arrived, rule)
         links.add(StoreResolver(rule).links(arrived, candidates).withColumnRenamed("score", "weight"), batch_id)
 
     run_stream(prepare_new(results), handle, out_dir, every)

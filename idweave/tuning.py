@@ -40,6 +40,9 @@ class Tuning:
     # Looking one key up in sorted files costs about as much as reading this many of their bytes.
     bytes_per_lookup: int = 16_000
 
+    # A birth date with more stored records than this gets an index by narrower keys.
+    worth_indexing: int = 200_000
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Tuning":
         """The session's settings, with the defaults above for those that it lacks."""

@@ -20,6 +20,7 @@ TINY_TUNING = {
     "worth_tabulating": 0,
     "edges_at_a_time": 200,
     "bytes_per_lookup": 1,
+    "worth_indexing": 30,
 }
 
 

@@ -65,9 +65,10 @@ def test_the_last_seven_days_of_the_sample(spark, sample_dir):
 
 
 def test_stops_at_any_step_leave_store_and_counts_in_step(spark, odd_dir, tmp_path, tune):
-    """With nine runs the eighth merges the layers before it, and every key is pushed into the scans."""
-    tune(bytes_per_lookup=1)
-    for step in ("distinct_counts/batch-000000000", "birth_dates/batch-000000002", "runs/2021-08-16"):
+    """With nine runs the eighth merges the layers before it, keys are pushed, and the placeholder is indexed."""
+    tune(bytes_per_lookup=1, worth_indexing=30)
+    seeding = "entries/batch-000000000", "distinct_counts/batch-000000000"
+    for step in (*seeding, "birth_dates/batch-000000002", "runs/2021-08-16"):
         with stopped_before_finishing(step):
             daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=9)
     expected = expected_runs(odd_dir, 9)
@@ -77,6 +78,7 @@ def test_stops_at_any_step_leave_store_and_counts_in_step(spark, odd_dir, tmp_pa
     assert_same_rows(daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=9), expected)
     attempts = [int(folder[-1]) for folder in datasets.current_versions(spark, f"{tmp_path}/runs").values()]
     assert attempts == [1] * 7 + [2, 1]
+    assert "1900-01-01" in RecordStore(spark, f"{tmp_path}/store").index.dates
     with pytest.raises(ValueError, match="another folder"):
         daily_linkage_runs(spark, odd_dir, str(tmp_path), threshold=25)
 
@@ -93,6 +95,28 @@ def test_the_next_day_takes_up_late_deliveries_and_needs_no_stored_results(spark
     assert_same_rows(daily_linkage_runs(spark, second, f"{tmp_path}/out"), list(run_in_python(odd_dir, batches)))
 
 
+def test_compaction_and_stops_within_it_change_no_run(spark, odd_dir, tmp_path, tune):
+    """The placeholder date counts as crowded only from the second start on, so the compacted store indexes it."""
+    with stopped_before_finishing("store-2/birth_dates"):
+        daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=3, compact_every=2)
+    tune(bytes_per_lookup=1, worth_indexing=30)
+    for step in ("compacted_runs", "store-2/records/batch-000000001"):
+        with stopped_before_finishing(step):
+            daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=3, compact_every=2)
+    assert_same_rows(daily_linkage_runs(spark, odd_dir, str(tmp_path), n_days=3), expected_runs(odd_dir, 3))
+    assert not RecordStore(spark, f"{tmp_path}/store").index.dates
+    assert "1900-01-01" in RecordStore(spark, f"{tmp_path}/store-2").index.dates
+
+
+def test_compaction_keeps_the_number_of_copies_that_a_row_stands_for(spark, odd_dir, tmp_path):
+    records = linkable_records(read_table(spark, odd_dir, "existing_labs"))
+    empty = PreparedStore.open(spark, f"{tmp_path}/old", 0, read_table(spark, odd_dir, "existing_labs").limit(0))
+    store = empty.add(records.groupBy(records.columns).agg(F.count("*").alias("copies"))).compacted(f"{tmp_path}/new")
+    everything = store.records.under_ids(records)
+    assert everything.count() < everything.agg(F.sum("copies")).first()[0] == records.count()
+    assert set(store.values.add(records.limit(0), everything).distinct_counts(records.limit(0)).values()) == {1}
+
+
 def test_nothing_is_written_if_a_column_is_absent(spark, odd_dir, tmp_path):
     new, existing = (read_table(spark, odd_dir, name) for name in ("new_labs", "existing_labs"))
     with pytest.raises(MissingColumnsError, match="received_at"):
@@ -144,7 +168,7 @@ def test_the_store_is_joined_without_a_shuffle(linkage_inputs, configure, tune):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     tune(bytes_per_lookup=1)
     rule, new, store = linkage_inputs
-    plan = physical_plan(StoreResolver(rule).offers(new, store.partners(new), counted=False))
+    plan = physical_plan(StoreResolver(rule).offers(new, store.partners(new, rule), counted=False))
     assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "In(dob" in plan
 
 
