@@ -9,7 +9,7 @@ cover a rule before each search. If they do not, the dates are read in full, so
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,19 +57,28 @@ class MatchIndex:
     keys: Sequence[Key] = ()
     n_records: int = 0
     digest: str = ""
+    id_type: str = "string"
 
     @classmethod
     def plan(cls, records: DataFrame, path: str, threshold: float) -> "MatchIndex":
         """Choose dates and keys for a store that starts with these comparable records, and save the choice."""
+        return cls._plan(records, path, lambda: WeightRule.from_records(records, threshold=threshold - _WEIGHT_MARGIN))
+
+    @classmethod
+    def plan_for_rule(cls, records: DataFrame, path: str, rule: WeightRule) -> "MatchIndex":
+        """Like ``plan``, for weights that never drift and so need no margin."""
+        return cls._plan(records, path, lambda: rule)
+
+    @classmethod
+    def _plan(cls, records: DataFrame, path: str, make_rule: Callable[[], WeightRule]) -> "MatchIndex":
         spark, sizes = records.sparkSession, records.dropna(subset="dob").groupBy(F.expr("string(dob) AS dob")).count()
         crowded = sizes.where(F.col("count") > Tuning.of(spark).worth_indexing)
         counts = dict(crowded.orderBy(F.desc("count"), "dob").limit(_MAX_DATES).collect())
-        choice = {"dates": sorted(counts), "n_records": sum(counts.values())}
-        if counts:
-            rule = WeightRule.from_records(records, threshold=threshold - _WEIGHT_MARGIN)
+        choice = {"id_type": dict(records.dtypes)["row_id"]}
+        if counts and (screen := _double_screen(rule := make_rule())):
+            choice |= {"dates": sorted(counts), "n_records": sum(counts.values()), "digest": screen.right_digest}
             blocks = Blocks(records.where(cls(spark, path, **choice).holds))
             choice["keys"] = blocks.narrowed(rule.keys_for(blocks, rule.acceptable_patterns(), _GROWTH)).keys
-            choice["digest"] = _double_screen(rule).right_digest
         datasets.save_value(spark, f"{path}/plan", choice)
         return cls(spark, path, **choice)
 
@@ -121,7 +130,7 @@ class MatchIndex:
 
     @property
     def _table(self) -> LayeredTable:
-        return tally(f"{self.path}/entries", "key_hash long, digest array<long>, row_id string", "key_hash")
+        return tally(f"{self.path}/entries", f"key_hash long, digest array<long>, row_id {self.id_type}", "key_hash")
 
     def _entries(self, records: DataFrame, digest: str) -> DataFrame:
         indexed = records.where(self.holds).withColumn("digest", F.expr(digest))

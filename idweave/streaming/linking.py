@@ -12,17 +12,17 @@ from pyspark.sql.types import StructType
 
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks
 from idweave.operators.comparison import BY_CONTAINMENT, comparable
-from idweave.operators.components import connected_components
 from idweave.operators.copies import RecordSet
 from idweave.operators.feeds import prepare_new
-from idweave.operators.lookup import lookup
 from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.probing import StoreResolver
-from idweave.operators.resolution import Resolver, known_people, named_groups
+from idweave.operators.resolution import Resolver, known_people
 from idweave.plans import inputs
 from idweave.runtime import checkpoint, concurrently, new_folder
 from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
+from idweave.sources.group_store import GroupStore
+from idweave.sources.history import RecordHistory
 from idweave.sources.layers import LayeredTable
 from idweave.sources.prepared_store import RecordStore
 from idweave.sources.tables import read_table
@@ -101,45 +101,38 @@ def track_links(
     return links.read(spark)
 
 
-def _new_edges(resolver: Resolver, arrived: DataFrame, partners: DataFrame) -> DataFrame:
-    """Edges from the arrived records to the ``group_id`` of their matches among ``partners``, which include them."""
+def _new_edges(resolver: Resolver, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Edges that chain the arrived records to their matches among themselves and among ``earlier``."""
     new = RecordSet.of(arrived)
     if not Blocks(arrived).is_crowded:
-        return resolver.edges(new, RecordSet.of(partners, "group_id"))
+        return resolver.edges(new, RecordSet.of(arrived.unionByName(earlier)))
     # A record on both sides of one join would share every value with itself, and near copies would not collapse.
-    return resolver.edges(new).union(resolver.edges(new, RecordSet.of(partners.where("NOT is_new"), "group_id")))
+    return resolver.edges(new).union(resolver.edges(new, RecordSet.of(earlier)))
 
 
 def track_person_groups(records: DataFrame, rule: MatchRule, out_dir: str, every: str | None = None) -> DataFrame:
     """Keep ``person_groups`` current: each record's ``group_id``, the smallest ``row_id`` it is chained to.
 
-    Only arriving records are compared. An earlier record stands for its whole group, so a late record that
-    matches two groups merges them, and only the rows whose group changes are written.
+    Only arriving records are compared, and on a crowded birth date only with those that an index proposes. A late
+    record that matches two groups merges them. Only the groups of matched records are looked up, and only the rows
+    whose group changes are written.
     """
     datasets.pin_settings(records.sparkSession, out_dir, rule.settings())
     records = comparable(records)
-    seen = LayeredTable(f"{out_dir}/records", records.schema, sorted_by="dob")
-    schema = records.selectExpr("row_id", *BIRTH_DATE_KEY, "row_id AS group_id").schema
-    groups = LayeredTable(f"{out_dir}/person_groups", schema, ["row_id"], sorted_by="dob")
+    history = RecordHistory(out_dir, records.schema, rule)
+    groups = GroupStore(out_dir, records.schema["row_id"].dataType)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, arrived = batch.sparkSession, checkpoint(batch).selectExpr("*", "row_id AS group_id", "true AS is_new")
+        arrived = checkpoint(batch)
         dated = arrived.dropna(subset=list(BIRTH_DATE_KEY))
-        earlier, held, _ = concurrently(
-            spark,
-            lambda: seen.read(spark, batch_id, matching=dated),
-            lambda: groups.read(spark, batch_id, matching=dated).selectExpr("row_id", "group_id", "false AS is_new"),
-            lambda: seen.add(dated, batch_id),
-        )
-        partners = checkpoint(arrived.unionByName(earlier.join(held, "row_id")))
 
-        edges = _new_edges(Resolver(rule), arrived, partners).select("a", "b")
-        merged = named_groups(connected_components(edges)).selectExpr("node AS group_id", "group_id AS merged_id")
-        changed = lookup(partners, merged, ["group_id"], "left").where("is_new OR merged_id != group_id")
-        groups.add(changed.withColumn("group_id", F.coalesce("merged_id", "group_id")), batch_id)
+        def regroup() -> None:
+            groups.add(arrived, _new_edges(Resolver(rule), dated, history.partners(dated, batch_id)), batch_id)
+
+        concurrently(batch.sparkSession, regroup, lambda: history.add(dated, batch_id))
 
     run_stream(records, handle, out_dir, every)
-    return groups.read(records.sparkSession).select("row_id", "group_id")
+    return groups.read(records.sparkSession)
 
 
 def stream_dedup_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
