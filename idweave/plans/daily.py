@@ -14,7 +14,7 @@ from idweave.plans.linkage import link_to_store
 from idweave.runtime import checkpoint, concurrently, new_folder
 from idweave.schema import require_columns
 from idweave.sources import datasets
-from idweave.sources.prepared_store import PreparedStore, ValueDictionary
+from idweave.sources.prepared_store import PreparedStore
 from idweave.sources.tables import read_feed
 
 _DELIVERY_COLUMNS = (*feeds.NEW_FEED_COLUMNS, "received_at")
@@ -99,15 +99,9 @@ def _last_days(feed: DataFrame, n_days: int) -> list[date]:
 
 def _link_and_store(taken: DataFrame, store: PreparedStore, threshold: float) -> tuple[PreparedStore, DataFrame]:
     """One run: the store with the taken records in it, and what became of each delivery."""
-
-    def link() -> DataFrame:
-        return checkpoint(with_people(taken, checkpoint(link_to_store(taken, store, threshold))))
-
-    def count_values() -> tuple[DataFrame, ValueDictionary]:
-        removed = store.records.under_ids(taken)
-        return removed, store.values.add(taken, removed)
-
-    linked, (replaced, values) = concurrently(taken.sparkSession, link, count_values)
+    replaced = store.records.under_ids(taken)
+    n_distinct, values = store.values.count_and_add(taken, replaced)
+    linked = checkpoint(with_people(taken, checkpoint(link_to_store(taken, store.records, n_distinct, threshold))))
     decision = ["row_id", "neg_pid", "status", "weight"]
     deliveries = linked.withColumnRenamed("score", "weight").select(*decision, "n_values", "received_at").distinct()
     outcomes = deliveries.join(replaced.groupBy("row_id").agg(F.sum("copies").alias("n_replaced")), "row_id", "left")

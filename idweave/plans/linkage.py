@@ -1,6 +1,6 @@
 """The main work: giving every new lab result a person id, and keeping the store of results current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -26,7 +26,7 @@ from idweave.schema import TABLES, require_columns
 from idweave.sources import datasets
 from idweave.sources.layers import LayeredTable
 from idweave.sources.models import load_model, save_model
-from idweave.sources.prepared_store import PreparedStore, linkable_records
+from idweave.sources.prepared_store import PreparedStore, RecordStore, linkable_records
 from idweave.sources.tables import read_feed
 
 
@@ -200,14 +200,13 @@ def results_store(path: str) -> LayeredTable:
     return LayeredTable(path, schema, ["row_id"], is_seeded=True)
 
 
-def link_to_store(records: DataFrame, prepared: PreparedStore, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """``Resolver.with_new_people`` for prepared new records and a prepared store.
+def link_to_store(records: DataFrame, known: RecordStore, n_distinct: Mapping[str, int], threshold: float) -> DataFrame:
+    """``Resolver.with_new_people`` for prepared new records and the records of a prepared store.
 
-    Weights come from both together; the added ``n_values`` is the sum of their link fields' distinct values.
+    Weights come from ``n_distinct``, each link field's values in both together; the added ``n_values`` is their sum.
     """
-    new, n_distinct = RecordSet.of(records), prepared.values.distinct_counts(records)
-    resolver = StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold))
-    assigned = resolver.with_new_people(resolver.links(new, prepared.records.partners(new, resolver.rule)), new)
+    new, resolver = RecordSet.of(records), StoreResolver(WeightRule(AgreementRates.assumed(n_distinct), threshold))
+    assigned = resolver.with_new_people(resolver.links(new, known.partners(new, resolver.rule)), new)
     return assigned.withColumn("n_values", F.lit(sum(n_distinct.values())).cast("long"))
 
 
@@ -244,7 +243,10 @@ def merge_into_existing(
         lambda: PreparedStore.open(spark, f"{table.path}/prepared", n_merges, seed, as_of, threshold),
         seeded,
     )
-    assign = partial(link_to_store, records, prepared, threshold)
+
+    def assign() -> DataFrame:
+        return link_to_store(records, prepared.records, prepared.values.distinct_counts(records), threshold)
+
     assigned = datasets.save_once(spark, f"{out_dir}/assignments", assign)
     kept = feeds.with_row_id(feeds.with_rejection_reason(with_names(new_feed)).where("reason IS NULL"))
     incoming = store.latest_versions(with_people(kept, assigned).select(before.columns))

@@ -7,6 +7,7 @@ A store does not know which batches are finished: the job that owns it does, fro
 the store as of that many batches, so all tables are in step, and an unfinished batch is simply written again.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -139,14 +140,19 @@ class ValueDictionary:
 
     def distinct_counts(self, records: DataFrame) -> dict[str, int]:
         """``distinct_value_counts`` of the stored records and these together."""
-        return {name: max(1, count) for name, count in self._totals_after(checkpoint(_value_counts(records))).items()}
+        return self._totals(checkpoint(_value_counts(records)))[0]
 
     def add(self, records: DataFrame, removed: DataFrame | None = None) -> "ValueDictionary":
         """The dictionary after a batch that adds the records and takes out rows of ``RecordStore.under_ids``."""
+        return self.count_and_add(records, removed)[1]
+
+    def count_and_add(self, records: DataFrame, removed: DataFrame | None) -> tuple[dict[str, int], "ValueDictionary"]:
+        """``distinct_counts`` and ``add`` from one reading of the dictionary, which a large batch has to scan."""
         changes, layer = checkpoint(_value_counts(records, removed)), self.n_batches + 1
-        steps = partial(self._totals_after, changes), partial(self._counts.add, changes, layer)
-        datasets.save_value(self.spark, self._totals_path(layer), concurrently(self.spark, *steps)[0])
-        return replace(self, n_batches=layer)
+        steps = partial(self._totals, changes), partial(self._counts.add, changes, layer)
+        together, remaining = concurrently(self.spark, *steps)[0]
+        datasets.save_value(self.spark, self._totals_path(layer), remaining)
+        return together, replace(self, n_batches=layer)
 
     @cached_property
     def _counts(self) -> LayeredTable:
@@ -155,13 +161,21 @@ class ValueDictionary:
     def _totals_path(self, layer: int) -> str:
         return f"{self.path}/distinct_counts/batch-{layer:09d}"
 
-    def _totals_after(self, changes: DataFrame) -> dict[str, int]:
+    def _totals(self, changes: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+        """Each field's distinct values with those that the changes bring, at least 1; and less those that they end.
+
+        Only a stored value can be removed, so no removal hides a value that is new.
+        """
         held = self._counts.entries(self.spark, self.n_batches + 1, matching=changes)
         both = held.selectExpr("*", "copies AS held").unionByName(changes.selectExpr("*", "0L AS held"))
         gain = F.expr("int(sum(copies) > 0) - int(sum(held) > 0) AS gain")
-        gains = dict(both.groupBy("field_name", "field_value").agg(gain).groupBy("field_name").sum("gain").collect())
-        totals = datasets.load_value(self.spark, self._totals_path(self.n_batches))
-        return {name: totals[name] + gains.get(name, 0) for name in LINK_FIELDS}
+        gains = both.groupBy("field_name", "field_value").agg(gain).groupBy("field_name", "gain").count().collect()
+        n_values = Counter({(name, gain): count for name, gain, count in gains})
+        stored = datasets.load_value(self.spark, self._totals_path(self.n_batches))
+        return (
+            {name: max(1, stored[name] + n_values[name, 1]) for name in LINK_FIELDS},
+            {name: stored[name] + n_values[name, 1] - n_values[name, -1] for name in LINK_FIELDS},
+        )
 
 
 def _value_counts(records: DataFrame, removed: DataFrame | None = None) -> DataFrame:

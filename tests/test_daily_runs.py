@@ -189,3 +189,14 @@ def test_a_batch_of_several_broadcasts_still_leaves_the_store_in_place(linkage_i
     monkeypatch.delattr(Resolver, "offers")
     assert not runtime.fits_broadcast(new.records.count(), row_bytes=18 * 16)
     assert_same_rows(StoreResolver(rule).links(new, known_people(store.read())), expected)
+
+
+def test_one_reading_of_the_dictionary_counts_values_with_and_without_the_replaced(spark, odd_dir, tmp_path):
+    store = PreparedStore.open(spark, str(tmp_path), 0, read_table(spark, odd_dir, "existing_labs"))
+    stored, new = store.records.read(), checkpoint(inputs.new_records(spark, odd_dir))
+    is_replaced = F.expr("pmod(hash(row_id), 2) = 0")
+    together, values = store.values.count_and_add(new, store.records.under_ids(stored.where(is_replaced)))
+    remaining = values.distinct_counts(new.limit(0))
+    assert list(together.values()) == list(brute_force.distinct_counts(rows_of(stored) + rows_of(new)))
+    kept = rows_of(stored.where(~is_replaced))
+    assert list(remaining.values()) == list(brute_force.distinct_counts(kept + rows_of(new))) and remaining != together
