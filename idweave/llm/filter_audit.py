@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
-from idweave.llm.batches import runs_within
+from idweave.llm.batches import owners, runs_within
 from idweave.llm.cluster import ship_library, stored
 from idweave.llm.corpus import or_empty, readable, text_digest
-from idweave.llm.posting_lists import PostingLists, difference, union
+from idweave.llm.posting_lists import PostingLists, difference, is_in, union
 from idweave.operators.lookup import lookup
 from idweave.runtime import checkpoint
 
@@ -115,15 +115,46 @@ def survivor_counts(lists: DataFrame, filters: Sequence[str], cohorts: Sequence[
             yield pa.record_batch([ranges["part"], np.full(len(ranges), applied), *left], ["part", "applied", *counted])
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last in runs_within(batch["n_documents"].to_numpy(), _DOCUMENTS_AT_A_TIME):
-                yield from count(batch.slice(first, last - first))
+        for ranges in _few_ranges(batches):
+            yield from count(ranges)
 
     ship_library(lists.sparkSession)
     sizes = lists.mapInArrow(count_all, f"part string, applied long, {', '.join(f'`{name}` long' for name in counted)}")
     return sizes.groupBy("part", "applied").agg(*(F.sum(name).alias(name) for name in counted))
 
 
+def sole_failures(lists: DataFrame, filters: Sequence[str], cohorts: Sequence[str] = ()) -> DataFrame:
+    """From ``posting_lists``: ``part``, ``doc_id`` and ``filter_name`` of each document that fails just one filter.
+
+    These are what the audit counts as ``unique_fails``, and what would come back without that filter. A boolean for
+    each cohort says whether the document is in it. Rows with null or repeated ids are each listed; the smallest 64-bit
+    integer stands for null. Other columns are ignored, and no lists give no rows.
+    """
+
+    def of_filter(ranges: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        alone, others = PostingLists.of(ranges[name]), [PostingLists.of(ranges[other]) for other in {*filters} - {name}]
+        alone = difference(alone, union(others)) if others else alone
+        columns = {
+            "part": ranges["part"].take(owners(alone.bounds)),
+            "doc_id": pa.array(alone.ids, mask=alone.ids == _IN_PLACE_OF_NULL),
+            "filter_name": pa.repeat(name, len(alone.ids)),
+        }
+        return pa.record_batch(columns | {cohort: is_in(alone, PostingLists.of(ranges[cohort])) for cohort in cohorts})
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (of_filter(ranges, name) for ranges in _few_ranges(batches) for name in filters)
+
+    ship_library(lists.sparkSession)
+    columns = ["part string", "doc_id long", "filter_name string", *(f"`{cohort}` boolean" for cohort in cohorts)]
+    return lists.select("part", "n_documents", *filters, *cohorts).mapInArrow(list_all, ", ".join(columns))
+
+
+def _few_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last in runs_within(batch["n_documents"].to_numpy(), _DOCUMENTS_AT_A_TIME):
+            yield batch.slice(first, last - first)
+
+
 def audit_filters(
     verdicts: DataFrame, filters: Sequence[str], cohorts: Sequence[str] = (), ids_per_range: int = 8192
 ) -> DataFrame:

@@ -9,7 +9,7 @@ shingles only in that filter, where a collision can add a candidate but never lo
 3. Pairs of groups that share a prefix shingle are filtered by their sizes and its positions (Xiao et al., 2008).
 4. A task gets the remaining pairs of two bins, expands them to their members and verifies those on the full sets.
 
-Unless links are to be counted, a pair that is connected already needs no check. Every group then first meets just
+Unless links are counted or listed, a pair that is connected already needs no check. Every group then first meets just
 the most central node under each of its shingles, which connects most of a family with work in proportion to its
 size, and step 3 leaves out the pairs within each shingle's largest component. Nothing is capped.
 """
@@ -24,7 +24,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from idweave.llm.batches import as_list, shingle_set, small_batches
@@ -67,8 +67,12 @@ class Jaccard:
 
     def links(self, one: set[bytes], other: set[bytes]) -> bool:
         """The verdict on two full sets."""
-        (numerator, denominator), shared = self.ratio, len(one & other)
-        return shared * denominator >= numerator * (len(one) + len(other) - shared)
+        return self.is_reached(*_overlap(one, other))
+
+    def is_reached(self, n_shared: int, n_union: int) -> bool:
+        """The verdict on the sizes of two sets' intersection and union."""
+        numerator, denominator = self.ratio
+        return n_shared * denominator >= numerator * n_union
 
     def least_shared(self, size: str) -> Column:
         """The fewest shingles that a set of this size has in common with one that it links to."""
@@ -81,6 +85,11 @@ class Jaccard:
         return F.expr(f"least(n_left_1, n_left_2) * {numerator + denominator} >= {numerator} * (size_1 + size_2)")
 
 
+def _overlap(one: set[bytes], other: set[bytes]) -> tuple[int, int]:
+    n_shared = len(one & other)
+    return n_shared, len(one) + len(other) - n_shared
+
+
 def jaccard_join(
     documents: DataFrame, method: Jaccard = Jaccard(), count_links: bool = False, bin_bytes: int = BIN_BYTES
 ) -> DataFrame:
@@ -93,12 +102,7 @@ def jaccard_join(
     links to nothing. A null id names a component only if that has no other. Rows that repeat an id are separate
     documents, other columns are ignored, and an empty table gives no rows. ``bin_bytes`` only divides the work.
     """
-    ship_library(documents.sparkSession)
-    nodes = stored(_distinct_texts(documents, method))
-    suspects = join_by_row(documents, _suspects(nodes, method), "inner")
-    texts = stored(suspects.selectExpr("node", "n_rows", "binary(row.text) AS text").dropDuplicates(["node"]))
-    members = checkpoint(_binned(stored(_prefixes(texts, method)), bin_bytes))
-
+    nodes, texts, members = _indexed(documents, method, bin_bytes)
     found = [] if count_links else [_links_to_leaders(members, texts, method)]
     known = connected_components(found[0].select("node", "root")) if found else None
     found.append(_remaining_links(members, known, texts, method, count_links))
@@ -119,6 +123,50 @@ def jaccard_join(
     return marked.select("doc_id", "n_shingles", *added)
 
 
+def jaccard_links(documents: DataFrame, method: Jaccard = Jaccard(), bin_bytes: int = BIN_BYTES) -> DataFrame:
+    """The links behind ``jaccard_join``: ``id1``, ``id2``, ``n_shared``, ``n_union``, ``similarity`` and ``is_copy``.
+
+    A text is represented by its smallest id. Two different texts that link have one row, with the smaller of their
+    representatives as ``id1``. Each other row of a text is the ``id2`` of one row that ``is_copy``, so copies cost a
+    row each and not a row per pair. The links at any higher threshold are a filter on these.
+
+    Whole texts are compared, however long, and a pair exactly at the threshold links. A null text or one without words
+    has no rows. A null id counts as the largest. Different texts under one id link like any others, while a row that
+    repeats both id and text of a representative adds nothing. Other columns are ignored; an empty table gives no rows.
+    """
+
+    def measure(group_pairs: pa.Table, rows: pa.Table) -> pa.Table:
+        shingles, found = _shingles_by_row(rows, method), []
+        for one, other in _expanded(group_pairs, rows):
+            n_shared, n_union = _overlap(shingles(one), shingles(other))
+            if method.is_reached(n_shared, n_union):
+                found.append((one, other, n_shared, n_union))
+        ones, others, *sizes = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.table([*map(rows["doc_id"].take, (ones, others)), *sizes], ["a", "b", "n_shared", "n_union"])
+
+    nodes, texts, members = _indexed(documents, method, bin_bytes)
+    grouped, id_type = _grouped(members, None), dict(documents.dtypes)["doc_id"]
+    meetings = _meetings(_group_pairs(grouped, method), grouped, grouped, texts)
+    measured = meetings.applyInArrow(measure, f"a {id_type}, b {id_type}, n_shared long, n_union long")
+    ids = "least(a, b) AS id1", "IF(least(a, b) = a, b, a) AS id2"
+    between_texts = measured.selectExpr(*ids, "n_shared", "n_union", "false AS is_copy")
+
+    repeated = nodes.where("n_shingles > 0 AND n_rows > 1").drop("hashes").withColumnRenamed("doc_id", "id1")
+    rows = documents.select(F.col("doc_id").alias("id2"), text_digest("text").alias("text_sha256"))
+    copies = lookup(rows, repeated, ["text_sha256"], counted_in="n_rows").where("id1 IS DISTINCT FROM id2")
+    links = between_texts.union(copies.selectExpr("id1", "id2", "n_shingles", "n_shingles", "true"))
+    return links.selectExpr("id1", "id2", "n_shared", "n_union", "n_shared / n_union AS similarity", "is_copy")
+
+
+def _indexed(documents: DataFrame, method: Jaccard, bin_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All nodes; the texts of those that are not settled at once; and those with a prefix, in their bins."""
+    ship_library(documents.sparkSession)
+    nodes = stored(_distinct_texts(documents, method))
+    suspects = join_by_row(documents, _suspects(nodes, method), "inner")
+    texts = stored(suspects.selectExpr("node", "doc_id", "n_rows", "binary(row.text) AS text").dropDuplicates(["node"]))
+    return nodes, texts, checkpoint(_binned(stored(_prefixes(texts, method)), bin_bytes))
+
+
 def _hashed(texts: DataFrame, method: Jaccard, share: float = 1.0) -> DataFrame:
     """In place of each ``text``: ``n_shingles``, and those of their ``hashes`` in the lowest ``share`` of all."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
@@ -226,6 +274,11 @@ def _remaining_links(
 ) -> DataFrame:
     """The links of all pairs of groups that pass the filter and do not lie in one ``known`` component."""
     grouped = _grouped(members, known)
+    return _verified(_group_pairs(grouped, method), grouped, grouped, texts, method, count_links)
+
+
+def _group_pairs(grouped: DataFrame, method: Jaccard) -> DataFrame:
+    """The pairs of groups, with their bins, that pass the filter and do not lie in one component."""
     postings = _postings(grouped, method)
     weights = postings.groupBy("hash", "component").count()
     lists = weights.groupBy("hash").agg(
@@ -240,8 +293,7 @@ def _remaining_links(
     pairs = Blocks(postings.where("NOT is_inner"), postings, keys=[("hash",)]).pairs().where(method.may_link())
     pairs = pairs.where("(is_inner_2 OR group_1 < group_2) AND (component_1 = component_2) IS NOT TRUE")
     own_group = grouped.where("node != group AND component IS NULL").selectExpr("bin", "bin", "group", "group")
-    pairs = pairs.select(*_BINS, "group_1", "group_2").union(own_group)
-    return _verified(pairs, grouped, grouped, texts, method, count_links)
+    return pairs.select(*_BINS, "group_1", "group_2").union(own_group)
 
 
 def _verified(
@@ -250,30 +302,44 @@ def _verified(
     """Expand pairs of groups to their members among ``left`` and ``right``, and verify those.
 
     Each pair of bins gives a row for every ``node`` that has a link there: a ``root`` that it is connected to and, if
-    they are counted, its ``n_links``. A text is fetched once for each side of such a pair, not for each candidate.
+    they are counted, its ``n_links``.
     """
-    pairs = checkpoint(pairs.distinct())
-
-    def wanted(side: int, members: DataFrame) -> DataFrame:
-        groups = pairs.select(*_BINS, F.col(f"group_{side}").alias("group"), F.lit(side).alias("side")).distinct()
-        return groups.join(members.select("group", "node", F.coalesce("component", "node").alias("root")), "group")
 
     def verify(group_pairs: pa.Table, rows: pa.Table) -> pa.Table:
         nodes, copies, roots = as_list(rows["node"]), as_list(rows["n_rows"]), rows["root"].to_numpy().copy()
-        members, n_links = defaultdict(list), Counter()
-        for row, side_and_group in enumerate(zip(as_list(rows["side"]), as_list(rows["group"]))):
-            members[side_and_group].append(row)
-        shingles = cache(lambda row: shingle_set(rows["text"][row].as_py(), method.shingle_words))
-        for first, second in zip(as_list(group_pairs["group_1"]), as_list(group_pairs["group_2"])):
-            ones, others = members[1, first], members[2, second]
-            for one, other in combinations(ones, 2) if first == second else product(ones, others):
-                if (count_links or roots[one] != roots[other]) and method.links(shingles(one), shingles(other)):
-                    n_links.update({one: copies[other], other: copies[one]})
-                    roots[roots == roots[other]] = roots[one]
+        shingles, n_links = _shingles_by_row(rows, method), Counter()
+        for one, other in _expanded(group_pairs, rows):
+            if (count_links or roots[one] != roots[other]) and method.links(shingles(one), shingles(other)):
+                n_links.update({one: copies[other], other: copies[one]})
+                roots[roots == roots[other]] = roots[one]
         linked = [(nodes[row], roots[row], count) for row, count in n_links.items()]
         return pa.table(list(np.array(linked, np.int64).reshape(-1, 3).T), ["node", "root", "n_links"])
 
+    return stored(_meetings(pairs, left, right, texts).applyInArrow(verify, "node long, root long, n_links long"))
+
+
+def _meetings(pairs: DataFrame, left: DataFrame, right: DataFrame, texts: DataFrame) -> PandasCogroupedOps:
+    """For each pair of bins, its pairs of groups and their members' rows: a text once per side, not per candidate."""
+    pairs = checkpoint(pairs.distinct())
+
+    def wanted(side: int, members: DataFrame) -> DataFrame:
+        groups = pairs.select(*_BINS, F.col(f"group_{side}").alias("group"), F.lit(side).alias("side")).distinct()
+        return groups.join(members.select("group", "node", F.coalesce("component", "node").alias("root")), "group")
+
     rows = lookup(checkpoint(wanted(1, left).union(wanted(2, right))), texts, ["node"])
     rows = rows.withColumnsRenamed({"bin_1": "left_bin", "bin_2": "right_bin"})
-    meetings = pairs.groupBy(*_BINS).cogroup(rows.groupBy("left_bin", "right_bin"))
-    return stored(meetings.applyInArrow(verify, "node long, root long, n_links long"))
+    return pairs.groupBy(*_BINS).cogroup(rows.groupBy("left_bin", "right_bin"))
+
+
+def _expanded(group_pairs: pa.Table, rows: pa.Table) -> Iterator[tuple[int, int]]:
+    """The places in ``rows`` of every pair of members that one of a meeting's pairs of groups stands for."""
+    members = defaultdict(list)
+    for row, side_and_group in enumerate(zip(as_list(rows["side"]), as_list(rows["group"]))):
+        members[side_and_group].append(row)
+    for first, second in zip(as_list(group_pairs["group_1"]), as_list(group_pairs["group_2"])):
+        ones, others = members[1, first], members[2, second]
+        yield from combinations(ones, 2) if first == second else product(ones, others)
+
+
+def _shingles_by_row(rows: pa.Table, method: Jaccard) -> Callable[[int], set[bytes]]:
+    return cache(lambda row: shingle_set(rows["text"][row].as_py(), method.shingle_words))

@@ -17,9 +17,16 @@ from idweave.llm.chat import format_conversations
 from idweave.llm.corpus import file_split, read_corpus_table, read_documents
 from idweave.llm.decontamination import find_leaks, questions_and_answers
 from idweave.llm.exact_dedup import find_copies
-from idweave.llm.filter_audit import apply_filters, audit_filters, text_rules, with_cohorts
+from idweave.llm.filter_audit import (
+    apply_filters,
+    audit_filters,
+    posting_lists,
+    sole_failures,
+    text_rules,
+    with_cohorts,
+)
 from idweave.llm.identifiers import DETECTORS
-from idweave.llm.jaccard_join import Jaccard, jaccard_join
+from idweave.llm.jaccard_join import Jaccard, jaccard_join, jaccard_links
 from idweave.llm.minhash import MinHash
 from idweave.llm.near_dedup import find_near_copies
 from idweave.llm.packing import Packed, pack
@@ -184,10 +191,20 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     A fails texts of under 200 words, B those with under half their words distinct, C those with over 2% capitals,
     D those with any of ``#$%&*|``, and E copies of a text that has a smaller id.
     """
+    return audit_filters(*_filter_verdicts(spark, data_dir))
+
+
+def sole_filter_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that only one of the five audited filters fails, with their labels: what dropping it would free."""
+    verdicts, filters, cohorts = _filter_verdicts(spark, data_dir)
+    return sole_failures(posting_lists(verdicts, [*filters, *cohorts]), filters, cohorts)
+
+
+def _filter_verdicts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Each document's verdicts and labels, with the names of the filters and of the cohorts."""
     rules, cohorts = text_rules(), {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
     verdicts = apply_filters(read_documents(spark, data_dir), rules, copy_filter="E")
-    labelled = with_cohorts(verdicts, read_corpus_table(spark, data_dir, "labels"), cohorts)
-    return audit_filters(labelled, [*rules, "E"], list(cohorts))
+    return with_cohorts(verdicts, read_corpus_table(spark, data_dir, "labels"), cohorts), [*rules, "E"], list(cohorts)
 
 
 def token_alignments(
@@ -230,6 +247,13 @@ def similar_document_counts(
     return jaccard_join(read_documents(spark, data_dir), Jaccard(shingle_words, threshold), count_links=True)
 
 
+def similar_document_links(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """The links of the Jaccard join with their exact similarity: between different texts, and from a text to copies."""
+    return jaccard_links(read_documents(spark, data_dir), Jaccard(shingle_words, threshold))
+
+
 JOBS = (
     formatted_conversations,
     exact_duplicates,
@@ -244,9 +268,11 @@ JOBS = (
     pii_spans,
     toxicity_scores,
     filter_interactions,
+    sole_filter_failures,
     token_alignments,
     token_groups,
     token_pair_counts,
     similar_documents,
     similar_document_counts,
+    similar_document_links,
 )

@@ -53,7 +53,12 @@ def union(lists: Sequence[PostingLists]) -> PostingLists:
 
 def difference(lists: PostingLists, unwanted: PostingLists) -> PostingLists:
     """Range by range, the ids that ``unwanted`` lacks."""
-    return lists.only(~_seek(lists, unwanted)[1])
+    return lists.only(~is_in(lists, unwanted))
+
+
+def is_in(lists: PostingLists, others: PostingLists) -> np.ndarray:
+    """For each id, whether ``others`` has it in the same range."""
+    return _seek(lists, others)[1]
 
 
 def _seek(targets: PostingLists, within: PostingLists) -> tuple[np.ndarray, np.ndarray]:

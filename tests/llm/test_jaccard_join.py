@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from idweave import runtime
 from idweave.llm import jaccard_join as module
 from idweave.llm.corpus import read_documents
-from idweave.llm.jaccard_join import Jaccard, jaccard_join
+from idweave.llm.jaccard_join import Jaccard, jaccard_join, jaccard_links
 from idweave.llm.jobs import similar_documents
 from tests.brute_force import groups
 from tests.llm.support import ODD_ROWS, documents_of, in_any_order, made_up_words
@@ -36,6 +36,34 @@ def components(rows, size, percent):
     return in_any_order(row[:3] for row in brute_force(rows, size, percent))
 
 
+def listed_links(rows, size, percent):
+    def in_order(ids):
+        return sorted(ids, key=lambda doc_id: (doc_id is None, doc_id or 0))
+
+    ids_of = defaultdict(list)
+    for doc_id, text in rows:
+        ids_of[text].append(doc_id)
+    texts = [(in_order(ids), shingles) for text, ids in ids_of.items() if (shingles := shingles_of(text, size))]
+    for (first, *copies), shingles in texts:
+        yield from ((first, copy, len(shingles), len(shingles), 1.0, True) for copy in copies if copy != first)
+    for (ids, one), (other_ids, other) in combinations(texts, 2):
+        n_shared, n_union = len(one & other), len(one | other)
+        if 100 * n_shared >= percent * n_union:
+            yield *in_order([ids[0], other_ids[0]]), n_shared, n_union, n_shared / n_union, False
+
+
+def test_listed_links_of_odd_rows_and_dense_sets_under_a_hash_that_collides(spark):
+    generator = random.Random(3)
+    rows = [(i, " ".join(generator.choices("abcdefghijkl", k=generator.randrange(9)))) for i in range(20, 400)]
+    rows += [*ODD_ROWS, (None, "one"), (6, "the SAME id"), (10, "NO id at all")]
+    method = Jaccard(1, 0.75, shingle_hash=lambda shingle: zlib.crc32(shingle) % 13 << 60)
+    expected = list(listed_links(rows, 1, 75))
+    assert {(4, None, 1, 1, 1.0, True), (6, 6, 3, 3, 1.0, False), (10, None, 4, 4, 1.0, False)} <= set(expected)
+    assert any(link[4] == 0.75 for link in expected)
+    found = jaccard_links(documents_of(spark, rows, clashing=True), method, bin_bytes=600)
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     assert in_any_order(similar_documents(spark, sample_dir)) == components(rows, 4, 85)
@@ -69,6 +97,7 @@ def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents_of(spark, [])).count() == 0
+    assert jaccard_links(documents_of(spark, [])).count() == 0
 
 
 def test_a_large_family_costs_a_few_pairs_of_groups(spark, monkeypatch):
