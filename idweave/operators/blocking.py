@@ -46,11 +46,26 @@ class Workload(NamedTuple):
 
 
 class Screen(NamedTuple):
-    """A cheap first test of pairs: SQL for a left and a right record's ``_digest``, and a condition on both."""
+    """A cheap first test of pairs: SQL for a left and a right record's ``_digest``, and a condition on both.
+
+    ``extras`` are the names and SQL of further columns that the condition reads, alike on both sides.
+    """
 
     left_digest: str
     right_digest: str
     condition: str
+    extras: Sequence[tuple[str, str]] = ()
+
+    def digested(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
+        """Both tables with the columns that the condition reads."""
+        digests = (left, self.left_digest), (right, self.right_digest)
+        return [_with_derived(side, [("_digest", digest), *self.extras]) for side, digest in digests]
+
+
+def _with_derived(table: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    for name, sql in columns:
+        table = table.withColumn(name, computed_once(F.expr(sql)))
+    return table
 
 
 def suffixed(table: DataFrame, side: int) -> DataFrame:
@@ -188,8 +203,7 @@ class Blocks:
         if self.right is None:
             condition &= F.expr(f"{self.id_column}_1 {'<=' if with_self else '<'} {self.id_column}_2")
         if screen:
-            left = left.withColumn("_digest", computed_once(F.expr(screen.left_digest)))
-            right = right.withColumn("_digest", computed_once(F.expr(screen.right_digest)))
+            left, right = screen.digested(left, right)
             condition &= F.expr(screen.condition)
         joined = self._joined(suffixed(left, 1), suffixed(right, 2), condition)
         return self._once_each(joined).selectExpr(*self.pair_columns)

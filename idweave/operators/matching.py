@@ -9,12 +9,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_uppercase
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
+from idweave.functions.comparators import containment
 from idweave.operators.blocking import Blocks, Key, Screen
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
 from idweave.operators.profiling import distinct_value_counts
@@ -72,6 +74,10 @@ class MatchRule(ABC):
         """What decides the rule's verdicts, as plain values by which a resumed run knows that it is the same rule."""
         return {"rule": type(self).__name__, "fields": list(self.comparison.fields), "cutoff": self.comparison.cutoff}
 
+    def fine_screen(self) -> Screen | None:
+        """A screen that every accepted pair passes, and few others; None if the rule has none."""
+        return None
+
     def accept_crowded(self, crowded: Blocks, with_self: bool) -> DataFrame:
         """``accept``, comparing only the pairs that share a key which some acceptable pattern calls for."""
         return self.accept(crowded.narrowed(self.keys_for(crowded, self.acceptable_patterns())), with_self)
@@ -130,22 +136,50 @@ class WeightRule(MatchRule):
         other. Where digests differ the field cannot agree, and assuming the best for all others bounds the weight.
         A screen that skips the lower half of each hash errs independently of one that does not.
         """
-        hashed = [name for name in self.comparison.exact_fields if name in self.rates.m]
-        shifts = dict(zip(hashed, range(0, 64, 4)))
-        hashes = {name: f"pmod(shiftright(xxhash64({name}), {skipped_bits}), 14) + 1" for name in shifts}
+        if not self._shifts:
+            return None
+        condition = self._may_reach(self._alike_in("_digest_1 ^ _digest_2"))
+        return Screen(self._digest(0, skipped_bits), self._digest(15, skipped_bits), condition)
+
+    def fine_screen(self) -> Screen | None:
+        """``screen`` with eight bits per field, which also knows that a text has every letter of one it contains.
+
+        Weights rise with the number of distinct values, so that in a large table many strangers pass ``screen``.
+        """
+        if not self._shifts:
+            return None
+        # Digests that cannot be null spare the join its tests for null.
+        left, right, finer = (f"coalesce({self._digest(*choice)}, 0L)" for choice in [(0, 0), (15, 0), (0, 32)])
+        extras, possible = [("_finer", finer)], self._alike_in("(_digest_1 ^ _digest_2) | (_finer_1 ^ _finer_2)")
+        for name in self.rates.m:
+            if self.comparison.comparators.get(name) is containment:
+                bits = (f"IF(contains({name}, '{letter}'), {1 << n}, 0)" for n, letter in enumerate(ascii_uppercase))
+                extras.append((f"_{name}_letters", " | ".join(bits)))
+                a, b = (f"_{name}_letters_{side}" for side in (1, 2))
+                possible[name] = f"{a} & ~{b} = 0 OR {b} & ~{a} = 0"
+        return Screen(left, right, self._may_reach(possible), extras)
+
+    @property
+    def _shifts(self) -> dict[str, int]:
+        return dict(zip((name for name in self.comparison.exact_fields if name in self.rates.m), range(0, 64, 4)))
+
+    def _digest(self, missing: int, skipped_bits: int) -> str:
+        hashes = {name: f"pmod(shiftright(xxhash64({name}), {skipped_bits}), 14) + 1" for name in self._shifts}
+        return " | ".join(
+            f"shiftleft(IF({name} IS NULL, {missing}, {hashes[name]}), {shift})" for name, shift in self._shifts.items()
+        )
+
+    def _alike_in(self, difference: str) -> dict[str, str]:
+        return {name: f"({difference}) & shiftleft(15L, {shift}) = 0" for name, shift in self._shifts.items()}
 
-        def digest(missing: int) -> str:
-            return " | ".join(
-                f"shiftleft(IF({name} IS NULL, {missing}, {hashes[name]}), {shift})" for name, shift in shifts.items()
-            )
+    def _may_reach(self, possible: Mapping[str, str]) -> str:
+        """SQL for whether the threshold is within reach, if a field can agree only where it is ``possible``."""
 
         def at_best(name: str) -> str:
             against, in_favour = self.rates.evidence(name)
-            mask = f"shiftleft(15L, {shifts[name]})" if name in shifts else "0"
-            return f"IF((_digest_1 ^ _digest_2) & {mask} = 0, {max(against, in_favour)}D, {against}D)"
+            return f"IF({possible.get(name, 'true')}, {max(against, in_favour)}D, {against}D)"
 
-        bound = " + ".join(map(at_best, self.rates.m))
-        return Screen(digest(0), digest(15), f"{bound} >= {self._lowest_unrounded}D") if shifts else None
+        return f"{' + '.join(map(at_best, self.rates.m))} >= {self._lowest_unrounded}D"
 
 
 def covering_keys(acceptable: np.ndarray, pairs_per_record: float, agreeing: Mapping[str, float]) -> list[Key]:

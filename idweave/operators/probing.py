@@ -3,20 +3,17 @@
 The batch is measured and broadcast, and each task of the store's scan compares its own rows, so only accepted offers
 are shuffled. A block that is hot in the store needs no care, for it is already spread over many files. Where the
 batch itself crowds a block, only the hashes of its narrower keys are broadcast, and the few stored records that share
-one go on to the general join. A batch that is too large for one broadcast is taken a range of birth dates at a
-time, each reading only that range of the store. Beyond a fixed number of ranges it takes the general join too.
+one go on to the general join. Of a batch that is too large for a broadcast only the digests are sent, and the stored
+records that pass their screen are shuffled to meet it. If even the digests are too many, it takes the general join.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.functions.dates import date_literal
-from idweave.operators.blocking import Blocks
+from idweave.operators.blocking import Blocks, Screen, suffixed
 from idweave.operators.copies import RecordSet
 from idweave.operators.resolution import Resolver, pair_offers
 from idweave.runtime import broadcast_if_small, checkpoint, concurrently, fits_broadcast
@@ -24,9 +21,6 @@ from idweave.runtime import broadcast_if_small, checkpoint, concurrently, fits_b
 # What a column adds to a broadcast row besides its text: its slot, padding, and a share of the hash table.
 _BYTES_PER_COLUMN = 16
 
-# Ranges are planned to fill half a broadcast, since no birth date is split between two.
-_MAX_RANGES = 32
-
 
 class Probes(Blocks):
     """Blocks of two tables whose left one is small. ``pairs`` broadcasts it, so its size must have been checked."""
@@ -37,6 +31,17 @@ class Probes(Blocks):
         hashes = broadcast_if_small(sought.select("_block"), n_left * len(self.keys), row_bytes=32)
         return stored.join(hashes, "_block", "left_semi").select(self.right.columns)
 
+    def screened(self, screen: Screen) -> Blocks:
+        """Plain blocks with only the right records that pass ``screen`` with a left one; just digests are broadcast.
+
+        A right record comes once for each key under which it passes.
+        """
+        sought, stored = screen.digested(*self._entries)
+        digests = F.broadcast(suffixed(sought.drop("_key", *self.left.columns).distinct(), 1))
+        passing = suffixed(stored, 2).join(digests, F.expr(f"_block_1 = _block_2 AND {screen.condition}"), "left_semi")
+        right = checkpoint(passing.toDF(*stored.columns).select(self.right.columns))
+        return Blocks(self.left, right, self.keys, self.id_column)
+
     def _routed_entries(self) -> list[DataFrame]:
         return self._entries
 
@@ -49,26 +54,27 @@ class StoreResolver(Resolver):
 
     def offers(self, records: RecordSet, known: RecordSet, counted: bool) -> DataFrame:
         """The offers, found without a shuffle of ``known`` unless they are to be counted."""
-        return super().offers(records, known, counted) if counted else self._probed(records, known, _MAX_RANGES)
+        return super().offers(records, known, counted) if counted else self._probed(records, known)
 
-    def _probed(self, records: RecordSet, known: RecordSet, max_ranges: int) -> DataFrame:
-        batch = self._blocks(records)
+    def _probed(self, records: RecordSet, known: RecordSet) -> DataFrame:
+        batch, screen = self._blocks(records), self.rule.fine_screen()
         n_bytes, load = concurrently(batch.left.sparkSession, lambda: _n_bytes(batch.left), lambda: batch.workload)
-        if not fits_broadcast(len(batch.keys), n_bytes):
-            enough = [n for n in range(2, max_ranges + 1) if fits_broadcast(2 * len(batch.keys), n_bytes // n)]
-            if not enough or "dob" not in batch.common_fields:
-                return super().offers(records, known, counted=False)
-            ranges = _by_date_range(records, known, enough[0])
-            return reduce(DataFrame.union, (checkpoint(self._probed(*sides, max_ranges=1)) for sides in ranges))
+        is_small = fits_broadcast(len(batch.keys), n_bytes)
+        if not (is_small or (screen and fits_broadcast(load.n_rows))):
+            return super().offers(records, known, counted=False)
 
         def probes(left: DataFrame) -> Probes:
             return Probes(left, known.records, batch.keys, batch.id_column)
 
+        def uncrowded_offers(left: DataFrame) -> DataFrame:
+            blocks = probes(left) if is_small else probes(left).screened(screen)
+            return pair_offers(self.rule.accept(blocks, with_self=False))
+
         if not load.n_crowded_blocks:
-            return pair_offers(self.rule.accept(probes(batch.left), with_self=False))
+            return uncrowded_offers(batch.left)
         if self.more_keys:
             one_by_one = (replace(self, block_key=key, more_keys=()) for key in batch.keys)
-            return reduce(DataFrame.union, (resolver._probed(records, known, 1) for resolver in one_by_one))
+            return reduce(DataFrame.union, (resolver._probed(records, known) for resolver in one_by_one))
 
         ordinary, crowded = batch.split_crowded()
         of_blocks = probes(crowded.left)
@@ -76,16 +82,7 @@ class StoreResolver(Resolver):
         of_keys = of_blocks.with_sides([crowded.left, of_blocks.partners(load.n_rows)]).narrowed(narrower)
         plausible = RecordSet(checkpoint(of_keys.partners(load.n_rows)), known.fields)
         from_crowded = super().offers(RecordSet(crowded.left, records.fields), plausible, counted=False)
-        return pair_offers(self.rule.accept(probes(ordinary.left), with_self=False)).unionByName(from_crowded)
-
-
-def _by_date_range(batch: RecordSet, known: RecordSet, n_ranges: int) -> Iterator[list[RecordSet]]:
-    """Both sets in ranges of birth dates that hold about equal shares of the batch."""
-    quantiles = F.percentile_approx("dob", [n / n_ranges for n in range(1, n_ranges)])
-    for after, last in pairwise([None, *sorted(set(batch.records.agg(quantiles).first()[0] or [])), None]):
-        limits = [F.col("dob") > date_literal(after)] if after else []
-        limits += [F.col("dob") <= date_literal(last)] if last else []
-        yield [RecordSet(reduce(DataFrame.where, limits, side.records), side.fields) for side in (batch, known)]
+        return uncrowded_offers(ordinary.left).unionByName(from_crowded)
 
 
 def _n_bytes(records: DataFrame) -> int:

@@ -39,7 +39,7 @@ def _double_screen(rule: WeightRule) -> Screen | None:
     """Two of the rule's screens as one, on ``digest`` and ``sought_digest``: a stranger who passes costs a page."""
     if rule.screen() is None:
         return None
-    left, right, (condition, _) = zip(rule.screen(), rule.screen(skipped_bits=32))
+    left, right, (condition, _), _ = zip(rule.screen(), rule.screen(skipped_bits=32))
     both = f"NOT array_contains(zip_with(sought_digest, digest, (_digest_1, _digest_2) -> {condition}), false)"
     return Screen(f"array({', '.join(left)})", f"array({', '.join(right)})", both)
 
