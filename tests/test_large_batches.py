@@ -12,6 +12,7 @@ from idweave.operators.probing import Probes
 from idweave.operators.weights import AgreementRates
 from idweave.plans import linkage
 from idweave.schema import LINK_FIELDS
+from idweave.streaming import linking
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, sql_rows
 
@@ -38,3 +39,9 @@ def test_digests_keep_strangers_out_of_the_shuffle_and_every_match_in(spark):
     screened = Probes(batch, stored).screened(rule.fine_screen())
     assert 50 <= screened.right.count() < 70
     assert_same_rows(rule.matches(screened), rule.matches(Blocks(batch, stored)))
+
+
+def test_a_stream_does_not_broadcast_the_records_of_large_batches(spark, odd_dir, sent_records):
+    job = linking.stream_link_to_existing
+    assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
+    assert not sent_records()
