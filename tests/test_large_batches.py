@@ -10,11 +10,12 @@ from idweave.operators.blocking import Blocks
 from idweave.operators.matching import WeightRule
 from idweave.operators.probing import Probes
 from idweave.operators.weights import AgreementRates
-from idweave.plans import linkage
+from idweave.plans import daily, linkage
 from idweave.schema import LINK_FIELDS
 from idweave.streaming import linking
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, sql_rows
+from tests.test_daily_runs import expected_runs
 
 
 @pytest.fixture
@@ -45,3 +46,8 @@ def test_a_stream_does_not_broadcast_the_records_of_large_batches(spark, odd_dir
     job = linking.stream_link_to_existing
     assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
     assert not sent_records()
+
+
+def test_the_daily_backlog_is_not_broadcast_piece_by_piece(spark, odd_dir, sent_records):
+    assert_same_rows(daily.daily_linkage_runs(spark, odd_dir, n_days=1), expected_runs(odd_dir, 1))
+    assert not sent_records()
