@@ -1,5 +1,6 @@
 """Batches that are too large for one broadcast: their records stay away from the driver, and no link is lost."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
@@ -10,12 +11,13 @@ from idweave.operators.blocking import Blocks
 from idweave.operators.matching import WeightRule
 from idweave.operators.probing import Probes
 from idweave.operators.weights import AgreementRates
-from idweave.plans import daily, linkage
+from idweave.plans import daily, linkage, weekly
 from idweave.schema import LINK_FIELDS
 from idweave.streaming import linking
 from tests.expected_sql import EXPECTED
 from tests.support import assert_same_rows, sql_rows
 from tests.test_daily_runs import expected_runs
+from tests.test_restarts import link_weeks_in_python
 
 
 @pytest.fixture
@@ -51,3 +53,10 @@ def test_a_stream_does_not_broadcast_the_records_of_large_batches(spark, odd_dir
 def test_the_daily_backlog_is_not_broadcast_piece_by_piece(spark, odd_dir, sent_records):
     assert_same_rows(daily.daily_linkage_runs(spark, odd_dir, n_days=1), expected_runs(odd_dir, 1))
     assert not sent_records()
+
+
+def test_the_records_of_a_large_week_are_not_broadcast(spark, odd_dir, sent_records):
+    first_week = date(2021, 8, 2)
+    expected = [row for row in link_weeks_in_python(odd_dir) if row["week_start"] == first_week]
+    assert_same_rows(weekly.link_weekly_batches(spark, odd_dir, until=first_week), expected)
+    assert not sent_records()
