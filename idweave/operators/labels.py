@@ -1,9 +1,11 @@
 """Clerical review: from verdicts on pairs to one label per pair."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idweave.operators.blocking import BIRTH_DATE_KEY, Key, shares_key, suffixed
+from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key, shares_key, suffixed
 from idweave.operators.comparison import missing_to_null
 from idweave.operators.lookup import lookup
 from idweave.runtime import broadcast_if_small, checkpoint
@@ -54,6 +56,31 @@ def with_records(pairs: DataFrame, records: DataFrame, how: str = "inner") -> Da
     return joined.select(*pairs.columns, *suffixed(records, 1).columns, *suffixed(records, 2).columns)
 
 
+def candidates_with(labels: DataFrame, records: DataFrame, pair_up: Callable[[Blocks], DataFrame]) -> DataFrame:
+    """What ``pair_up`` gives for the records' blocks, with ``id1``, ``id2`` and the pair's ``labels``, null if none.
+
+    ``labels`` has one row per pair, smaller id first. A record takes its own labels into the pairing, so the far more
+    numerous pairs are not shuffled. Only the pairs of a record with too many labels for that are joined to them.
+    """
+    labels = labels.select(*PAIR_IDS, F.struct(*labels.drop(*PAIR_IDS).columns).alias("_label"))
+    is_busy = F.col("count") > Tuning.of(records.sparkSession).labels_per_record
+    busy = checkpoint(labels.groupBy("id1").count().where(is_busy).selectExpr("id1", "true AS _is_busy"))
+    n_busy = busy.count()
+    few = labels.join(broadcast_if_small(busy, n_busy), "id1", "left_anti")
+    lists = few.groupBy("id1").agg(F.collect_list(F.struct("id2", "_label")).alias("own"))
+    carried = lists.selectExpr("id1", "own.id2 AS _partners", "own._label AS _labels")
+    carried = carried.unionByName(busy, allowMissingColumns=True).withColumnRenamed("id1", "row_id")
+
+    pairs = pair_up(Blocks(checkpoint(records.join(carried.hint("merge"), "row_id", "left"))))
+    pairs = pairs.selectExpr("*", "row_id_1 AS id1", "row_id_2 AS id2")
+    own_label = F.expr("get(_labels_1, int(array_position(_partners_1, id2)) - 1)")
+    labelled = pairs.where("_is_busy_1 IS NULL").withColumn("_label", own_label)
+    if n_busy:
+        labelled = labelled.unionByName(pairs.where("_is_busy_1").join(labels.hint("merge"), list(PAIR_IDS), "left"))
+    helpers = (f"{name}_{side}" for name in carried.drop("row_id").columns for side in (1, 2))
+    return labelled.select("*", "_label.*").drop("_label", *helpers)
+
+
 def named_by_feed(pairs: DataFrame) -> DataFrame:
     """Pairs whose ``id1`` and ``id2`` are structs of feed and id, with those parts as the ``PAIR_NAMES`` instead."""
     return pairs.withColumns({f"{part}{side}": F.col(f"id{side}.{part}") for side in (1, 2) for part in ("feed", "id")})

@@ -43,6 +43,9 @@ class Tuning:
     # A birth date with more stored records than this gets an index by narrower keys.
     worth_indexing: int = 200_000
 
+    # A record takes up to this many labels along when it is paired.
+    labels_per_record: int = 256
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Tuning":
         """The session's settings, with the defaults above for those that it lacks."""
