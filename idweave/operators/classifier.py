@@ -1,6 +1,7 @@
 """The supervised match model: bagged decision trees (Breiman, 1996) on the scores of labelled pairs."""
 
 import hashlib
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ MAX_DEPTH = 30
 TRAINING_ROWS_PER_TASK = 25_000
 MIN_TRAINING_TASKS = 4
 
+# Beyond this many tasks, their number grows only with the square root of the examples.
+_PROPORTIONAL_TASKS = 8
+
 
 def _feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'coalesce(`{name}`, 0D)' for name in features)})"))
@@ -60,6 +64,16 @@ class MatchModel:
         return sorted(set(map(float, re.findall(split, self.forest.toDebugString if self.forest else ""))))
 
 
+def _training_tasks(n_rows: int) -> int:
+    """Every task shuffles a histogram for every node, and unpruned trees grow with the examples.
+
+    With tasks in proportion to the examples, that shuffle would grow much faster than they do. The number does not
+    depend on the cluster, because it decides the bootstrap's draws.
+    """
+    proportional = n_rows // TRAINING_ROWS_PER_TASK
+    return max(MIN_TRAINING_TASKS, min(proportional, math.isqrt(_PROPORTIONAL_TASKS * proportional)))
+
+
 def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> MatchModel:
     """Fit a model to pairs with ``is_match`` 0 or 1. Missing scores count as 0.
 
@@ -72,7 +86,7 @@ def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED
     if not n_rows:
         return MatchModel(tuple(features), None)
 
-    n_tasks = max(MIN_TRAINING_TASKS, n_rows // TRAINING_ROWS_PER_TASK)
+    n_tasks = _training_tasks(n_rows)
     rows = (
         counted.withColumn("hand", F.expr(f"explode(sequence(1, least(n, {n_tasks})))"))
         .repartitionById(n_tasks, F.pmod(F.hash(*values) + F.col("hand"), F.lit(n_tasks)).cast("int"))
