@@ -116,7 +116,7 @@ class WeightRule(MatchRule):
     def accept(self, blocks: Blocks, with_self: bool) -> DataFrame:
         """The accepted pairs, with their weight as ``score``."""
         score = F.col("score")
-        compared = self.comparison.compare(blocks.pairs(with_self, self.screen()))
+        compared = self.comparison.compare(blocks.pairs(with_self, self.fine_screen()))
         weighed = compared.withColumn("score", computed_once(self.rates.weight(self.comparison.cutoff)))
         # Rounding goes through decimals and is slow, so most pairs are turned away before it.
         close = weighed.where(score >= self._lowest_unrounded)

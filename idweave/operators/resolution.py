@@ -95,6 +95,17 @@ class Resolver:
         blocks = self._blocks(records, known)
         if not blocks.has_crowds:
             return pair_offers(self.rule.matches(blocks))
+        if not blocks.is_crowded:
+            return self._collapsed_offers(blocks, records, known, counted)
+
+        # One crowded block is no reason to collapse the records of all the others.
+        ordinary, crowded = blocks.split_crowded()
+        sides = (RecordSet(rows, side.fields).checkpointed for rows, side in zip(crowded.sides, (records, known)))
+        records, known = concurrently(blocks.left.sparkSession, *sides)
+        from_crowded = self._collapsed_offers(self._blocks(records, known), records, known, counted)
+        return pair_offers(self.rule.accept(ordinary, with_self=False)).unionByName(from_crowded)
+
+    def _collapsed_offers(self, blocks: Blocks, records: RecordSet, known: RecordSet, counted: bool) -> DataFrame:
         records, known = self._collapsible(blocks, records, known)
         profiles = self._profiles(blocks, records, known)
         if counted:
