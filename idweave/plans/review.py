@@ -14,7 +14,7 @@ from idweave.operators.pair_sampling import draw_per_pattern
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
-from idweave.runtime import broadcast_if_small, checkpoint, concurrently, new_folder
+from idweave.runtime import checkpoint, concurrently, new_folder
 from idweave.schema import PAIR_IDS, PAIR_NAMES, SIDE_BY_SIDE_FIELDS
 from idweave.sources import datasets
 from idweave.sources.review_sheets import save_sheet
@@ -87,14 +87,10 @@ def review_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def merge_review_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every candidate pair of the cleaned labs with its latest decided verdict, saved as ``labelled_candidates``."""
     out_dir = out_dir or new_folder(spark, "review")
-    blocks = Blocks(read_table(spark, data_dir, "clean_labs", ("row_id", *BIRTH_DATE_KEY)))
-    merged = labels.merged_labels(read_table(spark, data_dir, "pair_reviews")).drop("review_id")
-    pairs, merged = concurrently(spark, blocks.pairs, lambda: checkpoint(merged))
-    labelled = (
-        pairs.selectExpr("row_id_1 AS id1", "row_id_2 AS id2")
-        .join(broadcast_if_small(merged, merged.count(), row_bytes=96), list(PAIR_IDS), "left")
-        .fillna({"n_reviews": 0, "conflicting": False})
-    )
+    labs = read_table(spark, data_dir, "clean_labs", ("row_id", *BIRTH_DATE_KEY))
+    merged = checkpoint(labels.merged_labels(read_table(spark, data_dir, "pair_reviews")).drop("review_id"))
+    pairs = labels.candidates_with(merged, labs, Blocks.pairs).select(merged.columns)
+    labelled = pairs.fillna({"n_reviews": 0, "conflicting": False})
     return datasets.save(labelled, f"{out_dir}/labelled_candidates")
 
 

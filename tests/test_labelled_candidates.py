@@ -9,7 +9,7 @@ import pytest
 from idweave import runtime
 from idweave.operators import labels
 from idweave.operators.blocking import Blocks
-from idweave.plans import training
+from idweave.plans import review, training
 from idweave.runtime import small_table
 from tests import made_up
 from tests.support import task_totals
@@ -40,6 +40,10 @@ def test_classified_pairs_are_not_shuffled(spark, one_block_dir):
     assert_labelled_in_place(spark, training.classify_pairs, one_block_dir)
 
 
+def test_pairs_with_merged_labels_are_not_shuffled(spark, one_block_dir):
+    assert_labelled_in_place(spark, review.merge_review_labels, one_block_dir)
+
+
 @pytest.mark.parametrize("labels_per_record", [2, 100])
 def test_every_candidate_gets_its_label_however_many_a_record_has(spark, tune, labels_per_record):
     tune(labels_per_record=labels_per_record)
