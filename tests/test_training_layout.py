@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from idweave.operators import classifier
+from idweave.plans import validation
 
 
 @pytest.fixture
@@ -19,3 +20,10 @@ def test_sixteen_times_the_examples_take_four_times_the_tasks_and_all_are_used(s
     for n_rows in (200_000, 3_200_000):
         classifier.train(spark.range(n_rows).selectExpr("id % 7 / 7 AS score", "int(id % 2) AS is_match"), ["score"])
     assert [(rows.count(), rows.rdd.getNumPartitions()) for rows in training_sets()] == [(200_000, 8), (3_200_000, 32)]
+
+
+def test_every_fit_of_a_refresh_deals_its_examples_to_few_tasks(spark, odd_dir, training_sets, monkeypatch):
+    monkeypatch.setattr(classifier, "TRAINING_ROWS_PER_TASK", 1)
+    validation.refresh_match_model(spark, odd_dir)
+    assert len(training_sets()) == 7
+    assert all(rows.rdd.getNumPartitions() ** 2 <= 8 * rows.count() for rows in training_sets())
