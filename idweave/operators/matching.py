@@ -6,7 +6,7 @@ the result is the same as if all their pairs had been compared.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_uppercase
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
 from idweave.functions.comparators import containment
-from idweave.operators.blocking import Blocks, Key, Screen
+from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, Key, Screen
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
 from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.weights import DECIMALS, AgreementRates, rounded
@@ -27,6 +27,9 @@ DEFAULT_THRESHOLD = 20.0
 # Sending a record to the join under one more key costs about as much as this many comparisons.
 KEY_COST = 50
 
+# Four bits for each field of a pair, all of which are 0 if the field agrees.
+_FINE_DIFFERENCE = "(_digest_1 ^ _digest_2) | (_finer_1 ^ _finer_2)"
+
 
 def offer(name: str) -> Column:
     """An accepted pair as its ``score`` and ``match``, the right record's ``name``. The best offer is the smallest."""
@@ -38,6 +41,11 @@ def best_offers(matches: DataFrame, id_column: str, name: str, *aggregates: Colu
     return matches.groupBy(F.col(f"{id_column}_1").alias(id_column)).agg(F.min(offer(name)).alias("best"), *aggregates)
 
 
+def letters_in(name: str) -> str:
+    """SQL for an integer with a bit for each of the letters A to Z that a text has; never null."""
+    return " | ".join(f"IF(contains({name}, '{letter}'), {1 << n}, 0)" for n, letter in enumerate(ascii_uppercase))
+
+
 class MatchRule(ABC):
     """Decides which pairs are one person."""
 
@@ -91,6 +99,27 @@ class MatchRule(ABC):
         agreeing = {name: growth * count for name, count in agreeing.items()}
         return covering_keys(within_block, growth * partners, agreeing) or [others]
 
+    @property
+    def _shifts(self) -> dict[str, int]:
+        return dict(zip(self.comparison.exact_fields, range(0, 64, 4)))
+
+    def _digest(self, missing: int, skipped_bits: int) -> str:
+        hashes = {name: f"pmod(shiftright(xxhash64({name}), {skipped_bits}), 14) + 1" for name in self._shifts}
+        return " | ".join(
+            f"shiftleft(IF({name} IS NULL, {missing}, {hashes[name]}), {shift})" for name, shift in self._shifts.items()
+        )
+
+    def _on_fine_digests(self, condition: str, extras: Sequence[tuple[str, str]]) -> Screen:
+        # Digests that cannot be null spare the join its tests for null.
+        left, right, finer = (f"coalesce({self._digest(*choice)}, 0L)" for choice in [(0, 0), (15, 0), (0, 32)])
+        return Screen(left, right, condition, [("_finer", finer), *extras])
+
+    def _any_alike(self, names: Iterable[str]) -> str:
+        """SQL for whether one of these fields may agree, which tests all their fine digests in one comparison."""
+        lowest_bits = sum(1 << self._shifts[name] for name in names)
+        differing = " | ".join(f"shiftright({_FINE_DIFFERENCE}, {place})" for place in range(4))
+        return f"({differing}) & {lowest_bits}L != {lowest_bits}L"
+
 
 @dataclass(frozen=True)
 class WeightRule(MatchRule):
@@ -145,30 +174,43 @@ class WeightRule(MatchRule):
         """``screen`` with eight bits per field, which also knows that a text has every letter of one it contains.
 
         Weights rise with the number of distinct values, so that in a large table many strangers pass ``screen``.
+        The bound on the weight is added up only for the pairs that may agree on one of the ``telling_fields``.
         """
         if not self._shifts:
             return None
-        # Digests that cannot be null spare the join its tests for null.
-        left, right, finer = (f"coalesce({self._digest(*choice)}, 0L)" for choice in [(0, 0), (15, 0), (0, 32)])
-        extras, possible = [("_finer", finer)], self._alike_in("(_digest_1 ^ _digest_2) | (_finer_1 ^ _finer_2)")
+        extras, possible = [], self._alike_in(_FINE_DIFFERENCE)
         for name in self.rates.m:
             if self.comparison.comparators.get(name) is containment:
-                bits = (f"IF(contains({name}, '{letter}'), {1 << n}, 0)" for n, letter in enumerate(ascii_uppercase))
-                extras.append((f"_{name}_letters", " | ".join(bits)))
+                extras.append((f"_{name}_letters", letters_in(name)))
                 a, b = (f"_{name}_letters_{side}" for side in (1, 2))
                 possible[name] = f"{a} & ~{b} = 0 OR {b} & ~{a} = 0"
-        return Screen(left, right, self._may_reach(possible), extras)
+        condition = self._may_reach(possible)
+        if telling := self.telling_fields():
+            condition = f"{self._any_alike(telling)} AND {condition}"
+        return self._on_fine_digests(condition, extras)
+
+    def telling_fields(self) -> list[str]:
+        """Fields of which every accepted pair agrees on at least one; empty if it need not agree on any.
+
+        As far as the threshold allows, they leave out what strangers share: the birth date, then the lightest fields.
+        """
+        evidence = {name: self.rates.evidence(name) for name in self.rates.m}
+        gains = {name: max(evidence[name]) - evidence[name][0] for name in self._shifts}
+        shortfall = self._lowest_unrounded - sum(map(max, evidence.values())) + sum(gains.values())
+        if shortfall <= 0:
+            return []
+        telling = []
+        for name in sorted(gains, key=lambda name: (name not in BIRTH_DATE_KEY, gains[name])):
+            if gains[name] < shortfall:
+                shortfall -= gains[name]
+            else:
+                telling.append(name)
+        return telling
 
     @property
     def _shifts(self) -> dict[str, int]:
         return dict(zip((name for name in self.comparison.exact_fields if name in self.rates.m), range(0, 64, 4)))
 
-    def _digest(self, missing: int, skipped_bits: int) -> str:
-        hashes = {name: f"pmod(shiftright(xxhash64({name}), {skipped_bits}), 14) + 1" for name in self._shifts}
-        return " | ".join(
-            f"shiftleft(IF({name} IS NULL, {missing}, {hashes[name]}), {shift})" for name, shift in self._shifts.items()
-        )
-
     def _alike_in(self, difference: str) -> dict[str, str]:
         return {name: f"({difference}) & shiftleft(15L, {shift}) = 0" for name, shift in self._shifts.items()}
 

@@ -2,6 +2,8 @@
 
 from unittest.mock import Mock
 
+import pytest
+
 from idweave.operators import copies
 from idweave.operators.blocking import Blocks
 from idweave.operators.comparison import BY_CONTAINMENT, Comparison
@@ -45,3 +47,17 @@ def test_only_the_records_of_crowded_blocks_are_collapsed(spark, odd_dir, tune,
     assert_same_rows(resolver.best_matches(new, known).selectExpr("* EXCEPT (match)", "match.*"), expected)
     n_crowded = sum(side.count() for side in Blocks(new.records, known.records).split_crowded()[1].sides)
     assert 0 < sum(call.args[0].count() for call in collapse.call_args_list) == n_crowded
+
+
+@pytest.mark.parametrize("threshold", [-20, 10, 20, 90])
+def test_no_pattern_without_a_telling_field_is_acceptable(threshold):
+    rates = AgreementRates.assumed({name: 3**place for place, name in enumerate(LINK_FIELDS)})
+    rule = WeightRule(rates, threshold)
+    without_any = tuple(0 if name in rule.telling_fields() else slice(None) for name in rule.comparison.exact_fields)
+    assert rule.acceptable_patterns().any() and not rule.acceptable_patterns()[without_any].any()
+    assert WeightRule(rates, threshold=-500).telling_fields() == []
+
+
+def test_most_strangers_are_turned_away_before_any_weight_is_added_up(spark, monkeypatch):
+    monkeypatch.setattr(WeightRule, "_may_reach", lambda *_: "true")
+    assert strangers(spark).pairs(screen=LENIENT.fine_screen()).count() < 79_800 / 10
