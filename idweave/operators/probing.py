@@ -7,7 +7,7 @@ one go on to the general join. Of a batch that is too large for a broadcast only
 records that pass their screen are shuffled to meet it. If even the digests are too many, it takes the general join.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from idweave.operators.blocking import Blocks, Screen, suffixed
 from idweave.operators.copies import RecordSet
 from idweave.operators.resolution import Resolver, pair_offers
-from idweave.runtime import broadcast_if_small, checkpoint, concurrently, fits_broadcast
+from idweave.runtime import BroadcastAllowance, broadcast_if_small, checkpoint, concurrently, fits_broadcast
 
 # What a column adds to a broadcast row besides its text: its slot, padding, and a share of the hash table.
 _BYTES_PER_COLUMN = 16
@@ -49,8 +49,15 @@ class Probes(Blocks):
         return F.broadcast(left).join(right, condition)
 
 
+@dataclass(frozen=True)
 class StoreResolver(Resolver):
-    """A resolver for few new records and very many known ones. It gives the same links as any other."""
+    """A resolver for few new records and very many known ones. It gives the same links as any other.
+
+    A job with many small batches would pass its whole feed through the driver, so it gives an ``allowance`` for them
+    all. A batch whose records no longer fit into that is treated like a large one, and sends at most its digests.
+    """
+
+    allowance: BroadcastAllowance | None = None
 
     def offers(self, records: RecordSet, known: RecordSet, counted: bool) -> DataFrame:
         """The offers, found without a shuffle of ``known`` unless they are to be counted."""
@@ -59,7 +66,7 @@ class StoreResolver(Resolver):
     def _probed(self, records: RecordSet, known: RecordSet) -> DataFrame:
         batch, screen = self._blocks(records), self.rule.fine_screen()
         n_bytes, load = concurrently(batch.left.sparkSession, lambda: _n_bytes(batch.left), lambda: batch.workload)
-        is_small = fits_broadcast(len(batch.keys), n_bytes)
+        is_small = (self.allowance or BroadcastAllowance()).claim(len(batch.keys) * n_bytes)
         if not (is_small or (screen and fits_broadcast(load.n_rows))):
             return super().offers(records, known, counted=False)
 

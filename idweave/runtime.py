@@ -55,6 +55,20 @@ def fits_broadcast(n_rows: int, row_bytes: int = 64) -> bool:
     return n_rows * row_bytes <= BROADCAST_LIMIT_BYTES
 
 
+class BroadcastAllowance:
+    """The limit of one broadcast, shared by a series of them, so that their total does not grow with their number."""
+
+    def __init__(self) -> None:
+        self._spent = 0
+
+    def claim(self, n_bytes: int) -> bool:
+        """Whether so many bytes are left; if they are, they count as spent."""
+        is_left = fits_broadcast(1, self._spent + n_bytes)
+        if is_left:
+            self._spent += n_bytes
+        return is_left
+
+
 def broadcast_if_small(table: DataFrame, n_rows: int, row_bytes: int = 64) -> DataFrame:
     """Hint a broadcast if the table's ``n_rows`` rows fit the limit, and a shuffled join if they do not."""
     return F.broadcast(table) if fits_broadcast(n_rows, row_bytes) else table.hint("merge")

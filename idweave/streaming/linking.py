@@ -18,7 +18,7 @@ from idweave.operators.matching import DEFAULT_THRESHOLD, MatchRule, WeightRule
 from idweave.operators.probing import StoreResolver
 from idweave.operators.resolution import Resolver, known_people
 from idweave.plans import inputs
-from idweave.runtime import checkpoint, concurrently, new_folder
+from idweave.runtime import BroadcastAllowance, checkpoint, concurrently, new_folder
 from idweave.schema import LINK_FIELDS
 from idweave.sources import datasets
 from idweave.sources.group_store import GroupStore
@@ -91,11 +91,12 @@ def track_links(
     )
     datasets.pin_settings(spark, out_dir, rule.settings() | {"existing": checksum})
     known.seed_once(lambda: profiles.dropna(subset=list(BIRTH_DATE_KEY)), threshold)
+    resolver = StoreResolver(rule, allowance=BroadcastAllowance())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = RecordSet.of(batch).checkpointed()
         candidates = RecordStore(batch.sparkSession, known.path).partners(arrived, rule)
-        links.add(StoreResolver(rule).links(arrived, candidates).withColumnRenamed("score", "weight"), batch_id)
+        links.add(resolver.links(arrived, candidates).withColumnRenamed("score", "weight"), batch_id)
 
     run_stream(prepare_new(results), handle, out_dir, every)
     return links.read(spark)

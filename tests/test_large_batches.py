@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from idweave import runtime
 from idweave.operators.blocking import Blocks
+from idweave.operators.copies import RecordSet
 from idweave.operators.matching import WeightRule
-from idweave.operators.probing import Probes
+from idweave.operators.probing import Probes, _n_bytes
 from idweave.operators.weights import AgreementRates
-from idweave.plans import daily, linkage, weekly
+from idweave.plans import daily, inputs, linkage, weekly
 from idweave.schema import LINK_FIELDS
 from idweave.streaming import linking
 from tests.expected_sql import EXPECTED
@@ -28,6 +29,14 @@ def sent_records(monkeypatch):
     return lambda: [call.args[0] for call in broadcast.call_args_list if "subname_1" in call.args[0].columns]
 
 
+def feed_bytes(spark, data_dir):
+    return _n_bytes(RecordSet.of(inputs.new_records(spark, data_dir)).checkpointed().records)
+
+
+def record_bytes(sent):
+    return _n_bytes(sent.select([f"{name}_1" for name in ("member", *LINK_FIELDS)]))
+
+
 def test_a_large_merge_is_not_broadcast_piece_by_piece(spark, odd_dir, sent_records):
     job = linkage.merge_into_existing
     assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
@@ -60,3 +69,10 @@ def test_the_records_of_a_large_week_are_not_broadcast(spark, odd_dir, sent_reco
     expected = [row for row in link_weeks_in_python(odd_dir) if row["week_start"] == first_week]
     assert_same_rows(weekly.link_weekly_batches(spark, odd_dir, until=first_week), expected)
     assert not sent_records()
+
+
+def test_the_batches_of_a_stream_share_one_broadcast_limit(spark, odd_dir, sent_records, monkeypatch):
+    job = linking.stream_link_to_existing
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", limit := feed_bytes(spark, odd_dir) // 2)
+    assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
+    assert 0 < sum(map(record_bytes, sent_records())) <= limit
