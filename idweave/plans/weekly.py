@@ -15,7 +15,7 @@ from idweave.operators.profiling import distinct_value_counts
 from idweave.operators.resolution import with_people
 from idweave.operators.weights import AgreementRates
 from idweave.plans import inputs
-from idweave.runtime import checkpoint, concurrently, new_folder, stage
+from idweave.runtime import BroadcastAllowance, checkpoint, concurrently, new_folder, stage
 from idweave.sources import datasets
 from idweave.sources.prepared_store import RecordStore, linkable_records
 from idweave.sources.tables import read_feed
@@ -69,7 +69,7 @@ def link_weekly_batches(
     n_batches = sum(len(datasets.versions(spark, f"{out_dir}/weeks/{week}")) for week in weeks)
     store = RecordStore(spark, f"{out_dir}/store", n_batches)
     records, rates = concurrently(spark, lambda: _open_by_week(new, finished()), fixed_rates)
-    resolver = StoreResolver(WeightRule(rates, threshold))
+    resolver = StoreResolver(WeightRule(rates, threshold), allowance=BroadcastAllowance())
 
     for week in sorted(row.week_start for row in records.select("week_start").distinct().collect()):
         if until and week > until:

@@ -76,3 +76,9 @@ def test_the_batches_of_a_stream_share_one_broadcast_limit(spark, odd_dir, sent_
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", limit := feed_bytes(spark, odd_dir) // 2)
     assert_same_rows(job(spark, odd_dir), sql_rows(EXPECTED[job], odd_dir))
     assert 0 < sum(map(record_bytes, sent_records())) <= limit
+
+
+def test_the_weeks_of_a_backlog_share_one_broadcast_limit(spark, odd_dir, sent_records, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", limit := feed_bytes(spark, odd_dir) // 2)
+    assert_same_rows(weekly.link_weekly_batches(spark, odd_dir), list(link_weeks_in_python(odd_dir)))
+    assert 0 < sum(map(record_bytes, sent_records())) <= limit
