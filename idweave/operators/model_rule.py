@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
 from idweave.functions.comparators import edit_similarity
-from idweave.operators.blocking import Blocks, shares_key
+from idweave.operators.blocking import Blocks, Screen, shares_key
 from idweave.operators.classifier import MatchModel
 from idweave.operators.comparison import Comparison
-from idweave.operators.matching import MatchRule, best_offers
+from idweave.operators.matching import MatchRule, best_offers, letters_in
 from idweave.operators.text_joins import at_least_similar, near_pairs
 from idweave.runtime import broadcast_if_small, checkpoint
 
@@ -57,7 +57,8 @@ class ModelRule(MatchRule):
     def accept(self, blocks: Blocks, with_self: bool, above: float = MAJORITY) -> DataFrame:
         """The predicted matches, with the model's support as ``score``; only those ``above`` that much of it."""
         if self._looks_up(blocks) and self._grades_by_edits:
-            return _scoring(self._look_up(self._within_reach(blocks.pairs(with_self), above)), above)
+            pairs = blocks.pairs(with_self, self._screen(blocks, above))
+            return _scoring(self._look_up(self._within_reach(pairs, above)), above)
         return _scoring(self.classify(blocks, with_self), above)
 
     def acceptable_patterns(self) -> np.ndarray:
@@ -154,6 +155,33 @@ class ModelRule(MatchRule):
         verdicts = broadcast_if_small(self._cells.select("cell", "match_score", "prediction"), self._n_cells, 32)
         return self.comparison.compare(pairs).withColumn("cell", computed_once(cell)).join(verdicts, "cell")
 
+    def _screen(self, blocks: Blocks, above: float) -> Screen | None:
+        """A screen that every pair with more support than ``above`` passes; None if it would not pay.
+
+        Strangers agree on little but fields with few values, and with those alone the model asks for similar texts.
+        So a pair must agree on one of the other, telling fields, or else its texts must share most of their letters.
+        """
+        load = blocks.workload
+        if not self._shifts or load.n_pairs <= blocks.tuning.worth_screening * load.n_rows:
+            return None
+        floors = dict(self._floors(above).collect())
+        n_distinct = blocks.left.agg(*(F.approx_count_distinct(name, 0.2).alias(name) for name in self._shifts)).first()
+
+        def floor_without(names: set[str]) -> float:
+            mask = self._exact.bits_of(names)
+            return min((floor for bits, floor in floors.items() if not bits & mask), default=1.0)
+
+        telling = set(self._shifts)
+        if not floor_without(telling):
+            return None
+        for name in sorted(self._shifts, key=lambda name: (name not in blocks.common_fields, n_distinct[name])):
+            if floor_without(telling - {name}) >= LOWEST_SEARCHABLE_SIMILARITY:
+                telling.remove(name)
+        condition = f"{self._any_alike(telling)} OR {_may_be_similar(floor_without(telling))}"
+        # Integers would be checked for overflow in every pair.
+        length = f"double(coalesce(length({self._graded}), 0))"
+        return self._on_fine_digests(condition, [("_length", length), ("_letters", letters_in(self._graded))])
+
     def _within_reach(self, pairs: DataFrame, above: float) -> DataFrame:
         """Drop the pairs whose texts are too far apart for their pattern; a bounded edit distance is cheap."""
         return (
@@ -164,5 +192,15 @@ class ModelRule(MatchRule):
         )
 
 
+def _may_be_similar(similarity: float) -> str:
+    """SQL for whether two texts may reach an edit similarity, by their ``_length`` and ``_letters``.
+
+    Each character of the longer text costs an edit unless it is kept, and a letter that one text lacks cannot be.
+    """
+    kept = (f"_length_{a} - bit_count(_letters_{a} & ~_letters_{b})" for a, b in [(1, 2), (2, 1)])
+    # The margin keeps rounding from deciding.
+    return f"least({', '.join(kept)}) >= {similarity - 1e-9}D * greatest(_length_1, _length_2)"
+
+
 def _scoring(scored: DataFrame, above: float) -> DataFrame:
     return scored.where(F.col("match_score") > above).withColumnRenamed("match_score", "score")

@@ -46,6 +46,9 @@ class Tuning:
     # A record takes up to this many labels along when it is paired.
     labels_per_record: int = 256
 
+    # With more pairs per record than this, a model's pairs are screened on digests before their texts are read.
+    worth_screening: int = 20
+
     @classmethod
     def of(cls, spark: SparkSession) -> "Tuning":
         """The session's settings, with the defaults above for those that it lacks."""
