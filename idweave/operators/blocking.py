@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idweave.functions.barriers import computed_once
+from idweave.functions.comparators import Comparator
 from idweave.runtime import broadcast_if_small, checkpoint, fits_broadcast
 from idweave.tuning import Tuning
 
@@ -29,6 +30,9 @@ BIRTH_DATE_KEY: Key = ("dob",)
 # Tiles go to tasks by hash. With this many to a task, chance evens out the tasks' loads.
 TILES_PER_TASK = 32
 
+# A join holds all the pairs of one left row in memory, so a row stands for no more records than this.
+_RECORDS_PER_BUNDLE = 32
+
 # The only join keys. Any difference between these and the partitioning would cost a second, unbalanced shuffle.
 _ROUTING = ("_block", "_key")
 
@@ -208,6 +212,35 @@ class Blocks:
         joined = self._joined(suffixed(left, 1), suffixed(right, 2), condition)
         return self._once_each(joined).selectExpr(*self.pair_columns)
 
+    def scored_pairs(self, field: str, comparator: Comparator) -> DataFrame:
+        """``pairs`` with ``cmp_<field>``, for a comparator that is costly.
+
+        A person's records mostly repeat a value. Within one table, the records of a tile that do so are joined as a
+        bundle, and two bundles are scored once for all their pairs. That takes no further shuffle.
+        """
+        name, score = f"cmp_{field}", comparator(F.col(f"{field}_1"), F.col(f"{field}_2")).cast("double")
+        if self.right is not None or self.workload.n_pairs <= self.tuning.worth_bundling * self.workload.n_rows:
+            return self.pairs().withColumn(name, score)
+        others = [column for column in self.left.columns if column != field]
+
+        def bundled(entries: DataFrame) -> DataFrame:
+            ids = f"_records.{self.id_column}"
+            return (
+                entries.groupBy(*_ROUTING, field)
+                .agg(F.collect_list(F.struct(*others)).alias("_alike"))
+                .selectExpr("*", f"explode(sequence(1, size(_alike), {_RECORDS_PER_BUNDLE})) AS _start")
+                .selectExpr(*_ROUTING, field, f"slice(_alike, _start, {_RECORDS_PER_BUNDLE}) AS _records")
+                .selectExpr("*", f"array_min({ids}) AS _lowest", f"array_max({ids}) AS _highest")
+            )
+
+        left, right = map(bundled, self._routed_entries())
+        condition = F.expr(f"{_agreement(_ROUTING)} AND _lowest_1 < _highest_2")
+        pairs = self._joined(suffixed(left, 1), suffixed(right, 2), condition).withColumn(name, computed_once(score))
+        for side in (1, 2):
+            pairs = pairs.select("*", F.inline(f"_records_{side}").alias(*(f"{column}_{side}" for column in others)))
+        in_order = pairs.where(f"{self.id_column}_1 < {self.id_column}_2")
+        return self._once_each(in_order).select(*self.pair_columns, name)
+
     def _routed_entries(self) -> list[DataFrame]:
         return [entries.repartition(self._n_tasks, *_ROUTING) for entries in self._tiled_entries()]
 

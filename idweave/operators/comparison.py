@@ -67,9 +67,12 @@ class Comparison:
         """The ``bits`` of a pair that agrees on just those of ``names`` that are compared."""
         return sum(self.bit(name) for name in self.fields if name in names)
 
-    def compare(self, pairs: DataFrame) -> DataFrame:
-        """Add the scores, ``bits`` and ``pattern``. Those that go unused are never computed."""
-        scored = pairs.withColumns({f"cmp_{name}": self._score(name) for name in self.fields})
+    def compare(self, pairs: DataFrame, given: Collection[str] = ()) -> DataFrame:
+        """Add the scores, ``bits`` and ``pattern``. Those that go unused are never computed.
+
+        ``given`` names the fields whose scores the pairs have already.
+        """
+        scored = pairs.withColumns({f"cmp_{name}": self._score(name) for name in self.fields if name not in given})
         bits = self._bits(lambda name: f"cmp_{name} >= {self.cutoff}D")
         return scored.withColumn("bits", bits).withColumn("pattern", self._pattern())
 

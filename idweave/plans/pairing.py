@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idweave.functions.comparators import Comparator, set_overlap, word_set
+from idweave.functions.comparators import Comparator, edit_similarity, set_overlap, word_set
 from idweave.operators.blocking import BIRTH_DATE_KEY, Blocks, shares_key
 from idweave.operators.census import pattern_counts
 from idweave.operators.comparison import BY_CONTAINMENT, BY_EDIT_SIMILARITY, Comparison, comparable
@@ -42,7 +42,9 @@ def lab_dedup_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_pairs_edit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs with full names scored by edit similarity: the features of the match model."""
-    pairs = compared_pairs(Blocks(inputs.labs_to_compare(spark, data_dir)), BY_EDIT_SIMILARITY)
+    by_names = Blocks(inputs.labs_to_compare(spark, data_dir)).scored_pairs("subname", edit_similarity)
+    pairs = BY_EDIT_SIMILARITY.compare(by_names, given=["subname"])
+    pairs = pairs.withColumnsRenamed({"row_id_1": PAIR_IDS[0], "row_id_2": PAIR_IDS[1]})
     return pairs.select(*PAIR_IDS, *BY_EDIT_SIMILARITY.score_columns, "pattern")
 
 

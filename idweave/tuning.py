@@ -34,6 +34,9 @@ class Tuning:
     # With more pairs than this, a model's scores are tabulated first and then looked up.
     worth_tabulating: int = 2_000_000
 
+    # With more pairs per record than this, records with the same text share its costly scores.
+    worth_bundling: int = 20
+
     # How many edges a task holds in memory while it finds connected components.
     edges_at_a_time: int = 1_000_000
 
