@@ -26,6 +26,9 @@ MIN_TRAINING_TASKS = 4
 # Beyond this many tasks, their number grows only with the square root of the examples.
 _PROPORTIONAL_TASKS = 8
 
+# A task is worth the histograms that it sends if it gets this many copies of the average distinct example.
+_COPIES_PER_TASK = 5
+
 
 def _feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'coalesce(`{name}`, 0D)' for name in features)})"))
@@ -64,14 +67,15 @@ class MatchModel:
         return sorted(set(map(float, re.findall(split, self.forest.toDebugString if self.forest else ""))))
 
 
-def _training_tasks(n_rows: int) -> int:
-    """Every task shuffles a histogram for every node, and unpruned trees grow with the examples.
+def _training_tasks(n_rows: int, n_distinct: int) -> int:
+    """Every task shuffles a histogram for every node, and an unpruned tree has up to two nodes per distinct example.
 
-    With tasks in proportion to the examples, that shuffle would grow much faster than they do. The number does not
-    depend on the cluster, because it decides the bootstrap's draws.
+    So tasks times distinct examples are held to a fixed multiple of all the examples, and that shuffle with them.
+    The number does not depend on the cluster, because it decides the bootstrap's draws.
     """
     proportional = n_rows // TRAINING_ROWS_PER_TASK
-    return max(MIN_TRAINING_TASKS, min(proportional, math.isqrt(_PROPORTIONAL_TASKS * proportional)))
+    affordable = n_rows // (_COPIES_PER_TASK * n_distinct)
+    return max(MIN_TRAINING_TASKS, min(proportional, math.isqrt(_PROPORTIONAL_TASKS * proportional), affordable))
 
 
 def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> MatchModel:
@@ -82,11 +86,11 @@ def train(examples: DataFrame, features: Sequence[str], seed: int = DEFAULT_SEED
     """
     values = [*features, "is_match"]
     counted = checkpoint(examples.fillna(0, list(features)).groupBy(*values).agg(F.count("*").alias("n")))
-    n_rows = counted.agg(F.sum("n")).first()[0]
+    n_rows, n_distinct = counted.agg(F.sum("n"), F.count("*")).first()
     if not n_rows:
         return MatchModel(tuple(features), None)
 
-    n_tasks = _training_tasks(n_rows)
+    n_tasks = _training_tasks(n_rows, n_distinct)
     rows = (
         counted.withColumn("hand", F.expr(f"explode(sequence(1, least(n, {n_tasks})))"))
         .repartitionById(n_tasks, F.pmod(F.hash(*values) + F.col("hand"), F.lit(n_tasks)).cast("int"))

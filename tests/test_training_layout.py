@@ -22,6 +22,19 @@ def test_sixteen_times_the_examples_take_four_times_the_tasks_and_all_are_used(s
     assert [(rows.count(), rows.rdd.getNumPartitions()) for rows in training_sets()] == [(200_000, 8), (3_200_000, 32)]
 
 
+def test_histograms_grow_no_faster_than_examples_that_become_more_varied(spark, training_sets):
+    def tasks_times_distinct(n_rows, n_distinct):
+        examples = spark.range(n_rows).selectExpr(f"id % {n_distinct} / {n_distinct} AS x", "int(id % 2) AS is_match")
+        classifier.train(examples, ["x"])
+        rows = training_sets()[-1]
+        copies = rows.groupBy(rows.columns).count().groupBy("count").count()
+        assert copies.collect() == [(n_rows // n_distinct, n_distinct)]
+        assert rows.rdd.getNumPartitions() > classifier.MIN_TRAINING_TASKS
+        return rows.rdd.getNumPartitions() * n_distinct
+
+    assert tasks_times_distinct(800_000, 16_000) <= 4 * tasks_times_distinct(200_000, 5000)
+
+
 def test_every_fit_of_a_refresh_deals_its_examples_to_few_tasks(spark, odd_dir, training_sets, monkeypatch):
     monkeypatch.setattr(classifier, "TRAINING_ROWS_PER_TASK", 1)
     validation.refresh_match_model(spark, odd_dir)
